@@ -1,0 +1,22 @@
+"""Unit lists as tenants submit them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ferryline.schemas import SCHEMAS
+
+
+def read_unit_lists(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files headed tenant, line_no, business_unit, unit_name, organisation.
+
+    Quoted values may hold commas, doubled quotes and line breaks. A wrong header or a malformed
+    record fails the read, since a silently dropped line would cut a unit off from its files.
+    """
+    return spark.read.csv(
+        str(path),
+        SCHEMAS["tenant_units"],
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        mode="FAILFAST",
+    )
