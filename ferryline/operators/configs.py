@@ -20,7 +20,7 @@ TARGET_PARTS = ("target_database", "target_schema", "target_table")
 TARGET_SCHEMA = "dbo"
 
 # What seeding sets on a config that exists already.
-RESEEDED = [
+RESEEDED = (
     "target_database",
     "source_table",
     "metadata_table",
@@ -28,7 +28,7 @@ RESEEDED = [
     "include_updates",
     "include_deletes",
     "is_active",
-]
+)
 
 
 def choose_tables(
@@ -147,10 +147,12 @@ def tenant_configs(config: DataFrame, template: str, tenants: Sequence[str]) ->
     ).withColumn("table_name", qualify(*TARGET_PARTS))
 
 
-def merge_configs(config: DataFrame, seeded: DataFrame, now: datetime) -> DataFrame:
-    """Upsert seeded configs, keeping the creation times, flags and watermarks of existing ones."""
-    incoming = seeded.withColumn("created_at", moment(now))
-    return upsert(config, incoming, ["table_name"], RESEEDED, {"updated_at": moment(now)})
+def merge_configs(
+    config: DataFrame, incoming: DataFrame, now: datetime, overwrite: Sequence[str] = RESEEDED
+) -> DataFrame:
+    """Upsert configs, keeping the creation times, flags and watermarks of existing ones."""
+    stamped = incoming.withColumn("created_at", moment(now))
+    return upsert(config, stamped, ["table_name"], overwrite, {"updated_at": moment(now)})
 
 
 def register(config: DataFrame, tenants: Sequence[str] | None = None) -> DataFrame:

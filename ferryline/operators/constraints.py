@@ -11,7 +11,7 @@ from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, orphans, parent_paths
 from ferryline.operators.joins import lookup
-from ferryline.operators.ordering import best_rows
+from ferryline.operators.ordering import accumulate, best_rows, sum_before
 from ferryline.operators.versions import name_clashes
 from ferryline.schemas import BLOB_KEY
 

@@ -11,6 +11,8 @@ from dataclasses import asdict, dataclass, fields, replace
 from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,20 +160,21 @@ class _Copier:
         return sound
 
     def _copy_or_isolate(self, names: list[str]) -> None:
-        """Copy tables together. If that fails and need not be fatal, find the culprits by halving."""
+        """Copy tables together. If Spark fails and a rule may excuse it, try again in halves."""
         if not names:
             return
         try:
             self._copy(names)
         except Exception as error:
-            self.cause = error
             failure = Failure(None, SETUP_STEP, None, str(error).strip() or repr(error))
-            verdicts = self._classified(replace(failure, table_name=name) for name in names)
-            if len(names) == 1:
-                self._survivors(names, verdicts)
-            elif all(verdict.is_fatal for verdict in verdicts):
-                self._journal.fail(failure)
-                self._last_table = names[0]
+            verdicts = [replace(failure, table_name=name) for name in names]
+            if isinstance(error, (PySparkException, Py4JJavaError)):
+                verdicts = self._classified(verdicts)
+            if all(verdict.is_fatal for verdict in verdicts):
+                self._journal.fail(verdicts[0] if len(names) == 1 else failure)
+                self._last_table, self.cause = names[0], error
+            elif len(names) == 1:
+                self._journal.fail(verdicts[0])
             else:
                 middle = len(names) // 2
                 self._copy_or_isolate(self._survivors(names[:middle], []))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferryline.frames import local_frame, pin
+from ferryline.frames import control_rows, local_frame, pin
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators.configs import merge_configs, register, tenant_configs
 from ferryline.operators.error_rules import merge_rules
@@ -18,7 +18,7 @@ from ferryline.operators.units import check_unit_lines, first_mentions
 from ferryline.operators.windows import FULL
 from ferryline.plans.delta import ExtractRequest
 from ferryline.plans.extract import RunResult, run_extract
-from ferryline.schemas import INT, SCHEMAS, schema_of
+from ferryline.schemas import CONFIG_SETTINGS, INT, SCHEMAS, schema_of
 from ferryline.sources.warehouse import Draft, Warehouse
 
 
@@ -71,6 +71,32 @@ def seed_configs(
     return merged
 
 
+def import_configs(
+    warehouse: Warehouse, submitted: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """Add or correct configs, one row per table name. Returns all, each with the action taken."""
+    rows = control_rows(submitted)
+    incomplete = any(value is None for row in rows for value in row)
+    if incomplete or len({row.table_name for row in rows}) < len(rows):
+        raise ValueError("every config needs all its settings and a table name of its own")
+    with warehouse.update() as draft:
+        config = draft.base.read("table_config")
+        merged = pin(merge_configs(config, submitted, now or utc_now(), CONFIG_SETTINGS))
+        merged = pin(register(merged, [row.target_database for row in rows]))
+        draft.replace("table_config", merged)
+    return merged
+
+
+def switch_tenant(warehouse: Warehouse, tenant: str, on: bool) -> None:
+    """Set a tenant's extract flag, which decides whether scheduled runs include it."""
+    with warehouse.update() as draft:
+        config = draft.base.read("table_config")
+        if where_given(config, target_database=tenant).isEmpty():
+            raise ValueError(f"unknown tenant {tenant!r}")
+        flag = F.when(F.col("target_database") == tenant, on).otherwise(F.col("tenant_extract"))
+        draft.replace("table_config", config.withColumn("tenant_extract", flag))
+
+
 def import_units(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Make the accepted lines their tenants' lists, and keep the others with the reason.
 

@@ -1,14 +1,13 @@
 """Extract runs, from the scheduled one to resuming, replaying and onboarding."""
 
-from contextlib import suppress
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.errors import ExtractFailed
 from ferryline.functions.content import content_md5
-from ferryline.functions.guids import new_guid
 from ferryline.operators.batches import progress_rows
 from ferryline.operators.configs import choose_tables
 from ferryline.operators.constraints import PARENT_PRESENT
@@ -35,6 +34,7 @@ from ferryline.queries.scenario import (
 )
 from ferryline.schemas import BLOB_KEY, FILE_ATTRIBUTES
 from ferryline.session import new_work_folder
+from ferryline.sources.warehouse import Warehouse
 
 PAUSED_TENANT = "dravik_store"
 MISCONFIGURED_TENANT = "istrel_store"
@@ -50,6 +50,16 @@ def _versions(stored: DataFrame) -> DataFrame:
     return stored.select(*BLOB_KEY, "step", "modified_on", content_md5())
 
 
+def _run_that_may_stop(warehouse: Warehouse, **settings: Any) -> str:
+    """Run an extract and return its id, also if a config or a constraint fails it."""
+    try:
+        return run_extract(warehouse, request(**settings)).run_id
+    except ExtractFailed as stopped:
+        if stopped.__cause__ is not None:
+            raise
+        return stopped.run_id
+
+
 def extract_all_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run over every enabled tenant: the rows that it appends."""
     warehouse = sandbox(spark, data_dir)
@@ -178,9 +188,8 @@ def extract_error_policy(
     spark: SparkSession, data_dir: str, tenant: str = MISCONFIGURED_TENANT
 ) -> DataFrame:
     """A run for a tenant with broken configs: each table's outcome and watermark, as stored."""
-    warehouse, run_id = sandbox(spark, data_dir), new_guid()
-    with suppress(ExtractFailed):
-        run_extract(warehouse, request(tenant=tenant, run_id=run_id, tolerate_misconfigured=False))
+    warehouse = sandbox(spark, data_dir)
+    run_id = _run_that_may_stop(warehouse, tenant=tenant, tolerate_misconfigured=False)
     header = where_given(warehouse.read("runs"), run_id=run_id).first()
     states = table_states(where_given(warehouse.read("run_steps"), run_id=run_id))
     tables = choose_tables(warehouse.read("table_config"), tenant)
@@ -223,11 +232,9 @@ def extract_batch_error_recovery(
     those tables, so the second finds all that was skipped. One row per stored blob, with the
     ``attempt`` that stored it and, if a batch failed on it, that batch and its error.
     """
-    warehouse, run_id = sandbox(spark, data_dir), new_guid()
+    warehouse = sandbox(spark, data_dir)
     before = warehouse.snapshot()
-    strict = request(run_id=run_id, batch_size=size, constraints=[PARENT_PRESENT])
-    with suppress(ExtractFailed):
-        run_extract(warehouse, strict)
+    run_id = _run_that_may_stop(warehouse, batch_size=size, constraints=[PARENT_PRESENT])
     run_extract(warehouse, request(batch_size=size))
     added = warehouse.snapshot().newer_than(before)
     errors = where_given(added.read("run_errors"), run_id=run_id).selectExpr(

@@ -52,7 +52,27 @@ _FILE = dict(
     **dict.fromkeys(FILE_FLAGS, FLAG),
 )
 FILE_COLUMNS = list(_FILE)
-FILE_ATTRIBUTES = [column for column in _FILE if column != "file_stream"]
+FILE_ATTRIBUTES = [column for column in FILE_COLUMNS if column != "file_stream"]
+
+_CONFIG_SETTINGS = dict(
+    table_name=TEXT,
+    source_database=TEXT,
+    source_schema=TEXT,
+    source_table=TEXT,
+    target_database=TEXT,
+    target_schema=TEXT,
+    target_table=TEXT,
+    metadata_database=TEXT,
+    metadata_schema=TEXT,
+    metadata_table=TEXT,
+    metadata_id_column=TEXT,
+    metadata_modified_on_col=TEXT,
+    safety_buffer_minutes=INT,
+    include_updates=FLAG,
+    include_deletes=FLAG,
+    is_active=FLAG,
+)
+CONFIG_SETTINGS = list(_CONFIG_SETTINGS)
 
 _WATERMARK = dict(
     last_high_water=TIME, last_run_id=TEXT, last_run_completed_at=TIME, is_initial_load_done=FLAG
@@ -104,26 +124,7 @@ SCHEMAS = {
     "source_blobs": schema_of(stream_id=TEXT, source_table=TEXT, **_FILE),
     "blob_metadata": schema_of(**_METADATA),
     "table_config": schema_of(
-        table_name=TEXT,
-        source_database=TEXT,
-        source_schema=TEXT,
-        source_table=TEXT,
-        target_database=TEXT,
-        target_schema=TEXT,
-        target_table=TEXT,
-        metadata_database=TEXT,
-        metadata_schema=TEXT,
-        metadata_table=TEXT,
-        metadata_id_column=TEXT,
-        metadata_modified_on_col=TEXT,
-        safety_buffer_minutes=INT,
-        include_updates=FLAG,
-        include_deletes=FLAG,
-        is_active=FLAG,
-        created_at=TIME,
-        updated_at=TIME,
-        tenant_extract=FLAG,
-        **_WATERMARK,
+        **_CONFIG_SETTINGS, created_at=TIME, updated_at=TIME, tenant_extract=FLAG, **_WATERMARK
     ),
     "tenant_units": schema_of(**_UNIT_LINE),
     "target_blobs": schema_of(

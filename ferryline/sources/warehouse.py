@@ -192,6 +192,15 @@ class Warehouse:
         """A table as it is now. The frame is not affected by later changes."""
         return self.snapshot().read(name)
 
+    def unused_files(self, name: str) -> list[str]:
+        """The files written for a table that its newest version no longer has.
+
+        Nothing here deletes them. That is safe to do once no job is running on the warehouse.
+        """
+        folder = f"{self.root}/{name}"
+        written = scan(self.spark, name, [folder] if files.exists(self.spark, folder) else [])
+        return sorted(map(files.from_uri, {*written.inputFiles()} - {*self.read(name).inputFiles()}))
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Prepare changes, and publish all of them if the block ends without an exception.
