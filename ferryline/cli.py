@@ -87,6 +87,7 @@ _RUN = (
     _argument("--barred", "a blob never to copy; repeatable", action="append", default=[]),
     _switch("--all-ancestors", "back-fill every folder above a change"),
     _switch("--refresh", "replace held blobs by newer versions"),
+    _switch("--by-source", "publish after each source table"),
     _argument("--require", "refuse batches that break this", choices=CONSTRAINTS, action="append"),
 )
 
@@ -103,6 +104,7 @@ def _request(args: Args) -> ExtractRequest:
         barred=args.barred,
         steps=Steps(parents=all_ancestors) if args.all_ancestors else Steps(),
         refresh=args.refresh,
+        by_source=args.by_source,
         constraints=[CONSTRAINTS[name] for name in args.require or []],
     )
 
@@ -139,7 +141,8 @@ def clear(spark: SparkSession, args: Args) -> None:
 @_command(_WAREHOUSE, _TENANT, _EXPORTS, _STRIPES, *_RUN)
 def ship(spark: SparkSession, args: Args) -> str:
     """Extract for a tenant, export its tables, and clear them."""
-    return delivery.ship(Warehouse(spark, args.warehouse), _request(args), args.exports, args.stripes)
+    warehouse = Warehouse(spark, args.warehouse)
+    return delivery.ship(warehouse, _request(args), args.exports, args.stripes)
 
 
 @_command(
@@ -214,8 +217,8 @@ def import_units(spark: SparkSession, args: Args) -> DataFrame:
 @_command(_WAREHOUSE, _argument("configs", "table configs, as CSV"))
 def import_configs(spark: SparkSession, args: Args) -> DataFrame:
     """Add or correct table configs."""
-    configs = setup.import_configs(Warehouse(spark, args.warehouse), read_configs(spark, args.configs))
-    return configs.select("table_name", "action")
+    warehouse, configs = Warehouse(spark, args.warehouse), read_configs(spark, args.configs)
+    return setup.import_configs(warehouse, configs).select("table_name", "action")
 
 
 @_command(_WAREHOUSE, _argument("tenants", "the tenants to seed", nargs="+"), _TEMPLATE)

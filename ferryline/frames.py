@@ -16,6 +16,14 @@ from ferryline.session import shared_folder
 
 MAX_CONTROL_ROWS = 200_000
 
+# Spark holds its broadcast threshold against compressed files, but the sizes measured here are raw.
+COMPRESSION_RATIO = 6
+MAX_BROADCAST_BYTES = 512 << 20
+
+# From this many files on, an extra pass over a table's keys pays for the work that it saves.
+MANY_FILES = 256
+BYTES_PER_FILE = 64 << 20
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -29,16 +37,26 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    def packed(self) -> DataFrame:
+        """The rows in no more partitions than it takes to write them as files of a good size."""
+        return self.frame.coalesce(self.size_bytes // BYTES_PER_FILE + 1)
+
     def narrowed(self, *columns: str, where: str = "true") -> "Measured":
         """Some of the columns and rows. The measured sizes remain as upper bounds."""
         return Measured(self.frame.where(where).select(*columns), self.rows, self.size_bytes)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
+    """The most raw bytes to broadcast; negative where the session has broadcasts switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.match(r"(-?\d+)\s*([kmgtp]?)", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return min(threshold * COMPRESSION_RATIO, MAX_BROADCAST_BYTES)
+
+
+def has_many_files(table: DataFrame) -> bool:
+    """Whether a stored table is huge. Its file names are counted without being fetched."""
+    return len(table._jdf.inputFiles()) >= MANY_FILES
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

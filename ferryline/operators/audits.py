@@ -14,12 +14,12 @@ from ferryline.operators.hierarchy import PARENT, PATH, as_parents, parent_paths
 from ferryline.operators.joins import lookup
 from ferryline.operators.routing import changed_blob, listed_units, route_changes, window_changes
 from ferryline.operators.selection import direct_parents, eligible_blobs
-from ferryline.schemas import BLOB_KEY, FILE_FLAGS, VERSION_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_FLAGS, VERSION_KEY
 
 
 def inspect_blobs(blobs: DataFrame) -> DataFrame:
     """Each blob's size and fingerprint, and the ``problem`` that copying it would meet, if any."""
-    tree, on = ["source_table"], ["source_table", PARENT]
+    tree, on = ["source_table"], [PARENT, "source_table"]
     absent = parent_paths(blobs, tree).join(as_parents(blobs, tree), on, "left_anti")
     shown = ["stream_id", "source_table", "name", PATH, PARENT]
     measured = blobs.select(*shown, "is_directory", size_bytes(), content_md5())
@@ -39,10 +39,12 @@ def file_coverage(
 ) -> DataFrame:
     """Per source table, the files and bytes that reach some tenant, and why the others don't."""
     link = ["source_table", "metadata_table", "metadata_id_column"]
-    routes = config.selectExpr(*link, "target_database AS tenant").join(listed_units(units), "tenant")
+    receivers = config.selectExpr(*link, "target_database AS tenant")
     # One row per link, with all units that some tenant receives through it.
-    links = config.select(link).distinct().join(
-        routes.groupBy(link).agg(F.collect_set("business_unit").alias("routed_units")), link, "left"
+    links = (
+        receivers.join(listed_units(units), "tenant", "left")
+        .groupBy(link)
+        .agg(F.collect_set("business_unit").alias("routed_units"))
     )
     described = (
         metadata.join(pin(links), "metadata_table")
@@ -57,7 +59,7 @@ def file_coverage(
     return (
         blobs.where("NOT is_directory")
         .select("source_table", "stream_id", size_bytes())
-        .join(described, ["source_table", "stream_id"], "left")
+        .join(described, ["stream_id", "source_table"], "left")
         .join(configured, "source_table", "left")
         .groupBy("source_table", F.expr(coverage))
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(zeroifnull(size_bytes)) AS total_bytes"))
@@ -74,8 +76,8 @@ def foreign_rows(
     return (
         target.select(shown)
         .join(config.select("table_name", "source_table"), "table_name")
-        .join(allowed, BLOB_KEY, "left_anti")
-        .join(blobs.select("source_table", "stream_id"), ["source_table", "stream_id"], "left_semi")
+        .join(allowed, BY_BLOB, "left_anti")
+        .join(blobs, ["stream_id", "source_table"], "left_semi")
         .select(shown)
     )
 
@@ -88,15 +90,16 @@ def unshipped_changes(
     shipped: Sequence[DataFrame],
     since: datetime,
 ) -> DataFrame:
-    """Blobs that changed between ``since`` and the watermark, later than any ``shipped`` version."""
+    """Blobs changed between ``since`` and the watermark, later than any ``shipped`` version."""
     behind = tables.where("last_high_water IS NOT NULL").withColumns(
         {"window_start": moment(since), "window_end": F.col("last_high_water")}
     )
     due = eligible_blobs(window_changes(metadata, behind, units), blobs)
     sent = union_all(rows.select(VERSION_KEY) for rows in shipped)
+    latest = sent.groupBy(BY_BLOB).agg(F.expr("max(modified_on) AS shipped_on"))
     return (
-        due.selectExpr(*BLOB_KEY, "modified_on AS due_on")
-        .join(sent.groupBy(BLOB_KEY).agg(F.expr("max(modified_on) AS shipped_on")), BLOB_KEY, "left")
+        due.join(latest, BY_BLOB, "left")
+        .selectExpr(*BLOB_KEY, "modified_on AS due_on", "shipped_on")
         .where(is_later("due_on", "shipped_on"))
     )
 

@@ -39,30 +39,21 @@ def progress_rows(totals: DataFrame, size: int | None) -> DataFrame:
         "row_count",
         f"(row_count + {size - 1}) DIV {size} + if(step_number = {PARENTS_STEP}, 0, 1) AS batches",
     )
+    summary, left = f"batch = {SUMMARY_BATCH}", f"greatest(row_count - (batch - 1) * {size}, 0)"
     # A step with millions of batches is unfolded by many tasks, a block each.
-    batches = (
-        steps.where("batches > 0")
-        .selectExpr("*", f"explode(sequence(1L, batches, {block})) AS first")
+    return (
+        steps.selectExpr("*", f"explode(sequence({SUMMARY_BATCH}L, batches, {block})) AS first")
         .repartition("table_name", "step_number", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {block - 1}, batches))) AS batch")
         .selectExpr(
             "table_name",
             "step_number",
             "CAST(batch AS INT) AS batch_number",
-            "'InProgress' AS status",
-            f"least(greatest(row_count - (batch - 1) * {size}, 0), {size}) AS rows_processed",
-            f"least(batch * {size}, row_count) AS total_rows_processed",
+            f"if({summary}, 'Completed', 'InProgress') AS status",
+            f"if({summary}, 0, least({left}, {size})) AS rows_processed",
+            f"if({summary}, row_count, least(batch * {size}, row_count)) AS total_rows_processed",
         )
     )
-    summaries = steps.selectExpr(
-        "table_name",
-        "step_number",
-        f"{SUMMARY_BATCH} AS batch_number",
-        "'Completed' AS status",
-        "0L AS rows_processed",
-        "row_count AS total_rows_processed",
-    )
-    return batches.unionByName(summaries)
 
 
 def continue_numbering(rows: DataFrame, logged: DataFrame | None) -> DataFrame:

@@ -125,7 +125,7 @@ def purge_impact(
 
 
 def tenant_configs(config: DataFrame, template: str, tenants: Sequence[str]) -> DataFrame:
-    """For each tenant, one config with standard settings per source table of the template tenant."""
+    """For each tenant, a config with standard settings per source table of the template tenant."""
     models = best_rows(
         where_given(config, target_database=template), ["source_table"], F.col("table_name")
     )

@@ -13,7 +13,7 @@ from ferryline.operators.hierarchy import PARENT, PATH, orphans, parent_paths
 from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import accumulate, best_rows, sum_before
 from ferryline.operators.versions import name_clashes
-from ferryline.schemas import BLOB_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB
 
 BATCH = ["table_name", "step_number", "batch_number"]
 
@@ -36,7 +36,7 @@ def _without_parent(incoming: DataFrame, target: DataFrame) -> DataFrame:
 
 def _with_taken_name(incoming: DataFrame, target: DataFrame) -> DataFrame:
     columns = [*BLOB_KEY, PARENT, "name"]
-    staying = target.select(columns).join(incoming, BLOB_KEY, "left_anti")
+    staying = target.select(columns).join(incoming, BY_BLOB, "left_anti")
     return name_clashes(staying.unionByName(incoming.select(columns)))
 
 
@@ -56,7 +56,7 @@ def refused_batches(
         )
         for constraint in constraints
     )
-    errors = rules.classify(violations.join(batched.select(*BATCH, "stream_id"), BLOB_KEY))
+    errors = rules.classify(violations.join(batched.select(*BATCH, "stream_id"), BY_BLOB))
     gravest = best_rows(errors, BATCH, F.expr("(NOT is_fatal, error_number, stream_id)"))
     return gravest.withColumnRenamed("stream_id", "source_key")
 
@@ -66,9 +66,9 @@ def mark_withheld(batched: DataFrame, refused: DataFrame) -> DataFrame:
     marked = batched.join(refused.selectExpr(*BATCH, "true AS refused"), BATCH, "left")
     above = parent_paths(batched, ["table_name"]).withColumn(PATH, F.explode(upward_paths(PARENT)))
     stopped = marked.where("refused").select("table_name", PATH)
-    cut_off = lookup(above, stopped, ["table_name", PATH], "left_semi")
+    cut_off = lookup(above, stopped, [PATH, "table_name"], "left_semi")
     cut_off = cut_off.selectExpr("table_name", PARENT, "true AS cut_off").distinct()
-    return lookup(marked, cut_off, ["table_name", PARENT]).selectExpr(
+    return lookup(marked, cut_off, [PARENT, "table_name"]).selectExpr(
         *batched.columns, "coalesce(refused, cut_off, false) AS withheld"
     )
 

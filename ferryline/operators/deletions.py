@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.schemas import BLOB_KEY
+from ferryline.operators.joins import cut_down
+from ferryline.schemas import BLOB_KEY, BY_BLOB
 
 
 def is_buried() -> Column:
@@ -26,8 +27,9 @@ def latest_tombstones(tombstones: DataFrame) -> DataFrame:
 
 def buried_keys(target: DataFrame, tombstones: DataFrame) -> DataFrame:
     """The keys of the held rows that the tombstones remove."""
-    held = target.select(*BLOB_KEY, "modified_on")
-    return held.join(latest_tombstones(tombstones), BLOB_KEY).where(is_buried()).select(BLOB_KEY)
+    latest = latest_tombstones(tombstones)
+    held = cut_down(target, latest, BY_BLOB).select(*BLOB_KEY, "modified_on")
+    return held.join(latest, BY_BLOB).where(is_buried()).select(BY_BLOB)
 
 
 def vanished_blobs(
@@ -42,8 +44,8 @@ def vanished_blobs(
     return (
         target.select(*BLOB_KEY, "modified_on", "name")
         .join(tables, "table_name")
-        .join(blobs.select("source_table", "stream_id"), ["source_table", "stream_id"], "left_anti")
-        .join(latest_tombstones(tombstones), BLOB_KEY, "left")
+        .join(blobs, ["stream_id", "source_table"], "left_anti")
+        .join(latest_tombstones(tombstones), BY_BLOB, "left")
         .where(~is_buried())
         .selectExpr("table_name", "stream_id AS blob_id", "name")
     )

@@ -21,7 +21,7 @@ PATH, PARENT = "path_locator", "parent_path_locator"
 
 def parent_paths(rows: DataFrame, tree: Sequence[str]) -> DataFrame:
     """The distinct paths that rows name as their parent. ``tree`` tells which tree a row is in."""
-    return rows.where(f"{PARENT} IS NOT NULL").select(*tree, PARENT).distinct()
+    return rows.where(f"{PARENT} IS NOT NULL").select(PARENT, *tree).distinct()
 
 
 def as_parents(rows: DataFrame, tree: Sequence[str], *columns: str) -> DataFrame:
@@ -31,7 +31,7 @@ def as_parents(rows: DataFrame, tree: Sequence[str], *columns: str) -> DataFrame
 
 def with_parent(blobs: DataFrame) -> DataFrame:
     """Source blobs with the ``parent_id`` and ``parent_name`` of their parent; null without one."""
-    tree, on = ["source_table"], ["source_table", PARENT]
+    tree, on = ["source_table"], [PARENT, "source_table"]
     parents = as_parents(blobs, tree, "stream_id AS parent_id", "name AS parent_name")
     return lookup(blobs, parents.join(parent_paths(blobs, tree), on, "left_semi"), on)
 
@@ -44,7 +44,7 @@ def with_chain(
     A chain ends at a root or below an absent folder, and rows whose own parent is absent are left
     out. Each link has its ``height`` from 0, ``is_root``, and the node's ``carry`` columns.
     """
-    starts, on = checkpoint(starts), [*tree, PATH]
+    starts, on = checkpoint(starts), [PATH, *tree]
     links = starts.select("*", F.posexplode(upward_paths(PARENT)).alias("height", PATH))
     folders = nodes.selectExpr(*on, f"{PARENT} IS NULL AS is_root", *carry)
     found = lookup(links, folders.join(links.select(on).distinct(), on, "left_semi"), on, "inner")
@@ -73,7 +73,7 @@ def readable_paths(blobs: DataFrame) -> DataFrame:
         "try_element_at(chain, -1).is_root AS reaches_root",
     )
     named = blobs.select("stream_id", "name", *tree, PARENT)
-    return lookup(named, above, [*tree, PARENT]).selectExpr(
+    return lookup(named, above, [PARENT, *tree]).selectExpr(
         "stream_id",
         "concat_ws('/', folder_path, coalesce(name, '')) AS full_path",
         "coalesce(folders, 0) + 1 AS chain_length",
@@ -112,13 +112,14 @@ def load_order(staged: DataFrame) -> DataFrame:
 
 def orphans(rows: DataFrame, target: DataFrame, delivery: Sequence[str] = DELIVERY) -> DataFrame:
     """The rows whose parent is in neither their delivery nor their table, and how many share it."""
-    on = [*delivery, PARENT]
-    children = rows.where(f"{PARENT} IS NOT NULL").select(*on, "stream_id").distinct()
+    on = [PARENT, *delivery]
+    rows = checkpoint(rows.select("stream_id", PATH, *on).distinct())
+    children = rows.where(f"{PARENT} IS NOT NULL").drop(PATH)
     missing = (
         children.groupBy(on)
         .agg(F.count("*").alias("siblings"))
         .join(as_parents(rows, delivery).distinct(), on, "left_anti")
-        .join(as_parents(target, ["table_name"]), ["table_name", PARENT], "left_anti")
+        .join(as_parents(target, ["table_name"]), [PARENT, "table_name"], "left_anti")
     )
     return lookup(children, missing, on, "inner").select(*delivery, "stream_id", PARENT, "siblings")
 
@@ -128,23 +129,22 @@ def load_waves(staged: DataFrame, target: DataFrame) -> DataFrame:
 
     Roots and rows whose parent the table holds are wave 1; their children in the delivery wave 2.
     """
-    table = ["table_name"]
-    rows = staged.select(*DELIVERY_KEY, PATH, PARENT).distinct()
-    held = parent_paths(staged, table).join(as_parents(target, table), [*table, PARENT], "left_semi")
+    table, on = ["table_name"], [PARENT, "table_name"]
+    held = parent_paths(staged, table).join(as_parents(target, table), on, "left_semi")
+    delivered = staged.select(*DELIVERY_KEY, PATH, PARENT).distinct()
+    placed = lookup(delivered, held.withColumn("held", F.lit(True)), on)
     # A row whose parent is held waits for nothing, exactly like a root.
-    rows = checkpoint(
-        lookup(rows, held.withColumn("held", F.lit(True)), [*table, PARENT]).selectExpr(
-            *DELIVERY_KEY, PATH, f"if(held, NULL, {PARENT}) AS {PARENT}"
-        )
-    )
-    nodes = rows.groupBy(*DELIVERY, PATH).agg(
+    rows = checkpoint(placed.withColumn(PARENT, F.expr(f"if(held, NULL, {PARENT})")).drop("held"))
+    nodes = rows.groupBy(PATH, *DELIVERY).agg(
         F.expr(f"if(bool_or({PARENT} IS NULL), NULL, max({PARENT})) AS {PARENT}")
     )
-    waves = with_chain(parent_paths(rows, DELIVERY), nodes, DELIVERY).selectExpr(
-        *DELIVERY, PARENT, "if(try_element_at(chain, -1).is_root, size(chain) + 1, NULL) AS later_wave"
+    waves = (
+        with_chain(parent_paths(rows, DELIVERY), nodes, DELIVERY)
+        .where("try_element_at(chain, -1).is_root")
+        .selectExpr(*DELIVERY, PARENT, "size(chain) + 1 AS later_wave")
     )
     return (
-        lookup(rows, waves, [*DELIVERY, PARENT])
+        lookup(rows, waves, [PARENT, *DELIVERY])
         .selectExpr(*DELIVERY_KEY, f"if({PARENT} IS NULL, 1, later_wave) AS wave")
         .withColumn("blocked", F.isnull("wave"))
     )

@@ -1,7 +1,7 @@
 """Joins that keep file contents out of shuffles and spread hot keys.
 
-Each one broadcasts its second side only if that was measured and is under the session's broadcast
-threshold, and has an exact way of doing without.
+Each one broadcasts its second side only if that was measured and found small enough, and has
+an exact way of doing without.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, measure
+from ferryline.frames import Measured, has_many_files, measure, pin
 
 # A Bloom filter has a 64-bit word for every four keys, but never more words than this.
 MAX_FILTER_WORDS = 1 << 22
@@ -18,16 +18,26 @@ KEYS_PER_WORD = 4
 # A key with more rows than this is split. Any key outside the hottest 2,000 has under 0.05% of all.
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 2_000
+# The share of rows that is looked at to spot hot keys. It affects only how the work is spread.
+CENSUS_SHARE = 0.01
 
 
 def fetch(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
-    """Inner join of wide rows to narrow keys. Rows that no key asks for stay where they lie."""
+    """Inner join of many rows to fewer keys. Rows that no key asks for stay where they lie."""
     if keys.fits_broadcast:
         return rows.join(F.broadcast(keys.frame), list(on))
     likely, _ = _sift(rows, keys.narrowed(*on))
     return likely.join(keys.frame, list(on))
 
 
+def fetch_once(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
+    """Like ``fetch`` for unique keys, where rows may have copies. No copy leaves its task."""
+    if keys.fits_broadcast:
+        return fetch(rows, keys, on).dropDuplicates(list(on))
+    likely, _ = _sift(rows, keys.narrowed(*on))
+    return likely.dropDuplicates(list(on)).join(keys.frame, list(on))
+
+
 def having_keys(rows: DataFrame, keys: Measured) -> DataFrame:
     """The rows that agree with some key in all its columns, null agreeing with null."""
     named, same = _null_safe(keys.frame)
@@ -46,9 +56,16 @@ def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
     return others.unionByName(likely.join(named, same, "left_anti"))
 
 
+def cut_down(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A huge table without the rows that a join to ``wanted`` would only shuffle and discard."""
+    if not has_many_files(table):
+        return table
+    return having_keys(table, measure(wanted.select(*key).distinct()))
+
+
 def not_in(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
     """The narrow rows whose key ``held`` lacks, null agreeing with null."""
-    return rows.join(*_null_safe(held.select(*key)), "left_anti")
+    return rows.join(*_null_safe(cut_down(held, rows, key).select(*key)), "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -59,13 +76,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     on, side = list(on), measure(table)
     if side.fits_broadcast:
         return rows.join(F.broadcast(side.frame), on, how)
-    hot = F.broadcast(
-        rows.groupBy(on)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
+    hottest = (
+        rows.select(on)
+        .sample(CENSUS_SHARE, seed=0)
+        .groupBy(on)
+        .agg(F.expr(f"CAST(ceil(count(*) / {ROWS_PER_SALT * CENSUS_SHARE}) AS BIGINT) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
+        .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
+    hot = F.broadcast(pin(hottest))
     spread = f"xxhash64({', '.join(rows.columns)})"
     keyless = " OR ".join(f"{column} IS NULL" for column in on)
     salt = F.expr(f"if({keyless}, {spread}, pmod({spread}, coalesce(_salts, 1)))")

@@ -12,13 +12,15 @@ from ferryline.operators.windows import DEFAULT_BUFFER_MINUTES, Lookback
 
 
 def distinct_changes(metadata: DataFrame, config: DataFrame) -> DataFrame:
-    """The changes of every configured feed, whoever owns them, with how many ``copies`` each has."""
+    """The changes of every configured feed, whoever owns them, with the ``copies`` of each."""
     changes = as_changes(metadata.join(config.select(FEED).distinct(), "metadata_table"))
     unit = F.upper("business_unit").alias("business_unit")
     return changes.groupBy(*FEED, "stream_id", unit, "changed_at").agg(F.count("*").alias("copies"))
 
 
-def check_metadata(metadata: DataFrame, now: datetime, lookback: Lookback = Lookback()) -> DataFrame:
+def check_metadata(
+    metadata: DataFrame, now: datetime, lookback: Lookback = Lookback()
+) -> DataFrame:
     """Add a ``verdict``: ok, or why not even a Full run at ``now`` would pick the row up."""
     window_end = shift(moment(now), "MINUTE", -DEFAULT_BUFFER_MINUTES)
     verdict = (

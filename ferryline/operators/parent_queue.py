@@ -7,13 +7,13 @@ from ferryline.operators.batches import usable_batch_size
 from ferryline.operators.filters import where_given
 from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import first_rows, number_rows
-from ferryline.schemas import BLOB_KEY, DELIVERY, DELIVERY_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB, DELIVERY, DELIVERY_KEY
 
 
 def unqueued(parents: DataFrame, target: DataFrame, queue: DataFrame, run_id: str) -> DataFrame:
     """The parents that their table lacks and that the run has not queued yet."""
     known = target.select(BLOB_KEY).unionByName(where_given(queue, run_id=run_id).select(BLOB_KEY))
-    return parents.join(known, BLOB_KEY, "left_anti")
+    return parents.join(known, BY_BLOB, "left_anti").select(parents.columns)
 
 
 def next_batches(queue: DataFrame, size: int | None) -> DataFrame:
@@ -33,9 +33,9 @@ def waiting_folders(
                       WHEN path_locator IS NOT NULL THEN 'loaded'
                       ELSE 'absent' END"""
     return (
-        waiting.join(target.selectExpr(*BLOB_KEY, "true AS held"), BLOB_KEY, "left")
+        waiting.join(target.selectExpr(*BLOB_KEY, "true AS held"), BY_BLOB, "left")
         .join(config.select("table_name", "source_table"), "table_name", "left")
-        .join(sources, ["source_table", "stream_id"], "left")
+        .join(sources, ["stream_id", "source_table"], "left")
         .selectExpr(
             *BLOB_KEY,
             f"{outcome} AS outcome",
@@ -49,8 +49,8 @@ def waiting_folders(
 def mark_processed(queue: DataFrame, loaded: DataFrame) -> DataFrame:
     """The queue with ``processed`` set on every entry whose folder is among the ``loaded`` rows."""
     waiting = queue.where("NOT processed").select(BLOB_KEY).distinct()
-    done = waiting.join(loaded.select(BLOB_KEY), BLOB_KEY, "left_semi")
-    marked = lookup(queue, done.withColumn("done", F.lit(True)), BLOB_KEY)
+    done = waiting.join(loaded.select(BLOB_KEY), BY_BLOB, "left_semi")
+    marked = lookup(queue, done.withColumn("done", F.lit(True)), BY_BLOB)
     return marked.withColumn("processed", F.coalesce("done", "processed")).select(queue.columns)
 
 

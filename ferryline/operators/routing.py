@@ -37,7 +37,9 @@ def change_time() -> Column:
 
 def names_known_columns() -> Column:
     """Whether a config's id and time columns both exist."""
-    return F.expr(f"metadata_id_column IN {ID_COLUMNS} AND metadata_modified_on_col IN {TIME_COLUMNS}")
+    return F.expr(
+        f"metadata_id_column IN {ID_COLUMNS} AND metadata_modified_on_col IN {TIME_COLUMNS}"
+    )
 
 
 def listed_units(units: DataFrame, only: str | None = None) -> DataFrame:
@@ -73,7 +75,10 @@ def window_changes(
     metadata: DataFrame, tables: DataFrame, units: DataFrame, unit: str | None = None
 ) -> DataFrame:
     """Every config's changes inside its window. One scan of the metadata serves all configs."""
-    return in_window(route_changes(metadata.where(_in_any_window(tables)), tables, units, unit))
+    changes = route_changes(metadata.where(_in_any_window(tables)), tables, units, unit)
+    return in_window(changes).select(
+        "table_name", "source_table", "stream_id", "business_unit", "changed_at"
+    )
 
 
 def _in_any_window(tables: DataFrame) -> Column:

@@ -9,24 +9,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, checkpoint
+from ferryline.frames import Measured, checkpoint, measure
 from ferryline.functions.times import is_later
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, with_chain
-from ferryline.operators.joins import fetch
-from ferryline.schemas import BLOB_KEY, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
+from ferryline.operators.joins import cut_down, fetch
+from ferryline.schemas import BLOB_KEY, BY_BLOB, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
 
 # Takes the eligible rows and the source blobs; returns rows with a table_name and a stream_id.
 Selector = Callable[[DataFrame, DataFrame], DataFrame]
 
+_PLACE = ["stream_id", "source_table", PATH, PARENT]
+
 
 def eligible_blobs(changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per table and changed blob, with its paths, latest change time and least unit."""
-    changed = changes.groupBy("table_name", "source_table", "stream_id").agg(
+    changed = changes.groupBy(*BY_BLOB, "source_table").agg(
         F.expr("max(changed_at) AS modified_on"), F.expr("min(business_unit) AS business_unit")
     )
-    places = blobs.select("source_table", "stream_id", PATH, PARENT)
-    return changed.join(places, ["source_table", "stream_id"]).withColumn("distance", F.lit(0))
+    found = fetch(blobs.select(_PLACE), measure(changed), ["stream_id", "source_table"])
+    return found.withColumn("distance", F.lit(0))
 
 
 def eligible_roots(eligible: DataFrame, _blobs: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def direct_parents(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     It comes with the number of those rows and their least unit, and can be passed in again.
     """
     wanted = _wanted_folders(rows).withColumnRenamed(PARENT, PATH)
-    return wanted.join(blobs.select("source_table", PATH, "stream_id", PARENT), ["source_table", PATH])
+    return fetch(blobs.select(_PLACE), measure(wanted), [PATH, "source_table"])
 
 
 def all_ancestors(rows: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def all_ancestors(rows: DataFrame, blobs: DataFrame) -> DataFrame:
 def _wanted_folders(rows: DataFrame) -> DataFrame:
     return (
         rows.where(f"{PARENT} IS NOT NULL")
-        .groupBy("table_name", "source_table", PARENT)
+        .groupBy(PARENT, "table_name", "source_table")
         .agg(
             F.expr("min(business_unit) AS business_unit"),
             F.expr("count(*) AS eligible_children"),
@@ -81,9 +83,10 @@ class Steps:
         """What each step would take. A blob can appear under several steps."""
         eligible = checkpoint(eligible)
         table = F.col("table_name")
+        ordinary = eligible.where(~table.isin(list(self.parents_by_table)))
         picks = [
             (ROOTS_STEP, self.roots(eligible, blobs)),
-            (PARENTS_STEP, self.parents(eligible.where(~table.isin([*self.parents_by_table])), blobs)),
+            (PARENTS_STEP, self.parents(ordinary, blobs)),
             (CHILDREN_STEP, self.children(eligible, blobs)),
         ]
         for name, selector in self.parents_by_table.items():
@@ -103,14 +106,15 @@ class Steps:
 
 def skip_steps(candidates: DataFrame, finished: DataFrame) -> DataFrame:
     """Withdraw the claims of ``finished`` (table_name, step) pairs, so later steps can step in."""
-    marked = candidates.join(finished.withColumn("done", F.lit(True)), ["table_name", "step"], "left")
+    done = finished.withColumn("done", F.lit(True))
+    marked = candidates.join(done, ["table_name", "step"], "left")
     return marked.withColumn("step", F.expr("if(done, NULL, step)")).drop("done")
 
 
 def lowest_step(candidates: DataFrame) -> DataFrame:
     """One row per table and blob, under the first step that takes it."""
     return (
-        candidates.groupBy(BLOB_KEY)
+        candidates.groupBy(BY_BLOB)
         .agg(
             F.expr("min(step) AS step"),
             F.expr("max(modified_on) AS modified_on"),
@@ -126,13 +130,14 @@ def still_needed(selected: DataFrame, target: DataFrame, refreshed: list[str]) -
 
     The rest gets the ``action`` insert or update.
     """
+    target = cut_down(target, selected, BY_BLOB)
     if not refreshed:
-        missing = selected.join(target.select(BLOB_KEY), BLOB_KEY, "left_anti")
+        missing = selected.join(target.select(BLOB_KEY), BY_BLOB, "left_anti")
         return missing.withColumn("action", F.lit("insert"))
     held = target.selectExpr(*BLOB_KEY, "true AS held", "modified_on AS held_version")
     newer = F.col("table_name").isin(refreshed) & is_later("modified_on", "held_version")
     return (
-        selected.join(held, BLOB_KEY, "left")
+        selected.join(held, BY_BLOB, "left")
         .withColumn("action", F.when(F.isnull("held"), "insert").when(newer, "update"))
         .where("action IS NOT NULL")
         .drop("held", "held_version")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.content import size_bytes
@@ -83,24 +83,15 @@ def buffer_tradeoff(
     The versions are those changed in ``period``; the runs start ``every`` so often.
     """
     changed, cadence = F.col("modified_on"), int(every.total_seconds())
-    versions = (
-        metadata.where((changed > moment(period[0])) & (changed <= moment(period[1])))
-        .groupBy("metadata_table", F.upper("record_id"), "modified_on")
-        .agg(F.min("captured_at").alias("captured_at"))
-        .select(
-            "metadata_table",
-            F.ceil(seconds_between(moment(first_run), changed)).cast("long").alias("changed"),
-            F.ceil(seconds_between(moment(first_run), F.col("captured_at")))
-            .cast("long")
-            .alias("readable"),
-        )
-    )
+
+    def second_of(time: str) -> Column:
+        return F.ceil(seconds_between(moment(first_run), F.col(time))).cast("long")
 
     def runs_before(second: str) -> str:
         return f"least(greatest(ceil(({second}) / {cadence}), 0), {runs})"
 
     def tally(minutes: int) -> str:
-        # A run reads a version from when it is readable and a buffer old, until it leaves the window.
+        # Runs read a version once it is readable and a buffer old, until it leaves their windows.
         enters = runs_before(f"greatest(readable, changed + {60 * minutes})")
         leaves = runs_before(f"changed + {cadence + 120 * minutes}")
         return f"""({minutes} AS buffer_minutes,
@@ -108,15 +99,22 @@ def buffer_tradeoff(
                     count_if({leaves} - {enters} <= 0) AS missed,
                     count_if({leaves} - {enters} = 2) AS read_twice)"""
 
-    tallies = F.expr(f"array({', '.join(map(tally, buffers))}) AS tallies")
-    return versions.groupBy("metadata_table").agg(tallies).select("metadata_table", F.inline("tallies"))
+    return (
+        metadata.where((changed > moment(period[0])) & (changed <= moment(period[1])))
+        .groupBy("metadata_table", F.upper("record_id"), "modified_on")
+        .agg(F.min("captured_at").alias("captured_at"))
+        .withColumns({"changed": second_of("modified_on"), "readable": second_of("captured_at")})
+        .groupBy("metadata_table")
+        .agg(F.expr(f"array({', '.join(map(tally, buffers))}) AS tallies"))
+        .select("metadata_table", F.inline("tallies"))
+    )
 
 
 def batch_costs(steps: DataFrame) -> DataFrame:
-    """Per step, the least-squares line from a batch's rows to its seconds, and that line's error."""
-    seconds = seconds_between(F.col("batch_started_at"), F.col("batch_completed_at"))
+    """Per step, the least-squares line from a batch's rows to its seconds, and its error."""
+    took = seconds_between(F.col("batch_started_at"), F.col("batch_completed_at"))
     batches = steps.where("status = 'InProgress'").select(
-        "step_number", F.col("rows_processed").alias("size"), seconds.cast("double").alias("seconds")
+        "step_number", F.col("rows_processed").alias("size"), took.cast("double").alias("seconds")
     )
     varies = "min(size) < max(size)"
     lines = batches.groupBy("step_number").agg(
@@ -125,7 +123,7 @@ def batch_costs(steps: DataFrame) -> DataFrame:
         F.expr(f"if({varies}, regr_slope(seconds, size), NULL) AS seconds_per_row"),
     )
     # The error takes a second pass, since deriving it from variances loses it on a close fit.
-    residual = "seconds - fixed_seconds - seconds_per_row * size"
+    error = F.expr("sqrt(avg(pow(seconds - fixed_seconds - seconds_per_row * size, 2)))")
     # A step number is one byte, so there are at most 256 lines.
     fitted = batches.join(F.broadcast(lines), "step_number")
-    return fitted.groupBy(lines.columns).agg(F.expr(f"sqrt(avg(pow({residual}, 2))) AS rmse_seconds"))
+    return fitted.groupBy(lines.columns).agg(error.alias("rmse_seconds"))

@@ -79,7 +79,7 @@ def tenant_overlap(metadata: DataFrame, units: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .withColumn("tenants", F.expr("array_distinct(flatten(audiences))"))
     )
-    shared = "exists(audiences, it -> array_contains(it, tenant_a) AND array_contains(it, tenant_b))"
+    shared = "exists(audiences, it -> size(array_intersect(it, array(tenant_a, tenant_b))) = 2)"
     return (
         combinations.withColumn("tenant_a", F.explode("tenants"))
         .withColumn("tenant_b", F.expr("explode(filter(tenants, it -> it > tenant_a))"))

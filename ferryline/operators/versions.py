@@ -9,25 +9,33 @@ from ferryline.frames import Measured, checkpoint
 from ferryline.functions.content import content_digest
 from ferryline.functions.times import is_later
 from ferryline.operators.filters import union_all
-from ferryline.operators.joins import fetch, lookup
+from ferryline.operators.joins import cut_down, fetch_once, lookup
 from ferryline.operators.ordering import accumulate, best_rows, max_before, min_after, sum_before
-from ferryline.schemas import BLOB_KEY, DELIVERY, DELIVERY_KEY, VERSION_KEY
+from ferryline.schemas import (
+    BLOB_KEY,
+    BY_ARRIVAL,
+    BY_BLOB,
+    BY_VERSION,
+    DELIVERY,
+    DELIVERY_KEY,
+    VERSION_KEY,
+)
 
 ARRIVAL = ["received_at", "run_id"]
 STAMP = [*VERSION_KEY, *ARRIVAL]
 
 
 def newest(rows: DataFrame, *totals: Column) -> DataFrame:
-    """Per table and blob the latest version, a null time being oldest; of equals, the first to come.
+    """Per table and blob the latest version, null being oldest; of equals, the first to come.
 
     A row that never arrived, because it was held from the start, comes before any that did.
     """
     age = "TIMESTAMP_NTZ '1970-01-01' - modified_on"
     rank = F.expr(f"(modified_on IS NULL, {age}, received_at, run_id)")
-    return best_rows(rows, BLOB_KEY, rank, *totals)
+    return best_rows(rows, BY_BLOB, rank, *totals)
 
 
-def first_arrivals(staged: DataFrame, key: Sequence[str] = BLOB_KEY) -> DataFrame:
+def first_arrivals(staged: DataFrame, key: Sequence[str] = BY_BLOB) -> DataFrame:
     """Per key the row that was received first."""
     return best_rows(staged, key, F.struct(ARRIVAL))
 
@@ -37,43 +45,45 @@ def collapse_deltas(staged: DataFrame) -> DataFrame:
     return newest(staged.distinct(), F.count("*").alias("deliveries"))
 
 
+def _beside_held(offered: DataFrame, target: DataFrame, *columns: str) -> DataFrame:
+    """Add ``held`` and some SQL ``columns`` of the target's row; all null where it has none."""
+    held = cut_down(target, offered, BY_BLOB).selectExpr(*BLOB_KEY, "true AS held", *columns)
+    return offered.join(held, BY_BLOB, "left")
+
+
 def plan_latest_wins(target: DataFrame, staged: DataFrame, any_order: bool = False) -> DataFrame:
     """Per staged blob its newest version, with the ``action`` insert, update or skip.
 
     Only a strictly newer version updates. With ``any_order``, an equal version also does if it was
     received before the one held, so that it doesn't matter in which order deliveries are merged.
     """
-    held = target.selectExpr(
-        *BLOB_KEY, "true AS held", "modified_on AS held_version", "(received_at, run_id) AS came"
-    )
+    held = ["modified_on AS held_version", "(received_at, run_id) AS came"]
     wins = is_later("modified_on", "held_version")
     if any_order:
         wins |= F.expr("modified_on <=> held_version AND (received_at, run_id) < came")
     action = F.when(F.isnull("held"), "insert").when(wins, "update").otherwise("skip")
-    compared = newest(staged.select(STAMP)).join(held, BLOB_KEY, "left")
+    compared = _beside_held(newest(staged.select(STAMP)), target, *held)
     return compared.select(*DELIVERY_KEY, action.alias("action"))
 
 
 def plan_insert_missing(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged blob its first arrival: to insert if the table lacks the blob, else to skip."""
-    held = target.selectExpr(*BLOB_KEY, "true AS held")
-    compared = first_arrivals(staged.select(*BLOB_KEY, *ARRIVAL)).join(held, BLOB_KEY, "left")
+    compared = _beside_held(first_arrivals(staged.select(*BLOB_KEY, *ARRIVAL)), target)
     return compared.selectExpr(*DELIVERY_KEY, "if(held, 'skip', 'insert') AS action")
 
 
 def plan_overwrite(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged blob its last arrival, to insert or update, and when the held row was created."""
     arrivals = staged.select(*BLOB_KEY, *ARRIVAL)
-    last = best_rows(arrivals, BLOB_KEY, F.struct(ARRIVAL), choose=F.max_by)
-    held = target.selectExpr(*BLOB_KEY, "true AS held", "creation_time AS first_created")
-    return last.join(held, BLOB_KEY, "left").selectExpr(
+    last = best_rows(arrivals, BY_BLOB, F.struct(ARRIVAL), choose=F.max_by)
+    return _beside_held(last, target, "creation_time AS first_created").selectExpr(
         *DELIVERY_KEY, "if(held, 'update', 'insert') AS action", "first_created"
     )
 
 
 def chosen_rows(staged: DataFrame, chosen: Measured) -> DataFrame:
     """The whole staged row, once, for each chosen run_id, table_name and stream_id."""
-    return fetch(staged, chosen, DELIVERY_KEY).dropDuplicates(DELIVERY_KEY)
+    return fetch_once(staged, chosen, BY_ARRIVAL)
 
 
 def count_actions(actions: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def audit_deliveries(target: DataFrame, staged: DataFrame) -> DataFrame:
     """What each delivery inserts, updates and skips if they are merged in order of arrival."""
     history = union_all([target.select(VERSION_KEY), staged.select(STAMP).distinct()])
     replayed = accumulate(
-        history, BLOB_KEY, ARRIVAL, earlier=sum_before(F.lit(1)), best=max_before("modified_on")
+        history, BY_BLOB, ARRIVAL, earlier=sum_before(F.lit(1)), best=max_before("modified_on")
     )
     action = (
         F.when(F.col("earlier") == 0, "insert")
@@ -113,7 +123,7 @@ def reconcile(merged: DataFrame, staged: DataFrame, sixteenths: int = 2) -> Data
     )
     sampled = "held AND sample IS NOT NULL AND modified_on <=> held_version"
     return (
-        expected.join(held, BLOB_KEY, "full")
+        expected.join(held, BY_BLOB, "full")
         .groupBy("table_name")
         .agg(
             F.expr("count(run_id) AS expected_rows"),
@@ -130,13 +140,13 @@ def reconcile(merged: DataFrame, staged: DataFrame, sixteenths: int = 2) -> Data
 def version_history(staged: DataFrame) -> DataFrame:
     """Each blob's delivered versions in order: who brought one first, how often, and until when."""
     carried = staged.select(*STAMP, content_digest()).distinct()
-    versions = carried.groupBy(VERSION_KEY).agg(
+    versions = carried.groupBy(BY_VERSION).agg(
         F.expr("min((received_at, run_id)).run_id AS first_run_id"),
         F.expr("count(*) AS deliveries"),
         F.expr("min(content_digest) <> max(content_digest) AS contents_differ"),
     )
     folds = {"older": sum_before(F.lit(1)), "superseded_on": min_after("modified_on")}
-    return accumulate(versions, BLOB_KEY, ["modified_on"], **folds).selectExpr(
+    return accumulate(versions, BY_BLOB, ["modified_on"], **folds).selectExpr(
         *BLOB_KEY,
         "CAST(older + 1 AS INT) AS version_number",
         "modified_on",
@@ -156,7 +166,7 @@ def merged_names(target: DataFrame, staged: DataFrame) -> DataFrame:
 
 def name_clashes(rows: DataFrame) -> DataFrame:
     """The blobs that share their name, ignoring case, with another in the same folder."""
-    spot = ["table_name", "folder", "plain_name"]
+    spot = ["plain_name", "folder", "table_name"]
     named = checkpoint(rows.where("name IS NOT NULL")).selectExpr(
         "*", "coalesce(parent_path_locator, '') AS folder", "lower(name) AS plain_name"
     )

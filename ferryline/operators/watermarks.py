@@ -87,7 +87,7 @@ def rewind(config: DataFrame, to: datetime, tenant: str, table: str | None = Non
 def list_watermarks(
     config: DataFrame, runs: DataFrame, tenant: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """The watermarks by table name, with their databases and the status of the run that set them."""
+    """The watermarks by table, with their databases and the status of the run that set them."""
     marks = config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table))
     statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status").join(
         marks.select("last_run_id"), "last_run_id", "left_semi"

@@ -16,7 +16,7 @@ from ferryline.functions.times import moment, utc_now
 from ferryline.operators import versions
 from ferryline.operators.deletions import buried_keys, opted_in, vanished_blobs
 from ferryline.operators.joins import not_in
-from ferryline.schemas import BLOB_KEY, TOMBSTONE_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB, TOMBSTONE_KEY
 from ferryline.sources.warehouse import Warehouse
 
 Planner = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,7 +29,9 @@ def merge_newer(
     return _merge(warehouse, staged, partial(versions.plan_latest_wins, any_order=any_order), now)
 
 
-def merge_missing(warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> DataFrame:
+def merge_missing(
+    warehouse: Warehouse, staged: DataFrame, now: datetime | None = None
+) -> DataFrame:
     """Insert new blobs as they first arrived, and change no held row. Returns each key's action."""
     return _merge(warehouse, staged, versions.plan_insert_missing, now)
 
@@ -43,15 +45,20 @@ def merge_overwriting(
 
 
 def _merge(
-    warehouse: Warehouse, staged: DataFrame, planner: Planner, now: datetime | None, **values: Column
+    warehouse: Warehouse,
+    staged: DataFrame,
+    planner: Planner,
+    now: datetime | None,
+    **values: Column,
 ) -> DataFrame:
+    """Carry out a plan, log it, and publish both only if the table has the rows it should."""
     merged_at = moment(now or utc_now())
     with warehouse.update() as draft:
         target = draft.base.read("target_blobs")
         plan = measure(planner(target, staged))
         rows = versions.chosen_rows(staged, plan.narrowed("*", where="action <> 'skip'"))
         values["updated_at"] = F.when(F.col("action") == "update", merged_at)
-        outdated = plan.narrowed(*BLOB_KEY, where="action = 'update'")
+        outdated = plan.narrowed(*BY_BLOB, where="action = 'update'")
         draft.replace_keys("target_blobs", outdated, rows.withColumns(values))
         log = versions.count_actions(plan.frame).withColumn("merged_at", merged_at)
         draft.append("merge_log", log)

@@ -25,7 +25,7 @@ from ferryline.operators.selection import (
     with_contents,
 )
 from ferryline.operators.windows import DELTA, Lookback, check_run_type, with_windows
-from ferryline.schemas import BLOB_KEY, COPY_STEPS
+from ferryline.schemas import BLOB_KEY, BY_BLOB, COPY_STEPS
 from ferryline.sources.tables import read_tables
 from ferryline.sources.warehouse import Draft, Snapshot
 
@@ -50,6 +50,7 @@ class ExtractRequest:
         refresh: Also replace held blobs by newer versions, in tables that include updates.
         point_in_time: See only the metadata that had been captured by ``started_at``.
         constraints: Rules that new rows must meet, or their batch is refused.
+        by_source: Copy and publish one source table at a time, so that a crash loses less work.
         tolerate_misconfigured: Skip misconfigured tables even where the error rules say to stop.
     """
 
@@ -66,6 +67,7 @@ class ExtractRequest:
     refresh: bool = False
     point_in_time: bool = False
     constraints: Sequence[Constraint] = ()
+    by_source: bool = False
     tolerate_misconfigured: bool = False
 
     def __post_init__(self) -> None:
@@ -154,7 +156,7 @@ class Delta:
         if self.request.refresh:
             now = moment(self.request.started_at or utc_now())
             rows = rows.withColumn("updated_at", F.when(F.col("action") == "update", now))
-            outdated = plan.narrowed(*BLOB_KEY, where="action = 'update'")
+            outdated = plan.narrowed(*BY_BLOB, where="action = 'update'")
             draft.replace_keys("target_blobs", outdated, rows)
         else:
             draft.append("target_blobs", rows, order)

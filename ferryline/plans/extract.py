@@ -6,6 +6,7 @@ Stopping anywhere in between is safe, since a rerun or resume leaves out what th
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from functools import cached_property
@@ -16,10 +17,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.errors import ExtractFailed, NothingEnabled
+from ferryline.errors import ExtractFailed
 from ferryline.frames import Measured, checkpoint, control_rows, local_frame, measure
+from ferryline.functions.times import utc_now
 from ferryline.operators.batches import assign_batches
-from ferryline.operators.configs import choose_tables, has_target_name
+from ferryline.operators.configs import has_target_name
 from ferryline.operators.constraints import (
     BATCH,
     mark_withheld,
@@ -27,12 +29,13 @@ from ferryline.operators.constraints import (
     unfinished_batch_rows,
 )
 from ferryline.operators.error_rules import RuleBook
-from ferryline.operators.filters import given, union_all
+from ferryline.operators.filters import union_all, where_given
 from ferryline.operators.ordering import best_rows
 from ferryline.operators.routing import names_known_columns
 from ferryline.operators.selection import with_contents
 from ferryline.plans.delta import Delta, ExtractRequest, Inputs
 from ferryline.plans.journal import Failure, RunJournal
+from ferryline.plans.run import Run, prepare_run
 from ferryline.schemas import COPY_STEPS, INT, ROOTS_STEP, SCHEMAS, SETUP_STEP, TEXT, schema_of
 from ferryline.sources.warehouse import Warehouse
 
@@ -60,19 +63,16 @@ class RunResult:
 def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()) -> RunResult:
     """Run, or resume, an extract. Raises ``ExtractFailed`` after logging a fatal error."""
     before = warehouse.snapshot()
-    journal = RunJournal(warehouse, request)
-    if journal.request.tenant is None and journal.tables.isEmpty():
-        if choose_tables(before.read("table_config")).isEmpty():
-            raise NothingEnabled("no tenant with its extract flag on has an active table")
+    run = prepare_run(before, request)
+    journal = RunJournal(warehouse, run, request.started_at or utc_now())
     journal.open()
-    copier = _Copier(warehouse, journal)
-    copier.run()
-    status = journal.close()
-    if journal.fatal_message is not None:
-        raise ExtractFailed(journal.run_id, journal.fatal_message) from copier.cause
+    copier = _Copier(warehouse, run, journal)
+    copier.copy_all()
+    run_id, status = run.request.run_id, journal.close()
+    if journal.fatal_messages:
+        raise ExtractFailed(run_id, "; ".join(journal.fatal_messages)) from copier.cause
     written = warehouse.snapshot().newer_than(before).read("target_blobs")
-    stored = written.where(given(run_id=journal.run_id))
-    return RunResult(journal.run_id, status, stored, union_all(copier.moved))
+    return RunResult(run_id, status, where_given(written, run_id=run_id), union_all(copier.moved))
 
 
 def run_scheduled(
@@ -104,9 +104,9 @@ def run_scheduled(
 class _Copier:
     """Copies a run's tables. In order of name, those after the first fatal error are not run."""
 
-    def __init__(self, warehouse: Warehouse, journal: RunJournal):
-        self._warehouse, self._journal, self._request = warehouse, journal, journal.request
-        self._last_table: str | None = None
+    def __init__(self, warehouse: Warehouse, run: Run, journal: RunJournal):
+        self._warehouse, self._journal = warehouse, journal
+        self._run, self._request = run, run.request
         self.moved = [local_frame(warehouse.spark, [], _MOVED)]
         self.cause: Exception | None = None
 
@@ -114,25 +114,37 @@ class _Copier:
     def _rules(self) -> RuleBook:
         return RuleBook(self._warehouse.read("error_rules"))
 
-    def run(self) -> None:
-        checks = self._journal.tables.select(
-            "table_name", "target_database", has_target_name(), names_known_columns()
-        )
-        tables = sorted(control_rows(checks))
-        units = control_rows(self._warehouse.read("tenant_units").dropna(subset="business_unit"))
-        failures = self._classified(self._check_setup(tables, {line.tenant for line in units}))
+    def copy_all(self) -> None:
+        sources = dict(control_rows(self._run.tables.select("table_name", "source_table")))
+        failures = self._classified(self._setup_failures())
         if self._request.tolerate_misconfigured:
             failures = [replace(failure, is_fatal=False) for failure in failures]
-        self._copy_or_isolate(self._survivors([table.table_name for table in tables], failures))
-
-    def _check_setup(self, tables: Sequence[tuple], listing: set[str]) -> Iterable[Failure]:
-        # Among many tenants, one whose list has not come yet simply has no changes.
-        for tenant in sorted({tenant for _, tenant, *_ in tables} - listing):
+        groups = defaultdict(list)
+        for name in self._survivors(sorted(sources), failures):
+            groups[sources[name] if self._request.by_source else None].append(name)
+
+        pending, fatal_at_setup = list(groups.values()), len(self._journal.fatal_messages)
+        while pending and len(self._journal.fatal_messages) == fatal_at_setup:
+            names, *pending = pending
+            try:
+                self._copy(names)
+            except Exception as error:
+                pending = self._retries(names, error) + pending
+            if pending:
+                self._journal.flush()
+
+    def _setup_failures(self) -> Iterable[Failure]:
+        checks = ("table_name", "target_database", has_target_name(), names_known_columns())
+        tables = control_rows(self._run.tables.select(*checks))
+        lines = control_rows(self._warehouse.read("tenant_units").dropna(subset="business_unit"))
+        unlisted = {table.target_database for table in tables} - {line.tenant for line in lines}
+        for tenant in sorted(unlisted):
             logger.warning("%s lists no business units and receives nothing", tenant)
         for name, tenant, well_named, columns_known in tables:
             if not well_named:
                 yield Failure(name, SETUP_STEP, SETUP_CHECK, f"No three-part target for '{name}'.")
-            elif self._request.tenant is not None and tenant not in listing:
+            elif tenant in unlisted and self._request.tenant is not None:
+                # Among many tenants, one whose list has not come yet simply has no changes.
                 message = f"Unit list missing in {tenant} for '{name}'."
                 yield Failure(name, SETUP_STEP, SETUP_CHECK, message)
             elif not columns_known:
@@ -149,43 +161,33 @@ class _Copier:
         """Log failures up to the first fatal one, and return the sound tables that precede it."""
         failed, sound = {failure.table_name: failure for failure in failures}, []
         for name in names:
-            if self._last_table is not None and name > self._last_table:
-                break
             if name not in failed:
                 sound.append(name)
                 continue
             self._journal.fail(failed[name])
             if failed[name].is_fatal:
-                self._last_table = name
+                break
         return sound
 
-    def _copy_or_isolate(self, names: list[str]) -> None:
-        """Copy tables together. If Spark fails and a rule may excuse it, try again in halves."""
-        if not names:
-            return
-        try:
-            self._copy(names)
-        except Exception as error:
-            failure = Failure(None, SETUP_STEP, None, str(error).strip() or repr(error))
-            verdicts = [replace(failure, table_name=name) for name in names]
-            if isinstance(error, (PySparkException, Py4JJavaError)):
-                verdicts = self._classified(verdicts)
-            if all(verdict.is_fatal for verdict in verdicts):
-                self._journal.fail(verdicts[0] if len(names) == 1 else failure)
-                self._last_table, self.cause = names[0], error
-            elif len(names) == 1:
-                self._journal.fail(verdicts[0])
-            else:
-                middle = len(names) // 2
-                self._copy_or_isolate(self._survivors(names[:middle], []))
-                self._copy_or_isolate(self._survivors(names[middle:], []))
+    def _retries(self, names: list[str], error: Exception) -> list[list[str]]:
+        """Log why tables failed; or, if a rule may excuse one of them, halve them to find it."""
+        failure = Failure(None, SETUP_STEP, None, str(error).strip() or repr(error))
+        verdicts = [replace(failure, table_name=name) for name in names]
+        if isinstance(error, (PySparkException, Py4JJavaError)):
+            verdicts = self._classified(verdicts)
+        if all(verdict.is_fatal for verdict in verdicts):
+            self.cause = error
+        elif len(names) > 1:
+            return [names[: len(names) // 2], names[len(names) // 2 :]]
+        self._journal.fail(verdicts[0] if len(names) == 1 else failure)
+        return []
 
     def _copy(self, names: list[str]) -> None:
         journal, began = self._journal, self._journal.now()
         with self._warehouse.update() as draft:
-            tables = journal.tables.where(F.col("table_name").isin(names))
+            tables = self._run.tables.where(F.col("table_name").isin(names))
             delta = Delta(Inputs.of(draft.base), self._request, tables)
-            plan, refused = measure(delta.plan(journal.finished_steps)), None
+            plan, refused = measure(delta.plan(self._run.finished_steps)), None
             if self._request.constraints:
                 names, plan, refused = self._screen(delta, names, plan)
             else:
@@ -211,7 +213,7 @@ class _Copier:
     def _screen(
         self, delta: Delta, names: list[str], plan: Measured
     ) -> tuple[list[str], Measured, DataFrame]:
-        """Check a plan's batches. A fatal refusal fails its table, any other withholds its batch."""
+        """Check the batches. A fatal refusal fails its table; any other withholds its batch."""
         request = self._request
         rows = with_contents(plan, delta.blobs.drop("file_stream"), delta.tables)
         rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))

@@ -1,21 +1,20 @@
 """The record of one run: its header, progress log, errors, parent queue and watermarks."""
 
 import time
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows, local_frame, pin
-from ferryline.functions.guids import new_guid
-from ferryline.functions.times import moment, utc_now
+from ferryline.frames import control_rows, local_frame
+from ferryline.functions.times import moment
 from ferryline.operators.batches import continue_numbering, progress_rows
 from ferryline.operators.filters import given, union_all
 from ferryline.operators.ordering import number_rows
 from ferryline.operators.watermarks import advance
-from ferryline.operators.windows import DELTA, FULL
-from ferryline.plans.delta import ExtractRequest, tables_to_run
+from ferryline.plans.run import Run
 from ferryline.schemas import (
     BATCH_KEY,
     BLOB_KEY,
@@ -43,6 +42,7 @@ _STEP_ENDS = schema_of(
     batch_started_at=TIME,
     batch_completed_at=TIME,
 )
+_FINISHES = schema_of(table_name=TEXT, window_end=TIME, run_id=TEXT, completed_at=TIME)
 
 
 @dataclass(frozen=True)
@@ -59,64 +59,38 @@ class Failure:
     source_key: str | None = None
 
 
-class RunJournal:
-    """Gathers what happens in a run, and stores all of it together when the run is closed.
+@dataclass
+class _Notes:
+    """What a journal has not stored yet."""
 
-    If the request names a logged run, its type, start time, scope and windows are taken over.
-    """
+    step_ends: list[dict] = field(default_factory=list)
+    failures: list[dict] = field(default_factory=list)
+    batch_rows: list[DataFrame] = field(default_factory=list)
+    batch_errors: list[DataFrame] = field(default_factory=list)
 
-    def __init__(self, warehouse: Warehouse, request: ExtractRequest):
-        self._warehouse, self._spark = warehouse, warehouse.spark
-        self._clock = (request.started_at or utc_now(), time.monotonic())
-        self.run_id = (request.run_id or new_guid()).upper()
-        self._mine = given(run_id=self.run_id)
-        self._step_ends: dict[tuple[str, int], dict] = {}
-        self._failures: dict[tuple[str | None, int], dict] = {}
-        self._batch_rows: list[DataFrame] = []
-        self._batch_errors: list[DataFrame] = []
 
-        snapshot = warehouse.snapshot()
-        logged = snapshot.read("runs").where(self._mine).first() if request.run_id else None
-        self.resumed = logged is not None
-        self._header = logged.asDict() if logged else self._new_header(request)
-        self.request = replace(
-            request,
-            run_id=self.run_id,
-            run_type=FULL if self._header["run_type"] == FULL else DELTA,
-            started_at=self._header["run_started_at"],
-            tenant=self._header["scope_tenant"] or request.tenant,
-            table=self._header["scope_table"] or request.table,
-            unit=self._header["scope_unit"] or request.unit,
-        )
+class RunJournal:
+    """Gathers what happens in a run, and stores it in one update when it is flushed or closed."""
 
-        config, self._logged, self.finished_steps = snapshot.read("table_config"), None, None
-        if self.resumed:
-            self._logged = pin(_logged_progress(snapshot.read("run_steps").where(self._mine)))
-            windows = self._logged.groupBy("table_name").agg(
-                F.expr("min(window_start) AS window_start"), F.expr("max(window_end) AS window_end")
-            )
-            config = config.join(windows, "table_name", "left")
-            self.finished_steps = self._logged.where("completed").selectExpr(
-                "table_name", "CAST(step_number AS INT) AS step"
-            )
-        self._finished = set(map(tuple, control_rows(self.finished_steps))) if self.resumed else set()
-        self.tables = tables_to_run(config, self.request)
+    def __init__(self, warehouse: Warehouse, run: Run, opened_at: datetime):
+        self._warehouse, self._spark, self._run = warehouse, warehouse.spark, run
+        self._clock = (opened_at, time.monotonic())
+        self._run_id, self._resumed = run.request.run_id, run.logged is not None
+        self._completed = set(map(tuple, control_rows(run.finished_steps) if self._resumed else []))
+        self._unmarked = _watermarks_to_set(run)
+        self._notes, self._had_errors = _Notes(), False
+        self.fatal_messages: list[str] = []
 
     def now(self) -> datetime:
-        """The run's clock, which starts at the time that the request gave."""
-        started_at, ticks = self._clock
-        return started_at + timedelta(seconds=time.monotonic() - ticks)
-
-    @property
-    def fatal_message(self) -> str | None:
-        fatal = [entry["error_message"] for entry in self._failures.values() if entry["is_fatal"]]
-        return "; ".join(dict.fromkeys(fatal)) if fatal else None
+        """The journal's clock, which runs on from the time that it was opened at."""
+        opened_at, ticks = self._clock
+        return opened_at + timedelta(seconds=time.monotonic() - ticks)
 
     def open(self) -> None:
         """Log a new run as in progress."""
-        if not self.resumed:
+        if not self._resumed:
             with self._warehouse.update() as draft:
-                draft.append("runs", self._header_frame())
+                draft.append("runs", self._header())
 
     def end_step(
         self,
@@ -127,83 +101,82 @@ class RunJournal:
         ending: str = "Completed",
         reason: str | None = None,
     ) -> None:
-        """Note how a step ended and how many rows it stored, unless it was finished before."""
-        if (table, step) not in self._finished:
-            values = (table, step, rows, ending, reason, began, self.now())
-            self._step_ends[table, step] = dict(zip(_STEP_ENDS.names, values))
+        """Note how a step ended and how many rows it stored, unless it was completed before."""
+        if (table, step) in self._completed:
+            return
+        values = (table, step, rows, ending, reason, began, self.now())
+        self._notes.step_ends.append(dict(zip(_STEP_ENDS.names, values)))
+        if ending == "Completed":
+            self._completed.add((table, step))
 
     def fail(self, failure: Failure) -> None:
         """Note an error, and the failure of the step that it happened in."""
-        table, step = failure.table_name, failure.step_number
-        self._failures[table, step] = asdict(failure) | {"occurred_at": self.now()}
-        if table is not None:
+        self._had_errors = True
+        self._notes.failures.append(asdict(failure) | {"occurred_at": self.now()})
+        if failure.is_fatal:
+            self.fatal_messages.append(failure.error_message)
+        if failure.table_name is not None:
             ending = "Failed" if failure.is_fatal else "FailedNonFatal"
-            self.end_step(table, step, 0, self.now(), ending, failure.error_message)
+            step = (failure.table_name, failure.step_number)
+            self.end_step(*step, 0, self.now(), ending, failure.error_message)
 
     def add_batches(self, rows: DataFrame, errors: DataFrame) -> None:
         """Note the batches of steps that did not complete, and the errors of the refused ones."""
-        self._batch_rows.append(rows)
-        self._batch_errors.append(errors.withColumn("occurred_at", moment(self.now())))
+        self._had_errors = True
+        self._notes.batch_rows.append(rows)
+        self._notes.batch_errors.append(errors.withColumn("occurred_at", moment(self.now())))
 
     def queue_parents(self, draft: Draft, plan: DataFrame) -> None:
         """Enter a plan's parents in the queue: as processed, unless they were ``withheld``."""
         entries = plan.where(f"step = {PARENTS_STEP}").select(
-            F.lit(self.run_id).alias("run_id"),
+            F.lit(self._run_id).alias("run_id"),
             *BLOB_KEY,
             "business_unit",
             F.expr("NOT withheld AS processed"),
             moment(self.now()).alias("created_at"),
         )
-        if self.resumed:
-            draft.upsert("parent_queue", entries, DELIVERY_KEY)
-        else:
-            draft.append("parent_queue", entries)
+        self._add(draft, "parent_queue", entries, DELIVERY_KEY)
+
+    def flush(self) -> None:
+        """Store the logs so far, and move the finished tables' watermarks."""
+        with self._warehouse.update() as draft:
+            self._store_notes(draft)
 
     def close(self) -> str:
-        """Store the logs, move the finished tables' watermarks, and return the final status."""
+        """Like ``flush``, and also give the run its final status, which is returned."""
+        mine = given(run_id=self._run_id)
         with self._warehouse.update() as draft:
-            if self._step_ends and self.resumed:
-                draft.upsert("run_steps", self._log_rows(), BATCH_KEY)
-            elif self._step_ends:
-                draft.append("run_steps", self._log_rows())
-            if self.request.unit is None:
-                config = draft.base.read("table_config")
-                draft.replace("table_config", advance(config, self._finished_windows()))
-            status = self._final_status(draft)
-            header = self._header_frame(
-                status=status, run_completed_at=self.now(), error_message=self.fatal_message
-            )
-            draft.replace_where("runs", self._mine, header)
-            if self._failures or self._batch_errors:
-                draft.append("run_errors", self._error_rows(draft.base.read("run_errors")))
+            if self._resumed and not self._had_errors:
+                self._had_errors = not draft.base.read("run_errors").where(mine).isEmpty()
+            success = "SucceededWithErrors" if self._had_errors else "Succeeded"
+            status = "Failed" if self.fatal_messages else success
+            message = "; ".join(self.fatal_messages) or None
+            header = self._header(status=status, run_completed_at=self.now(), error_message=message)
+            draft.replace_where("runs", mine, header)
+            self._store_notes(draft)
         return status
 
-    def _new_header(self, request: ExtractRequest) -> dict:
-        return {
-            "run_id": self.run_id,
-            "run_type": request.run_type,
-            "requested_by": self._spark.sparkContext.sparkUser(),
-            "run_started_at": self._clock[0],
-            "status": "InProgress",
-            "scope_tenant": request.tenant,
-            "scope_table": request.table,
-            "scope_unit": request.unit,
-        }
-
-    def _header_frame(self, **closing: object) -> DataFrame:
-        return local_frame(self._spark, [self._header | closing], SCHEMAS["runs"])
+    def _header(self, **closing: object) -> DataFrame:
+        return local_frame(self._spark, [self._run.header | closing], SCHEMAS["runs"])
 
-    def _final_status(self, draft: Draft) -> str:
-        if self.fatal_message is not None:
-            return "Failed"
-        had_errors = self._failures or self._batch_errors
-        if self.resumed and not had_errors:
-            had_errors = not draft.base.read("run_errors").where(self._mine).isEmpty()
-        return "SucceededWithErrors" if had_errors else "Succeeded"
-
-    def _log_rows(self) -> DataFrame:
-        ends = local_frame(self._spark, self._step_ends.values(), _STEP_ENDS)
-        completed = progress_rows(ends.where("ending = 'Completed'"), self.request.batch_size)
+    def _add(self, draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add log rows. Only a resumed run can have written the same keys before."""
+        if self._resumed:
+            draft.upsert(name, rows, key)
+        else:
+            draft.append(name, rows)
+
+    def _store_notes(self, draft: Draft) -> None:
+        notes, self._notes = self._notes, _Notes()
+        if notes.step_ends:
+            self._add(draft, "run_steps", self._log_rows(notes), BATCH_KEY)
+        self._advance_watermarks(draft)
+        if notes.failures or notes.batch_errors:
+            draft.append("run_errors", self._error_rows(notes, draft.base.read("run_errors")))
+
+    def _log_rows(self, notes: _Notes) -> DataFrame:
+        ends = local_frame(self._spark, notes.step_ends, _STEP_ENDS)
+        completed = progress_rows(ends.where("ending = 'Completed'"), self._run.request.batch_size)
         failed = ends.where("ending <> 'Completed'").selectExpr(
             *TABLE_STEP,
             f"{FAILURE_BATCH} AS batch_number",
@@ -212,46 +185,44 @@ class RunJournal:
             "row_count AS total_rows_processed",
             "reason AS error_message",
         )
-        rows = continue_numbering(union_all([completed, failed, *self._batch_rows]), self._logged)
+        times = ends.select(*TABLE_STEP, "batch_started_at", "batch_completed_at")
         # A run for one unit covers no window, and must not look as if it had.
-        windows = self.tables.where(F.lit(self.request.unit is None))
+        windows = self._run.tables.where(F.lit(self._run.request.unit is None))
         return (
-            rows.join(ends.select(*TABLE_STEP, "batch_started_at", "batch_completed_at"), TABLE_STEP)
+            continue_numbering(union_all([completed, failed, *notes.batch_rows]), self._run.logged)
+            .join(times, TABLE_STEP)
             .join(windows.select("table_name", "window_start", "window_end"), "table_name", "left")
-            .withColumn("run_id", F.lit(self.run_id))
+            .withColumn("run_id", F.lit(self._run_id))
         )
 
-    def _error_rows(self, log: DataFrame) -> DataFrame:
+    def _error_rows(self, notes: _Notes, log: DataFrame) -> DataFrame:
         (last_id,) = log.selectExpr("zeroifnull(max(error_id))").first()
-        numbered = (
-            entry | {"error_id": last_id + place}
-            for place, entry in enumerate(self._failures.values(), 1)
-        )
-        frames = [local_frame(self._spark, numbered, SCHEMAS["run_errors"]).coalesce(1)]
-        if self._batch_errors:
-            errors = number_rows(union_all(self._batch_errors), [], BATCH_KEY[1:], "place")
-            frames.append(errors.withColumn("error_id", F.col("place") + last_id + len(self._failures)))
-        return union_all(frames).withColumn("run_id", F.lit(self.run_id))
-
-    def _finished_windows(self) -> DataFrame:
-        done = self._finished | {
-            key for key, end in self._step_ends.items() if end["ending"] == "Completed"
-        }
-        names = {table for table, _ in done if all((table, step) in done for step in COPY_STEPS)}
-        recorded = F.col("last_run_id").eqNullSafe(self.run_id) & F.expr("last_high_water <=> window_end")
-        return self.tables.where(F.col("table_name").isin(sorted(names)) & ~recorded).select(
-            "table_name",
-            "window_end",
-            F.lit(self.run_id).alias("run_id"),
-            moment(self.now()).alias("completed_at"),
-        )
-
-
-def _logged_progress(steps: DataFrame) -> DataFrame:
-    return steps.groupBy(TABLE_STEP).agg(
-        F.expr("bool_or(status = 'Completed') AS completed"),
-        F.expr(f"max(if(batch_number = {FAILURE_BATCH}, 0, batch_number)) AS last_batch"),
-        F.expr("max(total_rows_processed) AS rows_before"),
-        F.expr("min(window_start) AS window_start"),
-        F.expr("max(window_end) AS window_end"),
-    )
+        numbered = (row | {"error_id": n} for n, row in enumerate(notes.failures, last_id + 1))
+        frames = [local_frame(self._spark, numbered, SCHEMAS["run_errors"])]
+        if notes.batch_errors:
+            errors = number_rows(union_all(notes.batch_errors), [], BATCH_KEY[1:], "place")
+            taken = last_id + len(notes.failures)
+            frames.append(errors.withColumn("error_id", F.col("place") + taken))
+        return union_all(frames).withColumn("run_id", F.lit(self._run_id))
+
+    def _advance_watermarks(self, draft: Draft) -> None:
+        finishes = [
+            (table, self._unmarked.pop(table), self._run_id, self.now())
+            for table in list(self._unmarked)
+            if all((table, step) in self._completed for step in COPY_STEPS)
+        ]
+        if finishes:
+            rows = (dict(zip(_FINISHES.names, finish)) for finish in finishes)
+            finished = local_frame(self._spark, rows, _FINISHES)
+            draft.replace("table_config", advance(draft.base.read("table_config"), finished))
+
+
+def _watermarks_to_set(run: Run) -> dict[str, datetime]:
+    """The window end of each table whose watermark this run should move and has not moved yet."""
+    if run.request.unit is not None:
+        return {}
+    return {
+        table.table_name: table.window_end
+        for table in control_rows(run.tables)
+        if (table.last_run_id, table.last_high_water) != (run.request.run_id, table.window_end)
+    }

@@ -8,7 +8,7 @@ from ferryline.functions.times import moment, utc_now
 from ferryline.operators.parent_queue import unqueued, waiting_folders
 from ferryline.operators.selection import direct_parents, eligible_roots, with_contents
 from ferryline.plans.delta import Delta, ExtractRequest, Inputs
-from ferryline.schemas import BLOB_KEY, PARENTS_STEP
+from ferryline.schemas import BLOB_KEY, BY_BLOB, PARENTS_STEP
 from ferryline.sources.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def fill_queue(warehouse: Warehouse, run_id: str, request: ExtractRequest) -> Da
         delta = Delta(Inputs.of(draft.base), request)
         eligible = checkpoint(delta.eligible())
         parents = direct_parents(eligible, delta.blobs).join(
-            eligible_roots(eligible, delta.blobs), BLOB_KEY, "left_anti"
+            eligible_roots(eligible, delta.blobs), BY_BLOB, "left_anti"
         )
         new = unqueued(parents, delta.inputs.target, draft.base.read("parent_queue"), run_id)
         entries = checkpoint(new.select(*BLOB_KEY, "business_unit", "eligible_children"))

@@ -1,6 +1,6 @@
 """Every job and report as a function of a session and a folder of tables.
 
 The folder is only read. A job that changes tables works in a new warehouse in the session's shared
-folder, which adopts the tables without copying them, so these functions rehearse a job on real data.
-Beside each function stands DuckDB SQL that states its result, which the tests compare it with.
+folder, which adopts the tables without copying them, so that a job can be rehearsed on real data.
+Where SQL can state a result, DuckDB SQL for it stands beside the function, and tests compare them.
 """

@@ -46,8 +46,9 @@ def metadata_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METADATA_SCAN_SQL = f"""
-SELECT metadata_table, metadata_id_column, metadata_modified_on_col, {sql.CHANGED_BLOB} AS stream_id,
-       upper(business_unit) AS business_unit, {sql.CHANGE_TIME} AS changed_at, count(*) AS copies
+SELECT metadata_table, metadata_id_column, metadata_modified_on_col,
+       {sql.CHANGED_BLOB} AS stream_id, upper(business_unit) AS business_unit,
+       {sql.CHANGE_TIME} AS changed_at, count(*) AS copies
 FROM (SELECT DISTINCT metadata_table, metadata_id_column, metadata_modified_on_col
       FROM table_config WHERE {sql.KNOWN_COLUMNS})
 JOIN blob_metadata USING (metadata_table)
@@ -68,7 +69,8 @@ METADATA_VALIDATE_SQL = f"""
 SELECT if(regexp_full_match(record_id, {sql.GUID}), upper(record_id), NULL) AS record_id,
        metadata_table,
        if(regexp_full_match(template_id, {sql.GUID}), upper(template_id), NULL) AS template_id,
-       if(regexp_full_match(business_unit, {sql.GUID}), upper(business_unit), NULL) AS business_unit,
+       if(regexp_full_match(business_unit, {sql.GUID}), upper(business_unit), NULL)
+           AS business_unit,
        modified_on, captured_at,
        CASE WHEN NOT regexp_full_match(m.record_id, {sql.GUID}) THEN 'bad_id'
             WHEN m.business_unit IS NULL THEN 'no_unit'
@@ -81,7 +83,7 @@ FROM blob_metadata m
 
 
 def guid_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each way in which the metadata spells a unit id, the GUID that it stands for, and its rows."""
+    """Each way in which the metadata spells a unit id, the GUID it stands for, and its rows."""
     spellings = read_table(spark, data_dir, "blob_metadata").groupBy("business_unit").count()
     return spellings.select("business_unit", as_guid("business_unit"), "count").toDF(
         "spelling", "business_unit", "metadata_rows"
@@ -89,7 +91,8 @@ def guid_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GUID_NORMALIZE_SQL = f"""
-SELECT spelling, if(regexp_full_match(spelling, {sql.GUID}), upper(spelling), NULL) AS business_unit,
+SELECT spelling,
+       if(regexp_full_match(spelling, {sql.GUID}), upper(spelling), NULL) AS business_unit,
        count(*) AS metadata_rows
 FROM (SELECT business_unit AS spelling FROM blob_metadata) GROUP BY ALL
 """

@@ -37,9 +37,10 @@ def striped_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exporting every tenant and restoring the export at a consumer: the rows in its staging."""
     root, name = new_work_folder(spark, "export"), export_name(EXPORTED_AT)
-    delivery.export_targets(sandbox(spark, data_dir, ["target_blobs"]), root, name)
-    staged = delivery.restore_export(sandbox(spark, data_dir, []), root, name, EXPORTED_AT)
-    return staged.select(
+    producer, consumer = sandbox(spark, data_dir, ["target_blobs"]), sandbox(spark, data_dir, [])
+    if not delivery.export_targets(producer, root, name).isEmpty():
+        delivery.restore_export(consumer, root, name, EXPORTED_AT)
+    return consumer.read("staged_blobs").select(
         "tenant", *BLOB_KEY, "modified_on", size_bytes(), content_md5(), *FILE_ATTRIBUTES
     )
 

@@ -83,7 +83,8 @@ SELECT run_id,
        string_agg(e.error_message, '; ' ORDER BY error_id) FILTER (is_fatal AND is_first)
            AS fatal_messages
 FROM runs LEFT JOIN (
-    SELECT *, error_id = min(error_id) OVER (PARTITION BY run_id, is_fatal, error_message) AS is_first
+    SELECT *,
+           error_id = min(error_id) OVER (PARTITION BY run_id, is_fatal, error_message) AS is_first
     FROM {sql.CLASSIFIED}) e USING (run_id)
 GROUP BY run_id
 """
@@ -102,7 +103,8 @@ WITH placed AS (
            if(skipped, coalesce(batch_number, 0), 999999) AS logged_batch
     FROM {sql.CLASSIFIED} WHERE table_name IS NOT NULL)
 SELECT run_id, table_name, step_number, logged_batch AS batch_number,
-       CASE WHEN skipped THEN 'Error' WHEN is_fatal THEN 'Failed' ELSE 'FailedNonFatal' END AS status,
+       CASE WHEN skipped THEN 'Error' WHEN is_fatal THEN 'Failed'
+            ELSE 'FailedNonFatal' END AS status,
        (SELECT coalesce(max(total_rows_processed), 0) FROM run_steps s
         WHERE s.run_id = e.run_id AND s.table_name = e.table_name AND s.step_number = e.step_number
           AND s.status = 'InProgress' AND s.batch_number < coalesce(e.batch_number, 0))

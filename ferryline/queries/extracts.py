@@ -32,7 +32,7 @@ from ferryline.queries.scenario import (
     sandbox,
     scheduled_delta,
 )
-from ferryline.schemas import BLOB_KEY, FILE_ATTRIBUTES
+from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_ATTRIBUTES
 from ferryline.session import new_work_folder
 from ferryline.sources.warehouse import Warehouse
 
@@ -114,7 +114,7 @@ EXTRACT_FULL_SQL = f"{_VERSIONS_SQL} {sql.moved(sql.windows(start=sql.FULL_START
 
 
 def extract_single_unit(spark: SparkSession, data_dir: str, unit: str = SHARED_UNIT) -> DataFrame:
-    """A run for one business unit's changes: the rows that it appends for the tenants listing it."""
+    """A run for one business unit's changes: the rows appended for the tenants listing it."""
     return _versions(run_extract(sandbox(spark, data_dir), request(unit=unit)).stored)
 
 
@@ -302,12 +302,12 @@ def _parents_and_grandparents(eligible: DataFrame, blobs: DataFrame) -> DataFram
 
 
 def custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled selection without hidden or temporary files, and one table's grandparents."""
+    """A run that leaves out hidden and temporary files, and brings one table's grandparents."""
     steps = Steps(
         children=_lasting_children, parents_by_table={MAIN_TABLE: _parents_and_grandparents}
     )
-    plan = scheduled_delta(spark, data_dir, steps=steps).plan()
-    return plan.select(*BLOB_KEY, "step", "modified_on")
+    stored = run_extract(sandbox(spark, data_dir), request(steps=steps)).stored
+    return stored.select(*BLOB_KEY, "step", "modified_on")
 
 
 _CUSTOM_ROWS_SQL = sql.moved(
@@ -322,7 +322,7 @@ CUSTOM_STEP_SQL = f"SELECT table_name, stream_id, step, modified_on FROM {_CUSTO
 def ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Delta run that back-fills all ancestors: the rows appended, and how far up each lies."""
     result = run_extract(sandbox(spark, data_dir), request(steps=Steps(parents=all_ancestors)))
-    return result.stored.join(result.moved, BLOB_KEY).select(*BLOB_KEY, "step", "distance")
+    return result.stored.join(result.moved, BY_BLOB).select(*BLOB_KEY, "step", "distance")
 
 
 ANCESTOR_CLOSURE_SQL = f"""
@@ -334,7 +334,8 @@ WITH RECURSIVE climbed AS (
     FROM climbed c JOIN {sql.UNBARRED} p
       ON p.source_table = c.source_table AND p.path_locator = c.parent_path_locator)
 SELECT table_name, stream_id,
-       min(CASE WHEN distance > 0 THEN 2 WHEN parent_path_locator IS NULL THEN 1 ELSE 3 END) AS step,
+       min(CASE WHEN distance > 0 THEN 2 WHEN parent_path_locator IS NULL THEN 1 ELSE 3 END)
+           AS step,
        min(distance) AS distance
 FROM climbed ANTI JOIN target_blobs USING (table_name, stream_id)
 GROUP BY ALL

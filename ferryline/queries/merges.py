@@ -10,7 +10,7 @@ from ferryline.operators.merges import upsert
 from ferryline.plans import consumer
 from ferryline.queries import sql_parts as sql
 from ferryline.queries.scenario import NOW, sandbox
-from ferryline.schemas import BLOB_KEY, DELIVERY, DELIVERY_KEY, VERSION_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB, BY_VERSION, DELIVERY, DELIVERY_KEY, VERSION_KEY
 from ferryline.sources.tables import read_table, read_tables
 from ferryline.sources.warehouse import Warehouse
 
@@ -23,7 +23,8 @@ _COVERS_SQL = """d.table_name = t.table_name AND d.blob_id = t.stream_id
 
 def _merged(warehouse: Warehouse, actions: DataFrame, *columns: Column | str) -> DataFrame:
     rows = warehouse.read("target_blobs").select(*BLOB_KEY, *columns)
-    return actions.join(rows, BLOB_KEY, "right").fillna({"action": "keep"})
+    action = F.expr("coalesce(action, 'keep') AS action")
+    return rows.join(actions, BY_BLOB, "left").select(*BLOB_KEY, action, *rows.columns[2:])
 
 
 def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +86,10 @@ QUALIFY row_number() OVER ({_BY_BLOB_SQL} ORDER BY received_at NULLS FIRST, run_
 
 
 def merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue of held versions, upserted with the staged ones. An undated version is one key."""
+    """A list of held versions, upserted with the staged ones. An undated version is one key."""
     target, staged = read_tables(spark, data_dir, *MERGE_TABLES)
-    arrivals = versions.first_arrivals(staged.select(*versions.STAMP, "name"), VERSION_KEY)
-    return upsert(target.select(*VERSION_KEY, "name", "run_id"), arrivals, VERSION_KEY)
+    arrivals = versions.first_arrivals(staged.select(*versions.STAMP, "name"), BY_VERSION)
+    return upsert(target.select(*VERSION_KEY, "name", "run_id"), arrivals, BY_VERSION)
 
 
 MERGE_NULL_SAFE_SQL = f"""
@@ -102,7 +103,7 @@ QUALIFY row_number() OVER ({_BY_BLOB_SQL}, modified_on ORDER BY received_at NULL
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored audit of merging deliveries in turn: rows inserted, updated and skipped by each."""
+    """The stored audit of merging deliveries in turn: what each inserts, updates and skips."""
     warehouse = sandbox(spark, data_dir, MERGE_TABLES)
     consumer.write_delivery_audit(warehouse)
     return warehouse.read("delivery_audit")
@@ -210,7 +211,8 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 APPLY_DELETIONS_SQL = f"""
 SELECT table_name, stream_id, modified_on, path_locator, {sql.MD5} FROM target_blobs t
 WHERE NOT EXISTS (
-    FROM deletion_log d JOIN table_config USING (table_name) WHERE include_deletes AND {_COVERS_SQL})
+    FROM deletion_log d JOIN table_config USING (table_name)
+    WHERE include_deletes AND {_COVERS_SQL})
 """
 
 

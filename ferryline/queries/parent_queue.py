@@ -60,7 +60,8 @@ def next_batch(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
 
 NEXT_BATCH_SQL = """
 SELECT run_id, table_name, stream_id,
-       row_number() OVER (PARTITION BY run_id, table_name ORDER BY stream_id)::INT AS batch_position,
+       row_number() OVER (PARTITION BY run_id, table_name ORDER BY stream_id)::INT
+           AS batch_position,
        count(*) OVER (PARTITION BY run_id, table_name) AS waiting
 FROM parent_queue WHERE NOT processed QUALIFY batch_position <= 10
 """
@@ -81,7 +82,9 @@ FROM parent_queue LEFT JOIN source_blobs USING (stream_id)
 """
 
 
-def not_loaded_or_queued(spark: SparkSession, data_dir: str, run_id: str = STOPPED_RUN) -> DataFrame:
+def not_loaded_or_queued(
+    spark: SparkSession, data_dir: str, run_id: str = STOPPED_RUN
+) -> DataFrame:
     """Folders that earlier runs wanted, that are still missing, and that a run has not queued."""
     queue, target = read_tables(spark, data_dir, "parent_queue", "target_blobs")
     return unqueued(queue.select(BLOB_KEY).distinct(), target, queue, run_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.functions.text import name_part, qualify, quote_name, truncate
+from ferryline.functions.text import name_part, qualify, quote_name
 from ferryline.functions.times import format_time, seconds_between, shift
 from ferryline.operators import run_logs
 from ferryline.operators.windows import DEFAULT_BUFFER_MINUTES, Lookback
@@ -156,7 +156,7 @@ DATE_ARITHMETIC_SQL = """
 SELECT run_id, run_started_at - INTERVAL 240 MINUTE AS window_end,
        window_end - INTERVAL 365 DAY AS first_delta_start,
        window_end - INTERVAL 25 YEAR AS full_start,
-       epoch(run_completed_at - run_started_at) AS seconds_taken
+       date_diff('microsecond', run_started_at, run_completed_at) / 1e6 AS seconds_taken
 FROM runs
 """
 
@@ -189,7 +189,8 @@ def null_case_cast(spark: SparkSession, data_dir: str) -> DataFrame:
         *BATCH_KEY,
         """CASE step_number WHEN 1 THEN 'roots' WHEN 2 THEN 'parents' WHEN 3 THEN 'children'
                             ELSE 'set-up' END AS step_name""",
-        f"""CASE batch_number WHEN {SUMMARY_BATCH} THEN 'summary' WHEN {FAILURE_BATCH} THEN 'failure'
+        f"""CASE batch_number WHEN {SUMMARY_BATCH} THEN 'summary'
+                              WHEN {FAILURE_BATCH} THEN 'failure'
                               ELSE 'batch ' || CAST(batch_number AS STRING) END AS entry""",
         "coalesce(error_message, CAST(total_rows_processed AS STRING) || ' rows so far') AS note",
     )
@@ -210,14 +211,13 @@ def string_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     one_line = F.trim(F.regexp_replace("error_message", r"[ \t\r\n]+", " "))
     return read_table(spark, data_dir, "run_errors").select(
         "error_id",
-        truncate("run_id", 8).alias("run_tag"),
         quote_name("table_name").alias("quoted_table"),
         one_line.alias("message"),
     )
 
 
 STRING_CLEANUP_SQL = r"""
-SELECT error_id, run_id[:8] AS run_tag, '[' || replace(table_name, ']', ']]') || ']' AS quoted_table,
+SELECT error_id, '[' || replace(table_name, ']', ']]') || ']' AS quoted_table,
        trim(regexp_replace(error_message, '[ \t\r\n]+', ' ', 'g'), ' ') AS message
 FROM run_errors
 """

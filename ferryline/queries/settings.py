@@ -279,7 +279,8 @@ def purge_cascade(spark: SparkSession, data_dir: str, database: str = PURGED_DAT
 PURGE_CASCADE_SQL = f"""
 WITH affected AS (
     SELECT table_name FROM table_config WHERE '{PURGED_DATABASE}' IN ({_DATABASES_SQL}))
-SELECT control_table, count(*) FILTER (goes) AS rows_deleted, count(*) FILTER (NOT goes) AS rows_left
+SELECT control_table, count(*) FILTER (goes) AS rows_deleted,
+       count(*) FILTER (NOT goes) AS rows_left
 FROM (SELECT 'run_steps' AS control_table, table_name IN (FROM affected) AS goes FROM run_steps
       UNION ALL SELECT 'parent_queue', table_name IN (FROM affected) FROM parent_queue
       UNION ALL SELECT 'deletion_log', table_name IN (FROM affected) FROM deletion_log

@@ -51,7 +51,8 @@ SAFETY_BUFFER_TRADEOFF_SQL = f"""
 WITH versions AS (
     SELECT metadata_table, upper(record_id) AS record, modified_on, min(captured_at) AS readable
     FROM blob_metadata
-    WHERE modified_on > '{STUDIED_PERIOD[0]}' AND modified_on <= '{STUDIED_PERIOD[1]}' GROUP BY ALL),
+    WHERE modified_on > '{STUDIED_PERIOD[0]}' AND modified_on <= '{STUDIED_PERIOD[1]}'
+    GROUP BY ALL),
 weekly AS (
     SELECT TIMESTAMP '{FIRST_WEEKLY_RUN}' + to_weeks(week) AS start,
            unnest({STUDIED_BUFFERS}) AS buffer_minutes

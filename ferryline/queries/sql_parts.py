@@ -56,7 +56,8 @@ def windows(
     """Configs with their windows."""
     return f"""(
     SELECT *, {start} AS window_start
-    FROM (SELECT *, TIMESTAMP '{started_at}' - {BUFFER} AS window_end FROM {configs} WHERE {where}))"""
+    FROM (SELECT *, TIMESTAMP '{started_at}' - {BUFFER} AS window_end
+          FROM {configs} WHERE {where}))"""
 
 
 def changes(configs: str) -> str:

@@ -84,7 +84,8 @@ def parent_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARENT_FIRST_ORDER_SQL = f"""
-SELECT run_id, table_name, stream_id, (len(string_split(path_locator, '/')) - 2)::INT AS depth, step,
+SELECT run_id, table_name, stream_id,
+       (len(string_split(path_locator, '/')) - 2)::INT AS depth, step,
        row_number() OVER (PARTITION BY run_id, table_name ORDER BY depth, step, stream_id)
            AS load_position
 FROM {sql.STAGED}

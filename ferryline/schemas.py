@@ -25,6 +25,11 @@ STEP_KEY = ["run_id", "table_name", "step_number"]
 BATCH_KEY = [*STEP_KEY, "batch_number"]
 TOMBSTONE_KEY = ["table_name", "blob_id", "deleted_on"]
 
+# Keys as joins and groupings take them. Spark sorts much faster if the first column is an id.
+BY_BLOB = ["stream_id", "table_name"]
+BY_VERSION = [*BY_BLOB, "modified_on"]
+BY_ARRIVAL = [*BY_BLOB, "run_id"]
+
 # The steps of an extract. Errors that precede them, or belong to none, are logged as step 0.
 SETUP_STEP, ROOTS_STEP, PARENTS_STEP, CHILDREN_STEP = 0, 1, 2, 3
 COPY_STEPS = (ROOTS_STEP, PARENTS_STEP, CHILDREN_STEP)

@@ -16,19 +16,22 @@ from ferryline.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job builds many plans, and a stream builds the same ones again for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(name: str = "ferryline") -> SparkSession:
     """The session of a command-line job. Master, sizes and folders come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=JOB_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -46,20 +46,21 @@ def read_directory(spark: SparkSession, root: str, source_table: str) -> DataFra
         folders = levels[-1].where("is_directory")
     entries = union_all(levels)
     (work,) = entries.selectExpr(f"zeroifnull(sum(size + {BYTES_PER_OPEN}))").first()
-    loaded = _read_files(entries.repartition(max(tasks, work // BYTES_PER_TASK), "path_locator"), uri)
+    shares = entries.repartition(max(tasks, work // BYTES_PER_TASK), "path_locator")
     name = F.expr("split_part(path_locator, '/', -2)")
+    above = F.regexp_replace("path_locator", r"[^/]+/\z", "")
     columns = {
         "stream_id": guid_for(F.lit(source_table), "path_locator"),
         "source_table": F.lit(source_table),
         "name": name,
-        "parent_path_locator": F.expr(r"nullif(regexp_replace(path_locator, r'[^/]+/\z', ''), '/')"),
+        "parent_path_locator": F.nullif(above, F.lit("/")),
         "creation_time": F.col("last_write_time"),
         "last_access_time": F.lit(None),
         "is_hidden": name.startswith("."),
         "is_archive": ~F.col("is_directory"),
         **dict.fromkeys(["is_offline", "is_readonly", "is_system", "is_temporary"], F.lit(False)),
     }
-    return conform(loaded.withColumns(columns), "source_blobs")
+    return conform(_read_files(shares, uri).withColumns(columns), "source_blobs")
 
 
 def _list_folders(folders: DataFrame, uri: str) -> DataFrame:

@@ -13,6 +13,7 @@ import time
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ from ferryline.sources.tables import conform
 
 DEFAULT_STRIPES = 4
 INTACT, MISSING, CORRUPT = "intact", "missing", "corrupt"
-MANIFEST = "_manifest.json"
+MANIFEST, EMPTY_MARK = "_manifest.json", "_EMPTY"
 
 _COLUMNS = SCHEMAS["target_blobs"].names
 _STORED = StructType([*SCHEMAS["target_blobs"], *schema_of(tenant_folder=TEXT, stripe=INT)])
-_EMPTY = (0, 0, f"{0:016x}")
+_NO_ROWS = (0, 0, f"{0:016x}")
 
 
 @dataclass(frozen=True)
@@ -90,24 +91,26 @@ def write_export(
     jobs = [lambda: _tally(rows, "tenant"), lambda: writer.parquet(str(root), compression=codec)]
     totals, _ = side_by_side(spark, lambda job: job(), jobs)
 
-    owners = sorted({*tenants, *(tenant for tenant, _ in totals)})
-    named = local_frame(spark, ({"tenant": tenant} for tenant in owners), schema_of(tenant=TEXT))
-    manifests = [
-        [
-            Stripe(tenant, n, f"{tenant}_{name}_{n:02d}", folder, attempt, *totals.get((tenant, n), _EMPTY))
-            for n in range(1, stripes + 1)
-        ]
-        for tenant, folder in control_rows(named.select("tenant", folder_name("tenant")))
-    ]
-    everything = [stripe for manifest in manifests for stripe in manifest]
-    for stripe in everything:
+    owners = [{"tenant": tenant} for tenant in sorted({*tenants, *(key[0] for key in totals)})]
+    folders = local_frame(spark, owners, schema_of(tenant=TEXT)).select("*", folder_name("tenant"))
+    manifest = []
+    for tenant, folder in control_rows(folders):
+        for number in range(1, stripes + 1):
+            label, figures = f"{tenant}_{name}_{number:02d}", totals.get((tenant, number), _NO_ROWS)
+            manifest.append(Stripe(tenant, number, label, folder, attempt, *figures))
+    _seal(spark, root, manifest)
+    return manifest
+
+
+def _seal(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> None:
+    """Give empty stripes a folder, verify all stripes, and only then write the manifests."""
+    for stripe in manifest:
         if not stripe.row_count:
-            files.publish_text(spark, f"{stripe.folder(root)}/_EMPTY", "")
-    _require_intact(check_stripes(spark, root, everything))
-    for manifest in manifests:
-        lines = json.dumps([asdict(stripe) for stripe in manifest], indent=1)
-        files.publish_text(spark, f"{manifest[0].export_folder(root)}/{MANIFEST}", lines)
-    return everything
+            files.publish_text(spark, f"{stripe.folder(root)}/{EMPTY_MARK}", "")
+    _require_intact(check_stripes(spark, root, manifest))
+    for folder, stripes in groupby(manifest, lambda stripe: stripe.export_folder(root)):
+        lines = json.dumps([asdict(stripe) for stripe in stripes], indent=1)
+        files.publish_text(spark, f"{folder}/{MANIFEST}", lines)
 
 
 def read_manifest(spark: SparkSession, root: str, name: str) -> list[Stripe]:
@@ -123,12 +126,12 @@ def read_manifest(spark: SparkSession, root: str, name: str) -> list[Stripe]:
 def check_stripes(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> dict[Stripe, str]:
     """Whether each stripe is intact, missing or corrupt, going by its files alone."""
     present = [stripe for stripe in manifest if files.exists(spark, stripe.folder(root))]
-    # An unreadable file only loses its rows here, which marks its stripe instead of ending the check.
+    # An unreadable file only loses its rows, which marks its stripe instead of ending the check.
     found = _tally(_read(spark, root, present, ignoreCorruptFiles=True), "tenant_folder")
     states = dict.fromkeys(manifest, MISSING)
     for stripe in present:
         promised = (stripe.row_count, stripe.total_bytes, stripe.checksum)
-        delivered = found.get((stripe.tenant_folder, stripe.stripe), _EMPTY)
+        delivered = found.get((stripe.tenant_folder, stripe.stripe), _NO_ROWS)
         states[stripe] = INTACT if delivered == promised else CORRUPT
     return states
 

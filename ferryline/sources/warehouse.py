@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.errors import ConcurrentUpdate, FerrylineError
-from ferryline.frames import Measured, measure
+from ferryline.frames import Measured, has_many_files, measure
 from ferryline.functions.paths import depth
 from ferryline.functions.text import folder_name
 from ferryline.operators.joins import having_keys, without_keys
@@ -27,9 +27,6 @@ from ferryline.session import side_by_side
 from ferryline.sources import files
 from ferryline.sources.tables import check_schema, conform, scan, table_path
 
-# With fewer files than this, finding out which to skip costs more than reading them all.
-SKIP_FILES_FROM = 256
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -48,7 +45,7 @@ class Snapshot:
     def read_around(self, name: str, keys: Measured) -> DataFrame:
         """At least the rows with the given keys, leaving out files that have none of them."""
         table = self.read(name)
-        if len(table.inputFiles()) < SKIP_FILES_FROM:
+        if not has_many_files(table):
             return table
         return scan(self.spark, name, self.files_with(name, lambda rows: having_keys(rows, keys)))
 
@@ -107,7 +104,7 @@ class Draft:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows without contents, in place of any that have the same key."""
         stored = measure(rows)
-        self.replace_keys(name, stored.narrowed(*key), stored.frame)
+        self.replace_keys(name, stored.narrowed(*key), stored.packed())
 
     def written(self) -> dict[str, list[str]]:
         """Wait for the changes so far, and return the new paths of each changed table."""
@@ -142,9 +139,9 @@ class Draft:
         folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
         rows = conform(rows, name)
         if name in TENANT_TABLES:
-            rows = rows.withColumn("tenant_folder", folder_name("tenant"))
-            rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, depth())
-            rows.write.partitionBy("tenant_folder").parquet(folder)
+            rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
+            rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")
+            rows.drop("depth").write.partitionBy("tenant_folder").parquet(folder)
         else:
             (rows.coalesce(1) if name in CONTROL_TABLES else rows).write.parquet(folder)
         return folder
@@ -199,7 +196,8 @@ class Warehouse:
         """
         folder = f"{self.root}/{name}"
         written = scan(self.spark, name, [folder] if files.exists(self.spark, folder) else [])
-        return sorted(map(files.from_uri, {*written.inputFiles()} - {*self.read(name).inputFiles()}))
+        unused = set(written.inputFiles()) - set(self.read(name).inputFiles())
+        return sorted(map(files.from_uri, unused))
 
     @contextmanager
     def update(self) -> Iterator[Draft]:

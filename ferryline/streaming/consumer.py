@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferryline.frames import measure
+from ferryline.frames import checkpoint, measure
 from ferryline.operators.deletions import is_buried, latest_tombstones, opted_in
-from ferryline.operators.joins import not_in
+from ferryline.operators.joins import cut_down, not_in
 from ferryline.operators.versions import STAMP, chosen_rows, first_arrivals
 from ferryline.plans.consumer import merge_newer
-from ferryline.schemas import BLOB_KEY, DELIVERY_KEY, VERSION_KEY
+from ferryline.schemas import BY_BLOB, BY_VERSION, DELIVERY_KEY
 from ferryline.sources.warehouse import Warehouse
 from ferryline.streaming.sink import follow
 
@@ -24,8 +24,8 @@ def follow_versions(
 
     def keep_new(batch: DataFrame) -> None:
         with warehouse.update() as draft:
-            arrived = first_arrivals(batch.select(STAMP), VERSION_KEY)
-            unseen = not_in(arrived, draft.base.read("blob_versions"), VERSION_KEY)
+            arrived = first_arrivals(batch.select(STAMP), BY_VERSION)
+            unseen = not_in(arrived, draft.base.read("blob_versions"), BY_VERSION)
             chosen = measure(unseen.select(DELIVERY_KEY))
             if chosen.rows:
                 draft.append("blob_versions", chosen_rows(batch, chosen))
@@ -51,29 +51,26 @@ def follow_tombstones(
 
     The ledger has each blob's latest tombstone and its effect: deleted, outdated or unknown.
     """
+    ledger_key = ["blob_id", "table_name"]
     effect = (
-        F.when(F.col("removed"), "deleted")
+        F.when(F.expr("held IS NULL AND earlier_effect = 'deleted'"), "deleted")
         .when(F.isnull("held"), "unknown")
         .when(is_buried(), "deleted")
         .otherwise("outdated")
     )
 
-    def bury(totals: DataFrame) -> None:
+    def bury(changed: DataFrame) -> None:
+        entries = checkpoint(changed).withColumn("blob_id", F.col("stream_id"))
         with warehouse.update() as draft:
-            target, ledger = map(draft.base.read, ("target_blobs", "deletion_ledger"))
-            held = target.selectExpr(*BLOB_KEY, "modified_on", "true AS held")
-            earlier = ledger.selectExpr("table_name", "blob_id AS stream_id", "effect AS before")
-            entries = measure(
-                totals.join(held, BLOB_KEY, "left")
-                .join(earlier, BLOB_KEY, "left")
-                .withColumn("removed", F.expr("held IS NULL AND before = 'deleted'"))
-                .withColumns({"effect": effect, "blob_id": F.col("stream_id")})
-            )
-            buried = entries.narrowed(*BLOB_KEY, where="held AND effect = 'deleted'")
+            target = cut_down(draft.base.read("target_blobs"), entries, BY_BLOB)
+            ledger = cut_down(draft.base.read("deletion_ledger"), entries, ledger_key)
+            held = target.selectExpr(*BY_BLOB, "modified_on", "true AS held")
+            earlier = ledger.selectExpr(*ledger_key, "effect AS earlier_effect")
+            compared = entries.join(held, BY_BLOB, "left").join(earlier, ledger_key, "left")
+            settled = measure(compared.withColumn("effect", effect))
+            buried = settled.narrowed(*BY_BLOB, where="held AND effect = 'deleted'")
             draft.replace_keys("target_blobs", buried)
-            draft.replace_keys(
-                "deletion_ledger", entries.narrowed("table_name", "blob_id"), entries.frame
-            )
+            draft.replace_keys("deletion_ledger", settled.narrowed(*ledger_key), settled.packed())
 
     totals = latest_tombstones(opted_in(tombstones, warehouse.read("table_config")))
     return follow(totals, warehouse, "tombstones", bury, interval)

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ferryline import frames
 from ferryline.operators import joins
-from ferryline.sources import warehouse
+from ferryline.session import JOB_SETTINGS
 from tests.support import settings
 
 SAMPLE = "sf0.01"
@@ -23,12 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=JOB_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -47,7 +45,8 @@ def sample_tables(request: pytest.FixtureRequest) -> Path:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows take the paths of huge tables: no broadcasts, many slices, salted keys."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(warehouse, "SKIP_FILES_FROM", 0)
+    monkeypatch.setattr(joins, "CENSUS_SHARE", 1.0)
+    monkeypatch.setattr(frames, "MANY_FILES", 0)
     switched_off = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -131,9 +131,8 @@ def log_row(run_id: str, step: int, batch: int, status: str, **values) -> dict:
 
 
 def header(run_id: str, **values) -> dict:
-    return {"run_id": run_id, "run_type": "Delta", "run_started_at": RUN_START} | (
-        {"status": "InProgress"} | values
-    )
+    defaults = {"run_type": "Delta", "run_started_at": RUN_START, "status": "InProgress"}
+    return {"run_id": run_id, **defaults, **values}
 
 
 def error(error_id: int, message: str, **values) -> dict:

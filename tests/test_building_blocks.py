@@ -75,23 +75,27 @@ def test_first_rows_of_each_group(spark, skewed, trimmed_up_to):
 def test_lookup_equals_a_join(spark, skewed, either_size, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
     table = labels(spark, "hot", "a", "b", "c", "d", "unused", None)
-    assert values(joins.lookup(skewed, table, ["key"], how)) == values(skewed.join(table, "key", how))
+    expected = values(skewed.join(table, "key", how))
+    assert values(joins.lookup(skewed, table, ["key"], how)) == expected
 
 
 def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed, as_if_huge):
     joined = joins.lookup(skewed, labels(spark, "hot"), ["key"])
-    tasks = dict(values(joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()))
+    places = joined.select("key", F.spark_partition_id()).distinct()
+    tasks = dict(values(places.groupBy("key").count()))
     assert min(tasks["hot"], tasks[None]) > 4
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 10])
-def test_key_joins_are_exact_however_full_the_filter(spark, skewed, either_size, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("words", [1, 1 << 10])
+def test_key_joins_are_exact_however_full_the_filter(skewed, either_size, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
     wanted = skewed.where("id % 3 = 0")
     keys = measure(wanted.select("key", "id"))
     assert values(joins.having_keys(skewed, keys)) == values(wanted)
     assert values(joins.without_keys(skewed, keys)) == values(skewed.where("id % 3 <> 0"))
     assert values(joins.fetch(skewed, keys, ["key", "id"])) == values(wanted.dropna(subset="key"))
+    once = joins.fetch_once(skewed.union(skewed), keys, ["key", "id"])
+    assert values(once) == values(wanted.dropna(subset="key"))
 
 
 def test_filter_keeps_most_unwanted_rows_out_of_the_shuffle(spark):
@@ -100,12 +104,17 @@ def test_filter_keeps_most_unwanted_rows_out_of_the_shuffle(spark):
     assert likely.count() + others.count() == 50_000
 
 
-def test_keys_are_broadcast_only_under_the_threshold(spark, skewed):
-    keys = measure(skewed.select("id"))
-    assert (keys.rows, keys.size_bytes, keys.fits_broadcast) == (300, 2400, True)
+def test_keys_are_broadcast_only_up_to_the_limit(spark):
+    rows = spark.range(10**9)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
-        assert broadcast_limit(spark) == 2048
-        assert "SortMergeJoin" in physical_plan(joins.fetch(skewed, keys, ["id"]))
+        assert broadcast_limit(spark) == 2048 * frames.COMPRESSION_RATIO
+        fitting = measure(spark.range(broadcast_limit(spark) // 8))
+        assert fitting.size_bytes == broadcast_limit(spark)
+        assert "hashpartitioning" not in physical_plan(joins.fetch(rows, fitting, ["id"]))
+        one_more = measure(spark.range(fitting.rows + 1))
+        assert "SortMergeJoin" in physical_plan(joins.fetch(rows, one_more, ["id"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4g"}):
+        assert broadcast_limit(spark) == frames.MAX_BROADCAST_BYTES
 
 
 def test_oversized_control_table_is_refused(spark, monkeypatch):

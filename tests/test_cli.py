@@ -63,7 +63,8 @@ def site(run, units, tmp_path):
 
 
 def test_from_set_up_to_the_consumer(spark, run, site, tmp_path):
-    exports, consumer, clock = tmp_path / "exports", tmp_path / "consumer", ("--started-at", RUN_START)
+    exports, consumer = tmp_path / "exports", tmp_path / "consumer"
+    clock = ("--started-at", RUN_START)
     run("extract", site, "--dry-run", *clock, "--output", tmp_path / "preview")
     assert values(spark.read.parquet(str(tmp_path / "preview")), "row_count") == [0, 1, 1]
 

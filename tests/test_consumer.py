@@ -23,7 +23,9 @@ from tests.support import (
 )
 
 HELD_VERSIONS = {"NEWER": 10, "EQUAL": 10, "OLDER": 10, "UNDATED": 10, "DATED": None, "ALONE": 10}
-TARGET = [held(name, modified_on=hour(at), file_stream=b"held") for name, at in HELD_VERSIONS.items()]
+TARGET = [
+    held(name, modified_on=hour(at), file_stream=b"held") for name, at in HELD_VERSIONS.items()
+]
 STAGED = [
     staged(name, run, modified_on=hour(at), file_stream=content)
     for name, run, at, content in [
@@ -129,7 +131,8 @@ def test_history_of_a_blob_with_very_many_versions(spark, as_if_huge):
 def test_names_clash_by_case_but_not_by_accent_space_or_absence(spark, either_size):
     names = ["Été", "éTÉ", "Ete", "Été ", None, None]
     rows = [held(f"R{number}", name=name) for number, name in enumerate(names)]
-    rows += [held("NESTED", "/1/1/", name="été"), held("OTHER", table="south.dbo.scans", name="été")]
+    rows.append(held("NESTED", "/1/1/", name="été"))
+    rows.append(held("OTHER", table="south.dbo.scans", name="été"))
     clashes = versions.name_clashes(frame(spark, "target_blobs", rows).drop("file_stream"))
     assert values(clashes, "stream_id", "group_size") == [("R0", 2), ("R1", 2)]
 

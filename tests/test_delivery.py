@@ -62,9 +62,9 @@ def test_restore_gives_back_every_byte_and_replaces_only_itself(spark, exported,
     root, manifest = exported
     assert len(manifest) == 4 * (1 + len(ODD_TENANTS)) == 4 * len(list(root.glob("tenant*")))
     consumer = make_warehouse(spark, tmp_path, staged_blobs=[staged("EARLIER", 1)])
+    originals = values(frame(spark, "target_blobs", TARGET), *COMPARED)
     for _ in range(2):
-        restored = delivery.restore_export(consumer, str(root), NAME)
-        assert values(restored, *COMPARED) == values(frame(spark, "target_blobs", TARGET), *COMPARED)
+        assert values(delivery.restore_export(consumer, str(root), NAME), *COMPARED) == originals
         assert consumer.read("staged_blobs").count() == len(TARGET) + 1
 
 
@@ -119,7 +119,8 @@ def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_
 
 
 def test_export_checks_its_arguments_and_takes_an_empty_tenant(spark, consumer, tmp_path):
-    warehouse, root = make_warehouse(spark, tmp_path, table_config=[config()]), str(tmp_path / "out")
+    warehouse = make_warehouse(spark, tmp_path, table_config=[config()])
+    root = str(tmp_path / "out")
     for path, tenant, stripes in [(root, "nobody", 4), (" ", "north", 4), (root, "north", 0)]:
         with pytest.raises(ValueError):
             delivery.export_targets(warehouse, path, NAME, tenant, stripes)
@@ -129,8 +130,8 @@ def test_export_checks_its_arguments_and_takes_an_empty_tenant(spark, consumer,
 
 def test_manifest_of_the_sample_tables_adds_up(spark, sample_tables):
     manifest = striped_export(spark, str(sample_tables))
-    totals = "SELECT tenant, count(*), sum(octet_length(coalesce(file_stream, ''))) FROM target_blobs"
-    _, expected = run_sql(sample_tables, f"{totals} GROUP BY ALL ORDER BY ALL")
+    totals = "SELECT tenant, count(*), sum(octet_length(coalesce(file_stream, '')))"
+    _, expected = run_sql(sample_tables, f"{totals} FROM target_blobs GROUP BY ALL ORDER BY ALL")
     assert values(manifest.groupBy("tenant").sum("row_count", "total_bytes")) == expected
     assert values(manifest, "tenant", "tenant_rows", "tenant_bytes", "stripe_name") == [
         (*row, f"{row[0]}_20250701_0600_FULL_0{stripe}") for row in expected for stripe in "1234"
@@ -139,7 +140,8 @@ def test_manifest_of_the_sample_tables_adds_up(spark, sample_tables):
 
 def test_clearing_spares_nameless_rows_and_other_tenants(spark, tmp_path):
     rows = [held("A"), held("BLANK", name=""), held("NAMELESS", "/1/2/", name=None)]
-    warehouse = make_warehouse(spark, tmp_path, target_blobs=[*rows, held("S", table="south.dbo.x")])
+    rows.append(held("S", table="south.dbo.x"))
+    warehouse = make_warehouse(spark, tmp_path, target_blobs=rows)
     delivery.clear_target(warehouse, "north")
     assert values(warehouse.read("target_blobs"), "stream_id") == ["NAMELESS", "S"]
     delivery.clear_target(warehouse, "south")
@@ -163,7 +165,8 @@ def producer(spark, tmp_path):
 
 def test_an_update_reaches_the_consumer_with_the_next_shipment(spark, producer, consumer, tmp_path):
     root, request = str(tmp_path / "out"), ExtractRequest(tenant="north", started_at=RUN_START)
-    delivery.receive(consumer, root, delivery.ship(producer, replace(request, run_type="Full"), root))
+    full = replace(request, run_type="Full")
+    delivery.receive(consumer, root, delivery.ship(producer, full, root))
     assert producer.read("target_blobs").isEmpty()
 
     edited = blob("FILE", "/1/1/", file_stream=b"edited")
@@ -187,6 +190,6 @@ def test_replay_sends_a_missed_period_to_one_tenant(spark, producer, tmp_path):
     root, request = str(tmp_path / "out"), ExtractRequest(tenant="north", started_at=RUN_START)
     delivery.replay(producer, request, datetime(2024, 1, 1), root)
     sent = exports.read_export(spark, root, exports.read_manifest(spark, root, NAME))
-    assert values(sent, "table_name", "stream_id") == [(TABLE, it) for it in ("FILE", "FOLDER", "OLD")]
+    assert mapping(sent, "stream_id", "table_name") == dict(FILE=TABLE, FOLDER=TABLE, OLD=TABLE)
     marks = mapping(producer.read("table_config"), "target_database", "last_high_water")
     assert marks == {"north": WINDOW_END, "south": WATERMARK}

@@ -54,7 +54,8 @@ def test_naming_the_table_outweighs_all_other_conditions(spark):
 )
 def test_patterns_have_two_wildcards_and_nothing_else(spark, pattern, matching, other):
     errors = frame(spark, "run_errors", [error(1, matching), error(2, other)])
-    assert values(book(spark, rule(1, False, message_pattern=pattern)).matches(errors), "error_id") == [1]
+    rules = book(spark, rule(1, False, message_pattern=pattern))
+    assert values(rules.matches(errors), "error_id") == [1]
 
 
 def test_without_rules_everything_is_fatal_and_unmatched(spark):

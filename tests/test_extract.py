@@ -16,7 +16,7 @@ from ferryline.plans.delta import Delta, Inputs
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.maintenance import catch_up_watermarks
 from ferryline.plans.parents import drain_queue, fill_queue
-from ferryline.schemas import BATCH_KEY, FILE_COLUMNS
+from ferryline.schemas import BATCH_KEY, BLOB_KEY, FILE_COLUMNS
 from tests.support import (
     INSIDE,
     RUN_START,
@@ -236,7 +236,7 @@ def test_all_ancestors_stop_at_a_barred_folder(site):
 
 
 def test_folder_dropped_by_a_custom_step_keeps_its_change_time_as_a_parent(site):
-    steps = Steps(children=lambda eligible, blobs: eligible.where("false").select("table_name", "stream_id"))
+    steps = Steps(children=lambda eligible, _: eligible.where("false").select(BLOB_KEY))
     plan = Delta(Inputs.of(site().snapshot()), replace(REQUEST, steps=steps)).plan()
     assert mapping(plan, "stream_id", "step") == {n: step for n, step in STEPS.items() if step < 3}
     assert mapping(plan, "stream_id", "modified_on")["PARENT_AND_CHILD"] == INSIDE
@@ -279,6 +279,27 @@ def test_crash_between_rows_and_watermark_stores_nothing_twice(site, monkeypatch
     assert values(warehouse.read("runs"), "run_id", "status") == [("R", "Succeeded")]
 
 
+def test_run_by_source_keeps_what_it_finished_before_a_crash(site):
+    def die_on_mail(eligible, blobs):
+        if not blobs.where("source_table = 'mail'").isEmpty():
+            raise KeyboardInterrupt
+        return eligible_children(eligible, blobs)
+
+    warehouse = site(
+        table_config=[config(NORTH[0]), config(NORTH[1], source_table="mail"), config(NORTH[2])],
+        source_blobs=[blob("ROOT"), blob("AT_END", source_table="mail")],
+    )
+    request = replace(REQUEST, run_id="R", by_source=True)
+    with pytest.raises(KeyboardInterrupt):
+        run_extract(warehouse, replace(request, steps=Steps(children=die_on_mail)))
+    assert list(watermarks(warehouse).values()) == [WINDOW_END, WATERMARK, WINDOW_END]
+
+    resumed = run_extract(warehouse, request)
+    assert values(resumed.stored, *BLOB_KEY) == [(NORTH[1], "AT_END")]
+    assert step_log(warehouse, 1)[:3] == [(0, "Completed", 0, 1)] * 3
+    assert set(watermarks(warehouse).values()) == {WINDOW_END}
+
+
 def test_resume_reuses_the_window_skips_finished_steps_and_continues_the_log(site):
     logged = {"window_start": hour(-1), "window_end": hour(1)}
     warehouse = site(
@@ -327,7 +348,8 @@ def test_fatal_error_stops_later_tables_and_a_resume_finishes_them(site, spark):
     assert list(watermarks(warehouse).values()) == [WATERMARK, WINDOW_END, WATERMARK, WATERMARK]
     copied = warehouse.read("target_blobs").where("step IS NOT NULL")
     assert set(values(copied, "table_name")) == {NORTH[1]}
-    assert values(warehouse.read("runs"), "status", "error_message") == [("Failed", "Unknown column")]
+    closed = values(warehouse.read("runs"), "status", "error_message")
+    assert closed == [("Failed", "Unknown column")]
 
     with warehouse.update() as draft:
         draft.replace("table_config", frame(spark, "table_config", [broken[0], *tables[1:]]))
@@ -436,7 +458,7 @@ def test_queue_is_filled_once_and_drained_once(site, either_size):
     warehouse = site(parent_queue=[*leftovers, queued("R", "ABOVE_HELD", processed=True)])
 
     added = mapping(fill_queue(warehouse, "R", REQUEST), "stream_id", "eligible_children")
-    assert added == {"SHARED_FOLDER": 2, "DEEP_PARENT": 1, "FOREIGN_PARENT": 1, "PARENT_AND_CHILD": 1}
+    assert added == dict(SHARED_FOLDER=2, DEEP_PARENT=1, FOREIGN_PARENT=1, PARENT_AND_CHILD=1)
     assert fill_queue(warehouse, "R", REQUEST).isEmpty()
 
     outcomes = mapping(drain_queue(warehouse), "stream_id", "outcome")

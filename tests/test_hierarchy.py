@@ -56,7 +56,8 @@ def test_readable_paths(spark, forest, either_size):
         )
         for chain in chains_of(forest)
     ]
-    assert values(hierarchy.readable_paths(frame(spark, "source_blobs", forest))) == sorted(expected)
+    found = hierarchy.readable_paths(frame(spark, "source_blobs", forest))
+    assert values(found) == sorted(expected)
 
 
 def test_folder_totals(spark, forest, either_size):
@@ -105,7 +106,8 @@ def test_load_waves(spark, deliveries, either_size):
     rows, held_paths, target = deliveries
     waves = {}
     for run in ("R001", "R002"):
-        waiting, present, wave = [row for row in rows if row["run_id"] == run], {None, *held_paths}, 1
+        waiting = [row for row in rows if row["run_id"] == run]
+        present, wave = {None, *held_paths}, 1
         while ready := [row for row in waiting if row["parent_path_locator"] in present]:
             waves |= {(run, row["stream_id"]): wave for row in ready}
             present |= {row["path_locator"] for row in ready}
@@ -138,6 +140,6 @@ def test_orphans(spark, deliveries, either_size):
 
 
 def test_load_order_puts_a_parent_first_whatever_its_step(spark):
-    rows = [staged("A", 1, "/1/2/3/", step=2), staged("B", 1, "/1/2/"), staged("C", 1, "/9/", step=1)]
+    rows = [staged("A", 1, "/1/2/3/", step=2), staged("B", 1, "/1/2/"), staged("C", 1, step=1)]
     order = hierarchy.load_order(frame(spark, "staged_blobs", rows * 2))
     assert mapping(order, "stream_id", "load_position") == {"C": 1, "B": 2, "A": 3}

@@ -48,7 +48,8 @@ def warehouse(spark, tmp_path):
 
 def test_reset_changes_nothing_until_it_is_applied(warehouse):
     preview = maintenance.reset_watermarks(warehouse, hour(1), tenant="north")
-    assert mapping(preview.where("was_reset"), "table_name", "previous_high_water") == {TABLE: WATERMARK}
+    chosen = mapping(preview.where("was_reset"), "table_name", "previous_high_water")
+    assert chosen == {TABLE: WATERMARK}
     assert warehouse.snapshot().version == 0
 
     maintenance.reset_watermarks(warehouse, hour(1), tenant="north", apply=True)

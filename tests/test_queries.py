@@ -6,7 +6,10 @@ import pkgutil
 import pytest
 
 import ferryline.queries
-from tests.support import assert_matches_sql
+from ferryline import run_extract
+from ferryline.queries import extracts
+from ferryline.queries.scenario import request, sandbox
+from tests.support import assert_matches_sql, values
 
 MODULES = [
     importlib.import_module(module.name)
@@ -25,3 +28,20 @@ STATED = {
 def test_query_matches_its_sql(spark, sample_tables, name):
     query, statement = STATED[name]
     assert_matches_sql(query(spark, str(sample_tables)), sample_tables, statement)
+
+
+def test_recovery_from_refused_batches_ends_with_the_scheduled_rows(spark, sample_tables):
+    rows = extracts.extract_batch_error_recovery(spark, str(sample_tables))
+    columns = ["table_name", "stream_id", "step", "content_md5"]
+    scheduled = f"SELECT {', '.join(columns)} FROM ({extracts.EXTRACT_ALL_TENANTS_SQL})"
+    assert_matches_sql(rows.select(columns), sample_tables, scheduled)
+    kinds = set(values(rows, "attempt", "error_number"))
+    assert kinds == {(1, None), (2, None), (2, 547)}
+
+
+def test_predicted_progress_log_is_the_one_that_a_run_stores(spark, sample_tables):
+    warehouse = sandbox(spark, str(sample_tables))
+    run_id = run_extract(warehouse, request(batch_size=extracts.SMALL_BATCH)).run_id
+    log = warehouse.read("run_steps").where(f"run_id = '{run_id}'")
+    predicted = extracts.batch_running_total(spark, str(sample_tables))
+    assert values(log, *predicted.columns) == values(predicted)

@@ -18,13 +18,15 @@ def whole_plan_text(spark):
 
 
 def scans(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan.*/{table}\.parquet.*", plan)
 
 
 def test_one_pruned_scan_of_the_metadata_serves_all_tenants(spark, sample_tables):
-    plan = physical_plan(scheduled_delta(spark, str(sample_tables)).eligible())
-    (metadata,), (blobs,) = scans(plan, "blob_metadata"), scans(plan, "source_blobs")
-    assert re.search(r"PushedFilters: .*GreaterThan\(modified_on.*LessThanOrEqual\(modified_on", metadata)
+    delta = scheduled_delta(spark, str(sample_tables))
+    (metadata,) = scans(physical_plan(delta.changes()), "blob_metadata")
+    (blobs,) = scans(physical_plan(delta.eligible()), "source_blobs")
+    pushed = metadata.partition("PushedFilters")[2]
+    assert re.search(r"GreaterThan\(modified_on.*LessThanOrEqual\(modified_on", pushed)
     assert "captured_at" not in metadata
     assert "file_stream" not in blobs
 

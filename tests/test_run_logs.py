@@ -26,7 +26,7 @@ def test_stretches_are_the_unbroken_runs_of_covered_hours(spark, either_size):
     starts = sorted(time for time in covered if time - 1 not in covered)
     ends = sorted(time + 1 for time in covered if time + 1 not in covered)
     expected = [
-        (hour(first), hour(last), sum(first <= start < end <= last for start, end in spans), hour(gap))
+        (hour(first), hour(last), sum(first <= a < b <= last for a, b in spans), hour(gap))
         for first, last, gap in zip(starts, ends, [None, *ends])
     ]
     stretches = run_logs.covered_stretches(frame(spark, "run_steps", rows))

@@ -104,9 +104,11 @@ def test_onboarding_loads_the_new_tenant_once_and_touches_no_other(spark, tmp_pa
         blob_metadata=[change("FILE", at=hour(-100_000))],
     )
     lines = frame(spark, "tenant_units", unit_lines(east=["u1", "U1", None], north=["U7"]))
+    request = ExtractRequest(tenant="east", started_at=RUN_START)
     for _ in range(2):
-        setup.onboard_tenant(warehouse, ExtractRequest(tenant="east", started_at=RUN_START), "north", lines)
-        assert values(warehouse.read("target_blobs"), "tenant", "step") == [("east", 2), ("east", 3)]
+        setup.onboard_tenant(warehouse, request, "north", lines)
+        loaded = values(warehouse.read("target_blobs"), "tenant", "step")
+        assert loaded == [("east", 2), ("east", 3)]
         units = values(warehouse.read("tenant_units"), "tenant", "business_unit")
         assert units == [("east", "U1"), ("north", "U1")]
         assert mapping(warehouse.read("table_config"), "target_database", *UNREGISTERED) == {

@@ -85,9 +85,10 @@ def test_estimates_on_the_sample_tables(spark, sample_tables):
 
 
 def test_hot_folders_are_found_among_many_cold_ones(spark):
-    folder = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 101 = 0 THEN 'nearly' WHEN id % 3 = 0 THEN NULL"
+    folder = """CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 101 = 0 THEN 'nearly'
+                     WHEN id % 3 = 0 THEN NULL ELSE string(id % 5000) END"""
     blobs = spark.range(0, 20_000, numPartitions=7).selectExpr(
-        "'scans' AS source_table", f"{folder} ELSE string(id % 5000) END AS parent_path_locator"
+        "'scans' AS source_table", f"{folder} AS parent_path_locator"
     )
     assert values(sizing.hot_folders(blobs)) == [("scans", "just", 200)]
     assert sizing.hot_folders(blobs.limit(0)).isEmpty()
@@ -103,12 +104,12 @@ def test_buffer_tradeoff_equals_replaying_every_run(spark):
 
     times = [(near_a_bound(), near_a_bound()) for _ in range(600)]
     rows = [change(f"B{n}", at=at, captured_at=seen) for n, (at, seen) in enumerate(times)]
-    rows += [row | {"record_id": row["record_id"].lower(), "captured_at": hour(9999)} for row in rows]
+    rows += [change(f"b{n}", at=at, captured_at=hour(9999)) for n, (at, _) in enumerate(times)]
     expected = []
     for minutes in (0, 60, 1440):
         buffer = timedelta(minutes=minutes)
         reads = [
-            sum(seen <= start and start - week - 2 * buffer < at <= start - buffer for start in starts)
+            sum(seen <= run and run - week - 2 * buffer < at <= run - buffer for run in starts)
             for at, seen in times
             if starts[0] < at <= starts[3]
         ]

@@ -21,7 +21,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
 
 def test_unit_lists_keep_quoted_text_and_need_their_header(spark, tmp_path):
     record = 'north,1,U1,"Desk ""A"",\nannex \\ 2",\n'
-    (tmp_path / "good.csv").write_text(f"tenant,line_no,business_unit,unit_name,organisation\n{record}")
+    heading = "tenant,line_no,business_unit,unit_name,organisation\n"
+    (tmp_path / "good.csv").write_text(heading + record)
     (tmp_path / "headless.csv").write_text(record * 2)
     lines = read_unit_lists(spark, tmp_path / "good.csv")
     assert values(lines) == [("north", 1, "U1", 'Desk "A",\nannex \\ 2', None)]
@@ -52,7 +53,8 @@ def test_ingest_misses_nothing_and_keeps_ids_when_repeated(spark, tmp_path):
     }
     assert values(blobs.where("is_directory"), "path_locator") == [f"/{path}/" for path in folders]
     ids = mapping(blobs, "stream_id", "path_locator")
-    assert mapping(ingest_directory(warehouse, str(root), "share"), "stream_id", "path_locator") == ids
+    again = ingest_directory(warehouse, str(root), "share")
+    assert mapping(again, "stream_id", "path_locator") == ids
     assert warehouse.read("source_blobs").count() == len(ids) + 1
     assert ingest_directory(warehouse, str(root / folders[-1]), "void").isEmpty()
 
@@ -73,6 +75,7 @@ def test_quarantine_keeps_raw_values_and_the_rest_is_normalised(spark, tmp_path)
     quarantine_metadata(warehouse, RUN_START)
     clean = values(warehouse.read("clean_metadata"), "record_id", "business_unit", "template_id")
     assert clean == [(record.upper(), unit.upper(), None)]
-    assert mapping(warehouse.read("quarantined_metadata"), "verdict", "record_id", "business_unit") == {
+    quarantined = warehouse.read("quarantined_metadata")
+    assert mapping(quarantined, "verdict", "record_id", "business_unit") == {
         verdict: (row["record_id"], row["business_unit"]) for verdict, row in faulty.items()
     }

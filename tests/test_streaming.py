@@ -142,7 +142,8 @@ def test_ledger_remembers_deleted_rows(spark, tmp_path, feed):
 
 
 def test_late_errors_still_count_for_their_day(spark, tmp_path, feed):
-    warehouse = make_warehouse(spark, tmp_path, error_rules=[rule(1, False, message_pattern="mild")])
+    rules = [rule(1, False, message_pattern="mild")]
+    warehouse = make_warehouse(spark, tmp_path, error_rules=rules)
     feed(
         follow_errors,
         warehouse,

@@ -48,9 +48,9 @@ def test_warehouse_is_created_once_and_must_exist_to_be_opened(spark, warehouse,
 
 def test_replacing_a_key_rewrites_only_its_file(spark, warehouse, folder, either_size):
     given = {path: path.read_bytes() for path in (folder / "given").rglob("part-*")}
-    earlier = warehouse.read("target_blobs")
+    earlier, added = warehouse.read("target_blobs"), frame(spark, "target_blobs", [held("G")])
     with warehouse.update() as draft:
-        draft.replace_keys("target_blobs", keys(spark, "C", "Z"), frame(spark, "target_blobs", [held("G")]))
+        draft.replace_keys("target_blobs", keys(spark, "C", "Z"), added)
     with warehouse.update() as draft:
         draft.replace_keys("target_blobs", keys(spark, "A", "D"))
 
