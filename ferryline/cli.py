@@ -183,6 +183,12 @@ def merge(spark: SparkSession, args: Args) -> DataFrame:
     return MERGES[args.mode](warehouse, warehouse.read("staged_blobs")).groupBy("action").count()
 
 
+@_command(_WAREHOUSE, _argument("before", "a time of receipt", type=datetime.fromisoformat))
+def clear_staging(spark: SparkSession, args: Args) -> None:
+    """Drop the staged deliveries that were received before a given time."""
+    delivery.clear_staging(Warehouse(spark, args.warehouse), args.before)
+
+
 @_command(_WAREHOUSE)
 def detect_deletions(spark: SparkSession, args: Args) -> DataFrame:
     """Log a tombstone for each held blob that the store no longer has."""
@@ -281,6 +287,14 @@ def ingest(spark: SparkSession, args: Args) -> str:
     return f"{intake.ingest_directory(warehouse, args.directory, args.source_table).count()} blobs"
 
 
+@_command(_WAREHOUSE)
+def check_metadata(spark: SparkSession, args: Args) -> DataFrame:
+    """Sort the metadata into sound rows and rows that extracts would pass over."""
+    warehouse = Warehouse(spark, args.warehouse)
+    intake.quarantine_metadata(warehouse)
+    return warehouse.read("quarantined_metadata").groupBy("verdict").count()
+
+
 @_command(_WAREHOUSE, _argument("name", "the table", choices=SCHEMAS))
 def compact(spark: SparkSession, args: Args) -> None:
     """Rewrite a table into files of even size."""

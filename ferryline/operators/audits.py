@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import checkpoint, pin
+from ferryline.frames import checkpoint
 from ferryline.functions.content import content_digest, content_md5, size_bytes
 from ferryline.functions.times import is_later, moment
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, as_parents, parent_paths
-from ferryline.operators.joins import lookup
+from ferryline.operators.joins import control_side, lookup
 from ferryline.operators.routing import changed_blob, listed_units, route_changes, window_changes
 from ferryline.operators.selection import direct_parents, eligible_blobs
 from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_FLAGS, VERSION_KEY
@@ -47,11 +47,11 @@ def file_coverage(
         .agg(F.collect_set("business_unit").alias("routed_units"))
     )
     described = (
-        metadata.join(pin(links), "metadata_table")
+        metadata.join(control_side(links), "metadata_table")
         .groupBy("source_table", changed_blob().alias("stream_id"))
         .agg(F.expr("count_if(array_contains(routed_units, upper(business_unit))) > 0 AS routed"))
     )
-    configured = config.selectExpr("source_table", "true AS configured").distinct()
+    configured = control_side(config.selectExpr("source_table", "true AS configured"))
     coverage = """CASE WHEN configured IS NULL THEN 'no_config'
                        WHEN routed IS NULL THEN 'no_metadata'
                        WHEN routed THEN 'routed'
@@ -75,7 +75,7 @@ def foreign_rows(
     shown = [*BLOB_KEY, "tenant", "name", "is_directory"]
     return (
         target.select(shown)
-        .join(config.select("table_name", "source_table"), "table_name")
+        .join(control_side(config.select("table_name", "source_table")), "table_name")
         .join(allowed, BY_BLOB, "left_anti")
         .join(blobs, ["stream_id", "source_table"], "left_semi")
         .select(shown)

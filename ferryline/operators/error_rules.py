@@ -47,9 +47,12 @@ class RuleBook:
 
     def matches(self, errors: DataFrame) -> DataFrame:
         """Each error once per matching ``rule_id``, with that rule's ``place``: 0 if it decides."""
-        ids = [F.when(test, rule.rule_id) for rule, test in zip(self._rules, self._tests)]
-        matching = F.array_compact(F.array(ids).cast("array<bigint>"))
-        return errors.select("*", F.posexplode(matching).alias("place", "rule_id"))
+        return self._passing(errors, self._tests)
+
+    def pattern_matches(self, errors: DataFrame) -> DataFrame:
+        """Each error once per ``rule_id`` whose pattern it meets, whatever else the rule asks."""
+        patterns = (F.lit(rule.message_pattern) for rule in self._rules)
+        return self._passing(errors, [like("error_message", pattern) for pattern in patterns])
 
     def coverage(self, errors: DataFrame) -> DataFrame:
         """Per rule, how many errors it matches, how many it decides, and when it last decided."""
@@ -78,6 +81,11 @@ class RuleBook:
             )
         )
 
+    def _passing(self, errors: DataFrame, tests: list[Column]) -> DataFrame:
+        ids = [F.when(test, rule.rule_id) for rule, test in zip(self._rules, tests)]
+        passed = F.array_compact(F.array(ids).cast("array<bigint>"))
+        return errors.select("*", F.posexplode(passed).alias("place", "rule_id"))
+
     def _all(self, column: str, kind: str) -> Column:
         return F.lit([rule[column] for rule in self._rules]).cast(f"array<{kind}>")
 

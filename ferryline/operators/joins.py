@@ -1,7 +1,7 @@
 """Joins that keep file contents out of shuffles and spread hot keys.
 
-Each one broadcasts its second side only if that was measured and found small enough, and has
-an exact way of doing without.
+Each one broadcasts its second side only if that was measured and found small enough, and has an
+exact way of doing without.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.errors import ControlTableTooLarge
 from ferryline.frames import Measured, has_many_files, measure, pin
 
 # A Bloom filter has a 64-bit word for every four keys, but never more words than this.
 MAX_FILTER_WORDS = 1 << 22
 KEYS_PER_WORD = 4
+# With this many keys per word the filter lets most rows through, and is not worth building.
+SATURATED_FROM = 32
 
 # A key with more rows than this is split. Any key outside the hottest 2,000 has under 0.05% of all.
 ROWS_PER_SALT = 50_000
@@ -22,6 +25,14 @@ MAX_SALTED_KEYS = 2_000
 CENSUS_SHARE = 0.01
 
 
+def control_side(settings: DataFrame) -> DataFrame:
+    """The distinct rows of a control table, ready to be joined to data without shuffling that."""
+    try:
+        return F.broadcast(pin(settings.coalesce(1).distinct()))
+    except ControlTableTooLarge:
+        return settings.distinct()
+
+
 def fetch(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
     """Inner join of many rows to fewer keys. Rows that no key asks for stay where they lie."""
     if keys.fits_broadcast:
@@ -105,6 +116,8 @@ def _sift(rows: DataFrame, keys: Measured) -> tuple[DataFrame, DataFrame]:
 
     The test is a blocked Bloom filter, held as a table of at most ``MAX_FILTER_WORDS`` words.
     """
+    if keys.rows >= SATURATED_FROM * MAX_FILTER_WORDS:
+        return rows, rows.limit(0)
     key = ", ".join(keys.frame.columns)
     words = min(keys.rows // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     word = F.expr(f"pmod(xxhash64({key}), {words})")

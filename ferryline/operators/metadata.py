@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.guids import as_guid, is_guid
 from ferryline.functions.times import moment, shift
+from ferryline.operators.joins import control_side
 from ferryline.operators.routing import FEED, as_changes
 from ferryline.operators.windows import DEFAULT_BUFFER_MINUTES, Lookback
 
 
 def distinct_changes(metadata: DataFrame, config: DataFrame) -> DataFrame:
     """The changes of every configured feed, whoever owns them, with the ``copies`` of each."""
-    changes = as_changes(metadata.join(config.select(FEED).distinct(), "metadata_table"))
+    changes = as_changes(metadata.join(control_side(config.select(FEED)), "metadata_table"))
     unit = F.upper("business_unit").alias("business_unit")
     return changes.groupBy(*FEED, "stream_id", unit, "changed_at").agg(F.count("*").alias("copies"))
 

@@ -1,8 +1,4 @@
-"""From metadata rows to the tenants and tables that they concern.
-
-Configs and unit lists are joined without a hint: Spark broadcasts them for as long as their files
-are under its threshold, so the metadata is routed without being shuffled.
-"""
+"""From metadata rows to the tenants and tables that they concern, without shuffling the rows."""
 
 from collections.abc import Sequence
 
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 from ferryline.frames import control_rows
 from ferryline.functions.times import moment
 from ferryline.operators.filters import in_window, where_given
+from ferryline.operators.joins import control_side
 
 ID_COLUMNS = ("record_id", "template_id")
 TIME_COLUMNS = ("modified_on", "created_on")
@@ -43,15 +40,15 @@ def names_known_columns() -> Column:
 
 
 def listed_units(units: DataFrame, only: str | None = None) -> DataFrame:
-    """Each tenant's unit ids, once each and in upper case; optionally only one unit."""
+    """Each tenant's unit ids in upper case, as often as they are listed; optionally only one."""
     listed = units.selectExpr("tenant", "upper(business_unit) AS business_unit").dropna()
-    return where_given(listed, business_unit=only and only.upper()).distinct()
+    return where_given(listed, business_unit=only and only.upper())
 
 
 def scope_to_tenants(metadata: DataFrame, units: DataFrame, only: str | None = None) -> DataFrame:
     """Each metadata row once for every ``tenant`` that lists its unit."""
     owned = metadata.withColumn("business_unit", F.upper("business_unit"))
-    return owned.join(listed_units(units, only), "business_unit")
+    return owned.join(control_side(listed_units(units, only)), "business_unit")
 
 
 def as_changes(configured: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def route_changes(
 ) -> DataFrame:
     """Every config's changes, at any time: the rows of its metadata that its tenant owns."""
     scoped = scope_to_tenants(metadata, units, unit)
-    wanted = tables.withColumnRenamed("target_database", "tenant")
+    wanted = control_side(tables.withColumnRenamed("target_database", "tenant"))
     return as_changes(scoped.join(wanted, ["tenant", "metadata_table"]))
 
 

@@ -13,7 +13,7 @@ from ferryline.frames import Measured, checkpoint, measure
 from ferryline.functions.times import is_later
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, with_chain
-from ferryline.operators.joins import cut_down, fetch
+from ferryline.operators.joins import control_side, cut_down, fetch
 from ferryline.schemas import BLOB_KEY, BY_BLOB, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
 
 # Takes the eligible rows and the source blobs; returns rows with a table_name and a stream_id.
@@ -147,4 +147,5 @@ def still_needed(selected: DataFrame, target: DataFrame, refreshed: list[str]) -
 def with_contents(selected: Measured, blobs: DataFrame, tables: DataFrame) -> DataFrame:
     """The selected rows with their ``tenant`` and all columns of ``blobs``."""
     owners = tables.selectExpr("table_name", "source_table", "target_database AS tenant")
-    return fetch(blobs, selected, ["stream_id"]).join(owners, ["table_name", "source_table"])
+    rows = fetch(blobs, selected, ["stream_id"])
+    return rows.join(control_side(owners), ["table_name", "source_table"])

@@ -8,8 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferryline.frames import pin
 from ferryline.functions.times import moment
 from ferryline.operators.filters import given
+from ferryline.operators.joins import control_side
 from ferryline.operators.run_logs import TABLE_RUN, all_steps_completed
 from ferryline.schemas import CHILDREN_STEP, WATERMARK_COLUMNS
 
@@ -88,9 +90,9 @@ def list_watermarks(
     config: DataFrame, runs: DataFrame, tenant: str | None = None, table: str | None = None
 ) -> DataFrame:
     """The watermarks by table, with their databases and the status of the run that set them."""
-    marks = config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table))
+    marks = pin(config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table)))
     statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status").join(
-        marks.select("last_run_id"), "last_run_id", "left_semi"
+        control_side(marks.select("last_run_id")), "last_run_id", "left_semi"
     )
     return marks.join(statuses, "last_run_id", "left").select(
         "table_name",

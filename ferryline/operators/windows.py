@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.times import moment, shift
 from ferryline.operators.filters import in_window, union_all
+from ferryline.operators.joins import control_side
 from ferryline.operators.routing import change_time
 
 DELTA, FULL = "Delta", "Full"
@@ -59,7 +60,7 @@ def next_windows(tables: DataFrame, metadata: DataFrame, started_at: datetime) -
     )
     # Tenants mostly share their windows, so each distinct one is counted once.
     span = ["metadata_table", "metadata_modified_on_col", "window_start", "window_end"]
-    paired = metadata.join(windows.select(span).distinct(), "metadata_table")
+    paired = metadata.join(control_side(windows.select(span)), "metadata_table")
     counts = in_window(paired.withColumn("changed_at", change_time())).groupBy(span).count()
     return windows.join(counts, span, "left").selectExpr(
         "table_name",

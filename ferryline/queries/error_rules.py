@@ -26,14 +26,7 @@ FROM {sql.CLASSIFIED}
 def like_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules' message patterns each error meets, leaving their other conditions aside."""
     errors, rules = read_tables(spark, data_dir, "run_errors", "error_rules")
-    patterns = rules.where("message_pattern IS NOT NULL").selectExpr(
-        "rule_id",
-        "message_pattern",
-        "NULL AS error_number",
-        "NULL AS applies_to_step",
-        "NULL AS applies_to_table",
-    )
-    return RuleBook(patterns).matches(errors).select("error_id", "rule_id")
+    return RuleBook(rules).pattern_matches(errors).select("error_id", "rule_id")
 
 
 LIKE_MATCH_SQL = """

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ferryline.functions.content import content_md5
 from ferryline.operators import versions
 from ferryline.operators.batches import assign_batches
+from ferryline.operators.joins import lookup
 from ferryline.operators.merges import upsert
 from ferryline.plans import consumer
 from ferryline.queries import sql_parts as sql
 from ferryline.queries.scenario import NOW, sandbox
 from ferryline.schemas import BLOB_KEY, BY_BLOB, BY_VERSION, DELIVERY, DELIVERY_KEY, VERSION_KEY
 from ferryline.sources.tables import read_table, read_tables
-from ferryline.sources.warehouse import Warehouse
 
 MERGE_TABLES = ("target_blobs", "staged_blobs")
 
@@ -21,18 +21,23 @@ _COVERS_SQL = """d.table_name = t.table_name AND d.blob_id = t.stream_id
     AND d.deleted_on >= coalesce(t.modified_on, '-infinity')"""
 
 
-def _merged(warehouse: Warehouse, actions: DataFrame, *columns: Column | str) -> DataFrame:
-    rows = warehouse.read("target_blobs").select(*BLOB_KEY, *columns)
-    action = F.expr("coalesce(action, 'keep') AS action")
-    return rows.join(actions, BY_BLOB, "left").select(*BLOB_KEY, action, *rows.columns[2:])
+def _action(otherwise: str) -> Column:
+    """What a merge did to a row, going by the marks that it left on it."""
+    return F.expr(
+        f"""CASE WHEN updated_at IS NOT NULL THEN 'update' WHEN run_id IS NOT NULL THEN 'insert'
+                 ELSE {otherwise} END AS action"""
+    )
 
 
 def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging all staged deltas, newer versions winning: the table, and what befell each row."""
     warehouse = sandbox(spark, data_dir, MERGE_TABLES)
     actions = consumer.merge_newer(warehouse, warehouse.read("staged_blobs"), NOW)
-    shown = ["run_id", "modified_on", "name", "path_locator", content_md5()]
-    return _merged(warehouse, actions, *shown)
+    shown = ["run_id", "modified_on", "name", "path_locator"]
+    merged = warehouse.read("target_blobs").select(*BLOB_KEY, "updated_at", *shown, content_md5())
+    return lookup(merged, actions.where("action = 'skip'"), BY_BLOB).select(
+        *BLOB_KEY, _action("coalesce(action, 'keep')"), *shown, "content_md5"
+    )
 
 
 MERGE_LATEST_WINS_SQL = f"""
@@ -47,9 +52,9 @@ FROM {sql.WINNERS}
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging so that the last arrival wins, whatever its version: the table and the actions."""
     warehouse = sandbox(spark, data_dir, MERGE_TABLES)
-    actions = consumer.merge_overwriting(warehouse, warehouse.read("staged_blobs"), NOW)
+    consumer.merge_overwriting(warehouse, warehouse.read("staged_blobs"), NOW)
     shown = ["name", "modified_on", "creation_time", "updated_at", content_md5()]
-    return _merged(warehouse, actions, *shown)
+    return warehouse.read("target_blobs").select(*BLOB_KEY, _action("'keep'"), *shown)
 
 
 MERGE_UPSERT_SQL = f"""

@@ -115,10 +115,11 @@ def _seal(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> None:
 
 def read_manifest(spark: SparkSession, root: str, name: str) -> list[Stripe]:
     """The stripes of every tenant's current export of that name."""
-    pattern = f"{files.literal(root)}/tenant_folder=*/export={files.literal(name)}.*/{MANIFEST}"
-    newest = {path.rsplit("/", 2)[0]: path for path in files.glob(spark, pattern)}
-    if not newest:
-        raise DamagedExport(f"{root} has no manifest for {name}")
+    attempts = f"{files.literal(root)}/tenant_folder=*/export={files.literal(name)}.*"
+    newest = {path.rsplit("/", 2)[0]: path for path in files.glob(spark, f"{attempts}/{MANIFEST}")}
+    unsealed = {path.rsplit("/", 1)[0] for path in files.glob(spark, attempts)} - set(newest)
+    if unsealed or not newest:
+        raise DamagedExport(f"no manifest for {name} in {', '.join(sorted(unsealed)) or root}")
     manifests = (json.loads(files.read_text(spark, path)) for path in newest.values())
     return [Stripe(**line) for manifest in manifests for line in manifest]
 

@@ -59,4 +59,4 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(location) else OSError(f"can't write {path}")

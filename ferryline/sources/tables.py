@@ -19,7 +19,9 @@ def table_path(folder: str, name: str) -> str:
 def check_schema(spark: SparkSession, name: str, path: str) -> None:
     """Fail on a missing or mistyped column, which Spark would read as null or trip over later."""
     reader = spark.read.option("recursiveFileLookup", "true")
-    found = dict(reader.parquet(files.literal(path)).dtypes)
+    stored = reader.parquet(files.literal(path)).dtypes
+    # Times that were stored with a zone are read as UTC.
+    found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
     faults = []
     for field in SCHEMAS[name]:
         declared = field.dataType.simpleString()

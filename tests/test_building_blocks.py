@@ -86,7 +86,7 @@ def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed, as_if_huge):
     assert min(tasks["hot"], tasks[None]) > 4
 
 
-@pytest.mark.parametrize("words", [1, 1 << 10])
+@pytest.mark.parametrize("words", [1, 4, 1 << 10])
 def test_key_joins_are_exact_however_full_the_filter(skewed, either_size, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
     wanted = skewed.where("id % 3 = 0")
@@ -124,6 +124,15 @@ def test_oversized_control_table_is_refused(spark, monkeypatch):
         control_rows(spark.range(6))
 
 
+def test_oversized_control_table_can_still_be_joined(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_CONTROL_ROWS", 5)
+    for size, join in [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")]:
+        twice = spark.range(size).union(spark.range(size))
+        joined = spark.range(9).join(joins.control_side(twice), "id")
+        assert join in physical_plan(joined)
+        assert values(joined) == list(range(size))
+
+
 def test_upsert_writes_nulls_and_matches_null_keys(spark):
     current = labels(spark, "kept", "blanked", None).withColumn("since", F.lit(1))
     incoming = labels(spark, "blanked", "new", None).withColumn("label", F.lit(None).cast("string"))

@@ -76,6 +76,8 @@ def test_from_set_up_to_the_consumer(spark, run, site, tmp_path):
     run("init", consumer)
     run("receive", consumer, exports, name, "--stage-only")
     assert "insert" in run("merge", consumer)
+    run("clear-staging", consumer, "9999-01-01")
+    assert "skip" not in run("merge", consumer)
     write_rows(tmp_path / "inbox", "staged_blobs", [staged("STREAMED", 1)])
     run("follow", consumer, "deltas", tmp_path / "inbox")
     received = Warehouse(spark, consumer).read("target_blobs")
@@ -101,6 +103,7 @@ def test_upkeep(spark, run, site, units, tmp_path):
     assert TABLE not in run("report", site, "config-checks")
     assert "east_" in run("export", site, tmp_path / "exports", "--tenant", "east")
     run("clear", site, "east")
+    assert "bad_id" in run("check-metadata", site)
     for command in ("drain-queue", "catch-up-watermarks", "detect-deletions", "apply-deletions"):
         run(command, site)
 

@@ -66,6 +66,8 @@ def test_restore_gives_back_every_byte_and_replaces_only_itself(spark, exported,
     for _ in range(2):
         assert values(delivery.restore_export(consumer, str(root), NAME), *COMPARED) == originals
         assert consumer.read("staged_blobs").count() == len(TARGET) + 1
+    delivery.clear_staging(consumer, hour(102))
+    assert values(consumer.read("staged_blobs"), *COMPARED) == originals
 
 
 def rewrite_rows(folder, edit):
@@ -105,6 +107,15 @@ def test_each_kind_of_damage_is_pinned_to_its_stripe(spark, exported, consumer,
     assert consumer.snapshot().version == 0
 
 
+def test_tenant_delivered_without_its_manifest_is_not_passed_over(spark, exported, tmp_path):
+    def north_manifest(folder, _):
+        return [exports.MANIFEST] if "tenant_folder=north/" in folder else []
+
+    shutil.copytree(exported[0], tmp_path / "copy", ignore=north_manifest)
+    with pytest.raises(DamagedExport, match="no manifest .*tenant_folder=north$"):
+        delivery.verify_export(spark, str(tmp_path / "copy"), NAME)
+
+
 def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_path, monkeypatch):
     def export(*rows, stripes):
         exports.write_export(frame(spark, "target_blobs", rows), tmp_path, NAME, stripes)

@@ -1,14 +1,29 @@
 """Reading tables, submitted files and directory trees."""
 
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ferryline.errors import SchemaMismatch
 from ferryline.plans.intake import ingest_directory, quarantine_metadata
 from ferryline.sources.submissions import read_unit_lists
 from ferryline.sources.tables import read_table, stream_table
-from tests.support import RUN_START, blob, change, guid, hour, make_warehouse, mapping, values
+from tests.support import (
+    RUN_START,
+    blob,
+    change,
+    frame,
+    guid,
+    header,
+    hour,
+    make_warehouse,
+    mapping,
+    settings,
+    values,
+)
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -19,6 +34,15 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, str(tmp_path), "source_blobs")
 
 
+def test_times_stored_with_a_zone_are_read_as_utc(spark, tmp_path):
+    instant = F.expr("timestamp_seconds(60)")
+    zoned = frame(spark, "runs", [header("R")]).withColumn("run_started_at", instant)
+    zoned.write.parquet(str(tmp_path / "runs.parquet"))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        started = values(read_table(spark, str(tmp_path), "runs"), "run_started_at")
+    assert started == [datetime(1970, 1, 1, 0, 1)]
+
+
 def test_unit_lists_keep_quoted_text_and_need_their_header(spark, tmp_path):
     record = 'north,1,U1,"Desk ""A"",\nannex \\ 2",\n'
     heading = "tenant,line_no,business_unit,unit_name,organisation\n"
