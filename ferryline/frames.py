@@ -20,8 +20,8 @@ MAX_CONTROL_ROWS = 200_000
 COMPRESSION_RATIO = 6
 MAX_BROADCAST_BYTES = 512 << 20
 
-# From this many files on, an extra pass over a table's keys pays for the work that it saves.
-MANY_FILES = 256
+# From this size on, an extra pass over a table's keys pays for the work that it saves.
+HUGE_TABLE_BYTES = 32 << 30
 BYTES_PER_FILE = 64 << 20
 
 
@@ -54,9 +54,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(threshold * COMPRESSION_RATIO, MAX_BROADCAST_BYTES)
 
 
-def has_many_files(table: DataFrame) -> bool:
-    """Whether a stored table is huge. Its file names are counted without being fetched."""
-    return len(table._jdf.inputFiles()) >= MANY_FILES
+def is_huge(table: DataFrame) -> bool:
+    """Whether a stored table's files add up to ``HUGE_TABLE_BYTES``. This starts no job."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) >= HUGE_TABLE_BYTES
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

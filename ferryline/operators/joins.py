@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.errors import ControlTableTooLarge
-from ferryline.frames import Measured, has_many_files, measure, pin
+from ferryline.frames import Measured, is_huge, measure, pin
 
 # A Bloom filter has a 64-bit word for every four keys, but never more words than this.
 MAX_FILTER_WORDS = 1 << 22
@@ -69,7 +69,7 @@ def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
 
 def cut_down(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """A huge table without the rows that a join to ``wanted`` would only shuffle and discard."""
-    if not has_many_files(table):
+    if not is_huge(table):
         return table
     return having_keys(table, measure(wanted.select(*key).distinct()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.errors import ConcurrentUpdate, FerrylineError
-from ferryline.frames import Measured, has_many_files, measure
+from ferryline.frames import Measured, is_huge, measure
 from ferryline.functions.paths import depth
 from ferryline.functions.text import folder_name
 from ferryline.operators.joins import having_keys, without_keys
@@ -45,7 +45,7 @@ class Snapshot:
     def read_around(self, name: str, keys: Measured) -> DataFrame:
         """At least the rows with the given keys, leaving out files that have none of them."""
         table = self.read(name)
-        if not has_many_files(table):
+        if not is_huge(table):
             return table
         return scan(self.spark, name, self.files_with(name, lambda rows: having_keys(rows, keys)))
 

@@ -46,7 +46,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Make a few rows take the paths of huge tables: no broadcasts, many slices, salted keys."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "CENSUS_SHARE", 1.0)
-    monkeypatch.setattr(frames, "MANY_FILES", 0)
+    monkeypatch.setattr(frames, "HUGE_TABLE_BYTES", 0)
     switched_off = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,10 +25,22 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_tables):
+    """Starts the selected queries a few at a time, since each leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(STATED[name][0], spark, str(sample_tables)) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, sample_tables, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, str(sample_tables)), sample_tables, statement)
+def test_query_matches_its_sql(results, sample_tables, name):
+    assert_matches_sql(results[name].result(), sample_tables, STATED[name][1])
 
 
 def test_recovery_from_refused_batches_ends_with_the_scheduled_rows(spark, sample_tables):
