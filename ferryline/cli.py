@@ -184,9 +184,9 @@ def merge(spark: SparkSession, args: Args) -> DataFrame:
 
 
 @_command(_WAREHOUSE, _argument("before", "a time of receipt", type=datetime.fromisoformat))
-def clear_staging(spark: SparkSession, args: Args) -> None:
-    """Drop the staged deliveries that were received before a given time."""
-    delivery.clear_staging(Warehouse(spark, args.warehouse), args.before)
+def clear_staging(spark: SparkSession, args: Args) -> DataFrame:
+    """Drop the staged deliveries that are merged and were received before a given time."""
+    return consumer.clear_staging(Warehouse(spark, args.warehouse), args.before)
 
 
 @_command(_WAREHOUSE)

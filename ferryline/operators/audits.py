@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import checkpoint
+from ferryline.frames import checkpoint, pin
 from ferryline.functions.content import content_digest, content_md5, size_bytes
 from ferryline.functions.times import is_later, moment
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, as_parents, parent_paths
 from ferryline.operators.joins import control_side, lookup
+from ferryline.operators.ordering import accumulate, max_before
 from ferryline.operators.routing import changed_blob, listed_units, route_changes, window_changes
+from ferryline.operators.run_logs import covered_stretches
 from ferryline.operators.selection import direct_parents, eligible_blobs
 from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_FLAGS, VERSION_KEY
 
@@ -104,6 +106,33 @@ def unshipped_changes(
     )
 
 
+def changes_in_gaps(
+    steps: DataFrame, config: DataFrame, units: DataFrame, metadata: DataFrame
+) -> DataFrame:
+    """Each gap between a table's finished windows, with the changes and blobs that fell into it.
+
+    Only a gap with changes needs a replay, which must start at or before its ``gap_from``.
+    """
+    stretches = covered_stretches(steps).where("gap_from IS NOT NULL")
+    gaps = checkpoint(stretches.selectExpr("table_name", "gap_from", "covered_from AS gap_to"))
+    bounds = gaps.groupBy("table_name").agg(
+        F.expr("min(gap_from) AS window_start"), F.expr("max(gap_to) AS window_end")
+    )
+    changes = window_changes(metadata, pin(config.join(bounds, "table_name")), units)
+    saves = changes.groupBy(*BY_BLOB, F.col("changed_at").alias("instant")).count()
+    # On one timeline per table, a change looks back to the last gap that opened before it.
+    timeline = union_all([saves, gaps.withColumnRenamed("gap_from", "instant")])
+    order = ["instant", "gap_to", "stream_id"]
+    inside = (
+        accumulate(timeline, ["table_name"], order, closes=max_before("gap_to"))
+        .where("stream_id IS NOT NULL AND instant <= closes")
+        .groupBy("table_name", F.col("closes").alias("gap_to"))
+        .agg(F.expr("sum(count) AS changes"), F.expr("count(DISTINCT stream_id) AS blobs"))
+    )
+    counted = gaps.join(inside, ["table_name", "gap_to"], "left").fillna(0)
+    return counted.select(*gaps.columns, "changes", "blobs")
+
+
 def compare_with_source(target: DataFrame, blobs: DataFrame) -> DataFrame:
     """How each held blob differs from its source: gone, content, location, attributes or none."""
     traits = F.struct(

@@ -137,6 +137,22 @@ def reconcile(merged: DataFrame, staged: DataFrame, sixteenths: int = 2) -> Data
     )
 
 
+def unmerged_rows(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per delivery: when it came, its rows, and how many of them a merge would still store."""
+    held = target.selectExpr(*BLOB_KEY, "true AS held", "modified_on AS held_version")
+    held = held.join(staged.select(BY_BLOB).distinct(), BY_BLOB, "left_semi")
+    outstanding = F.isnull("held") | is_later("modified_on", "held_version")
+    return (
+        lookup(staged.select(STAMP).distinct(), held, BY_BLOB)
+        .groupBy(DELIVERY)
+        .agg(
+            F.expr("max(received_at) AS received_at"),
+            F.expr("count(*) AS staged_rows"),
+            F.count_if(outstanding).alias("unmerged_rows"),
+        )
+    )
+
+
 def version_history(staged: DataFrame) -> DataFrame:
     """Each blob's delivered versions in order: who brought one first, how often, and until when."""
     carried = staged.select(*STAMP, content_digest()).distinct()

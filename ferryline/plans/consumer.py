@@ -16,7 +16,7 @@ from ferryline.functions.times import moment, utc_now
 from ferryline.operators import versions
 from ferryline.operators.deletions import buried_keys, opted_in, vanished_blobs
 from ferryline.operators.joins import not_in
-from ferryline.schemas import BLOB_KEY, BY_BLOB, TOMBSTONE_KEY
+from ferryline.schemas import BLOB_KEY, BY_BLOB, DELIVERY, TOMBSTONE_KEY
 from ferryline.sources.warehouse import Warehouse
 
 Planner = Callable[[DataFrame, DataFrame], DataFrame]
@@ -76,6 +76,19 @@ def write_delivery_audit(warehouse: Warehouse) -> None:
         draft.replace("delivery_audit", versions.audit_deliveries(target, staged))
 
 
+def clear_staging(warehouse: Warehouse, received_before: datetime) -> DataFrame:
+    """Drop old deliveries from staging, except those with rows that the target still lacks.
+
+    Returns every delivery, and whether it was ``dropped``.
+    """
+    expired = F.col("received_at") < moment(received_before)
+    with warehouse.update() as draft:
+        states = versions.unmerged_rows(*map(draft.base.read, ("target_blobs", "staged_blobs")))
+        deliveries = measure(states.withColumn("dropped", expired & F.expr("unmerged_rows = 0")))
+        draft.replace_keys("staged_blobs", deliveries.narrowed(*DELIVERY, where="dropped"))
+    return deliveries.frame
+
+
 def apply_tombstones(warehouse: Warehouse) -> int:
     """Remove deleted blobs from the tables that take deletes. Returns how many went."""
     with warehouse.update() as draft:

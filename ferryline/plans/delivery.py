@@ -106,12 +106,6 @@ def restore_export(
     return consumer.snapshot().newer_than(draft.base).read("staged_blobs").where(this_delivery)
 
 
-def clear_staging(consumer: Warehouse, received_before: datetime) -> None:
-    """Drop the staged deliveries that are past their retention."""
-    with consumer.update() as draft:
-        draft.replace_where("staged_blobs", F.col("received_at") < moment(received_before))
-
-
 def ship(
     warehouse: Warehouse, request: ExtractRequest, root: str, stripes: int = DEFAULT_STRIPES
 ) -> str:

@@ -33,6 +33,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "pending-steps": (run_logs.unfinished_steps, [_RUNS, _STEPS]),
     "step-totals": (run_logs.check_step_totals, [_STEPS]),
     "window-gaps": (run_logs.covered_stretches, [_STEPS]),
+    "gap-changes": (audits.changes_in_gaps, [_STEPS, _CONFIG, _UNITS, _METADATA]),
     "overlapping-runs": (run_logs.concurrent_writers, [_STEPS]),
     "parent-queue": (parent_queue.queue_report, [_QUEUE, _BLOBS]),
     "errors": (RuleBook.classify, [_RULES, _ERRORS]),

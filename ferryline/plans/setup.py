@@ -125,8 +125,8 @@ def onboard_tenant(
     if tenant is None:
         raise ValueError("onboarding needs a tenant")
     with warehouse.update() as draft:
-        if "target_blobs" not in draft.base.tables:
-            draft.replace("target_blobs", draft.base.read("target_blobs"))
+        # A tenant's table is the part of this one under its config's name, so each starts empty.
+        draft.create("target_blobs")
         submitted = where_given(lines, tenant=tenant)
         _replace_lists(draft, "tenant_units", submitted, first_mentions(submitted))
         config = draft.base.read("table_config")

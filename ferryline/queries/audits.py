@@ -13,6 +13,7 @@ from ferryline.operators.metadata import distinct_changes, normalize_guids
 from ferryline.operators.units import tenant_overlap, unlisted_units
 from ferryline.plans.delta import INPUT_TABLES, Inputs
 from ferryline.plans.intake import quarantine_metadata
+from ferryline.queries import run_logs
 from ferryline.queries import sql_parts as sql
 from ferryline.queries.scenario import BARRED_FOLDER, NOW, sandbox
 from ferryline.schemas import FILE_FLAGS
@@ -192,6 +193,21 @@ GROUP BY ALL HAVING shipped_on IS NULL OR shipped_on < due_on
 """
 
 
+def gap_replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that no finished run covered, and the changes that a replay of each finds."""
+    tables = ("run_steps", "table_config", "tenant_units", "blob_metadata")
+    return audits.changes_in_gaps(*read_tables(spark, data_dir, *tables))
+
+
+GAP_REPLAY_PLAN_SQL = f"""
+SELECT g.table_name, gap_from, covered_from AS gap_to, count(stream_id) AS changes,
+       count(DISTINCT stream_id) AS blobs
+FROM ({run_logs.WINDOW_GAP_AUDIT_SQL}) g LEFT JOIN {sql.changes("table_config")} c
+  ON c.table_name = g.table_name AND changed_at > gap_from AND changed_at <= covered_from
+WHERE gap_from IS NOT NULL GROUP BY ALL
+"""
+
+
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every copied blob differs from its source by now."""
     return audits.compare_with_source(*read_tables(spark, data_dir, "target_blobs", "source_blobs"))

@@ -1,5 +1,7 @@
 """A consumer's merges and deletions, and the checks around them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +133,8 @@ def merge_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.reconcile(*read_tables(spark, data_dir, *MERGE_TABLES))
 
 
-MERGE_RECONCILE_SQL = f"""
+def _reconciled_sql(merged: str) -> str:
+    return f"""
 WITH compared AS (
     SELECT table_name, e.run_id IS NOT NULL AS expected, t.tenant IS NOT NULL AS held,
            held AND e.modified_on > coalesce(t.modified_on, '-infinity') AS behind,
@@ -140,7 +143,7 @@ WITH compared AS (
            e.file_stream IS DISTINCT FROM t.file_stream OR e.name IS DISTINCT FROM t.name AS differs
     FROM (FROM staged_blobs
           QUALIFY row_number() OVER ({_BY_BLOB_SQL} ORDER BY {sql.NEWEST_FIRST}) = 1) e
-    FULL JOIN target_blobs t USING (table_name, stream_id))
+    FULL JOIN {merged} t USING (table_name, stream_id))
 SELECT table_name, count(*) FILTER (expected) AS expected_rows,
        count(*) FILTER (held) AS target_rows, count(*) FILTER (NOT held) AS missing,
        count(*) FILTER (behind) AS stale, count(*) FILTER (checked) AS sampled,
@@ -150,6 +153,35 @@ FROM compared GROUP BY table_name
 """
 
 
+MERGE_RECONCILE_SQL = _reconciled_sql("target_blobs")
+
+
+def merge_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison after the merge, when only equal versions with other content remain."""
+    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs"), NOW)
+    return versions.reconcile(*map(warehouse.read, MERGE_TABLES))
+
+
+MERGE_THEN_RECONCILE_SQL = _reconciled_sql(sql.WINNERS)
+
+
+def staging_retention(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Dropping merged deliveries from staging after a week: each delivery, and whether it went."""
+    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
+    return consumer.clear_staging(warehouse, NOW - timedelta(days=days))
+
+
+STAGING_RETENTION_SQL = f"""
+SELECT run_id, table_name, max(s.received_at) AS received_at, count(*) AS staged_rows,
+       count(*) FILTER (t.tenant IS NULL OR s.modified_on > coalesce(t.modified_on, '-infinity'))
+           AS unmerged_rows,
+       unmerged_rows = 0 AND max(s.received_at) < TIMESTAMP '{NOW}' - INTERVAL 7 DAY AS dropped
+FROM {sql.STAGED} s LEFT JOIN target_blobs t USING (table_name, stream_id)
+GROUP BY run_id, table_name
+"""
+
+
 def latest_per_blob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping deltas collapsed into one: each blob's newest version."""
     staged = read_table(spark, data_dir, "staged_blobs")

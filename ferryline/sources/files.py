@@ -23,6 +23,12 @@ def from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def with_parents(path: str) -> list[str]:
+    """The path, and the path of every folder above it."""
+    parts = path.split("/")
+    return ["/".join(parts[:length]) for length in range(len(parts), 0, -1)]
+
+
 def literal(path: str) -> str:
     """The path as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

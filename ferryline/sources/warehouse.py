@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +20,7 @@ from ferryline.errors import ConcurrentUpdate, FerrylineError
 from ferryline.frames import Measured, is_huge, measure
 from ferryline.functions.paths import depth
 from ferryline.functions.text import folder_name
+from ferryline.operators.filters import union_all
 from ferryline.operators.joins import having_keys, without_keys
 from ferryline.schemas import CONTROL_TABLES, SCHEMAS, TENANT_TABLES
 from ferryline.session import side_by_side
@@ -64,6 +64,13 @@ class Snapshot:
         chosen = choose(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
         return sorted(files.from_uri(uri) for (uri,) in chosen.select("_file").distinct().collect())
 
+    def paths_without(self, name: str, dropped: Sequence[str]) -> list[str]:
+        """A table's paths minus some files. A folder that loses one is listed file by file."""
+        paths = self.tables.get(name, [])
+        affected = set(paths) & {path for file in dropped for path in files.with_parents(file)}
+        inside = map(files.from_uri, scan(self.spark, name, sorted(affected)).inputFiles())
+        return [path for path in paths if path not in affected] + sorted(set(inside) - set(dropped))
+
 
 class Draft:
     """Changes to some tables, written side by side and not yet visible to anyone else."""
@@ -73,6 +80,17 @@ class Draft:
         self._root, self._pool = root, pool
         self._changes: dict[str, Future[list[str]]] = {}
 
+    def create(self, name: str) -> None:
+        """Write a table with its schema and no rows, unless it exists."""
+
+        def write_empty() -> list[str]:
+            folder = self._new_folder(name)
+            self.base.read(name).write.parquet(folder)
+            return [folder]
+
+        if name not in self.base.tables:
+            self._start(name, write_empty)
+
     def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Add rows. Blobs are stored by table, then by ``order``, then from the top folder down."""
         kept = self.base.tables.get(name, [])
@@ -122,22 +140,18 @@ class Draft:
     def _rewrite(
         self, name: str, touched: list[str], spare: Transform, added: DataFrame | None
     ) -> list[str]:
-        spark, paths = self.base.spark, self.base.tables.get(name, [])
-        if not touched:
-            return paths if added is None else [*paths, self._write(name, added)]
-        rows = spare(scan(spark, name, touched))
+        """Write what ``spare`` leaves of the touched files, together with the added rows."""
+        parts = [spare(scan(self.base.spark, name, touched))] if touched else []
         if added is not None:
-            rows = rows.unionByName(conform(added, name))
-        opened = set(paths) & {
-            prefix for file in touched for prefix in accumulate(file.split("/"), "{}/{}".format)
-        }
-        beside = {files.from_uri(uri) for uri in scan(spark, name, sorted(opened)).inputFiles()}
-        whole = [path for path in paths if path not in opened]
-        return [*whole, *sorted(beside - set(touched)), self._write(name, rows)]
+            parts.append(conform(added, name))
+        written = [self._write(name, union_all(parts))] if parts else []
+        return [*self.base.paths_without(name, touched), *written]
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self._root}/{name}/{uuid.uuid4().hex}"
 
     def _write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
-        folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        rows = conform(rows, name)
+        folder, rows = self._new_folder(name), conform(rows, name)
         if name in TENANT_TABLES:
             rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
             rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")

@@ -118,6 +118,19 @@ def test_reconciling_before_and_after_a_merge(warehouse):
     assert findings() == [(0, 0, 4, 1)]
 
 
+def test_staging_keeps_deliveries_that_are_recent_or_not_merged(warehouse, either_size):
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs").where("run_id = 'R001'"))
+    deliveries = consumer.clear_staging(warehouse, received_before=hour(999))
+    assert values(deliveries, "run_id", "staged_rows", "unmerged_rows", "dropped") == [
+        ("R001", 3, 0, True),
+        ("R002", 3, 1, False),
+        ("R003", 3, 2, False),
+    ]
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs"))
+    consumer.clear_staging(warehouse, received_before=hour(103))
+    assert values(warehouse.read("staged_blobs"), "run_id") == ["R003"] * 3
+
+
 def test_history_of_a_blob_with_very_many_versions(spark, as_if_huge):
     rows = [staged("BUSY", run, modified_on=hour(run // 2 or None)) for run in range(200)]
     rows[5]["file_stream"] = None

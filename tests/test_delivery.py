@@ -66,8 +66,6 @@ def test_restore_gives_back_every_byte_and_replaces_only_itself(spark, exported,
     for _ in range(2):
         assert values(delivery.restore_export(consumer, str(root), NAME), *COMPARED) == originals
         assert consumer.read("staged_blobs").count() == len(TARGET) + 1
-    delivery.clear_staging(consumer, hour(102))
-    assert values(consumer.read("staged_blobs"), *COMPARED) == originals
 
 
 def rewrite_rows(folder, edit):
