@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from typing import Any
 
@@ -77,35 +78,33 @@ _TEMPLATE = _argument("--template", "the tenant whose configs are copied", requi
 _APPLY = _switch("--apply", "make the change instead of only showing it")
 _INBOX = _argument("inbox", "the folder in which new files arrive, under <table>.parquet/")
 _INTERVAL = _argument("--interval", 'keep running, looking this often, such as "5 minutes"')
-_RUN = (
+_FULL = _switch("--full", "ignore the watermarks")
+_SELECTION = (
     _ONE_TABLE,
-    _switch("--full", "ignore the watermarks"),
     _argument("--unit", "only this business unit's changes"),
-    _argument("--batch-size", "rows per logged batch", type=int),
-    _argument("--run-id", "run under this id, resuming it if it is logged"),
     _argument("--started-at", "count windows from this time", type=datetime.fromisoformat),
     _argument("--barred", "a blob never to copy; repeatable", action="append", default=[]),
     _switch("--all-ancestors", "back-fill every folder above a change"),
     _switch("--refresh", "replace held blobs by newer versions"),
+)
+_RUN = (
+    *_SELECTION,
+    _argument("--batch-size", "rows per logged batch", type=int),
+    _argument("--run-id", "run under this id, resuming it if it is logged"),
     _switch("--by-source", "publish after each source table"),
+    _switch("--tolerate-misconfigured", "skip broken configs even where the rules say to stop"),
     _argument("--require", "refuse batches that break this", choices=CONSTRAINTS, action="append"),
 )
 
 
 def _request(args: Args) -> ExtractRequest:
+    """The request that a command's arguments describe. Most are named as its fields are."""
+    given = vars(args)
     return ExtractRequest(
-        run_type=FULL if args.full else DELTA,
-        tenant=args.tenant,
-        table=args.table,
-        unit=args.unit,
-        batch_size=args.batch_size,
-        run_id=args.run_id,
-        started_at=args.started_at,
-        barred=args.barred,
+        run_type=FULL if given.get("full") else DELTA,
         steps=Steps(parents=all_ancestors) if args.all_ancestors else Steps(),
-        refresh=args.refresh,
-        by_source=args.by_source,
-        constraints=[CONSTRAINTS[name] for name in args.require or []],
+        constraints=[CONSTRAINTS[name] for name in given.get("require") or []],
+        **{it.name: given[it.name] for it in fields(ExtractRequest) if it.name in given},
     )
 
 
@@ -115,7 +114,7 @@ def init(spark: SparkSession, args: Args) -> None:
     Warehouse.create(spark, args.warehouse, args.adopt)
 
 
-@_command(_WAREHOUSE, _ONE_TENANT, *_RUN, _switch("--dry-run", "only show what would move"))
+@_command(_WAREHOUSE, _ONE_TENANT, _FULL, *_RUN, _switch("--dry-run", "only show what would move"))
 def extract(spark: SparkSession, args: Args) -> DataFrame | str:
     """Copy changed blobs and their folders into the tenants' tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -138,7 +137,7 @@ def clear(spark: SparkSession, args: Args) -> None:
     delivery.clear_target(Warehouse(spark, args.warehouse), args.tenant)
 
 
-@_command(_WAREHOUSE, _TENANT, _EXPORTS, _STRIPES, *_RUN)
+@_command(_WAREHOUSE, _TENANT, _EXPORTS, _STRIPES, _FULL, *_RUN)
 def ship(spark: SparkSession, args: Args) -> str:
     """Extract for a tenant, export its tables, and clear them."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -308,7 +307,7 @@ def unused_files(spark: SparkSession, args: Args) -> str:
     return "\n".join(path for name in SCHEMAS for path in warehouse.unused_files(name))
 
 
-@_command(_WAREHOUSE, _INBOX, _INTERVAL, _ONE_TENANT, *_RUN)
+@_command(_WAREHOUSE, _INBOX, _INTERVAL, _ONE_TENANT, _FULL, *_SELECTION)
 def stream_extract(spark: SparkSession, args: Args) -> None:
     """Extract from metadata changes as they arrive."""
     warehouse = Warehouse(spark, args.warehouse)

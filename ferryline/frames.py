@@ -45,6 +45,11 @@ class Measured:
         """Some of the columns and rows. The measured sizes remain as upper bounds."""
         return Measured(self.frame.where(where).select(*columns), self.rows, self.size_bytes)
 
+    def few(self, *columns: str, where: str) -> "Measured":
+        """Like ``narrowed``, for rows that may fit a broadcast although all of them do not."""
+        chosen = self.narrowed(*columns, where=where)
+        return chosen if chosen.fits_broadcast else measure(chosen.frame)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most raw bytes to broadcast; negative where the session has broadcasts switched off."""

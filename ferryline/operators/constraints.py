@@ -10,12 +10,10 @@ from ferryline.functions.paths import upward_paths
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, orphans, parent_paths
-from ferryline.operators.joins import lookup
+from ferryline.operators.joins import cut_down, lookup
 from ferryline.operators.ordering import accumulate, best_rows, sum_before
 from ferryline.operators.versions import name_clashes
-from ferryline.schemas import BLOB_KEY, BY_BLOB
-
-BATCH = ["table_name", "step_number", "batch_number"]
+from ferryline.schemas import BLOB_KEY, BY_BLOB, TABLE_BATCH, TABLE_STEP
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,8 @@ def _without_parent(incoming: DataFrame, target: DataFrame) -> DataFrame:
 
 def _with_taken_name(incoming: DataFrame, target: DataFrame) -> DataFrame:
     columns = [*BLOB_KEY, PARENT, "name"]
-    staying = target.select(columns).join(incoming, BY_BLOB, "left_anti")
+    neighbours = cut_down(target, incoming, [PARENT, "table_name"])
+    staying = neighbours.select(columns).join(incoming, BY_BLOB, "left_anti")
     return name_clashes(staying.unionByName(incoming.select(columns)))
 
 
@@ -56,14 +55,14 @@ def refused_batches(
         )
         for constraint in constraints
     )
-    errors = rules.classify(violations.join(batched.select(*BATCH, "stream_id"), BY_BLOB))
-    gravest = best_rows(errors, BATCH, F.expr("(NOT is_fatal, error_number, stream_id)"))
+    errors = rules.classify(violations.join(batched.select(*TABLE_BATCH, "stream_id"), BY_BLOB))
+    gravest = best_rows(errors, TABLE_BATCH, F.expr("(NOT is_fatal, error_number, stream_id)"))
     return gravest.withColumnRenamed("stream_id", "source_key")
 
 
 def mark_withheld(batched: DataFrame, refused: DataFrame) -> DataFrame:
     """Add ``withheld``: the row is in a refused batch, or lies below a folder that is."""
-    marked = batched.join(refused.selectExpr(*BATCH, "true AS refused"), BATCH, "left")
+    marked = batched.join(refused.selectExpr(*TABLE_BATCH, "true AS refused"), TABLE_BATCH, "left")
     above = parent_paths(batched, ["table_name"]).withColumn(PATH, F.explode(upward_paths(PARENT)))
     stopped = marked.where("refused").select("table_name", PATH)
     cut_off = lookup(above, stopped, [PATH, "table_name"], "left_semi")
@@ -75,18 +74,17 @@ def mark_withheld(batched: DataFrame, refused: DataFrame) -> DataFrame:
 
 def unfinished_batch_rows(marked: DataFrame, refused: DataFrame) -> DataFrame:
     """Progress-log rows for every batch of the steps in which some row was withheld."""
-    step = BATCH[:-1]
     batches = (
-        marked.groupBy(BATCH)
-        .agg(F.expr("count_if(NOT withheld) AS rows_processed"))
-        .join(marked.where("withheld").select(step).distinct(), step, "left_semi")
-        .join(refused.select(*BATCH, "error_message"), BATCH, "left")
+        marked.groupBy(TABLE_BATCH)
+        .agg(F.expr("count_if(NOT withheld) AS stored"))
+        .join(marked.where("withheld").select(TABLE_STEP).distinct(), TABLE_STEP, "left_semi")
+        .join(refused.select(*TABLE_BATCH, "error_message"), TABLE_BATCH, "left")
     )
-    totalled = accumulate(batches, step, ["batch_number"], before=sum_before("rows_processed"))
+    totalled = accumulate(batches, TABLE_STEP, ["batch_number"], before=sum_before("stored"))
     return totalled.selectExpr(
-        *BATCH,
+        *TABLE_BATCH,
         "if(error_message IS NULL, 'InProgress', 'Error') AS status",
-        "rows_processed",
-        "before + rows_processed AS total_rows_processed",
+        "stored AS rows_processed",
+        "before + stored AS total_rows_processed",
         "error_message",
     )

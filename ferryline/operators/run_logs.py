@@ -16,6 +16,7 @@ from ferryline.schemas import (
     RUN_HEADER_COLUMNS,
     STEP_KEY,
     SUMMARY_BATCH,
+    TABLE_BATCH,
 )
 
 TABLE_RUN = ["run_id", "table_name"]
@@ -41,7 +42,7 @@ def summarize_runs(runs: DataFrame, steps: DataFrame, errors: DataFrame) -> Data
 
 def progress_lines(steps: DataFrame, run_id: str | None = None) -> DataFrame:
     """Each run's log rows, numbered by table, step and batch."""
-    lines = number_rows(where_given(steps, run_id=run_id), ["run_id"], BATCH_KEY[1:], "line_number")
+    lines = number_rows(where_given(steps, run_id=run_id), ["run_id"], TABLE_BATCH, "line_number")
     return lines.select("run_id", "line_number", *steps.drop("run_id").columns)
 
 

@@ -58,7 +58,7 @@ def _merge(
         plan = measure(planner(target, staged))
         rows = versions.chosen_rows(staged, plan.narrowed("*", where="action <> 'skip'"))
         values["updated_at"] = F.when(F.col("action") == "update", merged_at)
-        outdated = plan.narrowed(*BY_BLOB, where="action = 'update'")
+        outdated = plan.few(*BY_BLOB, where="action = 'update'")
         draft.replace_keys("target_blobs", outdated, rows.withColumns(values))
         log = versions.count_actions(plan.frame).withColumn("merged_at", merged_at)
         draft.append("merge_log", log)

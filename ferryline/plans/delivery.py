@@ -113,10 +113,8 @@ def ship(
 
     Clearing is what lets the next run copy a blob again, and so how updates reach the consumer.
     """
-    if request.tenant is None:
-        raise ValueError("shipping needs a tenant")
+    name = _unused_export_name(warehouse, request, root)
     run_extract(warehouse, request)
-    name = exports.export_name(request.started_at or utc_now())
     # Rows stored while the export is written would be cleared unshipped, so they void the clearing.
     with warehouse.update() as draft:
         export_targets(warehouse, root, name, request.tenant, stripes)
@@ -133,12 +131,20 @@ def receive(
 
 def replay(warehouse: Warehouse, request: ExtractRequest, since: datetime, root: str) -> RunResult:
     """Re-send a missed period: rewind a tenant's watermarks, extract again, and export afresh."""
-    if request.tenant is None:
-        raise ValueError("a replay needs a tenant")
+    name = _unused_export_name(warehouse, request, root)
     with warehouse.update() as draft:
         config = draft.base.read("table_config")
         draft.replace("table_config", rewind(config, since, request.tenant, request.table))
     result = run_extract(warehouse, replace(request, run_type=DELTA))
-    name = exports.export_name(request.started_at or utc_now())
     export_targets(warehouse, root, name, request.tenant)
     return result
+
+
+def _unused_export_name(warehouse: Warehouse, request: ExtractRequest, root: str) -> str:
+    """A shipped export must not be superseded, since it has the only copy of the cleared rows."""
+    if request.tenant is None:
+        raise ValueError("a shipment needs a tenant")
+    name = exports.export_name(request.started_at or utc_now())
+    if exports.is_exported(warehouse.spark, root, name, request.tenant):
+        raise FileExistsError(f"{request.tenant} has an export {name} in {root} already")
+    return name

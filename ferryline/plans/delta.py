@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, control_rows, measure, pin
+from ferryline.frames import Measured, control_rows, is_huge, measure, pin
 from ferryline.functions.content import size_bytes
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators.batches import DEFAULT_BATCH_SIZE
@@ -153,10 +153,13 @@ class Delta:
         source = draft.base.read_around("source_blobs", plan.narrowed("stream_id"))
         rows = with_contents(plan, self._in_reach(source), self.tables)
         rows = rows.withColumn("run_id", F.lit(self.request.run_id))
+        if plan.fits_broadcast and is_huge(source):
+            # Left where they were read, a few rows out of a huge source would each get a file.
+            rows = rows.hint("rebalance")
         if self.request.refresh:
             now = moment(self.request.started_at or utc_now())
             rows = rows.withColumn("updated_at", F.when(F.col("action") == "update", now))
-            outdated = plan.narrowed(*BY_BLOB, where="action = 'update'")
+            outdated = plan.few(*BY_BLOB, where="action = 'update'")
             draft.replace_keys("target_blobs", outdated, rows)
         else:
             draft.append("target_blobs", rows, order)

@@ -6,47 +6,24 @@ Stopping anywhere in between is safe, since a rerun or resume leaves out what th
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, fields, replace
-from functools import cached_property
+from dataclasses import dataclass
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ferryline.errors import ExtractFailed
-from ferryline.frames import Measured, checkpoint, control_rows, local_frame, measure
+from ferryline.frames import control_rows
 from ferryline.functions.times import utc_now
-from ferryline.operators.batches import assign_batches
-from ferryline.operators.configs import has_target_name
-from ferryline.operators.constraints import (
-    BATCH,
-    mark_withheld,
-    refused_batches,
-    unfinished_batch_rows,
-)
-from ferryline.operators.error_rules import RuleBook
-from ferryline.operators.filters import union_all, where_given
-from ferryline.operators.ordering import best_rows
-from ferryline.operators.routing import names_known_columns
-from ferryline.operators.selection import with_contents
+from ferryline.operators.filters import where_given
+from ferryline.plans.copier import Copier
 from ferryline.plans.delta import Delta, ExtractRequest, Inputs
-from ferryline.plans.journal import Failure, RunJournal
-from ferryline.plans.run import Run, prepare_run
-from ferryline.schemas import COPY_STEPS, INT, ROOTS_STEP, SCHEMAS, SETUP_STEP, TEXT, schema_of
+from ferryline.plans.journal import RunJournal
+from ferryline.plans.run import prepare_run
 from ferryline.sources.warehouse import Warehouse
 
 ALL_TABLES, SINGLE_TABLE = "AllTables", "SingleTable"
 SCHEDULED_BATCH_SIZE = 500
 
-# The numbers under which error rules know a wrong column name and a failed set-up check.
-UNKNOWN_COLUMN, SETUP_CHECK = 207, 50000
-
-_MOVED = schema_of(table_name=TEXT, stream_id=TEXT, action=TEXT, distance=INT)
-
 logger = logging.getLogger(__name__)
 
 
@@ -66,13 +43,13 @@ def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()
     run = prepare_run(before, request)
     journal = RunJournal(warehouse, run, request.started_at or utc_now())
     journal.open()
-    copier = _Copier(warehouse, run, journal)
+    copier = Copier(warehouse, run, journal)
     copier.copy_all()
     run_id, status = run.request.run_id, journal.close()
     if journal.fatal_messages:
         raise ExtractFailed(run_id, "; ".join(journal.fatal_messages)) from copier.cause
     written = warehouse.snapshot().newer_than(before).read("target_blobs")
-    return RunResult(run_id, status, where_given(written, run_id=run_id), union_all(copier.moved))
+    return RunResult(run_id, status, where_given(written, run_id=run_id), copier.moved)
 
 
 def run_scheduled(
@@ -99,136 +76,3 @@ def run_scheduled(
     for step in sorted(control_rows(Delta(Inputs.of(warehouse.snapshot()), request).preview())):
         logger.info("%s step %d, after %s through %s: %d rows, %d bytes", *step)
     return None
-
-
-class _Copier:
-    """Copies a run's tables. In order of name, those after the first fatal error are not run."""
-
-    def __init__(self, warehouse: Warehouse, run: Run, journal: RunJournal):
-        self._warehouse, self._journal = warehouse, journal
-        self._run, self._request = run, run.request
-        self.moved = [local_frame(warehouse.spark, [], _MOVED)]
-        self.cause: Exception | None = None
-
-    @cached_property
-    def _rules(self) -> RuleBook:
-        return RuleBook(self._warehouse.read("error_rules"))
-
-    def copy_all(self) -> None:
-        sources = dict(control_rows(self._run.tables.select("table_name", "source_table")))
-        failures = self._classified(self._setup_failures())
-        if self._request.tolerate_misconfigured:
-            failures = [replace(failure, is_fatal=False) for failure in failures]
-        groups = defaultdict(list)
-        for name in self._survivors(sorted(sources), failures):
-            groups[sources[name] if self._request.by_source else None].append(name)
-
-        pending, fatal_at_setup = list(groups.values()), len(self._journal.fatal_messages)
-        while pending and len(self._journal.fatal_messages) == fatal_at_setup:
-            names, *pending = pending
-            try:
-                self._copy(names)
-            except Exception as error:
-                pending = self._retries(names, error) + pending
-            if pending:
-                self._journal.flush()
-
-    def _setup_failures(self) -> Iterable[Failure]:
-        checks = ("table_name", "target_database", has_target_name(), names_known_columns())
-        tables = control_rows(self._run.tables.select(*checks))
-        lines = control_rows(self._warehouse.read("tenant_units").dropna(subset="business_unit"))
-        unlisted = {table.target_database for table in tables} - {line.tenant for line in lines}
-        for tenant in sorted(unlisted):
-            logger.warning("%s lists no business units and receives nothing", tenant)
-        for name, tenant, well_named, columns_known in tables:
-            if not well_named:
-                yield Failure(name, SETUP_STEP, SETUP_CHECK, f"No three-part target for '{name}'.")
-            elif tenant in unlisted and self._request.tenant is not None:
-                # Among many tenants, one whose list has not come yet simply has no changes.
-                message = f"Unit list missing in {tenant} for '{name}'."
-                yield Failure(name, SETUP_STEP, SETUP_CHECK, message)
-            elif not columns_known:
-                yield Failure(name, ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")
-
-    def _classified(self, failures: Iterable[Failure]) -> list[Failure]:
-        rows = [asdict(failure) for failure in failures]
-        if not rows:
-            return []
-        errors = local_frame(self._warehouse.spark, rows, SCHEMAS["run_errors"])
-        return _as_failures(self._rules.classify(errors))
-
-    def _survivors(self, names: Sequence[str], failures: Sequence[Failure]) -> list[str]:
-        """Log failures up to the first fatal one, and return the sound tables that precede it."""
-        failed, sound = {failure.table_name: failure for failure in failures}, []
-        for name in names:
-            if name not in failed:
-                sound.append(name)
-                continue
-            self._journal.fail(failed[name])
-            if failed[name].is_fatal:
-                break
-        return sound
-
-    def _retries(self, names: list[str], error: Exception) -> list[list[str]]:
-        """Log why tables failed; or, if a rule may excuse one of them, halve them to find it."""
-        failure = Failure(None, SETUP_STEP, None, str(error).strip() or repr(error))
-        verdicts = [replace(failure, table_name=name) for name in names]
-        if isinstance(error, (PySparkException, Py4JJavaError)):
-            verdicts = self._classified(verdicts)
-        if all(verdict.is_fatal for verdict in verdicts):
-            self.cause = error
-        elif len(names) > 1:
-            return [names[: len(names) // 2], names[len(names) // 2 :]]
-        self._journal.fail(verdicts[0] if len(names) == 1 else failure)
-        return []
-
-    def _copy(self, names: list[str]) -> None:
-        journal, began = self._journal, self._journal.now()
-        with self._warehouse.update() as draft:
-            tables = self._run.tables.where(F.col("table_name").isin(names))
-            delta = Delta(Inputs.of(draft.base), self._request, tables)
-            plan, refused = measure(delta.plan(self._run.finished_steps)), None
-            if self._request.constraints:
-                names, plan, refused = self._screen(delta, names, plan)
-            else:
-                plan = replace(plan, frame=plan.frame.withColumn("withheld", F.lit(False)))
-            accepted = plan.narrowed("*", where="NOT withheld")
-            delta.store(draft, accepted)
-            journal.queue_parents(draft, plan.frame)
-            counted = control_rows(plan.frame.groupBy("table_name", "step", "withheld").count())
-
-        counts = {(table, step, withheld): rows for table, step, withheld, rows in counted}
-        for table in names:
-            for step in COPY_STEPS:
-                stored, withheld = (counts.get((table, step, flag), 0) for flag in (False, True))
-                if withheld:
-                    reason = f"{withheld} rows were withheld, and wait for a later run."
-                    journal.end_step(table, step, stored, began, "FailedNonFatal", reason)
-                else:
-                    journal.end_step(table, step, stored, began)
-        if any(withheld for _, _, withheld in counts):
-            journal.add_batches(unfinished_batch_rows(plan.frame, refused), refused)
-        self.moved.append(accepted.frame.select(_MOVED.names))
-
-    def _screen(
-        self, delta: Delta, names: list[str], plan: Measured
-    ) -> tuple[list[str], Measured, DataFrame]:
-        """Check the batches. A fatal refusal fails its table; any other withholds its batch."""
-        request = self._request
-        rows = with_contents(plan, delta.blobs.drop("file_stream"), delta.tables)
-        rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
-        batched = checkpoint(assign_batches(rows, BATCH[:-1], request.batch_size))
-        refused = checkpoint(
-            refused_batches(batched, delta.inputs.target, request.constraints, self._rules)
-        )
-        fatal = best_rows(refused.where("is_fatal"), ["table_name"], F.struct(BATCH))
-        names = self._survivors(names, _as_failures(fatal))
-        kept = F.col("table_name").isin(names)
-        marked = mark_withheld(batched.where(kept), refused)
-        columns = [*plan.frame.columns, "step_number", "batch_number", "withheld"]
-        return names, measure(marked.select(columns)), refused.where(kept)
-
-
-def _as_failures(errors: DataFrame) -> list[Failure]:
-    columns = [column.name for column in fields(Failure)]
-    return [Failure(*row) for row in control_rows(errors.select(columns))]

@@ -14,6 +14,7 @@ from ferryline.operators.batches import continue_numbering, progress_rows
 from ferryline.operators.filters import given, union_all
 from ferryline.operators.ordering import number_rows
 from ferryline.operators.watermarks import advance
+from ferryline.plans.failures import Failure
 from ferryline.plans.run import Run
 from ferryline.schemas import (
     BATCH_KEY,
@@ -24,6 +25,8 @@ from ferryline.schemas import (
     LONG,
     PARENTS_STEP,
     SCHEMAS,
+    TABLE_BATCH,
+    TABLE_STEP,
     TEXT,
     TIME,
     TINY,
@@ -31,8 +34,6 @@ from ferryline.schemas import (
 )
 from ferryline.sources.warehouse import Draft, Warehouse
 
-TABLE_STEP = ["table_name", "step_number"]
-
 _STEP_ENDS = schema_of(
     table_name=TEXT,
     step_number=TINY,
@@ -45,20 +46,6 @@ _STEP_ENDS = schema_of(
 _FINISHES = schema_of(table_name=TEXT, window_end=TIME, run_id=TEXT, completed_at=TIME)
 
 
-@dataclass(frozen=True)
-class Failure:
-    """An error that keeps a table from being copied. Without a table, it hit several at once."""
-
-    table_name: str | None
-    step_number: int
-    error_number: int | None
-    error_message: str
-    is_fatal: bool = True
-    error_scope: str = "Table"
-    batch_number: int = 0
-    source_key: str | None = None
-
-
 @dataclass
 class _Notes:
     """What a journal has not stored yet."""
@@ -104,6 +91,7 @@ class RunJournal:
         """Note how a step ended and how many rows it stored, unless it was completed before."""
         if (table, step) in self._completed:
             return
+        rows += self._run.unlogged[table, step]
         values = (table, step, rows, ending, reason, began, self.now())
         self._notes.step_ends.append(dict(zip(_STEP_ENDS.names, values)))
         if ending == "Completed":
@@ -200,7 +188,7 @@ class RunJournal:
         numbered = (row | {"error_id": n} for n, row in enumerate(notes.failures, last_id + 1))
         frames = [local_frame(self._spark, numbered, SCHEMAS["run_errors"])]
         if notes.batch_errors:
-            errors = number_rows(union_all(notes.batch_errors), [], BATCH_KEY[1:], "place")
+            errors = number_rows(union_all(notes.batch_errors), [], TABLE_BATCH, "place")
             taken = last_id + len(notes.failures)
             frames.append(errors.withColumn("error_id", F.col("place") + taken))
         return union_all(frames).withColumn("run_id", F.lit(self._run_id))

@@ -1,12 +1,13 @@
 """Where a run starts from: afresh, or from what it logged before it was stopped."""
 
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.errors import NothingEnabled
-from ferryline.frames import pin
+from ferryline.frames import control_rows, pin
 from ferryline.functions.guids import new_guid
 from ferryline.functions.times import utc_now
 from ferryline.operators.configs import choose_tables
@@ -26,12 +27,14 @@ class Run:
         request: Its settings, with the id and the start time filled in.
         tables: The configs that it covers, with their windows.
         logged: How far each table and step had got; None unless the run is resumed.
+        unlogged: Per table and step, the rows that it stored but was stopped before logging.
     """
 
     header: dict
     request: ExtractRequest
     tables: DataFrame
     logged: DataFrame | None = None
+    unlogged: Counter[tuple[str, int]] = field(default_factory=Counter)
 
     @property
     def finished_steps(self) -> DataFrame | None:
@@ -95,4 +98,11 @@ def _resumed_run(snapshot: Snapshot, request: ExtractRequest, header: dict) -> R
         F.expr("min(window_start) AS window_start"), F.expr("max(window_end) AS window_end")
     )
     config = snapshot.read("table_config").join(windows, "table_name", "left")
-    return Run(header, request, tables_to_run(config, request), logged)
+    stored = where_given(snapshot.read("target_blobs"), run_id=request.run_id)
+    in_target = _per_step(stored.groupBy("table_name", "step").count())
+    in_log = _per_step(logged.select("table_name", "step_number", "rows_before"))
+    return Run(header, request, tables_to_run(config, request), logged, in_target - in_log)
+
+
+def _per_step(counts: DataFrame) -> Counter[tuple[str, int]]:
+    return Counter({(table, step): rows for table, step, rows in control_rows(counts)})

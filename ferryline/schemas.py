@@ -21,8 +21,10 @@ BLOB_KEY = ["table_name", "stream_id"]
 DELIVERY = ["run_id", "table_name"]
 DELIVERY_KEY = [*DELIVERY, "stream_id"]
 VERSION_KEY = [*BLOB_KEY, "modified_on"]
-STEP_KEY = ["run_id", "table_name", "step_number"]
-BATCH_KEY = [*STEP_KEY, "batch_number"]
+TABLE_STEP = ["table_name", "step_number"]
+TABLE_BATCH = [*TABLE_STEP, "batch_number"]
+STEP_KEY = ["run_id", *TABLE_STEP]
+BATCH_KEY = ["run_id", *TABLE_BATCH]
 TOMBSTONE_KEY = ["table_name", "blob_id", "deleted_on"]
 
 # Keys as joins and groupings take them. Spark sorts much faster if the first column is an id.

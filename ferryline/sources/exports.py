@@ -91,10 +91,8 @@ def write_export(
     jobs = [lambda: _tally(rows, "tenant"), lambda: writer.parquet(str(root), compression=codec)]
     totals, _ = side_by_side(spark, lambda job: job(), jobs)
 
-    owners = [{"tenant": tenant} for tenant in sorted({*tenants, *(key[0] for key in totals)})]
-    folders = local_frame(spark, owners, schema_of(tenant=TEXT)).select("*", folder_name("tenant"))
     manifest = []
-    for tenant, folder in control_rows(folders):
+    for tenant, folder in _folders(spark, {*tenants, *(owner for owner, _ in totals)}).items():
         for number in range(1, stripes + 1):
             label, figures = f"{tenant}_{name}_{number:02d}", totals.get((tenant, number), _NO_ROWS)
             manifest.append(Stripe(tenant, number, label, folder, attempt, *figures))
@@ -113,9 +111,15 @@ def _seal(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> None:
         files.publish_text(spark, f"{folder}/{MANIFEST}", lines)
 
 
+def is_exported(spark: SparkSession, root: str, name: str, tenant: str) -> bool:
+    """Whether a tenant has a finished export of that name."""
+    attempts = _attempts(root, name, _folders(spark, [tenant])[tenant])
+    return bool(files.glob(spark, f"{attempts}/{MANIFEST}"))
+
+
 def read_manifest(spark: SparkSession, root: str, name: str) -> list[Stripe]:
     """The stripes of every tenant's current export of that name."""
-    attempts = f"{files.literal(root)}/tenant_folder=*/export={files.literal(name)}.*"
+    attempts = _attempts(root, name, "*")
     newest = {path.rsplit("/", 2)[0]: path for path in files.glob(spark, f"{attempts}/{MANIFEST}")}
     unsealed = {path.rsplit("/", 1)[0] for path in files.glob(spark, attempts)} - set(newest)
     if unsealed or not newest:
@@ -157,6 +161,15 @@ def manifest_frame(spark: SparkSession, states: dict[Stripe, str]) -> DataFrame:
     return local_frame(spark, (asdict(line) | {"state": it} for line, it in states.items()), schema)
 
 
+def _attempts(root: str, name: str, tenant_folder: str) -> str:
+    return f"{files.literal(root)}/tenant_folder={tenant_folder}/export={files.literal(name)}.*"
+
+
+def _folders(spark: SparkSession, tenants: Collection[str]) -> dict[str, str]:
+    rows = local_frame(spark, ({"tenant": it} for it in sorted(tenants)), schema_of(tenant=TEXT))
+    return dict(control_rows(rows.select("tenant", folder_name("tenant"))))
+
+
 def _read(spark: SparkSession, root: str, stripes: Sequence[Stripe], **options: bool) -> DataFrame:
     if not stripes:
         return local_frame(spark, [], _STORED)

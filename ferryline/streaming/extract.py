@@ -23,6 +23,8 @@ def follow_changes(
     Each table's window opens where a batch run's would when the query starts, and never closes.
     The stream keeps its own position, so it leaves the watermarks and the run log alone.
     """
+    if request.constraints:
+        raise ValueError("a stream sees each change once, so it can't put batches off until later")
     tables = tables_to_run(warehouse.read("table_config"), request)
     tables = tables.withColumn("window_end", moment(datetime.max))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from ferryline.errors import MergeCheckFailed
+from ferryline.functions.paths import depth
 from ferryline.operators import versions
 from ferryline.plans import consumer
 from tests.support import (
@@ -71,6 +72,18 @@ def test_only_strictly_newer_versions_update(warehouse, either_size):
     assert sorted(warehouse.read("target_blobs").inputFiles()) == files
 
 
+def test_files_hold_one_tenant_and_have_parents_before_children(spark, tmp_path):
+    rows = [
+        staged(f"B{9 - levels}", 1, "/" + "1/" * levels, table=f"{tenant}.dbo.scans")
+        for levels in range(9, 0, -1)
+        for tenant in ("north", "south")
+    ]
+    warehouse = make_warehouse(spark, tmp_path, staged_blobs=rows)
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs"))
+    places = warehouse.read("target_blobs").select("_metadata.row_index", depth())
+    assert values(places) == sorted(2 * list(enumerate(range(1, 10))))
+
+
 def test_merge_that_loses_a_row_is_not_published(warehouse, monkeypatch):
     chosen_rows = versions.chosen_rows
     monkeypatch.setattr(versions, "chosen_rows", lambda *args: chosen_rows(*args).limit(2))

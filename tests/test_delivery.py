@@ -177,6 +177,8 @@ def test_an_update_reaches_the_consumer_with_the_next_shipment(spark, producer,
     full = replace(request, run_type="Full")
     delivery.receive(consumer, root, delivery.ship(producer, full, root))
     assert producer.read("target_blobs").isEmpty()
+    with pytest.raises(FileExistsError, match=NAME):
+        delivery.ship(producer, request, root)
 
     edited = blob("FILE", "/1/1/", file_stream=b"edited")
     with producer.update() as draft:

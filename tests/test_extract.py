@@ -277,6 +277,7 @@ def test_crash_between_rows_and_watermark_stores_nothing_twice(site, monkeypatch
     assert target_steps(warehouse) == STEPS | HELD
     assert watermarks(warehouse) == {TABLE: WINDOW_END}
     assert values(warehouse.read("runs"), "run_id", "status") == [("R", "Succeeded")]
+    assert sum(values(warehouse.read("run_steps"), "rows_processed")) == len(STEPS)
 
 
 def test_run_by_source_keeps_what_it_finished_before_a_crash(site):
