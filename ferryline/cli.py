@@ -83,7 +83,7 @@ _SELECTION = (
     _ONE_TABLE,
     _argument("--unit", "only this business unit's changes"),
     _argument("--started-at", "count windows from this time", type=datetime.fromisoformat),
-    _argument("--barred", "a blob never to copy; repeatable", action="append", default=[]),
+    _argument("--barred", "a blob to leave out; repeatable", action="append", default=[]),
     _switch("--all-ancestors", "back-fill every folder above a change"),
     _switch("--refresh", "replace held blobs by newer versions"),
 )
@@ -245,6 +245,16 @@ def switch_tenant(spark: SparkSession, args: Args) -> None:
     setup.switch_tenant(Warehouse(spark, args.warehouse), args.tenant, args.state == "on")
 
 
+@_command(
+    _WAREHOUSE,
+    _argument("blobs", "the blobs' ids", nargs="+"),
+    _switch("--lift", "take them off the list instead"),
+)
+def bar(spark: SparkSession, args: Args) -> None:
+    """Keep blobs out of all future extracts."""
+    setup.bar_blobs(Warehouse(spark, args.warehouse), args.blobs, barred=not args.lift)
+
+
 @_command(
     _WAREHOUSE,
     _argument("to", "the new watermark", type=datetime.fromisoformat),

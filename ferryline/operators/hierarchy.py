@@ -112,16 +112,17 @@ def load_order(staged: DataFrame) -> DataFrame:
 
 def orphans(rows: DataFrame, target: DataFrame, delivery: Sequence[str] = DELIVERY) -> DataFrame:
     """The rows whose parent is in neither their delivery nor their table, and how many share it."""
-    on = [PARENT, *delivery]
-    rows = checkpoint(rows.select("stream_id", PATH, *on).distinct())
-    children = rows.where(f"{PARENT} IS NOT NULL").drop(PATH)
+    table, in_table, in_delivery = ["table_name"], [PARENT, "table_name"], [PARENT, *delivery]
+    rows = checkpoint(rows.select("stream_id", PATH, *in_delivery).distinct())
+    not_held = parent_paths(rows, table).join(as_parents(target, table), in_table, "left_anti")
+    children = lookup(rows.drop(PATH), not_held, in_table, "left_semi")
     missing = (
-        children.groupBy(on)
+        children.groupBy(in_delivery)
         .agg(F.count("*").alias("siblings"))
-        .join(as_parents(rows, delivery).distinct(), on, "left_anti")
-        .join(as_parents(target, ["table_name"]), [PARENT, "table_name"], "left_anti")
+        .join(as_parents(rows, delivery).distinct(), in_delivery, "left_anti")
     )
-    return lookup(children, missing, on, "inner").select(*delivery, "stream_id", PARENT, "siblings")
+    found = lookup(children, missing, in_delivery, "inner")
+    return found.select(*delivery, "stream_id", PARENT, "siblings")
 
 
 def load_waves(staged: DataFrame, target: DataFrame) -> DataFrame:

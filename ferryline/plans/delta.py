@@ -15,6 +15,7 @@ from ferryline.operators.batches import DEFAULT_BATCH_SIZE
 from ferryline.operators.configs import choose_tables
 from ferryline.operators.constraints import Constraint
 from ferryline.operators.filters import exclude
+from ferryline.operators.joins import control_side
 from ferryline.operators.routing import window_changes
 from ferryline.operators.selection import (
     Steps,
@@ -44,7 +45,7 @@ class ExtractRequest:
         batch_size: Rows per batch in the log and under ``constraints``.
         run_id: The id to run under. If it is logged already, that run is resumed.
         started_at: The time that windows are counted from. None means now.
-        barred: Ids of blobs that are never copied, not even as parents.
+        barred: Ids of blobs not to copy even as parents, besides those the warehouse bars.
         steps: How each step picks its rows.
         lookback: How far back to read without a watermark.
         refresh: Also replace held blobs by newer versions, in tables that include updates.
@@ -85,10 +86,16 @@ class Inputs(NamedTuple):
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Inputs":
-        return cls(*map(snapshot.read, INPUT_TABLES))
+        """A warehouse's tables, without the blobs on its standing list of barred ones."""
+        inputs = cls(*map(snapshot.read, INPUT_TABLES))
+        if "barred_blobs" not in snapshot.tables:
+            return inputs
+        barred = control_side(snapshot.read("barred_blobs"))
+        return inputs._replace(blobs=inputs.blobs.join(barred, "stream_id", "left_anti"))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
+        """The tables in a folder, after checking their columns."""
         return cls(*read_tables(spark, folder, *INPUT_TABLES))
 
 

@@ -34,14 +34,14 @@ def fill_queue(warehouse: Warehouse, run_id: str, request: ExtractRequest) -> Da
 def drain_queue(warehouse: Warehouse) -> DataFrame:
     """Load the folders that any run left waiting, then mark their entries. Returns each outcome."""
     with warehouse.update() as draft:
-        queue, config, blobs, target = map(
-            draft.base.read, ("parent_queue", "table_config", "source_blobs", "target_blobs")
-        )
+        queue = draft.base.read("parent_queue")
+        config, _, _, blobs, target = Inputs.of(draft.base)
         outcomes = measure(waiting_folders(queue, config, blobs, target))
         wanted = outcomes.narrowed(*BLOB_KEY, where="outcome = 'loaded'")
         source = draft.base.read_around("source_blobs", wanted.narrowed("stream_id"))
         as_parent = {"step": F.lit(PARENTS_STEP), "modified_on": F.lit(None)}
         draft.append("target_blobs", with_contents(wanted, source, config).withColumns(as_parent))
+        # The entries are marked only once the folders are on disk.
         draft.written()
         waiting = ~F.col("processed")
         marked = queue.where(waiting).withColumn("processed", F.lit(True))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ferryline.functions.times import utc_now
 from ferryline.operators import (
     audits,
     configs,
@@ -17,6 +18,7 @@ from ferryline.operators import (
 )
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import where_given
+from ferryline.operators.windows import next_windows
 from ferryline.sources.warehouse import Warehouse
 
 _CONFIG, _UNITS, _RULES = "table_config", "tenant_units", "error_rules"
@@ -24,6 +26,15 @@ _BLOBS, _METADATA = "source_blobs", "blob_metadata"
 _TARGET, _STAGED = "target_blobs", "staged_blobs"
 _RUNS, _STEPS, _ERRORS, _QUEUE = "runs", "run_steps", "run_errors", "parent_queue"
 
+
+def _next_windows(config: DataFrame, metadata: DataFrame) -> DataFrame:
+    return next_windows(configs.choose_tables(config), metadata, utc_now())
+
+
+def _name_conflicts(target: DataFrame, staged: DataFrame) -> DataFrame:
+    return versions.name_clashes(versions.merged_names(target, staged))
+
+
 # Each report's operator, and the tables that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "recent-runs": (run_logs.newest_runs, [_RUNS]),
@@ -40,6 +51,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "rule-coverage": (RuleBook.coverage, [_RULES, _ERRORS]),
     "unmatched-errors": (RuleBook.unmatched_patterns, [_RULES, _ERRORS]),
     "watermarks": (watermarks.list_watermarks, [_CONFIG, _RUNS]),
+    "next-windows": (_next_windows, [_CONFIG, _METADATA]),
     "config-checks": (configs.validate_configs, [_CONFIG, _UNITS, _BLOBS, _METADATA]),
     "database-roles": (configs.database_roles, [_CONFIG]),
     "unrouted-units": (units.unlisted_units, [_METADATA, _UNITS]),
@@ -51,6 +63,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "folder-paths": (hierarchy.readable_paths, [_BLOBS]),
     "folder-totals": (hierarchy.folder_totals, [_BLOBS]),
     "orphans": (hierarchy.orphans, [_STAGED, _TARGET]),
+    "name-conflicts": (_name_conflicts, [_TARGET, _STAGED]),
+    "load-order": (hierarchy.load_order, [_STAGED]),
     "load-waves": (hierarchy.load_waves, [_STAGED, _TARGET]),
     "reconcile": (versions.reconcile, [_TARGET, _STAGED]),
     "version-history": (versions.version_history, [_STAGED]),

@@ -97,6 +97,15 @@ def switch_tenant(warehouse: Warehouse, tenant: str, on: bool) -> None:
         draft.replace("table_config", config.withColumn("tenant_extract", flag))
 
 
+def bar_blobs(warehouse: Warehouse, stream_ids: Sequence[str], barred: bool = True) -> None:
+    """Put blobs on the list of those that no job copies, or take them off it."""
+    rows = ({"stream_id": stream_id} for stream_id in {it.upper() for it in stream_ids})
+    named = local_frame(warehouse.spark, rows, SCHEMAS["barred_blobs"])
+    with warehouse.update() as draft:
+        others = draft.base.read("barred_blobs").join(named, "stream_id", "left_anti")
+        draft.replace("barred_blobs", others.union(named) if barred else others)
+
+
 def import_units(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Make the accepted lines their tenants' lists, and keep the others with the reason.
 

@@ -190,6 +190,7 @@ SCHEMAS = {
         error_scope=TEXT,
         notes=TEXT,
     ),
+    "barred_blobs": schema_of(stream_id=TEXT),
     "rejected_units": schema_of(**_UNIT_LINE, verdict=TEXT),
     "clean_metadata": schema_of(**_METADATA),
     "quarantined_metadata": schema_of(**_METADATA, verdict=TEXT),
@@ -220,7 +221,7 @@ SCHEMAS = {
 OPTIONAL_COLUMNS = {"target_blobs": set(_PROVENANCE), "runs": set(_RUN_SCOPE)}
 
 # Hand-kept settings, stored as one file each.
-CONTROL_TABLES = {"table_config", "tenant_units", "error_rules"}
+CONTROL_TABLES = {"table_config", "tenant_units", "error_rules", "barred_blobs"}
 
 # Tables of tenants' blobs, in which no file mixes two tenants.
 TENANT_TABLES = {"target_blobs", "staged_blobs", "blob_versions"}

@@ -87,7 +87,9 @@ def test_from_set_up_to_the_consumer(spark, run, site, tmp_path):
 def test_upkeep(spark, run, site, units, tmp_path):
     run("init", site, status=1)
     run("seed-rules", site)
-    run("stream-extract", site, tmp_path / "store", "--started-at", RUN_START, "--barred", "FOLDER")
+    run("bar", site, "folder", "another")
+    run("stream-extract", site, tmp_path / "store", "--started-at", RUN_START, "--barred", "third")
+    run("bar", site, "Folder", "--lift")
     run("switch-tenant", site, "north", "off")
     run("extract", site, status=1)
     run("onboard", site, "east", units, "--template", "north", "--started-at", RUN_START)

@@ -32,6 +32,7 @@ from tests.support import (
     staged,
     unit_lines,
     values,
+    write_rows,
 )
 
 NAME = "20240120_1200_FULL"
@@ -137,6 +138,19 @@ def test_export_checks_its_arguments_and_takes_an_empty_tenant(spark, consumer,
     assert delivery.restore_export(consumer, root, NAME).isEmpty()
 
 
+def test_one_changed_byte_changes_one_checksum(spark, tmp_path):
+    rows = [held("EMPTY", file_stream=b""), held("NULL", file_stream=None, name=None)]
+    manifests = []
+    for content in (b"abc", b"abd"):
+        folder = tmp_path / content.decode()
+        write_rows(folder, "target_blobs", [*rows, held("FILE", file_stream=content)])
+        manifests.append(values(striped_export(spark, str(folder))))
+    first, second = manifests
+    assert [line[:-1] for line in first] == [line[:-1] for line in second]
+    assert [line[3:5] for line in first] == [(3, 3)] * 4
+    assert len(set(first) - set(second)) == 1
+
+
 def test_manifest_of_the_sample_tables_adds_up(spark, sample_tables):
     manifest = striped_export(spark, str(sample_tables))
     totals = "SELECT tenant, count(*), sum(octet_length(coalesce(file_stream, '')))"

@@ -16,6 +16,7 @@ from ferryline.plans.delta import Delta, Inputs
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.maintenance import catch_up_watermarks
 from ferryline.plans.parents import drain_queue, fill_queue
+from ferryline.queries.extracts import extract_batch_error_recovery
 from ferryline.schemas import BATCH_KEY, BLOB_KEY, FILE_COLUMNS
 from tests.support import (
     INSIDE,
@@ -434,6 +435,15 @@ def test_refused_batches_are_skipped_and_come_with_a_resume(site, either_size):
     assert step_log(warehouse, 3)[0] == (0, "Completed", 0, 7)
 
 
+def test_recovery_query_stores_every_row_by_the_second_attempt(spark, site, tmp_path):
+    rows = [blob("ROOT"), blob("ORPHAN", "/99/1/", name=None), blob("BESIDE", "/ROOT/1/")]
+    changes = [change(row["stream_id"]) for row in rows]
+    site(source_blobs=rows, blob_metadata=changes * 2, error_rules=[rule(1, False)])
+    found = extract_batch_error_recovery(spark, str(tmp_path / "given"))
+    attempts = mapping(found, "stream_id", "attempt", "error_number")
+    assert attempts == {"ROOT": (1, None), "BESIDE": (2, None), "ORPHAN": (2, 547)}
+
+
 def test_fatal_refusal_stores_nothing_of_its_table_or_later_ones(site):
     warehouse = site(
         table_config=[config(name) for name in NORTH[:3]],

@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 from ferryline.operators import sizing
 from ferryline.queries.sizing import approx_capture_lag, approx_delta_size, approx_payload_sizes
-from tests.support import INSIDE, blob, change, frame, hour, log_row, run_sql, unit_lines, values
+from tests.support import (
+    INSIDE,
+    blob,
+    change,
+    frame,
+    hour,
+    log_row,
+    run_sql,
+    unit_lines,
+    values,
+    write_rows,
+)
 
 
 def assert_quantiles(estimates, ordered):
@@ -18,24 +29,25 @@ def assert_quantiles(estimates, ordered):
         assert any(abs(rank - percent * len(ordered) / 100) <= slack for rank in ranks)
 
 
-def test_sizes_count_empty_contents_but_not_absent_ones(spark):
+def test_sizes_count_empty_contents_but_not_absent_ones(spark, tmp_path):
     contents = [None, b"", b"", *(b"x" * size for size in range(1, 99))]
-    blobs = frame(spark, "source_blobs", [blob("B", file_stream=content) for content in contents])
-    assert values(sizing.payload_sizes(blobs)) == [("scans", 100, 4851, 98, 48, 88, 97)]
+    write_rows(tmp_path, "source_blobs", [blob("B", file_stream=content) for content in contents])
+    assert values(approx_payload_sizes(spark, tmp_path)) == [("scans", 100, 4851, 98, 48, 88, 97)]
 
 
-def test_lag_is_taken_down_to_whole_seconds(spark):
+def test_lag_is_taken_down_to_whole_seconds(spark, tmp_path):
     lags = [-0.5, -0.5, 14400.999999, 14401]
     rows = [change("B", captured_at=INSIDE + timedelta(seconds=lag)) for lag in lags]
-    metadata = frame(spark, "blob_metadata", [*rows, change("B", at=None)])
-    assert values(sizing.capture_lag(metadata)) == [("meta_scans", 4, 1, -1, 14401, 14401)]
+    write_rows(tmp_path, "blob_metadata", [*rows, change("B", at=None)])
+    assert values(approx_capture_lag(spark, tmp_path)) == [("meta_scans", 4, 1, -1, 14401, 14401)]
 
 
-def test_weeks_start_on_monday_and_records_ignore_case(spark):
+def test_weeks_start_on_monday_and_records_ignore_case(spark, tmp_path):
     rows = [change("a"), change("A", "u1", hour(167.9)), change("A", at=hour(-0.1))]
     rows += [change("A", metadata_table="other"), change("A", None), change("A", at=None)]
-    units = frame(spark, "tenant_units", unit_lines(north=["U1", "u1", None]))
-    assert values(sizing.weekly_changes(frame(spark, "blob_metadata", rows), units)) == [
+    write_rows(tmp_path, "blob_metadata", rows)
+    write_rows(tmp_path, "tenant_units", unit_lines(north=["U1", "u1", None]))
+    assert values(approx_delta_size(spark, tmp_path)) == [
         ("north", hour(-168).date(), 1, 1),
         ("north", INSIDE.date(), 3, 2),
     ]
