@@ -77,7 +77,10 @@ _STRIPES = _argument("--stripes", "stripes per tenant", type=int, default=DEFAUL
 _TEMPLATE = _argument("--template", "the tenant whose configs are copied", required=True)
 _APPLY = _switch("--apply", "make the change instead of only showing it")
 _INBOX = _argument("inbox", "the folder in which new files arrive, under <table>.parquet/")
-_INTERVAL = _argument("--interval", 'keep running, looking this often, such as "5 minutes"')
+_PACE = (
+    _argument("--interval", 'keep running, looking this often, such as "5 minutes"'),
+    _argument("--files-per-batch", "work off a backlog in portions of this size", type=int),
+)
 _FULL = _switch("--full", "ignore the watermarks")
 _SELECTION = (
     _ONE_TABLE,
@@ -317,19 +320,19 @@ def unused_files(spark: SparkSession, args: Args) -> str:
     return "\n".join(path for name in SCHEMAS for path in warehouse.unused_files(name))
 
 
-@_command(_WAREHOUSE, _INBOX, _INTERVAL, _ONE_TENANT, _FULL, *_SELECTION)
+@_command(_WAREHOUSE, _INBOX, *_PACE, _ONE_TENANT, _FULL, *_SELECTION)
 def stream_extract(spark: SparkSession, args: Args) -> None:
     """Extract from metadata changes as they arrive."""
     warehouse = Warehouse(spark, args.warehouse)
-    changes = stream_table(spark, args.inbox, "blob_metadata")
+    changes = stream_table(spark, args.inbox, "blob_metadata", args.files_per_batch)
     follow_changes(warehouse, changes, _request(args), args.interval).awaitTermination()
 
 
-@_command(_WAREHOUSE, _argument("stream", "what to follow", choices=STREAMS), _INBOX, _INTERVAL)
+@_command(_WAREHOUSE, _argument("stream", "what to follow", choices=STREAMS), _INBOX, *_PACE)
 def follow(spark: SparkSession, args: Args) -> None:
     """Keep a table up to date from arriving deltas, tombstones or log rows."""
     start, table = STREAMS[args.stream]
-    arrivals = stream_table(spark, args.inbox, table)
+    arrivals = stream_table(spark, args.inbox, table, args.files_per_batch)
     start(Warehouse(spark, args.warehouse), arrivals, args.interval).awaitTermination()
 
 

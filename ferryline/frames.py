@@ -35,6 +35,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor can be sent a copy."""
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
     def packed(self) -> DataFrame:

@@ -6,10 +6,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows
+from ferryline.frames import control_rows, pin
 from ferryline.functions.text import like, message_template
 from ferryline.operators.merges import upsert
-from ferryline.operators.ordering import accumulate, max_before, sum_before
 from ferryline.schemas import COPY_STEPS, SETUP_STEP
 
 # A rule's conditions, in order of weight: naming one outweighs naming all that follow it.
@@ -87,6 +86,7 @@ class RuleBook:
         return errors.select("*", F.posexplode(passed).alias("place", "rule_id"))
 
     def _all(self, column: str, kind: str) -> Column:
+        """One column of all rules as an array, in their order of precedence."""
         return F.lit([rule[column] for rule in self._rules]).cast(f"array<{kind}>")
 
 
@@ -120,7 +120,7 @@ def merge_rules(rules: DataFrame, incoming: DataFrame) -> DataFrame:
     ]
     stored = rules.withColumn("position", F.lit(None).cast("int"))
     merged = upsert(stored, incoming, same_conditions, ["is_fatal", "error_scope", "notes"])
-    added = F.expr("if(action = 'insert', 1, 0)")
-    counted = accumulate(merged, [], ["position"], top=max_before("rule_id"), new=sum_before(added))
-    numbered = counted.withColumn("rule_id", F.expr("coalesce(rule_id, zeroifnull(top) + new + 1)"))
+    next_id = """zeroifnull(max(rule_id) OVER ())
+                 + count_if(action = 'insert') OVER (ORDER BY position)"""
+    numbered = pin(merged).withColumn("rule_id", F.expr(f"coalesce(rule_id, {next_id})"))
     return numbered.select(*rules.columns, "action")

@@ -5,12 +5,13 @@ exact way of doing without.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.errors import ControlTableTooLarge
-from ferryline.frames import Measured, is_huge, measure, pin
+from ferryline.frames import Measured, control_rows, is_huge, local_frame, measure, pin
 
 # A Bloom filter has a 64-bit word for every four keys, but never more words than this.
 MAX_FILTER_WORDS = 1 << 22
@@ -27,10 +28,12 @@ CENSUS_SHARE = 0.01
 
 def control_side(settings: DataFrame) -> DataFrame:
     """The distinct rows of a control table, ready to be joined to data without shuffling that."""
-    try:
-        return F.broadcast(pin(settings.coalesce(1).distinct()))
-    except ControlTableTooLarge:
-        return settings.distinct()
+    # Repeats are dropped here if the rows fit as they are, which saves a shuffle.
+    for rows in (settings, settings.distinct()):
+        with suppress(ControlTableTooLarge):
+            distinct = {repr(row): row.asDict() for row in control_rows(rows)}
+            return F.broadcast(local_frame(rows.sparkSession, distinct.values(), rows.schema))
+    return settings.distinct()
 
 
 def fetch(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
@@ -87,16 +90,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     on, side = list(on), measure(table)
     if side.fits_broadcast:
         return rows.join(F.broadcast(side.frame), on, how)
-    hottest = (
-        rows.select(on)
-        .sample(CENSUS_SHARE, seed=0)
-        .groupBy(on)
-        .agg(F.expr(f"CAST(ceil(count(*) / {ROWS_PER_SALT * CENSUS_SHARE}) AS BIGINT) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    hot = F.broadcast(pin(hottest))
+    hot = F.broadcast(_hot_keys(rows, on))
+    # Rows without a key match nothing, so they can take any salt.
     spread = f"xxhash64({', '.join(rows.columns)})"
     keyless = " OR ".join(f"{column} IS NULL" for column in on)
     salt = F.expr(f"if({keyless}, {spread}, pmod({spread}, coalesce(_salts, 1)))")
@@ -106,7 +101,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The keys that have too many rows for one task, and into how many ``_salts`` to split each."""
+    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * CENSUS_SHARE)).alias("_salts")
+    counted = rows.select(on).sample(CENSUS_SHARE, seed=0).groupBy(on).agg(salts)
+    return pin(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+
+
 def _null_safe(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The keys under other column names, and the condition that joins rows to them."""
     named = keys.toDF(*(f"_key_{column}" for column in keys.columns))
     return named, F.expr(" AND ".join(f"{column} <=> _key_{column}" for column in keys.columns))
 

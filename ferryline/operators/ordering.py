@@ -23,6 +23,7 @@ class Fold:
     direction: Callable[[str], Column] = F.asc
 
     def frame(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The rows of a group on this fold's side of the current one, which is left out."""
         ordered = Window.partitionBy(*group).orderBy(*map(self.direction, order))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 

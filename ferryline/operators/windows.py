@@ -28,6 +28,7 @@ class Lookback:
 
 
 def check_run_type(run_type: str) -> None:
+    """Refuse an unknown type, which would otherwise run for real as a Delta."""
     if run_type not in (DELTA, FULL):
         raise ValueError(f"run type must be {DELTA} or {FULL}, not {run_type!r}")
 

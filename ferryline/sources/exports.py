@@ -51,9 +51,11 @@ class Stripe:
     checksum: str
 
     def export_folder(self, root: str) -> str:
+        """Where the tenant's manifest and all its stripes lie."""
         return f"{root}/tenant_folder={self.tenant_folder}/export={self.attempt}"
 
     def folder(self, root: str) -> str:
+        """Where this stripe's files lie."""
         return f"{self.export_folder(root)}/stripe={self.stripe}"
 
 

@@ -35,6 +35,7 @@ def literal(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -46,6 +47,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

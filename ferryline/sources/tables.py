@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.errors import SchemaMismatch
@@ -17,9 +18,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Fail on a missing or mistyped column, which Spark would read as null or trip over later."""
+    """Fail on a missing or mistyped column, which Spark would read as null or trip over later.
+
+    One file stands for all in a folder, and a folder that has none yet passes.
+    """
     reader = spark.read.option("recursiveFileLookup", "true")
-    stored = reader.parquet(files.literal(path)).dtypes
+    try:
+        stored = reader.parquet(files.literal(path)).dtypes
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
     # Times that were stored with a zone are read as UTC.
     found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
     faults = []

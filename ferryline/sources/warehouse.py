@@ -62,6 +62,7 @@ class Snapshot:
         if not self.tables.get(name):
             return []
         chosen = choose(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
+        # These are some of the file names that this process already holds for planning the scan.
         return sorted(files.from_uri(uri) for (uri,) in chosen.select("_file").distinct().collect())
 
     def paths_without(self, name: str, dropped: Sequence[str]) -> list[str]:

@@ -175,3 +175,24 @@ def test_progress_follows_the_log(spark, tmp_path, feed):
         ("B", "Failed", 0, 1),
         ("C", "InProgress", 0, 0),
     ]
+
+
+def test_stream_with_an_interval_keeps_taking_arrivals(spark, tmp_path):
+    warehouse, inbox = make_warehouse(spark, tmp_path), tmp_path / "inbox"
+    write_rows(inbox, "staged_blobs", [version("FIRST", 1, 1)])
+    query = follow_versions(warehouse, stream_table(spark, inbox, "staged_blobs"), "1 second")
+    try:
+        query.processAllAvailable()
+        arrival = write_rows(tmp_path / "outside", "staged_blobs", [version("SECOND", 2, 1)])
+        os.link(arrival, inbox / "staged_blobs.parquet" / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.read("blob_versions"), "stream_id") == ["FIRST", "SECOND"]
+
+
+def test_stream_can_start_on_an_empty_inbox(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path)
+    (tmp_path / "staged_blobs.parquet").mkdir()
+    follow_deltas(warehouse, stream_table(spark, tmp_path, "staged_blobs")).awaitTermination()
+    assert warehouse.snapshot().version == 0
