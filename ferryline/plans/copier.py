@@ -47,6 +47,7 @@ class Copier:
     def __init__(self, warehouse: Warehouse, run: Run, journal: RunJournal):
         self._warehouse, self._journal = warehouse, journal
         self._run, self._request = run, run.request
+        self._configs = {row.table_name: row.asDict() for row in control_rows(run.tables)}
         self.moved = local_frame(warehouse.spark, [], _MOVED)
         self.cause: Exception | None = None
 
@@ -77,10 +78,10 @@ class Copier:
         failures = self._classified(list(check_setup(tables, units, units_required=named_tenant)))
         if self._request.tolerate_misconfigured:
             failures = [replace(failure, is_fatal=False) for failure in failures]
-        sources = dict(control_rows(tables.select("table_name", "source_table")))
         groups = defaultdict(list)
-        for name in self._survivors(sorted(sources), failures):
-            groups[sources[name] if self._request.by_source else None].append(name)
+        for name in self._survivors(sorted(self._configs), failures):
+            source = self._configs[name]["source_table"]
+            groups[source if self._request.by_source else None].append(name)
         return list(groups.values())
 
     def _survivors(self, names: Sequence[str], failures: Sequence[Failure]) -> list[str]:
@@ -111,8 +112,9 @@ class Copier:
     def _copy(self, names: list[str]) -> None:
         """Publish some tables' rows and parents. The journal hears of them only after that."""
         began = self._journal.now()
+        configs = (self._configs[name] for name in names)
+        tables = local_frame(self._warehouse.spark, configs, self._run.tables.schema)
         with self._warehouse.update() as draft:
-            tables = self._run.tables.where(F.col("table_name").isin(names))
             delta = Delta(Inputs.of(draft.base), self._request, tables)
             screened = self._screen(delta, names, measure(delta.plan(self._run.finished_steps)))
             accepted = screened.plan.narrowed("*", where="NOT withheld")

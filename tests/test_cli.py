@@ -110,6 +110,18 @@ def test_upkeep(spark, run, site, units, tmp_path):
         run(command, site)
 
 
+def test_replay_and_ingest(spark, run, site, tmp_path):
+    exports, consumer = tmp_path / "exports", tmp_path / "consumer"
+    run("replay", site, "north", exports, "2024-01-01", "--started-at", RUN_START)
+    run("init", consumer)
+    assert "|insert|2 " in run("receive", consumer, exports, "20240120_1200_FULL")
+    # Damaged on purpose.
+    next(exports.rglob("part-*.parquet")).write_bytes(b"not Parquet")
+    run("verify", exports, "20240120_1200_FULL", status=1)
+    assert run("extract", site, "--run-id", "again", "--require", "name-free") == "AGAIN Succeeded"
+    assert run("ingest", consumer, tmp_path / "store", "copies") == "4 blobs"
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_an_empty_warehouse(spark, tmp_path, name):
     assert build_report(make_warehouse(spark, tmp_path), name, "R").collect() == []

@@ -211,6 +211,12 @@ def test_nothing_is_cleared_if_the_export_fails(producer, tmp_path):
     assert values(producer.read("target_blobs"), "stream_id") == ["FILE", "FOLDER"]
 
 
+def test_shipping_never_means_all_tenants(producer, tmp_path):
+    with pytest.raises(ValueError, match="needs a tenant"):
+        delivery.ship(producer, ExtractRequest(), str(tmp_path))
+    assert producer.snapshot().version == 0
+
+
 def test_replay_sends_a_missed_period_to_one_tenant(spark, producer, tmp_path):
     root, request = str(tmp_path / "out"), ExtractRequest(tenant="north", started_at=RUN_START)
     delivery.replay(producer, request, datetime(2024, 1, 1), root)

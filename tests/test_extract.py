@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline import ExtractRequest, run_extract, run_scheduled
+from ferryline import ExtractRequest, frames, run_extract, run_scheduled
 from ferryline.errors import ExtractFailed, NothingEnabled
 from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT, Constraint
 from ferryline.operators.selection import Steps, all_ancestors, eligible_children
@@ -39,6 +39,7 @@ from tests.support import (
     rule,
     unit_lines,
     values,
+    write_rows,
 )
 
 # Each blob's id, path, unit and change time, and the step that should copy it.
@@ -153,6 +154,14 @@ def test_rows_are_stored_in_step_order(site):
     assert steps == sorted(STEPS.values())
 
 
+def test_few_rows_from_many_source_files_are_stored_together(site, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "HUGE_TABLE_BYTES", 0)
+    for name, path, *_ in TREE:
+        write_rows(tmp_path / "given", "source_blobs", [blob(name, path)])
+    stored = run_extract(site(source_blobs=[]), REQUEST).stored
+    assert (mapping(stored, "stream_id", "step"), len(stored.inputFiles())) == (STEPS, 1)
+
+
 def test_full_run_after_delta_adds_only_older_changes(site):
     warehouse = site()
     run_extract(warehouse, REQUEST)

@@ -80,6 +80,12 @@ def test_folder_totals(spark, forest, either_size):
     assert values(hierarchy.folder_totals(frame(spark, "source_blobs", forest))) == sorted(expected)
 
 
+def test_an_unbroken_chain_is_followed_to_any_depth(spark):
+    chain = [blob(f"L{level}", "/" + "1/" * level, is_directory=True) for level in range(1, 201)]
+    totals = hierarchy.folder_totals(frame(spark, "source_blobs", chain))
+    assert values(totals, "folder_count", "levels_below") == [(n, n) for n in range(200)]
+
+
 def test_a_blob_at_the_bare_slash_can_be_a_parent(spark):
     rows = [blob("TOP", "/", name=None), blob("A", "/1/", parent_path_locator="/")]
     paths = hierarchy.readable_paths(frame(spark, "source_blobs", [*rows, blob("B", "/1/2/")]))

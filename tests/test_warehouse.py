@@ -9,6 +9,7 @@ from ferryline.errors import ConcurrentUpdate, FerrylineError
 from ferryline.frames import measure
 from ferryline.plans.maintenance import compact
 from ferryline.schemas import BLOB_KEY, SCHEMAS
+from ferryline.sources import files
 from ferryline.sources.warehouse import Warehouse
 from tests.support import frame, header, held, make_warehouse, rule, values, write_rows
 
@@ -100,6 +101,24 @@ def test_second_writer_of_a_table_is_refused_but_other_tables_are_free(spark, wa
     assert values(warehouse.read("error_rules"), "rule_id") == [1]
 
 
+def test_losing_the_race_for_a_version_number_takes_the_next(spark, warehouse, monkeypatch):
+    publish_text = files.publish_text
+
+    def be_overtaken(*arguments):
+        monkeypatch.setattr(files, "publish_text", publish_text)
+        with Warehouse(spark, warehouse.root).update() as faster:
+            faster.replace("error_rules", frame(spark, "error_rules", [rule(1, True)]))
+        publish_text(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", be_overtaken)
+    with warehouse.update() as draft:
+        draft.append("runs", frame(spark, "runs", [header("R2")]))
+        with pytest.raises(ValueError, match="changed twice"):
+            draft.replace("runs", frame(spark, "runs", []))
+    assert warehouse.snapshot().version == 2
+    assert [warehouse.read(name).count() for name in ("runs", "error_rules")] == [2, 1]
+
+
 def test_compacting_keeps_the_rows_and_frees_the_old_files(spark, warehouse):
     for stream_id in "GH":
         with warehouse.update() as draft:
