@@ -26,7 +26,7 @@ from ferryline.functions.text import folder_name
 from ferryline.schemas import INT, LONG, SCHEMAS, TEXT, schema_of
 from ferryline.session import side_by_side
 from ferryline.sources import files
-from ferryline.sources.tables import conform
+from ferryline.sources.tables import BLOB_WRITE_OPTIONS, conform
 
 DEFAULT_STRIPES = 4
 INTACT, MISSING, CORRUPT = "intact", "missing", "corrupt"
@@ -88,9 +88,9 @@ def write_export(
             "stripe": F.expr(f"CAST(pmod(xxhash64(table_name, stream_id), {stripes}) + 1 AS INT)"),
         }
     )
-    writer = rows.write.mode("append").partitionBy("tenant_folder", "export", "stripe")
-    codec = "zstd" if compress else "none"
-    jobs = [lambda: _tally(rows, "tenant"), lambda: writer.parquet(str(root), compression=codec)]
+    writer = rows.write.options(compression="zstd" if compress else "none", **BLOB_WRITE_OPTIONS)
+    writer = writer.mode("append").partitionBy("tenant_folder", "export", "stripe")
+    jobs = [lambda: _tally(rows, "tenant"), lambda: writer.parquet(str(root))]
     totals, _ = side_by_side(spark, lambda job: job(), jobs)
 
     manifest = []

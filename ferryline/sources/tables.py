@@ -11,6 +11,13 @@ from ferryline.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from ferryline.session import side_by_side
 from ferryline.sources import files
 
+# Parquet looks at the size of what it has buffered only every 100 to 10,000 rows, by which time
+# large contents have run a task out of memory.
+BLOB_WRITE_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps one of them, as a file or as a folder of files."""

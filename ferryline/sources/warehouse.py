@@ -25,7 +25,7 @@ from ferryline.operators.joins import having_keys, without_keys
 from ferryline.schemas import CONTROL_TABLES, SCHEMAS, TENANT_TABLES
 from ferryline.session import side_by_side
 from ferryline.sources import files
-from ferryline.sources.tables import check_schema, conform, scan, table_path
+from ferryline.sources.tables import BLOB_WRITE_OPTIONS, check_schema, conform, scan, table_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -156,7 +156,8 @@ class Draft:
         if name in TENANT_TABLES:
             rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
             rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")
-            rows.drop("depth").write.partitionBy("tenant_folder").parquet(folder)
+            writer = rows.drop("depth").write.options(**BLOB_WRITE_OPTIONS)
+            writer.partitionBy("tenant_folder").parquet(folder)
         else:
             (rows.coalesce(1) if name in CONTROL_TABLES else rows).write.parquet(folder)
         return folder

@@ -1,7 +1,9 @@
 """Publishing changes together, and touching no more files than needed."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,19 @@ def test_losing_the_race_for_a_version_number_takes_the_next(spark, warehouse, m
     assert [warehouse.read(name).count() for name in ("runs", "error_rules")] == [2, 1]
 
 
+def test_large_contents_are_not_buffered_a_hundred_at_a_time(spark, tmp_path):
+    rows = [held(f"B{number}", file_stream=os.urandom(300_000)) for number in range(30)]
+    warehouse = make_warehouse(spark, tmp_path, target_blobs=rows)
+    spark.conf.set("parquet.block.size", str(1 << 20))
+    try:
+        with warehouse.update() as draft:
+            draft.replace("target_blobs", draft.base.read("target_blobs").coalesce(1))
+    finally:
+        spark.conf.unset("parquet.block.size")
+    (file,) = (tmp_path / "warehouse").rglob("part-*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 4
+
+
 def test_compacting_keeps_the_rows_and_frees_the_old_files(spark, warehouse):
     for stream_id in "GH":
         with warehouse.update() as draft:
