@@ -15,8 +15,8 @@ from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT
 from ferryline.operators.selection import Steps, all_ancestors
 from ferryline.operators.windows import DELTA, FULL
 from ferryline.plans import consumer, delivery, intake, maintenance, parents, setup
-from ferryline.plans.delta import Delta, ExtractRequest, Inputs
-from ferryline.plans.extract import run_extract
+from ferryline.plans.delta import ExtractRequest
+from ferryline.plans.extract import preview_extract, run_extract
 from ferryline.plans.reports import REPORTS, build_report
 from ferryline.schemas import SCHEMAS
 from ferryline.session import build_session
@@ -122,7 +122,7 @@ def extract(spark: SparkSession, args: Args) -> DataFrame | str:
     """Copy changed blobs and their folders into the tenants' tables."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.dry_run:
-        return Delta(Inputs.of(warehouse.snapshot()), _request(args)).preview()
+        return preview_extract(warehouse, _request(args))
     result = run_extract(warehouse, _request(args))
     return f"{result.run_id} {result.status}"
 

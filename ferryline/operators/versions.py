@@ -41,7 +41,10 @@ def first_arrivals(staged: DataFrame, key: Sequence[str] = BY_BLOB) -> DataFrame
 
 
 def collapse_deltas(staged: DataFrame) -> DataFrame:
-    """The newest row of each blob, and the number of ``deliveries`` that carried the blob."""
+    """The newest row of each blob, and the number of ``deliveries`` that carried the blob.
+
+    All given columns are shuffled, so leave the contents out and get them with ``chosen_rows``.
+    """
     return newest(staged.distinct(), F.count("*").alias("deliveries"))
 
 

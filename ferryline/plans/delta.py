@@ -149,10 +149,16 @@ class Delta:
         )
         return steps.join(counted, ["table_name", "step"], "left").fillna(0)
 
-    def preview(self) -> DataFrame:
-        """A dry run: each step's window, and the rows and bytes that it would move."""
-        sizes = self.blobs.select("stream_id", "source_table", size_bytes())
-        rows = with_contents(measure(self.plan().select(*BLOB_KEY, "step")), sizes, self.tables)
+    def preview(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """A dry run: each step's window, and the rows and bytes that it would move.
+
+        Given the inputs' snapshot, it measures contents only in the files that have some to move.
+        """
+        plan, source = measure(self.plan().select(*BLOB_KEY, "step")), self.inputs.blobs
+        if snapshot is not None:
+            source = snapshot.read_around("source_blobs", plan.narrowed("stream_id"))
+        sizes = self._in_reach(source).select("stream_id", "source_table", size_bytes())
+        rows = with_contents(plan, sizes, self.tables)
         return self.per_step(rows, "sum(size_bytes) AS total_bytes")
 
     def store(self, draft: Draft, plan: Measured, order: Sequence[str] = ("step",)) -> None:
@@ -172,5 +178,6 @@ class Delta:
             draft.append("target_blobs", rows, order)
 
     def _in_reach(self, blobs: DataFrame) -> DataFrame:
+        """The unbarred blobs of these tables' sources, as filters that reach the Parquet scan."""
         sources = sorted({config.source_table for config in self._configs})
         return exclude(blobs, self.request.barred).where(F.col("source_table").isin(sources))

@@ -52,6 +52,12 @@ def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()
     return RunResult(run_id, status, where_given(written, run_id=run_id), copier.moved)
 
 
+def preview_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()) -> DataFrame:
+    """The window, rows and bytes of each step of a new run, with no table written."""
+    snapshot = warehouse.snapshot()
+    return Delta(Inputs.of(snapshot), request).preview(snapshot)
+
+
 def run_scheduled(
     warehouse: Warehouse,
     mode: str = ALL_TABLES,
@@ -73,6 +79,6 @@ def run_scheduled(
     request = ExtractRequest(tenant=tenant, table=chosen, batch_size=batch_size, **options)
     if not dry_run:
         return run_extract(warehouse, request).run_id
-    for step in sorted(control_rows(Delta(Inputs.of(warehouse.snapshot()), request).preview())):
+    for step in sorted(control_rows(preview_extract(warehouse, request))):
         logger.info("%s step %d, after %s through %s: %d rows, %d bytes", *step)
     return None

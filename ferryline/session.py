@@ -23,6 +23,10 @@ JOB_SETTINGS = {
     # A job builds many plans, and a stream builds the same ones again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No stream's state ever expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 Item = TypeVar("Item")
