@@ -115,7 +115,7 @@ def orphans(rows: DataFrame, target: DataFrame, delivery: Sequence[str] = DELIVE
     table, in_table, in_delivery = ["table_name"], [PARENT, "table_name"], [PARENT, *delivery]
     rows = checkpoint(rows.select("stream_id", PATH, *in_delivery).distinct())
     not_held = parent_paths(rows, table).join(as_parents(target, table), in_table, "left_anti")
-    children = lookup(rows.drop(PATH), not_held, in_table, "left_semi")
+    children = checkpoint(lookup(rows.drop(PATH), not_held, in_table, "left_semi"))
     missing = (
         children.groupBy(in_delivery)
         .agg(F.count("*").alias("siblings"))
