@@ -19,9 +19,11 @@ def unconfigured(master):
 def test_work_goes_to_the_configured_folder(spark):
     configured = files.absolute(spark, spark.conf.get(CHECKPOINT_DIR))
     assert new_work_folder(spark, "job").startswith(f"{configured}/")
-    before = len(files.glob(spark, f"{configured}/*/rdd-*"))
-    checkpoint(spark.range(3))
-    assert len(files.glob(spark, f"{configured}/*/rdd-*")) == before + 1
+    before = set(files.glob(spark, f"{configured}/*/rdd-*"))
+    stored = checkpoint(spark.range(3))
+    # Spark may be cleaning up other tests' checkpoints meanwhile, so only new ones are counted.
+    assert len(set(files.glob(spark, f"{configured}/*/rdd-*")) - before) == 1
+    assert stored.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
