@@ -57,13 +57,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole. An existing file is never replaced."""
+    """Make a new UTF-8 file appear whole."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file appear whole, unless there is one at the path already."""
     folder, _, name = path.rpartition("/")
     system, location = _locate(spark, path)
     _, unfinished = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(unfinished, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
