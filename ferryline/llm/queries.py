@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.llm.embedding_dedup import embedding_groups
 from ferryline.llm.jaccard_join import jaccard_groups
 from ferryline.llm.language_id import identify_languages, train_language_model
+from ferryline.llm.lm_scoring import build_trie_model, score_texts
 from ferryline.llm.packing import pack_documents
+from ferryline.llm.quality import classify_quality
+from ferryline.llm.sentence_pieces import decode_pieces, encode_pieces
 from ferryline.llm.substring_dedup import remove_repeats
 from ferryline.llm.tokens import ID_TYPE, read_tokenizer_file
+from ferryline.llm.top_k_search import build_index, quantise_vectors, search_top_k
 from ferryline.sources import files
 from ferryline.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +25,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.literal(table_path(data_dir, name)))
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and not as toxic."""
+    return read(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of several folds that any system can work out from its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -31,11 +42,32 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether to keep it."""
+    return classify_quality(read(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of all but a tenth, which is ``held_out``."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, 10)
+    scores = score_texts(docs, build_trie_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
     return jaccard_groups(read(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's four best segmentations, and whether the best decodes to its text."""
+    model = read_tokenizer_file(PIECE_MODEL)
+    encoded = encode_pieces(read(spark, data_dir, "documents"), model, n_best=4)
+    return decode_pieces(encoded, model).selectExpr(
+        "doc_id", "ids", "score", "alternatives", "decoded <=> text AS round_trips"
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as repeats of 20 words or more, and a digest of the words left."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -45,6 +77,17 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of equally labelled embeddings whose cosine is 0.98 or more."""
+    return embedding_groups(read(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product."""
+    vectors = quantise_vectors(read(spark, data_dir, "embeddings"), scale=1024)
+    return search_top_k(build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens, with its checksum."""
     docs = read(spark, data_dir, "documents")
