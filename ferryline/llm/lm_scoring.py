@@ -138,14 +138,14 @@ def _look_up(batches: Batches, shared: Broadcast) -> Iterator[Output]:
     log_counts[RARE] = 0
     for batch in batches:
         words = Words(batch["text"])
-        hashes = words.hashes(vocabulary.reading.fold_case)
+        hashes = vocabulary.reading.hashes(words)
         ids = vocabulary.ids_of(hashes)
         rare_offsets = offsets_of(ids == RARE)[words.offsets]
         yield (
             batch["doc_id"],
             words.counts - np.diff(rare_offsets) + bool(vocabulary.counts[END]),
             row_sums(log_counts[ids], words.offsets) + log_counts[END],
-            list_array(hashes[ids == RARE].view(np.int64), rare_offsets),
+            list_array(hashes[ids == RARE], rare_offsets),
         )
 
 

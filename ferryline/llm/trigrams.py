@@ -25,6 +25,8 @@ from ferryline.llm.words import Words
 START, END, RARE, FIRST_WORD = range(4)
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
+# Stands in for the hash of a word that is part of a loop.
+LOOPED = 0
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -42,13 +44,23 @@ class Reading:
     """How texts become tokens.
 
     ``fold_case`` reads A to Z as a to z. An n-gram model finds nothing odd in a text that loops over
-    a few common words, so a word counts as rare if it and the word before it both repeat those
-    from up to ``loop_words`` places earlier.
+    a few common words, so a word counts as one never seen before if it and the word before it both
+    repeat those from up to ``loop_words`` places earlier.
     """
 
     fold_case: bool = False
     loop_words: int = 0
 
+    def hashes(self, words: Words) -> np.ndarray:
+        """One hash per word."""
+        hashes, place = words.hashes(self.fold_case), ranges(0, words.counts)
+        looped = np.zeros(len(hashes), bool)
+        for period in range(1, self.loop_words + 1):
+            repeats = (hashes == np.roll(hashes, period)) & (place >= period)
+            looped |= repeats & np.roll(repeats, 1)
+        hashes[looped] = LOOPED
+        return hashes.view(np.int64)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -89,20 +101,15 @@ class Vocabulary:
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         """The id of each word."""
-        places = self._index.get_indexer(hashes.view(np.int64))
+        places = self._index.get_indexer(hashes)
         return np.where(places < 0, RARE, places + FIRST_WORD)
 
     def trigrams(self, texts: pa.Array) -> Columns:
         """A trigram for every word and for each text's end, and how many each text has."""
         words = Words(texts)
-        hashes, place = words.hashes(self.reading.fold_case), ranges(0, words.counts)
-        ids = self.ids_of(hashes)
-        for period in range(1, self.reading.loop_words + 1):
-            repeats = (hashes == np.roll(hashes, period)) & (place >= period)
-            ids[repeats & np.roll(repeats, 1)] = RARE
         starts = offsets_of(words.counts + 3)
         tokens = np.full(starts[-1], START)
-        tokens[np.repeat(starts[:-1] + 2, words.counts) + place] = ids
+        tokens[ranges(starts[:-1] + 2, words.counts)] = self.ids_of(self.reading.hashes(words))
         tokens[starts[1:] - 1] = END
         keys = trigram_keys(tokens[:-2], tokens[1:-1], tokens[2:])
         return keys[tokens[2:] != START], words.counts + 1
@@ -112,9 +119,9 @@ def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
     """The ``count`` of every ``word`` hash in the texts."""
 
     def count(batches: Batches) -> Iterator[Output]:
-        hashes = ((Words(batch["text"]).hashes(reading.fold_case),) for batch in batches)
+        hashes = ((reading.hashes(Words(batch["text"])),) for batch in batches)
         for (some,) in gathered(hashes, 4 * ENTRIES_AT_ONCE):
-            yield np.unique(some.view(np.int64), return_counts=True)
+            yield np.unique(some, return_counts=True)
 
     by_task = map_batches(docs.select("text"), count, "word long, count long")
     return materialize(by_task.groupBy("word").agg(F.sum("count").alias("count")))
@@ -132,11 +139,12 @@ def choose_vocabulary(
     histogram = word_counts.groupBy("count").agg(F.count("*").alias("words"))
     highest = histogram.orderBy(F.desc("count")).limit(max_words + 1).toPandas()
     left_out = highest["count"][highest["words"].cumsum() > max_words]
-    is_frequent = F.col("count") > int(left_out.to_numpy().max(initial=1))
+    is_frequent = F.expr(f"count > {left_out.to_numpy().max(initial=1)} AND word != {LOOPED}")
     frequent = word_counts.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    rare_words, rare_tokens = word_counts.where(~is_frequent).agg(F.count("*"), F.sum("count")).first()
-    counts = np.concatenate([[texts, texts, rare_tokens or 0], frequent["count"].to_numpy()])
+    rare = word_counts.where(~is_frequent).selectExpr(f"if(word = {LOOPED}, count, 1)", "count")
+    rare_words, rare_tokens = (total or 0 for total in rare.groupBy().sum().first())
+    counts = np.concatenate([[texts, texts, rare_tokens], frequent["count"].to_numpy()])
     return Vocabulary(reading, frequent["word"].to_numpy(), counts, rare_words, tokens_per_shard)
 
 
