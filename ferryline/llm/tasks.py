@@ -78,7 +78,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return checkpoint(frame)
+        # A frame takes the setting in when it is made.
+        return checkpoint(frame.select("*"))
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
