@@ -9,15 +9,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferryline.errors import DamagedExport, FerrylineError
+from ferryline.errors import DamagedExport, ExtractFailed, FerrylineError
 from ferryline.functions.times import utc_now
 from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT
 from ferryline.operators.selection import Steps, all_ancestors
 from ferryline.operators.windows import DELTA, FULL
 from ferryline.plans import consumer, delivery, intake, maintenance, parents, setup
-from ferryline.plans.delta import ExtractRequest
 from ferryline.plans.extract import preview_extract, run_extract
+from ferryline.plans.failures import SETUP_CHECKS
 from ferryline.plans.reports import REPORTS, build_report
+from ferryline.plans.request import ExtractRequest
 from ferryline.schemas import SCHEMAS
 from ferryline.session import build_session
 from ferryline.sources.exports import DEFAULT_STRIPES, export_name
@@ -95,7 +96,8 @@ _RUN = (
     _argument("--batch-size", "rows per logged batch", type=int),
     _argument("--run-id", "run under this id, resuming it if it is logged"),
     _switch("--by-source", "publish after each source table"),
-    _switch("--tolerate-misconfigured", "skip broken configs even where the rules say to stop"),
+    _switch("--keep-going", "copy the sound tables even if a broken config fails the run"),
+    _argument("--skip-check", "don't check this of configs", choices=SETUP_CHECKS, action="append"),
     _argument("--require", "refuse batches that break this", choices=CONSTRAINTS, action="append"),
 )
 
@@ -107,6 +109,7 @@ def _request(args: Args) -> ExtractRequest:
         run_type=FULL if given.get("full") else DELTA,
         steps=Steps(parents=all_ancestors) if args.all_ancestors else Steps(),
         constraints=[CONSTRAINTS[name] for name in given.get("require") or []],
+        checks=[check for check in SETUP_CHECKS if check not in (given.get("skip_check") or [])],
         **{it.name: given[it.name] for it in fields(ExtractRequest) if it.name in given},
     )
 
@@ -124,6 +127,8 @@ def extract(spark: SparkSession, args: Args) -> DataFrame | str:
     if args.dry_run:
         return preview_extract(warehouse, _request(args))
     result = run_extract(warehouse, _request(args))
+    if result.status == "Failed":
+        raise ExtractFailed(result.run_id, "the sound tables were copied, but not all are sound")
     return f"{result.run_id} {result.status}"
 
 
@@ -134,6 +139,12 @@ def export(spark: SparkSession, args: Args) -> DataFrame:
     return delivery.export_targets(warehouse, args.exports, name, args.tenant, args.stripes)
 
 
+@_command(_WAREHOUSE, _argument("directory", "a new or empty folder"), _ONE_TENANT)
+def export_directory(spark: SparkSession, args: Args) -> DataFrame:
+    """Write the tenants' tables out as folders and files."""
+    return delivery.export_directory(Warehouse(spark, args.warehouse), args.directory, args.tenant)
+
+
 @_command(_WAREHOUSE, _TENANT)
 def clear(spark: SparkSession, args: Args) -> None:
     """Empty a tenant's tables."""
@@ -216,6 +227,30 @@ def onboard(spark: SparkSession, args: Args) -> str:
     return setup.onboard_tenant(warehouse, _request(args), args.template, lines).run_id
 
 
+@_command(
+    _WAREHOUSE,
+    _argument("name", "the name by which configs know it"),
+    _argument("path", "the Parquet table, which needs a column business_unit"),
+)
+def attach_metadata(spark: SparkSession, args: Args) -> None:
+    """Make a metadata table with columns of its own available to configs."""
+    setup.attach_metadata(Warehouse(spark, args.warehouse), args.name, args.path)
+
+
+@_command(
+    _WAREHOUSE,
+    _argument("source_table", "the new source table"),
+    _argument("metadata_table", "the table that records its changes"),
+    _argument("--id-column", "the column with a blob's id", default="record_id"),
+    _argument("--time-column", "the column with a change's time", default="modified_on"),
+    *_RUN,
+)
+def onboard_table(spark: SparkSession, args: Args) -> str:
+    """Give all enabled tenants one more table, and run its first full load."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return setup.onboard_table(warehouse, _request(args), args.id_column, args.time_column).run_id
+
+
 @_command(_WAREHOUSE, _argument("units", "unit lists, as CSV"))
 def import_units(spark: SparkSession, args: Args) -> DataFrame:
     """Replace tenants' unit lists."""
@@ -288,6 +323,19 @@ def purge(spark: SparkSession, args: Args) -> DataFrame:
     return maintenance.preview_purge(warehouse, args.database).configs
 
 
+@_command(
+    _WAREHOUSE,
+    _argument("new", "the restored database"),
+    _argument("restore_point", "the time that it was restored to", type=datetime.fromisoformat),
+    _argument("old", "the databases that it replaces", nargs="+"),
+)
+def cut_over(spark: SparkSession, args: Args) -> DataFrame:
+    """Move all configs to a restored copy of the store."""
+    warehouse = Warehouse(spark, args.warehouse)
+    configs = maintenance.cut_over(warehouse, args.old, args.new, args.restore_point)
+    return configs.select("table_name", "was_moved", "log_rows_purged", "tenant_extract")
+
+
 @_command(
     _WAREHOUSE,
     _argument("directory", "the top of the tree"),

@@ -9,10 +9,6 @@ class SchemaMismatch(FerrylineError):
     """A table lacks a declared column, or holds it with another type."""
 
 
-class ControlTableTooLarge(FerrylineError):
-    """A table that should hold hand-kept settings has grown to the size of data."""
-
-
 class ConcurrentUpdate(FerrylineError):
     """Another writer changed a table while this update was being prepared."""
 

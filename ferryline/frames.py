@@ -1,50 +1,50 @@
-"""Holding intermediate results: checkpoints of known size, and control tables in memory."""
+"""Holding intermediate results: checkpoints, and checkpoints of known size."""
 
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from ferryline.errors import ControlTableTooLarge
 from ferryline.session import shared_folder
 
-MAX_CONTROL_ROWS = 200_000
-
 # Spark holds its broadcast threshold against compressed files, but the sizes measured here are raw.
 COMPRESSION_RATIO = 6
 MAX_BROADCAST_BYTES = 512 << 20
-
-# From this size on, an extra pass over a table's keys pays for the work that it saves.
-HUGE_TABLE_BYTES = 32 << 30
 BYTES_PER_FILE = 64 << 20
 
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, with their number and approximate size in memory."""
+    """Checkpointed rows, with their number, approximate size in memory, and other ``totals``."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
+    totals: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can be sent a copy."""
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def side(self) -> DataFrame:
+        """The rows as the second side of a join: broadcast if they fit, and else shuffled."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def packed(self) -> DataFrame:
         """The rows in no more partitions than it takes to write them as files of a good size."""
         return self.frame.coalesce(self.size_bytes // BYTES_PER_FILE + 1)
 
     def narrowed(self, *columns: str, where: str = "true") -> "Measured":
         """Some of the columns and rows. The measured sizes remain as upper bounds."""
-        return Measured(self.frame.where(where).select(*columns), self.rows, self.size_bytes)
+        return replace(self, frame=self.frame.where(where).select(*columns))
 
     def few(self, *columns: str, where: str) -> "Measured":
         """Like ``narrowed``, for rows that may fit a broadcast although all of them do not."""
@@ -60,43 +60,31 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(threshold * COMPRESSION_RATIO, MAX_BROADCAST_BYTES)
 
 
-def is_huge(table: DataFrame) -> bool:
-    """Whether a stored table's files add up to ``HUGE_TABLE_BYTES``. This starts no job."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) >= HUGE_TABLE_BYTES
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint ``frame``, which has no nested columns, and size it in the same pass."""
-    widths = [str(8 * len(frame.columns))] + [
-        f"coalesce(octet_length(`{name}`), 0)"
-        for name, kind in frame.dtypes
-        if kind in ("string", "binary")
-    ]
+def measure(frame: DataFrame, **totals: str) -> Measured:
+    """Checkpoint ``frame``, and in the same pass size it and work out SQL aggregates over it."""
+    width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in frame.schema)
+    totals |= {"row_count": "count(*)", "size_bytes": f"coalesce(sum({width}), 0)"}
     observed = Observation()
-    stored = checkpoint(
-        frame.observe(
-            observed,
-            F.expr("count(*) AS row_count"),
-            F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes"),
-        )
-    )
-    totals = observed.get
-    return Measured(stored, totals["row_count"], totals["size_bytes"])
+    stored = checkpoint(frame.observe(observed, *(F.expr(f"{it} AS `{name}`") for name, it in totals.items())))
+    found = observed.get
+    return Measured(stored, found.pop("row_count"), found.pop("size_bytes"), found)
 
 
-def control_rows(frame: DataFrame) -> list[Row]:
-    """The rows of a frame that is as large as the settings are, not as the data is."""
-    rows = frame.limit(MAX_CONTROL_ROWS + 1).collect()
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ControlTableTooLarge(f"over {MAX_CONTROL_ROWS} rows of {', '.join(frame.columns)}")
-    return rows
+def _width(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_width(f"{value}.`{it.name}`", it.dataType) for it in kind)])
+    if isinstance(kind, (ArrayType, MapType)):
+        return f"8L + coalesce(octet_length(string({value})) + 8L * size({value}), 0)"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    return "8"
 
 
 def local_frame(
@@ -104,9 +92,3 @@ def local_frame(
 ) -> DataFrame:
     """A few rows as a frame that needs no Python worker. Absent columns are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
-
-
-def pin(frame: DataFrame) -> DataFrame:
-    """Evaluate a control table once, so that later uses start no job and see the same rows."""
-    rows = [row.asDict() for row in control_rows(frame)]
-    return local_frame(frame.sparkSession, rows, frame.schema)

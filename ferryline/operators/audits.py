@@ -6,14 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import checkpoint, pin
+from ferryline.frames import checkpoint, measure
 from ferryline.functions.content import content_digest, content_md5, size_bytes
 from ferryline.functions.times import is_later, moment
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, as_parents, parent_paths
-from ferryline.operators.joins import control_side, lookup
+from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import accumulate, max_before
-from ferryline.operators.routing import changed_blob, listed_units, route_changes, window_changes
+from ferryline.operators.routing import (
+    changed_blob,
+    listed_units,
+    measure_tables,
+    route_changes,
+    window_changes,
+)
 from ferryline.operators.run_logs import covered_stretches
 from ferryline.operators.selection import direct_parents, eligible_blobs
 from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_FLAGS, VERSION_KEY
@@ -49,11 +55,11 @@ def file_coverage(
         .agg(F.collect_set("business_unit").alias("routed_units"))
     )
     described = (
-        metadata.join(control_side(links), "metadata_table")
+        metadata.join(measure(links).side, "metadata_table")
         .groupBy("source_table", changed_blob().alias("stream_id"))
         .agg(F.expr("count_if(array_contains(routed_units, upper(business_unit))) > 0 AS routed"))
     )
-    configured = control_side(config.selectExpr("source_table", "true AS configured"))
+    configured = config.selectExpr("source_table", "true AS configured").distinct()
     coverage = """CASE WHEN configured IS NULL THEN 'no_config'
                        WHEN routed IS NULL THEN 'no_metadata'
                        WHEN routed THEN 'routed'
@@ -77,7 +83,7 @@ def foreign_rows(
     shown = [*BLOB_KEY, "tenant", "name", "is_directory"]
     return (
         target.select(shown)
-        .join(control_side(config.select("table_name", "source_table")), "table_name")
+        .join(config.select("table_name", "source_table"), "table_name")
         .join(allowed, BY_BLOB, "left_anti")
         .join(blobs, ["stream_id", "source_table"], "left_semi")
         .select(shown)
@@ -118,7 +124,7 @@ def changes_in_gaps(
     bounds = gaps.groupBy("table_name").agg(
         F.expr("min(gap_from) AS window_start"), F.expr("max(gap_to) AS window_end")
     )
-    changes = window_changes(metadata, pin(config.join(bounds, "table_name")), units)
+    changes = window_changes(metadata, measure_tables(config.join(bounds, "table_name")), units)
     saves = changes.groupBy(*BY_BLOB, F.col("changed_at").alias("instant")).count()
     # On one timeline per table, a change looks back to the last gap that opened before it.
     timeline = union_all([saves, gaps.withColumnRenamed("gap_from", "instant")])

@@ -26,8 +26,8 @@ def assign_batches(rows: DataFrame, step: Sequence[str], size: int | None) -> Da
     )
 
 
-def progress_rows(totals: DataFrame, size: int | None) -> DataFrame:
-    """The log of finished steps, from each one's table_name, step_number and row_count.
+def progress_rows(totals: DataFrame, size: int | None, *carried: str) -> DataFrame:
+    """The log of finished steps, from each one's table_name, step_number, row_count and ``carried``.
 
     A step has one row per batch and a summary. Roots and children end with an empty batch, which
     shows that nothing was left. All but the last batch are full, so no blob needs to be numbered.
@@ -37,6 +37,7 @@ def progress_rows(totals: DataFrame, size: int | None) -> DataFrame:
         "table_name",
         "CAST(step_number AS TINYINT) AS step_number",
         "row_count",
+        *carried,
         f"(row_count + {size - 1}) DIV {size} + if(step_number = {PARENTS_STEP}, 0, 1) AS batches",
     )
     summary, left = f"batch = {SUMMARY_BATCH}", f"greatest(row_count - (batch - 1) * {size}, 0)"
@@ -52,6 +53,7 @@ def progress_rows(totals: DataFrame, size: int | None) -> DataFrame:
             f"if({summary}, 'Completed', 'InProgress') AS status",
             f"if({summary}, 0, least({left}, {size})) AS rows_processed",
             f"if({summary}, row_count, least(batch * {size}, row_count)) AS total_rows_processed",
+            *carried,
         )
     )
 

@@ -44,27 +44,30 @@ def has_target_name() -> Column:
     return qualify(*TARGET_PARTS).rlike(r"\A[^.]+\.[^.]+\.[^.]+\z")
 
 
-def _mark_found(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    found = values.toDF(column).distinct().withColumn(flag, F.lit(True))
-    return rows.join(found, column, "left").fillna({flag: False})
+def with_presence(
+    config: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame
+) -> DataFrame:
+    """Add ``has_source``, ``has_metadata`` and ``has_units``: whether what a config names has rows."""
+    for column, values, flag in [
+        ("source_table", blobs.select("source_table"), "has_source"),
+        ("metadata_table", metadata.select("metadata_table"), "has_metadata"),
+        ("target_database", listed_units(units).select("tenant"), "has_units"),
+    ]:
+        found = values.toDF(column).distinct().withColumn(flag, F.lit(True))
+        config = config.join(found, column, "left").fillna({flag: False})
+    return config
 
 
 def validate_configs(
     config: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame
 ) -> DataFrame:
     """Per config: whether its name is sound and its columns, tables and unit list exist."""
-    checked = config.withColumns(
+    checked = with_presence(config, units, blobs, metadata).withColumns(
         {
             "name_ok": has_target_name() & (F.col("table_name") == qualify(*TARGET_PARTS)),
             "columns_ok": names_known_columns(),
         }
     )
-    for column, values, flag in [
-        ("source_table", blobs.select("source_table"), "has_source"),
-        ("metadata_table", metadata.select("metadata_table"), "has_metadata"),
-        ("target_database", listed_units(units).select("tenant"), "has_units"),
-    ]:
-        checked = _mark_found(checked, column, values, flag)
     checks = ["name_ok", "columns_ok", "has_source", "has_metadata", "has_units"]
     return checked.select(
         "table_name",
@@ -120,7 +123,6 @@ def purge_impact(
         "is_active",
         *logs,
         f"{HAS_WATERMARK} AS has_watermark",
-        "tenant_extract IS NOT NULL AS has_flag",
     )
 
 
@@ -130,11 +132,22 @@ def tenant_configs(config: DataFrame, template: str, tenants: Sequence[str]) ->
         where_given(config, target_database=template), ["source_table"], F.col("table_name")
     )
     names = F.lit(sorted(set(tenants))).cast("array<string>")
+    return _standard_configs(models.withColumn("target_database", F.explode(names)))
+
+
+def source_configs(config: DataFrame, source_table: str, feed: Sequence[str]) -> DataFrame:
+    """For each enabled tenant, a config for one more table of the databases that it reads already."""
+    models = best_rows(choose_tables(config), ["target_database"], F.col("table_name"))
+    names = zip(["source_table", *FEED], map(F.lit, [source_table, *feed]))
+    return _standard_configs(models.withColumns(dict(names)))
+
+
+def _standard_configs(models: DataFrame) -> DataFrame:
     return models.select(
         "source_database",
         "source_schema",
         "source_table",
-        F.explode(names).alias("target_database"),
+        "target_database",
         F.lit(TARGET_SCHEMA).alias("target_schema"),
         F.col("source_table").alias("target_table"),
         "metadata_database",
@@ -155,13 +168,22 @@ def merge_configs(
     return upsert(config, stamped, ["table_name"], overwrite, {"updated_at": moment(now)})
 
 
-def register(config: DataFrame, tenants: Sequence[str] | None = None) -> DataFrame:
-    """Fill in missing watermarks as empty, and missing flags as on unless the tenant is off."""
-    chosen = F.lit(True) if tenants is None else F.col("target_database").isin(list(tenants))
-    switched_off = config.where("NOT tenant_extract").select("target_database")
-    defaults = {"tenant_extract": ~F.col("is_off"), "is_initial_load_done": F.lit(False)}
+def tenant_flags(config: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The flag of each tenant that has one, on its configs or stored apart. Off outweighs on."""
+    flagged = tenants.union(config.select(tenants.columns)).dropna()
+    return flagged.groupBy("target_database").agg(F.bool_and("tenant_extract").alias("tenant_extract"))
+
+
+def register(config: DataFrame, tenants: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Fill in missing watermarks as empty, and missing flags as on unless the tenant is off.
+
+    ``only`` limits that to the tenants in its ``target_database``.
+    """
+    chosen = (config if only is None else only).selectExpr("target_database", "true AS is_chosen")
+    flags = tenant_flags(config, tenants).toDF("target_database", "flag")
+    defaults = {"tenant_extract": F.expr("flag IS NOT FALSE"), "is_initial_load_done": F.lit(False)}
     return (
-        _mark_found(config, "target_database", switched_off, "is_off")
-        .withColumns({name: F.coalesce(name, F.when(chosen, it)) for name, it in defaults.items()})
+        config.join(chosen.distinct().join(flags, "target_database", "left"), "target_database", "left")
+        .withColumns({name: F.coalesce(name, F.when(F.col("is_chosen"), it)) for name, it in defaults.items()})
         .select(config.columns)
     )

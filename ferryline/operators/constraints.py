@@ -10,7 +10,7 @@ from ferryline.functions.paths import upward_paths
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, orphans, parent_paths
-from ferryline.operators.joins import cut_down, lookup
+from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import accumulate, best_rows, sum_before
 from ferryline.operators.versions import name_clashes
 from ferryline.schemas import BLOB_KEY, BY_BLOB, TABLE_BATCH, TABLE_STEP
@@ -34,7 +34,9 @@ def _without_parent(incoming: DataFrame, target: DataFrame) -> DataFrame:
 
 def _with_taken_name(incoming: DataFrame, target: DataFrame) -> DataFrame:
     columns = [*BLOB_KEY, PARENT, "name"]
-    neighbours = cut_down(target, incoming, [PARENT, "table_name"])
+    folder, on = F.expr(f"coalesce({PARENT}, '') AS folder"), ["folder", "table_name"]
+    folders = incoming.select(folder, "table_name").distinct()
+    neighbours = lookup(target.select(*columns, folder), folders, on, "left_semi")
     staying = neighbours.select(columns).join(incoming, BY_BLOB, "left_anti")
     return name_clashes(staying.unionByName(incoming.select(columns)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.operators.joins import control_side, cut_down
+from ferryline.frames import measure
 from ferryline.schemas import BLOB_KEY, BY_BLOB
 
 
@@ -15,7 +15,7 @@ def is_buried() -> Column:
 def opted_in(tombstones: DataFrame, config: DataFrame) -> DataFrame:
     """The tombstones of tables that are configured to take deletes."""
     tables = config.where("include_deletes").select("table_name")
-    return tombstones.join(control_side(tables), "table_name", "left_semi")
+    return tombstones.join(tables, "table_name", "left_semi")
 
 
 def latest_tombstones(tombstones: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def latest_tombstones(tombstones: DataFrame) -> DataFrame:
 def buried_keys(target: DataFrame, tombstones: DataFrame) -> DataFrame:
     """The keys of the held rows that the tombstones remove."""
     latest = latest_tombstones(tombstones)
-    held = cut_down(target, latest, BY_BLOB).select(*BLOB_KEY, "modified_on")
+    held = target.select(*BLOB_KEY, "modified_on")
     return held.join(latest, BY_BLOB).where(is_buried()).select(BY_BLOB)
 
 
@@ -43,7 +43,7 @@ def vanished_blobs(
     tables = tables.join(blobs.select("source_table").distinct(), "source_table", "left_semi")
     return (
         target.select(*BLOB_KEY, "modified_on", "name")
-        .join(control_side(tables), "table_name")
+        .join(measure(tables).side, "table_name")
         .join(blobs, ["stream_id", "source_table"], "left_anti")
         .join(latest_tombstones(tombstones), BY_BLOB, "left")
         .where(~is_buried())

@@ -1,22 +1,30 @@
 """Deciding by wildcard rules which errors stop a run, and reports on how the rules work out."""
 
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows, pin
+from ferryline.frames import checkpoint, measure
 from ferryline.functions.text import like, message_template
 from ferryline.operators.merges import upsert
+from ferryline.operators.ordering import number_rows
 from ferryline.schemas import COPY_STEPS, SETUP_STEP
 
 # A rule's conditions, in order of weight: naming one outweighs naming all that follow it.
 CONDITIONS = ("applies_to_table", "applies_to_step", "error_number", "message_pattern")
+# Up to this many rules are compiled into one expression. More are joined, with the same verdicts.
+MAX_COMPILED_RULES = 200
+
+# What a rule's first three conditions are compared with.
+_SUBJECTS = ("table_name", f"coalesce(step_number, {SETUP_STEP})", "error_number")
+_VERDICT = "struct<rule_id: bigint, is_fatal: boolean, error_scope: string>"
 
 
 class RuleBook:
-    """The rules as one expression, so that errors are judged row by row, with no join.
+    """The rules, ready to judge errors row by row.
 
     A null condition matches anything. The most specific matching rule decides, and of equally
     specific ones that with the lowest id. An error that no rule matches is fatal.
@@ -24,34 +32,27 @@ class RuleBook:
 
     def __init__(self, rules: DataFrame):
         self._table = rules
-        self._rules = sorted(
-            control_rows(rules),
-            key=lambda rule: ([rule[name] is None for name in CONDITIONS], rule.rule_id),
-        )
-        self._tests = [_matches(rule) for rule in self._rules]
+        self._first = rules.take(MAX_COMPILED_RULES + 1)
 
     def classify(self, errors: DataFrame) -> DataFrame:
         """Add the deciding ``rule_id`` and ``is_fatal``, and set ``error_scope`` by that rule."""
-        unruled_scope = F.expr(f"if(step_number IN {COPY_STEPS}, 'Batch', 'Table')")
-        places = [F.when(test, place) for place, test in enumerate(self._tests)]
+        unruled_scope = f"if(step_number IN {COPY_STEPS}, 'Batch', 'Table')"
         verdict = {
-            "rule_id": F.get(self._all("rule_id", "bigint"), "_place"),
-            "is_fatal": F.coalesce(F.get(self._all("is_fatal", "boolean"), "_place"), F.lit(True)),
-            "error_scope": F.coalesce(
-                F.get(self._all("error_scope", "string"), "_place"), unruled_scope
-            ),
+            "rule_id": F.expr("_rule.rule_id"),
+            "is_fatal": F.expr("coalesce(_rule.is_fatal, true)"),
+            "error_scope": F.expr(f"coalesce(_rule.error_scope, {unruled_scope})"),
         }
-        first = F.coalesce(*places, F.lit(None).cast("int"))
-        return errors.withColumn("_place", first).withColumns(verdict).drop("_place")
+        return self._with_rules(errors, only_first=True).withColumns(verdict).drop("_rule")
 
     def matches(self, errors: DataFrame) -> DataFrame:
         """Each error once per matching ``rule_id``, with that rule's ``place``: 0 if it decides."""
-        return self._passing(errors, self._tests)
+        ids = F.posexplode("_rule.rule_id").alias("place", "rule_id")
+        return self._with_rules(errors, only_first=False).select(*errors.columns, ids)
 
     def pattern_matches(self, errors: DataFrame) -> DataFrame:
         """Each error once per ``rule_id`` whose pattern it meets, whatever else the rule asks."""
-        patterns = (F.lit(rule.message_pattern) for rule in self._rules)
-        return self._passing(errors, [like("error_message", pattern) for pattern in patterns])
+        unasked = {name: F.when(F.lit(False), F.col(name)) for name in CONDITIONS[:-1]}
+        return RuleBook(self._table.dropna(subset="message_pattern").withColumns(unasked)).matches(errors)
 
     def coverage(self, errors: DataFrame) -> DataFrame:
         """Per rule, how many errors it matches, how many it decides, and when it last decided."""
@@ -80,25 +81,27 @@ class RuleBook:
             )
         )
 
-    def _passing(self, errors: DataFrame, tests: list[Column]) -> DataFrame:
-        ids = [F.when(test, rule.rule_id) for rule, test in zip(self._rules, tests)]
-        passed = F.array_compact(F.array(ids).cast("array<bigint>"))
-        return errors.select("*", F.posexplode(passed).alias("place", "rule_id"))
+    def _with_rules(self, errors: DataFrame, only_first: bool) -> DataFrame:
+        """Add ``_rule``: the verdicts of the matching rules in order of precedence, or the first."""
+        if len(self._first) > MAX_COMPILED_RULES:
+            joined, matching = _join_rules(errors, self._table)
+            return joined.select(*errors.columns, (F.get(matching, 0) if only_first else matching).alias("_rule"))
+        found = F.coalesce(*self._verdicts) if only_first else F.array_compact(F.array(self._verdicts))
+        return errors.withColumn("_rule", found)
 
-    def _all(self, column: str, kind: str) -> Column:
-        """One column of all rules as an array, in their order of precedence."""
-        return F.lit([rule[column] for rule in self._rules]).cast(f"array<{kind}>")
+    @cached_property
+    def _verdicts(self) -> list[Column]:
+        """Each rule's verdict on an error, which is null unless the rule matches."""
+        rules = sorted(self._first, key=lambda it: ([it[name] is None for name in CONDITIONS], it.rule_id))
+        verdicts = (F.struct(*map(F.lit, (it.rule_id, it.is_fatal, it.error_scope))) for it in rules)
+        tested = (F.when(_matches(rule), it.cast(_VERDICT)) for rule, it in zip(rules, verdicts))
+        return [*tested, F.lit(None).cast(_VERDICT)]
 
 
 def _matches(rule: Row) -> Column:
-    subjects = {
-        "applies_to_table": "table_name",
-        "applies_to_step": f"coalesce(step_number, {SETUP_STEP})",
-        "error_number": "error_number",
-    }
     tests = [
         F.expr(subject) == rule[condition]
-        for condition, subject in subjects.items()
+        for condition, subject in zip(CONDITIONS, _SUBJECTS)
         if rule[condition] is not None
     ]
     if rule.message_pattern is not None:
@@ -106,6 +109,27 @@ def _matches(rule: Row) -> Column:
     return reduce(and_, tests) if tests else F.lit(True)
 
 
+def _join_rules(errors: DataFrame, rules: DataFrame) -> tuple[DataFrame, Column]:
+    """One join for each way of naming a table, a step and a number, the most specific first.
+
+    In each, an error meets at most one row: the rules that differ only in their patterns.
+    """
+    rule = "(message_pattern IS NULL, (rule_id, is_fatal, error_scope) AS verdict, message_pattern)"
+    grouped = measure(rules.groupBy(*CONDITIONS[:-1]).agg(F.expr(f"sort_array(collect_list({rule}))")))
+    lists = []
+    for number, named in enumerate(product((True, False), repeat=len(_SUBJECTS))):
+        *keys, found = (f"_{column}_{number}" for column in CONDITIONS)
+        same = (f"{key} <=> {it if asked else 'NULL'}" for key, it, asked in zip(keys, _SUBJECTS, named))
+        these, condition = grouped.side.toDF(*keys, found), F.expr(" AND ".join(same))
+        if any(named):
+            errors = errors.join(these, condition, "left")
+        else:
+            errors = errors.withColumn(found, these.where(condition).select(found).scalar())
+        lists.append(F.coalesce(found, F.array()))
+    met = F.filter(F.concat(*lists), lambda it: it.message_pattern.isNull() | like("error_message", it.message_pattern))
+    return errors, met["verdict"]
+
+
 def merge_rules(rules: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert rules on their conditions. New ones get the next ids, in order of ``position``.
 
@@ -119,8 +143,8 @@ def merge_rules(rules: DataFrame, incoming: DataFrame) -> DataFrame:
         "coalesce(applies_to_table, '')",
     ]
     stored = rules.withColumn("position", F.lit(None).cast("int"))
-    merged = upsert(stored, incoming, same_conditions, ["is_fatal", "error_scope", "notes"])
-    next_id = """zeroifnull(max(rule_id) OVER ())
-                 + count_if(action = 'insert') OVER (ORDER BY position)"""
-    numbered = pin(merged).withColumn("rule_id", F.expr(f"coalesce(rule_id, {next_id})"))
-    return numbered.select(*rules.columns, "action")
+    merged = checkpoint(upsert(stored, incoming, same_conditions, ["is_fatal", "error_scope", "notes"]))
+    (last_id,) = rules.selectExpr("zeroifnull(max(rule_id))").first()
+    numbered = number_rows(merged, ["action"], ["position", "rule_id"], "place")
+    ids = F.coalesce("rule_id", F.col("place") + last_id)
+    return numbered.withColumn("rule_id", ids).select(*rules.columns, "action")

@@ -13,10 +13,11 @@ from ferryline.frames import checkpoint
 from ferryline.functions.content import size_bytes
 from ferryline.functions.paths import depth, upward_paths
 from ferryline.operators.joins import lookup
-from ferryline.operators.ordering import number_rows
+from ferryline.operators.ordering import best_rows, number_rows
 from ferryline.schemas import DELIVERY, DELIVERY_KEY
 
 PATH, PARENT = "path_locator", "parent_path_locator"
+MAX_NAME_BYTES = 255
 
 
 def parent_paths(rows: DataFrame, tree: Sequence[str]) -> DataFrame:
@@ -82,6 +83,36 @@ def readable_paths(blobs: DataFrame) -> DataFrame:
     )
 
 
+def share_paths(held: DataFrame) -> DataFrame:
+    """Give held blobs, without contents, their ``relative_path`` in a file share of their table.
+
+    A blob whose folder the table lacks lies at the top. One whose name no file can have, or is also
+    the name or id of a neighbour in any case, is ``renamed`` to its own id.
+    """
+    tree, in_folder = ["table_name"], [PARENT, "table_name"]
+    folders = as_parents(held.where("is_directory"), tree, "true AS has_folder").distinct()
+    folder = F.expr(f"if(has_folder, {PARENT}, '')")
+    placed = checkpoint(lookup(held, folders, in_folder).withColumn("folder", folder))
+    spot = ["label", "folder", "table_name"]
+    labels = placed.withColumn("label", F.expr("explode(array_distinct(array(lower(name), lower(stream_id))))"))
+    contested = labels.dropna(subset="label").groupBy(spot).count().where("count > 1")
+    usable = (
+        f"name NOT IN ('', '.', '..') AND octet_length(name) <= {MAX_NAME_BYTES}"
+        " AND NOT contains(name, '/') AND NOT contains(name, chr(0)) AND count IS NULL"
+    )
+    named = lookup(placed.withColumn("label", F.lower("name")), contested, spot)
+    named = named.withColumn("renamed", F.expr(f"({usable}) IS NOT TRUE"))
+    named = checkpoint(named.selectExpr(*held.columns, "renamed", "if(renamed, stream_id, name) AS taken"))
+
+    nodes = best_rows(named.where("is_directory"), [PATH, *tree], F.col("stream_id"))
+    above = with_chain(parent_paths(named, tree), nodes, tree, ["taken"]).selectExpr(
+        *in_folder, "array_join(reverse(chain.taken), '/') AS folder_path"
+    )
+    return lookup(named, above, in_folder).selectExpr(
+        *held.columns, "renamed", "concat_ws('/', folder_path, taken) AS relative_path"
+    )
+
+
 def folder_totals(blobs: DataFrame) -> DataFrame:
     """The files, folders, bytes and levels below every folder."""
     direct = (

@@ -1,23 +1,15 @@
-"""Joins that keep file contents out of shuffles and spread hot keys.
+"""Joins of rows without contents: on keys that may be null, and on keys that may be hot.
 
 Each one broadcasts its second side only if that was measured and found small enough, and has an
 exact way of doing without.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.errors import ControlTableTooLarge
-from ferryline.frames import Measured, control_rows, is_huge, local_frame, measure, pin
-
-# A Bloom filter has a 64-bit word for every four keys, but never more words than this.
-MAX_FILTER_WORDS = 1 << 22
-KEYS_PER_WORD = 4
-# With this many keys per word the filter lets most rows through, and is not worth building.
-SATURATED_FROM = 32
+from ferryline.frames import Measured, checkpoint, measure
 
 # A key with more rows than this is split. Any key outside the hottest 2,000 has under 0.05% of all.
 ROWS_PER_SALT = 50_000
@@ -26,60 +18,14 @@ MAX_SALTED_KEYS = 2_000
 CENSUS_SHARE = 0.01
 
 
-def control_side(settings: DataFrame) -> DataFrame:
-    """The distinct rows of a control table, ready to be joined to data without shuffling that."""
-    # Repeats are dropped here if the rows fit as they are, which saves a shuffle.
-    for rows in (settings, settings.distinct()):
-        with suppress(ControlTableTooLarge):
-            distinct = {repr(row): row.asDict() for row in control_rows(rows)}
-            return F.broadcast(local_frame(rows.sparkSession, distinct.values(), rows.schema))
-    return settings.distinct()
-
-
-def fetch(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
-    """Inner join of many rows to fewer keys. Rows that no key asks for stay where they lie."""
-    if keys.fits_broadcast:
-        return rows.join(F.broadcast(keys.frame), list(on))
-    likely, _ = _sift(rows, keys.narrowed(*on))
-    return likely.join(keys.frame, list(on))
-
-
-def fetch_once(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
-    """Like ``fetch`` for unique keys, where rows may have copies. No copy leaves its task."""
-    if keys.fits_broadcast:
-        return fetch(rows, keys, on).dropDuplicates(list(on))
-    likely, _ = _sift(rows, keys.narrowed(*on))
-    return likely.dropDuplicates(list(on)).join(keys.frame, list(on))
-
-
 def having_keys(rows: DataFrame, keys: Measured) -> DataFrame:
     """The rows that agree with some key in all its columns, null agreeing with null."""
-    named, same = _null_safe(keys.frame)
-    if keys.fits_broadcast:
-        return rows.join(F.broadcast(named), same, "left_semi")
-    likely, _ = _sift(rows, keys)
-    return likely.join(named, same, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
-    """The rows that ``having_keys`` leaves out."""
-    named, same = _null_safe(keys.frame)
-    if keys.fits_broadcast:
-        return rows.join(F.broadcast(named), same, "left_anti")
-    likely, others = _sift(rows, keys)
-    return others.unionByName(likely.join(named, same, "left_anti"))
-
-
-def cut_down(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A huge table without the rows that a join to ``wanted`` would only shuffle and discard."""
-    if not is_huge(table):
-        return table
-    return having_keys(table, measure(wanted.select(*key).distinct()))
+    return rows.join(*_null_safe(keys.side), "left_semi")
 
 
 def not_in(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The narrow rows whose key ``held`` lacks, null agreeing with null."""
-    return rows.join(*_null_safe(cut_down(held, rows, key).select(*key)), "left_anti")
+    """The rows whose key ``held`` lacks, null agreeing with null."""
+    return rows.join(*_null_safe(held.select(*key)), "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -105,27 +51,10 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The keys that have too many rows for one task, and into how many ``_salts`` to split each."""
     salts = F.ceil(F.count("*") / (ROWS_PER_SALT * CENSUS_SHARE)).alias("_salts")
     counted = rows.select(on).sample(CENSUS_SHARE, seed=0).groupBy(on).agg(salts)
-    return pin(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    return checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
 
 
 def _null_safe(keys: DataFrame) -> tuple[DataFrame, Column]:
     """The keys under other column names, and the condition that joins rows to them."""
     named = keys.toDF(*(f"_key_{column}" for column in keys.columns))
     return named, F.expr(" AND ".join(f"{column} <=> _key_{column}" for column in keys.columns))
-
-
-def _sift(rows: DataFrame, keys: Measured) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those that may have one of the keys and those that don't.
-
-    The test is a blocked Bloom filter, held as a table of at most ``MAX_FILTER_WORDS`` words.
-    """
-    if keys.rows >= SATURATED_FROM * MAX_FILTER_WORDS:
-        return rows, rows.limit(0)
-    key = ", ".join(keys.frame.columns)
-    words = min(keys.rows // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.expr(f"pmod(xxhash64({key}), {words})")
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(4))
-    bloom = keys.frame.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)

@@ -1,20 +1,79 @@
 """Reading metadata tables into one shape, and finding the rows that extracts would pass over."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.guids import as_guid, is_guid
 from ferryline.functions.times import moment, shift
-from ferryline.operators.joins import control_side
+from ferryline.operators.filters import union_all
 from ferryline.operators.routing import FEED, as_changes
 from ferryline.operators.windows import DEFAULT_BUFFER_MINUTES, Lookback
 
+# Joins a table's name and two of its columns' into the name of what is read from them.
+_FEED_SEPARATOR = "\0"
+
+
+def read_metadata(rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """A metadata table with columns of its own as ``record_id``, ``business_unit`` and times.
+
+    A time with a zone is read as UTC. Without a ``captured_at``, rows count as captured at once.
+    """
+
+    def named(column: str) -> Column:
+        return F.col("`" + column.replace("`", "``") + "`")
+
+    def time(column: str) -> Column:
+        if dict(rows.dtypes)[column] == "timestamp":
+            return shift(moment(datetime(1970, 1, 1)), "MICROSECOND", F.unix_micros(named(column)))
+        return named(column).cast("timestamp_ntz")
+
+    return rows.select(
+        named(id_column).cast("string").alias("record_id"),
+        F.col("business_unit").cast("string"),
+        time(time_column).alias("modified_on"),
+        time("captured_at" if "captured_at" in rows.columns else time_column).alias("captured_at"),
+    )
+
+
+def with_own_tables(
+    config: DataFrame, metadata: DataFrame, own: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Configs and metadata as if the ``own`` tables were rows of the shared one, for reading only.
+
+    Each pair of an id and a time column that configs name becomes a metadata table with the
+    standard columns. A config that names a column which its table lacks gets an unknown one.
+    """
+    feeds = [metadata]
+    for name, rows in own.items():
+        times = [column for column, kind in rows.dtypes if kind.startswith(("timestamp", "date"))]
+        reads_it = F.col("metadata_table") == name
+        fits = reads_it & F.col(FEED[1]).isin(rows.columns) & F.col(FEED[2]).isin(times)
+        # Rows without an id or a unit, which change nothing but show that the table exists.
+        feeds.append(rows.limit(1).select(F.lit(name).alias("metadata_table")))
+        for feed in config.where(fits).select(FEED).distinct().collect():
+            label = F.lit(_FEED_SEPARATOR.join(feed))
+            feeds.append(read_metadata(rows, *feed[1:]).withColumn("metadata_table", label))
+        config = config.withColumns(
+            {
+                FEED[0]: F.when(fits, F.concat_ws(_FEED_SEPARATOR, *FEED)).otherwise(F.col(FEED[0])),
+                FEED[1]: F.when(fits, "record_id").when(reads_it, "").otherwise(F.col(FEED[1])),
+                FEED[2]: F.when(fits, "modified_on").otherwise(F.col(FEED[2])),
+            }
+        )
+    return config, union_all(feeds)
+
+
+def reads_table(name: str) -> Column:
+    """Whether a config, as it is stored or as ``with_own_tables`` gives it, reads a metadata table."""
+    return F.substring_index("metadata_table", _FEED_SEPARATOR, 1) == name
+
 
 def distinct_changes(metadata: DataFrame, config: DataFrame) -> DataFrame:
     """The changes of every configured feed, whoever owns them, with the ``copies`` of each."""
-    changes = as_changes(metadata.join(control_side(config.select(FEED)), "metadata_table"))
+    changes = as_changes(metadata.join(config.select(FEED).distinct(), "metadata_table"))
     unit = F.upper("business_unit").alias("business_unit")
     return changes.groupBy(*FEED, "stream_id", unit, "changed_at").agg(F.count("*").alias("copies"))
 

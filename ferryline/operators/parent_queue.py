@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.operators.batches import usable_batch_size
+from ferryline.operators.contents import ADDRESS
 from ferryline.operators.filters import where_given
-from ferryline.operators.joins import control_side, cut_down, lookup
+from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import first_rows, number_rows
 from ferryline.schemas import BLOB_KEY, BY_BLOB, DELIVERY, DELIVERY_KEY
 
@@ -28,16 +29,14 @@ def waiting_folders(
 ) -> DataFrame:
     """Each table's waiting folders, once each, with the ``outcome`` held, loaded or absent."""
     waiting = queue.where("NOT processed").groupBy(BLOB_KEY).count()
-    held = cut_down(target, waiting, BY_BLOB).selectExpr(*BLOB_KEY, "true AS held")
-    sources = cut_down(blobs, waiting, ["stream_id"]).select(
-        "source_table", "stream_id", "name", "path_locator"
-    )
+    held = target.selectExpr(*BLOB_KEY, "true AS held")
+    sources = blobs.select("source_table", "stream_id", "name", "path_locator", ADDRESS)
     outcome = """CASE WHEN held THEN 'held'
                       WHEN path_locator IS NOT NULL THEN 'loaded'
                       ELSE 'absent' END"""
     return (
         waiting.join(held, BY_BLOB, "left")
-        .join(control_side(config.select("table_name", "source_table")), "table_name", "left")
+        .join(config.select("table_name", "source_table"), "table_name", "left")
         .join(sources, ["stream_id", "source_table"], "left")
         .selectExpr(
             *BLOB_KEY,
@@ -45,6 +44,7 @@ def waiting_folders(
             "count AS entries_marked",
             "if(held, NULL, name) AS name",
             "if(held, NULL, path_locator) AS path_locator",
+            ADDRESS,
         )
     )
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows
+from ferryline.frames import Measured, measure
 from ferryline.functions.times import moment
 from ferryline.operators.filters import in_window, where_given
-from ferryline.operators.joins import control_side
 
 ID_COLUMNS = ("record_id", "template_id")
 TIME_COLUMNS = ("modified_on", "created_on")
@@ -48,7 +47,7 @@ def listed_units(units: DataFrame, only: str | None = None) -> DataFrame:
 def scope_to_tenants(metadata: DataFrame, units: DataFrame, only: str | None = None) -> DataFrame:
     """Each metadata row once for every ``tenant`` that lists its unit."""
     owned = metadata.withColumn("business_unit", F.upper("business_unit"))
-    return owned.join(control_side(listed_units(units, only)), "business_unit")
+    return owned.join(listed_units(units, only).distinct(), "business_unit")
 
 
 def as_changes(configured: DataFrame) -> DataFrame:
@@ -64,30 +63,53 @@ def route_changes(
 ) -> DataFrame:
     """Every config's changes, at any time: the rows of its metadata that its tenant owns."""
     scoped = scope_to_tenants(metadata, units, unit)
-    wanted = control_side(tables.withColumnRenamed("target_database", "tenant"))
+    wanted = tables.withColumnRenamed("target_database", "tenant")
     return as_changes(scoped.join(wanted, ["tenant", "metadata_table"]))
 
 
+def measure_tables(tables: DataFrame) -> Measured:
+    """Store configs that have windows, with the outer bounds of their names and times.
+
+    As literals, these let a scan skip the files and row groups that concern none of the configs.
+    """
+    bounds = {
+        f"{end}_{column}": f"{end}({column})"
+        for column in ("table_name", "source_table", "metadata_table", "target_database")
+        for end in ("min", "max")
+    }
+    for column in TIME_COLUMNS:
+        using = f"metadata_modified_on_col = '{column}'"
+        bounds[f"min_{column}"] = f"min(if({using}, window_start, NULL))"
+        bounds[f"max_{column}"] = f"max(if({using}, window_end, NULL))"
+    return measure(tables, **bounds)
+
+
+def in_span(tables: Measured, column: str) -> Column:
+    """Whether a name lies between the least and the greatest that measured configs have."""
+    return F.col(column).between(*(F.lit(tables.totals[f"{end}_{column}"]) for end in ("min", "max")))
+
+
+def only_tenant(tables: Measured) -> str | None:
+    """The tenant of measured configs, if they all have the same."""
+    tenant = tables.totals["min_target_database"]
+    return tenant if tenant == tables.totals["max_target_database"] else None
+
+
+def in_any_window(tables: Measured) -> Column:
+    """Whether a metadata row lies within the outer bounds of measured configs' windows."""
+    in_time = F.lit(False)
+    for column in TIME_COLUMNS:
+        start, end = tables.totals[f"min_{column}"], tables.totals[f"max_{column}"]
+        if start and end:
+            in_time |= (F.col(column) > moment(start)) & (F.col(column) <= moment(end))
+    return in_time & in_span(tables, "metadata_table")
+
+
 def window_changes(
-    metadata: DataFrame, tables: DataFrame, units: DataFrame, unit: str | None = None
+    metadata: DataFrame, tables: Measured, units: DataFrame, unit: str | None = None
 ) -> DataFrame:
-    """Every config's changes inside its window. One scan of the metadata serves all configs."""
-    changes = route_changes(metadata.where(_in_any_window(tables)), tables, units, unit)
+    """Every measured config's changes inside its window. One scan of the metadata serves all."""
+    changes = route_changes(metadata.where(in_any_window(tables)), tables.side, units, unit)
     return in_window(changes).select(
         "table_name", "source_table", "stream_id", "business_unit", "changed_at"
     )
-
-
-def _in_any_window(tables: DataFrame) -> Column:
-    """The outer bounds of the windows as literals, which Parquet can skip row groups by."""
-    windows = control_rows(tables.select(*FEED, "window_start", "window_end"))
-    condition = F.lit(False)
-    for column in TIME_COLUMNS:
-        using = [window for window in windows if window.metadata_modified_on_col == column]
-        if using:
-            condition |= (
-                F.col("metadata_table").isin(sorted({window.metadata_table for window in using}))
-                & (F.col(column) > moment(min(window.window_start for window in using)))
-                & (F.col(column) <= moment(max(window.window_end for window in using)))
-            )
-    return condition

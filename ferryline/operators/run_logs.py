@@ -20,6 +20,7 @@ from ferryline.schemas import (
 )
 
 TABLE_RUN = ["run_id", "table_name"]
+ERRORS_PER_SLICE = 10_000
 
 
 def newest_runs(runs: DataFrame, count: int = 50) -> DataFrame:
@@ -137,17 +138,22 @@ def run_outcomes(runs: DataFrame, errors: DataFrame, rules: RuleBook) -> DataFra
         .groupBy("run_id", fatal_message)
         .agg(F.expr("count(*) AS errors"), F.expr("min(error_id) AS first_id"))
     )
-    per_run = messages.groupBy("run_id").agg(
+    # The result has a run's messages in one value, but no list holds more than a slice of them.
+    in_order = "array_join(sort_array(collect_list((first_id, message))).message, '; ')"
+    joined = F.expr(f"if(count(message) > 0, {in_order}, NULL) AS message")
+    slices = messages.groupBy("run_id", F.expr(f"first_id DIV {ERRORS_PER_SLICE}")).agg(
         F.expr("sum(if(message IS NULL, 0, errors)) AS fatal"),
-        F.expr("sort_array(collect_list((first_id, message))).message AS messages"),
+        F.expr("min(first_id) AS first_id"),
+        joined,
     )
+    per_run = slices.groupBy("run_id").agg(F.expr("sum(fatal) AS fatal"), joined)
     return runs.join(per_run, "run_id", "left").selectExpr(
         "run_id",
         """CASE WHEN fatal > 0 THEN 'Failed'
                 WHEN fatal = 0 THEN 'SucceededWithErrors'
                 ELSE 'Succeeded' END AS outcome""",
         "coalesce(fatal, 0) AS fatal_errors",
-        "if(fatal > 0, array_join(messages, '; '), NULL) AS fatal_messages",
+        "message AS fatal_messages",
     )
 
 

@@ -1,6 +1,7 @@
 """Which blobs an extract moves into which tables, and in which step.
 
-Everything is decided on keys and paths. Contents are joined once, last, by ``with_contents``.
+Everything is decided on keys and paths. Each row keeps its blob's address, by which the contents
+are fetched last.
 """
 
 from collections.abc import Callable, Mapping
@@ -9,17 +10,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, checkpoint, measure
+from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import is_later
+from ferryline.operators.contents import ADDRESS
 from ferryline.operators.filters import union_all
 from ferryline.operators.hierarchy import PARENT, PATH, with_chain
-from ferryline.operators.joins import control_side, cut_down, fetch
 from ferryline.schemas import BLOB_KEY, BY_BLOB, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
 
 # Takes the eligible rows and the source blobs; returns rows with a table_name and a stream_id.
 Selector = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PLACE = ["stream_id", "source_table", PATH, PARENT]
+
+def _places(blobs: DataFrame) -> DataFrame:
+    """Where blobs are in their trees, and in their files if that is known."""
+    return blobs.select("stream_id", "source_table", PATH, PARENT, *{ADDRESS} & set(blobs.columns))
 
 
 def eligible_blobs(changes: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def eligible_blobs(changes: DataFrame, blobs: DataFrame) -> DataFrame:
     changed = changes.groupBy(*BY_BLOB, "source_table").agg(
         F.expr("max(changed_at) AS modified_on"), F.expr("min(business_unit) AS business_unit")
     )
-    found = fetch(blobs.select(_PLACE), measure(changed), ["stream_id", "source_table"])
+    found = _places(blobs).join(measure(changed).side, ["stream_id", "source_table"])
     return found.withColumn("distance", F.lit(0))
 
 
@@ -47,14 +51,14 @@ def direct_parents(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     It comes with the number of those rows and their least unit, and can be passed in again.
     """
     wanted = _wanted_folders(rows).withColumnRenamed(PARENT, PATH)
-    return fetch(blobs.select(_PLACE), measure(wanted), [PATH, "source_table"])
+    return _places(blobs).join(measure(wanted).side, [PATH, "source_table"])
 
 
 def all_ancestors(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     """A step 2 that leaves no orphans: every folder above the rows, with its ``distance``."""
-    chained = with_chain(_wanted_folders(rows), blobs, ["source_table"], ["stream_id"])
+    chained = with_chain(_wanted_folders(rows), blobs, ["source_table"], ["stream_id", ADDRESS])
     return chained.select("table_name", "business_unit", "distance", F.inline("chain")).selectExpr(
-        *BLOB_KEY, "business_unit", "distance + height AS distance"
+        *BLOB_KEY, ADDRESS, "business_unit", "distance + height AS distance"
     )
 
 
@@ -94,14 +98,15 @@ class Steps:
         if (self.roots, self.children) != (eligible_roots, eligible_children):
             # A changed folder keeps its change time even if it is only taken as a parent.
             picks.append((None, eligible))
-        known = (*BLOB_KEY, "modified_on", "business_unit", "distance")
-        return union_all(
-            rows.select(
-                *(column for column in known if column in rows.columns),
-                F.lit(step).cast("int").alias("step"),
-            )
-            for step, rows in picks
-        )
+        return union_all(_as_claims(step, rows, blobs) for step, rows in picks)
+
+
+def _as_claims(step: int | None, rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    if ADDRESS not in rows.columns:
+        rows = rows.join(blobs.select("stream_id", ADDRESS), "stream_id")
+    known = (*BLOB_KEY, ADDRESS, "modified_on", "business_unit", "distance")
+    columns = [column for column in known if column in rows.columns]
+    return rows.select(*columns, F.lit(step).cast("int").alias("step"))
 
 
 def skip_steps(candidates: DataFrame, finished: DataFrame) -> DataFrame:
@@ -117,6 +122,7 @@ def lowest_step(candidates: DataFrame) -> DataFrame:
         candidates.groupBy(BY_BLOB)
         .agg(
             F.expr("min(step) AS step"),
+            F.expr(f"min({ADDRESS}) AS {ADDRESS}"),
             F.expr("max(modified_on) AS modified_on"),
             F.expr("min(distance) AS distance"),
             F.expr(f"min(business_unit) FILTER (WHERE step = {PARENTS_STEP}) AS business_unit"),
@@ -125,27 +131,26 @@ def lowest_step(candidates: DataFrame) -> DataFrame:
     )
 
 
-def still_needed(selected: DataFrame, target: DataFrame, refreshed: list[str]) -> DataFrame:
-    """Drop what the target holds, except newer versions of blobs in the ``refreshed`` tables.
+def still_needed(selected: DataFrame, target: DataFrame, refreshed: DataFrame | None) -> DataFrame:
+    """Drop what the target holds, and give the rest the ``action`` insert or update.
 
-    The rest gets the ``action`` insert or update.
+    Given the configs to be ``refreshed``, newer versions stay for those that include updates.
     """
-    target = cut_down(target, selected, BY_BLOB)
-    if not refreshed:
+    if refreshed is None:
         missing = selected.join(target.select(BLOB_KEY), BY_BLOB, "left_anti")
         return missing.withColumn("action", F.lit("insert"))
     held = target.selectExpr(*BLOB_KEY, "true AS held", "modified_on AS held_version")
-    newer = F.col("table_name").isin(refreshed) & is_later("modified_on", "held_version")
+    newer = F.col("include_updates") & is_later("modified_on", "held_version")
     return (
         selected.join(held, BY_BLOB, "left")
+        .join(refreshed.select("table_name", "include_updates"), "table_name")
         .withColumn("action", F.when(F.isnull("held"), "insert").when(newer, "update"))
         .where("action IS NOT NULL")
-        .drop("held", "held_version")
+        .drop("held", "held_version", "include_updates")
     )
 
 
-def with_contents(selected: Measured, blobs: DataFrame, tables: DataFrame) -> DataFrame:
-    """The selected rows with their ``tenant`` and all columns of ``blobs``."""
+def with_owners(selected: DataFrame, tables: DataFrame) -> DataFrame:
+    """The selected rows of some tables, with each one's ``tenant`` and ``source_table``."""
     owners = tables.selectExpr("table_name", "source_table", "target_database AS tenant")
-    rows = fetch(blobs, selected, ["stream_id"])
-    return rows.join(control_side(owners), ["table_name", "source_table"])
+    return selected.join(owners, "table_name")

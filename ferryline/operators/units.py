@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferryline.frames import measure
 from ferryline.functions.guids import is_guid
 from ferryline.functions.text import truncate
-from ferryline.operators.joins import control_side
 from ferryline.operators.ordering import best_rows
 from ferryline.operators.routing import listed_units
 
@@ -50,7 +50,7 @@ def unlisted_units(metadata: DataFrame, units: DataFrame) -> DataFrame:
     """The units that own records but are on no list. Rows without a unit count as one such."""
     return (
         _owned_records(metadata)
-        .join(control_side(listed_units(units)), "business_unit", "left_anti")
+        .join(listed_units(units), "business_unit", "left_anti")
         .groupBy("business_unit")
         .agg(
             F.expr("count(*) AS metadata_rows"),
@@ -73,7 +73,7 @@ def tenant_overlap(metadata: DataFrame, units: DataFrame) -> DataFrame:
     )
     combinations = (
         _owned_records(metadata)
-        .join(control_side(audiences), "business_unit")
+        .join(measure(audiences).side, "business_unit")
         .groupBy("metadata_table", "record_id")
         .agg(F.expr("sort_array(collect_set(audience)) AS audiences"))
         .groupBy("audiences")

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, checkpoint
+from ferryline.frames import checkpoint
 from ferryline.functions.content import content_digest
 from ferryline.functions.times import is_later
+from ferryline.operators.contents import ADDRESS
 from ferryline.operators.filters import union_all
-from ferryline.operators.joins import cut_down, fetch_once, lookup
+from ferryline.operators.joins import lookup
 from ferryline.operators.ordering import accumulate, best_rows, max_before, min_after, sum_before
 from ferryline.schemas import (
     BLOB_KEY,
-    BY_ARRIVAL,
     BY_BLOB,
     BY_VERSION,
     DELIVERY,
@@ -43,19 +43,19 @@ def first_arrivals(staged: DataFrame, key: Sequence[str] = BY_BLOB) -> DataFrame
 def collapse_deltas(staged: DataFrame) -> DataFrame:
     """The newest row of each blob, and the number of ``deliveries`` that carried the blob.
 
-    All given columns are shuffled, so leave the contents out and get them with ``chosen_rows``.
+    All given columns are shuffled, so leave the contents out and fetch them by address.
     """
     return newest(staged.distinct(), F.count("*").alias("deliveries"))
 
 
 def _beside_held(offered: DataFrame, target: DataFrame, *columns: str) -> DataFrame:
     """Add ``held`` and some SQL ``columns`` of the target's row; all null where it has none."""
-    held = cut_down(target, offered, BY_BLOB).selectExpr(*BLOB_KEY, "true AS held", *columns)
+    held = target.selectExpr(*BLOB_KEY, "true AS held", *columns)
     return offered.join(held, BY_BLOB, "left")
 
 
 def plan_latest_wins(target: DataFrame, staged: DataFrame, any_order: bool = False) -> DataFrame:
-    """Per staged blob its newest version, with the ``action`` insert, update or skip.
+    """Per staged blob one addressed row of its newest version, to insert, update or skip.
 
     Only a strictly newer version updates. With ``any_order``, an equal version also does if it was
     received before the one held, so that it doesn't matter in which order deliveries are merged.
@@ -65,30 +65,25 @@ def plan_latest_wins(target: DataFrame, staged: DataFrame, any_order: bool = Fal
     if any_order:
         wins |= F.expr("modified_on <=> held_version AND (received_at, run_id) < came")
     action = F.when(F.isnull("held"), "insert").when(wins, "update").otherwise("skip")
-    compared = _beside_held(newest(staged.select(STAMP)), target, *held)
-    return compared.select(*DELIVERY_KEY, action.alias("action"))
+    compared = _beside_held(newest(staged.select(*STAMP, ADDRESS)), target, *held)
+    return compared.select(*DELIVERY_KEY, ADDRESS, action.alias("action"))
 
 
 def plan_insert_missing(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged blob its first arrival: to insert if the table lacks the blob, else to skip."""
-    compared = _beside_held(first_arrivals(staged.select(*BLOB_KEY, *ARRIVAL)), target)
-    return compared.selectExpr(*DELIVERY_KEY, "if(held, 'skip', 'insert') AS action")
+    compared = _beside_held(first_arrivals(staged.select(*BLOB_KEY, *ARRIVAL, ADDRESS)), target)
+    return compared.selectExpr(*DELIVERY_KEY, ADDRESS, "if(held, 'skip', 'insert') AS action")
 
 
 def plan_overwrite(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged blob its last arrival, to insert or update, and when the held row was created."""
-    arrivals = staged.select(*BLOB_KEY, *ARRIVAL)
+    arrivals = staged.select(*BLOB_KEY, *ARRIVAL, ADDRESS)
     last = best_rows(arrivals, BY_BLOB, F.struct(ARRIVAL), choose=F.max_by)
     return _beside_held(last, target, "creation_time AS first_created").selectExpr(
-        *DELIVERY_KEY, "if(held, 'update', 'insert') AS action", "first_created"
+        *DELIVERY_KEY, ADDRESS, "if(held, 'update', 'insert') AS action", "first_created"
     )
 
 
-def chosen_rows(staged: DataFrame, chosen: Measured) -> DataFrame:
-    """The whole staged row, once, for each chosen run_id, table_name and stream_id."""
-    return fetch_once(staged, chosen, BY_ARRIVAL)
-
-
 def count_actions(actions: DataFrame) -> DataFrame:
     """Per delivery, how many rows there are and how many have each ``action``."""
     return actions.groupBy(DELIVERY).agg(

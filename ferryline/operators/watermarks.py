@@ -5,13 +5,12 @@ They are columns of the config table. A config has one once ``is_initial_load_do
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import pin
 from ferryline.functions.times import moment
 from ferryline.operators.filters import given
-from ferryline.operators.joins import control_side
+from ferryline.operators.ordering import number_rows
 from ferryline.operators.run_logs import TABLE_RUN, all_steps_completed
 from ferryline.schemas import CHILDREN_STEP, WATERMARK_COLUMNS
 
@@ -70,9 +69,15 @@ def reset(
 ) -> DataFrame:
     """Set existing watermarks by hand, adding ``was_reset`` and ``previous_high_water``."""
     chosen = F.expr(HAS_WATERMARK) & given(target_database=tenant, table_name=table)
+    marked = config.withColumns({"was_reset": chosen, "previous_high_water": F.col("last_high_water")})
+    return set_by_hand(marked, F.col("was_reset"), to)
+
+
+def set_by_hand(config: DataFrame, chosen: Column, to: datetime) -> DataFrame:
+    """Give some configs a watermark that no run has set, and mark their first load as done."""
     return _set_where(
-        config.withColumns({"was_reset": chosen, "previous_high_water": F.col("last_high_water")}),
-        F.col("was_reset"),
+        config,
+        chosen,
         last_high_water=moment(to),
         last_run_id=F.lit(None),
         last_run_completed_at=F.lit(None),
@@ -90,13 +95,12 @@ def list_watermarks(
     config: DataFrame, runs: DataFrame, tenant: str | None = None, table: str | None = None
 ) -> DataFrame:
     """The watermarks by table, with their databases and the status of the run that set them."""
-    marks = pin(config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table)))
-    statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status").join(
-        control_side(marks.select("last_run_id")), "last_run_id", "left_semi"
-    )
-    return marks.join(statuses, "last_run_id", "left").select(
+    marks = config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table))
+    statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status")
+    listed = number_rows(marks, [], ["table_name"], "list_position")
+    return listed.join(statuses.join(marks, "last_run_id", "left_semi"), "last_run_id", "left").select(
         "table_name",
-        F.row_number().over(Window.orderBy("table_name")).alias("list_position"),
+        F.col("list_position").cast("int"),
         "target_database",
         "source_database",
         "metadata_database",

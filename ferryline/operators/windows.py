@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.frames import measure
 from ferryline.functions.times import moment, shift
-from ferryline.operators.filters import in_window, union_all
-from ferryline.operators.joins import control_side
-from ferryline.operators.routing import change_time
+from ferryline.operators.filters import union_all
+from ferryline.operators.ordering import accumulate, sum_before
+from ferryline.operators.routing import change_time, in_any_window, measure_tables
 
 DELTA, FULL = "Delta", "Full"
 DEFAULT_BUFFER_MINUTES = 240
@@ -55,18 +56,21 @@ def with_windows(
 
 def next_windows(tables: DataFrame, metadata: DataFrame, started_at: datetime) -> DataFrame:
     """Each config's next Delta and Full window, with the metadata rows of any unit inside it."""
-    windows = union_all(
-        with_windows(tables, run_type, started_at).withColumn("run_type", F.lit(run_type))
-        for run_type in (DELTA, FULL)
+    windows = measure_tables(
+        union_all(
+            with_windows(tables, run_type, started_at).withColumn("run_type", F.lit(run_type))
+            for run_type in (DELTA, FULL)
+        )
     )
-    # Tenants mostly share their windows, so each distinct one is counted once.
-    span = ["metadata_table", "metadata_modified_on_col", "window_start", "window_end"]
-    paired = metadata.join(control_side(windows.select(span)), "metadata_table")
-    counts = in_window(paired.withColumn("changed_at", change_time())).groupBy(span).count()
-    return windows.join(counts, span, "left").selectExpr(
-        "table_name",
-        "run_type",
-        "window_start",
-        "window_end",
-        "coalesce(count, 0) AS metadata_rows",
+    feed, shown = ["metadata_table", "metadata_modified_on_col"], ["table_name", "run_type", "window_start", "window_end"]
+    feeds = measure(windows.frame.select(feed).distinct())
+    timed = metadata.where(in_any_window(windows)).join(feeds.side, "metadata_table")
+    saves = timed.groupBy(*feed, change_time().alias("instant")).count()
+    # On one timeline per feed, a window has the saves up to its end less those up to its start.
+    bounds = windows.frame.selectExpr(
+        *feed, *shown, "stack(2, window_start, -1, window_end, 1) AS (instant, sign)"
     )
+    order = ["instant", "table_name"]
+    swept = accumulate(union_all([saves, bounds]), feed, order, saves=sum_before("count"))
+    inside = F.expr("greatest(sum(sign * saves), 0) AS metadata_rows")
+    return swept.where("sign IS NOT NULL").groupBy(shown).agg(inside)

@@ -1,6 +1,7 @@
 """The consumer's jobs: merging staged deltas into its tables, and applying deletions.
 
-Each decides on keys alone, then rewrites only the files that hold a replaced or deleted row.
+Each decides on keys alone, then rewrites only the folders that hold a replaced or deleted row. No
+content is shuffled.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from ferryline.errors import MergeCheckFailed
 from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators import versions
+from ferryline.operators.contents import addressed, fetch
 from ferryline.operators.deletions import buried_keys, opted_in, vanished_blobs
 from ferryline.operators.joins import not_in
 from ferryline.schemas import BLOB_KEY, BY_BLOB, DELIVERY, TOMBSTONE_KEY
@@ -52,21 +54,21 @@ def _merge(
     **values: Column,
 ) -> DataFrame:
     """Carry out a plan, log it, and publish both only if the table has the rows it should."""
-    merged_at = moment(now or utc_now())
+    merged_at, staged = moment(now or utc_now()), addressed(staged)
     with warehouse.update() as draft:
         target = draft.base.read("target_blobs")
-        plan = measure(planner(target, staged))
-        rows = versions.chosen_rows(staged, plan.narrowed("*", where="action <> 'skip'"))
-        values["updated_at"] = F.when(F.col("action") == "update", merged_at)
-        outdated = plan.few(*BY_BLOB, where="action = 'update'")
-        draft.replace_keys("target_blobs", outdated, rows.withColumns(values))
+        plan = measure(planner(target, staged), inserts="count(if(action = 'insert', 1, NULL))")
         log = versions.count_actions(plan.frame).withColumn("merged_at", merged_at)
         draft.append("merge_log", log)
-        expected = target.count() + plan.frame.where("action = 'insert'").count()
+        rows = fetch(staged, plan.narrowed("*", where="action <> 'skip'"))
+        values["updated_at"] = F.when(F.col("action") == "update", merged_at)
+        outdated = plan.few(*BY_BLOB, where="action = 'update'")
+        draft.replace_keys("target_blobs", outdated, [it.withColumns(values) for it in rows])
+        expected = target.count() + plan.totals["inserts"]
         found = draft.read("target_blobs").count()
         if found != expected:
             raise MergeCheckFailed(f"the merged table has {found} rows instead of {expected}")
-    return plan.frame.select(*BLOB_KEY, "action")
+    return plan.side.select(*BLOB_KEY, "action")
 
 
 def write_delivery_audit(warehouse: Warehouse) -> None:

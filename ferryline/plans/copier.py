@@ -1,29 +1,28 @@
 """Copying a run's tables, and carrying on or stopping when some of them fail."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import replace
-from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, checkpoint, control_rows, local_frame, measure
+from ferryline.frames import Measured, checkpoint, local_frame, measure
 from ferryline.operators import constraints
 from ferryline.operators.batches import assign_batches
+from ferryline.operators.contents import ADDRESS
 from ferryline.operators.error_rules import RuleBook
-from ferryline.operators.ordering import best_rows
-from ferryline.operators.selection import with_contents
-from ferryline.plans.delta import Delta, Inputs
-from ferryline.plans.failures import Failure, as_failures, check_setup, classify_failures
+from ferryline.operators.ordering import best_rows, number_rows
+from ferryline.operators.routing import in_span, measure_tables, only_tenant
+from ferryline.plans.delta import Delta
+from ferryline.plans.failures import error_number, is_job_failure, with_setup_faults
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.run import Run
 from ferryline.schemas import COPY_STEPS, INT, SETUP_STEP, TABLE_BATCH, TABLE_STEP, TEXT, schema_of
-from ferryline.sources.warehouse import Warehouse
+from ferryline.session import side_by_side
+from ferryline.sources.warehouse import Draft, Warehouse
 
 _MOVED = schema_of(table_name=TEXT, stream_id=TEXT, action=TEXT, distance=INT)
 
@@ -31,7 +30,7 @@ _MOVED = schema_of(table_name=TEXT, stream_id=TEXT, action=TEXT, distance=INT)
 class _Screened(NamedTuple):
     """The tables that may go ahead, their plan with a ``withheld`` flag, and refused batches."""
 
-    names: list[str]
+    delta: Delta
     plan: Measured
     refused: DataFrame | None
 
@@ -41,121 +40,170 @@ class Copier:
 
     Attributes:
         moved: The key, action and distance of every row stored so far.
+        stopped: Whether a fatal error came up while copying, as opposed to before.
         cause: The exception that stopped the run, if one did.
     """
 
     def __init__(self, warehouse: Warehouse, run: Run, journal: RunJournal):
         self._warehouse, self._journal = warehouse, journal
         self._run, self._request = run, run.request
-        self._configs = {row.table_name: row.asDict() for row in control_rows(run.tables)}
+        self._has_copied = False
         self.moved = local_frame(warehouse.spark, [], _MOVED)
+        self.stopped = False
         self.cause: Exception | None = None
 
     def copy_all(self) -> None:
-        """Copy the sound tables that precede, by name, the first one with a fatal fault."""
-        pending = self._groups()
-        fatal_at_setup = len(self._journal.fatal_messages)
-        while pending and len(self._journal.fatal_messages) == fatal_at_setup:
-            names, *pending = pending
-            try:
-                self._copy(names)
-            except Exception as error:
-                pending = self._retries(names, error) + pending
-            if pending:
-                self._journal.flush()
+        """Open the run, and copy its sound tables until all are done or a fatal error stops it."""
+        first_jobs = [self._journal.open, self._sound_tables, self._plan_ahead]
+        _, tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), first_jobs)
+        for group in self._by_source(tables.frame) if self._request.by_source else [tables]:
+            self._attempt(group, plan)
+
+    def _plan_ahead(self) -> Measured | None:
+        """The plan of all tables, unless they go by source. A failure recurs, and is logged, later."""
+        with suppress(Exception):
+            if not self._request.by_source:
+                return self._plan(Delta(self._run.inputs, self._request, self._run.tables))
+        return None
+
+    def _plan(self, delta: Delta) -> Measured:
+        return measure(delta.plan(self._run.finished_steps).withColumn("withheld", F.lit(False)))
+
+    def _sound_tables(self) -> Measured:
+        """Log the tables that fail their checks, and return those of the others that are to run."""
+        tables, inputs = self._run.tables, self._run.inputs
+        blobs = inputs.blobs.where(in_span(tables, "source_table"))
+        metadata = inputs.metadata.where(in_span(tables, "metadata_table"))
+        marked = with_setup_faults(tables.frame, inputs.units, blobs, metadata, self._request.checks)
+        checked = measure(marked, faults="count(error_number)")
+        if not checked.totals["faults"]:
+            return tables
+        faults = self._rules.classify(checked.frame.where("error_number IS NOT NULL"))
+        sound = checked.frame.where("error_number IS NULL").select(tables.frame.columns)
+        return replace(tables, frame=self._fail_in_turn(faults, sound, self._request.keep_going))
 
     @cached_property
     def _rules(self) -> RuleBook:
         return RuleBook(self._warehouse.read("error_rules"))
 
-    def _classified(self, failures: list[Failure]) -> list[Failure]:
-        return classify_failures(self._warehouse.spark, failures, self._rules) if failures else []
-
-    def _groups(self) -> list[list[str]]:
-        """Log the tables that fail their set-up checks, and group the others for copying."""
-        tables, units = self._run.tables, self._warehouse.read("tenant_units")
-        named_tenant = self._request.tenant is not None
-        failures = self._classified(list(check_setup(tables, units, units_required=named_tenant)))
-        if self._request.tolerate_misconfigured:
-            failures = [replace(failure, is_fatal=False) for failure in failures]
-        groups = defaultdict(list)
-        for name in self._survivors(sorted(self._configs), failures):
-            source = self._configs[name]["source_table"]
-            groups[source if self._request.by_source else None].append(name)
-        return list(groups.values())
-
-    def _survivors(self, names: Sequence[str], failures: Sequence[Failure]) -> list[str]:
-        """Log failures up to the first fatal one, and return the sound tables that precede it."""
-        failed, sound = {failure.table_name: failure for failure in failures}, []
-        for name in names:
-            if name not in failed:
-                sound.append(name)
-                continue
-            self._journal.fail(failed[name])
-            if failed[name].is_fatal:
-                break
-        return sound
-
-    def _retries(self, names: list[str], error: Exception) -> list[list[str]]:
-        """Log why tables failed; or, if a rule may excuse one of them, halve them to find it."""
-        failure = Failure(None, SETUP_STEP, None, str(error).strip() or repr(error))
-        verdicts = [replace(failure, table_name=name) for name in names]
-        if isinstance(error, (PySparkException, Py4JJavaError)):
-            verdicts = self._classified(verdicts)
-        if all(verdict.is_fatal for verdict in verdicts):
-            self.cause = error
-        elif len(names) > 1:
-            return [names[: len(names) // 2], names[len(names) // 2 :]]
-        self._journal.fail(verdicts[0] if len(names) == 1 else failure)
-        return []
-
-    def _copy(self, names: list[str]) -> None:
-        """Publish some tables' rows and parents. The journal hears of them only after that."""
-        began = self._journal.now()
-        configs = (self._configs[name] for name in names)
-        tables = local_frame(self._warehouse.spark, configs, self._run.tables.schema)
-        with self._warehouse.update() as draft:
-            delta = Delta(Inputs.of(draft.base), self._request, tables)
-            screened = self._screen(delta, names, measure(delta.plan(self._run.finished_steps)))
-            accepted = screened.plan.narrowed("*", where="NOT withheld")
-            delta.store(draft, accepted)
-            self._journal.queue_parents(draft, screened.plan.frame)
-            per_step = screened.plan.frame.groupBy("table_name", "step").agg(
-                F.expr("(count_if(NOT withheld), count_if(withheld))")
-            )
-            counts = {(table, step): rows for table, step, rows in control_rows(per_step)}
-        self._report(screened, counts, began)
+    def _by_source(self, tables: DataFrame) -> Iterator[Measured]:
+        turns = tables.groupBy("source_table").agg(F.min("table_name").alias("first_table"))
+        turns = measure(number_rows(turns, [], ["first_table"], "turn"))
+        for turn in range(1, turns.rows + 1):
+            if not self.stopped:
+                source = turns.frame.where(F.col("turn") == turn)
+                yield measure_tables(tables.join(source, "source_table", "left_semi"))
+
+    def _fail_in_turn(self, faults: DataFrame, sound: DataFrame, keep_going: bool = False) -> DataFrame:
+        """Log faults, by table name, up to the first fatal one. Returns the sound tables before it."""
+        fatal = "if(is_fatal, table_name, NULL)"
+        judged = measure(faults, table=f"min({fatal})", message=f"min_by(error_message, {fatal})")
+        stop = None if keep_going else judged.totals["table"]
+        reached = F.lit(True) if stop is None else F.col("table_name") <= stop
+        self._journal.fail(judged.frame.where(reached), judged.totals["message"])
+        return sound.where(reached)
+
+    def _attempt(self, tables: Measured, plan: Measured | None, steps: Sequence[int] = COPY_STEPS) -> bool:
+        """Publish some steps' rows and parents, then tell the journal. Returns whether it worked."""
+        if self.stopped:
+            return False
+        if self._has_copied and steps == COPY_STEPS:
+            self._journal.flush()
+        began, screened = self._journal.now(), None
+        try:
+            with self._warehouse.update() as draft:
+                screened = self._screen(draft, tables, plan, steps)
+                accepted = screened.plan.narrowed("*", where="NOT withheld")
+                self._journal.queue_parents(draft, screened.plan.frame)
+                screened.delta.store(draft, accepted)
+                ends = _step_ends(screened, steps)
+        except Exception as error:
+            tables, steps = (screened.delta.tables, steps) if screened else (tables, ())
+            self._recover(tables, plan, steps, error)
+            return False
+        self._journal.end_steps(ends.frame, began)
+        if ends.totals["withheld"]:
+            rows = constraints.unfinished_batch_rows(screened.plan.frame, screened.refused)
+            self._journal.add_batches(rows, screened.refused, began)
         self.moved = self.moved.unionByName(accepted.frame.select(_MOVED.names))
+        self._has_copied = True
+        return True
 
-    def _screen(self, delta: Delta, names: list[str], plan: Measured) -> _Screened:
+    def _screen(self, draft: Draft, tables: Measured, plan: Measured | None, steps: Sequence[int]) -> _Screened:
         """Check the batches. A fatal refusal fails its table; any other withholds its batch."""
-        checks, target = self._request.constraints, delta.inputs.target
+        target = draft.base.read("target_blobs", only_tenant(tables))
+        delta = Delta(self._run.inputs._replace(target=target), self._request, tables)
+        plan, checks = plan or self._plan(delta), self._request.constraints
+        rows = plan.frame.where(F.col("step").isin(*steps))
+        if tables is not self._run.tables:
+            rows = rows.join(tables.side, "table_name", "left_semi")
+        plan = replace(plan, frame=rows)
         if not checks:
-            unchecked = replace(plan, frame=plan.frame.withColumn("withheld", F.lit(False)))
-            return _Screened(names, unchecked, None)
-        rows = with_contents(plan, delta.blobs.drop("file_stream"), delta.tables)
+            return _Screened(delta, plan, None)
+        rows = delta.blobs.drop("file_stream", "source_table", ADDRESS).join(plan.side.drop("withheld"), "stream_id")
         rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
         batched = checkpoint(assign_batches(rows, TABLE_STEP, self._request.batch_size))
         refused = checkpoint(constraints.refused_batches(batched, target, checks, self._rules))
         fatal = best_rows(refused.where("is_fatal"), ["table_name"], F.struct(TABLE_BATCH))
-        names = self._survivors(names, as_failures(fatal))
-        kept = F.col("table_name").isin(names)
-        marked = constraints.mark_withheld(batched.where(kept), refused)
-        columns = [*plan.frame.columns, "step_number", "batch_number", "withheld"]
-        return _Screened(names, measure(marked.select(columns)), refused.where(kept))
-
-    def _report(
-        self, screened: _Screened, counts: dict[tuple[str, int], tuple[int, int]], began: datetime
-    ) -> None:
-        """A step with withheld rows is not completed, which is what holds its watermark back."""
-        for table in screened.names:
-            for step in COPY_STEPS:
-                stored, withheld = counts.get((table, step), (0, 0))
-                if withheld:
-                    reason = f"{withheld} rows were withheld, and wait for a later run."
-                    self._journal.end_step(table, step, stored, began, "FailedNonFatal", reason)
-                else:
-                    self._journal.end_step(table, step, stored, began)
-        if any(withheld for _, withheld in counts.values()):
-            rows = constraints.unfinished_batch_rows(screened.plan.frame, screened.refused)
-            self._journal.add_batches(rows, screened.refused)
+        if not fatal.isEmpty():
+            self.stopped = True
+            sound = tables.frame.join(fatal, "table_name", "left_anti")
+            delta = Delta(delta.inputs, self._request, measure_tables(self._fail_in_turn(fatal, sound)))
+            batched, refused = (it.join(delta.tables.side, "table_name", "left_semi") for it in (batched, refused))
+        marked = constraints.mark_withheld(batched, refused)
+        return _Screened(delta, measure(marked.select(*plan.frame.columns, *TABLE_BATCH[1:])), refused)
+
+    def _recover(self, tables: Measured, plan: Measured | None, steps: Sequence[int], error: Exception) -> None:
+        """Log a failure, after tracing it to its table if a rule may excuse it, and to its step.
+
+        ``steps`` are those that were being written; none if the failure came while planning.
+        """
+        message, count = str(error).strip() or repr(error), tables.frame.count()
+        suspects = tables.frame.select(
+            "table_name",
+            F.explode(F.lit(list(steps) if len(steps) == 1 else [SETUP_STEP, *steps])).alias("step_number"),
+            F.lit(error_number(error)).cast("int").alias("error_number"),
+            F.lit(message).alias("error_message"),
+        )
+        unexcused = {"is_fatal": F.lit(True), "error_scope": F.lit("Table")}
+        may_go_on = is_job_failure(error) and not self.stopped
+        verdicts = self._rules.classify(suspects) if may_go_on else suspects.withColumns(unexcused)
+        excusable = not verdicts.where("NOT is_fatal").isEmpty()
+        if count > 1 and excusable:
+            numbered = checkpoint(number_rows(tables.frame, [], ["table_name"], "place"))
+            for half in (f"place <= {count // 2}", f"place > {count // 2}"):
+                self._attempt(measure_tables(numbered.where(half).drop("place")), plan)
+        elif count == 1 and len(steps) > 1 and may_go_on:
+            for step in steps:
+                if not self._attempt(tables, plan, [step]):
+                    break
+        elif excusable:
+            self._journal.fail(verdicts)
+        else:
+            self.stopped, self.cause = True, error
+            self._journal.fail(_one_failure(verdicts, error_number(error), message), message)
+
+
+def _one_failure(suspects: DataFrame, number: int | None, message: str) -> DataFrame:
+    """A fatal error, which names a table only if no other can have caused it."""
+    return suspects.select(
+        F.expr("if(min(table_name) = max(table_name), min(table_name), NULL) AS table_name"),
+        F.expr(f"coalesce(min(step_number), {SETUP_STEP}) AS step_number"),
+        F.expr("if(count(*) = 1, min(error_scope), 'Table') AS error_scope"),
+        F.lit(number).cast("int").alias("error_number"),
+        F.lit(message).alias("error_message"),
+        F.lit(True).alias("is_fatal"),
+    )
+
+
+def _step_ends(screened: _Screened, steps: Sequence[int]) -> Measured:
+    """A step with withheld rows is not completed, which is what holds its watermark back."""
+    counted = screened.delta.per_step(screened.plan.frame, "count_if(withheld) AS withheld")
+    ends = counted.where(F.col("step").isin(*steps)).selectExpr(
+        "table_name",
+        "step AS step_number",
+        "row_count - withheld AS row_count",
+        "if(withheld = 0, 'Completed', 'FailedNonFatal') AS ending",
+        "nullif(withheld, 0) || ' rows were withheld, and wait for a later run.' AS reason",
+    )
+    return measure(ends, withheld="count(reason)")

@@ -7,17 +7,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.frames import checkpoint, measure
 from ferryline.functions.guids import guid_for
+from ferryline.functions.text import folder_name
 from ferryline.functions.times import moment, utc_now
-from ferryline.operators.filters import given, where_given
+from ferryline.operators.contents import ADDRESS, addressed, fetch
+from ferryline.operators.filters import given, union_all, where_given
+from ferryline.operators.hierarchy import PARENT, PATH, share_paths
+from ferryline.operators.joins import having_keys
 from ferryline.operators.watermarks import rewind
 from ferryline.operators.windows import DELTA
 from ferryline.plans.consumer import merge_newer
-from ferryline.plans.delta import ExtractRequest
 from ferryline.plans.extract import RunResult, run_extract
-from ferryline.schemas import CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
-from ferryline.sources import exports
+from ferryline.plans.request import ExtractRequest
+from ferryline.schemas import BLOB_KEY, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
+from ferryline.sources import exports, files
 from ferryline.sources.exports import CORRUPT, DEFAULT_STRIPES, INTACT, MISSING
+from ferryline.sources.share import write_files
 from ferryline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,23 +39,20 @@ def export_targets(
 ) -> DataFrame:
     """Write and verify an export of one tenant's tables, or of everyone's. Returns the manifest."""
     snapshot = warehouse.snapshot()
-    rows = where_given(snapshot.read("target_blobs"), tenant=tenant)
+    rows = where_given(snapshot.read("target_blobs", tenant), tenant=tenant)
     if tenant is not None:
         configs = where_given(snapshot.read("table_config"), target_database=tenant)
         if configs.isEmpty() and rows.isEmpty():
             raise ValueError(f"unknown tenant {tenant!r}")
-    tenants = [] if tenant is None else [tenant]
-    manifest = exports.write_export(rows, root, name, stripes, tenants, compress)
-    return exports.manifest_frame(warehouse.spark, dict.fromkeys(manifest, INTACT))
+    return exports.write_export(rows, root, name, stripes, tenant, compress).drop(*exports.PLACE)
 
 
 def verify_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The manifest of a delivered export, with each stripe's state. Nothing is restored."""
-    states = exports.check_stripes(spark, root, exports.read_manifest(spark, root, name))
-    for stripe, state in states.items():
-        if state != INTACT:
-            logger.warning("%s is %s", stripe.stripe_name, state)
-    return exports.manifest_frame(spark, states)
+    verified = exports.check_stripes(spark, root, name)
+    for stripe in verified.where(F.col("state") != INTACT).toLocalIterator():
+        logger.warning("%s is %s", stripe.stripe_name, stripe.state)
+    return verified.drop(*exports.PLACE)
 
 
 def restorable_tenants(verified: DataFrame) -> DataFrame:
@@ -64,12 +67,27 @@ def restorable_tenants(verified: DataFrame) -> DataFrame:
     )
 
 
+def export_directory(warehouse: Warehouse, root: str, tenant: str | None = None) -> DataFrame:
+    """Write one tenant's tables, or everyone's, as folders and files into a new or empty folder.
+
+    Returns each blob's path, and the size and checksum of its file as written.
+    """
+    if files.glob(warehouse.spark, f"{files.literal(root)}/*"):
+        raise FileExistsError(f"{root} is not empty")
+    held = addressed(where_given(warehouse.snapshot().read("target_blobs", tenant), tenant=tenant))
+    paths = share_paths(held.select(*BLOB_KEY, "name", PATH, PARENT, "is_directory", ADDRESS))
+    paths = measure(paths.drop("name", PATH, PARENT).withColumn("top_folder", folder_name("table_name")))
+    top = files.absolute(warehouse.spark, root)
+    portions = fetch(held.select(ADDRESS, "file_stream"), paths)
+    return union_all(checkpoint(write_files(rows.drop(ADDRESS), top)) for rows in portions)
+
+
 def clear_target(warehouse: Warehouse, tenant: str) -> None:
     """Empty a tenant's tables, but for their nameless rows."""
     if not tenant:
         raise ValueError("clearing needs a tenant")
     with warehouse.update() as draft:
-        draft.replace_where("target_blobs", _clearable(tenant))
+        draft.replace_where("target_blobs", _clearable(tenant), tenant=tenant)
 
 
 def _clearable(tenant: str) -> Column:
@@ -91,19 +109,18 @@ def restore_export(
     likely_step = f"""CASE WHEN parent_path_locator IS NULL THEN {ROOTS_STEP}
                            WHEN is_directory THEN {PARENTS_STEP}
                            ELSE {CHILDREN_STEP} END"""
-    manifest = exports.read_manifest(consumer.spark, root, name)
-    rows = exports.read_export(consumer.spark, root, manifest).withColumns(
+    verified = exports.check_stripes(consumer.spark, root, name)
+    rows = exports.read_export(verified, root, name).withColumns(
         {
             "run_id": delivery_id(name),
             "received_at": moment(received_at or utc_now()),
             "step": F.expr(f"coalesce(step, {likely_step})"),
         }
     )
-    tenants = sorted({stripe.tenant for stripe in manifest})
-    this_delivery = F.col("tenant").isin(tenants) & (F.col("run_id") == delivery_id(name))
+    deliveries = measure(verified.where("stripe = 1").select(delivery_id(name).alias("run_id")))
     with consumer.update() as draft:
-        draft.replace_where("staged_blobs", this_delivery, rows)
-    return consumer.snapshot().newer_than(draft.base).read("staged_blobs").where(this_delivery)
+        draft.replace_keys("staged_blobs", deliveries, rows)
+    return having_keys(consumer.snapshot().newer_than(draft.base).read("staged_blobs"), deliveries)
 
 
 def ship(
@@ -118,7 +135,7 @@ def ship(
     # Rows stored while the export is written would be cleared unshipped, so they void the clearing.
     with warehouse.update() as draft:
         export_targets(warehouse, root, name, request.tenant, stripes)
-        draft.replace_where("target_blobs", _clearable(request.tenant))
+        draft.replace_where("target_blobs", _clearable(request.tenant), tenant=request.tenant)
     return name
 
 

@@ -1,78 +1,37 @@
-"""What an extract is asked to do, and the rows that this comes to."""
+"""The rows that an extract request comes to."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, control_rows, is_huge, measure, pin
+from ferryline.frames import Measured, measure
 from ferryline.functions.content import size_bytes
 from ferryline.functions.times import moment, utc_now
-from ferryline.operators.batches import DEFAULT_BATCH_SIZE
 from ferryline.operators.configs import choose_tables
-from ferryline.operators.constraints import Constraint
-from ferryline.operators.filters import exclude
-from ferryline.operators.joins import control_side
-from ferryline.operators.routing import window_changes
+from ferryline.operators.contents import ADDRESS, addressed, fetch, gather
+from ferryline.operators.filters import exclude, where_given
+from ferryline.operators.metadata import reads_table, with_own_tables
+from ferryline.operators.routing import in_span, measure_tables, only_tenant, window_changes
 from ferryline.operators.selection import (
-    Steps,
     eligible_blobs,
     lowest_step,
     skip_steps,
     still_needed,
-    with_contents,
+    with_owners,
 )
-from ferryline.operators.windows import DELTA, Lookback, check_run_type, with_windows
+from ferryline.operators.windows import with_windows
+from ferryline.plans.request import ExtractRequest
 from ferryline.schemas import BLOB_KEY, BY_BLOB, COPY_STEPS
+from ferryline.session import side_by_side
 from ferryline.sources.tables import read_tables
 from ferryline.sources.warehouse import Draft, Snapshot
 
 INPUT_TABLES = ("table_config", "tenant_units", "blob_metadata", "source_blobs", "target_blobs")
-
-
-@dataclass(frozen=True)
-class ExtractRequest:
-    """The settings of one run.
-
-    Attributes:
-        run_type: ``Delta`` reads from each table's watermark on; ``Full`` ignores the watermarks.
-        tenant: Run this tenant, whatever its extract flag says. None means all enabled tenants.
-        table: Run only the config of this name.
-        unit: Copy only this business unit's changes. Such a run moves no watermark.
-        batch_size: Rows per batch in the log and under ``constraints``.
-        run_id: The id to run under. If it is logged already, that run is resumed.
-        started_at: The time that windows are counted from. None means now.
-        barred: Ids of blobs not to copy even as parents, besides those the warehouse bars.
-        steps: How each step picks its rows.
-        lookback: How far back to read without a watermark.
-        refresh: Also replace held blobs by newer versions, in tables that include updates.
-        point_in_time: See only the metadata that had been captured by ``started_at``.
-        constraints: Rules that new rows must meet, or their batch is refused.
-        by_source: Copy and publish one source table at a time, so that a crash loses less work.
-        tolerate_misconfigured: Skip misconfigured tables even where the error rules say to stop.
-    """
-
-    run_type: str = DELTA
-    tenant: str | None = None
-    table: str | None = None
-    unit: str | None = None
-    batch_size: int | None = DEFAULT_BATCH_SIZE
-    run_id: str | None = None
-    started_at: datetime | None = None
-    barred: Collection[str] = ()
-    steps: Steps = Steps()
-    lookback: Lookback = Lookback()
-    refresh: bool = False
-    point_in_time: bool = False
-    constraints: Sequence[Constraint] = ()
-    by_source: bool = False
-    tolerate_misconfigured: bool = False
-
-    def __post_init__(self) -> None:
-        check_run_type(self.run_type)
+# The tables that others add files to while a warehouse reads them where they lie.
+STORE_TABLES = ("blob_metadata", "source_blobs")
 
 
 class Inputs(NamedTuple):
@@ -85,13 +44,17 @@ class Inputs(NamedTuple):
     target: DataFrame
 
     @classmethod
-    def of(cls, snapshot: Snapshot) -> "Inputs":
-        """A warehouse's tables, without the blobs on its standing list of barred ones."""
-        inputs = cls(*map(snapshot.read, INPUT_TABLES))
-        if "barred_blobs" not in snapshot.tables:
-            return inputs
-        barred = control_side(snapshot.read("barred_blobs"))
-        return inputs._replace(blobs=inputs.blobs.join(barred, "stream_id", "left_anti"))
+    def of(cls, snapshot: Snapshot, tenant: str | None = None) -> "Inputs":
+        """A warehouse's tables, with its attached metadata and without its barred blobs.
+
+        Naming a tenant leaves the other tenants' folders out of the target.
+        """
+        tables = side_by_side(snapshot.spark, lambda name: snapshot.read(name, tenant), INPUT_TABLES)
+        config, units, metadata, blobs, target = tables
+        config, metadata = with_own_tables(config, metadata, snapshot.own_metadata())
+        if snapshot.paths("barred_blobs"):
+            blobs = addressed(blobs).join(snapshot.read("barred_blobs"), "stream_id", "left_anti")
+        return cls(config, units, metadata, blobs, target)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -101,21 +64,27 @@ class Inputs(NamedTuple):
 
 def tables_to_run(config: DataFrame, request: ExtractRequest) -> DataFrame:
     """The configs that a request covers, with their windows."""
-    chosen = choose_tables(config, request.tenant, request.table)
-    started_at = request.started_at or utc_now()
-    return pin(with_windows(chosen, request.run_type, started_at, request.lookback))
+    chosen = where_given(
+        choose_tables(config, request.tenant, request.table),
+        source_table=request.source_table,
+    )
+    if request.metadata_table is not None:
+        chosen = chosen.where(reads_table(request.metadata_table))
+    return with_windows(chosen, request.run_type, request.started_at or utc_now(), request.lookback)
 
 
 class Delta:
-    """The rows that some ``tables``, which have their windows, are due under a request."""
+    """The rows that some ``tables``, as ``measure_tables`` gives them, are due under a request."""
 
-    def __init__(self, inputs: Inputs, request: ExtractRequest, tables: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, request: ExtractRequest, tables: Measured | None = None):
         self.inputs, self.request = inputs, request
-        self.tables = tables_to_run(inputs.config, request) if tables is None else tables
-        self._configs = control_rows(
-            self.tables.select("table_name", "source_table", "include_updates")
-        )
-        self.blobs = self._in_reach(inputs.blobs)
+        self.tables = tables or measure_tables(tables_to_run(inputs.config, request))
+
+    @cached_property
+    def blobs(self) -> DataFrame:
+        """The unbarred blobs with their addresses, under filters that reach the Parquet scan."""
+        blobs = exclude(addressed(self.inputs.blobs), self.request.barred)
+        return blobs.where(in_span(self.tables, "source_table"))
 
     def changes(self) -> DataFrame:
         """Every table's changes in its window."""
@@ -131,53 +100,41 @@ class Delta:
         return eligible_blobs(self.changes(), self.blobs)
 
     def plan(self, finished: DataFrame | None = None) -> DataFrame:
-        """The key, step and action of each row to move, leaving out the ``finished`` steps."""
+        """The key, address, step and action of each row to move, but for the ``finished`` steps."""
         candidates = self.request.steps.candidates(self.eligible(), self.blobs)
         if finished is not None:
             candidates = skip_steps(candidates, finished)
-        updatable = [config.table_name for config in self._configs if config.include_updates]
-        refreshed = updatable if self.request.refresh else []
-        return still_needed(lowest_step(candidates), self.inputs.target, refreshed)
+        target = self.inputs.target.where(in_span(self.tables, "table_name"))
+        tables = self.tables.side
+        needed = still_needed(lowest_step(candidates), target, tables if self.request.refresh else None)
+        return with_owners(needed, tables)
 
     def per_step(self, rows: DataFrame, *totals: str) -> DataFrame:
         """The ``row_count`` and SQL ``totals`` of rows, for every step of every table."""
         counted = rows.groupBy("table_name", "step").agg(
             F.expr("count(*) AS row_count"), *map(F.expr, totals)
         )
-        steps = self.tables.selectExpr(
+        steps = self.tables.frame.selectExpr(
             "table_name", f"explode(array{COPY_STEPS}) AS step", "window_start", "window_end"
         )
         return steps.join(counted, ["table_name", "step"], "left").fillna(0)
 
-    def preview(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """A dry run: each step's window, and the rows and bytes that it would move.
-
-        Given the inputs' snapshot, it measures contents only in the files that have some to move.
-        """
-        plan, source = measure(self.plan().select(*BLOB_KEY, "step")), self.inputs.blobs
-        if snapshot is not None:
-            source = snapshot.read_around("source_blobs", plan.narrowed("stream_id"))
-        sizes = self._in_reach(source).select("stream_id", "source_table", size_bytes())
-        rows = with_contents(plan, sizes, self.tables)
-        return self.per_step(rows, "sum(size_bytes) AS total_bytes")
+    def preview(self) -> DataFrame:
+        """A dry run: each step's window, and the rows and bytes that it would move."""
+        plan = measure(self.plan().select(*BLOB_KEY, "source_table", ADDRESS, "step"))
+        sizes = self.blobs.select("stream_id", "source_table", ADDRESS, size_bytes())
+        return self.per_step(gather(fetch(sizes, plan)), "sum(size_bytes) AS total_bytes")
 
     def store(self, draft: Draft, plan: Measured, order: Sequence[str] = ("step",)) -> None:
         """Copy the planned rows into the target, marked with the request's run id."""
-        source = draft.base.read_around("source_blobs", plan.narrowed("stream_id"))
-        rows = with_contents(plan, self._in_reach(source), self.tables)
-        rows = rows.withColumn("run_id", F.lit(self.request.run_id))
-        if plan.fits_broadcast and is_huge(source):
-            # Left where they were read, a few rows out of a huge source would each get a file.
-            rows = rows.hint("rebalance")
+        now = moment(self.request.started_at or utc_now())
+        marks = {
+            "run_id": F.lit(self.request.run_id),
+            "updated_at": F.when(F.col("action") == "update", now),
+        }
+        rows = [it.withColumns(marks) for it in fetch(self.blobs, plan)]
         if self.request.refresh:
-            now = moment(self.request.started_at or utc_now())
-            rows = rows.withColumn("updated_at", F.when(F.col("action") == "update", now))
             outdated = plan.few(*BY_BLOB, where="action = 'update'")
-            draft.replace_keys("target_blobs", outdated, rows)
+            draft.replace_keys("target_blobs", outdated, rows, only_tenant(self.tables))
         else:
             draft.append("target_blobs", rows, order)
-
-    def _in_reach(self, blobs: DataFrame) -> DataFrame:
-        """The unbarred blobs of these tables' sources, as filters that reach the Parquet scan."""
-        sources = sorted({config.source_table for config in self._configs})
-        return exclude(blobs, self.request.barred).where(F.col("source_table").isin(sources))

@@ -12,12 +12,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ferryline.errors import ExtractFailed
-from ferryline.frames import control_rows
 from ferryline.functions.times import utc_now
 from ferryline.operators.filters import where_given
 from ferryline.plans.copier import Copier
-from ferryline.plans.delta import Delta, ExtractRequest, Inputs
+from ferryline.plans.delta import STORE_TABLES, Delta, Inputs
 from ferryline.plans.journal import RunJournal
+from ferryline.plans.request import ExtractRequest
 from ferryline.plans.run import prepare_run
 from ferryline.sources.warehouse import Warehouse
 
@@ -39,14 +39,13 @@ class RunResult:
 
 def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()) -> RunResult:
     """Run, or resume, an extract. Raises ``ExtractFailed`` after logging a fatal error."""
-    before = warehouse.snapshot()
+    before = warehouse.snapshot(recheck=STORE_TABLES)
     run = prepare_run(before, request)
     journal = RunJournal(warehouse, run, request.started_at or utc_now())
-    journal.open()
     copier = Copier(warehouse, run, journal)
     copier.copy_all()
     run_id, status = run.request.run_id, journal.close()
-    if journal.fatal_messages:
+    if journal.fatal_messages and (copier.stopped or not run.request.keep_going):
         raise ExtractFailed(run_id, "; ".join(journal.fatal_messages)) from copier.cause
     written = warehouse.snapshot().newer_than(before).read("target_blobs")
     return RunResult(run_id, status, where_given(written, run_id=run_id), copier.moved)
@@ -54,8 +53,8 @@ def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()
 
 def preview_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()) -> DataFrame:
     """The window, rows and bytes of each step of a new run, with no table written."""
-    snapshot = warehouse.snapshot()
-    return Delta(Inputs.of(snapshot), request).preview(snapshot)
+    inputs = Inputs.of(warehouse.snapshot(recheck=STORE_TABLES), request.tenant)
+    return Delta(inputs, request).preview()
 
 
 def run_scheduled(
@@ -79,6 +78,6 @@ def run_scheduled(
     request = ExtractRequest(tenant=tenant, table=chosen, batch_size=batch_size, **options)
     if not dry_run:
         return run_extract(warehouse, request).run_id
-    for step in sorted(control_rows(preview_extract(warehouse, request))):
+    for step in preview_extract(warehouse, request).orderBy("table_name", "step").toLocalIterator():
         logger.info("%s step %d, after %s through %s: %d rows, %d bytes", *step)
     return None

@@ -1,66 +1,81 @@
-"""Errors that keep a whole table from being copied, and the checks that find some beforehand."""
+"""Errors that keep a table from being copied: the checks for some, and numbers for the others."""
 
-import logging
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, fields
+import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows, local_frame
-from ferryline.operators.configs import has_target_name
-from ferryline.operators.error_rules import RuleBook
-from ferryline.operators.routing import listed_units, names_known_columns
-from ferryline.schemas import ROOTS_STEP, SCHEMAS, SETUP_STEP
+from ferryline.errors import ConcurrentUpdate
+from ferryline.operators.configs import has_target_name, with_presence
+from ferryline.operators.routing import names_known_columns
+from ferryline.schemas import ROOTS_STEP, SETUP_STEP
 
-# The numbers under which error rules know a wrong column name and a failed set-up check.
-UNKNOWN_COLUMN, SETUP_CHECK = 207, 50000
+# What can be checked of a config before its table is copied.
+SETUP_CHECKS = NAME, UNITS, TABLES, COLUMNS = ("name", "units", "tables", "columns")
 
-logger = logging.getLogger(__name__)
+# The numbers under which error rules know the kinds of failure.
+UNKNOWN_COLUMN, UNKNOWN_OBJECT, RAISED = 207, 208, 50000
+TIMED_OUT, BAD_VALUE, NO_MEMORY, WRITE_FAILED, DAMAGED_FILE = -2, 245, 701, 823, 824
+NO_SPACE, LOST_CONFLICT = 1105, 1205
 
+# How Spark words each kind. It reports a cause inside its effects, so causes come first.
+_SIGNS = {
+    NO_MEMORY: "OutOfMemoryError",
+    NO_SPACE: "No space left on device|Disk quota exceeded|QuotaExceededException",
+    TIMED_OUT: "TimeoutException",
+    UNKNOWN_COLUMN: "UNRESOLVED_COLUMN",
+    UNKNOWN_OBJECT: "PATH_NOT_FOUND|FILE_NOT_EXIST",
+    BAD_VALUE: "CAST_INVALID_INPUT|PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+    RAISED: "USER_RAISED_EXCEPTION",
+    DAMAGED_FILE: "FAILED_READ_FILE|ChecksumException",
+    WRITE_FAILED: "TASK_WRITE_FAILED|IOException",
+}
 
-@dataclass(frozen=True)
-class Failure:
-    """An error that fails a table. Without a table name, it hit several at once."""
 
-    table_name: str | None
-    step_number: int
-    error_number: int | None
-    error_message: str
-    is_fatal: bool = True
-    error_scope: str = "Table"
-    batch_number: int = 0
-    source_key: str | None = None
+def with_setup_faults(
+    tables: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame, checks: Collection[str]
+) -> DataFrame:
+    """Add each config's first fault as ``step_number``, ``error_number`` and ``error_message``.
 
+    A table that fails one of these would seem to have no changes, and its watermark would move past
+    the ones that it has.
+    """
+    faults = [
+        (NAME, has_target_name(), _error(SETUP_STEP, RAISED, "No three-part target for '%s'.", "table_name")),
+        (
+            UNITS,
+            F.col("has_units"),
+            _error(SETUP_STEP, RAISED, "Unit list missing in %s for '%s'.", "target_database", "table_name"),
+        ),
+        *(
+            (TABLES, F.col(f"has_{role}"), _error(ROOTS_STEP, UNKNOWN_OBJECT, "Unknown object '%s'.", f"{role}_table"))
+            for role in ("source", "metadata")
+        ),
+        (COLUMNS, names_known_columns(), _error(ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")),
+    ]
+    first = F.coalesce(*(F.when(~passes & F.lit(check in checks), error) for check, passes, error in faults))
+    marked = with_presence(tables, units, blobs, metadata)
+    return marked.withColumn("fault", first).select(*tables.columns, "fault.*")
 
-def check_setup(tables: DataFrame, units: DataFrame, units_required: bool) -> Iterator[Failure]:
-    """The first fault of each config that has a bad name, no unit list, or an unknown column.
 
-    Unless ``units_required``, a tenant whose list has not come yet only has no changes.
-    """
-    checks = has_target_name(), names_known_columns()
-    configs = control_rows(tables.select("table_name", "target_database", *checks))
-    listing = {line.tenant for line in control_rows(listed_units(units))}
-    for tenant in sorted({config.target_database for config in configs} - listing):
-        logger.warning("%s lists no business units and receives nothing", tenant)
-    for name, tenant, well_named, columns_known in configs:
-        if not well_named:
-            yield Failure(name, SETUP_STEP, SETUP_CHECK, f"No three-part target for '{name}'.")
-        elif units_required and tenant not in listing:
-            message = f"Unit list missing in {tenant} for '{name}'."
-            yield Failure(name, SETUP_STEP, SETUP_CHECK, message)
-        elif not columns_known:
-            yield Failure(name, ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")
+def _error(step: int, number: int, message: str, *columns: str) -> Column:
+    return F.struct(
+        F.lit(step).alias("step_number"),
+        F.lit(number).alias("error_number"),
+        F.format_string(message, *columns).alias("error_message"),
+    )
 
 
-def classify_failures(
-    spark: SparkSession, failures: Iterable[Failure], rules: RuleBook
-) -> list[Failure]:
-    """The failures with the verdict and the scope that the rules give them."""
-    errors = local_frame(spark, map(asdict, failures), SCHEMAS["run_errors"])
-    return as_failures(rules.classify(errors))
+def is_job_failure(error: Exception) -> bool:
+    """Whether the error rules may judge an exception. Any other is a fault in the program."""
+    return isinstance(error, (PySparkException, Py4JJavaError, ConcurrentUpdate))
 
 
-def as_failures(errors: DataFrame) -> list[Failure]:
-    """Classified errors, at most one per table, as failures."""
-    columns = [column.name for column in fields(Failure)]
-    return [Failure(*row) for row in control_rows(errors.select(columns))]
+def error_number(error: Exception) -> int | None:
+    """The number of the kind of failure that an exception reports, if it is a known one."""
+    if isinstance(error, ConcurrentUpdate):
+        return LOST_CONFLICT
+    return next((number for number, sign in _SIGNS.items() if re.search(sign, str(error))), None)

@@ -2,19 +2,17 @@
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows, local_frame
+from ferryline.frames import local_frame, measure
 from ferryline.functions.times import moment
 from ferryline.operators.batches import continue_numbering, progress_rows
 from ferryline.operators.filters import given, union_all
-from ferryline.operators.ordering import number_rows
 from ferryline.operators.watermarks import advance
-from ferryline.plans.failures import Failure
 from ferryline.plans.run import Run
 from ferryline.schemas import (
     BATCH_KEY,
@@ -22,38 +20,23 @@ from ferryline.schemas import (
     COPY_STEPS,
     DELIVERY_KEY,
     FAILURE_BATCH,
-    LONG,
     PARENTS_STEP,
     SCHEMAS,
     TABLE_BATCH,
     TABLE_STEP,
-    TEXT,
-    TIME,
-    TINY,
-    schema_of,
 )
 from ferryline.sources.warehouse import Draft, Warehouse
 
-_STEP_ENDS = schema_of(
-    table_name=TEXT,
-    step_number=TINY,
-    row_count=LONG,
-    ending=TEXT,
-    reason=TEXT,
-    batch_started_at=TIME,
-    batch_completed_at=TIME,
-)
-_FINISHES = schema_of(table_name=TEXT, window_end=TIME, run_id=TEXT, completed_at=TIME)
+_TIMES = ["batch_started_at", "batch_completed_at"]
 
 
 @dataclass
 class _Notes:
     """What a journal has not stored yet."""
 
-    step_ends: list[dict] = field(default_factory=list)
-    failures: list[dict] = field(default_factory=list)
+    step_ends: list[DataFrame] = field(default_factory=list)
     batch_rows: list[DataFrame] = field(default_factory=list)
-    batch_errors: list[DataFrame] = field(default_factory=list)
+    errors: list[DataFrame] = field(default_factory=list)
 
 
 class RunJournal:
@@ -63,8 +46,6 @@ class RunJournal:
         self._warehouse, self._spark, self._run = warehouse, warehouse.spark, run
         self._clock = (opened_at, time.monotonic())
         self._run_id, self._resumed = run.request.run_id, run.logged is not None
-        self._completed = set(map(tuple, control_rows(run.finished_steps) if self._resumed else []))
-        self._unmarked = _watermarks_to_set(run)
         self._notes, self._had_errors = _Notes(), False
         self.fatal_messages: list[str] = []
 
@@ -79,40 +60,27 @@ class RunJournal:
             with self._warehouse.update() as draft:
                 draft.append("runs", self._header())
 
-    def end_step(
-        self,
-        table: str,
-        step: int,
-        rows: int,
-        began: datetime,
-        ending: str = "Completed",
-        reason: str | None = None,
-    ) -> None:
-        """Note how a step ended and how many rows it stored, unless it was completed before."""
-        if (table, step) in self._completed:
-            return
-        rows += self._run.unlogged[table, step]
-        values = (table, step, rows, ending, reason, began, self.now())
-        self._notes.step_ends.append(dict(zip(_STEP_ENDS.names, values)))
-        if ending == "Completed":
-            self._completed.add((table, step))
-
-    def fail(self, failure: Failure) -> None:
-        """Note an error, and the failure of the step that it happened in."""
-        self._had_errors = True
-        self._notes.failures.append(asdict(failure) | {"occurred_at": self.now()})
-        if failure.is_fatal:
-            self.fatal_messages.append(failure.error_message)
-        if failure.table_name is not None:
-            ending = "Failed" if failure.is_fatal else "FailedNonFatal"
-            step = (failure.table_name, failure.step_number)
-            self.end_step(*step, 0, self.now(), ending, failure.error_message)
-
-    def add_batches(self, rows: DataFrame, errors: DataFrame) -> None:
+    def end_steps(self, ends: DataFrame, began: datetime) -> None:
+        """Note each table and step's ``row_count``, its ``ending``, and any ``reason`` for that."""
+        self._notes.step_ends.append(self._timed(ends, began))
+
+    def fail(self, errors: DataFrame, fatal_message: str | None = None) -> None:
+        """Note classified errors, and the failure of the steps that they happened in."""
+        self._add_errors(errors)
+        if fatal_message is not None:
+            self.fatal_messages.append(fatal_message)
+        ends = errors.where("table_name IS NOT NULL").selectExpr(
+            *TABLE_STEP,
+            "0L AS row_count",
+            "if(is_fatal, 'Failed', 'FailedNonFatal') AS ending",
+            "error_message AS reason",
+        )
+        self.end_steps(ends, self.now())
+
+    def add_batches(self, rows: DataFrame, errors: DataFrame, began: datetime) -> None:
         """Note the batches of steps that did not complete, and the errors of the refused ones."""
-        self._had_errors = True
-        self._notes.batch_rows.append(rows)
-        self._notes.batch_errors.append(errors.withColumn("occurred_at", moment(self.now())))
+        self._add_errors(errors)
+        self._notes.batch_rows.append(self._timed(rows, began))
 
     def queue_parents(self, draft: Draft, plan: DataFrame) -> None:
         """Enter a plan's parents in the queue: as processed, unless they were ``withheld``."""
@@ -147,6 +115,14 @@ class RunJournal:
     def _header(self, **closing: object) -> DataFrame:
         return local_frame(self._spark, [self._run.header | closing], SCHEMAS["runs"])
 
+    def _timed(self, rows: DataFrame, began: datetime) -> DataFrame:
+        return rows.withColumns(dict(zip(_TIMES, map(moment, (began, self.now())))))
+
+    def _add_errors(self, errors: DataFrame) -> None:
+        self._had_errors = True
+        logged = [column for column in errors.columns if column in SCHEMAS["run_errors"].names]
+        self._notes.errors.append(errors.select(*logged, moment(self.now()).alias("occurred_at")))
+
     def _add(self, draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add log rows. Only a resumed run can have written the same keys before."""
         if self._resumed:
@@ -157,60 +133,57 @@ class RunJournal:
     def _store_notes(self, draft: Draft) -> None:
         notes, self._notes = self._notes, _Notes()
         if notes.step_ends:
-            self._add(draft, "run_steps", self._log_rows(notes), BATCH_KEY)
-        self._advance_watermarks(draft)
-        if notes.failures or notes.batch_errors:
-            draft.append("run_errors", self._error_rows(notes, draft.base.read("run_errors")))
-
-    def _log_rows(self, notes: _Notes) -> DataFrame:
-        ends = local_frame(self._spark, notes.step_ends, _STEP_ENDS)
-        completed = progress_rows(ends.where("ending = 'Completed'"), self._run.request.batch_size)
+            ends = union_all(notes.step_ends)
+            draft.replace("table_config", advance(draft.base.read("table_config"), self._finishes(ends)))
+            self._add(draft, "run_steps", self._log_rows(ends, notes.batch_rows), BATCH_KEY)
+        if notes.errors:
+            draft.append("run_errors", self._error_rows(notes.errors, draft.base.read("run_errors")))
+
+    def _finishes(self, ends: DataFrame) -> DataFrame:
+        """The tables with all steps completed, unless this run has set their watermark before."""
+        completed = ends.where("ending = 'Completed'").groupBy("table_name").count()
+        unset = F.expr("NOT last_high_water <=> window_end") | ~F.col("last_run_id").eqNullSafe(self._run_id)
+        return (
+            completed.where(F.col("count") == len(COPY_STEPS))
+            .join(self._windows().where(unset), "table_name")
+            .select(
+                "table_name",
+                "window_end",
+                F.lit(self._run_id).alias("run_id"),
+                moment(self.now()).alias("completed_at"),
+            )
+        )
+
+    def _windows(self) -> DataFrame:
+        """The run's tables. A run for one unit covers no window, and must not look as if it had."""
+        return self._run.tables.side.where(F.lit(self._run.request.unit is None))
+
+    def _log_rows(self, ends: DataFrame, batch_rows: Sequence[DataFrame]) -> DataFrame:
+        if self._resumed:
+            ends = ends.join(self._run.logged, TABLE_STEP, "left").where("completed IS NOT TRUE")
+            ends = ends.withColumn("row_count", F.expr("row_count + zeroifnull(unlogged)"))
+        size = self._run.request.batch_size
+        completed = progress_rows(ends.where("ending = 'Completed'"), size, *_TIMES)
         failed = ends.where("ending <> 'Completed'").selectExpr(
             *TABLE_STEP,
+            *_TIMES,
             f"{FAILURE_BATCH} AS batch_number",
             "ending AS status",
             "0L AS rows_processed",
             "row_count AS total_rows_processed",
             "reason AS error_message",
         )
-        times = ends.select(*TABLE_STEP, "batch_started_at", "batch_completed_at")
-        # A run for one unit covers no window, and must not look as if it had.
-        windows = self._run.tables.where(F.lit(self._run.request.unit is None))
+        windows = self._windows().select("table_name", "window_start", "window_end")
         return (
-            continue_numbering(union_all([completed, failed, *notes.batch_rows]), self._run.logged)
-            .join(times, TABLE_STEP)
-            .join(windows.select("table_name", "window_start", "window_end"), "table_name", "left")
+            continue_numbering(union_all([completed, failed, *batch_rows]), self._run.logged)
+            .join(windows, "table_name", "left")
             .withColumn("run_id", F.lit(self._run_id))
         )
 
-    def _error_rows(self, notes: _Notes, log: DataFrame) -> DataFrame:
+    def _error_rows(self, errors: Sequence[DataFrame], log: DataFrame) -> DataFrame:
+        """The errors with ids above all in the log. Only very many leave gaps between their ids."""
         (last_id,) = log.selectExpr("zeroifnull(max(error_id))").first()
-        numbered = (row | {"error_id": n} for n, row in enumerate(notes.failures, last_id + 1))
-        frames = [local_frame(self._spark, numbered, SCHEMAS["run_errors"])]
-        if notes.batch_errors:
-            errors = number_rows(union_all(notes.batch_errors), [], TABLE_BATCH, "place")
-            taken = last_id + len(notes.failures)
-            frames.append(errors.withColumn("error_id", F.col("place") + taken))
-        return union_all(frames).withColumn("run_id", F.lit(self._run_id))
-
-    def _advance_watermarks(self, draft: Draft) -> None:
-        finishes = [
-            (table, self._unmarked.pop(table), self._run_id, self.now())
-            for table in list(self._unmarked)
-            if all((table, step) in self._completed for step in COPY_STEPS)
-        ]
-        if finishes:
-            rows = (dict(zip(_FINISHES.names, finish)) for finish in finishes)
-            finished = local_frame(self._spark, rows, _FINISHES)
-            draft.replace("table_config", advance(draft.base.read("table_config"), finished))
-
-
-def _watermarks_to_set(run: Run) -> dict[str, datetime]:
-    """The window end of each table whose watermark this run should move and has not moved yet."""
-    if run.request.unit is not None:
-        return {}
-    return {
-        table.table_name: table.window_end
-        for table in control_rows(run.tables)
-        if (table.last_run_id, table.last_high_water) != (run.request.run_id, table.window_end)
-    }
+        rows = measure(union_all([log.limit(0), *errors]).fillna(0, "batch_number")).packed()
+        return rows.sortWithinPartitions("occurred_at", *TABLE_BATCH).withColumns(
+            {"error_id": F.monotonically_increasing_id() + last_id + 1, "run_id": F.lit(self._run_id)}
+        )

@@ -1,17 +1,26 @@
-"""Upkeep: repairing watermarks, purging a database's settings, and compacting tables."""
+"""Upkeep: repairing watermarks, purging or replacing a database, and compacting tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.frames import control_rows, pin
+from ferryline.frames import checkpoint, measure
+from ferryline.functions.times import utc_now
 from ferryline.operators import watermarks
-from ferryline.operators.configs import purge_impact, tables_using
-from ferryline.operators.filters import given, union_all
-from ferryline.schemas import TENANT_TABLES
+from ferryline.operators.configs import (
+    merge_configs,
+    purge_impact,
+    register,
+    tables_using,
+    tenant_flags,
+    with_row_counts,
+)
+from ferryline.operators.filters import given, union_all, where_given
+from ferryline.schemas import CONFIG_SETTINGS, TENANT_TABLES
 from ferryline.sources.warehouse import Warehouse
 
 # The control tables whose rows belong to a config. Run headers and errors stay, as history.
@@ -29,8 +38,9 @@ def reset_watermarks(
 ) -> DataFrame:
     """Every watermark as it is after setting the chosen ones to a time. Stored only if applied."""
     with warehouse.update() as draft:
-        config = pin(watermarks.reset(draft.base.read("table_config"), to, tenant, table))
-        chosen = len(control_rows(config.where("was_reset").select("table_name")))
+        reset = watermarks.reset(draft.base.read("table_config"), to, tenant, table)
+        stored = measure(reset, chosen="count(if(was_reset, 1, NULL))")
+        config, chosen = stored.frame, stored.totals["chosen"]
         if apply and chosen:
             draft.replace("table_config", config)
     logger.info("%d watermarks %s reset to %s", chosen, "were" if apply else "would be", to)
@@ -41,7 +51,7 @@ def catch_up_watermarks(warehouse: Warehouse) -> DataFrame:
     """Advance the watermarks that lag behind the progress log. Returns all configs."""
     with warehouse.update() as draft:
         config, steps = map(draft.base.read, ("table_config", "run_steps"))
-        advanced = pin(watermarks.advance(config, watermarks.unrecorded_finishes(config, steps)))
+        advanced = checkpoint(watermarks.advance(config, watermarks.unrecorded_finishes(config, steps)))
         draft.replace("table_config", advanced)
     return advanced
 
@@ -57,41 +67,86 @@ def preview_purge(warehouse: Warehouse, database: str) -> PurgePreview:
     """What ``purge_database`` would do."""
     snapshot = warehouse.snapshot()
     config, *logs = map(snapshot.read, ("table_config", *DEPENDENT_LOGS))
-    configs = pin(purge_impact(config, *logs, database))
-    rows = control_rows(configs)
-    totals = {
-        "run_steps": sum(row.step_rows for row in rows),
-        "parent_queue": sum(row.queue_rows for row in rows),
-        "deletion_log": sum(row.deletion_rows for row in rows),
-        "table_config": len(rows),
-        "watermarks": sum(row.has_watermark for row in rows),
-        "tenants": int(any(row.as_target and row.has_flag for row in rows)),
-    }
+    configs = measure(
+        purge_impact(config, *logs, database),
+        run_steps="sum(step_rows)",
+        parent_queue="sum(queue_rows)",
+        deletion_log="sum(deletion_rows)",
+        table_config="count(*)",
+        watermarks="sum(int(has_watermark))",
+    )
+    flags = where_given(tenant_flags(config, snapshot.read("tenants")), target_database=database)
+    totals = {name: rows or 0 for name, rows in configs.totals.items()} | {"tenants": flags.count()}
     logger.info("purging %s would delete %s", database, totals)
-    return PurgePreview(configs.drop("has_flag"), totals)
+    return PurgePreview(configs.frame, totals)
 
 
 def purge_database(warehouse: Warehouse, database: str) -> DataFrame:
     """Remove the configs that name a database, with all that depends on them, in one update.
 
+    The other tenants' flags are stored in ``tenants``, where they outlive their last config.
     Returns the rows deleted from and left in each control table that lost any.
     """
     with warehouse.update() as draft:
-        config = pin(draft.base.read("table_config"))
-        names = [row.table_name for row in control_rows(tables_using(config, database))]
-        affected = F.col("table_name").isin(names)
-        if names:
-            draft.replace("table_config", config.where(~affected))
-            for log in DEPENDENT_LOGS:
-                draft.replace_where(log, affected)
-        flags = config.where("tenant_extract IS NOT NULL").select("target_database").distinct()
+        config = draft.base.read("table_config")
+        names = measure(tables_using(config, database).select("table_name"))
+        flags = checkpoint(tenant_flags(config, draft.base.read("tenants")))
+        own_flag = given(target_database=database)
+        if names.rows or not flags.where(own_flag).isEmpty():
+            draft.replace("tenants", flags.where(~own_flag))
+            for table in ("table_config", *DEPENDENT_LOGS):
+                draft.replace_keys(table, names)
+        tables = {log: draft.base.read(log) for log in DEPENDENT_LOGS}
+        tables |= {"table_config": config, "watermarks": config.where(watermarks.HAS_WATERMARK)}
+        marks = names.side.withColumn("affected", F.lit(True))
         losses = [
-            *(_count_loss(log, draft.base.read(log), affected) for log in DEPENDENT_LOGS),
-            _count_loss("table_config", config, affected),
-            _count_loss("watermarks", config.where(watermarks.HAS_WATERMARK), affected),
-            _count_loss("tenants", flags, given(target_database=database)),
+            _count_loss(name, rows.join(marks, "table_name", "left"), F.isnotnull("affected"))
+            for name, rows in tables.items()
         ]
-        return pin(union_all(losses).where("rows_deleted > 0"))
+        return checkpoint(union_all([*losses, _count_loss("tenants", flags, own_flag)]).where("rows_deleted > 0"))
+
+
+def cut_over(
+    warehouse: Warehouse,
+    old_databases: Sequence[str],
+    new_database: str,
+    restore_point: datetime,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Move all configs from the old databases to a copy that was restored to an earlier time.
+
+    The old ones are purged, and their configs are seeded again with the restore point as their
+    watermark. Paused tenants stay paused. Returns every config with whether it ``was_moved``, its
+    ``log_rows_purged``, and how many ``configs_kept`` of its tenant's were not purged.
+    """
+    before, old = warehouse.snapshot(), list(old_databases)
+    config = before.read("table_config")
+    renamed = {
+        column: F.when(F.col(column).isin(old), new_database).otherwise(F.col(column))
+        for column in ("source_database", "metadata_database")
+    }
+    moved = union_all(tables_using(config, database).select(CONFIG_SETTINGS) for database in old)
+    logs = union_all(before.read(log).select("table_name") for log in DEPENDENT_LOGS)
+    moved = checkpoint(with_row_counts(moved.distinct().withColumns(renamed), {"log_rows_purged": logs}))
+    for database in old:
+        purge_database(warehouse, database)
+
+    with warehouse.update() as draft:
+        kept, flags = map(draft.base.read, ("table_config", "tenants"))
+        seeded = merge_configs(kept, moved.select(CONFIG_SETTINGS), now or utc_now())
+        seeded = register(seeded, flags, moved).withColumn("was_moved", F.expr("action = 'insert'"))
+        seeded = checkpoint(watermarks.set_by_hand(seeded, F.col("was_moved"), restore_point))
+        flags = checkpoint(tenant_flags(seeded, flags))
+        draft.replace("table_config", seeded)
+        draft.replace("tenants", flags)
+    survivors = kept.groupBy("target_database").agg(F.count("*").alias("configs_kept"))
+    return (
+        seeded.drop("tenant_extract", "action")
+        .join(flags, "target_database", "left")
+        .join(survivors, "target_database", "left")
+        .join(moved.select("table_name", "log_rows_purged"), "table_name", "left")
+        .fillna(0, ["configs_kept", "log_rows_purged"])
+    )
 
 
 def _count_loss(name: str, rows: DataFrame, deleted: Column) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import moment, utc_now
+from ferryline.operators.contents import ADDRESS, addressed, fetch
 from ferryline.operators.parent_queue import unqueued, waiting_folders
-from ferryline.operators.selection import direct_parents, eligible_roots, with_contents
-from ferryline.plans.delta import Delta, ExtractRequest, Inputs
+from ferryline.operators.selection import direct_parents, eligible_roots, with_owners
+from ferryline.plans.delta import Delta, Inputs
+from ferryline.plans.request import ExtractRequest
 from ferryline.schemas import BLOB_KEY, BY_BLOB, PARENTS_STEP
 from ferryline.sources.warehouse import Warehouse
 
@@ -36,14 +38,15 @@ def drain_queue(warehouse: Warehouse) -> DataFrame:
     with warehouse.update() as draft:
         queue = draft.base.read("parent_queue")
         config, _, _, blobs, target = Inputs.of(draft.base)
+        blobs = addressed(blobs)
         outcomes = measure(waiting_folders(queue, config, blobs, target))
-        wanted = outcomes.narrowed(*BLOB_KEY, where="outcome = 'loaded'")
-        source = draft.base.read_around("source_blobs", wanted.narrowed("stream_id"))
+        wanted = outcomes.frame.where("outcome = 'loaded'").select(*BLOB_KEY, ADDRESS)
         as_parent = {"step": F.lit(PARENTS_STEP), "modified_on": F.lit(None)}
-        draft.append("target_blobs", with_contents(wanted, source, config).withColumns(as_parent))
+        folders = fetch(blobs, measure(with_owners(wanted, config)))
+        draft.append("target_blobs", [it.withColumns(as_parent) for it in folders])
         # The entries are marked only once the folders are on disk.
         draft.written()
         waiting = ~F.col("processed")
         marked = queue.where(waiting).withColumn("processed", F.lit(True))
         draft.replace_where("parent_queue", waiting, marked)
-    return outcomes.frame
+    return outcomes.frame.drop(ADDRESS)

@@ -9,6 +9,7 @@ from ferryline.operators import (
     audits,
     configs,
     hierarchy,
+    lineage,
     parent_queue,
     run_logs,
     sizing,
@@ -18,6 +19,7 @@ from ferryline.operators import (
 )
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import where_given
+from ferryline.operators.metadata import with_own_tables
 from ferryline.operators.windows import next_windows
 from ferryline.sources.warehouse import Warehouse
 
@@ -46,6 +48,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "window-gaps": (run_logs.covered_stretches, [_STEPS]),
     "gap-changes": (audits.changes_in_gaps, [_STEPS, _CONFIG, _UNITS, _METADATA]),
     "overlapping-runs": (run_logs.concurrent_writers, [_STEPS]),
+    "run-lineage": (lineage.trace_versions, [_TARGET, _STEPS, _RUNS]),
     "parent-queue": (parent_queue.queue_report, [_QUEUE, _BLOBS]),
     "errors": (RuleBook.classify, [_RULES, _ERRORS]),
     "rule-coverage": (RuleBook.coverage, [_RULES, _ERRORS]),
@@ -79,9 +82,13 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 def build_report(warehouse: Warehouse, name: str, run_id: str | None = None) -> DataFrame:
     """One of the ``REPORTS``. With a run id, it sees only that run's logs and staged rows."""
     snapshot, (operator, tables) = warehouse.snapshot(), REPORTS[name]
+    frames = {table: snapshot.read(table) for table in tables}
+    if _CONFIG in tables and _METADATA in tables:
+        shared = frames[_CONFIG], frames[_METADATA]
+        frames[_CONFIG], frames[_METADATA] = with_own_tables(*shared, snapshot.own_metadata())
 
     def argument(table: str) -> DataFrame | RuleBook:
-        rows = snapshot.read(table)
+        rows = frames[table]
         if table in (_RUNS, _STEPS, _ERRORS, _QUEUE, _STAGED):
             return where_given(rows, run_id=run_id)
         return RuleBook(rows) if table == _RULES else rows

@@ -1,20 +1,21 @@
 """Where a run starts from: afresh, or from what it logged before it was stopped."""
 
-from collections import Counter
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.errors import NothingEnabled
-from ferryline.frames import control_rows, pin
+from ferryline.frames import Measured, measure
 from ferryline.functions.guids import new_guid
 from ferryline.functions.times import utc_now
 from ferryline.operators.configs import choose_tables
-from ferryline.operators.filters import where_given
+from ferryline.operators.filters import union_all, where_given
+from ferryline.operators.routing import measure_tables, only_tenant
 from ferryline.operators.windows import DELTA, FULL
-from ferryline.plans.delta import ExtractRequest, tables_to_run
-from ferryline.schemas import FAILURE_BATCH
+from ferryline.plans.delta import Inputs, tables_to_run
+from ferryline.plans.request import ExtractRequest
+from ferryline.schemas import FAILURE_BATCH, TABLE_STEP
 from ferryline.sources.warehouse import Snapshot
 
 
@@ -25,16 +26,17 @@ class Run:
     Attributes:
         header: Its row in ``runs``.
         request: Its settings, with the id and the start time filled in.
+        inputs: The warehouse's tables as they were when it began.
         tables: The configs that it covers, with their windows.
-        logged: How far each table and step had got; None unless the run is resumed.
-        unlogged: Per table and step, the rows that it stored but was stopped before logging.
+        logged: How far each table and step had got, and the rows that it stored but left
+            ``unlogged``; None unless the run is resumed.
     """
 
     header: dict
     request: ExtractRequest
-    tables: DataFrame
+    inputs: Inputs
+    tables: Measured
     logged: DataFrame | None = None
-    unlogged: Counter[tuple[str, int]] = field(default_factory=Counter)
 
     @property
     def finished_steps(self) -> DataFrame | None:
@@ -52,9 +54,11 @@ def prepare_run(snapshot: Snapshot, request: ExtractRequest) -> Run:
         run = _new_run(snapshot, replace(request, run_id=run_id))
     else:
         run = _resumed_run(snapshot, replace(request, run_id=run_id), header.asDict())
-    if run.request.tenant is None and run.tables.isEmpty():
-        if choose_tables(snapshot.read("table_config")).isEmpty():
+    if run.request.tenant is None and not run.tables.rows:
+        if choose_tables(run.inputs.config).isEmpty():
             raise NothingEnabled("no tenant with its extract flag on has an active table")
+    if (tenant := only_tenant(run.tables)) != run.request.tenant:
+        return replace(run, inputs=run.inputs._replace(target=snapshot.read("target_blobs", tenant)))
     return run
 
 
@@ -66,43 +70,39 @@ def _new_run(snapshot: Snapshot, request: ExtractRequest) -> Run:
         "requested_by": snapshot.spark.sparkContext.sparkUser(),
         "run_started_at": request.started_at,
         "status": "InProgress",
-        "scope_tenant": request.tenant,
-        "scope_table": request.table,
-        "scope_unit": request.unit,
+        "settings": request.to_json(),
     }
-    return Run(header, request, tables_to_run(snapshot.read("table_config"), request))
+    inputs = Inputs.of(snapshot, request.tenant)
+    return Run(header, request, inputs, measure_tables(tables_to_run(inputs.config, request)))
 
 
 def _resumed_run(snapshot: Snapshot, request: ExtractRequest, header: dict) -> Run:
-    """A logged run keeps its type, start, scope and windows, so that it can't skip any changes."""
+    """A logged run keeps its type, start, settings and windows, so that it can't skip any changes.
+
+    An adopted log has no settings, and its runs take those of the request.
+    """
     request = replace(
-        request,
+        request.resuming(header["settings"] or '{"unit": null}'),
         run_type=FULL if header["run_type"] == FULL else DELTA,
         started_at=header["run_started_at"],
-        tenant=header["scope_tenant"] or request.tenant,
-        table=header["scope_table"] or request.table,
-        unit=header["scope_unit"],
     )
-    logged = pin(
-        where_given(snapshot.read("run_steps"), run_id=request.run_id)
-        .groupBy("table_name", "step_number")
+    inputs = Inputs.of(snapshot, request.tenant)
+    steps = where_given(snapshot.read("run_steps"), run_id=request.run_id)
+    stored = where_given(inputs.target, run_id=request.run_id)
+    logged = measure(
+        union_all([steps, stored.selectExpr("table_name", "step AS step_number", "true AS stored")])
+        .groupBy(TABLE_STEP)
         .agg(
             F.expr("bool_or(status = 'Completed') AS completed"),
             F.expr(f"max(if(batch_number = {FAILURE_BATCH}, 0, batch_number)) AS last_batch"),
             F.expr("max(total_rows_processed) AS rows_before"),
+            F.expr("greatest(count(stored) - zeroifnull(max(total_rows_processed)), 0) AS unlogged"),
             F.expr("min(window_start) AS window_start"),
             F.expr("max(window_end) AS window_end"),
         )
     )
-    windows = logged.groupBy("table_name").agg(
+    windows = logged.frame.groupBy("table_name").agg(
         F.expr("min(window_start) AS window_start"), F.expr("max(window_end) AS window_end")
     )
-    config = snapshot.read("table_config").join(windows, "table_name", "left")
-    stored = where_given(snapshot.read("target_blobs"), run_id=request.run_id)
-    in_target = _per_step(stored.groupBy("table_name", "step").count())
-    in_log = _per_step(logged.select("table_name", "step_number", "rows_before"))
-    return Run(header, request, tables_to_run(config, request), logged, in_target - in_log)
-
-
-def _per_step(counts: DataFrame) -> Counter[tuple[str, int]]:
-    return Counter({(table, step): rows for table, step, rows in control_rows(counts)})
+    tables = tables_to_run(inputs.config.join(windows, "table_name", "left"), request)
+    return Run(header, request, inputs, measure_tables(tables), logged.side)

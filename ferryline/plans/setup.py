@@ -1,4 +1,4 @@
-"""Setting things up: unit lists, configs, error rules, and whole new tenants."""
+"""Setting things up: unit lists, configs, error rules, and whole new tenants or tables."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferryline.frames import control_rows, local_frame, pin
+from ferryline.errors import SchemaMismatch
+from ferryline.frames import checkpoint, local_frame, measure
 from ferryline.functions.times import moment, utc_now
-from ferryline.operators.configs import merge_configs, register, tenant_configs
+from ferryline.operators.configs import merge_configs, register, source_configs, tenant_configs
 from ferryline.operators.error_rules import merge_rules
 from ferryline.operators.filters import where_given
 from ferryline.operators.merges import insert_missing
 from ferryline.operators.units import check_unit_lines, first_mentions
 from ferryline.operators.windows import FULL
-from ferryline.plans.delta import ExtractRequest
 from ferryline.plans.extract import RunResult, run_extract
+from ferryline.plans.request import ExtractRequest
 from ferryline.schemas import CONFIG_SETTINGS, INT, SCHEMAS, schema_of
+from ferryline.sources import files
 from ferryline.sources.warehouse import Draft, Warehouse
 
 
@@ -51,7 +53,7 @@ def seed_rules(warehouse: Warehouse, rules: Sequence[ErrorRule] = STANDARD_RULES
     rows = (asdict(rule) | {"position": place} for place, rule in enumerate(rules))
     with warehouse.update() as draft:
         incoming = local_frame(warehouse.spark, rows, schema)
-        merged = pin(merge_rules(draft.base.read("error_rules"), incoming))
+        merged = checkpoint(merge_rules(draft.base.read("error_rules"), incoming))
         draft.replace("error_rules", merged)
     return merged
 
@@ -66,7 +68,7 @@ def seed_configs(
     with warehouse.update() as draft:
         config = draft.base.read("table_config")
         seeded = merge_configs(config, tenant_configs(config, template, tenants), now or utc_now())
-        merged = pin(register(pin(seeded)))
+        merged = checkpoint(register(seeded, draft.base.read("tenants")))
         draft.replace("table_config", merged)
     return merged
 
@@ -75,14 +77,12 @@ def import_configs(
     warehouse: Warehouse, submitted: DataFrame, now: datetime | None = None
 ) -> DataFrame:
     """Add or correct configs, one row per table name. Returns all, each with the action taken."""
-    rows = control_rows(submitted)
-    incomplete = any(value is None for row in rows for value in row)
-    if incomplete or len({row.table_name for row in rows}) < len(rows):
+    if submitted.dropna().select("table_name").distinct().count() < submitted.count():
         raise ValueError("every config needs all its settings and a table name of its own")
     with warehouse.update() as draft:
         config = draft.base.read("table_config")
-        merged = pin(merge_configs(config, submitted, now or utc_now(), CONFIG_SETTINGS))
-        merged = pin(register(merged, [row.target_database for row in rows]))
+        merged = merge_configs(config, submitted, now or utc_now(), CONFIG_SETTINGS)
+        merged = checkpoint(register(merged, draft.base.read("tenants"), submitted))
         draft.replace("table_config", merged)
     return merged
 
@@ -90,11 +90,12 @@ def import_configs(
 def switch_tenant(warehouse: Warehouse, tenant: str, on: bool) -> None:
     """Set a tenant's extract flag, which decides whether scheduled runs include it."""
     with warehouse.update() as draft:
-        config = draft.base.read("table_config")
-        if where_given(config, target_database=tenant).isEmpty():
+        config, flags = map(draft.base.read, ("table_config", "tenants"))
+        if all(where_given(rows, target_database=tenant).isEmpty() for rows in (config, flags)):
             raise ValueError(f"unknown tenant {tenant!r}")
         flag = F.when(F.col("target_database") == tenant, on).otherwise(F.col("tenant_extract"))
         draft.replace("table_config", config.withColumn("tenant_extract", flag))
+        draft.replace("tenants", flags.withColumn("tenant_extract", flag))
 
 
 def bar_blobs(warehouse: Warehouse, stream_ids: Sequence[str], barred: bool = True) -> None:
@@ -111,7 +112,7 @@ def import_units(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     Tenants without a line keep what they have. Returns every line with its verdict.
     """
-    checked = pin(check_unit_lines(lines))
+    checked = measure(check_unit_lines(lines)).packed()
     with warehouse.update() as draft:
         _replace_lists(draft, "tenant_units", checked, checked.where("verdict = 'accepted'"))
         _replace_lists(draft, "rejected_units", checked, checked.where("verdict <> 'accepted'"))
@@ -138,10 +139,39 @@ def onboard_tenant(
         draft.create("target_blobs")
         submitted = where_given(lines, tenant=tenant)
         _replace_lists(draft, "tenant_units", submitted, first_mentions(submitted))
-        config = draft.base.read("table_config")
-        copies = tenant_configs(config, template, [tenant]).withColumns(
-            {"created_at": moment(request.started_at or utc_now()), "tenant_extract": F.lit(True)}
-        )
-        grown = pin(insert_missing(config, copies, ["table_name"]))
-        draft.replace("table_config", register(grown, [tenant]))
+        _add_configs(draft, tenant_configs(draft.base.read("table_config"), template, [tenant]), request)
+    return run_extract(warehouse, replace(request, run_type=FULL))
+
+
+def attach_metadata(warehouse: Warehouse, name: str, path: str) -> None:
+    """Let configs name a Parquet table with its own id and time columns as their metadata table."""
+    if "business_unit" not in warehouse.spark.read.parquet(files.literal(path)).columns:
+        raise SchemaMismatch(f"{name} at {path}: business_unit is missing")
+    with warehouse.update() as draft:
+        draft.attach_metadata(name, path)
+
+
+def onboard_table(
+    warehouse: Warehouse, request: ExtractRequest, id_column: str, time_column: str
+) -> RunResult:
+    """Give all enabled tenants the request's source and metadata table, and run its full load.
+
+    Configs that exist already are kept, so that a stopped onboarding can be repeated.
+    """
+    if request.source_table is None or request.metadata_table is None:
+        raise ValueError("onboarding a table needs its name and that of its metadata table")
+    feed = [request.metadata_table, id_column, time_column]
+    with warehouse.update() as draft:
+        _add_configs(draft, source_configs(draft.base.read("table_config"), request.source_table, feed), request)
     return run_extract(warehouse, replace(request, run_type=FULL))
+
+
+def _add_configs(draft: Draft, new: DataFrame, request: ExtractRequest) -> None:
+    """Store the configs whose names are free, switched on and with empty watermarks."""
+    config, flags = map(draft.base.read, ("table_config", "tenants"))
+    new = checkpoint(new).withColumns(
+        {"created_at": moment(request.started_at or utc_now()), "tenant_extract": F.lit(True), "is_initial_load_done": F.lit(False)}
+    )
+    draft.replace("table_config", insert_missing(config, new, ["table_name"]))
+    if draft.base.paths("tenants"):
+        draft.replace("tenants", flags.join(new, "target_database", "left_anti"))

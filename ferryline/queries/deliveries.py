@@ -52,6 +52,38 @@ FROM target_blobs
 """
 
 
+def directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writing all tables out as folders and files: where each blob lies, and what its file holds."""
+    warehouse, root = sandbox(spark, data_dir, ["target_blobs"]), new_work_folder(spark, "share")
+    return delivery.export_directory(warehouse, root).select(
+        *BLOB_KEY, "relative_path", "is_directory", "renamed", "size_bytes", "content_md5"
+    )
+
+
+DIRECTORY_EXPORT_SQL = """
+WITH RECURSIVE placed AS (
+    SELECT *, (SELECT min(stream_id) FROM target_blobs WHERE is_directory
+               AND table_name = t.table_name AND path_locator = t.parent_path_locator) AS folder
+    FROM target_blobs t),
+named AS (
+    SELECT *, name IS NULL OR name IN ('', '.', '..') OR contains(name, '/')
+              OR contains(name, chr(0)) OR strlen(name) > 255 OR EXISTS (
+                  FROM (SELECT *, unnest([lower(name), lower(stream_id)]) AS label FROM placed)
+                  WHERE table_name = p.table_name AND folder IS NOT DISTINCT FROM p.folder
+                    AND stream_id <> p.stream_id AND label = lower(p.name)) AS renamed
+    FROM placed p),
+descended AS (
+    SELECT *, if(renamed, stream_id, name) AS relative_path FROM named WHERE folder IS NULL
+    UNION ALL
+    SELECT n.*, d.relative_path || '/' || if(n.renamed, n.stream_id, n.name)
+    FROM descended d JOIN named n ON n.table_name = d.table_name AND n.folder = d.stream_id)
+SELECT table_name, stream_id, relative_path, is_directory, renamed,
+       if(is_directory, NULL, octet_length(coalesce(file_stream, ''))) AS size_bytes,
+       if(is_directory, NULL, md5(coalesce(file_stream, ''))) AS content_md5
+FROM descended
+"""
+
+
 def target_clear(spark: SparkSession, data_dir: str, tenant: str = MAIN_TENANT) -> DataFrame:
     """Emptying one tenant's tables after shipping: all rows that the target has left."""
     warehouse = sandbox(spark, data_dir, ["target_blobs"])

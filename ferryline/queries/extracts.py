@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.errors import ExtractFailed
-from ferryline.functions.content import content_md5
+from ferryline.functions.content import content_md5, size_bytes
 from ferryline.operators.batches import progress_rows
 from ferryline.operators.configs import choose_tables
 from ferryline.operators.constraints import PARENT_PRESENT
@@ -16,8 +16,10 @@ from ferryline.operators.run_logs import table_states
 from ferryline.operators.selection import Steps, all_ancestors, direct_parents, eligible_children
 from ferryline.operators.windows import FULL
 from ferryline.plans.delivery import replay
+from ferryline.plans.delta import INPUT_TABLES
 from ferryline.plans.extract import SINGLE_TABLE, run_extract, run_scheduled
-from ferryline.plans.setup import onboard_tenant
+from ferryline.plans.failures import COLUMNS, TABLES
+from ferryline.plans.setup import import_configs, onboard_tenant
 from ferryline.queries import sql_parts as sql
 from ferryline.queries.scenario import (
     MAIN_TABLE,
@@ -32,7 +34,7 @@ from ferryline.queries.scenario import (
     sandbox,
     scheduled_delta,
 )
-from ferryline.schemas import BLOB_KEY, BY_BLOB, FILE_ATTRIBUTES
+from ferryline.schemas import BLOB_KEY, BY_BLOB, CONFIG_SETTINGS, FILE_ATTRIBUTES
 from ferryline.session import new_work_folder
 from ferryline.sources.warehouse import Warehouse
 
@@ -42,6 +44,9 @@ REPLAYED_TENANT = "corvane_store"
 NEW_TENANT = "kelvra_store"
 EARLIER_RUN_START = datetime(2025, 6, 27, 4)
 SMALL_BATCH = 10
+MISNAMING_TENANT = "hollen_store"
+MENDED_NAMES = {"meta_invoices_old": "meta_invoice_copies", "print_archive_old": "print_archive"}
+REPAIRED_RUN_START = datetime(2025, 7, 1, 6)
 
 _VERSIONS_SQL = f"SELECT table_name, stream_id, step, modified_on, {sql.MD5} FROM"
 
@@ -60,6 +65,15 @@ def _run_that_may_stop(warehouse: Warehouse, **settings: Any) -> str:
         return stopped.run_id
 
 
+def _outcomes(warehouse: Warehouse, run_id: str, tenant: str) -> DataFrame:
+    """What a run did with each active table of a tenant, and that table's watermark now."""
+    states = table_states(where_given(warehouse.read("run_steps"), run_id=run_id))
+    tables = choose_tables(warehouse.read("table_config"), tenant)
+    return tables.join(states, "table_name", "left").selectExpr(
+        "table_name", "coalesce(table_state, 'NotRun') AS outcome", "last_high_water AS high_water"
+    )
+
+
 def extract_all_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run over every enabled tenant: the rows that it appends."""
     warehouse = sandbox(spark, data_dir)
@@ -92,9 +106,10 @@ FROM {sql.moved(sql.windows(f"is_active AND target_database = '{PAUSED_TENANT}'"
 def extract_single_table(spark: SparkSession, data_dir: str, table: str = MAIN_TABLE) -> DataFrame:
     """A catch-up of one table: all its rows afterwards, with a step on those that the run added."""
     warehouse = sandbox(spark, data_dir)
-    run_scheduled(warehouse, SINGLE_TABLE, table, **RUN_OPTIONS)
+    run_id = run_scheduled(warehouse, SINGLE_TABLE, table, **RUN_OPTIONS)
+    step = F.when(F.col("run_id") == run_id, F.col("step")).alias("step")
     return where_given(warehouse.read("target_blobs"), table_name=table).select(
-        "stream_id", "step", "modified_on", content_md5(), *FILE_ATTRIBUTES
+        "stream_id", step, "modified_on", content_md5(), *FILE_ATTRIBUTES
     )
 
 
@@ -189,16 +204,9 @@ def extract_error_policy(
 ) -> DataFrame:
     """A run for a tenant with broken configs: each table's outcome and watermark, as stored."""
     warehouse = sandbox(spark, data_dir)
-    run_id = _run_that_may_stop(warehouse, tenant=tenant, tolerate_misconfigured=False)
+    run_id = _run_that_may_stop(warehouse, tenant=tenant, keep_going=False, checks=[COLUMNS])
     header = where_given(warehouse.read("runs"), run_id=run_id).first()
-    states = table_states(where_given(warehouse.read("run_steps"), run_id=run_id))
-    tables = choose_tables(warehouse.read("table_config"), tenant)
-    return tables.join(states, "table_name", "left").select(
-        "table_name",
-        F.expr("coalesce(table_state, 'NotRun') AS outcome"),
-        F.col("last_high_water").alias("high_water"),
-        F.lit(header.status).alias("run_status"),
-    )
+    return _outcomes(warehouse, run_id, tenant).withColumn("run_status", F.lit(header.status))
 
 
 EXTRACT_ERROR_POLICY_SQL = f"""
@@ -223,6 +231,67 @@ FROM stopped
 """
 
 
+def extract_config_repair(
+    spark: SparkSession, data_dir: str, tenant: str = MISNAMING_TENANT
+) -> DataFrame:
+    """A run that fails on a misnamed table, and one after mending the names: what each did.
+
+    The failed tables keep their watermarks, so the second run brings their whole backlog.
+    """
+    warehouse = sandbox(spark, data_dir, INPUT_TABLES)
+
+    def run(number: int, start: datetime) -> DataFrame:
+        run_id = _run_that_may_stop(warehouse, tenant=tenant, started_at=start, keep_going=False, checks=[TABLES])
+        appended = (
+            where_given(warehouse.read("target_blobs"), run_id=run_id)
+            .groupBy("table_name")
+            .agg(F.count("*").alias("rows_appended"), F.sum(size_bytes()).alias("bytes_appended"))
+        )
+        outcomes = _outcomes(warehouse, run_id, tenant).join(appended, "table_name", "left")
+        return outcomes.fillna(0).select(
+            F.lit(number).alias("run_number"), "table_name", "outcome", *appended.columns[1:], "high_water"
+        )
+
+    first = run(1, NOW)
+    configs = where_given(warehouse.read("table_config"), target_database=tenant)
+    mended = configs.replace(MENDED_NAMES, subset=["source_table", "metadata_table"])
+    import_configs(warehouse, mended.subtract(configs).select(CONFIG_SETTINGS), NOW)
+    return first.union(run(2, REPAIRED_RUN_START))
+
+
+def _repair_outcomes_sql(configs: str, start: datetime) -> str:
+    chosen = f"is_active AND target_database = '{MISNAMING_TENANT}'"
+    return f"""(
+    SELECT *, CASE WHEN table_name = stop THEN 'Failed' WHEN table_name > stop THEN 'NotRun'
+                   ELSE 'Completed' END AS outcome,
+           if(outcome = 'Completed', window_end, last_high_water) AS high_water
+    FROM (SELECT *, min(table_name) FILTER (
+                        source_table NOT IN (SELECT source_table FROM source_blobs)
+                        OR metadata_table NOT IN (SELECT metadata_table FROM blob_metadata))
+                    OVER () AS stop
+          FROM {sql.windows(chosen, started_at=start, configs=configs)}))"""
+
+
+_MENDED_SQL = f"""(
+    SELECT c.* REPLACE (coalesce(MAP {MENDED_NAMES}[c.source_table], c.source_table) AS source_table,
+        coalesce(MAP {MENDED_NAMES}[c.metadata_table], c.metadata_table) AS metadata_table,
+        high_water AS last_high_water)
+    FROM table_config c JOIN run_1 USING (table_name))"""
+_GROWN_SQL = "(FROM target_blobs UNION ALL BY NAME FROM rows_1)"
+EXTRACT_CONFIG_REPAIR_SQL = f"""
+WITH run_1 AS {_repair_outcomes_sql("table_config", NOW)},
+rows_1 AS {sql.moved("(FROM run_1 WHERE outcome = 'Completed')")},
+run_2 AS {_repair_outcomes_sql(_MENDED_SQL, REPAIRED_RUN_START)},
+rows_2 AS {sql.moved("(FROM run_2 WHERE outcome = 'Completed')", held=_GROWN_SQL)}
+SELECT run_number, table_name, outcome, count(stream_id) AS rows_appended,
+       coalesce(sum(octet_length(file_stream)), 0)::BIGINT AS bytes_appended, high_water
+FROM (SELECT 1 AS run_number, * FROM run_1 UNION ALL SELECT 2, * FROM run_2)
+LEFT JOIN (SELECT 1 AS run_number, * FROM rows_1 UNION ALL SELECT 2, * FROM rows_2)
+USING (run_number, table_name)
+GROUP BY ALL
+"""
+
+
 def extract_batch_error_recovery(
     spark: SparkSession, data_dir: str, size: int = SMALL_BATCH
 ) -> DataFrame:

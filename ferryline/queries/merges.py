@@ -1,8 +1,9 @@
 """A consumer's merges and deletions, and the checks around them."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions.content import content_md5
@@ -23,22 +24,24 @@ _COVERS_SQL = """d.table_name = t.table_name AND d.blob_id = t.stream_id
     AND d.deleted_on >= coalesce(t.modified_on, '-infinity')"""
 
 
-def _action(otherwise: str) -> Column:
-    """What a merge did to a row, going by the marks that it left on it."""
-    return F.expr(
-        f"""CASE WHEN updated_at IS NOT NULL THEN 'update' WHEN run_id IS NOT NULL THEN 'insert'
-                 ELSE {otherwise} END AS action"""
+def _merged(spark: SparkSession, data_dir: str, merge: Callable[..., DataFrame]) -> DataFrame:
+    """The table after a merge, with each row's ``action`` and only the marks of this merge."""
+    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
+    actions = merge(warehouse, warehouse.read("staged_blobs"), NOW)
+    merged = warehouse.read("target_blobs").select("*", content_md5()).drop("file_stream")
+    return merged.join(actions, BY_BLOB, "left").withColumns(
+        {
+            "action": F.expr("coalesce(action, 'keep')"),
+            "run_id": F.expr("if(action <> 'skip', run_id, NULL)"),
+            "updated_at": F.expr("if(action = 'update', updated_at, NULL)"),
+        }
     )
 
 
 def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging all staged deltas, newer versions winning: the table, and what befell each row."""
-    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
-    actions = consumer.merge_newer(warehouse, warehouse.read("staged_blobs"), NOW)
-    shown = ["run_id", "modified_on", "name", "path_locator"]
-    merged = warehouse.read("target_blobs").select(*BLOB_KEY, "updated_at", *shown, content_md5())
-    return lookup(merged, actions.where("action = 'skip'"), BY_BLOB).select(
-        *BLOB_KEY, _action("coalesce(action, 'keep')"), *shown, "content_md5"
+    return _merged(spark, data_dir, consumer.merge_newer).select(
+        *BLOB_KEY, "action", "run_id", "modified_on", "name", "path_locator", "content_md5"
     )
 
 
@@ -53,10 +56,9 @@ FROM {sql.WINNERS}
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging so that the last arrival wins, whatever its version: the table and the actions."""
-    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
-    consumer.merge_overwriting(warehouse, warehouse.read("staged_blobs"), NOW)
-    shown = ["name", "modified_on", "creation_time", "updated_at", content_md5()]
-    return warehouse.read("target_blobs").select(*BLOB_KEY, _action("'keep'"), *shown)
+    return _merged(spark, data_dir, consumer.merge_overwriting).select(
+        *BLOB_KEY, "action", "name", "modified_on", "creation_time", "updated_at", "content_md5"
+    )
 
 
 MERGE_UPSERT_SQL = f"""
@@ -76,11 +78,9 @@ FROM target_blobs ANTI JOIN incoming USING (table_name, stream_id)
 
 def merge_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging only the blobs that the table lacks: the table, and which rows are new."""
-    warehouse = sandbox(spark, data_dir, MERGE_TABLES)
-    consumer.merge_missing(warehouse, warehouse.read("staged_blobs"), NOW)
-    was_inserted = F.isnotnull("run_id").alias("was_inserted")
-    return warehouse.read("target_blobs").select(
-        *BLOB_KEY, was_inserted, "run_id", "modified_on", "name", content_md5()
+    was_inserted = F.expr("action = 'insert' AS was_inserted")
+    return _merged(spark, data_dir, consumer.merge_missing).select(
+        *BLOB_KEY, was_inserted, "run_id", "modified_on", "name", "content_md5"
     )
 
 

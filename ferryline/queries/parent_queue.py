@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.frames import measure
 from ferryline.functions.content import content_md5
-from ferryline.operators.joins import fetch
+from ferryline.operators.contents import ADDRESS, addressed, fetch, gather
+from ferryline.operators.joins import having_keys
 from ferryline.operators.parent_queue import mark_processed, next_batches, queue_report, unqueued
 from ferryline.plans.delta import INPUT_TABLES
 from ferryline.plans.parents import drain_queue, fill_queue
@@ -101,8 +102,9 @@ def fetch_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source row of every folder that waits in the queue."""
     queue, blobs = read_tables(spark, data_dir, "parent_queue", "source_blobs")
     waiting = measure(queue.where("NOT processed").select("stream_id").distinct())
-    rows = fetch(blobs, waiting, ["stream_id"])
-    return rows.select("stream_id", "source_table", content_md5(), *FILE_ATTRIBUTES)
+    blobs = addressed(blobs)
+    shown = blobs.select(ADDRESS, "stream_id", "source_table", content_md5(), *FILE_ATTRIBUTES)
+    return gather(fetch(shown, measure(having_keys(blobs, waiting).select(ADDRESS)))).drop(ADDRESS)
 
 
 FETCH_BY_KEYS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ferryline.functions.text import name_part, qualify, quote_name
 from ferryline.functions.times import format_time, seconds_between, shift
 from ferryline.operators import run_logs
+from ferryline.operators.lineage import trace_versions
 from ferryline.operators.windows import DEFAULT_BUFFER_MINUTES, Lookback
 from ferryline.schemas import BATCH_KEY, FAILURE_BATCH, SUMMARY_BATCH
 from ferryline.sources.tables import read_table, read_tables
@@ -118,6 +119,23 @@ GROUP BY ALL
 """
 
 
+def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held blob, and the finished runs whose windows covered its change time."""
+    return trace_versions(*read_tables(spark, data_dir, "target_blobs", "run_steps", "runs"))
+
+
+RUN_LINEAGE_SQL = """
+SELECT t.*, run_type, requested_by
+FROM (SELECT t.table_name, stream_id, modified_on, count(s.run_id) AS covering_windows,
+             first(s.run_id ORDER BY batch_completed_at, s.run_id) AS first_run_id,
+             min(batch_completed_at) AS finished_at
+      FROM target_blobs t LEFT JOIN (FROM run_steps WHERE step_number = 3 AND status = 'Completed') s
+        ON s.table_name = t.table_name AND modified_on > window_start AND modified_on <= window_end
+      GROUP BY ALL) t
+LEFT JOIN runs ON run_id = first_run_id
+"""
+
+
 def qualified_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table names in the progress log, split into their parts, and whether each is sound."""
     parts = [name_part("table_name", from_right) for from_right in (3, 2, 1)]

@@ -7,7 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from ferryline.plans.delta import INPUT_TABLES, Delta, ExtractRequest, Inputs
+from ferryline.plans.delta import INPUT_TABLES, Delta, Inputs
+from ferryline.plans.request import ExtractRequest
 from ferryline.session import new_work_folder
 from ferryline.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ SHARED_UNIT = "C0D0BA95-DBDF-4166-88EB-0FB58EB3F7AB"
 MAIN_TENANT = "ambrel_store"
 MAIN_TABLE = "ambrel_store.dbo.case_scans"
 
-RUN_OPTIONS = {"started_at": NOW, "barred": (BARRED_FOLDER,), "tolerate_misconfigured": True}
+RUN_OPTIONS = {"started_at": NOW, "barred": (BARRED_FOLDER,), "keep_going": True}
 RUN_TABLES = (*INPUT_TABLES, "runs", "run_steps", "parent_queue", "run_errors", "error_rules")
 
 

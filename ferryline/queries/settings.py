@@ -20,6 +20,8 @@ SEEDED_TENANTS = ("dravik_store", "galdrin_store", "kelvra_store")
 RESET_TENANT = "elstrow_store"
 PURGED_DATABASE = "corvane_store"
 RETIRING_DATABASE = "blob_annex"
+OLD_DATABASES, RESTORED_DATABASE = ("blob_vault", "blob_annex"), "blob_restore"
+RESTORE_POINT = datetime(2025, 6, 15)
 PURGE_TABLES = ("table_config", *maintenance.DEPENDENT_LOGS)
 
 _DATABASES_SQL = "source_database, target_database, metadata_database"
@@ -291,3 +293,38 @@ FROM (SELECT 'run_steps' AS control_table, table_name IN (FROM affected) AS goes
                 WHERE tenant_extract IS NOT NULL GROUP BY target_database)
 GROUP BY control_table HAVING rows_deleted > 0
 """
+
+
+def store_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving all tenants to a restored copy of the store: every config afterwards."""
+    warehouse = sandbox(spark, data_dir, PURGE_TABLES)
+    return maintenance.cut_over(warehouse, OLD_DATABASES, RESTORED_DATABASE, RESTORE_POINT, NOW).select(
+        "table_name",
+        "was_moved",
+        "source_database",
+        "metadata_database",
+        "last_high_water",
+        "log_rows_purged",
+        "configs_kept",
+        "tenant_extract",
+    )
+
+
+STORE_CUTOVER_SQL = f"""
+WITH logs AS (
+    SELECT table_name FROM run_steps UNION ALL SELECT table_name FROM parent_queue
+    UNION ALL SELECT table_name FROM deletion_log)
+SELECT table_name, was_moved,
+       if(source_database IN {OLD_DATABASES}, '{RESTORED_DATABASE}', source_database)
+           AS source_database,
+       if(metadata_database IN {OLD_DATABASES}, '{RESTORED_DATABASE}', metadata_database)
+           AS metadata_database,
+       if(was_moved, TIMESTAMP '{RESTORE_POINT}', last_high_water) AS last_high_water,
+       (SELECT count(*) FROM logs WHERE table_name = c.table_name AND was_moved) AS log_rows_purged,
+       count(*) FILTER (NOT was_moved) OVER tenant AS configs_kept,
+       coalesce(bool_and(tenant_extract) OVER tenant, nullif(bool_or(was_moved) OVER tenant, false))
+           AS tenant_extract
+FROM (SELECT *, list_has_any([{_DATABASES_SQL}], {list(OLD_DATABASES)}) AS was_moved
+      FROM table_config) c
+WINDOW tenant AS (PARTITION BY target_database)
+"""

@@ -30,7 +30,6 @@ TOMBSTONE_KEY = ["table_name", "blob_id", "deleted_on"]
 # Keys as joins and groupings take them. Spark sorts much faster if the first column is an id.
 BY_BLOB = ["stream_id", "table_name"]
 BY_VERSION = [*BY_BLOB, "modified_on"]
-BY_ARRIVAL = [*BY_BLOB, "run_id"]
 
 # The steps of an extract. Errors that precede them, or belong to none, are logged as step 0.
 SETUP_STEP, ROOTS_STEP, PARENTS_STEP, CHILDREN_STEP = 0, 1, 2, 3
@@ -118,7 +117,6 @@ _DELIVERED = dict(
     **_FILE,
 )
 _PROVENANCE = dict(run_id=TEXT, step=INT, received_at=TIME, updated_at=TIME)
-_RUN_SCOPE = dict(scope_tenant=TEXT, scope_table=TEXT, scope_unit=TEXT)
 _MERGE_COUNTS = dict(inserted=LONG, updated=LONG, skipped=LONG)
 
 
@@ -141,7 +139,7 @@ SCHEMAS = {
     "deletion_log": schema_of(
         table_name=TEXT, blob_id=TEXT, deleted_on=TIME, source=TEXT, reason=TEXT, created_at=TIME
     ),
-    "runs": schema_of(**_RUN_HEADER, **_RUN_SCOPE),
+    "runs": schema_of(**_RUN_HEADER, settings=TEXT),
     "run_steps": schema_of(
         run_id=TEXT,
         table_name=TEXT,
@@ -190,6 +188,7 @@ SCHEMAS = {
         error_scope=TEXT,
         notes=TEXT,
     ),
+    "tenants": schema_of(target_database=TEXT, tenant_extract=FLAG),
     "barred_blobs": schema_of(stream_id=TEXT),
     "rejected_units": schema_of(**_UNIT_LINE, verdict=TEXT),
     "clean_metadata": schema_of(**_METADATA),
@@ -218,10 +217,7 @@ SCHEMAS = {
 }
 
 # Columns that only this library's jobs fill in. Files and rows without them read as null.
-OPTIONAL_COLUMNS = {"target_blobs": set(_PROVENANCE), "runs": set(_RUN_SCOPE)}
-
-# Hand-kept settings, stored as one file each.
-CONTROL_TABLES = {"table_config", "tenant_units", "error_rules", "barred_blobs"}
+OPTIONAL_COLUMNS = {"target_blobs": set(_PROVENANCE), "runs": {"settings"}}
 
 # Tables of tenants' blobs, in which no file mixes two tenants.
 TENANT_TABLES = {"target_blobs", "staged_blobs", "blob_versions"}

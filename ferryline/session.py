@@ -1,11 +1,15 @@
 """The Spark session, its shared work folder, and running independent jobs side by side."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +33,8 @@ JOB_SETTINGS = {
     ),
 }
 
+_SHARING = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -62,10 +68,29 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this library to the executors, unless it was submitted with the job or sent before."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHARING:
+        sent = any(name.rpartition("/")[2].startswith(package.name) for name in context.listFiles)
+        if sent or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{new_work_folder(spark, package.name)}.zip"
+        files.publish_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+
+
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Run ``job`` on every item at once, in the caller's job group, and return the results."""
-    with ThreadPoolExecutor() as pool:
+    """Run ``job`` on several items at once, in the caller's job group, and return the results."""
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]

@@ -5,11 +5,12 @@ own ``binaryFile`` source would list it in one process, and leave out folders, e
 that start with a dot or an underscore.
 """
 
+import os
 from collections.abc import Iterator
-from urllib.parse import quote
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,11 +20,13 @@ from ferryline.frames import checkpoint, local_frame
 from ferryline.functions.guids import guid_for
 from ferryline.operators.filters import union_all
 from ferryline.schemas import FLAG, LONG, TEXT, TIME, schema_of
+from ferryline.session import share_package
 from ferryline.sources import files
 from ferryline.sources.tables import conform
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
+ENTRIES_PER_BATCH = 10_000
 # What opening a file is worth in bytes when the work is shared out.
 BYTES_PER_OPEN = 16 << 10
 
@@ -38,11 +41,12 @@ def read_directory(spark: SparkSession, root: str, source_table: str) -> DataFra
 
     The same path always gets the same ``stream_id``.
     """
-    uri = quote(files.absolute(spark, root), safe=":/@")
+    share_package(spark)
+    root = files.absolute(spark, root)
     tasks = spark.sparkContext.defaultParallelism
     levels, folders = [], local_frame(spark, [{"path_locator": "/"}], _ENTRY)
     while count := folders.count():
-        levels.append(checkpoint(_list_folders(folders.repartition(min(count, tasks)), uri)))
+        levels.append(checkpoint(_list_folders(folders.repartition(min(count, tasks)), root)))
         folders = levels[-1].where("is_directory")
     entries = union_all(levels)
     (work,) = entries.selectExpr(f"zeroifnull(sum(size + {BYTES_PER_OPEN}))").first()
@@ -60,16 +64,26 @@ def read_directory(spark: SparkSession, root: str, source_table: str) -> DataFra
         "is_archive": ~F.col("is_directory"),
         **dict.fromkeys(["is_offline", "is_readonly", "is_system", "is_temporary"], F.lit(False)),
     }
-    return conform(_read_files(shares, uri).withColumns(columns), "source_blobs")
+    return conform(_read_files(shares, root).withColumns(columns), "source_blobs")
 
 
-def _list_folders(folders: DataFrame, uri: str) -> DataFrame:
+def list_folder(system: FileSystem, path: str) -> Iterator[list[FileInfo]]:
+    """A folder's entries in bounded batches. Only a mounted folder is also read a batch at a time."""
+    if not isinstance(system, LocalFileSystem):
+        entries = iter(system.get_file_info(FileSelector(path)))
+    else:
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(path))
+    while batch := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield batch
+
+
+def _list_folders(folders: DataFrame, root: str) -> DataFrame:
     schema = to_arrow_schema(_ENTRY)
 
     def entries(batches: Batches) -> Batches:
-        system, top = FileSystem.from_uri(uri)
-        for batch in batches:
-            for folder in batch["path_locator"].to_pylist():
+        system, top = files.open_with_arrow(root)
+        for folder in (path for batch in batches for path in batch["path_locator"].to_pylist()):
+            for listed in list_folder(system, top + folder[:-1]):
                 rows = [
                     {
                         "path_locator": f"{folder}{entry.base_name}/",
@@ -77,19 +91,19 @@ def _list_folders(folders: DataFrame, uri: str) -> DataFrame:
                         "size": entry.size or 0,
                         "last_write_time": (entry.mtime_ns or 0) // 1000,
                     }
-                    for entry in system.get_file_info(FileSelector(top + folder[:-1]))
+                    for entry in listed
                     if entry.type in (FileType.File, FileType.Directory)
                 ]
-                yield from pa.Table.from_pylist(rows, schema).to_batches(10_000)
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     return folders.mapInArrow(entries, _ENTRY)
 
 
-def _read_files(entries: DataFrame, uri: str) -> DataFrame:
+def _read_files(entries: DataFrame, root: str) -> DataFrame:
     schema = to_arrow_schema(_LOADED)
 
     def with_bytes(batches: Batches) -> Batches:
-        system, top = FileSystem.from_uri(uri)
+        system, top = files.open_with_arrow(root)
         for batch in batches:
             rows, held = [], 0
             for row in batch.to_pylist():

@@ -1,62 +1,52 @@
 """Exports: each tenant's blobs as compressed stripes with a manifest, ready to hand over.
 
-    <root>/tenant_folder=<tenant>/export=<name>.<attempt>/_manifest.json
-    <root>/tenant_folder=<tenant>/export=<name>.<attempt>/stripe=<number>/part-*.parquet
+    <root>/export=<name>/attempt=<number>/tenant_folder=<tenant>/part=manifest/*.json
+    <root>/export=<name>/attempt=<number>/tenant_folder=<tenant>/part=<stripe>/*.parquet
 
-A stripe is a folder that many tasks write, so an export has no shuffle and no limit on its size.
-Exporting again under the same name makes a new attempt. It takes the place of the earlier one when
-it has been verified and gets its manifest, so a failed attempt never spoils a good export.
+A stripe is a folder that many tasks write, so an export shuffles no blob and has no limit on its
+size. What is handed over is a tenant's folder in one attempt, which has each row once. Exporting
+again under the same name makes the next attempt. It takes the place of the earlier one when it has
+been verified and gets its manifest, so a failed attempt never spoils a good export.
+
+A manifest has one line per stripe. It gives the ``folder`` to hand over and the one that this
+``supersedes``, both below the root.
 """
 
-import json
-import time
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferryline.errors import DamagedExport
-from ferryline.frames import control_rows, local_frame
+from ferryline.frames import checkpoint, local_frame, measure
 from ferryline.functions.content import row_hash, size_bytes
 from ferryline.functions.text import folder_name
+from ferryline.operators.contents import BLOB_WRITE_OPTIONS
+from ferryline.operators.filters import union_all
 from ferryline.schemas import INT, LONG, SCHEMAS, TEXT, schema_of
-from ferryline.session import side_by_side
 from ferryline.sources import files
-from ferryline.sources.tables import BLOB_WRITE_OPTIONS, conform
+from ferryline.sources.tables import conform
 
 DEFAULT_STRIPES = 4
 INTACT, MISSING, CORRUPT = "intact", "missing", "corrupt"
-MANIFEST, EMPTY_MARK = "_manifest.json", "_EMPTY"
+MANIFEST = "manifest"
+PLACE = ["attempt", "tenant_folder", "part"]
 
 _COLUMNS = SCHEMAS["target_blobs"].names
-_STORED = StructType([*SCHEMAS["target_blobs"], *schema_of(tenant_folder=TEXT, stripe=INT)])
-_NO_ROWS = (0, 0, f"{0:016x}")
-
-
-@dataclass(frozen=True)
-class Stripe:
-    """One line of a manifest."""
-
-    tenant: str
-    stripe: int
-    stripe_name: str
-    tenant_folder: str
-    attempt: str
-    row_count: int
-    total_bytes: int
-    checksum: str
-
-    def export_folder(self, root: str) -> str:
-        """Where the tenant's manifest and all its stripes lie."""
-        return f"{root}/tenant_folder={self.tenant_folder}/export={self.attempt}"
-
-    def folder(self, root: str) -> str:
-        """Where this stripe's files lie."""
-        return f"{self.export_folder(root)}/stripe={self.stripe}"
+_PLACE = schema_of(attempt=INT, tenant_folder=TEXT, part=TEXT)
+_STORED = StructType([*SCHEMAS["target_blobs"], *schema_of(row_hash=LONG), *_PLACE])
+_LINE = schema_of(
+    tenant=TEXT,
+    stripe=INT,
+    stripe_name=TEXT,
+    row_count=LONG,
+    total_bytes=LONG,
+    checksum=TEXT,
+    folder=TEXT,
+    supersedes=TEXT,
+)
+_FIGURES = ["row_count", "total_bytes", "checksum"]
 
 
 def export_name(exported_at: datetime) -> str:
@@ -64,133 +54,172 @@ def export_name(exported_at: datetime) -> str:
     return f"{exported_at:%Y%m%d_%H%M}_FULL"
 
 
+def export_folder(root: str, name: str) -> str:
+    """Where all attempts at an export lie."""
+    return f"{root}/export={name}"
+
+
 def write_export(
     blobs: DataFrame,
     root: str,
     name: str,
     stripes: int = DEFAULT_STRIPES,
-    tenants: Collection[str] = (),
+    tenant: str | None = None,
     compress: bool = True,
-) -> list[Stripe]:
+) -> DataFrame:
     """Export target rows, verify the stripes, and return the manifest.
 
-    The ``tenants`` get an export even if they have no rows.
+    The ``tenant``, if one is named, gets an export even if it has no rows. Contents are read twice:
+    each row is written with its hash, and is then read back and held against that.
     """
     if not str(root).strip():
         raise ValueError("an export needs a path")
     if stripes < 1:
         raise ValueError(f"an export needs at least one stripe, not {stripes}")
-    spark, attempt = blobs.sparkSession, f"{name}.{time.time_ns():020d}"
-    rows = conform(blobs, "target_blobs").withColumns(
+    spark = blobs.sparkSession
+    earlier = files.glob(spark, f"{files.literal(export_folder(root, name))}/attempt=*")
+    attempt = max((int(path.rpartition("=")[2]) for path in earlier), default=0) + 1
+    folder = f"{export_folder(root, name)}/attempt={attempt}"
+
+    stripe = F.expr(f"CAST(pmod(xxhash64(table_name, stream_id), {stripes}) + 1 AS INT)")
+    rows = conform(blobs, "target_blobs").withColumn("stripe", stripe)
+    due = measure(_placed(_due_rows(rows, stripes, tenant), attempt))
+    # An empty stripe gets a row of nulls, so that it has a file whose loss can be noticed.
+    fillers = due.frame.where("due_rows = 0").select("tenant", "stripe")
+    hashed = _placed(union_all([rows.withColumn("row_hash", row_hash(_COLUMNS)), fillers]), attempt)
+    writer = hashed.drop("stripe", "attempt").write.partitionBy("tenant_folder", "part")
+    writer.options(compression="zstd" if compress else "none", **BLOB_WRITE_OPTIONS).parquet(folder)
+
+    lines = due.frame.join(_tally(read_stripes(spark, root, name, [attempt])), PLACE, "left")
+    lines = lines.withColumns(
         {
-            "tenant_folder": folder_name("tenant"),
-            "export": F.lit(attempt),
-            "stripe": F.expr(f"CAST(pmod(xxhash64(table_name, stream_id), {stripes}) + 1 AS INT)"),
+            "stripe_name": F.format_string("%s_%s_%02d", "tenant", F.lit(name), "stripe"),
+            "folder": F.concat(F.lit(f"export={name}/attempt={attempt}/tenant_folder="), "tenant_folder"),
+            "state": F.when(F.expr("row_count = due_rows AND altered = 0"), INTACT).otherwise(CORRUPT),
         }
     )
-    writer = rows.write.options(compression="zstd" if compress else "none", **BLOB_WRITE_OPTIONS)
-    writer = writer.mode("append").partitionBy("tenant_folder", "export", "stripe")
-    jobs = [lambda: _tally(rows, "tenant"), lambda: writer.parquet(str(root))]
-    totals, _ = side_by_side(spark, lambda job: job(), jobs)
-
-    manifest = []
-    for tenant, folder in _folders(spark, {*tenants, *(owner for owner, _ in totals)}).items():
-        for number in range(1, stripes + 1):
-            label, figures = f"{tenant}_{name}_{number:02d}", totals.get((tenant, number), _NO_ROWS)
-            manifest.append(Stripe(tenant, number, label, folder, attempt, *figures))
-    _seal(spark, root, manifest)
+    if earlier:
+        replaced = _current_lines(spark, root, name).selectExpr("tenant_folder", "folder AS supersedes")
+        lines = lines.join(replaced.distinct(), "tenant_folder", "left")
+    else:
+        lines = lines.withColumn("supersedes", F.lit(None).cast("string"))
+    manifest = _all_intact(lines.select(*_LINE.names, *PLACE, "state").repartition("tenant_folder"))
+    sealed = manifest.select(*_LINE.names, "tenant_folder", F.lit(MANIFEST).alias("part"))
+    sealed.write.mode("append").partitionBy("tenant_folder", "part").json(folder)
     return manifest
 
 
-def _seal(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> None:
-    """Give empty stripes a folder, verify all stripes, and only then write the manifests."""
-    for stripe in manifest:
-        if not stripe.row_count:
-            files.publish_text(spark, f"{stripe.folder(root)}/{EMPTY_MARK}", "")
-    _require_intact(check_stripes(spark, root, manifest))
-    for folder, stripes in groupby(manifest, lambda stripe: stripe.export_folder(root)):
-        lines = json.dumps([asdict(stripe) for stripe in stripes], indent=1)
-        files.publish_text(spark, f"{folder}/{MANIFEST}", lines)
-
-
 def is_exported(spark: SparkSession, root: str, name: str, tenant: str) -> bool:
     """Whether a tenant has a finished export of that name."""
-    attempts = _attempts(root, name, _folders(spark, [tenant])[tenant])
-    return bool(files.glob(spark, f"{attempts}/{MANIFEST}"))
-
-
-def read_manifest(spark: SparkSession, root: str, name: str) -> list[Stripe]:
-    """The stripes of every tenant's current export of that name."""
-    attempts = _attempts(root, name, "*")
-    newest = {path.rsplit("/", 2)[0]: path for path in files.glob(spark, f"{attempts}/{MANIFEST}")}
-    unsealed = {path.rsplit("/", 1)[0] for path in files.glob(spark, attempts)} - set(newest)
-    if unsealed or not newest:
-        raise DamagedExport(f"no manifest for {name} in {', '.join(sorted(unsealed)) or root}")
-    manifests = (json.loads(files.read_text(spark, path)) for path in newest.values())
-    return [Stripe(**line) for manifest in manifests for line in manifest]
-
-
-def check_stripes(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> dict[Stripe, str]:
-    """Whether each stripe is intact, missing or corrupt, going by its files alone."""
-    present = [stripe for stripe in manifest if files.exists(spark, stripe.folder(root))]
+    if not files.exists(spark, export_folder(root, name)):
+        return False
+    return not _current_lines(spark, root, name).where(F.col("tenant") == tenant).isEmpty()
+
+
+def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The lines of every tenant's current export of that name."""
+    if not files.exists(spark, export_folder(root, name)):
+        raise DamagedExport(f"no manifest for {name} in {root}")
+    lines = measure(_current_lines(spark, root, name))
+    unsealed = _parts_present(spark, root, name).join(lines.side, "tenant_folder", "left_anti").first()
+    if unsealed or not lines.rows:
+        place = f"tenant_folder={unsealed.tenant_folder}" if unsealed else root
+        raise DamagedExport(f"no manifest for {name} in {place}")
+    return lines.frame
+
+
+def check_stripes(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The manifest with each stripe's ``state``, going by the files: intact, missing or corrupt."""
+    manifest = read_manifest(spark, root, name)
     # An unreadable file only loses its rows, which marks its stripe instead of ending the check.
-    found = _tally(_read(spark, root, present, ignoreCorruptFiles=True), "tenant_folder")
-    states = dict.fromkeys(manifest, MISSING)
-    for stripe in present:
-        promised = (stripe.row_count, stripe.total_bytes, stripe.checksum)
-        delivered = found.get((stripe.tenant_folder, stripe.stripe), _NO_ROWS)
-        states[stripe] = INTACT if delivered == promised else CORRUPT
-    return states
-
-
-def read_export(spark: SparkSession, root: str, manifest: Sequence[Stripe]) -> DataFrame:
-    """The exported rows, but only if every stripe is intact."""
-    _require_intact(check_stripes(spark, root, manifest))
-    return _read(spark, root, manifest).select(_COLUMNS)
-
-
-def manifest_frame(spark: SparkSession, states: dict[Stripe, str]) -> DataFrame:
-    """Manifest lines as a table, each with its stripe's ``state``."""
-    schema = schema_of(
-        tenant=TEXT,
-        stripe=INT,
-        stripe_name=TEXT,
-        row_count=LONG,
-        total_bytes=LONG,
-        checksum=TEXT,
-        state=TEXT,
+    stripes = read_stripes(spark, root, name, _attempts(manifest), ignoreCorruptFiles=True)
+    found = _tally(stripes).select(*PLACE, F.struct(_FIGURES).alias("found"))
+    present = _parts_present(spark, root, name).withColumn("present", F.lit(True))
+    state = F.when(F.col("found") == F.struct(_FIGURES), INTACT).when(F.col("present"), CORRUPT)
+    compared = manifest.join(found, PLACE, "left").join(present, PLACE, "left")
+    return checkpoint(compared.select(*manifest.columns, state.otherwise(MISSING).alias("state")))
+
+
+def read_export(verified: DataFrame, root: str, name: str) -> DataFrame:
+    """The rows of an export that ``check_stripes`` has been over, but only if all are intact."""
+    attempts = _attempts(_all_intact(verified))
+    rows = read_stripes(verified.sparkSession, root, name, attempts).where("stream_id IS NOT NULL")
+    return rows.join(measure(verified.select(PLACE)).side, PLACE, "left_semi").select(_COLUMNS)
+
+
+def read_stripes(
+    spark: SparkSession, root: str, name: str, attempts: list[int], **options: bool
+) -> DataFrame:
+    """All that is stored in some attempts' stripes."""
+    folder = export_folder(root, name)
+    reader = spark.read.schema(_STORED).options(basePath=folder, **options)
+    stored = reader.parquet(*(files.literal(f"{folder}/attempt={number}") for number in attempts))
+    return stored.where(F.col("part") != MANIFEST)
+
+
+def _due_rows(rows: DataFrame, stripes: int, tenant: str | None) -> DataFrame:
+    """How many rows each stripe of each tenant should get, going by keys alone."""
+    counted = rows.selectExpr("tenant", "stripe", "1 AS rows")
+    if tenant is not None:
+        nothing = {"tenant": tenant, "stripe": 1, "rows": 0}
+        counted = counted.union(local_frame(rows.sparkSession, [nothing], counted.schema))
+    return (
+        counted.groupBy("tenant", "stripe")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("tenant")
+        .agg(F.expr("map_from_entries(collect_list((stripe, rows))) AS by_stripe"))
+        .selectExpr("*", f"explode(sequence(1, {stripes})) AS stripe")
+        .selectExpr("tenant", "stripe", "zeroifnull(by_stripe[stripe]) AS due_rows")
     )
-    return local_frame(spark, (asdict(line) | {"state": it} for line, it in states.items()), schema)
 
 
-def _attempts(root: str, name: str, tenant_folder: str) -> str:
-    return f"{files.literal(root)}/tenant_folder={tenant_folder}/export={files.literal(name)}.*"
+def _placed(rows: DataFrame, attempt: int) -> DataFrame:
+    place = [F.lit(attempt), folder_name("tenant"), F.col("stripe").cast("string")]
+    return rows.withColumns(dict(zip(PLACE, place)))
 
 
-def _folders(spark: SparkSession, tenants: Collection[str]) -> dict[str, str]:
-    rows = local_frame(spark, ({"tenant": it} for it in sorted(tenants)), schema_of(tenant=TEXT))
-    return dict(control_rows(rows.select("tenant", folder_name("tenant"))))
+def _tally(stored: DataFrame) -> DataFrame:
+    """Each stripe's rows, bytes and checksum. A sum of row hashes ignores order but not repeats."""
+    hashed = stored.select(
+        *PLACE, "row_hash", size_bytes(), F.when(F.isnotnull("stream_id"), row_hash(_COLUMNS)).alias("hash")
+    )
+    total = f"pmod(zeroifnull(sum(CAST(hash AS DECIMAL(38, 0)))), {2**64})"
+    return hashed.groupBy(PLACE).agg(
+        F.expr("count(hash) AS row_count"),
+        F.expr("zeroifnull(sum(size_bytes)) AS total_bytes"),
+        F.expr(f"lpad(lower(conv(string({total}), 10, 16)), 16, '0') AS checksum"),
+        F.expr("count_if(NOT hash <=> row_hash) AS altered"),
+    )
 
 
-def _read(spark: SparkSession, root: str, stripes: Sequence[Stripe], **options: bool) -> DataFrame:
-    if not stripes:
-        return local_frame(spark, [], _STORED)
-    reader = spark.read.schema(_STORED).options(basePath=str(root), **options)
-    return reader.parquet(*(files.literal(stripe.folder(root)) for stripe in stripes))
+def _current_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    reader = spark.read.schema(StructType([*_LINE, *_PLACE])).option("mode", "FAILFAST")
+    lines = reader.json(files.literal(export_folder(root, name))).where(F.col("part") == MANIFEST)
+    newest = F.max("attempt").over(Window.partitionBy("tenant_folder"))
+    current = lines.withColumn("newest", newest).where("attempt = newest").drop("newest")
+    return current.withColumn("part", F.col("stripe").cast("string"))
 
 
-def _tally(rows: DataFrame, owner: str) -> dict[tuple[str, int], tuple[int, int, str]]:
-    """Each stripe's rows, bytes and checksum. A sum of row hashes ignores order but not repeats."""
-    totals = rows.groupBy(owner, "stripe").agg(
-        F.count("*"), F.sum(size_bytes()), F.sum(row_hash(_COLUMNS).cast("decimal(38, 0)"))
+def _parts_present(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The place of every stripe and manifest that has a file, readable or not."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = reader.load(files.literal(export_folder(root, name)))
+    pattern = r"/attempt=(\d+)/tenant_folder=([^/]*)/part=([^/]*)/[^/]*$"
+    place = (
+        F.regexp_extract("path", pattern, group).try_cast(field.dataType).alias(field.name)
+        for group, field in enumerate(_PLACE, 1)
     )
-    return {
-        (key, stripe): (count, size or 0, f"{int(hashes) % 2**64:016x}")
-        for key, stripe, count, size, hashes in control_rows(totals)
-    }
+    return listed.where(F.col("path").rlike(pattern)).select(*place).distinct()
+
+
+def _attempts(manifest: DataFrame) -> list[int]:
+    return manifest.agg(F.collect_set("attempt")).first()[0]
 
 
-def _require_intact(states: dict[Stripe, str]) -> None:
-    faults = [f"{line.stripe_name} is {state}" for line, state in states.items() if state != INTACT]
-    if faults:
-        raise DamagedExport("; ".join(faults))
+def _all_intact(lines: DataFrame) -> DataFrame:
+    """The lines, stored, or an error that names the first stripe that is not intact."""
+    fault = f"if(state = '{INTACT}', NULL, stripe_name || ' is ' || state)"
+    checked = measure(lines, first=f"min({fault})", faults=f"count({fault})")
+    if checked.totals["faults"]:
+        raise DamagedExport("{first} ({faults} stripes are not intact)".format(**checked.totals))
+    return checked.frame

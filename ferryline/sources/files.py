@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -23,10 +24,9 @@ def from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def with_parents(path: str) -> list[str]:
-    """The path, and the path of every folder above it."""
-    parts = path.split("/")
-    return ["/".join(parts[:length]) for length in range(len(parts), 0, -1)]
+def open_with_arrow(path: str) -> tuple[FileSystem, str]:
+    """The file system of an absolute path and the path within it, which need no session."""
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def literal(path: str) -> str:
@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The matching paths, in order of name."""
     system, location = _locate(spark, pattern)

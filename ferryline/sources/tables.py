@@ -1,22 +1,24 @@
-"""Parquet tables read with their declared schemas, as batches or as streams."""
+"""Parquet tables read with their declared schemas, as batches or as streams.
 
-from collections.abc import Sequence
+Spark reads a column that a file lacks as null, which would pass for a blob without content. So the
+columns of every file are checked first.
+"""
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ferryline.errors import SchemaMismatch
 from ferryline.frames import local_frame
-from ferryline.schemas import OPTIONAL_COLUMNS, SCHEMAS
-from ferryline.session import side_by_side
+from ferryline.operators.contents import addressed
+from ferryline.schemas import OPTIONAL_COLUMNS, SCHEMAS, TENANT_TABLES
+from ferryline.session import share_package, side_by_side
 from ferryline.sources import files
 
-# Parquet looks at the size of what it has buffered only every 100 to 10,000 rows, by which time
-# large contents have run a task out of memory.
-BLOB_WRITE_OPTIONS = {
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "8",
-}
+Batches = Iterator[pa.RecordBatch]
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,42 +27,38 @@ def table_path(folder: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Fail on a missing or mistyped column, which Spark would read as null or trip over later.
-
-    One file stands for all in a folder, and a folder that has none yet passes.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    try:
-        stored = reader.parquet(files.literal(path)).dtypes
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
-        raise
-    # Times that were stored with a zone are read as UTC.
-    found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
-    faults = []
-    for field in SCHEMAS[name]:
-        declared = field.dataType.simpleString()
-        if field.name not in found and field.name not in OPTIONAL_COLUMNS.get(name, ()):
-            faults.append(f"{field.name} is missing")
-        elif found.get(field.name, declared) != declared:
-            faults.append(f"{field.name} is {found[field.name]}, not {declared}")
-    if faults:
-        raise SchemaMismatch(f"{name} at {path}: {'; '.join(faults)}")
-
-
-def scan(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
-    """The rows in files and folders that are known to have the table's schema."""
-    if not paths:
+    """Fail if any file of a table has a missing or mistyped column. Executors check a folder."""
+
+    def report(batches: Batches) -> Batches:
+        return (pa.record_batch({"fault": [fault]}) for fault in _file_faults(name, batches))
+
+    if files.is_folder(spark, path):
+        share_package(spark)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = reader.load(files.literal(path)).select("_metadata.file_path")
+        faults = listed.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(report, "fault string")
+        (fault,) = faults.selectExpr("min(fault)").first()
+    else:
+        try:
+            fault = _file_fault(name, files.absolute(spark, path))
+        except (OSError, pa.ArrowException):
+            # Spark needs a job for this, but reaches more file systems and reports what is amiss.
+            fault = _fault(name, path, spark.read.parquet(files.literal(path)).dtypes)
+    if fault:
+        raise SchemaMismatch(fault)
+
+
+def scan(spark: SparkSession, name: str, patterns: Sequence[str]) -> DataFrame:
+    """The rows in matching files and folders, which are known to have the table's schema."""
+    if not patterns:
         return local_frame(spark, [], SCHEMAS[name])
-    reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-    return reader.parquet(*map(files.literal, paths))
+    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(*patterns)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, after checking its columns."""
     check_schema(spark, name, table_path(folder, name))
-    return scan(spark, name, [table_path(folder, name)])
+    return scan(spark, name, [files.literal(table_path(folder, name))])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -71,7 +69,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One table of a folder as a stream, in which every new file is an arrival."""
+    """One table of a folder as a stream, in which every new file is an arrival.
+
+    A file that arrives with the wrong columns fails its micro-batch. Blobs come with their address.
+    """
+
+    def refuse(batches: Batches) -> Batches:
+        for fault in _file_faults(name, batches):
+            raise SchemaMismatch(fault)
+        return iter(())
+
     check_schema(spark, name, table_path(folder, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     # By default Spark passes over files dated a week before the newest, as late copies can be.
@@ -79,7 +86,13 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a lone file only when a pattern names it.
-    return reader.parquet(table_path(files.literal(folder), f"{{{name}}}"))
+    arrivals = reader.parquet(table_path(files.literal(folder), f"{{{name}}}"))
+    rows = addressed(arrivals) if name in TENANT_TABLES else arrivals
+    if not files.is_folder(spark, table_path(folder, name)):
+        return rows
+    # This branch adds no rows. It sees only the files' names, so no content passes through Python.
+    names = arrivals.where("_metadata.row_index = 0").select("_metadata.file_path")
+    return names.mapInArrow(refuse, rows.schema).union(rows)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -92,3 +105,36 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             for field in SCHEMAS[name]
         )
     )
+
+
+def _file_faults(name: str, batches: Batches) -> Iterator[str]:
+    """What is wrong with those of the named files that don't have the table's columns."""
+    for batch in batches:
+        paths = map(files.from_uri, batch["file_path"].to_pylist())
+        yield from filter(None, (_file_fault(name, path) for path in paths))
+
+
+def _file_fault(name: str, path: str) -> str | None:
+    system, inside = files.open_with_arrow(path)
+    stored = pq.read_schema(inside, filesystem=system)
+    return _fault(name, path, ((column.name, _type_name(column.type)) for column in stored))
+
+
+def _type_name(kind: pa.DataType) -> str:
+    try:
+        return from_arrow_type(kind).simpleString()
+    except TypeError:
+        return str(kind)
+
+
+def _fault(name: str, path: str, stored: Iterable[tuple[str, str]]) -> str | None:
+    # Times that were stored with a zone are read as UTC.
+    found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
+    faults = []
+    for field in SCHEMAS[name]:
+        declared = field.dataType.simpleString()
+        if field.name not in found and field.name not in OPTIONAL_COLUMNS.get(name, ()):
+            faults.append(f"{field.name} is missing")
+        elif found.get(field.name, declared) != declared:
+            faults.append(f"{field.name} is {found[field.name]}, not {declared}")
+    return f"{name} at {path}: {'; '.join(faults)}" if faults else None

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that jobs change together or not at all.
 
-Jobs only ever add files. A numbered JSON file under ``versions/`` lists the files and folders that
-make up each table, and writing the next one is what makes a change visible. So a job that stops
-leaves the old tables readable, and a change costs only the files that it touches.
+A job writes new folders, and then a numbered JSON file under ``versions/`` that lists the folders of
+each table. So a job that stops leaves the old tables readable. Blobs get a folder per tenant, and
+a folder that loses a row is written anew. Only one job may change a warehouse at a time.
 """
 
 import json
@@ -10,24 +10,30 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.errors import ConcurrentUpdate, FerrylineError
-from ferryline.frames import Measured, is_huge, measure
+from ferryline.frames import Measured, local_frame, measure
 from ferryline.functions.paths import depth
 from ferryline.functions.text import folder_name
-from ferryline.operators.filters import union_all
-from ferryline.operators.joins import having_keys, without_keys
-from ferryline.schemas import CONTROL_TABLES, SCHEMAS, TENANT_TABLES
+from ferryline.operators.contents import ADDRESS, BLOB_WRITE_OPTIONS, Portions, addressed, without
+from ferryline.operators.joins import having_keys
+from ferryline.schemas import SCHEMAS, TENANT_TABLES, TEXT, schema_of
 from ferryline.session import side_by_side
 from ferryline.sources import files
-from ferryline.sources.tables import BLOB_WRITE_OPTIONS, check_schema, conform, scan, table_path
+from ferryline.sources.tables import check_schema, conform, scan, table_path
 
-Transform = Callable[[DataFrame], DataFrame]
+# Each portion that is being written holds one broadcast.
+PORTIONS_AT_ONCE = 4
+
+# A write has a numbered folder per portion. One listed path stands for a tenant's part of them all.
+_OF_TENANT = "/*/tenant_folder="
+_WRITTEN_FILE = r".*/([0-9a-f]{32})/\d+(/tenant_folder=[^/]*)?/[^/]*|.+"
+_OWN_METADATA = "metadata:"
 
 
 @dataclass(frozen=True)
@@ -35,50 +41,57 @@ class Snapshot:
     """All tables as of one version."""
 
     spark: SparkSession
+    root: str
     version: int
     tables: dict[str, list[str]]
+    checked: set[str] = field(default_factory=set)
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema; empty if it was never written."""
-        return scan(self.spark, name, self.tables.get(name, []))
+    def read(self, name: str, tenant: str | None = None) -> DataFrame:
+        """A table with its declared schema; empty if it was never written.
 
-    def read_around(self, name: str, keys: Measured) -> DataFrame:
-        """At least the rows with the given keys, leaving out files that have none of them."""
-        table = self.read(name)
-        if not is_huge(table):
-            return table
-        return scan(self.spark, name, self.files_with(name, lambda rows: having_keys(rows, keys)))
+        Naming a tenant leaves out the other tenants' folders. An adopted table is read whole.
+        """
+        return self.scan(name, self.paths(name, tenant))
+
+    def own_metadata(self) -> dict[str, DataFrame]:
+        """The metadata tables that were attached with columns of their own, by name."""
+        return {
+            name.removeprefix(_OWN_METADATA): self.spark.read.parquet(*map(files.literal, paths))
+            for name, paths in self.tables.items()
+            if name.startswith(_OWN_METADATA)
+        }
 
     def newer_than(self, earlier: "Snapshot") -> "Snapshot":
-        """Only the files that were not listed in an earlier version."""
+        """Only the folders that were not listed in an earlier version."""
         added = {
-            name: sorted(set(paths) - set(earlier.tables.get(name, [])))
-            for name, paths in self.tables.items()
+            name: sorted(set(paths) - set(earlier.paths(name))) for name, paths in self.tables.items()
         }
         return replace(self, tables=added)
 
-    def files_with(self, name: str, choose: Transform) -> list[str]:
-        """The files holding a chosen row. Only the columns that decide the choice are read."""
-        if not self.tables.get(name):
-            return []
-        chosen = choose(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
-        # These are some of the file names that this process already holds for planning the scan.
-        return sorted(files.from_uri(uri) for (uri,) in chosen.select("_file").distinct().collect())
-
-    def paths_without(self, name: str, dropped: Sequence[str]) -> list[str]:
-        """A table's paths minus some files. A folder that loses one is listed file by file."""
+    def paths(self, name: str, tenant: str | None = None) -> list[str]:
+        """The listed paths of a table, or those of them that can have rows of one tenant."""
         paths = self.tables.get(name, [])
-        affected = set(paths) & {path for file in dropped for path in files.with_parents(file)}
-        inside = map(files.from_uri, scan(self.spark, name, sorted(affected)).inputFiles())
-        return [path for path in paths if path not in affected] + sorted(set(inside) - set(dropped))
+        if tenant is None or not any(_OF_TENANT in path for path in paths):
+            return paths
+        named = local_frame(self.spark, [{"tenant": tenant}], schema_of(tenant=TEXT))
+        (folder,) = named.select(folder_name("tenant")).first()
+        return [path for path in paths if path.partition(_OF_TENANT)[2] in ("", folder)]
+
+    def scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows at some listed paths. An adopted folder can have grown, so it is checked."""
+        for path in set(paths) - self.checked:
+            if not path.startswith(f"{self.root}/{name}/") and files.is_folder(self.spark, path):
+                check_schema(self.spark, name, path)
+            self.checked.add(path)
+        parts = (path.partition(_OF_TENANT) for path in paths)
+        return scan(self.spark, name, [files.literal(it) + mark + tenant for it, mark, tenant in parts])
 
 
 class Draft:
     """Changes to some tables, written side by side and not yet visible to anyone else."""
 
-    def __init__(self, root: str, base: Snapshot, pool: ThreadPoolExecutor):
-        self.base = base
-        self._root, self._pool = root, pool
+    def __init__(self, base: Snapshot, pool: ThreadPoolExecutor):
+        self.base, self._pool = base, pool
         self._changes: dict[str, Future[list[str]]] = {}
 
     def create(self, name: str) -> None:
@@ -92,31 +105,50 @@ class Draft:
         if name not in self.base.tables:
             self._start(name, write_empty)
 
-    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def attach_metadata(self, name: str, path: str) -> None:
+        """Let configs name a Parquet table, which is read as it is, as their metadata table."""
+        self._start(_OWN_METADATA + name, lambda: [files.absolute(self.base.spark, path)])
+
+    def append(self, name: str, rows: DataFrame | Portions, order: Sequence[str] = ()) -> None:
         """Add rows. Blobs are stored by table, then by ``order``, then from the top folder down."""
-        kept = self.base.tables.get(name, [])
-        self._start(name, lambda: [*kept, self._write(name, rows, order)])
+        self._start(name, lambda: self.base.paths(name) + self._write(name, _portions(rows), order))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._start(name, lambda: [self._write(name, rows)])
+        self._start(name, lambda: self._write(name, [rows]))
+
+    def replace_where(
+        self, name: str, condition: Column, rows: DataFrame | Portions = (), tenant: str | None = None
+    ) -> None:
+        """Drop the rows that meet a condition, and add ``rows``.
 
-    def replace_where(self, name: str, condition: Column, rows: DataFrame | None = None) -> None:
-        """Drop the rows that meet a condition, and add ``rows``."""
+        If only rows of one ``tenant`` can meet it, no other tenant's folder is opened.
+        """
 
         def rewrite() -> list[str]:
-            touched = self.base.files_with(name, lambda held: held.where(condition))
-            spared = ~condition.eqNullSafe(True)
-            return self._rewrite(name, touched, lambda held: held.where(spared), rows)
+            paths = self.base.paths(name, tenant)
+            chosen = self.base.scan(name, paths).where(condition)
+            touched = self._paths_of(name, chosen.select(_write_of_row())) if paths else []
+            spared = self.base.scan(name, touched).where(~condition.eqNullSafe(True))
+            return self._rewrite(name, touched, [spared], rows)
 
         self._start(name, rewrite)
 
-    def replace_keys(self, name: str, keys: Measured, rows: DataFrame | None = None) -> None:
-        """Drop the rows that have one of the keys, and add ``rows``."""
+    def replace_keys(
+        self, name: str, keys: Measured, rows: DataFrame | Portions = (), tenant: str | None = None
+    ) -> None:
+        """Like ``replace_where``, for the rows that have one of the keys."""
 
         def rewrite() -> list[str]:
-            touched = self.base.files_with(name, lambda held: having_keys(held, keys))
-            return self._rewrite(name, touched, lambda held: without_keys(held, keys), rows)
+            paths = self.base.paths(name, tenant)
+            if not (paths and keys.rows):
+                return self._rewrite(name, [], [], rows)
+            held = addressed(self.base.scan(name, paths))
+            held = held.select(*keys.frame.columns, ADDRESS, _write_of_row())
+            dropped = measure(having_keys(held, keys).select(ADDRESS, "write"))
+            touched = self._paths_of(name, dropped.frame) if dropped.rows else []
+            spared = without(addressed(self.base.scan(name, touched)), dropped) if touched else []
+            return self._rewrite(name, touched, spared, rows)
 
         self._start(name, rewrite)
 
@@ -138,29 +170,43 @@ class Draft:
             raise ValueError(f"{name} is changed twice in one update")
         self._changes[name] = self._pool.submit(inheritable_thread_target(self.base.spark)(change))
 
+    def _paths_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The listed paths that hold some rows, going by the ``write`` that each came from."""
+        paths, own = self.base.paths(name), f"{self.base.root}/{name}/"
+        writes = rows.select("write").distinct().collect()
+        found = {own + write.replace("/", "/*/") for (write,) in writes}
+        any_adopted = bool(found - set(paths))
+        return [path for path in paths if (path in found if path.startswith(own) else any_adopted)]
+
     def _rewrite(
-        self, name: str, touched: list[str], spare: Transform, added: DataFrame | None
+        self, name: str, touched: list[str], spared: Portions, added: DataFrame | Portions
     ) -> list[str]:
-        """Write what ``spare`` leaves of the touched files, together with the added rows."""
-        parts = [spare(scan(self.base.spark, name, touched))] if touched else []
-        if added is not None:
-            parts.append(conform(added, name))
-        written = [self._write(name, union_all(parts))] if parts else []
-        return [*self.base.paths_without(name, touched), *written]
+        """Write what is spared of the touched paths, together with the added rows."""
+        kept = [path for path in self.base.paths(name) if path not in touched]
+        return kept + self._write(name, [*(spared if touched else []), *_portions(added)])
 
     def _new_folder(self, name: str) -> str:
-        return f"{self._root}/{name}/{uuid.uuid4().hex}"
+        return f"{self.base.root}/{name}/{uuid.uuid4().hex}"
+
+    def _write(self, name: str, portions: Portions, order: Sequence[str] = ()) -> list[str]:
+        """Write rows into a new folder, and return the paths to list for them."""
+        spark, folder = self.base.spark, self._new_folder(name)
 
-    def _write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
-        folder, rows = self._new_folder(name), conform(rows, name)
-        if name in TENANT_TABLES:
-            rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
-            rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")
-            writer = rows.drop("depth").write.options(**BLOB_WRITE_OPTIONS)
-            writer.partitionBy("tenant_folder").parquet(folder)
-        else:
-            (rows.coalesce(1) if name in CONTROL_TABLES else rows).write.parquet(folder)
-        return folder
+        def write_portion(number: int) -> None:
+            rows = conform(portions[number], name)
+            writer = rows.write
+            if name in TENANT_TABLES:
+                rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
+                rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")
+                writer = rows.drop("depth").write.partitionBy("tenant_folder")
+            options = BLOB_WRITE_OPTIONS if "file_stream" in rows.columns else {}
+            writer.options(**options).parquet(f"{folder}/{number}")
+
+        side_by_side(spark, write_portion, range(len(portions)), PORTIONS_AT_ONCE)
+        if name not in TENANT_TABLES:
+            return [folder] if portions else []
+        written = files.glob(spark, f"{files.literal(folder)}{_OF_TENANT}*")
+        return sorted({folder + _OF_TENANT + path.rpartition("=")[2] for path in written})
 
 
 class Warehouse:
@@ -172,6 +218,7 @@ class Warehouse:
         if not versions:
             raise FerrylineError(f"there is no warehouse at {root}")
         self._version = int(versions[-1].rpartition("/")[2].removesuffix(".json"))
+        self._checked: set[str] = set()
 
     @classmethod
     def create(
@@ -186,20 +233,27 @@ class Warehouse:
         Adopted tables are read where they lie. They are neither copied nor ever changed.
         """
         paths = {name: table_path(adopt_from, name) for name in tables} if adopt_from else {}
-        found = [name for name, path in paths.items() if files.exists(spark, path)]
-        side_by_side(spark, lambda name: check_schema(spark, name, paths[name]), found)
-        listing = {name: [files.absolute(spark, paths[name])] for name in found}
+        found = {name: files.absolute(spark, it) for name, it in paths.items() if files.exists(spark, it)}
+        side_by_side(spark, lambda name: check_schema(spark, name, found[name]), found)
+        listing = {name: [path] for name, path in found.items()}
         files.publish_text(spark, _version_file(root, 0), json.dumps(listing, indent=1))
-        return cls(spark, root)
+        warehouse = cls(spark, root)
+        warehouse._checked.update(found.values())
+        return warehouse
+
+    def snapshot(self, recheck: Sequence[str] = ()) -> Snapshot:
+        """The newest version.
 
-    def snapshot(self) -> Snapshot:
-        """The newest version."""
+        An adopted folder's files are checked when this object first reads it, and once more if its
+        table is named in ``recheck``.
+        """
         version = self._version
         while files.exists(self.spark, _version_file(self.root, version + 1)):
             version += 1
         self._version = version
-        listing = files.read_text(self.spark, _version_file(self.root, version))
-        return Snapshot(self.spark, version, json.loads(listing))
+        tables = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
+        self._checked.difference_update(*(tables.get(name, []) for name in recheck))
+        return Snapshot(self.spark, self.root, version, tables, self._checked)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. The frame is not affected by later changes."""
@@ -211,18 +265,20 @@ class Warehouse:
         Nothing here deletes them. That is safe to do once no job is running on the warehouse.
         """
         folder = f"{self.root}/{name}"
-        written = scan(self.spark, name, [folder] if files.exists(self.spark, folder) else [])
+        written = scan(self.spark, name, [files.literal(folder)] * files.exists(self.spark, folder))
         unused = set(written.inputFiles()) - set(self.read(name).inputFiles())
         return sorted(map(files.from_uri, unused))
 
     @contextmanager
-    def update(self) -> Iterator[Draft]:
+    def update(self, recheck: Sequence[str] = ()) -> Iterator[Draft]:
         """Prepare changes, and publish all of them if the block ends without an exception.
 
-        Of two writers that change the same table at once, the second gets ``ConcurrentUpdate``.
+        If one of the tables is seen to have changed meanwhile, this raises ``ConcurrentUpdate``. That
+        catches a second writer that was started by mistake, but not one that publishes in the same
+        instant.
         """
         with ThreadPoolExecutor() as pool:
-            draft = Draft(self.root, self.snapshot(), pool)
+            draft = Draft(self.snapshot(recheck), pool)
             yield draft
             changed = draft.written()
         while changed and not self._publish(draft.base, changed):
@@ -241,5 +297,14 @@ class Warehouse:
         return True
 
 
+def _portions(rows: DataFrame | Portions) -> Portions:
+    return [rows] if isinstance(rows, DataFrame) else rows
+
+
+def _write_of_row() -> Column:
+    """The write and the tenant folder that a row's file lies in; empty for any other file."""
+    return F.regexp_replace("_metadata.file_path", _WRITTEN_FILE, "$1$2").alias("write")
+
+
 def _version_file(root: str, version: int) -> str:
     return f"{root}/versions/{version:09d}.json"

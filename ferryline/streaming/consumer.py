@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.frames import checkpoint, measure
+from ferryline.operators.contents import ADDRESS, addressed, fetch
 from ferryline.operators.deletions import is_buried, latest_tombstones, opted_in
-from ferryline.operators.joins import cut_down, not_in
-from ferryline.operators.versions import STAMP, chosen_rows, first_arrivals
+from ferryline.operators.joins import not_in
+from ferryline.operators.versions import STAMP, first_arrivals
 from ferryline.plans.consumer import merge_newer
-from ferryline.schemas import BY_BLOB, BY_VERSION, DELIVERY_KEY
+from ferryline.schemas import BY_BLOB, BY_VERSION
 from ferryline.sources.warehouse import Warehouse
 from ferryline.streaming.sink import follow
 
@@ -23,12 +24,13 @@ def follow_versions(
     """
 
     def keep_new(batch: DataFrame) -> None:
+        batch = addressed(batch)
         with warehouse.update() as draft:
-            arrived = first_arrivals(batch.select(STAMP), BY_VERSION)
+            arrived = first_arrivals(batch.select(*STAMP, ADDRESS), BY_VERSION)
             unseen = not_in(arrived, draft.base.read("blob_versions"), BY_VERSION)
-            chosen = measure(unseen.select(DELIVERY_KEY))
+            chosen = measure(unseen.select(ADDRESS))
             if chosen.rows:
-                draft.append("blob_versions", chosen_rows(batch, chosen))
+                draft.append("blob_versions", fetch(batch, chosen))
 
     return follow(deltas, warehouse, "versions", keep_new, interval)
 
@@ -62,8 +64,7 @@ def follow_tombstones(
     def bury(changed: DataFrame) -> None:
         entries = checkpoint(changed).withColumn("blob_id", F.col("stream_id"))
         with warehouse.update() as draft:
-            target = cut_down(draft.base.read("target_blobs"), entries, BY_BLOB)
-            ledger = cut_down(draft.base.read("deletion_ledger"), entries, ledger_key)
+            target, ledger = map(draft.base.read, ("target_blobs", "deletion_ledger"))
             held = target.selectExpr(*BY_BLOB, "modified_on", "true AS held")
             earlier = ledger.selectExpr(*ledger_key, "effect AS earlier_effect")
             compared = entries.join(held, BY_BLOB, "left").join(earlier, ledger_key, "left")

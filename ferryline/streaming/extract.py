@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.frames import measure
 from ferryline.functions.times import moment
-from ferryline.plans.delta import Delta, ExtractRequest, Inputs, tables_to_run
+from ferryline.operators.routing import measure_tables, only_tenant
+from ferryline.plans.delta import Delta, Inputs, tables_to_run
+from ferryline.plans.request import ExtractRequest
 from ferryline.sources.warehouse import Warehouse
 from ferryline.streaming.sink import follow
 
@@ -26,11 +28,12 @@ def follow_changes(
     if request.constraints:
         raise ValueError("a stream sees each change once, so it can't put batches off until later")
     tables = tables_to_run(warehouse.read("table_config"), request)
-    tables = tables.withColumn("window_end", moment(datetime.max))
+    tables = measure_tables(tables.withColumn("window_end", moment(datetime.max)))
 
     def copy(batch: DataFrame) -> None:
-        with warehouse.update() as draft:
-            delta = Delta(Inputs.of(draft.base)._replace(metadata=batch), request, tables)
+        with warehouse.update(recheck=["source_blobs"]) as draft:
+            inputs = Inputs.of(draft.base, only_tenant(tables))
+            delta = Delta(inputs._replace(metadata=batch), request, tables)
             plan = measure(delta.plan())
             if plan.rows:
                 delta.store(draft, plan, order=())

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ferryline import frames
-from ferryline.operators import joins
+from ferryline.operators import contents, joins
 from ferryline.session import JOB_SETTINGS
 from tests.support import settings
 
@@ -43,10 +42,10 @@ def sample_tables(request: pytest.FixtureRequest) -> Path:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make a few rows take the paths of huge tables: no broadcasts, many slices, salted keys."""
+    """Make a few rows take the paths of huge tables: no broadcasts, many portions, salted keys."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "CENSUS_SHARE", 1.0)
-    monkeypatch.setattr(frames, "HUGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 400)
     switched_off = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

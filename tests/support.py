@@ -1,6 +1,7 @@
 """Builders of small tables, and ways to look at results. Every id and name here is made up."""
 
 import hashlib
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -186,6 +187,30 @@ def mapping(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
 
+@contextmanager
+def executed_nodes(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list has the description of every plan node that Spark ran meanwhile."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return {it.executionId(): it for it in map(recent.apply, range(recent.size()))}
+
+    nodes, earlier = [], max(executions(), default=-1)
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        yield nodes
+    for number, execution in executions().items():
+        if number > earlier:
+            described = re.split(r"\n\(\d+\) ", execution.physicalPlanDescription())[1:]
+            # A node is described once for the initial plan and once for the final one.
+            nodes += {tuple(node.splitlines()[:2]): node for node in described}.values()
+
+
+def nodes_with_contents(nodes: Iterable[str], kind: str) -> list[str]:
+    return [node for node in nodes if re.match(kind, node) and "file_stream" in node]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -7,9 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ferryline import frames
-from ferryline.errors import ControlTableTooLarge
-from ferryline.frames import broadcast_limit, control_rows, local_frame, measure
-from ferryline.operators import joins
+from ferryline.frames import broadcast_limit, local_frame, measure
+from ferryline.operators import contents, joins
 from ferryline.operators.batches import assign_batches, continue_numbering, progress_rows
 from ferryline.operators.merges import insert_missing, upsert
 from ferryline.operators.ordering import (
@@ -86,22 +85,34 @@ def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed, as_if_huge):
     assert min(tasks["hot"], tasks[None]) > 4
 
 
-@pytest.mark.parametrize("words", [1, 4, 1 << 10])
-def test_key_joins_are_exact_however_full_the_filter(skewed, either_size, monkeypatch, words):
-    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+def test_key_joins_match_null_with_null(skewed, either_size):
     wanted = skewed.where("id % 3 = 0")
-    keys = measure(wanted.select("key", "id"))
-    assert values(joins.having_keys(skewed, keys)) == values(wanted)
-    assert values(joins.without_keys(skewed, keys)) == values(skewed.where("id % 3 <> 0"))
-    assert values(joins.fetch(skewed, keys, ["key", "id"])) == values(wanted.dropna(subset="key"))
-    once = joins.fetch_once(skewed.union(skewed), keys, ["key", "id"])
-    assert values(once) == values(wanted.dropna(subset="key"))
-
-
-def test_filter_keeps_most_unwanted_rows_out_of_the_shuffle(spark):
-    likely, others = joins._sift(spark.range(50_000), measure(spark.range(0, 50_000, 50)))
-    assert 1000 <= likely.count() < 1600
-    assert likely.count() + others.count() == 50_000
+    assert values(joins.having_keys(skewed, measure(wanted.select("key", "id")))) == values(wanted)
+    assert values(joins.not_in(skewed, wanted, ["key", "id"])) == values(skewed.where("id % 3 <> 0"))
+
+
+@pytest.mark.parametrize("limit, portions", [("10MB", 1), ("200", 3), ("-1", 4)])
+def test_rows_are_picked_and_dropped_by_address_in_portions(spark, skewed, monkeypatch, limit, portions):
+    monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 900)
+    table = contents.addressed(skewed.union(skewed).repartition(2))
+    first_copies = table.where("id % 3 = 0").groupBy("id").agg(F.min("address").alias("address"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        chosen = measure(first_copies.select("address"))
+        picked, spared = contents.fetch(table, chosen), contents.without(table, chosen)
+        assert len(picked) == len(spared) == portions
+        for plan in map(physical_plan, [*picked, *spared]):
+            assert ("hashpartitioning" in plan) == ("Broadcast" not in plan) == (limit == "-1")
+        wanted = skewed.where("id % 3 = 0")
+        assert values(contents.gather(picked).drop("address")) == values(wanted)
+        rest = skewed.union(skewed).exceptAll(wanted)
+        assert values(contents.gather(spared).drop("address")) == values(rest)
+
+
+def test_nested_values_count_towards_the_size(spark):
+    rows = spark.range(10).selectExpr("array_repeat('abcdefgh', 100) AS list", "(id, 'x') AS pair")
+    measured = measure(rows, last="max(pair.id)")
+    assert (measured.rows, measured.totals) == (10, {"last": 9})
+    assert measured.size_bytes > 10 * 100 * 16
 
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark):
@@ -110,29 +121,13 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
         assert broadcast_limit(spark) == 2048 * frames.COMPRESSION_RATIO
         fitting = measure(spark.range(broadcast_limit(spark) // 8))
         assert fitting.size_bytes == broadcast_limit(spark)
-        assert "hashpartitioning" not in physical_plan(joins.fetch(rows, fitting, ["id"]))
+        assert "hashpartitioning" not in physical_plan(joins.having_keys(rows, fitting))
         one_more = measure(spark.range(fitting.rows + 1))
-        assert "SortMergeJoin" in physical_plan(joins.fetch(rows, one_more, ["id"]))
+        assert "SortMergeJoin" in physical_plan(joins.having_keys(rows, one_more))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4g"}):
         assert broadcast_limit(spark) == frames.MAX_BROADCAST_BYTES
 
 
-def test_oversized_control_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_CONTROL_ROWS", 5)
-    assert len(control_rows(spark.range(5))) == 5
-    with pytest.raises(ControlTableTooLarge):
-        control_rows(spark.range(6))
-
-
-def test_oversized_control_table_can_still_be_joined(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_CONTROL_ROWS", 5)
-    for size, join in [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")]:
-        twice = spark.range(size).union(spark.range(size))
-        joined = spark.range(9).join(joins.control_side(twice), "id")
-        assert join in physical_plan(joined)
-        assert values(joined) == list(range(size))
-
-
 def test_upsert_writes_nulls_and_matches_null_keys(spark):
     current = labels(spark, "kept", "blanked", None).withColumn("since", F.lit(1))
     incoming = labels(spark, "blanked", "new", None).withColumn("label", F.lit(None).cast("string"))

@@ -6,6 +6,7 @@ from ferryline.errors import MergeCheckFailed
 from ferryline.functions.paths import depth
 from ferryline.operators import versions
 from ferryline.plans import consumer
+from ferryline.queries import merges
 from tests.support import (
     INSIDE,
     RUN_START,
@@ -21,6 +22,7 @@ from tests.support import (
     staged,
     tombstone,
     values,
+    write_rows,
 )
 
 HELD_VERSIONS = {"NEWER": 10, "EQUAL": 10, "OLDER": 10, "UNDATED": 10, "DATED": None, "ALONE": 10}
@@ -72,6 +74,28 @@ def test_only_strictly_newer_versions_update(warehouse, either_size):
     assert sorted(warehouse.read("target_blobs").inputFiles()) == files
 
 
+def test_exact_repeats_in_different_files_give_one_row(spark, tmp_path, either_size):
+    write_rows(tmp_path / "given", "staged_blobs", STAGED)
+    warehouse = make_warehouse(spark, tmp_path, target_blobs=TARGET, staged_blobs=STAGED)
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs"))
+    assert changed_contents(warehouse) == {"NEW": b"1", "NEWER": None, "DATED": b""}
+
+
+def test_merges_report_only_what_they_did_themselves(spark, warehouse, tmp_path):
+    consumer.merge_newer(warehouse, warehouse.read("staged_blobs"))
+    folder = tmp_path / "merged"
+    warehouse.read("target_blobs").write.parquet(str(folder / "target_blobs.parquet"))
+    write_rows(folder, "staged_blobs", STAGED[:1])
+    others = dict.fromkeys(HELD_VERSIONS, ("keep", None))
+
+    latest = merges.merge_latest_wins(spark, str(folder))
+    assert mapping(latest, "stream_id", "action", "run_id") == others | {"NEW": ("skip", None)}
+    upserted = mapping(merges.merge_upsert(spark, str(folder)), "stream_id", "action", "updated_at")
+    assert upserted == others | {"NEW": ("update", merges.NOW)}
+    missing = merges.merge_insert_missing(spark, str(folder))
+    assert set(values(missing, "was_inserted", "run_id")) == {(False, None)}
+
+
 def test_files_hold_one_tenant_and_have_parents_before_children(spark, tmp_path):
     rows = [
         staged(f"B{9 - levels}", 1, "/" + "1/" * levels, table=f"{tenant}.dbo.scans")
@@ -85,8 +109,8 @@ def test_files_hold_one_tenant_and_have_parents_before_children(spark, tmp_path)
 
 
 def test_merge_that_loses_a_row_is_not_published(warehouse, monkeypatch):
-    chosen_rows = versions.chosen_rows
-    monkeypatch.setattr(versions, "chosen_rows", lambda *args: chosen_rows(*args).limit(2))
+    fetch = consumer.fetch
+    monkeypatch.setattr(consumer, "fetch", lambda *args: [it.limit(2) for it in fetch(*args)])
     with pytest.raises(MergeCheckFailed, match="6 rows instead of 7"):
         consumer.merge_newer(warehouse, warehouse.read("staged_blobs"))
     assert values(warehouse.read("target_blobs"), "file_stream") == [b"held"] * 6

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ferryline import ExtractRequest
+from ferryline import ExtractRequest, run_extract
 from ferryline.errors import DamagedExport
 from ferryline.plans import delivery
 from ferryline.queries.deliveries import striped_export
@@ -51,7 +51,15 @@ def exported(spark, tmp_path_factory):
     """The folder and the manifest of an export of all tenants."""
     root = tmp_path_factory.mktemp("sent") / "weekly exports"
     manifest = exports.write_export(frame(spark, "target_blobs", TARGET).coalesce(1), root, NAME)
-    return root, {(stripe.tenant, stripe.stripe): stripe for stripe in manifest}
+    return root, {(stripe.tenant, stripe.stripe): stripe for stripe in manifest.collect()}
+
+
+def stripe_folder(root, line):
+    return Path(root, line.folder, f"part={line.stripe}")
+
+
+def exported_rows(spark, root):
+    return exports.read_export(exports.check_stripes(spark, root, NAME), root, NAME)
 
 
 @pytest.fixture
@@ -61,7 +69,7 @@ def consumer(spark, tmp_path):
 
 def test_restore_gives_back_every_byte_and_replaces_only_itself(spark, exported, tmp_path):
     root, manifest = exported
-    assert len(manifest) == 4 * (1 + len(ODD_TENANTS)) == 4 * len(list(root.glob("tenant*")))
+    assert len(manifest) == 4 * (1 + len(ODD_TENANTS)) == 4 * len(list(root.glob("*/*/tenant*")))
     consumer = make_warehouse(spark, tmp_path, staged_blobs=[staged("EARLIER", 1)])
     originals = values(frame(spark, "target_blobs", TARGET), *COMPARED)
     for _ in range(2):
@@ -79,18 +87,18 @@ def test_each_kind_of_damage_is_pinned_to_its_stripe(spark, exported, consumer,
     (root, manifest), copy = exported, tmp_path / "copy"
     empty = next(line for line in manifest.values() if line.tenant == "007" and not line.row_count)
     full = next(line for line in manifest.values() if line.tenant == "North" and line.row_count)
-    lost = {Path(line.folder(root)) for line in (empty, full)}
+    lost = {stripe_folder(root, line) for line in (empty, full)}
 
     def left_out(folder, names):
         return [name for name in names if name.endswith(".crc") or Path(folder, name) in lost]
 
     shutil.copytree(root, copy, ignore=left_out)
     north = [manifest["north", number] for number in (1, 2, 3)]
-    rewrite_rows(north[0].folder(copy), lambda rows: [rows[0] | {"is_hidden": True}, *rows[1:]])
-    rewrite_rows(north[1].folder(copy), lambda rows: [rows[0], *rows])
-    (cut_short,) = Path(north[2].folder(copy)).glob("*.parquet")
+    rewrite_rows(stripe_folder(copy, north[0]), lambda rows: [rows[0] | {"is_hidden": True}, *rows[1:]])
+    rewrite_rows(stripe_folder(copy, north[1]), lambda rows: [rows[0], *rows])
+    (cut_short,) = stripe_folder(copy, north[2]).glob("*.parquet")
     cut_short.write_bytes(cut_short.read_bytes()[:200])
-    rewrite_rows(manifest["north", 4].folder(copy), lambda rows: rows[::-1])
+    rewrite_rows(stripe_folder(copy, manifest["north", 4]), lambda rows: rows[::-1])
 
     verified = delivery.verify_export(spark, str(copy), NAME)
     assert mapping(verified.where("state <> 'intact'"), "stripe_name", "state") == {
@@ -99,7 +107,7 @@ def test_each_kind_of_damage_is_pinned_to_its_stripe(spark, exported, consumer,
     }
     restorable = delivery.restorable_tenants(verified).where("restorable")
     assert values(restorable, "tenant") == ["", "a/b=c *?"]
-    with pytest.raises(DamagedExport, match=f"north_{NAME}_03 is corrupt"):
+    with pytest.raises(DamagedExport, match=f"{empty.stripe_name} is missing .5 stripes"):
         delivery.restore_export(consumer, str(copy), NAME)
     with pytest.raises(DamagedExport, match="no manifest"):
         delivery.restore_export(consumer, str(copy), "another_name")
@@ -108,7 +116,7 @@ def test_each_kind_of_damage_is_pinned_to_its_stripe(spark, exported, consumer,
 
 def test_tenant_delivered_without_its_manifest_is_not_passed_over(spark, exported, tmp_path):
     def north_manifest(folder, _):
-        return [exports.MANIFEST] if "tenant_folder=north/" in folder else []
+        return ["part=manifest"] if folder.endswith("tenant_folder=north") else []
 
     shutil.copytree(exported[0], tmp_path / "copy", ignore=north_manifest)
     with pytest.raises(DamagedExport, match="no manifest .*tenant_folder=north$"):
@@ -117,15 +125,21 @@ def test_tenant_delivered_without_its_manifest_is_not_passed_over(spark, exporte
 
 def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_path, monkeypatch):
     def export(*rows, stripes):
-        exports.write_export(frame(spark, "target_blobs", rows), tmp_path, NAME, stripes)
+        blobs = frame(spark, "target_blobs", rows)
+        return exports.write_export(blobs, tmp_path, NAME, stripes).where("tenant = 'north'").first()
+
+    first = export(held("OLD"), held("NEW"), held("SOUTH", table="south.dbo.scans"), stripes=3)
+    second = export(held("NEW"), stripes=1)
+    assert (first.supersedes, second.supersedes) == (None, first.folder)
+    handed_over = list((tmp_path / second.folder).rglob("*.parquet"))
+    assert pq.read_table(handed_over, partitioning=None)["stream_id"].to_pylist() == ["NEW"]
 
-    export(held("OLD"), held("SOUTH", table="south.dbo.scans"), stripes=3)
-    export(held("NEW"), stripes=1)
+    # Stands for a disk that garbles one name.
+    read_stripes = exports.read_stripes
     with monkeypatch.context() as patch, pytest.raises(DamagedExport):
-        patch.setattr(exports, "check_stripes", lambda *args: dict.fromkeys(args[2], "corrupt"))
+        patch.setattr(exports, "read_stripes", lambda *args: read_stripes(*args).replace("spoilt", "x"))
         export(held("SPOILT"), stripes=1)
-    manifest = exports.read_manifest(spark, tmp_path, NAME)
-    assert values(exports.read_export(spark, tmp_path, manifest), "stream_id") == ["NEW", "SOUTH"]
+    assert values(exported_rows(spark, tmp_path), "stream_id") == ["NEW", "SOUTH"]
 
 
 def test_export_checks_its_arguments_and_takes_an_empty_tenant(spark, consumer, tmp_path):
@@ -205,6 +219,46 @@ def test_an_update_reaches_the_consumer_with_the_next_shipment(spark, producer,
     assert values(consumer.read("target_blobs"), "file_stream") == [b"FOLDER", b"OLD", b"edited"]
 
 
+def test_shipping_for_one_tenant_opens_no_file_of_another(spark, producer, tmp_path):
+    run_extract(producer, ExtractRequest(started_at=RUN_START))
+    (others,) = tmp_path.rglob("tenant_folder=south/*.parquet")
+    others.write_bytes(b"not Parquet")
+    request = ExtractRequest("Full", "north", started_at=RUN_START, refresh=True)
+    delivery.ship(producer, request, str(tmp_path / "out"))
+    delivery.clear_target(producer, "north")
+    assert values(exported_rows(spark, tmp_path / "out"), "stream_id") == ["FILE", "FOLDER", "OLD"]
+
+
+def test_directory_export_writes_every_blob_inside_its_folder(spark, tmp_path, either_size):
+    unusable = [None, "", ".", "..", "../out", "a\0b", "é" * 128, "Été", "éTÉ", "top"]
+    deep = ["d" * 255] * 20
+    rows = [
+        held("TOP", "/1/", name="_top", is_directory=True),
+        held("TWIN", "/1/", name="twin", is_directory=True),
+        held("INSIDE", "/1/1/", name=".Été", file_stream=None),
+        held("ORPHAN", "/9/1/"),
+        held("UNDER_FILE", "/1/1/1/", name="under.gz"),
+        *(held(f"R{number}", name=name) for number, name in enumerate(unusable)),
+        *(held(f"D{n}", "/2" * (n + 1) + "/", name=name, is_directory=True) for n, name in enumerate(deep)),
+    ]
+    warehouse, root = make_warehouse(spark, tmp_path, target_blobs=rows), tmp_path / "share"
+    found = delivery.export_directory(warehouse, str(root))
+    assert mapping(found, "stream_id", "relative_path", "renamed", "size_bytes") == {
+        "TOP": ("_top", False, None),
+        "TWIN": ("twin", False, None),
+        "INSIDE": ("_top/.Été", False, 0),
+        "ORPHAN": ("orphan", False, 6),
+        "UNDER_FILE": ("under.gz", False, 10),
+        **{f"R{number}": (f"R{number}", True, 2) for number in range(len(unusable))},
+        **{f"D{n}": ("/".join(deep[: n + 1]), False, None) for n in range(len(deep))},
+    }
+    (top,) = root.iterdir()
+    assert (top / "R4").read_bytes() == b"R4" and (top / "twin").is_dir()
+    assert len(list(top.iterdir())) == 15
+    with pytest.raises(FileExistsError):
+        delivery.export_directory(warehouse, str(root))
+
+
 def test_nothing_is_cleared_if_the_export_fails(producer, tmp_path):
     with pytest.raises(ValueError):
         delivery.ship(producer, ExtractRequest(tenant="north", started_at=RUN_START), tmp_path, 0)
@@ -220,7 +274,7 @@ def test_shipping_never_means_all_tenants(producer, tmp_path):
 def test_replay_sends_a_missed_period_to_one_tenant(spark, producer, tmp_path):
     root, request = str(tmp_path / "out"), ExtractRequest(tenant="north", started_at=RUN_START)
     delivery.replay(producer, request, datetime(2024, 1, 1), root)
-    sent = exports.read_export(spark, root, exports.read_manifest(spark, root, NAME))
+    sent = exported_rows(spark, root)
     assert mapping(sent, "stream_id", "table_name") == dict(FILE=TABLE, FOLDER=TABLE, OLD=TABLE)
     marks = mapping(producer.read("table_config"), "target_database", "last_high_water")
     assert marks == {"north": WINDOW_END, "south": WATERMARK}

@@ -2,22 +2,29 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline import ExtractRequest, frames, run_extract, run_scheduled
-from ferryline.errors import ExtractFailed, NothingEnabled
+from ferryline import ExtractRequest, run_extract, run_scheduled
+from ferryline.errors import ExtractFailed, NothingEnabled, SchemaMismatch
 from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT, Constraint
+from ferryline.operators.error_rules import RuleBook
+from ferryline.operators.run_logs import run_outcomes
 from ferryline.operators.selection import Steps, all_ancestors, eligible_children
-from ferryline.operators.windows import with_windows
+from ferryline.operators.windows import Lookback, with_windows
+from ferryline.plans import setup
+from ferryline.plans.copier import Copier
 from ferryline.plans.delta import Delta, Inputs
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.maintenance import catch_up_watermarks
 from ferryline.plans.parents import drain_queue, fill_queue
-from ferryline.queries.extracts import extract_batch_error_recovery
+from ferryline.queries.extracts import extract_batch_error_recovery, extract_single_table
 from ferryline.schemas import BATCH_KEY, BLOB_KEY, FILE_COLUMNS
+from ferryline.sources import warehouse as storage
 from tests.support import (
     INSIDE,
     RUN_START,
@@ -154,8 +161,7 @@ def test_rows_are_stored_in_step_order(site):
     assert steps == sorted(STEPS.values())
 
 
-def test_few_rows_from_many_source_files_are_stored_together(site, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "HUGE_TABLE_BYTES", 0)
+def test_few_rows_from_many_source_files_are_stored_together(site, tmp_path):
     for name, path, *_ in TREE:
         write_rows(tmp_path / "given", "source_blobs", [blob(name, path)])
     stored = run_extract(site(source_blobs=[]), REQUEST).stored
@@ -173,7 +179,7 @@ def test_shared_unit_reaches_each_enabled_tenant_that_lists_it(site):
     tables = [config(), config("south.dbo.scans"), config("west.dbo.scans", tenant_extract=False)]
     warehouse = site(
         table_config=[*tables, config("east.dbo.scans"), config("south.dbo.old", is_active=False)],
-        tenant_units=unit_lines(north=["U2"], south=["U2"], west=["U2"]),
+        tenant_units=unit_lines(north=["U2"], south=["U2"], west=["U2"], east=["U7"]),
     )
     result = run_extract(warehouse, REQUEST)
     assert values(result.stored.where("step = 3"), "tenant") == ["north", "south"]
@@ -290,21 +296,45 @@ def test_crash_between_rows_and_watermark_stores_nothing_twice(site, monkeypatch
     assert sum(values(warehouse.read("run_steps"), "rows_processed")) == len(STEPS)
 
 
+def test_resume_by_id_alone_stores_what_an_unbroken_run_would(spark, site, tmp_path, monkeypatch):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    options = {"refresh": True, "steps": Steps(parents=all_ancestors), "lookback": Lookback(7)}
+    request = replace(REQUEST, run_id="R", point_in_time=True, constraints=[NAME_FREE], **options)
+    warehouse = site(table_config=[config(last_high_water=None)])
+    unbroken = storage.Warehouse.create(spark, str(tmp_path / "unbroken"), str(tmp_path / "given"))
+    expected = run_extract(unbroken, request).stored
+    assert values(expected.where("updated_at IS NOT NULL"), "stream_id") == ["HELD_FILE", "HELD_ROOT"]
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Copier, "copy_all", die)
+        run_extract(warehouse, request)
+    for contradiction in ({"barred": ["ROOT"]}, {"unit": "U1"}, {"run_type": "Full"}):
+        with pytest.raises(ValueError, match="run R has"):
+            run_extract(warehouse, ExtractRequest(run_id="R", **contradiction))
+    assert values(run_extract(warehouse, ExtractRequest(run_id="R")).stored) == values(expected)
+
+
 def test_run_by_source_keeps_what_it_finished_before_a_crash(site):
+    interruptions = [KeyboardInterrupt]
+
     def die_on_mail(eligible, blobs):
-        if not blobs.where("source_table = 'mail'").isEmpty():
-            raise KeyboardInterrupt
+        if interruptions and not blobs.where("source_table = 'mail'").isEmpty():
+            raise interruptions.pop()
         return eligible_children(eligible, blobs)
 
     warehouse = site(
         table_config=[config(NORTH[0]), config(NORTH[1], source_table="mail"), config(NORTH[2])],
         source_blobs=[blob("ROOT"), blob("AT_END", source_table="mail")],
     )
-    request = replace(REQUEST, run_id="R", by_source=True)
+    request = replace(REQUEST, run_id="R", by_source=True, steps=Steps(children=die_on_mail))
     with pytest.raises(KeyboardInterrupt):
-        run_extract(warehouse, replace(request, steps=Steps(children=die_on_mail)))
+        run_extract(warehouse, request)
     assert list(watermarks(warehouse).values()) == [WINDOW_END, WATERMARK, WINDOW_END]
 
+    with pytest.raises(ValueError, match="die_on_mail, which has to be passed again"):
+        run_extract(warehouse, ExtractRequest(run_id="R"))
     resumed = run_extract(warehouse, request)
     assert values(resumed.stored, *BLOB_KEY) == [(NORTH[1], "AT_END")]
     assert step_log(warehouse, 1)[:3] == [(0, "Completed", 0, 1)] * 3
@@ -385,6 +415,98 @@ def test_names_and_unit_list_are_checked_before_copying(site):
     assert set(watermarks(warehouse).values()) == {WATERMARK}
 
 
+@pytest.mark.parametrize(
+    "fault, number, keep_going",
+    [
+        ({"source_table": "scans_old"}, 208, False),
+        ({"metadata_table": "meta_old"}, 208, True),
+        ({"target_database": "unlisted"}, 50000, False),
+    ],
+)
+def test_config_that_names_nothing_fails_and_keeps_its_watermark(site, fault, number, keep_going):
+    warehouse = site(table_config=[config(NORTH[0]), config(NORTH[1], **fault), config(NORTH[2])])
+    if keep_going:
+        assert run_extract(warehouse, replace(REQUEST, keep_going=True)).status == "Failed"
+    else:
+        with pytest.raises(ExtractFailed, match=next(iter(fault.values()))):
+            run_extract(warehouse, REQUEST)
+    runs, errors = warehouse.read("runs"), warehouse.read("run_errors")
+    assert values(errors, "table_name", "error_number") == [(NORTH[1], number)]
+    assert [(table, status) for table, _, status in failures(warehouse)] == [(NORTH[1], "Failed")]
+    last = WINDOW_END if keep_going else WATERMARK
+    assert list(watermarks(warehouse).values()) == [WINDOW_END, WATERMARK, last]
+    outcomes = run_outcomes(runs, errors, RuleBook(warehouse.read("error_rules")))
+    assert values(runs, "status") == values(outcomes, "outcome") == ["Failed"]
+
+
+def test_file_without_contents_that_is_added_to_the_store_stops_the_run(site, tmp_path):
+    warehouse = site()
+    file = write_rows(tmp_path / "given", "source_blobs", [blob("NO_BLOB")])
+    pq.write_table(pq.read_table(file).drop_columns("file_stream"), file)
+    with pytest.raises(SchemaMismatch, match="part-001.parquet: file_stream is missing"):
+        run_extract(warehouse, REQUEST)
+    assert warehouse.snapshot().version == 0
+
+
+def test_metadata_tables_are_read_under_their_own_column_names(site, tmp_path):
+    def reading(name, table, id_column, time_column):
+        feed = {"metadata_id_column": id_column, "metadata_modified_on_col": time_column}
+        return config(name, metadata_table=table, **feed)
+
+    own = {
+        "uploads": {"Upload.Ref": ["root", "at_end"], "Saved At": [INSIDE, WINDOW_START]},
+        "letters": {"id": ["AT_END", None], "sent": [INSIDE.replace(tzinfo=timezone.utc)] * 2},
+    }
+    warehouse = site(
+        table_config=[
+            reading(NORTH[0], "uploads", "Upload.Ref", "Saved At"),
+            reading(NORTH[1], "letters", "id", "sent"),
+            config(NORTH[2]),
+            reading(NORTH[3], "letters", "record_id", "modified_on"),
+        ]
+    )
+    for name, columns in own.items():
+        pq.write_table(pa.table(columns | {"business_unit": ["u1"] * 2}), tmp_path / name)
+        setup.attach_metadata(warehouse, name, str(tmp_path / name))
+    stored = run_extract(warehouse, replace(REQUEST, keep_going=True)).stored
+
+    from_own = stored.where(F.col("table_name") != NORTH[2])
+    assert values(from_own, *BLOB_KEY, "modified_on") == [(NORTH[0], "ROOT", INSIDE), (NORTH[1], "AT_END", INSIDE)]
+    assert values(warehouse.read("run_errors"), "table_name", "error_number") == [(NORTH[3], 207)]
+    assert values(warehouse.read("table_config"), "table_name", "metadata_id_column")[0][1] == "Upload.Ref"
+    assert list(watermarks(warehouse).values()) == [WINDOW_END] * 3 + [WATERMARK]
+
+
+def test_single_table_report_gives_no_step_to_rows_of_earlier_runs(spark, site, tmp_path):
+    site(target_blobs=[held("ROOT", run_id="EARLIER", step=1)])
+    steps = mapping(extract_single_table(spark, str(tmp_path / "given"), TABLE), "stream_id", "step")
+    assert (steps["ROOT"], steps["AT_END"]) == (None, 1)
+
+
+def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monkeypatch):
+    def on_a_full_disk(rows, name):
+        """The message is made up for the test."""
+        if name == "target_blobs":
+            fits = F.expr(f"table_name <> '{NORTH[0]}' OR step <> 2")
+            failure = F.raise_error("No space left on device")
+            rows = rows.withColumn("name", F.when(fits, F.col("name")).otherwise(failure))
+        return conform(rows, name)
+
+    conform, rules = storage.conform, [rule(1, False, error_number=1105, applies_to_step=2)]
+    warehouse = site(table_config=[config(name) for name in NORTH[:2]], error_rules=rules)
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "conform", on_a_full_disk)
+        first = run_extract(warehouse, REQUEST)
+    assert (first.status, failures(warehouse)) == ("SucceededWithErrors", [(NORTH[0], 2, "FailedNonFatal")])
+    assert values(warehouse.read("run_errors"), "step_number", "error_number") == [(2, 1105)]
+    assert list(watermarks(warehouse).values()) == [WATERMARK, WINDOW_END]
+
+    rest = run_extract(warehouse, REQUEST).stored
+    assert set(values(rest, "table_name", "step")) == {(NORTH[0], 2), (NORTH[0], 3)}
+    mended, sound = (warehouse.read("target_blobs").where(F.col("table_name") == it) for it in NORTH[:2])
+    assert mapping(mended, "stream_id", "step") == mapping(sound, "stream_id", "step")
+
+
 def failing_for(table):
     """Steps whose Spark job fails, with a message made up for the test, on one table's rows."""
 
@@ -419,7 +541,7 @@ def test_job_failure_that_no_rule_excuses_fails_the_run(site):
     assert (target_steps(warehouse), set(watermarks(warehouse).values())) == (HELD, {WATERMARK})
 
 
-def test_refused_batches_are_skipped_and_come_with_a_resume(site, either_size):
+def test_refused_batches_are_skipped_and_come_with_a_resume(spark, site, either_size):
     warehouse = site(error_rules=[rule(1, False, error_number=547)])
     first = run_extract(warehouse, replace(REQUEST, batch_size=2, constraints=[PARENT_PRESENT]))
 
@@ -439,8 +561,12 @@ def test_refused_batches_are_skipped_and_come_with_a_resume(site, either_size):
     catch_up_watermarks(warehouse)
     assert (first.status, watermarks(warehouse)) == ("SucceededWithErrors", {TABLE: WATERMARK})
 
-    run_extract(warehouse, replace(REQUEST, run_id=first.run_id))
-    assert (target_steps(warehouse), watermarks(warehouse)) == (STEPS | HELD, {TABLE: WINDOW_END})
+    folders = {"GRANDPARENT": "/10/", "BARRED": "/12/"}
+    with warehouse.update() as draft:
+        draft.append("target_blobs", frame(spark, "target_blobs", map(held, folders, folders.values())))
+    run_extract(warehouse, ExtractRequest(run_id=first.run_id))
+    assert target_steps(warehouse) == STEPS | HELD | dict.fromkeys(folders)
+    assert watermarks(warehouse) == {TABLE: WINDOW_END}
     assert step_log(warehouse, 3)[0] == (0, "Completed", 0, 7)
 
 

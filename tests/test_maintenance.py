@@ -3,7 +3,7 @@
 import pytest
 
 from ferryline.operators.watermarks import list_watermarks
-from ferryline.plans import maintenance
+from ferryline.plans import maintenance, setup
 from ferryline.schemas import WATERMARK_COLUMNS
 from tests.support import (
     RUN_START,
@@ -109,3 +109,51 @@ def test_purge_does_what_its_preview_says_in_one_version(warehouse):
 def test_purging_an_unknown_database_does_nothing(warehouse):
     assert maintenance.purge_database(warehouse, "North").isEmpty()
     assert warehouse.snapshot().version == 0
+
+
+def test_paused_tenant_stays_paused_after_losing_all_its_configs(spark, tmp_path):
+    paused = config(FED_BY_NORTH, source_database="annex", tenant_extract=False)
+    warehouse = make_warehouse(spark, tmp_path, table_config=[config(), paused])
+    assert "tenants" not in values(maintenance.purge_database(warehouse, "annex"), "control_table")
+    assert values(warehouse.read("tenants")) == [("north", True), ("south", False)]
+    seeded = setup.seed_configs(warehouse, "north", ["south"])
+    assert mapping(seeded, "table_name", "tenant_extract") == {TABLE: True, SOUTH: False}
+
+    setup.switch_tenant(warehouse, "south", True)
+    maintenance.purge_database(warehouse, "store")
+    assert values(maintenance.purge_database(warehouse, "north")) == [("tenants", 1, 1)]
+    assert values(warehouse.read("tenants")) == [("south", True)]
+
+
+def test_cutover_moves_configs_and_keeps_flags(spark, tmp_path):
+    elsewhere = {"source_database": "other", "metadata_database": "other"}
+    warehouse = make_warehouse(
+        spark,
+        tmp_path,
+        table_config=[
+            config(last_run_id="R", metadata_database="other"),
+            config(UNMARKED, **elsewhere),
+            config(SOUTH, tenant_extract=False),
+            config("west.dbo.scans", tenant_extract=None, is_initial_load_done=None),
+            config("east.dbo.scans", tenant_extract=None, **elsewhere),
+        ],
+        parent_queue=[queued("R", "A", table=name) for name in (TABLE, UNMARKED)],
+        deletion_log=[tombstone("A", 1)],
+    )
+    report = maintenance.cut_over(warehouse, ["store", "meta"], "restored", hour(1))
+    assert mapping(report, "table_name", "was_moved", "log_rows_purged", "configs_kept") == {
+        TABLE: (True, 2, 1),
+        UNMARKED: (False, 0, 1),
+        SOUTH: (True, 0, 0),
+        "west.dbo.scans": (True, 0, 0),
+        "east.dbo.scans": (False, 0, 1),
+    }
+    shown = ("source_database", "metadata_database", "tenant_extract", *WATERMARK_COLUMNS)
+    assert mapping(warehouse.read("table_config"), "table_name", *shown) == {
+        TABLE: ("restored", "other", True, hour(1), None, None, True),
+        UNMARKED: ("other", "other", True, WATERMARK, None, None, True),
+        SOUTH: ("restored", "restored", False, hour(1), None, None, True),
+        "west.dbo.scans": ("restored", "restored", True, hour(1), None, None, True),
+        "east.dbo.scans": ("other", "other", None, WATERMARK, None, None, True),
+    }
+    assert values(warehouse.read("parent_queue"), "table_name") == [UNMARKED]

@@ -54,7 +54,7 @@ def test_recovery_from_refused_batches_ends_with_the_scheduled_rows(spark, sampl
 
 def test_predicted_progress_log_is_the_one_that_a_run_stores(spark, sample_tables):
     warehouse = sandbox(spark, str(sample_tables))
-    run_id = run_extract(warehouse, request(batch_size=extracts.SMALL_BATCH)).run_id
+    run_id = run_extract(warehouse, request(batch_size=extracts.SMALL_BATCH, checks=())).run_id
     log = warehouse.read("run_steps").where(f"run_id = '{run_id}'")
     predicted = extracts.batch_running_total(spark, str(sample_tables))
     assert values(log, *predicted.columns) == values(predicted)

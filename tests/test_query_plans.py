@@ -4,11 +4,26 @@ import re
 
 import pytest
 
-from ferryline.frames import measure
-from ferryline.operators.selection import with_contents
-from ferryline.queries import audits, error_rules, parent_queue, run_logs
+from ferryline.operators import contents
+from ferryline.queries import (
+    audits,
+    deliveries,
+    error_rules,
+    extracts,
+    merges,
+    parent_queue,
+    run_logs,
+    streams,
+)
+from ferryline.queries import settings as setting_queries
 from ferryline.queries.scenario import scheduled_delta
-from tests.support import physical_plan, settings
+from tests.support import (
+    assert_matches_sql,
+    executed_nodes,
+    nodes_with_contents,
+    physical_plan,
+    settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -32,10 +47,43 @@ def test_one_pruned_scan_of_the_metadata_serves_all_tenants(spark, sample_tables
 
 
 def test_contents_are_read_once_and_not_shuffled_for_a_small_delta(spark, sample_tables):
-    delta = scheduled_delta(spark, str(sample_tables))
-    plan = physical_plan(with_contents(measure(delta.plan()), delta.blobs, delta.tables))
-    assert len(scans(plan, "source_blobs")) == 1
-    assert "hashpartitioning" not in plan
+    with executed_nodes(spark) as nodes:
+        extracts.extract_delta(spark, str(sample_tables))
+    assert len(nodes_with_contents(nodes, "Scan parquet")) == 1
+    assert not nodes_with_contents(nodes, r"\w*(Exchange|Aggregate)")
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(extracts.extract_full, extracts.EXTRACT_FULL_SQL, id="extract"),
+        pytest.param(merges.merge_latest_wins, merges.MERGE_LATEST_WINS_SQL, id="merge"),
+        pytest.param(streams.stream_dedupe, streams.STREAM_DEDUPE_SQL, id="stream"),
+    ],
+)
+def test_contents_stay_put_with_more_keys_than_one_broadcast_takes(spark, sample_tables, monkeypatch, query, statement):
+    monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}), executed_nodes(spark) as nodes:
+        rows = query(spark, str(sample_tables))
+    assert len(nodes_with_contents(nodes, "Scan")) > 1
+    assert not nodes_with_contents(nodes, r"\w*(Exchange|Aggregate)")
+    assert_matches_sql(rows, sample_tables, statement)
+
+
+def test_export_reads_contents_twice(spark, sample_tables):
+    with executed_nodes(spark) as nodes:
+        deliveries.striped_export(spark, str(sample_tables)).collect()
+    assert len(nodes_with_contents(nodes, "Scan parquet")) == 2
+    assert not nodes_with_contents(nodes, "Exchange")
+
+
+@pytest.mark.parametrize(
+    "query", [setting_queries.seed_tenant_config, setting_queries.watermark_reset, setting_queries.watermark_report]
+)
+def test_settings_are_not_rebuilt_from_collected_rows(spark, sample_tables, query):
+    with executed_nodes(spark) as nodes:
+        query(spark, str(sample_tables)).collect()
+    assert not [node for node in nodes if node.startswith(("LocalTableScan", "CollectLimit"))]
 
 
 def test_errors_are_classified_without_a_join_a_shuffle_or_python(spark, sample_tables):

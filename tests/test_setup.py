@@ -49,6 +49,20 @@ def test_import_replaces_only_the_submitted_lists(spark, tmp_path):
     assert "📎" * 100 in values(stored, "unit_name")
 
 
+def test_unit_lists_of_any_length_are_imported(spark, tmp_path):
+    lines = spark.range(300_000).selectExpr(
+        "'tenant' || id % 3 AS tenant",
+        "int(id) AS line_no",
+        "format_string('00000000-0000-0000-0000-%012d', id % 299997) AS business_unit",
+        "'Front desk' AS unit_name",
+        "'Town hall' AS organisation",
+    )
+    warehouse = make_warehouse(spark, tmp_path)
+    setup.import_units(warehouse, lines)
+    assert warehouse.read("tenant_units").count() == 299_997
+    assert values(warehouse.read("rejected_units"), "verdict") == ["repeated"] * 3
+
+
 def test_seeding_keeps_flags_and_watermarks_and_fills_in_missing_ones(spark, tmp_path):
     configs = [
         config(metadata_id_column="template_id"),
@@ -116,3 +130,23 @@ def test_onboarding_loads_the_new_tenant_once_and_touches_no_other(spark, tmp_pa
             "north": (True, WATERMARK, True),
             "west": (None, None, None),
         }
+
+
+def test_new_table_is_loaded_once_for_the_enabled_tenants(spark, tmp_path):
+    warehouse = make_warehouse(
+        spark,
+        tmp_path,
+        table_config=[config(), config("west.dbo.scans", tenant_extract=False)],
+        tenant_units=unit_lines(north=["U1"], west=["U1"]),
+        source_blobs=[blob("SCAN"), blob("LETTER", source_table="mail")],
+        blob_metadata=[change("SCAN"), change("X", metadata_table="meta_mail", template_id="letter")],
+    )
+    request = ExtractRequest(source_table="mail", metadata_table="meta_mail", started_at=RUN_START)
+    for _ in range(2):
+        setup.onboard_table(warehouse, request, "template_id", "modified_on")
+        assert mapping(warehouse.read("target_blobs"), "stream_id", "table_name") == {"LETTER": "north.dbo.mail"}
+        assert mapping(warehouse.read("table_config"), "table_name", *UNREGISTERED) == {
+            "north.dbo.mail": (True, WINDOW_END, True),
+            "north.dbo.scans": (True, WATERMARK, True),
+            "west.dbo.scans": (False, WATERMARK, True),
+        }

@@ -5,10 +5,13 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from ferryline.errors import SchemaMismatch
 from ferryline.plans.intake import ingest_directory, quarantine_metadata
+from ferryline.queries.audits import blob_scan
+from ferryline.sources import directory
 from ferryline.sources.submissions import read_unit_lists
 from ferryline.sources.tables import read_table, stream_table
 from tests.support import (
@@ -23,6 +26,7 @@ from tests.support import (
     mapping,
     settings,
     values,
+    write_rows,
 )
 
 
@@ -34,6 +38,24 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, str(tmp_path), "source_blobs")
 
 
+def test_column_that_only_a_later_file_lacks_is_noticed(spark, tmp_path):
+    folder = tmp_path / "odd [name] 100%"
+    *_, last = (write_rows(folder, "source_blobs", [blob(name)]) for name in "ABC")
+    assert blob_scan(spark, str(folder)).count() == 3
+    pq.write_table(pq.read_table(last).drop_columns("file_stream"), last)
+    with pytest.raises(SchemaMismatch, match="part-002.parquet: file_stream is missing"):
+        blob_scan(spark, str(folder))
+
+
+def test_large_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(directory, "ENTRIES_PER_BATCH", 4)
+    for name in "0123456789":
+        (tmp_path / name).touch()
+    batches = list(directory.list_folder(LocalFileSystem(), str(tmp_path)))
+    assert list(map(len, batches)) == [4, 4, 2]
+    assert sorted(entry.base_name for batch in batches for entry in batch) == list("0123456789")
+
+
 def test_times_stored_with_a_zone_are_read_as_utc(spark, tmp_path):
     instant = F.expr("timestamp_seconds(60)")
     zoned = frame(spark, "runs", [header("R")]).withColumn("run_started_at", instant)

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -191,6 +192,22 @@ def test_stream_with_an_interval_keeps_taking_arrivals(spark, tmp_path):
     assert values(warehouse.read("blob_versions"), "stream_id") == ["FIRST", "SECOND"]
 
 
+def test_file_that_arrives_without_contents_fails_the_running_stream(spark, tmp_path):
+    warehouse, inbox = make_warehouse(spark, tmp_path), tmp_path / "inbox"
+    write_rows(inbox, "staged_blobs", [version("FIRST", 1, 1)])
+    query = follow_deltas(warehouse, stream_table(spark, inbox, "staged_blobs"), "1 second")
+    try:
+        query.processAllAvailable()
+        arrival = write_rows(tmp_path / "outside", "staged_blobs", [version("SECOND", 2, 1)])
+        pq.write_table(pq.read_table(arrival).drop_columns("file_stream"), arrival)
+        os.link(arrival, inbox / "staged_blobs.parquet" / "second.parquet")
+        with pytest.raises(StreamingQueryException, match="SchemaMismatch.*file_stream is missing"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.read("target_blobs"), "stream_id") == ["FIRST"]
+
+
 def test_stream_can_start_on_an_empty_inbox(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path)
     (tmp_path / "staged_blobs.parquet").mkdir()

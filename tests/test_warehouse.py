@@ -1,7 +1,6 @@
-"""Publishing changes together, and touching no more files than needed."""
+"""Publishing changes together, and touching no more folders than needed."""
 
 import os
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ferryline.errors import ConcurrentUpdate, FerrylineError
 from ferryline.frames import measure
+from ferryline.operators.contents import addressed, fetch, gather
 from ferryline.plans.maintenance import compact
 from ferryline.schemas import BLOB_KEY, SCHEMAS
 from ferryline.sources import files
@@ -33,10 +33,6 @@ def keys(spark, *ids):
     return measure(frame(spark, "target_blobs", map(held, ids)).select(BLOB_KEY))
 
 
-def adopted_files(rows):
-    return sorted(Path(uri).name for uri in rows.inputFiles() if "/given/" in uri)
-
-
 def test_unwritten_table_is_empty_and_has_its_schema(warehouse):
     assert warehouse.read("run_steps").schema == SCHEMAS["run_steps"]
     assert warehouse.read("run_steps").isEmpty()
@@ -49,17 +45,23 @@ def test_warehouse_is_created_once_and_must_exist_to_be_opened(spark, warehouse,
         Warehouse(spark, str(tmp_path))
 
 
-def test_replacing_a_key_rewrites_only_its_file(spark, warehouse, folder, either_size):
+def test_replacing_a_key_rewrites_only_its_folder(spark, warehouse, folder, either_size):
     given = {path: path.read_bytes() for path in (folder / "given").rglob("part-*")}
-    earlier, added = warehouse.read("target_blobs"), frame(spark, "target_blobs", [held("G")])
+    earlier, added = warehouse.read("target_blobs"), [*map(held, "GH"), held("S", table="south.dbo.x")]
+    with warehouse.update() as draft:
+        draft.append("target_blobs", frame(spark, "target_blobs", added))
+    adopted, north, south = warehouse.snapshot().paths("target_blobs")
     with warehouse.update() as draft:
-        draft.replace_keys("target_blobs", keys(spark, "C", "Z"), added)
+        draft.replace_keys("target_blobs", keys(spark, "G", "Z"), frame(spark, "target_blobs", [held("I")]))
+    *kept, rewritten = warehouse.snapshot().paths("target_blobs")
+    assert kept == [adopted, south] and rewritten != north
     with warehouse.update() as draft:
         draft.replace_keys("target_blobs", keys(spark, "A", "D"))
 
-    reopened = Warehouse(spark, warehouse.root).read("target_blobs")
-    assert values(reopened, "stream_id") == list("BEFG")
-    assert adopted_files(reopened) == ["part-002.parquet"]
+    reopened = Warehouse(spark, warehouse.root).snapshot()
+    assert values(reopened.read("target_blobs"), "stream_id") == list("BCEFHIS")
+    assert reopened.paths("target_blobs")[:-1] == [south, rewritten]
+    assert reopened.paths("target_blobs", "south") == [south]
     assert values(earlier, "stream_id") == list("ABCDEF")
     assert {path: path.read_bytes() for path in given} == given
 
@@ -72,9 +74,13 @@ def test_rows_for_which_a_condition_is_null_are_spared(spark, tmp_path):
     assert values(warehouse.read("target_blobs"), "stream_id") == ["A", "C"]
 
 
-def test_reading_around_keys_skips_other_files(spark, warehouse, as_if_huge):
-    near = warehouse.snapshot().read_around("target_blobs", keys(spark, "D"))
-    assert values(near, "stream_id") == ["C", "D"]
+def test_fetching_opens_no_other_files(warehouse, folder, either_size):
+    table = addressed(warehouse.read("target_blobs"))
+    chosen = measure(table.where("stream_id = 'D'").select("address"))
+    for number in (0, 2):
+        # Damaged on purpose.
+        (folder / f"given/target_blobs.parquet/part-00{number}.parquet").write_bytes(b"not Parquet")
+    assert values(gather(fetch(table, chosen)), "file_stream") == [b"D"]
 
 
 def test_one_failed_write_publishes_nothing(spark, warehouse):
