@@ -25,7 +25,9 @@ def from_bitmaps(bitmaps: np.ndarray) -> np.ndarray:
 def slice_attributes(values: np.ndarray) -> np.ndarray:
     """The slices of every column of a matrix of unsigned rows."""
     width = max(int(values.max(initial=0)).bit_length(), 1)
-    return np.stack([to_bitmaps((values.T >> np.uint64(bit) & 1).astype(bool)) for bit in range(width)])
+    return np.stack(
+        [to_bitmaps((values.T >> np.uint64(bit) & 1).astype(bool)) for bit in range(width)]
+    )
 
 
 def add_into(total: np.ndarray, addend: np.ndarray) -> None:

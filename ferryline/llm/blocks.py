@@ -1,4 +1,4 @@
-"""Integer columns shuffled in compressed blocks, for data that is too fine to give each entry a row.
+"""Integer columns shuffled in compressed blocks, for data too fine to give each entry a row.
 
 A block is sorted by its first column, the key. Its row has the ``target`` that it is shuffled by.
 """

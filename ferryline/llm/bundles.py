@@ -44,8 +44,8 @@ def assign_bundles(members: DataFrame) -> DataFrame:
 def link_bundles(members: DataFrame, candidates: DataFrame, compare: Compare) -> DataFrame:
     """Rows of ``id``, ``root`` and ``links``: what one pair of bundles showed about one original.
 
-    ``members`` has ``bundle``, ``id``, ``copies`` and what ``compare`` needs. ``candidates`` has two
-    columns of bundles, in any order and with repeats.
+    ``members`` has ``bundle``, ``id``, ``copies`` and what ``compare`` needs. ``candidates`` has
+    two columns of bundles, in any order and with repeats.
     """
     member = F.struct([column for column in members.columns if column != "bundle"])
     bundles = materialize(members.groupBy("bundle").agg(F.collect_list(member)))
@@ -85,7 +85,9 @@ def with_groups(items: DataFrame, originals: DataFrame, linked: DataFrame) -> Da
         )
     )
     comparable = items.join(materialize(groups), "fingerprint")
-    apart = items.where("fingerprint IS NULL").selectExpr("*", "id AS component_id", "0L AS n_links")
+    apart = items.where("fingerprint IS NULL").selectExpr(
+        "*", "id AS component_id", "0L AS n_links"
+    )
     return comparable.unionByName(apart).drop("fingerprint")
 
 

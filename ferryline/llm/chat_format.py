@@ -1,8 +1,8 @@
 """Conversations as training windows in a chat template, with a loss mask. All of it is Spark SQL.
 
 A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`` and a line feed.
-Inside a text ``<|`` becomes ``<\\|``, and any ``<\\|`` that was there gets one backslash more. So no
-text can forge a marker, other text stays as it is, and the escaping can be undone.
+Inside a text ``<|`` becomes ``<\\|``, and any ``<\\|`` that was there gets one backslash more. So
+no text can forge a marker, other text stays as it is, and the escaping can be undone.
 
 A conversation is worked on in sections of ``SECTION_TURNS`` turn numbers, so that a huge one is
 spread over many tasks. Each section is sent the turns before it that its first window may repeat.
@@ -48,16 +48,17 @@ def format_conversations(
 
     A window takes as many new turns as fit into ``budget`` tokens. It first repeats the
     conversation's first system turn, if that came earlier, and as many of the ``history_turns``
-    before it as fit into ``history_tokens`` and leave room for one new turn. A turn that doesn't fit
-    even so gets a window that is over the budget; nothing is cut off.
+    before it as fit into ``history_tokens`` and leave room for one new turn. A turn that doesn't
+    fit even so gets a window that is over the budget; nothing is cut off.
 
     A row has ``conv_id``, ``window_id`` in the conversation's order, ``text``, ``n_tokens``,
     ``n_turns``, of which the first ``n_repeated`` were in an earlier window, and ``loss_spans``.
     These cover the texts of the new assistant turns, by ``start`` from 0 and ``length`` in code
     points, so each is learned from once.
 
-    A null text or role is empty. A null ``turn`` comes last, rows of equal ``turn`` are all kept and
-    ordered by role and text, and a null ``conv_id`` is one conversation. Other columns are ignored.
+    A null text or role is empty. A null ``turn`` comes last, rows of equal ``turn`` are all kept
+    and ordered by role and text, and a null ``conv_id`` is one conversation. Other columns are
+    ignored.
     """
     if budget < 1 or not 0 <= history_turns < SECTION_TURNS:
         raise ValueError(f"the budget must be positive, and history below {SECTION_TURNS} turns")
@@ -87,7 +88,9 @@ def parse_turns(text: Column) -> Column:
 
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """What lies under each span of a window's loss mask, unescaped."""
-    return F.transform(loss_spans, lambda it: unescape(F.substr(text, it["start"] + 1, it["length"])))
+    return F.transform(
+        loss_spans, lambda it: unescape(F.substr(text, it["start"] + 1, it["length"]))
+    )
 
 
 def _with_lead_ins(turns: DataFrame, history_turns: int) -> DataFrame:
@@ -114,7 +117,8 @@ def _with_lead_ins(turns: DataFrame, history_turns: int) -> DataFrame:
 def _gather_sections(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each section's ``turns`` in order, and ``before[i]``: the tokens of the first ``i`` of them.
 
-    Only a section with repeated turn numbers can be so long that it comes in more than one ``part``.
+    Only a section with repeated turn numbers can be so long that it comes in more than one
+    ``part``.
     """
     place = F.row_number().over(Window.partitionBy(_SECTION).orderBy("turn", "role", "text")) - 1
     written = turns.select(
@@ -127,18 +131,21 @@ def _gather_sections(turns: DataFrame, count_tokens: Callable[[Column], Column])
     turn = F.struct("place", "role", "text", "tokens")
     return (
         written.groupBy(*_SECTION, F.expr(f"place div {2 * SECTION_TURNS} AS part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if("leads_in").alias("leading"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.count_if("leads_in").alias("leading"),
+        )
         .selectExpr(
             "*",
-            "aggregate(turns.tokens, array(0L), (sums, n) -> sums || array(element_at(sums, -1) + n))"
-            " AS before",
+            "aggregate(turns.tokens, array(0L),"
+            " (sums, n) -> sums || array(element_at(sums, -1) + n)) AS before",
             f"int(nullif(array_position(turns.role, '{SYSTEM}'), 0)) - 1 AS system",
         )
     )
 
 
 def _choose_spans(budget: int, history_turns: int, history_tokens: int) -> Column:
-    """A section's windows: places of the first ``repeated`` turn, the ``first`` new, and the ``end``."""
+    """A section's windows: their first ``repeated`` turn, ``first`` new one, and ``end``."""
     before, system = F.col("before"), F.col("system")
 
     def tokens(start: Column, end: Column) -> Column:
@@ -149,7 +156,9 @@ def _choose_spans(budget: int, history_turns: int, history_tokens: int) -> Colum
         room = budget - F.when(has_system, tokens(system, system + 1)).otherwise(0)
         for_history = F.least(F.lit(history_tokens), room - tokens(first, first + 1))
         earliest = F.greatest(first - history_turns, F.when(has_system, system + 1).otherwise(0))
-        affordable = F.filter(F.sequence(earliest, first), lambda it: tokens(it, first) <= for_history)
+        affordable = F.filter(
+            F.sequence(earliest, first), lambda it: tokens(it, first) <= for_history
+        )
 
         def span(repeated: Column) -> Column:
             reached = F.size(F.filter(before, lambda it: it <= F.get(before, repeated) + room)) - 1
@@ -174,7 +183,9 @@ def _render(spans: DataFrame) -> DataFrame:
         earlier = F.aggregate(F.slice("lengths", 1, place), F.lit(0), lambda total, it: total + it)
         start = earlier + len(TURN_START) + F.length(turn["role"]) + 1
         is_target = (turn["role"] == ASSISTANT) & (place >= F.col("n_repeated"))
-        return F.when(is_target, F.struct(start.alias("start"), F.length(turn["text"]).alias("length")))
+        return F.when(
+            is_target, F.struct(start.alias("start"), F.length(turn["text"]).alias("length"))
+        )
 
     shown = (
         "slice(turns, coalesce(system, 0) + 1, if(system < span.first, 1, 0))"
@@ -187,7 +198,9 @@ def _render(spans: DataFrame) -> DataFrame:
         .withColumn("lengths", F.transform("written", lambda it: F.length(it)))
         .select(
             "conv_id",
-            F.struct(F.col("section").cast("long").alias("section"), "part", "number").alias("window_id"),
+            F.struct(
+                F.col("section").cast("long").alias("section"), "part", "number"
+            ).alias("window_id"),
             F.array_join("written", "").alias("text"),
             F.expr("aggregate(shown.tokens, 0L, (total, it) -> total + it)").alias("n_tokens"),
             F.size("shown").alias("n_turns"),
@@ -206,7 +219,9 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     """
     text, turns = F.col("text"), F.col("turns")
     new = F.slice(parse_turns(text), F.col("n_repeated") + 1, F.col("n_turns"))
-    lines = F.transform(turns, lambda it: F.concat(it["role"], F.lit("\n"), it["text"], F.lit("\n")))
+    lines = F.transform(
+        turns, lambda it: F.concat(it["role"], F.lit("\n"), it["text"], F.lit("\n"))
+    )
     part = F.struct(
         "window_id",
         F.array_join(lines, "").alias("turns"),
@@ -214,7 +229,12 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     )
     return (
         windows.withColumn("turns", new)
-        .select("conv_id", part.alias("part"), F.size(turns).alias("turns"), F.length(text).alias("chars"))
+        .select(
+            "conv_id",
+            part.alias("part"),
+            F.size(turns).alias("turns"),
+            F.length(text).alias("chars"),
+        )
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list("part")).alias("parts"),

@@ -42,8 +42,8 @@ class PackedIntegers:
 class EliasFano:
     """A non-decreasing sequence in about ``2 + log2(last / length)`` bits per entry.
 
-    The low bits of the entries are packed. Entry ``i`` with the high bits ``h`` sets bit ``h + i`` of
-    a bitmap, in which the ``h``-th zero therefore closes the entries with high bits ``h``.
+    The low bits of the entries are packed. Entry ``i`` with the high bits ``h`` sets bit ``h + i``
+    of a bitmap, in which the ``h``-th zero therefore closes the entries with high bits ``h``.
     """
 
     def __init__(self, words: np.ndarray):

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, by cross-polytope hashing with multiprobe and exact verification.
 
-The hash is that of Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LSH for
-Angular Distance" (2015). Three passes of random signs and a fast Hadamard transform rotate a vector,
-and its hash is the nearest of the axes and their opposites. A table's *bucket* joins several such
-hashes. A vector has its *home* there, and also probes the buckets that it only just missed.
+The hash is that of Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LSH
+for Angular Distance" (2015). Three passes of random signs and a fast Hadamard transform rotate a
+vector, and its hash is the nearest of the axes and their opposites. A table's *bucket* joins
+several such hashes. A vector has its *home* there, and also probes the buckets that it only just
+missed.
 
 Buckets are shuffled without the vectors. Vectors that meet are then compared by their exact cosine,
 in bundles, so a link is never false and a huge group of near copies yields no row per pair.
@@ -64,7 +65,9 @@ class CrossPolytopeHash:
         buckets = mix(np.full((len(rotated), 1), table + 1, np.uint64))
         costs = np.zeros(buckets.shape, np.float32)
         for axis, shortfall in zip(axes.swapaxes(0, 1), shortfalls.swapaxes(0, 1)):
-            buckets = mix(buckets[:, :, None] + axis[:, None].astype(np.uint64)).reshape(len(axis), -1)
+            buckets = mix(
+                buckets[:, :, None] + axis[:, None].astype(np.uint64)
+            ).reshape(len(axis), -1)
             costs = (costs[:, :, None] + shortfall[:, None]).reshape(len(axis), -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             buckets, costs = (np.take_along_axis(it, cheapest, axis=1) for it in (buckets, costs))
@@ -86,15 +89,15 @@ def embedding_groups(
     within: str | None = None,
     hashing: CrossPolytopeHash = CrossPolytopeHash(),
 ) -> DataFrame:
-    """Per ``vec_id``: ``n_links``, ``component_id`` and whether it is ``kept`` as its group's first.
+    """Per ``vec_id``: ``n_links``, ``component_id`` and ``kept``, for each group's first.
 
     Two rows link if they are found and the cosine of their ``embedding``, in double precision, is
     ``threshold`` or more. They must have the same length, and the same value in the column
     ``within``, if one is named. Equal vectors always link. A row links with nothing if that value
     or its vector is null, or if the vector is empty, zero or has a null or non-finite component.
 
-    Rows without a ``vec_id`` are left out, of rows that share one the least vector counts, and other
-    columns are ignored.
+    Rows without a ``vec_id`` are left out, of rows that share one the least vector counts, and
+    other columns are ignored.
     """
     label = F.col(within) if within else F.lit(0)
     rows = vectors.select(F.col("vec_id").alias("id"), "embedding", label.alias("label"))
@@ -104,7 +107,9 @@ def embedding_groups(
         & all_below("embedding", math.inf)
         & F.exists("embedding", lambda it: it != 0)
     )
-    content = [F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high")]
+    content = [
+        F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high")
+    ]
     items = materialize(rows.select("id", F.when(usable, F.struct(content)).alias("fingerprint")))
     originals = fold_copies(items)
     distinct = materialize(
@@ -132,8 +137,10 @@ def embedding_groups(
 
 
 def _meetings(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """The visits to buckets that are home to a vector and visited by another, with the ``first``."""
-    visits = map_batches(vectors, partial(_visits, hashing=hashing), "id long, bucket long, is_home boolean")
+    """The visits to buckets where one vector is at home and meets another, with the ``first``."""
+    visits = map_batches(
+        vectors, partial(_visits, hashing=hashing), "id long, bucket long, is_home boolean"
+    )
     visited = visits.groupBy("bucket").agg(
         F.min("id").alias("first"), F.expr("count(*) > 1 AND max(is_home)").alias("is_meeting")
     )

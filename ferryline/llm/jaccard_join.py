@@ -50,10 +50,10 @@ SCREENING_MARGIN = Fraction(8, 5)
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
 
-    A document's set has the distinct runs of ``shingle_words`` words of its whole ``text``, with A to
-    Z in lower case. A shorter text is one shingle, and a null or blank one has none and no links.
-    Two documents link if their Jaccard similarity is ``threshold`` or more, in exact arithmetic.
-    ``component_id`` is the smallest id that links lead to, the document's own included.
+    A document's set has the distinct runs of ``shingle_words`` words of its whole ``text``, with A
+    to Z in lower case. A shorter text is one shingle, and a null or blank one has none and no
+    links. Two documents link if their Jaccard similarity is ``threshold`` or more, in exact
+    arithmetic. ``component_id`` is the smallest id that links lead to, the document's own included.
 
     Rows without a ``doc_id`` are left out, of rows that share one the least text counts, and other
     columns are ignored.
@@ -101,7 +101,9 @@ def _by_rarity(sets: DataFrame, least: Fraction) -> DataFrame:
 
     A set's ``family`` is the set that is the first holder of most of its shingles.
     """
-    held = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = sets.select(
+        "id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
     return (
         held.join(materialize(counted.where("holders > 1")), "shingle")
@@ -112,7 +114,9 @@ def _by_rarity(sets: DataFrame, least: Fraction) -> DataFrame:
             F.mode("first", deterministic=True).alias("family"),
         )
         .where(f"size(shared) * {least.denominator}L >= size * {least.numerator}L")
-        .selectExpr("id", "size", "family", "shared.shingle AS shingles", "shared.holders AS holders")
+        .selectExpr(
+            "id", "size", "family", "shared.shingle AS shingles", "shared.holders AS holders"
+        )
     )
 
 
@@ -204,7 +208,7 @@ def _links(left: pa.StructArray, right: pa.StructArray, least: Fraction) -> np.n
 
 
 def derive_overlaps(sets: pa.Array, candidates: pa.Array) -> np.ndarray:
-    """The size of each set's intersection with each candidate, from that of the most typical set."""
+    """Each set's overlap with each candidate, derived from that of the most typical set."""
     (own, offsets), (others, other_offsets) = flatten(sets), flatten(candidates)
     distinct, codes = np.unique(np.concatenate([own, others]), return_inverse=True)
     own, others = codes[: len(own)], codes[len(own) :]

@@ -51,7 +51,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``shards`` has a ``target``, its training ``tokens``, and blocks of its two orders' counts."""
+    """``shards`` has a ``target``, its training ``tokens``, and a block of counts per order."""
 
     vocabulary: Broadcast
     smoothing: Broadcast
@@ -90,7 +90,9 @@ def train_trigram_model(
     )
 
     # Every shard of a split word needs all the bigrams that start with it: one per id at most.
-    copies = map_batches(bigrams.select("target", "block"), partial(_copy, shared=shared), BLOCK_SCHEMA)
+    copies = map_batches(
+        bigrams.select("target", "block"), partial(_copy, shared=shared), BLOCK_SCHEMA
+    )
     shards = (
         spark.range(vocabulary.shards)
         .selectExpr("int(id) AS target")
@@ -139,7 +141,9 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, places[found]
 
 
-def _interpolate(keys: np.ndarray, counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray) -> Order:
+def _interpolate(
+    keys: np.ndarray, counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray
+) -> Order:
     opens = run_starts(keys >> ID_BITS)
     first, context = np.flatnonzero(opens), np.cumsum(opens) - 1
     taken = by_count[np.minimum(counts, 3)]
@@ -165,7 +169,9 @@ def _merge(blocks: DataFrame) -> DataFrame:
 
 
 def _table_discounts(merged: DataFrame) -> np.ndarray:
-    return discounts(list(merged.agg(*(F.sum(F.col("count_of_counts")[n]) for n in range(4))).first()))
+    return discounts(
+        list(merged.agg(*(F.sum(F.col("count_of_counts")[n]) for n in range(4))).first())
+    )
 
 
 def _count_bigrams(batches: Batches, shared: Broadcast) -> Iterator[Output]:

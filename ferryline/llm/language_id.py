@@ -72,7 +72,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _ngram_buckets(texts: pa.Array, longest: int, buckets: int) -> Iterator[Columns]:
-    """For each n-gram length a sparse matrix: the buckets of all n-grams, and the texts' offsets."""
+    """For each n-gram length a sparse matrix: the n-grams' buckets, and the texts' offsets."""
     padded = [
         f" {text.decode(errors='replace').lower()} " if text else ""
         for text in texts.cast(pa.large_binary()).to_pylist()

@@ -4,8 +4,8 @@ The model keeps every trigram of its training text, so it grows with that and is
 one place. Each shard is built by one task and written to the shared folder. To score, trigrams are
 shuffled to tasks that map their shard's file and search it.
 
-A word outside the vocabulary gets the probability of ``RARE`` times its own share of the rare words,
-which comes from a join to the table of all word counts.
+A word outside the vocabulary gets the probability of ``RARE`` times its own share of the rare
+words, which comes from a join to the table of all word counts.
 """
 
 import math

@@ -21,6 +21,7 @@ from ferryline.llm.arrays import Columns, offsets_of, run_starts
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import Order
 from ferryline.llm.trigrams import ID_BITS, ID_MASK, bigram_keys
+from ferryline.sources import files
 
 # A cost is a negative log10 probability in these units. Eight bits reach down to 1e-8.
 COST_UNIT = 1 / 32
@@ -43,7 +44,9 @@ class _Level:
         self.costs = PackedIntegers(next(sections))
 
     @staticmethod
-    def encode(parents: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_parents: int) -> Columns:
+    def encode(
+        parents: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_parents: int
+    ) -> Columns:
         steps = np.where(run_starts(parents), labels + 1, np.diff(labels, prepend=0))
         return (
             EliasFano.encode(offsets_of(np.bincount(parents, minlength=n_parents))),
@@ -135,7 +138,6 @@ def open_trie(folder: str, shard: int) -> NgramTrie:
 
 
 def _locate(folder: str, shard: int) -> tuple[fs.FileSystem, str]:
-    location = f"{folder}/shard-{shard:08d}.trie"
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    system, path = files.open_with_arrow(f"{folder}/shard-{shard:08d}.trie")
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    return fs.LocalFileSystem(use_mmap=True) if is_mounted else system, path

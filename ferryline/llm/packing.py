@@ -1,9 +1,9 @@
 """Packing documents into training sequences, online and in bounded space.
 
 Each task keeps a fixed number of open windows. A document fills as many whole sequences as it can,
-and its remainder goes into the open window that it fits best. If it fits none, the fullest window is
-emitted to make way for a new one. The windows that are still open when the tasks end are merged in
-a second step, which is the only shuffle.
+and its remainder goes into the open window that it fits best. If it fits none, the fullest window
+is emitted to make way for a new one. The windows that are still open when the tasks end are merged
+in a second step, which is the only shuffle.
 """
 
 from bisect import bisect_left, insort
@@ -51,10 +51,10 @@ def pack_documents(
     that to ``capacity`` to keep every document whole that fits into a sequence.
 
     A row has ``sequence_id``, ``n_tokens``, the unpadded ``token_ids`` as little-endian unsigned
-    32-bit numbers, and its ``pieces``. A piece lies at ``offset`` in the sequence and has ``length``
-    of the ``doc_tokens`` tokens of ``doc_id``, from ``start`` on. Every row of ``docs`` is packed,
-    even if its ``doc_id`` is null or repeated, and other columns are ignored. Which documents share
-    a sequence depends on how ``docs`` is partitioned.
+    32-bit numbers, and its ``pieces``. A piece lies at ``offset`` in the sequence and has
+    ``length`` of the ``doc_tokens`` tokens of ``doc_id``, from ``start`` on. Every row of ``docs``
+    is packed, even if its ``doc_id`` is null or repeated, and other columns are ignored. Which
+    documents share a sequence depends on how ``docs`` is partitioned.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding not negative")

@@ -1,11 +1,11 @@
 """The lattice of all ways to cut text into a SentencePiece vocabulary, and searches over it.
 
-Nodes are byte positions and edges are pieces. A forward Viterbi pass gives every node the best score
-of the text before it. That is an exact heuristic for an A-star search from the end backwards, which
-therefore finds complete paths in order of score.
+Nodes are byte positions and edges are pieces. A forward Viterbi pass gives every node the best
+score of the text before it. That is an exact heuristic for an A-star search from the end backwards,
+which therefore finds complete paths in order of score.
 
-No path avoids a place that no piece can span. Texts are cut there into *segments*, and each distinct
-segment's lattice is worked out once. Scores are integers, so that equal sums are equal.
+No path avoids a place that no piece can span. Texts are cut there into *segments*, and each
+distinct segment's lattice is worked out once. Scores are integers, so that equal sums are equal.
 """
 
 import heapq
@@ -41,7 +41,9 @@ class PieceVocabulary:
         if not all(map(processor.is_byte, self.byte_ids.tolist())):
             raise ValueError("encoding without loss needs a model with byte fallback")
         self.adds_space = processor.normalize("a").startswith(_SPACE_MARK)
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = (
+            processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
+        )
         self.ids = {
             processor.id_to_piece(number).replace(_SPACE_MARK, " ").encode(): number
             for number in range(len(processor))
@@ -65,7 +67,7 @@ class PieceVocabulary:
         self._index_prefixes()
 
     def _index_prefixes(self) -> None:
-        """Number all prefixes of pieces from 1, by the number of the one before and the last byte."""
+        """Number the pieces' prefixes, and index each by the one before it and its last byte."""
         numbers, steps = {b"": 0}, []
         self.can_span = np.zeros((256, 256), bool)
         self.can_span[:, is_continuation(np.arange(256))] = True
@@ -79,7 +81,7 @@ class PieceVocabulary:
         self._piece_of = np.array([self.ids.get(prefix, -1) for prefix in numbers])
 
     def edges(self, data: np.ndarray, room: np.ndarray) -> Columns:
-        """The start, length and id of every piece in ``data`` that fits the ``room`` at its start."""
+        """The start, length and id of every piece in ``data`` that fits its start's ``room``."""
         is_lead = ~is_continuation(data)
         starts, found = np.flatnonzero(is_lead), []
         character_bytes = np.diff(starts, append=len(data))

@@ -50,7 +50,7 @@ def classify_quality(
     min_calibration_documents: int = 5,
     max_words: int = 1 << 16,
 ) -> DataFrame:
-    """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, its language's ``limit``, and ``keep``.
+    """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, the ``limit`` for that, and ``keep``.
 
     ``trusted`` has the ``doc_id`` of documents that are known to be good. Three quarters of them,
     and at most ``max_training_documents``, are picked by hash to train on. All the others show what
@@ -63,14 +63,18 @@ def classify_quality(
     columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text", "lang"), "doc_id", ["text", "lang"])
-    trusted = materialize(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    trusted = materialize(
+        docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    )
     draw = F.xxhash64("doc_id")
     share = min(0.75, max_training_documents / max(trusted.count(), 1))
     drawn = trusted.where(F.pmod(draw, 1 << 32) < share * (1 << 32))
     training = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(max_training_documents)))
     model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING, max_words)
 
-    calibrating = trusted.join(training, "doc_id", "left_anti").withColumn("calibrates", F.lit(True))
+    calibrating = trusted.join(
+        training, "doc_id", "left_anti"
+    ).withColumn("calibrates", F.lit(True))
     scored = materialize(
         perplexities(docs, model)
         .join(docs.select("doc_id", "lang"), "doc_id")
@@ -106,7 +110,9 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     growth = texts.count() / max(int(model.vocabulary.value.counts[0]), 1)
     lanes = F.expr(f"int(coalesce(tokens, 0) * {growth / LOOKUPS_PER_LANE:e}) + 1").alias("lanes")
     # One number per shard of a model whose training text is bounded.
-    asked = lookups(texts, model.vocabulary).join(F.broadcast(shards.select("target", lanes)), "target")
+    asked = lookups(texts, model.vocabulary).join(
+        F.broadcast(shards.select("target", lanes)), "target"
+    )
     counts = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Sorted like this, each lane's counts come once, ahead of a stream of its lookups.
     joined = (
@@ -119,7 +125,9 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     rare_share = 1 / (model.vocabulary.value.rare_words + 1)
     answer = partial(_answer, shared=model.smoothing, rare_share=rare_share)
     return document_costs(map_batches(joined, answer, BLOCK_SCHEMA)).select(
-        "doc_id", "n_tokens", F.pow(10.0, F.expr("cost / n_tokens") * _COST_UNIT).alias("perplexity")
+        "doc_id",
+        "n_tokens",
+        F.pow(10.0, F.expr("cost / n_tokens") * _COST_UNIT).alias("perplexity"),
     )
 
 
@@ -131,7 +139,9 @@ def _answer(batches: Batches, shared: Broadcast, rare_share: float) -> Iterator[
         yield from answer_lookups(map(itemgetter(2, 3), rows), cost_of)
 
 
-def _costs(trigrams: np.ndarray, orders: list[Order], smoothing: Smoothing, rare_share: float) -> np.ndarray:
+def _costs(
+    trigrams: np.ndarray, orders: list[Order], smoothing: Smoothing, rare_share: float
+) -> np.ndarray:
     chances = probabilities(trigrams, orders, smoothing)
     chances[trigrams & ID_MASK == RARE] *= rare_share
     return np.rint(-np.log10(chances) / _COST_UNIT).astype(np.int64)

@@ -48,7 +48,7 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a model of all but a tenth, which is ``held_out``."""
+    """Every document's log10 probability under a model of all but a ``held_out`` tenth."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, 10)
     scores = score_texts(docs, build_trie_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

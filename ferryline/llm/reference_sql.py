@@ -43,10 +43,12 @@ judged AS (
               AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
     FROM windows),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+              AS removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
@@ -55,7 +57,8 @@ WITH vectors AS (SELECT vec_id, embedding FROM embeddings WHERE {_FINITE}),
 scores AS (
     SELECT q.vec_id AS query_id, v.vec_id,
            coalesce(list_sum(list_transform(list_zip(q.embedding, v.embedding), lambda it:
-               floor(1024 * it[1]::DOUBLE)::BIGINT * floor(1024 * it[2]::DOUBLE)::BIGINT)), 0) AS score
+               floor(1024 * it[1]::DOUBLE)::BIGINT * floor(1024 * it[2]::DOUBLE)::BIGINT)), 0)
+               AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id)
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
        vec_id, score::BIGINT AS score

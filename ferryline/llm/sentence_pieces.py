@@ -45,11 +45,11 @@ _ENCODED = (
 
 
 def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 1) -> DataFrame:
-    """Add the ``ids`` of each whole ``text``'s best segmentation, and its log probability, ``score``.
+    """Add the ``ids`` of each whole ``text``'s best segmentation, and its ``score``.
 
-    ``model`` is the content of a SentencePiece file with byte fallback. Texts are not normalised,
-    so that decoding gives them back exactly. With a BPE model the best path is a valid encoding, but
-    not always the one that its merges would make.
+    Scores are log probabilities. ``model`` is the content of a SentencePiece file with byte
+    fallback. Texts are not normalised, so that decoding gives them back exactly. With a BPE model
+    the best path is a valid encoding, but not always the one that its merges would make.
 
     ``alternatives`` has the next ``n_best - 1`` segmentations in order, or all if there are fewer.
     Ties fall the same way every time. An edit puts its ``ids`` in place of ``length`` of the best
@@ -69,7 +69,9 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: Column | str = "ids") -> D
     Control ids, null ids and ids that the model lacks stand for nothing. Bytes that don't make up
     a character become U+FFFD.
     """
-    decoded = with_computed(rows, [ids], partial(_decode, model=_share(rows, model)), "decoded binary")
+    decoded = with_computed(
+        rows, [ids], partial(_decode, model=_share(rows, model)), "decoded binary"
+    )
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
@@ -101,8 +103,12 @@ class _Segments:
         self._segments, self._vocabulary, self._n_best = segments, vocabulary, n_best
         _, offsets = text_bytes(segments)
         edges = [*np.flatnonzero(run_starts(offsets[:-1] // LATTICE_BYTES)), len(segments)]
-        searched = [viterbi(segments[start:end], vocabulary) for start, end in zip(edges, edges[1:])]
-        self.ids, pieces, self.gaps, self._forward = joined(searched or [np.zeros((4, 0), np.int32)])
+        searched = [
+            viterbi(segments[start:end], vocabulary) for start, end in zip(edges, edges[1:])
+        ]
+        self.ids, pieces, self.gaps, self._forward = joined(
+            searched or [np.zeros((4, 0), np.int32)]
+        )
         self.id_offsets = offsets_of(pieces)
         self._nodes = offsets + np.arange(len(offsets))
         self.scores = self._forward[self._nodes[1:] - 1]
@@ -120,7 +126,9 @@ def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
     data, offsets = text_bytes(texts)
     if vocabulary.adds_space:
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data, offsets = np.insert(
+            data, offsets[:-1][filled], ord(" ")
+        ), offsets + offsets_of(filled)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.can_span.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[offsets] = True
@@ -138,7 +146,9 @@ def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
         paths = [(0, [])]
         for place in np.sort(first + np.argsort(gaps[first:end], kind="stable")[: n_best - 1]):
             if gaps[place] < NO_ALTERNATIVE:
-                start, length = first_ids[place] - first_ids[first], first_ids[place + 1] - first_ids[place]
+                start, length = (
+                    first_ids[place] - first_ids[first], first_ids[place + 1] - first_ids[place]
+                )
                 paths += [
                     (loss + more, [*edits, (start, length, other)])
                     for loss, edits in paths

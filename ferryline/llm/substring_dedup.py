@@ -1,8 +1,9 @@
 """Removing passages that repeat earlier text, by seed and extend.
 
-A *window* is ``min_words`` consecutive words. Its *anchor* is the run of ``anchor_words`` words in it
-that has the least hash (winnowing), so equal windows have equal anchors, and neighbouring windows
-mostly share one. A *seed* is one occurrence of an anchor, and stands for the windows that chose it.
+A *window* is ``min_words`` consecutive words. Its *anchor* is the run of ``anchor_words`` words in
+it that has the least hash (winnowing), so equal windows have equal anchors, and neighbouring
+windows mostly share one. A *seed* is one occurrence of an anchor, and stands for the windows that
+chose it.
 
 1. Seeds are shuffled without any text. Most anchors occur once, and are done with.
 2. Every other seed is joined to the *source*, the earliest seed of its anchor, and the match is
@@ -91,7 +92,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
 def _shared_seeds(texts: DataFrame, lengths: _Lengths) -> DataFrame:
     """Per document, where its ``sources`` and its ``later`` seeds of repeated anchors start."""
     schema = "anchor long, doc_id long, start int, has_earlier boolean, has_later boolean"
-    seeds = _compare_across_tasks(map_batches(texts, partial(_seed, lengths=lengths), schema), "anchor")
+    seeds = _compare_across_tasks(
+        map_batches(texts, partial(_seed, lengths=lengths), schema), "anchor"
+    )
     return materialize(
         seeds.where("has_earlier OR has_later")
         .repartition("doc_id")
@@ -175,7 +178,7 @@ def _seed(batches: Batches, lengths: _Lengths) -> Iterator[Output]:
 
 
 def _contexts(batches: Batches, seeds: str, lengths: _Lengths) -> Iterator[Output]:
-    """For the seeds in one column: the text of their windows, and its words ``before`` the anchor."""
+    """For one column's seeds: the text of their windows, and its words ``before`` the anchor."""
     for batch in batches:
         batch = batch.filter(pc.greater(batch[seeds].value_lengths(), 0))
         words = Words(batch["text"])
@@ -189,7 +192,12 @@ def _contexts(batches: Batches, seeds: str, lengths: _Lengths) -> Iterator[Outpu
 
 
 def _agreeing_words(
-    ours: np.ndarray, theirs: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray, step: int
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    here: np.ndarray,
+    there: np.ndarray,
+    room: np.ndarray,
+    step: int,
 ) -> np.ndarray:
     """For how many words, up to ``room``, the two sides agree from ``here`` and ``there`` on."""
     agreeing = np.zeros(len(room), np.int64)
@@ -206,7 +214,8 @@ def _extend(batches: Batches, lengths: _Lengths) -> Iterator[Output]:
     """Each seed's match with its source, if that holds a window, and its other windows singly."""
     for batch in batches:
         anchors, doc_ids, starts, before, source_before = (
-            batch[name].to_numpy() for name in ("anchor", "doc_id", "start", "before", "source_before")
+            batch[name].to_numpy()
+            for name in ("anchor", "doc_id", "start", "before", "source_before")
         )
         own, source = Words(batch["context"]), Words(batch["source_context"])
         ours, theirs = own.hashes(), source.hashes()

@@ -1,10 +1,6 @@
 """Running numpy work in Spark tasks, a bounded portion at a time, and keeping what it returns."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ferryline
 from ferryline.frames import checkpoint
 from ferryline.llm.arrays import offsets_of, run_starts
-from ferryline.session import shared_folder
-from ferryline.sources import files
+from ferryline.session import share_package
 
 # Working on a portion takes some 20 to 100 times its size in memory.
 PORTION_BYTES = 1 << 20
 
-_ARCHIVE_PREFIX = "ferryline"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,8 +29,8 @@ def map_batches(
     schema: str,
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Pass each partition to ``work`` in portions. It yields the columns of ``schema``, in order."""
-    _share_package(frame.sparkSession)
+    """Pass each partition to ``work`` in portions. It yields the columns of ``schema``."""
+    share_package(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Batches) -> Batches:
@@ -58,7 +51,7 @@ def with_computed(
 
     ``work`` takes a portion of each input as an Arrow array, and returns a row for every row.
     """
-    _share_package(frame.sparkSession)
+    share_package(frame.sparkSession)
     fields = to_arrow_schema(result_type := StructType.fromDDL(schema))
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -98,7 +91,7 @@ def one_row_per_id(frame: DataFrame, id_column: str, order: Sequence[str]) -> Da
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``. A row needs an id, and of rows that share one the least text counts."""
+    """Each non-null ``doc_id`` once, with the least ``text`` that it has."""
     return one_row_per_id(docs.select("doc_id", "text"), "doc_id", ["text"])
 
 
@@ -135,17 +128,3 @@ def _as_batch(columns: Output, fields: pa.Schema) -> pa.RecordBatch:
         for column, field in zip(columns, fields, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
-
-
-def _share_package(spark: SparkSession) -> None:
-    """Send this library to the executors, unless it was submitted with the job or sent before."""
-    context = spark.sparkContext
-    if any(name.rpartition("/")[2].startswith(_ARCHIVE_PREFIX) for name in context.listFiles):
-        return
-    package, content = Path(ferryline.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/{_ARCHIVE_PREFIX}-{uuid.uuid4().hex}.zip"
-    files.publish_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ferryline.llm.arrays import Columns, binary_array, offsets_of, take_rows, text_bytes
+from ferryline.llm.arrays import Columns, binary_array, take_rows, text_bytes
 from ferryline.llm.words import is_space
 
 ID_TYPE = np.dtype("<u4")
@@ -86,14 +86,16 @@ def _ends_tokens_with_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
+            token["rstrip"]
+            or token["single_word"]
+            or token["content"].split() != [token["content"]]
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each place from 0 to the end, whether ASCII white space follows something that is none."""
+    """For each place from 0 to the end, whether ASCII white space follows a word there."""
     padded = np.pad(data, (3, 1))
     space = is_space(padded)
     # Other white space is encoded in two bytes from C2, or in three from E1 to E3.

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, on a bit-sliced index of quantised vectors.
 
 The index is a table of *segments*, each with the slices of a bounded number of rows, and is built
-without a shuffle. A search is a grid: every cell pairs a bounded block of the queries with a bounded
-share of the segments, and passes on only ``k`` rows per query.
+without a shuffle. A search is a grid: every cell pairs a bounded block of the queries with a
+bounded share of the segments, and passes on only ``k`` rows per query.
 """
 
 import math
@@ -55,7 +55,7 @@ def quantise_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def build_index(quantised: DataFrame) -> DataFrame:
-    """Segments of ``vec_ids``, with the ``least`` value of each attribute and slices of the rest."""
+    """Segments of ``vec_ids``, with each attribute's ``least`` value and slices of the rest."""
     schema = "vec_ids array<long>, least array<long>, slices binary"
     return materialize(map_batches(quantised, _segments, schema, 8 * COMPONENTS_PER_SEGMENT))
 
@@ -73,14 +73,20 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     components = queries.agg(F.sum(F.size("components") + 1)).first()[0] or 1
     segments, index_bytes = index.agg(F.count("*"), F.sum(F.octet_length("slices"))).first()
     blocks = math.ceil(components / QUERY_COMPONENTS_PER_CELL)
-    shares = max(math.ceil((index_bytes or 1) / INDEX_BYTES_PER_CELL), min(segments, tasks // blocks))
+    shares = max(
+        math.ceil((index_bytes or 1) / INDEX_BYTES_PER_CELL), min(segments, tasks // blocks)
+    )
 
     cell = ["block", "share"]
     asked = queries.selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0L, {shares - 1})) AS share"
+        "*",
+        f"pmod(xxhash64(vec_id), {blocks}) AS block",
+        f"explode(sequence(0L, {shares - 1})) AS share",
     )
     searched = index.selectExpr(
-        "*", f"explode(sequence(0L, {blocks - 1})) AS block", f"pmod(xxhash64(vec_ids[0]), {shares}) AS share"
+        "*",
+        f"explode(sequence(0L, {blocks - 1})) AS block",
+        f"pmod(xxhash64(vec_ids[0]), {shares}) AS share",
     )
 
     def search(some_queries: pa.Table, some_segments: pa.Table) -> pa.Table:
@@ -113,7 +119,9 @@ class _Segment:
     def __init__(self, vec_ids: pa.ListScalar, least: pa.ListScalar, slices: pa.BinaryScalar):
         self._vec_ids, self._least = vec_ids.values.to_numpy(), least.values.to_numpy()
         self.words = math.ceil(len(self._vec_ids) / 64)
-        self._slices = np.frombuffer(slices.as_py(), "<u8").reshape(-1, len(self._least), self.words)
+        self._slices = np.frombuffer(slices.as_py(), "<u8").reshape(
+            -1, len(self._least), self.words
+        )
         self._tables = subset_sums(self._slices)
 
     def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> Columns:
@@ -122,7 +130,9 @@ class _Segment:
         weights = np.pad(weights, [(0, 0), (0, attributes)])[:, :attributes]
         eligible = to_bitmaps(query_ids[:, None] != self._vec_ids)
         query, row = np.nonzero(top_rows(weighted_sums(self._tables, weights), eligible, k))
-        return query_ids[query], self._vec_ids[row], _inner_products(weights[query], self._values(row))
+        return query_ids[query], self._vec_ids[row], _inner_products(
+            weights[query], self._values(row)
+        )
 
     def _values(self, rows: np.ndarray) -> np.ndarray:
         """Some rows' components, read back from the slices."""

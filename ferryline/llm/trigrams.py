@@ -2,8 +2,8 @@
 
 The most frequent words have ids, and all others share the id ``RARE``. That bounds the vocabulary
 that is broadcast, and lets a trigram be one 64-bit key: its middle word, then its first, then its
-last. Trigrams are sharded by their middle word, which puts each next to the bigram that it backs off
-to. A word that is too frequent for one shard is split over several by the word before it.
+last. Trigrams are sharded by their middle word, which puts each next to the bigram that it backs
+off to. A word that is too frequent for one shard is split over several by the word before it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -30,7 +30,7 @@ LOOPED = 0
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Keys that sort by context. Without its last ``ID_BITS`` bits, a key is that of its context."""
+    """Keys that sort by context, whose own key they are without their last ``ID_BITS`` bits."""
     return middle << 2 * ID_BITS | first << ID_BITS | last
 
 
@@ -43,9 +43,9 @@ def bigram_keys(trigrams: np.ndarray) -> np.ndarray:
 class Reading:
     """How texts become tokens.
 
-    ``fold_case`` reads A to Z as a to z. An n-gram model finds nothing odd in a text that loops over
-    a few common words, so a word counts as one never seen before if it and the word before it both
-    repeat those from up to ``loop_words`` places earlier.
+    ``fold_case`` reads A to Z as a to z. An n-gram model finds nothing odd in a text that loops
+    over a few common words, so a word counts as one never seen before if it and the word before it
+    both repeat those from up to ``loop_words`` places earlier.
     """
 
     fold_case: bool = False
@@ -64,7 +64,7 @@ class Reading:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words with ids from ``FIRST_WORD`` on, and the training count of every id."""
+    """The hashes of the words with ids from ``FIRST_WORD`` on, and each id's training count."""
 
     reading: Reading
     words: np.ndarray
@@ -191,7 +191,9 @@ def answer_lookups(
         keys, doc_ids, counts = unpack(block)
         return keys, doc_ids, counts, np.full(len(keys), origin, np.int32)
 
-    for keys, doc_ids, counts, origins in gathered((with_origin(*it) for it in asked), ENTRIES_AT_ONCE):
+    for keys, doc_ids, counts, origins in gathered(
+        (with_origin(*it) for it in asked), ENTRIES_AT_ONCE
+    ):
         distinct, key = np.unique(keys, return_inverse=True)
         doc, docs = pd.factorize(doc_ids, sort=True)
         costs, tokens, origin = np.zeros((3, len(docs)), np.int64)

@@ -19,7 +19,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``offsets[t]`` on."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` starts at word ``offsets[t]``."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.text_offsets = text_bytes(texts)

@@ -22,7 +22,9 @@ ODD_TEXTS = [
 ]
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3
+) -> DataFrame:
     """Rows as a table that is spread over a few partitions in no useful order."""
     fields = StructType.fromDDL(schema)
     frame = local_frame(spark, (dict(zip(fields.names, row)) for row in rows), fields)

@@ -1,4 +1,4 @@
-"""Interpolated modified Kneser-Ney straight from its definition, to hold the sharded model against."""
+"""Interpolated modified Kneser-Ney straight from its definition, to test against."""
 
 from collections import Counter, defaultdict
 

@@ -46,7 +46,9 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
     docs = with_clashes(table(spark, DOCUMENTS, rows), *CLASHES)
     *filtered, packed = through_stages(spark, docs, tmp_path)
 
-    for kept, left in zip(filtered, [range(202, 207), range(203, 207), [205, 206], [205]], strict=True):
+    for kept, left in zip(
+        filtered, [range(202, 207), range(203, 207), [205, 206], [205]], strict=True
+    ):
         assert kept.dtypes == docs.dtypes
         assert set(values(kept, *CLASHES)) == {("clash",) * len(CLASHES)}
         assert set(values(kept, "doc_id")) - {None} == {*clean, *left}
@@ -65,7 +67,9 @@ def test_stage_takes_a_row_of_nulls(spark, sample_tables, name, stage):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert [it.count() for it in through_stages(spark, table(spark, DOCUMENTS, []), tmp_path)] == [0] * 5
+    assert [
+        it.count() for it in through_stages(spark, table(spark, DOCUMENTS, []), tmp_path)
+    ] == [0] * 5
 
 
 def test_run_packs_most_of_the_sample_documents(spark, sample_tables):

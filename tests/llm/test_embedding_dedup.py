@@ -25,7 +25,9 @@ def at_cosine(draw, vectors, cosine):
 
 
 def test_fast_transform_is_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = np.array(
+        [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
+    )
     columns = np.random.default_rng(1).normal(size=(16, 3))
     assert hadamard_transform(columns) == pytest.approx(matrix @ columns / 4)
 
@@ -66,7 +68,8 @@ def test_dense_groups_have_the_links_of_all_pairs(spark, as_if_huge, monkeypatch
 
     frame = table(spark, VECTORS, zip(range(len(vectors)), vectors, labels))
     assert values(embedding_groups(frame, within="label")) == [
-        (vec_id, linked[vec_id].sum() - 1, group, vec_id == group) for vec_id, group in groups.items()
+        (vec_id, linked[vec_id].sum() - 1, group, vec_id == group)
+        for vec_id, group in groups.items()
     ]
 
 
@@ -74,7 +77,13 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     apart = [*((vector, 1) for vector in unusable * 2), *[([1.0, 2.0], None)] * 2]
     apart += [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1), ([-1.0, -2.0], 1)]
-    alike = [(-3, [1.0, 2.0]), (-2, [1e300, 2e300]), (-1, [1e-300, 2e-300]), (-3, [5.0]), (None, [1.0, 2.0])]
+    alike = [
+        (-3, [1.0, 2.0]),
+        (-2, [1e300, 2e300]),
+        (-1, [1e-300, 2e-300]),
+        (-3, [5.0]),
+        (None, [1.0, 2.0]),
+    ]
     rows = [(vec_id, *row) for vec_id, row in enumerate(apart)] + [(*row, 1) for row in alike * 2]
     frame = with_clashes(table(spark, VECTORS, rows), "id", "bucket", "kept", "scope")
     assert values(embedding_groups(frame, within="label")) == [

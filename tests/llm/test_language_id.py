@@ -48,7 +48,9 @@ def test_scores_are_those_of_naive_bayes_on_plain_ngrams(spark, training, model)
         return len(own) * math.prod(((counts[it] + 0.1) / total) ** 0.25 for it in ngrams(text))
 
     texts = ["to", "toto", "e", "Ein se"]
-    found = mapping(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    found = mapping(
+        identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score"
+    )
     for text, (lang, score) in zip(texts, found.values()):
         joints = {label: joint(text, label) for label in SYLLABLES}
         assert lang == max(joints, key=joints.get)
@@ -63,8 +65,12 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 def test_odd_rows_are_judged_one_by_one(spark, model):
     rows = [(1, None), (2, ""), (3, "12 - 34 📎 Ⅷ"), (4, "kato"), (4, "kato"), (None, "schung")]
-    docs = with_clashes(table(spark, "doc_id long, text string", rows), "score", "lang_pred", "lang")
-    found = identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "round(score)", "lang")
+    docs = with_clashes(
+        table(spark, "doc_id long, text string", rows), "score", "lang_pred", "lang"
+    )
+    found = identify_languages(docs, model).selectExpr(
+        "doc_id", "lang_pred", "round(score)", "lang"
+    )
     assert values(found) == [
         (None, "bb", 1, "clash"),
         *((doc_id, "und", 0, "clash") for doc_id in (1, 2, 3)),

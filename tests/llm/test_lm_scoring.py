@@ -59,7 +59,9 @@ def test_trie_gives_every_probability_to_within_its_quantisation(spark, training
     for shard in model.shards.collect():
         orders = estimate(shard.trigrams, shard.bigrams, smoothing)
         keys = every_trigram[vocabulary.shard_of(every_trigram) == shard.target]
-        costs = NgramTrie(NgramTrie.encode(*orders)).costs(keys, quantise(smoothing.unigram_probabilities))
+        costs = NgramTrie(NgramTrie.encode(*orders)).costs(
+            keys, quantise(smoothing.unigram_probabilities)
+        )
         exact = -np.log10(probabilities(keys, orders, smoothing)) / COST_UNIT
         assert np.abs(costs - exact).max() <= 1.5
         assert np.abs(costs - exact)[np.isin(keys, orders[1].ngrams)].max(initial=0) <= 0.5
@@ -78,10 +80,14 @@ def test_scores_follow_their_definitions(spark, training, max_words, tokens_per_
     for text, row in zip(texts, found, strict=True):
         words = words_of(text, fold_case=True)
         own = [*(counts[word] for word in words), len(training)]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), np.count_nonzero(own), total)
+        assert (
+            row.n_tokens, row.n_known, row.train_tokens
+        ) == (len(own), np.count_nonzero(own), total)
         base = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 2))) for count in own)
         assert row.base_score == pytest.approx(base)
-        shares = [(counts[word] + 0.1) / (sum(rare) + 0.1) for word in words if word not in plain.frequent]
+        shares = [
+            (counts[word] + 0.1) / (sum(rare) + 0.1) for word in words if word not in plain.frequent
+        ]
         score = sum(map(math.log10, [*map(plain.probability, plain.trigrams(words)), *shares]))
         assert row.score == pytest.approx(score, abs=COST_UNIT * (1 + 2 * math.sqrt(len(own))))
 
@@ -102,7 +108,9 @@ def test_held_out_text_scores_better_in_its_own_order(spark):
     *seen, unseen = (" ".join(draw.choices(phrases, k=count)) for count in [10] * 50 + [40_000])
     shuffled = " ".join(draw.sample(unseen.split(), 240_000))
     model = build_trie_model(documents(spark, seen))
-    ordered, disordered = score_texts(documents(spark, [unseen, shuffled]), model).orderBy("doc_id").collect()
+    ordered, disordered = score_texts(
+        documents(spark, [unseen, shuffled]), model
+    ).orderBy("doc_id").collect()
     assert ordered.n_tokens == 240_001
     assert ordered.base_score == pytest.approx(disordered.base_score)
     assert disordered.score < ordered.base_score < 3 * ordered.score

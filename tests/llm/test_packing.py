@@ -76,11 +76,17 @@ def test_encoder_of_any_kind_stays_right_while_it_forgets_words(monkeypatch, nam
 
 
 @pytest.mark.parametrize("open_windows, max_padding", [(64, 4), (3, 0), (1, 10), (16, 128)])
-def test_every_token_is_packed_once(spark, definition, tokenizer, monkeypatch, open_windows, max_padding):
+def test_every_token_is_packed_once(
+    spark, definition, tokenizer, monkeypatch, open_windows, max_padding
+):
     monkeypatch.setattr(packing, "TASKS_PER_MERGE", 3)
     draw = random.Random(2)
-    texts = [*ODD_TEXTS, prose(draw, 20_000), *(prose(draw, draw.randint(1, 90)) for _ in range(600))]
-    packed = pack_documents(documents(spark, texts, 5), definition, 128, 7, open_windows, max_padding)
+    texts = [
+        *ODD_TEXTS, prose(draw, 20_000), *(prose(draw, draw.randint(1, 90)) for _ in range(600))
+    ]
+    packed = pack_documents(
+        documents(spark, texts, 5), definition, 128, 7, open_windows, max_padding
+    )
     sequences = packed.collect()
     assert unpacked(sequences, 128) == [[*ids, 7] for ids in whole_ids(tokenizer, texts)]
     assert sum(sequence.n_tokens < 128 - max_padding for sequence in sequences) <= 2
@@ -93,7 +99,9 @@ def test_best_fit_and_the_fullest_window_makes_way(spark, definition):
     sizes = [5, 7, 2, 6, 4, 8, 5]
     docs = documents(spark, [" a" * (size - 1) for size in sizes], 1).sortWithinPartitions("doc_id")
     packed = pack_documents(docs, definition, capacity=10, open_windows=2, max_padding=10)
-    windows = [row.length for row in packed.orderBy("sequence_id").select("pieces.length").collect()]
+    windows = [
+        row.length for row in packed.orderBy("sequence_id").select("pieces.length").collect()
+    ]
     assert windows == [[7, 2], [6, 4], [5, 5], [8]]
 
 
@@ -101,7 +109,9 @@ def test_odd_rows_and_settings(spark, definition):
     rows = [(None, "a"), (1, None), (2, "b c"), (2, "b c")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "pieces", "sequence_id")
     (sequence,) = pack_documents(docs, definition).collect()
-    assert sorted((it.doc_tokens, it.doc_id) for it in sequence.pieces) == [(1, 1), (2, None), (3, 2), (3, 2)]
+    assert sorted(
+        (it.doc_tokens, it.doc_id) for it in sequence.pieces
+    ) == [(1, 1), (2, None), (3, 2), (3, 2)]
     assert values(pack_documents(docs.limit(0), definition)) == []
     with pytest.raises(ValueError):
         pack_documents(docs, definition, capacity=0)

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from ferryline.llm import quality
-from ferryline.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate, probabilities, train_trigram_model
+from ferryline.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    estimate,
+    probabilities,
+    train_trigram_model,
+)
 from ferryline.llm.quality import classify_quality, perplexities
 from ferryline.llm.trigrams import END, START, Reading, trigram_keys
 from tests.llm import plain_kneser_ney
@@ -26,7 +31,9 @@ def training():
 
 
 @pytest.mark.parametrize("max_words, tokens_per_shard", [(1000, 1 << 20), (40, 150)])
-def test_perplexities_follow_the_definition(spark, training, monkeypatch, max_words, tokens_per_shard):
+def test_perplexities_follow_the_definition(
+    spark, training, monkeypatch, max_words, tokens_per_shard
+):
     monkeypatch.setattr(quality, "LOOKUPS_PER_LANE", 30)
     model = train_trigram_model(documents(spark, training), Reading(), max_words, tokens_per_shard)
     plain = PlainKneserNey([words_of(text) for text in training], max_words)
@@ -36,11 +43,15 @@ def test_perplexities_follow_the_definition(spark, training, monkeypatch, max_wo
 
     draw = random.Random(2)
     texts = [*training[-20:], *(prose(draw, 40) for _ in range(10))]
-    found = mapping(perplexities(documents(spark, texts), model), "doc_id", "n_tokens", "perplexity")
+    found = mapping(
+        perplexities(documents(spark, texts), model), "doc_id", "n_tokens", "perplexity"
+    )
     rare_words = len(plain.word_counts) - len(plain.frequent)
     for text, (n_tokens, perplexity) in zip(texts, found.values(), strict=True):
         costs = [
-            -math.log(plain.probability(it) / (rare_words + 1 if it[2] is plain_kneser_ney.RARE else 1))
+            -math.log(
+                plain.probability(it) / (rare_words + 1 if it[2] is plain_kneser_ney.RARE else 1)
+            )
             for it in plain.trigrams(words_of(text))
         ]
         assert n_tokens == len(costs)

@@ -43,8 +43,12 @@ def test_query_matches_its_sql(spark, sample_tables, query, statement):
 
 
 def test_held_out_documents_get_their_language(spark, sample_tables, docs):
-    found = mapping(queries.language_id(spark, str(sample_tables)), "doc_id", "held_out", "lang_pred")
-    assert {it: held_out for it, (held_out, _) in found.items()} == {it: fold(it, 4) == 2 for it in docs}
+    found = mapping(
+        queries.language_id(spark, str(sample_tables)), "doc_id", "held_out", "lang_pred"
+    )
+    assert {
+        it: held_out for it, (held_out, _) in found.items()
+    } == {it: fold(it, 4) == 2 for it in docs}
     judged = [it for it, doc in docs.items() if fold(it, 4) == 2 and doc["lang"] and doc["text"]]
     assert np.mean([found[it][1] == docs[it]["lang"] for it in judged]) > 0.99
 
@@ -52,7 +56,9 @@ def test_held_out_documents_get_their_language(spark, sample_tables, docs):
 def test_quality_filter_agrees_with_the_labels(spark, sample_tables):
     labels = queries.read(spark, str(sample_tables), "labels")
     judged = queries.quality_filter(spark, str(sample_tables)).where("n_tokens > 1")
-    shares = judged.join(labels, "doc_id").selectExpr("quality", "int(keep) AS kept").groupBy("quality")
+    shares = judged.join(labels, "doc_id").selectExpr(
+        "quality", "int(keep) AS kept"
+    ).groupBy("quality")
     kept = dict(values(shares.avg("kept")))
     assert kept[0] < 0.25 and kept[1] > 0.98
 
@@ -84,9 +90,13 @@ def test_embedding_groups_are_those_of_all_pairs(spark, sample_tables):
 
 def test_packed_pieces_have_their_documents_ids_and_little_padding(spark, sample_tables, docs):
     tokenizer = Tokenizer.from_buffer(read_tokenizer_file(queries.PACKING_TOKENIZER))
-    encodings = tokenizer.encode_batch([it["text"] or "" for it in docs.values()], add_special_tokens=False)
+    encodings = tokenizer.encode_batch(
+        [it["text"] or "" for it in docs.values()], add_special_tokens=False
+    )
     ids = {it: np.array([*encoding.ids, 0], "<u4") for it, encoding in zip(docs, encodings)}
-    pieces, reached = sorted(queries.sequence_packing(spark, str(sample_tables)).collect()), Counter()
+    pieces, reached = sorted(
+        queries.sequence_packing(spark, str(sample_tables)).collect()
+    ), Counter()
     for piece in pieces:
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (reached[piece.doc_id], len(own))

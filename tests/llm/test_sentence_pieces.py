@@ -26,7 +26,9 @@ def model():
 def segmentations(spark, texts, model, n_best):
     """For each text, its best segmentations as pairs of score and ids."""
     encoded = encode_pieces(documents(spark, texts), model, n_best)
-    others = F.transform("alternatives", lambda it: F.struct(it.score, apply_edits(F.col("ids"), it.edits)))
+    others = F.transform(
+        "alternatives", lambda it: F.struct(it.score, apply_edits(F.col("ids"), it.edits))
+    )
     rows = encoded.orderBy("doc_id").select("score", "ids", others).collect()
     return [[(score, ids), *map(tuple, rest)] for score, ids, rest in rows]
 
@@ -38,7 +40,9 @@ def all_scores(text, vocabulary):
     for length in range(1, len(text) + 1):
         piece = text[:length].encode()
         if piece in vocabulary.ids or length == 1:
-            ids = [vocabulary.ids[piece]] if piece in vocabulary.ids else vocabulary.byte_ids[list(piece)]
+            ids = [
+                vocabulary.ids[piece]
+            ] if piece in vocabulary.ids else vocabulary.byte_ids[list(piece)]
             own = vocabulary.scores[ids].sum()
             scores += [own + rest for rest in all_scores(text[length:], vocabulary)]
     return scores

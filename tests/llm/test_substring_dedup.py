@@ -30,7 +30,9 @@ def patchwork(draw):
             lender = draw.choice(texts).split()
             borrowed = " ".join(lender[draw.randrange(len(lender)) :][: draw.randint(15, 60)])
             loop = " ".join([prose(draw, draw.randint(1, 3))] * draw.randint(5, 30))
-            parts.append(draw.choice([borrowed, borrowed, stock, loop, prose(draw, 30, "a"), prose(draw, 9)]))
+            parts.append(
+                draw.choice([borrowed, borrowed, stock, loop, prose(draw, 30, "a"), prose(draw, 9)])
+            )
         texts.append(draw.choice([" ", "\n", " \t "]).join(parts))
     return draw.sample(texts, len(texts)) + texts[:10] + ODD_TEXTS
 
@@ -50,7 +52,9 @@ def test_removed_words_are_those_of_all_repeated_windows(spark, length, anchor):
 def test_white_space_outside_of_repeats_stays_and_case_counts(spark):
     texts = ["a b c d", " x\n\na\tb  c\ny \n", "z  b c d ", "A b c", "a b c d"]
     found = remove_repeats(documents(spark, texts), min_words=3, anchor_words=2)
-    assert values(found, "doc_id", "text") == list(enumerate(["a b c d", " x\n\ny \n", "z  ", "A b c", ""]))
+    assert values(found, "doc_id", "text") == list(
+        enumerate(["a b c d", " x\n\ny \n", "z  ", "A b c", ""])
+    )
 
 
 def test_repeat_at_the_end_of_a_very_long_text(spark):

@@ -16,7 +16,9 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 def by_all_products(vectors, query_ids, k):
-    quantised = {vec_id: [math.floor(1024 * it) for it in vector] for vec_id, vector in vectors.items()}
+    quantised = {
+        vec_id: [math.floor(1024 * it) for it in vector] for vec_id, vector in vectors.items()
+    }
     for query_id in sorted(query_ids):
         hits = sorted(
             (-sum(a * b for a, b in zip(quantised[query_id], vector)), vec_id)
@@ -57,10 +59,14 @@ def test_search_is_exact_over_many_cells_and_ties(spark, monkeypatch, grain):
 
 
 def test_odd_rows_and_settings(spark):
-    usable = {1: [0.5, -0.25], 2: [0.0, 0.0], 3: [], 4: [1.0] * 300, 5: [2e6, -1e-9], 6: [0.5, -0.25]}
+    usable = {
+        1: [0.5, -0.25], 2: [0.0, 0.0], 3: [], 4: [1.0] * 300, 5: [2e6, -1e-9], 6: [0.5, -0.25]
+    }
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 10), (None, [9.0]), (1, [7.0]), (1, usable[1])]
-    quantised = quantise_vectors(with_clashes(table(spark, VECTORS, rows), "components", "rank", "block"))
+    quantised = quantise_vectors(
+        with_clashes(table(spark, VECTORS, rows), "components", "rank", "block")
+    )
     index = build_index(quantised)
     assert values(search_top_k(index, quantised)) == list(by_all_products(usable, usable, 10))
     assert search_top_k(index, quantised.limit(0)).isEmpty()
