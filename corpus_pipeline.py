@@ -90,4 +90,6 @@ def _enclosed(docs: DataFrame) -> DataFrame:
 def _restored(rows: DataFrame, docs: DataFrame, **changed) -> DataFrame:
     """Undo ``_enclosed``, with new values for some of the columns."""
     changed["text"] = F.col("text")
-    return rows.select([changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+    return rows.select(
+        [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
+    )
