@@ -71,7 +71,9 @@ def measure(frame: DataFrame, **totals: str) -> Measured:
     width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in frame.schema)
     totals |= {"row_count": "count(*)", "size_bytes": f"coalesce(sum({width}), 0)"}
     observed = Observation()
-    stored = checkpoint(frame.observe(observed, *(F.expr(f"{it} AS `{name}`") for name, it in totals.items())))
+    stored = checkpoint(
+        frame.observe(observed, *(F.expr(f"{it} AS `{name}`") for name, it in totals.items()))
+    )
     found = observed.get
     return Measured(stored, found.pop("row_count"), found.pop("size_bytes"), found)
 

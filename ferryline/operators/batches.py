@@ -27,7 +27,7 @@ def assign_batches(rows: DataFrame, step: Sequence[str], size: int | None) -> Da
 
 
 def progress_rows(totals: DataFrame, size: int | None, *carried: str) -> DataFrame:
-    """The log of finished steps, from each one's table_name, step_number, row_count and ``carried``.
+    """The log of finished steps, from their table_name, step_number, row_count and ``carried``.
 
     A step has one row per batch and a summary. Roots and children end with an empty batch, which
     shows that nothing was left. All but the last batch are full, so no blob needs to be numbered.

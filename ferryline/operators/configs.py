@@ -47,7 +47,7 @@ def has_target_name() -> Column:
 def with_presence(
     config: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame
 ) -> DataFrame:
-    """Add ``has_source``, ``has_metadata`` and ``has_units``: whether what a config names has rows."""
+    """Add ``has_source``, ``has_metadata`` and ``has_units``: whether each of them has rows."""
     for column, values, flag in [
         ("source_table", blobs.select("source_table"), "has_source"),
         ("metadata_table", metadata.select("metadata_table"), "has_metadata"),
@@ -136,7 +136,7 @@ def tenant_configs(config: DataFrame, template: str, tenants: Sequence[str]) ->
 
 
 def source_configs(config: DataFrame, source_table: str, feed: Sequence[str]) -> DataFrame:
-    """For each enabled tenant, a config for one more table of the databases that it reads already."""
+    """For each enabled tenant, a config for one more table of the databases that it reads."""
     models = best_rows(choose_tables(config), ["target_database"], F.col("table_name"))
     names = zip(["source_table", *FEED], map(F.lit, [source_table, *feed]))
     return _standard_configs(models.withColumns(dict(names)))
@@ -171,7 +171,9 @@ def merge_configs(
 def tenant_flags(config: DataFrame, tenants: DataFrame) -> DataFrame:
     """The flag of each tenant that has one, on its configs or stored apart. Off outweighs on."""
     flagged = tenants.union(config.select(tenants.columns)).dropna()
-    return flagged.groupBy("target_database").agg(F.bool_and("tenant_extract").alias("tenant_extract"))
+    return flagged.groupBy("target_database").agg(
+        F.bool_and("tenant_extract").alias("tenant_extract")
+    )
 
 
 def register(config: DataFrame, tenants: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -183,7 +185,14 @@ def register(config: DataFrame, tenants: DataFrame, only: DataFrame | None = Non
     flags = tenant_flags(config, tenants).toDF("target_database", "flag")
     defaults = {"tenant_extract": F.expr("flag IS NOT FALSE"), "is_initial_load_done": F.lit(False)}
     return (
-        config.join(chosen.distinct().join(flags, "target_database", "left"), "target_database", "left")
-        .withColumns({name: F.coalesce(name, F.when(F.col("is_chosen"), it)) for name, it in defaults.items()})
+        config.join(
+            chosen.distinct().join(flags, "target_database", "left"), "target_database", "left"
+        )
+        .withColumns(
+            {
+                name: F.coalesce(name, F.when(F.col("is_chosen"), it))
+                for name, it in defaults.items()
+            }
+        )
         .select(config.columns)
     )

@@ -1,8 +1,9 @@
 """Picking or dropping whole rows of a blob table without shuffling them, however many they are.
 
-Jobs decide on keys, and carry each row's *address* along: its file and its place in that. The chosen
-addresses are then cut, in order, into *portions* that each fit a broadcast. A portion is joined to
-just its own files and is written by a job of its own. So only keys ever move between executors.
+Jobs decide on keys, and carry each row's *address* along: its file and its place in that. The
+chosen addresses are then cut, in order, into *portions* that each fit a broadcast. A portion is
+joined to just its own files and is written by a job of its own. So only keys ever move between
+executors.
 """
 
 import math
@@ -77,7 +78,9 @@ def fetch(table: DataFrame, chosen: Measured) -> Portions:
 def without(table: DataFrame, dropped: Measured) -> Portions:
     """An addressed table's rows but for those at the ``dropped`` addresses."""
     portions = _portions(dropped)
-    starts = side_by_side(table.sparkSession, lambda it: it.agg(F.min(ADDRESS)).first()[0], portions[1:])
+    starts = side_by_side(
+        table.sparkSession, lambda it: it.agg(F.min(ADDRESS)).first()[0], portions[1:]
+    )
     return [
         table.where(_between(start, end)).join(portion, ADDRESS, "left_anti")
         for portion, start, end in zip(portions, [None, *starts], [*starts, None])

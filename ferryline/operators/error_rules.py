@@ -52,7 +52,9 @@ class RuleBook:
     def pattern_matches(self, errors: DataFrame) -> DataFrame:
         """Each error once per ``rule_id`` whose pattern it meets, whatever else the rule asks."""
         unasked = {name: F.when(F.lit(False), F.col(name)) for name in CONDITIONS[:-1]}
-        return RuleBook(self._table.dropna(subset="message_pattern").withColumns(unasked)).matches(errors)
+        return RuleBook(
+            self._table.dropna(subset="message_pattern").withColumns(unasked)
+        ).matches(errors)
 
     def coverage(self, errors: DataFrame) -> DataFrame:
         """Per rule, how many errors it matches, how many it decides, and when it last decided."""
@@ -82,18 +84,26 @@ class RuleBook:
         )
 
     def _with_rules(self, errors: DataFrame, only_first: bool) -> DataFrame:
-        """Add ``_rule``: the verdicts of the matching rules in order of precedence, or the first."""
+        """Add ``_rule``: the matching rules' verdicts in order of precedence, or the first."""
         if len(self._first) > MAX_COMPILED_RULES:
             joined, matching = _join_rules(errors, self._table)
-            return joined.select(*errors.columns, (F.get(matching, 0) if only_first else matching).alias("_rule"))
-        found = F.coalesce(*self._verdicts) if only_first else F.array_compact(F.array(self._verdicts))
+            return joined.select(
+                *errors.columns, (F.get(matching, 0) if only_first else matching).alias("_rule")
+            )
+        found = (
+            F.coalesce(*self._verdicts) if only_first else F.array_compact(F.array(self._verdicts))
+        )
         return errors.withColumn("_rule", found)
 
     @cached_property
     def _verdicts(self) -> list[Column]:
         """Each rule's verdict on an error, which is null unless the rule matches."""
-        rules = sorted(self._first, key=lambda it: ([it[name] is None for name in CONDITIONS], it.rule_id))
-        verdicts = (F.struct(*map(F.lit, (it.rule_id, it.is_fatal, it.error_scope))) for it in rules)
+        rules = sorted(
+            self._first, key=lambda it: ([it[name] is None for name in CONDITIONS], it.rule_id)
+        )
+        verdicts = (
+            F.struct(*map(F.lit, (it.rule_id, it.is_fatal, it.error_scope))) for it in rules
+        )
         tested = (F.when(_matches(rule), it.cast(_VERDICT)) for rule, it in zip(rules, verdicts))
         return [*tested, F.lit(None).cast(_VERDICT)]
 
@@ -115,18 +125,25 @@ def _join_rules(errors: DataFrame, rules: DataFrame) -> tuple[DataFrame, Column]
     In each, an error meets at most one row: the rules that differ only in their patterns.
     """
     rule = "(message_pattern IS NULL, (rule_id, is_fatal, error_scope) AS verdict, message_pattern)"
-    grouped = measure(rules.groupBy(*CONDITIONS[:-1]).agg(F.expr(f"sort_array(collect_list({rule}))")))
+    grouped = measure(
+        rules.groupBy(*CONDITIONS[:-1]).agg(F.expr(f"sort_array(collect_list({rule}))"))
+    )
     lists = []
     for number, named in enumerate(product((True, False), repeat=len(_SUBJECTS))):
         *keys, found = (f"_{column}_{number}" for column in CONDITIONS)
-        same = (f"{key} <=> {it if asked else 'NULL'}" for key, it, asked in zip(keys, _SUBJECTS, named))
+        same = (
+            f"{key} <=> {it if asked else 'NULL'}" for key, it, asked in zip(keys, _SUBJECTS, named)
+        )
         these, condition = grouped.side.toDF(*keys, found), F.expr(" AND ".join(same))
         if any(named):
             errors = errors.join(these, condition, "left")
         else:
             errors = errors.withColumn(found, these.where(condition).select(found).scalar())
         lists.append(F.coalesce(found, F.array()))
-    met = F.filter(F.concat(*lists), lambda it: it.message_pattern.isNull() | like("error_message", it.message_pattern))
+    met = F.filter(
+        F.concat(*lists),
+        lambda it: it.message_pattern.isNull() | like("error_message", it.message_pattern),
+    )
     return errors, met["verdict"]
 
 
@@ -143,7 +160,9 @@ def merge_rules(rules: DataFrame, incoming: DataFrame) -> DataFrame:
         "coalesce(applies_to_table, '')",
     ]
     stored = rules.withColumn("position", F.lit(None).cast("int"))
-    merged = checkpoint(upsert(stored, incoming, same_conditions, ["is_fatal", "error_scope", "notes"]))
+    merged = checkpoint(
+        upsert(stored, incoming, same_conditions, ["is_fatal", "error_scope", "notes"])
+    )
     (last_id,) = rules.selectExpr("zeroifnull(max(rule_id))").first()
     numbered = number_rows(merged, ["action"], ["position", "rule_id"], "place")
     ids = F.coalesce("rule_id", F.col("place") + last_id)

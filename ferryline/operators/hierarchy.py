@@ -94,7 +94,9 @@ def share_paths(held: DataFrame) -> DataFrame:
     folder = F.expr(f"if(has_folder, {PARENT}, '')")
     placed = checkpoint(lookup(held, folders, in_folder).withColumn("folder", folder))
     spot = ["label", "folder", "table_name"]
-    labels = placed.withColumn("label", F.expr("explode(array_distinct(array(lower(name), lower(stream_id))))"))
+    labels = placed.withColumn(
+        "label", F.expr("explode(array_distinct(array(lower(name), lower(stream_id))))")
+    )
     contested = labels.dropna(subset="label").groupBy(spot).count().where("count > 1")
     usable = (
         f"name NOT IN ('', '.', '..') AND octet_length(name) <= {MAX_NAME_BYTES}"
@@ -102,7 +104,9 @@ def share_paths(held: DataFrame) -> DataFrame:
     )
     named = lookup(placed.withColumn("label", F.lower("name")), contested, spot)
     named = named.withColumn("renamed", F.expr(f"({usable}) IS NOT TRUE"))
-    named = checkpoint(named.selectExpr(*held.columns, "renamed", "if(renamed, stream_id, name) AS taken"))
+    named = checkpoint(
+        named.selectExpr(*held.columns, "renamed", "if(renamed, stream_id, name) AS taken")
+    )
 
     nodes = best_rows(named.where("is_directory"), [PATH, *tree], F.col("stream_id"))
     above = with_chain(parent_paths(named, tree), nodes, tree, ["taken"]).selectExpr(

@@ -1,9 +1,9 @@
 """Tracing held blobs back to the runs whose windows covered their change times.
 
 A Full run's window covers nearly every blob of its table, so blobs are never paired with windows.
-The windows' bounds cut a table's time into numbered *slots*. A window's range of slots is made up of
-a few aligned *stretches* of 1, 2, 4 or more slots, and a slot lies in one stretch of each size. So
-windows are totalled by stretch, and each slot adds up the few stretches that it lies in.
+The windows' bounds cut a table's time into numbered *slots*. A window's range of slots is made up
+of a few aligned *stretches* of 1, 2, 4 or more slots, and a slot lies in one stretch of each size.
+So windows are totalled by stretch, and each slot adds up the few stretches that it lies in.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ _STRETCH = ["table_name", "level", "stretch"]
 
 
 def trace_versions(target: DataFrame, steps: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per held blob: how many finished windows cover its version, and the first run to finish one."""
+    """Per held blob: how many finished windows cover its version, and which finished first."""
     bounds = steps.where(
         f"step_number = {CHILDREN_STEP} AND status = 'Completed' AND window_start < window_end"
     ).selectExpr(
@@ -27,7 +27,7 @@ def trace_versions(target: DataFrame, steps: DataFrame, runs: DataFrame) -> Data
         "(batch_completed_at, run_id, batch_number) AS finish",
         "explode(array(window_start, window_end)) AS modified_on",
     )
-    # A version sorts before a bound of its own time, which leaves a window's start out and its end in.
+    # A version sorts before a bound of its own time, so a window's start is out and its end in.
     timeline = union_all([target.select(VERSION_KEY), bounds])
     order, is_bound = ["modified_on", "finish", "stream_id"], F.expr("int(finish IS NOT NULL)")
     slotted = checkpoint(accumulate(timeline, ["table_name"], order, slot=sum_before(is_bound)))
@@ -54,15 +54,20 @@ def trace_versions(target: DataFrame, steps: DataFrame, runs: DataFrame) -> Data
 
 
 def _by_stretch(bounds: DataFrame) -> DataFrame:
-    """Per stretch of ``2 ** level`` slots, the ``windows`` that it is a part of and their first finish."""
+    """Per stretch of ``2 ** level`` slots, the ``windows`` that have it and their first finish."""
     return (
         bounds.groupBy("table_name", "finish")
         .agg(F.min("slot").alias("after"), F.max("slot").alias("through"))
         .selectExpr("*", "explode(sequence(0, int(log2(through - after)) + 1)) AS level")
-        .selectExpr("*", "shiftright(after, level) + 1 AS low", "shiftright(through + 1, level) - 1 AS high")
+        .selectExpr(
+            "*", "shiftright(after, level) + 1 AS low", "shiftright(through + 1, level) - 1 AS high"
+        )
         .where("low <= high")
         # Between these two, the stretches pair up into those of the next size.
-        .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 0, high, NULL))) AS stretch")
+        .selectExpr(
+            "*",
+            "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 0, high, NULL))) AS stretch",
+        )
         .where("stretch IS NOT NULL")
         .groupBy(_STRETCH)
         .agg(F.count("*").alias("windows"), F.min("finish").alias("finish"))

@@ -58,7 +58,9 @@ def with_own_tables(
             feeds.append(read_metadata(rows, *feed[1:]).withColumn("metadata_table", label))
         config = config.withColumns(
             {
-                FEED[0]: F.when(fits, F.concat_ws(_FEED_SEPARATOR, *FEED)).otherwise(F.col(FEED[0])),
+                FEED[0]: F.when(
+                    fits, F.concat_ws(_FEED_SEPARATOR, *FEED)
+                ).otherwise(F.col(FEED[0])),
                 FEED[1]: F.when(fits, "record_id").when(reads_it, "").otherwise(F.col(FEED[1])),
                 FEED[2]: F.when(fits, "modified_on").otherwise(F.col(FEED[2])),
             }
@@ -67,7 +69,7 @@ def with_own_tables(
 
 
 def reads_table(name: str) -> Column:
-    """Whether a config, as it is stored or as ``with_own_tables`` gives it, reads a metadata table."""
+    """Whether a config, as stored or as ``with_own_tables`` gives it, reads a metadata table."""
     return F.substring_index("metadata_table", _FEED_SEPARATOR, 1) == name
 
 

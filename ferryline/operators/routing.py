@@ -86,7 +86,9 @@ def measure_tables(tables: DataFrame) -> Measured:
 
 def in_span(tables: Measured, column: str) -> Column:
     """Whether a name lies between the least and the greatest that measured configs have."""
-    return F.col(column).between(*(F.lit(tables.totals[f"{end}_{column}"]) for end in ("min", "max")))
+    return F.col(column).between(
+        *(F.lit(tables.totals[f"{end}_{column}"]) for end in ("min", "max"))
+    )
 
 
 def only_tenant(tables: Measured) -> str | None:

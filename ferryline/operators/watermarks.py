@@ -69,7 +69,9 @@ def reset(
 ) -> DataFrame:
     """Set existing watermarks by hand, adding ``was_reset`` and ``previous_high_water``."""
     chosen = F.expr(HAS_WATERMARK) & given(target_database=tenant, table_name=table)
-    marked = config.withColumns({"was_reset": chosen, "previous_high_water": F.col("last_high_water")})
+    marked = config.withColumns(
+        {"was_reset": chosen, "previous_high_water": F.col("last_high_water")}
+    )
     return set_by_hand(marked, F.col("was_reset"), to)
 
 
@@ -98,7 +100,9 @@ def list_watermarks(
     marks = config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table))
     statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status")
     listed = number_rows(marks, [], ["table_name"], "list_position")
-    return listed.join(statuses.join(marks, "last_run_id", "left_semi"), "last_run_id", "left").select(
+    return listed.join(
+        statuses.join(marks, "last_run_id", "left_semi"), "last_run_id", "left"
+    ).select(
         "table_name",
         F.col("list_position").cast("int"),
         "target_database",

@@ -62,7 +62,9 @@ def next_windows(tables: DataFrame, metadata: DataFrame, started_at: datetime) -
             for run_type in (DELTA, FULL)
         )
     )
-    feed, shown = ["metadata_table", "metadata_modified_on_col"], ["table_name", "run_type", "window_start", "window_end"]
+    feed, shown = ["metadata_table", "metadata_modified_on_col"], [
+        "table_name", "run_type", "window_start", "window_end"
+    ]
     feeds = measure(windows.frame.select(feed).distinct())
     timed = metadata.where(in_any_window(windows)).join(feeds.side, "metadata_table")
     saves = timed.groupBy(*feed, change_time().alias("instant")).count()

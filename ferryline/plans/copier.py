@@ -60,7 +60,7 @@ class Copier:
             self._attempt(group, plan)
 
     def _plan_ahead(self) -> Measured | None:
-        """The plan of all tables, unless they go by source. A failure recurs, and is logged, later."""
+        """The plan of all tables, unless they go by source. A failure is met again later."""
         with suppress(Exception):
             if not self._request.by_source:
                 return self._plan(Delta(self._run.inputs, self._request, self._run.tables))
@@ -74,7 +74,9 @@ class Copier:
         tables, inputs = self._run.tables, self._run.inputs
         blobs = inputs.blobs.where(in_span(tables, "source_table"))
         metadata = inputs.metadata.where(in_span(tables, "metadata_table"))
-        marked = with_setup_faults(tables.frame, inputs.units, blobs, metadata, self._request.checks)
+        marked = with_setup_faults(
+            tables.frame, inputs.units, blobs, metadata, self._request.checks
+        )
         checked = measure(marked, faults="count(error_number)")
         if not checked.totals["faults"]:
             return tables
@@ -94,8 +96,10 @@ class Copier:
                 source = turns.frame.where(F.col("turn") == turn)
                 yield measure_tables(tables.join(source, "source_table", "left_semi"))
 
-    def _fail_in_turn(self, faults: DataFrame, sound: DataFrame, keep_going: bool = False) -> DataFrame:
-        """Log faults, by table name, up to the first fatal one. Returns the sound tables before it."""
+    def _fail_in_turn(
+        self, faults: DataFrame, sound: DataFrame, keep_going: bool = False
+    ) -> DataFrame:
+        """Log faults by table name up to a fatal one, and return the sound tables before it."""
         fatal = "if(is_fatal, table_name, NULL)"
         judged = measure(faults, table=f"min({fatal})", message=f"min_by(error_message, {fatal})")
         stop = None if keep_going else judged.totals["table"]
@@ -103,8 +107,10 @@ class Copier:
         self._journal.fail(judged.frame.where(reached), judged.totals["message"])
         return sound.where(reached)
 
-    def _attempt(self, tables: Measured, plan: Measured | None, steps: Sequence[int] = COPY_STEPS) -> bool:
-        """Publish some steps' rows and parents, then tell the journal. Returns whether it worked."""
+    def _attempt(
+        self, tables: Measured, plan: Measured | None, steps: Sequence[int] = COPY_STEPS
+    ) -> bool:
+        """Publish some steps' rows, and then tell the journal. Returns whether that worked."""
         if self.stopped:
             return False
         if self._has_copied and steps == COPY_STEPS:
@@ -129,7 +135,9 @@ class Copier:
         self._has_copied = True
         return True
 
-    def _screen(self, draft: Draft, tables: Measured, plan: Measured | None, steps: Sequence[int]) -> _Screened:
+    def _screen(
+        self, draft: Draft, tables: Measured, plan: Measured | None, steps: Sequence[int]
+    ) -> _Screened:
         """Check the batches. A fatal refusal fails its table; any other withholds its batch."""
         target = draft.base.read("target_blobs", only_tenant(tables))
         delta = Delta(self._run.inputs._replace(target=target), self._request, tables)
@@ -140,7 +148,9 @@ class Copier:
         plan = replace(plan, frame=rows)
         if not checks:
             return _Screened(delta, plan, None)
-        rows = delta.blobs.drop("file_stream", "source_table", ADDRESS).join(plan.side.drop("withheld"), "stream_id")
+        rows = delta.blobs.drop("file_stream", "source_table", ADDRESS).join(
+            plan.side.drop("withheld"), "stream_id"
+        )
         rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
         batched = checkpoint(assign_batches(rows, TABLE_STEP, self._request.batch_size))
         refused = checkpoint(constraints.refused_batches(batched, target, checks, self._rules))
@@ -148,12 +158,20 @@ class Copier:
         if not fatal.isEmpty():
             self.stopped = True
             sound = tables.frame.join(fatal, "table_name", "left_anti")
-            delta = Delta(delta.inputs, self._request, measure_tables(self._fail_in_turn(fatal, sound)))
-            batched, refused = (it.join(delta.tables.side, "table_name", "left_semi") for it in (batched, refused))
+            delta = Delta(
+                delta.inputs, self._request, measure_tables(self._fail_in_turn(fatal, sound))
+            )
+            batched, refused = (
+                it.join(delta.tables.side, "table_name", "left_semi") for it in (batched, refused)
+            )
         marked = constraints.mark_withheld(batched, refused)
-        return _Screened(delta, measure(marked.select(*plan.frame.columns, *TABLE_BATCH[1:])), refused)
+        return _Screened(
+            delta, measure(marked.select(*plan.frame.columns, *TABLE_BATCH[1:])), refused
+        )
 
-    def _recover(self, tables: Measured, plan: Measured | None, steps: Sequence[int], error: Exception) -> None:
+    def _recover(
+        self, tables: Measured, plan: Measured | None, steps: Sequence[int], error: Exception
+    ) -> None:
         """Log a failure, after tracing it to its table if a rule may excuse it, and to its step.
 
         ``steps`` are those that were being written; none if the failure came while planning.
@@ -161,7 +179,9 @@ class Copier:
         message, count = str(error).strip() or repr(error), tables.frame.count()
         suspects = tables.frame.select(
             "table_name",
-            F.explode(F.lit(list(steps) if len(steps) == 1 else [SETUP_STEP, *steps])).alias("step_number"),
+            F.explode(
+                F.lit(list(steps) if len(steps) == 1 else [SETUP_STEP, *steps])
+            ).alias("step_number"),
             F.lit(error_number(error)).cast("int").alias("error_number"),
             F.lit(message).alias("error_message"),
         )

@@ -76,7 +76,9 @@ def export_directory(warehouse: Warehouse, root: str, tenant: str | None = None)
         raise FileExistsError(f"{root} is not empty")
     held = addressed(where_given(warehouse.snapshot().read("target_blobs", tenant), tenant=tenant))
     paths = share_paths(held.select(*BLOB_KEY, "name", PATH, PARENT, "is_directory", ADDRESS))
-    paths = measure(paths.drop("name", PATH, PARENT).withColumn("top_folder", folder_name("table_name")))
+    paths = measure(
+        paths.drop("name", PATH, PARENT).withColumn("top_folder", folder_name("table_name"))
+    )
     top = files.absolute(warehouse.spark, root)
     portions = fetch(held.select(ADDRESS, "file_stream"), paths)
     return union_all(checkpoint(write_files(rows.drop(ADDRESS), top)) for rows in portions)

@@ -49,7 +49,9 @@ class Inputs(NamedTuple):
 
         Naming a tenant leaves the other tenants' folders out of the target.
         """
-        tables = side_by_side(snapshot.spark, lambda name: snapshot.read(name, tenant), INPUT_TABLES)
+        tables = side_by_side(
+            snapshot.spark, lambda name: snapshot.read(name, tenant), INPUT_TABLES
+        )
         config, units, metadata, blobs, target = tables
         config, metadata = with_own_tables(config, metadata, snapshot.own_metadata())
         if snapshot.paths("barred_blobs"):
@@ -106,7 +108,9 @@ class Delta:
             candidates = skip_steps(candidates, finished)
         target = self.inputs.target.where(in_span(self.tables, "table_name"))
         tables = self.tables.side
-        needed = still_needed(lowest_step(candidates), target, tables if self.request.refresh else None)
+        needed = still_needed(
+            lowest_step(candidates), target, tables if self.request.refresh else None
+        )
         return with_owners(needed, tables)
 
     def per_step(self, rows: DataFrame, *totals: str) -> DataFrame:

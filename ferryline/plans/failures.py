@@ -36,7 +36,11 @@ _SIGNS = {
 
 
 def with_setup_faults(
-    tables: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame, checks: Collection[str]
+    tables: DataFrame,
+    units: DataFrame,
+    blobs: DataFrame,
+    metadata: DataFrame,
+    checks: Collection[str],
 ) -> DataFrame:
     """Add each config's first fault as ``step_number``, ``error_number`` and ``error_message``.
 
@@ -44,19 +48,35 @@ def with_setup_faults(
     the ones that it has.
     """
     faults = [
-        (NAME, has_target_name(), _error(SETUP_STEP, RAISED, "No three-part target for '%s'.", "table_name")),
+        (
+            NAME,
+            has_target_name(),
+            _error(SETUP_STEP, RAISED, "No three-part target for '%s'.", "table_name"),
+        ),
         (
             UNITS,
             F.col("has_units"),
-            _error(SETUP_STEP, RAISED, "Unit list missing in %s for '%s'.", "target_database", "table_name"),
+            _error(
+                SETUP_STEP,
+                RAISED,
+                "Unit list missing in %s for '%s'.",
+                "target_database",
+                "table_name",
+            ),
         ),
         *(
-            (TABLES, F.col(f"has_{role}"), _error(ROOTS_STEP, UNKNOWN_OBJECT, "Unknown object '%s'.", f"{role}_table"))
+            (
+                TABLES,
+                F.col(f"has_{role}"),
+                _error(ROOTS_STEP, UNKNOWN_OBJECT, "Unknown object '%s'.", f"{role}_table"),
+            )
             for role in ("source", "metadata")
         ),
         (COLUMNS, names_known_columns(), _error(ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")),
     ]
-    first = F.coalesce(*(F.when(~passes & F.lit(check in checks), error) for check, passes, error in faults))
+    first = F.coalesce(
+        *(F.when(~passes & F.lit(check in checks), error) for check, passes, error in faults)
+    )
     marked = with_presence(tables, units, blobs, metadata)
     return marked.withColumn("fault", first).select(*tables.columns, "fault.*")
 

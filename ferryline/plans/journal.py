@@ -134,15 +134,21 @@ class RunJournal:
         notes, self._notes = self._notes, _Notes()
         if notes.step_ends:
             ends = union_all(notes.step_ends)
-            draft.replace("table_config", advance(draft.base.read("table_config"), self._finishes(ends)))
+            draft.replace(
+                "table_config", advance(draft.base.read("table_config"), self._finishes(ends))
+            )
             self._add(draft, "run_steps", self._log_rows(ends, notes.batch_rows), BATCH_KEY)
         if notes.errors:
-            draft.append("run_errors", self._error_rows(notes.errors, draft.base.read("run_errors")))
+            draft.append(
+                "run_errors", self._error_rows(notes.errors, draft.base.read("run_errors"))
+            )
 
     def _finishes(self, ends: DataFrame) -> DataFrame:
         """The tables with all steps completed, unless this run has set their watermark before."""
         completed = ends.where("ending = 'Completed'").groupBy("table_name").count()
-        unset = F.expr("NOT last_high_water <=> window_end") | ~F.col("last_run_id").eqNullSafe(self._run_id)
+        unset = F.expr(
+            "NOT last_high_water <=> window_end"
+        ) | ~F.col("last_run_id").eqNullSafe(self._run_id)
         return (
             completed.where(F.col("count") == len(COPY_STEPS))
             .join(self._windows().where(unset), "table_name")
@@ -185,5 +191,8 @@ class RunJournal:
         (last_id,) = log.selectExpr("zeroifnull(max(error_id))").first()
         rows = measure(union_all([log.limit(0), *errors]).fillna(0, "batch_number")).packed()
         return rows.sortWithinPartitions("occurred_at", *TABLE_BATCH).withColumns(
-            {"error_id": F.monotonically_increasing_id() + last_id + 1, "run_id": F.lit(self._run_id)}
+            {
+                "error_id": F.monotonically_increasing_id() + last_id + 1,
+                "run_id": F.lit(self._run_id),
+            }
         )

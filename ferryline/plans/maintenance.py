@@ -51,7 +51,9 @@ def catch_up_watermarks(warehouse: Warehouse) -> DataFrame:
     """Advance the watermarks that lag behind the progress log. Returns all configs."""
     with warehouse.update() as draft:
         config, steps = map(draft.base.read, ("table_config", "run_steps"))
-        advanced = checkpoint(watermarks.advance(config, watermarks.unrecorded_finishes(config, steps)))
+        advanced = checkpoint(
+            watermarks.advance(config, watermarks.unrecorded_finishes(config, steps))
+        )
         draft.replace("table_config", advanced)
     return advanced
 
@@ -103,7 +105,9 @@ def purge_database(warehouse: Warehouse, database: str) -> DataFrame:
             _count_loss(name, rows.join(marks, "table_name", "left"), F.isnotnull("affected"))
             for name, rows in tables.items()
         ]
-        return checkpoint(union_all([*losses, _count_loss("tenants", flags, own_flag)]).where("rows_deleted > 0"))
+        return checkpoint(
+            union_all([*losses, _count_loss("tenants", flags, own_flag)]).where("rows_deleted > 0")
+        )
 
 
 def cut_over(
@@ -127,7 +131,9 @@ def cut_over(
     }
     moved = union_all(tables_using(config, database).select(CONFIG_SETTINGS) for database in old)
     logs = union_all(before.read(log).select("table_name") for log in DEPENDENT_LOGS)
-    moved = checkpoint(with_row_counts(moved.distinct().withColumns(renamed), {"log_rows_purged": logs}))
+    moved = checkpoint(
+        with_row_counts(moved.distinct().withColumns(renamed), {"log_rows_purged": logs})
+    )
     for database in old:
         purge_database(warehouse, database)
 

@@ -81,7 +81,8 @@ class ExtractRequest:
     def resuming(self, logged: str) -> "ExtractRequest":
         """This request with the ``logged`` settings wherever it has left the default.
 
-        It is refused if it contradicts them, or lacks a function of the caller's own that they name.
+        It is refused if it contradicts them, or lacks a function of the caller's own that they
+        name.
         """
         given, defaults, restored = self._described(), ExtractRequest()._described(), {}
         for name, value in json.loads(logged).items():
@@ -117,7 +118,10 @@ def _name_of(function: Selector) -> str:
 
 
 _BUILT_IN = {
-    **{_name_of(it): it for it in (eligible_roots, direct_parents, all_ancestors, eligible_children)},
+    **{
+        _name_of(it): it
+        for it in (eligible_roots, direct_parents, all_ancestors, eligible_children)
+    },
     **{_name_of(it.offenders): it for it in (PARENT_PRESENT, NAME_FREE)},
 }
 
@@ -131,7 +135,9 @@ def _built_in(name: str) -> Any:
 def _restore(setting: str, value: Any) -> Any:
     if setting == "steps":
         *selectors, by_table = value
-        return Steps(*map(_built_in, selectors), {table: _built_in(it) for table, it in by_table.items()})
+        return Steps(
+            *map(_built_in, selectors), {table: _built_in(it) for table, it in by_table.items()}
+        )
     if setting == "constraints":
         return list(map(_built_in, value))
     return Lookback(**value) if setting == "lookback" else value

@@ -58,7 +58,9 @@ def prepare_run(snapshot: Snapshot, request: ExtractRequest) -> Run:
         if choose_tables(run.inputs.config).isEmpty():
             raise NothingEnabled("no tenant with its extract flag on has an active table")
     if (tenant := only_tenant(run.tables)) != run.request.tenant:
-        return replace(run, inputs=run.inputs._replace(target=snapshot.read("target_blobs", tenant)))
+        return replace(
+            run, inputs=run.inputs._replace(target=snapshot.read("target_blobs", tenant))
+        )
     return run
 
 
@@ -96,7 +98,9 @@ def _resumed_run(snapshot: Snapshot, request: ExtractRequest, header: dict) -> R
             F.expr("bool_or(status = 'Completed') AS completed"),
             F.expr(f"max(if(batch_number = {FAILURE_BATCH}, 0, batch_number)) AS last_batch"),
             F.expr("max(total_rows_processed) AS rows_before"),
-            F.expr("greatest(count(stored) - zeroifnull(max(total_rows_processed)), 0) AS unlogged"),
+            F.expr(
+                "greatest(count(stored) - zeroifnull(max(total_rows_processed)), 0) AS unlogged"
+            ),
             F.expr("min(window_start) AS window_start"),
             F.expr("max(window_end) AS window_end"),
         )

@@ -139,7 +139,9 @@ def onboard_tenant(
         draft.create("target_blobs")
         submitted = where_given(lines, tenant=tenant)
         _replace_lists(draft, "tenant_units", submitted, first_mentions(submitted))
-        _add_configs(draft, tenant_configs(draft.base.read("table_config"), template, [tenant]), request)
+        _add_configs(
+            draft, tenant_configs(draft.base.read("table_config"), template, [tenant]), request
+        )
     return run_extract(warehouse, replace(request, run_type=FULL))
 
 
@@ -162,7 +164,11 @@ def onboard_table(
         raise ValueError("onboarding a table needs its name and that of its metadata table")
     feed = [request.metadata_table, id_column, time_column]
     with warehouse.update() as draft:
-        _add_configs(draft, source_configs(draft.base.read("table_config"), request.source_table, feed), request)
+        _add_configs(
+            draft,
+            source_configs(draft.base.read("table_config"), request.source_table, feed),
+            request,
+        )
     return run_extract(warehouse, replace(request, run_type=FULL))
 
 
@@ -170,7 +176,11 @@ def _add_configs(draft: Draft, new: DataFrame, request: ExtractRequest) -> None:
     """Store the configs whose names are free, switched on and with empty watermarks."""
     config, flags = map(draft.base.read, ("table_config", "tenants"))
     new = checkpoint(new).withColumns(
-        {"created_at": moment(request.started_at or utc_now()), "tenant_extract": F.lit(True), "is_initial_load_done": F.lit(False)}
+        {
+            "created_at": moment(request.started_at or utc_now()),
+            "tenant_extract": F.lit(True),
+            "is_initial_load_done": F.lit(False),
+        }
     )
     draft.replace("table_config", insert_missing(config, new, ["table_name"]))
     if draft.base.paths("tenants"):

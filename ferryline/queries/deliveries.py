@@ -53,7 +53,7 @@ FROM target_blobs
 
 
 def directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writing all tables out as folders and files: where each blob lies, and what its file holds."""
+    """Writing all tables out as folders and files: each blob's path, size and checksum."""
     warehouse, root = sandbox(spark, data_dir, ["target_blobs"]), new_work_folder(spark, "share")
     return delivery.export_directory(warehouse, root).select(
         *BLOB_KEY, "relative_path", "is_directory", "renamed", "size_bytes", "content_md5"

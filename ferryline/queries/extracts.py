@@ -241,7 +241,9 @@ def extract_config_repair(
     warehouse = sandbox(spark, data_dir, INPUT_TABLES)
 
     def run(number: int, start: datetime) -> DataFrame:
-        run_id = _run_that_may_stop(warehouse, tenant=tenant, started_at=start, keep_going=False, checks=[TABLES])
+        run_id = _run_that_may_stop(
+            warehouse, tenant=tenant, started_at=start, keep_going=False, checks=[TABLES]
+        )
         appended = (
             where_given(warehouse.read("target_blobs"), run_id=run_id)
             .groupBy("table_name")
@@ -249,7 +251,11 @@ def extract_config_repair(
         )
         outcomes = _outcomes(warehouse, run_id, tenant).join(appended, "table_name", "left")
         return outcomes.fillna(0).select(
-            F.lit(number).alias("run_number"), "table_name", "outcome", *appended.columns[1:], "high_water"
+            F.lit(number).alias("run_number"),
+            "table_name",
+            "outcome",
+            *appended.columns[1:],
+            "high_water",
         )
 
     first = run(1, NOW)
@@ -273,7 +279,8 @@ def _repair_outcomes_sql(configs: str, start: datetime) -> str:
 
 
 _MENDED_SQL = f"""(
-    SELECT c.* REPLACE (coalesce(MAP {MENDED_NAMES}[c.source_table], c.source_table) AS source_table,
+    SELECT c.* REPLACE (
+        coalesce(MAP {MENDED_NAMES}[c.source_table], c.source_table) AS source_table,
         coalesce(MAP {MENDED_NAMES}[c.metadata_table], c.metadata_table) AS metadata_table,
         high_water AS last_high_water)
     FROM table_config c JOIN run_1 USING (table_name))"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ferryline.functions.content import content_md5
 from ferryline.operators import versions
 from ferryline.operators.batches import assign_batches
-from ferryline.operators.joins import lookup
 from ferryline.operators.merges import upsert
 from ferryline.plans import consumer
 from ferryline.queries import sql_parts as sql

@@ -129,7 +129,8 @@ SELECT t.*, run_type, requested_by
 FROM (SELECT t.table_name, stream_id, modified_on, count(s.run_id) AS covering_windows,
              first(s.run_id ORDER BY batch_completed_at, s.run_id) AS first_run_id,
              min(batch_completed_at) AS finished_at
-      FROM target_blobs t LEFT JOIN (FROM run_steps WHERE step_number = 3 AND status = 'Completed') s
+      FROM target_blobs t
+      LEFT JOIN (FROM run_steps WHERE step_number = 3 AND status = 'Completed') s
         ON s.table_name = t.table_name AND modified_on > window_start AND modified_on <= window_end
       GROUP BY ALL) t
 LEFT JOIN runs ON run_id = first_run_id

@@ -68,7 +68,7 @@ def read_directory(spark: SparkSession, root: str, source_table: str) -> DataFra
 
 
 def list_folder(system: FileSystem, path: str) -> Iterator[list[FileInfo]]:
-    """A folder's entries in bounded batches. Only a mounted folder is also read a batch at a time."""
+    """A folder's entries in bounded batches. Only a mounted one is also read in batches."""
     if not isinstance(system, LocalFileSystem):
         entries = iter(system.get_file_info(FileSelector(path)))
     else:

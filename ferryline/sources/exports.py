@@ -94,12 +94,18 @@ def write_export(
     lines = lines.withColumns(
         {
             "stripe_name": F.format_string("%s_%s_%02d", "tenant", F.lit(name), "stripe"),
-            "folder": F.concat(F.lit(f"export={name}/attempt={attempt}/tenant_folder="), "tenant_folder"),
-            "state": F.when(F.expr("row_count = due_rows AND altered = 0"), INTACT).otherwise(CORRUPT),
+            "folder": F.concat(
+                F.lit(f"export={name}/attempt={attempt}/tenant_folder="), "tenant_folder"
+            ),
+            "state": F.when(
+                F.expr("row_count = due_rows AND altered = 0"), INTACT
+            ).otherwise(CORRUPT),
         }
     )
     if earlier:
-        replaced = _current_lines(spark, root, name).selectExpr("tenant_folder", "folder AS supersedes")
+        replaced = _current_lines(spark, root, name).selectExpr(
+            "tenant_folder", "folder AS supersedes"
+        )
         lines = lines.join(replaced.distinct(), "tenant_folder", "left")
     else:
         lines = lines.withColumn("supersedes", F.lit(None).cast("string"))
@@ -121,7 +127,9 @@ def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not files.exists(spark, export_folder(root, name)):
         raise DamagedExport(f"no manifest for {name} in {root}")
     lines = measure(_current_lines(spark, root, name))
-    unsealed = _parts_present(spark, root, name).join(lines.side, "tenant_folder", "left_anti").first()
+    unsealed = _parts_present(spark, root, name).join(
+        lines.side, "tenant_folder", "left_anti"
+    ).first()
     if unsealed or not lines.rows:
         place = f"tenant_folder={unsealed.tenant_folder}" if unsealed else root
         raise DamagedExport(f"no manifest for {name} in {place}")
@@ -181,7 +189,10 @@ def _placed(rows: DataFrame, attempt: int) -> DataFrame:
 def _tally(stored: DataFrame) -> DataFrame:
     """Each stripe's rows, bytes and checksum. A sum of row hashes ignores order but not repeats."""
     hashed = stored.select(
-        *PLACE, "row_hash", size_bytes(), F.when(F.isnotnull("stream_id"), row_hash(_COLUMNS)).alias("hash")
+        *PLACE,
+        "row_hash",
+        size_bytes(),
+        F.when(F.isnotnull("stream_id"), row_hash(_COLUMNS)).alias("hash"),
     )
     total = f"pmod(zeroifnull(sum(CAST(hash AS DECIMAL(38, 0)))), {2**64})"
     return hashed.groupBy(PLACE).agg(

@@ -22,8 +22,8 @@ Opener = Callable[[str, str], BinaryIO]
 def write_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row at ``top_folder`` and ``relative_path`` below an absolute root.
 
-    Returns the rows with the ``size_bytes`` and ``content_md5`` of their files as read back, in place
-    of their contents. A task that is run again writes the same files.
+    Returns the rows with the ``size_bytes`` and ``content_md5`` of their files as read back, in
+    place of their contents. A task that is run again writes the same files.
     """
     share_package(rows.sparkSession)
     schema = rows.drop("file_stream").schema.add("size_bytes", LONG).add("content_md5", TEXT)
@@ -35,7 +35,10 @@ def _write_batches(batches: Batches, root: str) -> Batches:
     system.create_dir(top)
     for batch in batches:
         rows = batch.select(["top_folder", "relative_path", "is_directory"]).to_pylist()
-        found = [_write(system, top, content.as_py(), **row) for row, content in zip(rows, batch["file_stream"])]
+        found = [
+            _write(system, top, content.as_py(), **row)
+            for row, content in zip(rows, batch["file_stream"])
+        ]
         yield (
             batch.drop_columns("file_stream")
             .append_column("size_bytes", pa.array([size for size, _ in found], pa.int64()))
@@ -44,7 +47,12 @@ def _write_batches(batches: Batches, root: str) -> Batches:
 
 
 def _write(
-    system: FileSystem, top: str, content: bytes | None, top_folder: str, relative_path: str, is_directory: bool
+    system: FileSystem,
+    top: str,
+    content: bytes | None,
+    top_folder: str,
+    relative_path: str,
+    is_directory: bool,
 ) -> tuple[int | None, str | None]:
     names = [top_folder, *relative_path.split("/")]
     if {"", ".", ".."} & set(names):

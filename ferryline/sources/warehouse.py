@@ -1,8 +1,8 @@
 """A folder of Parquet tables that jobs change together or not at all.
 
-A job writes new folders, and then a numbered JSON file under ``versions/`` that lists the folders of
-each table. So a job that stops leaves the old tables readable. Blobs get a folder per tenant, and
-a folder that loses a row is written anew. Only one job may change a warehouse at a time.
+A job writes new folders, and then a numbered JSON file under ``versions/`` that lists the folders
+of each table. So a job that stops leaves the old tables readable. Blobs get a folder per tenant,
+and a folder that loses a row is written anew. Only one job may change a warehouse at a time.
 """
 
 import json
@@ -64,7 +64,8 @@ class Snapshot:
     def newer_than(self, earlier: "Snapshot") -> "Snapshot":
         """Only the folders that were not listed in an earlier version."""
         added = {
-            name: sorted(set(paths) - set(earlier.paths(name))) for name, paths in self.tables.items()
+            name: sorted(set(paths) - set(earlier.paths(name)))
+            for name, paths in self.tables.items()
         }
         return replace(self, tables=added)
 
@@ -84,7 +85,9 @@ class Snapshot:
                 check_schema(self.spark, name, path)
             self.checked.add(path)
         parts = (path.partition(_OF_TENANT) for path in paths)
-        return scan(self.spark, name, [files.literal(it) + mark + tenant for it, mark, tenant in parts])
+        return scan(
+            self.spark, name, [files.literal(it) + mark + tenant for it, mark, tenant in parts]
+        )
 
 
 class Draft:
@@ -118,7 +121,11 @@ class Draft:
         self._start(name, lambda: self._write(name, [rows]))
 
     def replace_where(
-        self, name: str, condition: Column, rows: DataFrame | Portions = (), tenant: str | None = None
+        self,
+        name: str,
+        condition: Column,
+        rows: DataFrame | Portions = (),
+        tenant: str | None = None,
     ) -> None:
         """Drop the rows that meet a condition, and add ``rows``.
 
@@ -233,7 +240,9 @@ class Warehouse:
         Adopted tables are read where they lie. They are neither copied nor ever changed.
         """
         paths = {name: table_path(adopt_from, name) for name in tables} if adopt_from else {}
-        found = {name: files.absolute(spark, it) for name, it in paths.items() if files.exists(spark, it)}
+        found = {
+            name: files.absolute(spark, it) for name, it in paths.items() if files.exists(spark, it)
+        }
         side_by_side(spark, lambda name: check_schema(spark, name, found[name]), found)
         listing = {name: [path] for name, path in found.items()}
         files.publish_text(spark, _version_file(root, 0), json.dumps(listing, indent=1))
@@ -273,9 +282,9 @@ class Warehouse:
     def update(self, recheck: Sequence[str] = ()) -> Iterator[Draft]:
         """Prepare changes, and publish all of them if the block ends without an exception.
 
-        If one of the tables is seen to have changed meanwhile, this raises ``ConcurrentUpdate``. That
-        catches a second writer that was started by mistake, but not one that publishes in the same
-        instant.
+        If one of the tables is seen to have changed meanwhile, this raises ``ConcurrentUpdate``.
+        That catches a second writer that was started by mistake, but not one that publishes in the
+        same instant.
         """
         with ThreadPoolExecutor() as pool:
             draft = Draft(self.snapshot(recheck), pool)

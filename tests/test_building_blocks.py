@@ -88,11 +88,15 @@ def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed, as_if_huge):
 def test_key_joins_match_null_with_null(skewed, either_size):
     wanted = skewed.where("id % 3 = 0")
     assert values(joins.having_keys(skewed, measure(wanted.select("key", "id")))) == values(wanted)
-    assert values(joins.not_in(skewed, wanted, ["key", "id"])) == values(skewed.where("id % 3 <> 0"))
+    assert values(
+        joins.not_in(skewed, wanted, ["key", "id"])
+    ) == values(skewed.where("id % 3 <> 0"))
 
 
 @pytest.mark.parametrize("limit, portions", [("10MB", 1), ("200", 3), ("-1", 4)])
-def test_rows_are_picked_and_dropped_by_address_in_portions(spark, skewed, monkeypatch, limit, portions):
+def test_rows_are_picked_and_dropped_by_address_in_portions(
+    spark, skewed, monkeypatch, limit, portions
+):
     monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 900)
     table = contents.addressed(skewed.union(skewed).repartition(2))
     first_copies = table.where("id % 3 = 0").groupBy("id").agg(F.min("address").alias("address"))

@@ -94,7 +94,9 @@ def test_each_kind_of_damage_is_pinned_to_its_stripe(spark, exported, consumer,
 
     shutil.copytree(root, copy, ignore=left_out)
     north = [manifest["north", number] for number in (1, 2, 3)]
-    rewrite_rows(stripe_folder(copy, north[0]), lambda rows: [rows[0] | {"is_hidden": True}, *rows[1:]])
+    rewrite_rows(
+        stripe_folder(copy, north[0]), lambda rows: [rows[0] | {"is_hidden": True}, *rows[1:]]
+    )
     rewrite_rows(stripe_folder(copy, north[1]), lambda rows: [rows[0], *rows])
     (cut_short,) = stripe_folder(copy, north[2]).glob("*.parquet")
     cut_short.write_bytes(cut_short.read_bytes()[:200])
@@ -126,7 +128,9 @@ def test_tenant_delivered_without_its_manifest_is_not_passed_over(spark, exporte
 def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_path, monkeypatch):
     def export(*rows, stripes):
         blobs = frame(spark, "target_blobs", rows)
-        return exports.write_export(blobs, tmp_path, NAME, stripes).where("tenant = 'north'").first()
+        return exports.write_export(
+            blobs, tmp_path, NAME, stripes
+        ).where("tenant = 'north'").first()
 
     first = export(held("OLD"), held("NEW"), held("SOUTH", table="south.dbo.scans"), stripes=3)
     second = export(held("NEW"), stripes=1)
@@ -137,7 +141,9 @@ def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_
     # Stands for a disk that garbles one name.
     read_stripes = exports.read_stripes
     with monkeypatch.context() as patch, pytest.raises(DamagedExport):
-        patch.setattr(exports, "read_stripes", lambda *args: read_stripes(*args).replace("spoilt", "x"))
+        patch.setattr(
+            exports, "read_stripes", lambda *args: read_stripes(*args).replace("spoilt", "x")
+        )
         export(held("SPOILT"), stripes=1)
     assert values(exported_rows(spark, tmp_path), "stream_id") == ["NEW", "SOUTH"]
 
@@ -239,7 +245,10 @@ def test_directory_export_writes_every_blob_inside_its_folder(spark, tmp_path, e
         held("ORPHAN", "/9/1/"),
         held("UNDER_FILE", "/1/1/1/", name="under.gz"),
         *(held(f"R{number}", name=name) for number, name in enumerate(unusable)),
-        *(held(f"D{n}", "/2" * (n + 1) + "/", name=name, is_directory=True) for n, name in enumerate(deep)),
+        *(
+            held(f"D{n}", "/2" * (n + 1) + "/", name=name, is_directory=True)
+            for n, name in enumerate(deep)
+        ),
     ]
     warehouse, root = make_warehouse(spark, tmp_path, target_blobs=rows), tmp_path / "share"
     found = delivery.export_directory(warehouse, str(root))

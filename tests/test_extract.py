@@ -305,7 +305,9 @@ def test_resume_by_id_alone_stores_what_an_unbroken_run_would(spark, site, tmp_p
     warehouse = site(table_config=[config(last_high_water=None)])
     unbroken = storage.Warehouse.create(spark, str(tmp_path / "unbroken"), str(tmp_path / "given"))
     expected = run_extract(unbroken, request).stored
-    assert values(expected.where("updated_at IS NOT NULL"), "stream_id") == ["HELD_FILE", "HELD_ROOT"]
+    assert values(
+        expected.where("updated_at IS NOT NULL"), "stream_id"
+    ) == ["HELD_FILE", "HELD_ROOT"]
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Copier, "copy_all", die)
@@ -471,15 +473,21 @@ def test_metadata_tables_are_read_under_their_own_column_names(site, tmp_path):
     stored = run_extract(warehouse, replace(REQUEST, keep_going=True)).stored
 
     from_own = stored.where(F.col("table_name") != NORTH[2])
-    assert values(from_own, *BLOB_KEY, "modified_on") == [(NORTH[0], "ROOT", INSIDE), (NORTH[1], "AT_END", INSIDE)]
+    assert values(from_own, *BLOB_KEY, "modified_on") == [
+        (NORTH[0], "ROOT", INSIDE), (NORTH[1], "AT_END", INSIDE)
+    ]
     assert values(warehouse.read("run_errors"), "table_name", "error_number") == [(NORTH[3], 207)]
-    assert values(warehouse.read("table_config"), "table_name", "metadata_id_column")[0][1] == "Upload.Ref"
+    assert values(
+        warehouse.read("table_config"), "table_name", "metadata_id_column"
+    )[0][1] == "Upload.Ref"
     assert list(watermarks(warehouse).values()) == [WINDOW_END] * 3 + [WATERMARK]
 
 
 def test_single_table_report_gives_no_step_to_rows_of_earlier_runs(spark, site, tmp_path):
     site(target_blobs=[held("ROOT", run_id="EARLIER", step=1)])
-    steps = mapping(extract_single_table(spark, str(tmp_path / "given"), TABLE), "stream_id", "step")
+    steps = mapping(
+        extract_single_table(spark, str(tmp_path / "given"), TABLE), "stream_id", "step"
+    )
     assert (steps["ROOT"], steps["AT_END"]) == (None, 1)
 
 
@@ -497,13 +505,17 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monk
     with monkeypatch.context() as patch:
         patch.setattr(storage, "conform", on_a_full_disk)
         first = run_extract(warehouse, REQUEST)
-    assert (first.status, failures(warehouse)) == ("SucceededWithErrors", [(NORTH[0], 2, "FailedNonFatal")])
+    assert (first.status, failures(warehouse)) == (
+        "SucceededWithErrors", [(NORTH[0], 2, "FailedNonFatal")]
+    )
     assert values(warehouse.read("run_errors"), "step_number", "error_number") == [(2, 1105)]
     assert list(watermarks(warehouse).values()) == [WATERMARK, WINDOW_END]
 
     rest = run_extract(warehouse, REQUEST).stored
     assert set(values(rest, "table_name", "step")) == {(NORTH[0], 2), (NORTH[0], 3)}
-    mended, sound = (warehouse.read("target_blobs").where(F.col("table_name") == it) for it in NORTH[:2])
+    mended, sound = (
+        warehouse.read("target_blobs").where(F.col("table_name") == it) for it in NORTH[:2]
+    )
     assert mapping(mended, "stream_id", "step") == mapping(sound, "stream_id", "step")
 
 
@@ -563,7 +575,9 @@ def test_refused_batches_are_skipped_and_come_with_a_resume(spark, site, either_
 
     folders = {"GRANDPARENT": "/10/", "BARRED": "/12/"}
     with warehouse.update() as draft:
-        draft.append("target_blobs", frame(spark, "target_blobs", map(held, folders, folders.values())))
+        draft.append(
+            "target_blobs", frame(spark, "target_blobs", map(held, folders, folders.values()))
+        )
     run_extract(warehouse, ExtractRequest(run_id=first.run_id))
     assert target_steps(warehouse) == STEPS | HELD | dict.fromkeys(folders)
     assert watermarks(warehouse) == {TABLE: WINDOW_END}

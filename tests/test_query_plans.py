@@ -61,9 +61,14 @@ def test_contents_are_read_once_and_not_shuffled_for_a_small_delta(spark, sample
         pytest.param(streams.stream_dedupe, streams.STREAM_DEDUPE_SQL, id="stream"),
     ],
 )
-def test_contents_stay_put_with_more_keys_than_one_broadcast_takes(spark, sample_tables, monkeypatch, query, statement):
+def test_contents_stay_put_with_more_keys_than_one_broadcast_takes(
+    spark, sample_tables, monkeypatch, query, statement
+):
     monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}), executed_nodes(spark) as nodes:
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}),
+        executed_nodes(spark) as nodes,
+    ):
         rows = query(spark, str(sample_tables))
     assert len(nodes_with_contents(nodes, "Scan")) > 1
     assert not nodes_with_contents(nodes, r"\w*(Exchange|Aggregate)")
@@ -78,7 +83,12 @@ def test_export_reads_contents_twice(spark, sample_tables):
 
 
 @pytest.mark.parametrize(
-    "query", [setting_queries.seed_tenant_config, setting_queries.watermark_reset, setting_queries.watermark_report]
+    "query",
+    [
+        setting_queries.seed_tenant_config,
+        setting_queries.watermark_reset,
+        setting_queries.watermark_report,
+    ],
 )
 def test_settings_are_not_rebuilt_from_collected_rows(spark, sample_tables, query):
     with executed_nodes(spark) as nodes:

@@ -139,12 +139,16 @@ def test_new_table_is_loaded_once_for_the_enabled_tenants(spark, tmp_path):
         table_config=[config(), config("west.dbo.scans", tenant_extract=False)],
         tenant_units=unit_lines(north=["U1"], west=["U1"]),
         source_blobs=[blob("SCAN"), blob("LETTER", source_table="mail")],
-        blob_metadata=[change("SCAN"), change("X", metadata_table="meta_mail", template_id="letter")],
+        blob_metadata=[
+            change("SCAN"), change("X", metadata_table="meta_mail", template_id="letter")
+        ],
     )
     request = ExtractRequest(source_table="mail", metadata_table="meta_mail", started_at=RUN_START)
     for _ in range(2):
         setup.onboard_table(warehouse, request, "template_id", "modified_on")
-        assert mapping(warehouse.read("target_blobs"), "stream_id", "table_name") == {"LETTER": "north.dbo.mail"}
+        assert mapping(
+            warehouse.read("target_blobs"), "stream_id", "table_name"
+        ) == {"LETTER": "north.dbo.mail"}
         assert mapping(warehouse.read("table_config"), "table_name", *UNREGISTERED) == {
             "north.dbo.mail": (True, WINDOW_END, True),
             "north.dbo.scans": (True, WATERMARK, True),

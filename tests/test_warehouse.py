@@ -47,12 +47,16 @@ def test_warehouse_is_created_once_and_must_exist_to_be_opened(spark, warehouse,
 
 def test_replacing_a_key_rewrites_only_its_folder(spark, warehouse, folder, either_size):
     given = {path: path.read_bytes() for path in (folder / "given").rglob("part-*")}
-    earlier, added = warehouse.read("target_blobs"), [*map(held, "GH"), held("S", table="south.dbo.x")]
+    earlier, added = warehouse.read("target_blobs"), [
+        *map(held, "GH"), held("S", table="south.dbo.x")
+    ]
     with warehouse.update() as draft:
         draft.append("target_blobs", frame(spark, "target_blobs", added))
     adopted, north, south = warehouse.snapshot().paths("target_blobs")
     with warehouse.update() as draft:
-        draft.replace_keys("target_blobs", keys(spark, "G", "Z"), frame(spark, "target_blobs", [held("I")]))
+        draft.replace_keys(
+            "target_blobs", keys(spark, "G", "Z"), frame(spark, "target_blobs", [held("I")])
+        )
     *kept, rewritten = warehouse.snapshot().paths("target_blobs")
     assert kept == [adopted, south] and rewritten != north
     with warehouse.update() as draft:
