@@ -132,7 +132,8 @@ def _compare_across_tasks(seeds: DataFrame, *key: str) -> DataFrame:
     """
     spread = F.when(F.col("has_earlier"), F.col("doc_id"))
     same = Window.partitionBy(*key, spread).orderBy("doc_id", "start")
-    return seeds.withColumns(
+    # What a task has seen decides where its seeds go, and must not change if it is run again.
+    return materialize(seeds).withColumns(
         {
             "has_earlier": F.col("has_earlier") | F.lag("start").over(same).isNotNull(),
             "has_later": F.col("has_later") | F.lead("start").over(same).isNotNull(),
