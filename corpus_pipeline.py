@@ -4,7 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return documents with the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm.jaccard_join import jaccard_groups
@@ -78,18 +78,22 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that were judged, one per id, less the rejected ones."""
     judged = one_row_per_id(docs, "doc_id", ["text", "lang"])
     kept = judged.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti")
-    return kept.select(docs.columns)
+    return kept.select(*map(_column, docs.columns))
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns in a struct, where an operator's can't replace them."""
-    others = [name for name in docs.columns if name != "text"]
+    others = [_column(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(others).alias("others"))
 
 
-def _restored(rows: DataFrame, docs: DataFrame, **changed) -> DataFrame:
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """Undo ``_enclosed``, with new values for some of the columns."""
     changed["text"] = F.col("text")
     return rows.select(
         [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
     )
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
