@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
         (doc_id, text, languages.get(doc_id), None, len(text or ""))
         for doc_id, text in [*clean.items(), *planted.items(), (7, clean[7]), (None, clean[8])]
     ]
-    docs = with_clashes(table(spark, DOCUMENTS, rows), *CLASHES)
+    docs = with_clashes(table(spark, DOCUMENTS, rows), *CLASHES, "dotted.name")
     *filtered, packed = through_stages(spark, docs, tmp_path)
 
     for kept, left in zip(
