@@ -102,7 +102,7 @@ def unshipped_changes(
     behind = tables.where("last_high_water IS NOT NULL").withColumns(
         {"window_start": moment(since), "window_end": F.col("last_high_water")}
     )
-    due = eligible_blobs(window_changes(metadata, behind, units), blobs)
+    due = eligible_blobs(window_changes(metadata, measure_tables(behind), units), blobs)
     sent = union_all(rows.select(VERSION_KEY) for rows in shipped)
     latest = sent.groupBy(BY_BLOB).agg(F.expr("max(modified_on) AS shipped_on"))
     return (
