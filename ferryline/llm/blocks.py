@@ -1,22 +1,32 @@
 """Integer columns shuffled in compressed blocks, for data too fine to give each entry a row.
 
 A block is sorted by its first column, the key. Its row has the ``target`` that it is shuffled by.
+Dealt out to very many targets at once, entries would end up with a block each. So they are then
+sent to groups of targets first, and are dealt out further from there.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferryline.llm.arrays import Columns, gathered, joined, run_starts, sum_by_key
-from ferryline.llm.tasks import Batches, Output, shuffle_partitions
+from ferryline.llm.tasks import Batches, Output, map_batches, shuffle_partitions
 
 BLOCK_SCHEMA = "target int, block binary"
 # A task collects this many entries before it deals them out, or works on those it was dealt.
 ENTRIES_AT_ONCE = 1 << 20
+# It deals them out to no more targets, or groups of targets, than this.
+FAN_OUT = 256
+
+Producer = Callable[[Batches], Iterable[Columns]]
+Router = Callable[[np.ndarray], np.ndarray]
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
@@ -33,15 +43,26 @@ def unpack(block: bytes) -> Columns:
     return np.cumsum(steps), *values
 
 
-def deal(targets: np.ndarray, *columns: np.ndarray) -> Output:
-    """Rows of ``BLOCK_SCHEMA``: the entries, which are sorted by key, in one block per target."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    targets, columns = targets[order], [column[order] for column in columns]
-    edges = [*np.flatnonzero(run_starts(targets)), len(targets)]
-    blocks = [
-        pack(*(column[start:end] for column in columns)) for start, end in zip(edges, edges[1:])
-    ]
-    return targets[edges[:-1]], blocks
+def send(
+    frame: DataFrame, produce: Producer, target_of: Router, targets: int, summed: bool = True
+) -> DataFrame:
+    """Rows of ``BLOCK_SCHEMA`` with the sorted entries that ``produce`` makes of each partition.
+
+    ``target_of`` gives each key its target, below ``targets``. If the values are ``summed`` by key
+    in the end, that is also done on the way, which thins out what a hot target is sent.
+    """
+    stride = 1
+    while stride * FAN_OUT < targets:
+        stride *= FAN_OUT
+    while True:
+        deal = partial(_deal, produce=produce, target_of=target_of, stride=stride)
+        blocks = map_batches(frame, deal, BLOCK_SCHEMA)
+        if stride == 1:
+            return blocks
+        # A group is shared out among as many tasks as it has targets.
+        lane, tasks = F.spark_partition_id() % stride, shuffle_partitions(frame.sparkSession)
+        frame = blocks.repartition(tasks, "target", lane).sortWithinPartitions("target")
+        produce, stride = partial(_pass_on, summed=summed), stride // FAN_OUT
 
 
 def by_target(blocks: DataFrame) -> DataFrame:
@@ -56,15 +77,37 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def add_up(parts: Iterable[Columns]) -> Columns:
-    """The sums by key, holding little more than the distinct keys at any time."""
+def add_up(parts: Iterable[Columns], most: float = math.inf) -> Iterator[Columns]:
+    """The sums by key. With ``most`` distinct keys they are yielded, and are begun anew."""
     totals: list[Columns] = []
     for part in gathered(parts, ENTRIES_AT_ONCE):
         totals = [sum_by_key(*joined([*totals, part]))]
-    return totals[0]
+        if len(totals[0][0]) >= most:
+            yield totals.pop()
+    yield from totals
 
 
-def totals_by_target(batches: Batches) -> Iterator[tuple[int, Columns]]:
-    """For each target of a partition of ``by_target``, the sums by key over all its blocks."""
+def entries_by_target(batches: Batches) -> Iterator[tuple[int, Iterator[Columns]]]:
+    """Each target of a partition that is sorted by that, with the columns of its blocks."""
     for target, rows in groupby(rows_of(batches), itemgetter(0)):
-        yield target, add_up(unpack(block) for _, block in rows)
+        yield target, (unpack(block) for _, block in rows)
+
+
+def _deal(batches: Batches, produce: Producer, target_of: Router, stride: int) -> Iterator[Output]:
+    for columns in produce(batches):
+        targets = target_of(columns[0]) // stride
+        order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+        targets, columns = targets[order], [column[order] for column in columns]
+        edges = [*np.flatnonzero(run_starts(targets)), len(targets)]
+        slices = map(slice, edges, edges[1:])
+        yield targets[edges[:-1]], [pack(*(column[it] for column in columns)) for it in slices]
+
+
+def _pass_on(batches: Batches, summed: bool) -> Iterator[Columns]:
+    for _, parts in entries_by_target(batches):
+        if summed:
+            yield from add_up(parts, ENTRIES_AT_ONCE)
+            continue
+        for columns in gathered(parts, ENTRIES_AT_ONCE):
+            order = np.argsort(columns[0], kind="stable")
+            yield tuple(column[order] for column in columns)

@@ -14,14 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import run_starts
+from ferryline.llm.arrays import Columns, run_starts
 from ferryline.llm.blocks import (
     BLOCK_SCHEMA,
+    add_up,
     by_target,
-    deal,
+    entries_by_target,
     pack,
     rows_of,
-    totals_by_target,
+    send,
     unpack,
 )
 from ferryline.llm.tasks import Batches, Output, map_batches, materialize
@@ -32,8 +33,8 @@ from ferryline.llm.trigrams import (
     Vocabulary,
     bigram_keys,
     choose_vocabulary,
-    count_trigrams,
     count_words,
+    trigram_counts,
 )
 
 # The discounts for counts of 0, 1, 2 and more, where the data is too thin to estimate them.
@@ -80,9 +81,8 @@ def train_trigram_model(
     vocabulary = choose_vocabulary(word_counts, docs.count(), reading, max_words, tokens_per_shard)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    trigrams = _merge(map_batches(docs, partial(count_trigrams, shared=shared), BLOCK_SCHEMA))
-    continued = partial(_count_bigrams, shared=shared)
-    bigrams = _merge(map_batches(trigrams.select("block"), continued, BLOCK_SCHEMA))
+    trigrams = _merge(trigram_counts(docs, shared))
+    bigrams = _merge(_bigram_counts(trigrams, shared))
     smoothing = Smoothing(
         _unigram_probabilities(bigrams, len(vocabulary.counts)),
         _table_discounts(bigrams),
@@ -161,7 +161,8 @@ def _merge(blocks: DataFrame) -> DataFrame:
     """One block of counts per target, with their sum and how many of them are 1, 2, 3 and 4."""
 
     def merge(batches: Batches) -> Iterator[Output]:
-        for target, (keys, counts) in totals_by_target(batches):
+        for target, parts in entries_by_target(batches):
+            ((keys, counts),) = add_up(parts)
             yield [target], [pack(keys, counts)], [counts.sum()], [_count_of_counts(counts)]
 
     schema = f"{BLOCK_SCHEMA}, tokens long, count_of_counts array<long>"
@@ -174,11 +175,17 @@ def _table_discounts(merged: DataFrame) -> np.ndarray:
     )
 
 
-def _count_bigrams(batches: Batches, shared: Broadcast) -> Iterator[Output]:
-    """A bigram's count is the number of different words that it follows."""
-    for (block,) in rows_of(batches):
-        keys, counts = np.unique(bigram_keys(unpack(block)[0]), return_counts=True)
-        yield deal(shared.value.homes[keys >> ID_BITS], keys, counts)
+def _bigram_counts(trigrams: DataFrame, shared: Broadcast) -> DataFrame:
+    """Blocks, by the home of their first word, of how many different words each bigram follows."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for (block,) in rows_of(batches):
+            yield np.unique(bigram_keys(unpack(block)[0]), return_counts=True)
+
+    def home_of(bigrams: np.ndarray) -> np.ndarray:
+        return shared.value.homes[bigrams >> ID_BITS]
+
+    return send(trigrams.select("block"), count, home_of, shared.value.shards)
 
 
 def _copy(batches: Batches, shared: Broadcast) -> Iterator[Output]:

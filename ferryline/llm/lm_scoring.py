@@ -12,16 +12,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import list_array, offsets_of, row_sums
-from ferryline.llm.blocks import BLOCK_SCHEMA, rows_of
+from ferryline.llm.arrays import Columns, list_array, offsets_of, row_sums
+from ferryline.llm.blocks import entries_by_target, rows_of
 from ferryline.llm.kneser_ney import estimate, train_trigram_model
 from ferryline.llm.ngram_trie import COST_UNIT, NgramTrie, open_trie, quantise, write_trie
 from ferryline.llm.tasks import Batches, Output, identified_texts, map_batches, materialize
@@ -63,11 +61,13 @@ def build_trie_model(
 ) -> TrieModel:
     """Learn from the whole ``text`` of every row, repeated or not, with A to Z in lower case.
 
-    The tries go to ``folder``, which all executors must reach, or else to a new one in the shared
-    folder. Without any row the model finds an end and an unknown word equally likely.
+    The tries go to an empty ``folder``, which all executors must reach, or else to a new one in the
+    shared folder. Without any row the model finds an end and an unknown word equally likely.
     """
     spark = docs.sparkSession
     folder = files.absolute(spark, folder or new_work_folder(spark, "tries"))
+    if files.glob(spark, f"{files.literal(folder)}/*"):
+        raise FileExistsError(f"{folder} is not empty")
     counted = train_trigram_model(docs, READING, max_words, tokens_per_shard)
     build = partial(_build, shared=counted.smoothing, folder=folder)
     shards = counted.shards.select("target", "trigrams", "bigrams")
@@ -89,8 +89,7 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
     # Any task can open any shard, so Spark is free to split the lookups of a hot one.
     asked = lookups(texts, model.vocabulary).hint("rebalance", "target")
     answer = partial(_answer, folder=model.folder, unigram_costs=model.unigram_costs)
-    answers = map_batches(asked.sortWithinPartitions("target", "origin"), answer, BLOCK_SCHEMA)
-    in_context = materialize(document_costs(answers))
+    in_context = materialize(document_costs(asked.sortWithinPartitions("target"), answer))
 
     train_tokens = int(vocabulary.counts[END:].sum())
     distinct = len(vocabulary.words) + vocabulary.rare_words + bool(vocabulary.counts[END])
@@ -157,7 +156,7 @@ def _build(batches: Batches, shared: Broadcast, folder: str) -> Iterator[Output]
         yield [sum(len(order.ngrams) for order in orders)], [len(content)]
 
 
-def _answer(batches: Batches, folder: str, unigram_costs: Broadcast) -> Iterator[Output]:
-    for shard, rows in groupby(rows_of(batches), itemgetter(0)):
+def _answer(batches: Batches, folder: str, unigram_costs: Broadcast) -> Iterator[Columns]:
+    for shard, asked in entries_by_target(batches):
         cost_of = partial(open_trie(folder, shard).costs, unigram_costs=unigram_costs.value)
-        yield from answer_lookups(map(itemgetter(1, 2), rows), cost_of)
+        yield from answer_lookups(asked, cost_of)

@@ -25,6 +25,7 @@ from ferryline.sources import files
 
 # A cost is a negative log10 probability in these units. Eight bits reach down to 1e-8.
 COST_UNIT = 1 / 32
+SHARDS_PER_FOLDER = 10_000
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -138,6 +139,6 @@ def open_trie(folder: str, shard: int) -> NgramTrie:
 
 
 def _locate(folder: str, shard: int) -> tuple[fs.FileSystem, str]:
-    system, path = files.open_with_arrow(f"{folder}/shard-{shard:08d}.trie")
+    system, path = files.open_with_arrow(f"{folder}/{shard // SHARDS_PER_FOLDER}/{shard}.trie")
     is_mounted = isinstance(system, fs.LocalFileSystem)
     return fs.LocalFileSystem(use_mmap=True) if is_mounted else system, path

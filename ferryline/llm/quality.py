@@ -14,7 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.blocks import BLOCK_SCHEMA, rows_of
+from ferryline.llm.arrays import Columns
+from ferryline.llm.blocks import rows_of, unpack
 from ferryline.llm.kneser_ney import (
     Order,
     Smoothing,
@@ -25,9 +26,7 @@ from ferryline.llm.kneser_ney import (
 )
 from ferryline.llm.tasks import (
     Batches,
-    Output,
     identified_texts,
-    map_batches,
     materialize,
     one_row_per_id,
     shuffle_partitions,
@@ -116,27 +115,27 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     counts = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Sorted like this, each lane's counts come once, ahead of a stream of its lookups.
     joined = (
-        asked.withColumn("lane", F.col("origin") % F.col("lanes"))
+        asked.withColumn("lane", F.spark_partition_id() % F.col("lanes"))
         .unionByName(counts, allowMissingColumns=True)
-        .select("target", "lane", "origin", "block", "trigrams", "bigrams")
+        .select("target", "lane", "block", "trigrams", "bigrams")
         .repartition(shuffle_partitions(docs.sparkSession), "target", "lane")
-        .sortWithinPartitions("target", "lane", F.asc_nulls_first("origin"))
+        .sortWithinPartitions("target", "lane", F.isnotnull("block"))
     )
     rare_share = 1 / (model.vocabulary.value.rare_words + 1)
     answer = partial(_answer, shared=model.smoothing, rare_share=rare_share)
-    return document_costs(map_batches(joined, answer, BLOCK_SCHEMA)).select(
+    return document_costs(joined, answer).select(
         "doc_id",
         "n_tokens",
         F.pow(10.0, F.expr("cost / n_tokens") * _COST_UNIT).alias("perplexity"),
     )
 
 
-def _answer(batches: Batches, shared: Broadcast, rare_share: float) -> Iterator[Output]:
+def _answer(batches: Batches, shared: Broadcast, rare_share: float) -> Iterator[Columns]:
     for _, rows in groupby(rows_of(batches), itemgetter(0, 1)):
         *_, trigrams, bigrams = next(rows)
         orders = estimate(trigrams, bigrams, shared.value)
         cost_of = partial(_costs, orders=orders, smoothing=shared.value, rare_share=rare_share)
-        yield from answer_lookups(map(itemgetter(2, 3), rows), cost_of)
+        yield from answer_lookups((unpack(block) for _, _, block, *_ in rows), cost_of)
 
 
 def _costs(

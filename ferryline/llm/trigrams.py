@@ -13,13 +13,20 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, gathered, offsets_of, ranges, run_starts
-from ferryline.llm.blocks import ENTRIES_AT_ONCE, by_target, deal, totals_by_target, unpack
-from ferryline.llm.tasks import Batches, Output, map_batches, materialize
+from ferryline.llm.arrays import Columns, gathered, mix, offsets_of, ranges, run_starts
+from ferryline.llm.blocks import (
+    ENTRIES_AT_ONCE,
+    Producer,
+    add_up,
+    by_target,
+    entries_by_target,
+    send,
+)
+from ferryline.llm.tasks import Batches, Output, map_batches, materialize, shuffle_partitions
 from ferryline.llm.words import Words
 
 START, END, RARE, FIRST_WORD = range(4)
@@ -27,6 +34,8 @@ ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 # Stands in for the hash of a word that is part of a loop.
 LOOPED = 0
+# So many documents with consecutive ids are added up in one place, which keeps their blocks small.
+DOCUMENTS_TOGETHER = 256
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -79,7 +88,7 @@ class Vocabulary:
     @cached_property
     def parts(self) -> np.ndarray:
         """Over how many shards each id is split as a middle word."""
-        return np.maximum(-(-self.counts // self.tokens_per_shard), 1)
+        return np.clip(-(-self.counts // self.tokens_per_shard), 1, len(self.counts))
 
     @cached_property
     def homes(self) -> np.ndarray:
@@ -148,65 +157,62 @@ def choose_vocabulary(
     return Vocabulary(reading, frequent["word"].to_numpy(), counts, rare_words, tokens_per_shard)
 
 
-def count_trigrams(batches: Batches, shared: Broadcast) -> Iterator[Output]:
-    """Blocks of trigram counts, by shard, for one partition of texts."""
-    vocabulary: Vocabulary = shared.value
-    trigrams = (vocabulary.trigrams(batch["text"])[:1] for batch in batches)
-    for (some,) in gathered(trigrams, ENTRIES_AT_ONCE):
-        keys, counts = np.unique(some, return_counts=True)
-        yield deal(vocabulary.shard_of(keys), keys, counts)
+def trigram_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Blocks of the texts' trigrams and their counts, by shard."""
 
+    def count(batches: Batches) -> Iterator[Columns]:
+        trigrams = (shared.value.trigrams(batch["text"])[:1] for batch in batches)
+        for (some,) in gathered(trigrams, ENTRIES_AT_ONCE):
+            yield np.unique(some, return_counts=True)
 
-def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """Blocks of each document's trigrams and their counts, by shard, and the task of ``origin``."""
+    return send(texts, count, lambda keys: shared.value.shard_of(keys), shared.value.shards)
 
-    def ask(batches: Batches) -> Iterator[Output]:
-        vocabulary: Vocabulary = shared.value
 
-        def occurrences(batch: pa.RecordBatch) -> Columns:
-            keys, lengths = vocabulary.trigrams(batch["text"])
-            return keys, np.repeat(batch["doc_id"].to_numpy(), lengths)
+def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Blocks of trigrams, the documents that have them, and how often they do, by shard."""
+
+    def occurrences(batch: pa.RecordBatch) -> Columns:
+        keys, lengths = shared.value.trigrams(batch["text"])
+        return keys, np.repeat(batch["doc_id"].to_numpy(), lengths)
 
+    def ask(batches: Batches) -> Iterator[Columns]:
         for keys, doc_ids in gathered(map(occurrences, batches), ENTRIES_AT_ONCE):
             order = np.argsort(keys, kind="stable")
             keys, doc_ids = keys[order], doc_ids[order]
             first = np.flatnonzero(run_starts(keys, doc_ids))
-            keys, doc_ids, counts = keys[first], doc_ids[first], np.diff(first, append=len(keys))
-            shards, blocks = deal(vocabulary.shard_of(keys), keys, doc_ids, counts)
-            yield shards, np.full(len(shards), TaskContext.get().partitionId()), blocks
+            yield keys[first], doc_ids[first], np.diff(first, append=len(keys))
 
-    return map_batches(texts, ask, "target int, origin int, block binary")
+    shards = shared.value.shards
+    return send(texts, ask, lambda keys: shared.value.shard_of(keys), shards, summed=False)
 
 
 def answer_lookups(
-    asked: Iterable[tuple[int, bytes]], cost_of: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[Output]:
-    """For one shard's lookups, blocks with each document's cost and tokens there, by origin.
+    asked: Iterable[Columns], cost_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[Columns]:
+    """For one shard's lookups: the documents, and each one's cost and tokens there.
 
     ``cost_of`` takes distinct trigrams in order. Its costs are integers, so they add up to the same
     in any order.
     """
-
-    def with_origin(origin: int, block: bytes) -> Columns:
-        keys, doc_ids, counts = unpack(block)
-        return keys, doc_ids, counts, np.full(len(keys), origin, np.int32)
-
-    for keys, doc_ids, counts, origins in gathered(
-        (with_origin(*it) for it in asked), ENTRIES_AT_ONCE
-    ):
+    for keys, doc_ids, counts in gathered(asked, ENTRIES_AT_ONCE):
         distinct, key = np.unique(keys, return_inverse=True)
         doc, docs = pd.factorize(doc_ids, sort=True)
-        costs, tokens, origin = np.zeros((3, len(docs)), np.int64)
+        costs, tokens = np.zeros((2, len(docs)), np.int64)
         np.add.at(costs, doc, cost_of(distinct)[key] * counts)
         np.add.at(tokens, doc, counts)
-        origin[doc] = origins
-        yield deal(origin, docs, costs, tokens)
+        yield docs, costs, tokens
+
 
+def document_costs(asked: DataFrame, answer: Producer) -> DataFrame:
+    """Per ``doc_id``, the ``cost`` and ``n_tokens`` that ``answer`` finds in all partitions."""
+    tasks = shuffle_partitions(asked.sparkSession)
 
-def document_costs(answers: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the ``cost`` and ``n_tokens`` that the shards have answered in all."""
+    def target_of(doc_ids: np.ndarray) -> np.ndarray:
+        return mix((doc_ids // DOCUMENTS_TOGETHER).view(np.uint64)) % tasks
 
     def total(batches: Batches) -> Iterator[Output]:
-        return (columns for _, columns in totals_by_target(batches))
+        for _, parts in entries_by_target(batches):
+            yield from add_up(parts)
 
-    return map_batches(by_target(answers), total, "doc_id long, cost long, n_tokens long")
+    answers = by_target(send(asked, answer, target_of, tasks))
+    return map_batches(answers, total, "doc_id long, cost long, n_tokens long")

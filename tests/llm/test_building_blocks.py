@@ -44,8 +44,22 @@ def test_blocks_give_back_any_longs(entries):
 
 def test_sums_by_key_are_carried_from_portion_to_portion(monkeypatch):
     monkeypatch.setattr(blocks, "ENTRIES_AT_ONCE", 3)
-    keys, sums = blocks.add_up((np.array([0, number]), np.array([1, 10])) for number in range(5))
+    parts = [(np.array([0, number]), np.array([1, 10])) for number in range(5)]
+    ((keys, sums),) = blocks.add_up(parts)
     assert (keys.tolist(), sums.tolist()) == ([0, 1, 2, 3, 4], [15, 10, 10, 10, 10])
+    assert [
+        sums.tolist() for _, sums in blocks.add_up(parts, most=4)
+    ] == [[14, 10, 10, 10], [1, 10]]
+
+
+def test_entries_for_many_targets_arrive_in_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 2)
+    every_key = [(np.arange(70), np.ones(70, np.int64))]
+    sent = blocks.send(spark.range(0, 10, 1, 10), lambda _: every_key, lambda keys: keys % 7, 7)
+    for target, found in values(sent.groupBy("target").agg(F.collect_list("block"))):
+        ((keys, sums),) = blocks.add_up(map(blocks.unpack, found))
+        assert len(found) <= 2
+        assert (keys.tolist(), sums.tolist()) == (list(range(target, 70, 7)), [10] * 10)
 
 
 def test_portions_are_bounded_and_cut_no_row(spark):

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ferryline.llm import blocks
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import estimate, probabilities, train_trigram_model
 from ferryline.llm.lm_scoring import READING, build_trie_model, score_texts
@@ -68,7 +69,8 @@ def test_trie_gives_every_probability_to_within_its_quantisation(spark, training
 
 
 @pytest.mark.parametrize("max_words, tokens_per_shard", [(1000, 1 << 20), (30, 200)])
-def test_scores_follow_their_definitions(spark, training, max_words, tokens_per_shard):
+def test_scores_follow_their_definitions(spark, training, monkeypatch, max_words, tokens_per_shard):
+    monkeypatch.setattr(blocks, "FAN_OUT", 4)
     draw = random.Random(2)
     texts = [*training[-15:], *(prose(draw, 30).upper() for _ in range(8))]
     model = build_trie_model(documents(spark, training), None, max_words, tokens_per_shard)
@@ -95,11 +97,13 @@ def test_scores_follow_their_definitions(spark, training, max_words, tokens_per_
 def test_tries_are_compact_files_that_are_mapped_and_not_read(spark, training, tmp_path):
     folder = tmp_path / "odd [name] 100%"
     model = build_trie_model(documents(spark, training), str(folder))
-    (file,) = folder.iterdir()
+    (file,) = folder.glob("*/*")
     assert model.size_bytes == file.stat().st_size < 3 * model.n_ngrams
     trie = open_trie(model.folder, 0)
     if (mapped := Path("/proc/self/maps")).exists():
         assert trie and str(file) in mapped.read_text()
+    with pytest.raises(FileExistsError):
+        build_trie_model(documents(spark, training), str(folder))
 
 
 def test_held_out_text_scores_better_in_its_own_order(spark):

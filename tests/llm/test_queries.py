@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from ferryline.llm import queries, reference_sql
+from ferryline.llm import queries, query_sql
 from ferryline.llm.tokens import read_tokenizer_file
 from tests.llm.corpus import components, words_of
 from tests.support import mapping, values
@@ -28,9 +28,9 @@ def fold(doc_id, folds):
 @pytest.mark.parametrize(
     "query, statement",
     [
-        pytest.param(queries.jaccard_join, reference_sql.JACCARD_JOIN_SQL, id="jaccard"),
-        pytest.param(queries.substring_dedup, reference_sql.SUBSTRING_DEDUP_SQL, id="substrings"),
-        pytest.param(queries.top_k_search, reference_sql.TOP_K_SEARCH_SQL, id="top_k"),
+        pytest.param(queries.jaccard_join, query_sql.JACCARD_JOIN_SQL, id="jaccard"),
+        pytest.param(queries.substring_dedup, query_sql.SUBSTRING_DEDUP_SQL, id="substrings"),
+        pytest.param(queries.top_k_search, query_sql.TOP_K_SEARCH_SQL, id="top_k"),
     ],
 )
 def test_query_matches_its_sql(spark, sample_tables, query, statement):
