@@ -6,7 +6,7 @@ from dataclasses import replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.frames import Measured, checkpoint, local_frame, measure
@@ -54,8 +54,14 @@ class Copier:
 
     def copy_all(self) -> None:
         """Open the run, and copy its sound tables until all are done or a fatal error stops it."""
-        first_jobs = [self._journal.open, self._sound_tables, self._plan_ahead]
-        _, tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), first_jobs)
+        self._journal.open()
+        try:
+            jobs = [self._sound_tables, self._plan_ahead]
+            tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), jobs)
+        except Exception as error:
+            # Tables that could not be checked are not copied, whatever the rules say.
+            self._stop(_suspects(self._run.tables, [SETUP_STEP], error), error)
+            return
         for group in self._by_source(tables.frame) if self._request.by_source else [tables]:
             self._attempt(group, plan)
 
@@ -110,7 +116,7 @@ class Copier:
     def _attempt(
         self, tables: Measured, plan: Measured | None, steps: Sequence[int] = COPY_STEPS
     ) -> bool:
-        """Publish some steps' rows, and then tell the journal. Returns whether that worked."""
+        """Publish some steps' rows, then tell the journal. Returns whether all were stored."""
         if self.stopped:
             return False
         if self._has_copied and steps == COPY_STEPS:
@@ -133,7 +139,7 @@ class Copier:
             self._journal.add_batches(rows, screened.refused, began)
         self.moved = self.moved.unionByName(accepted.frame.select(_MOVED.names))
         self._has_copied = True
-        return True
+        return not ends.totals["withheld"]
 
     def _screen(
         self, draft: Draft, tables: Measured, plan: Measured | None, steps: Sequence[int]
@@ -148,9 +154,8 @@ class Copier:
         plan = replace(plan, frame=rows)
         if not checks:
             return _Screened(delta, plan, None)
-        rows = delta.blobs.drop("file_stream", "source_table", ADDRESS).join(
-            plan.side.drop("withheld"), "stream_id"
-        )
+        attributes = delta.blobs.drop("file_stream", "source_table", ADDRESS)
+        rows = attributes.join(plan.side.drop("withheld"), "stream_id")
         rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
         batched = checkpoint(assign_batches(rows, TABLE_STEP, self._request.batch_size))
         refused = checkpoint(constraints.refused_batches(batched, target, checks, self._rules))
@@ -158,16 +163,13 @@ class Copier:
         if not fatal.isEmpty():
             self.stopped = True
             sound = tables.frame.join(fatal, "table_name", "left_anti")
-            delta = Delta(
-                delta.inputs, self._request, measure_tables(self._fail_in_turn(fatal, sound))
-            )
-            batched, refused = (
-                it.join(delta.tables.side, "table_name", "left_semi") for it in (batched, refused)
-            )
+            tables = measure_tables(self._fail_in_turn(fatal, sound))
+            delta = Delta(delta.inputs, self._request, tables)
+            batched = batched.join(tables.side, "table_name", "left_semi")
+            refused = refused.join(tables.side, "table_name", "left_semi")
         marked = constraints.mark_withheld(batched, refused)
-        return _Screened(
-            delta, measure(marked.select(*plan.frame.columns, *TABLE_BATCH[1:])), refused
-        )
+        columns = [*plan.frame.columns, "step_number", "batch_number"]
+        return _Screened(delta, measure(marked.select(columns)), refused)
 
     def _recover(
         self, tables: Measured, plan: Measured | None, steps: Sequence[int], error: Exception
@@ -176,18 +178,9 @@ class Copier:
 
         ``steps`` are those that were being written; none if the failure came while planning.
         """
-        message, count = str(error).strip() or repr(error), tables.frame.count()
-        suspects = tables.frame.select(
-            "table_name",
-            F.explode(
-                F.lit(list(steps) if len(steps) == 1 else [SETUP_STEP, *steps])
-            ).alias("step_number"),
-            F.lit(error_number(error)).cast("int").alias("error_number"),
-            F.lit(message).alias("error_message"),
-        )
-        unexcused = {"is_fatal": F.lit(True), "error_scope": F.lit("Table")}
-        may_go_on = is_job_failure(error) and not self.stopped
-        verdicts = self._rules.classify(suspects) if may_go_on else suspects.withColumns(unexcused)
+        count, may_go_on = tables.frame.count(), is_job_failure(error) and not self.stopped
+        suspects = _suspects(tables, steps if len(steps) == 1 else [SETUP_STEP, *steps], error)
+        verdicts = self._rules.classify(suspects) if may_go_on else suspects
         excusable = not verdicts.where("NOT is_fatal").isEmpty()
         if count > 1 and excusable:
             numbered = checkpoint(number_rows(tables.frame, [], ["table_name"], "place"))
@@ -200,20 +193,35 @@ class Copier:
         elif excusable:
             self._journal.fail(verdicts)
         else:
-            self.stopped, self.cause = True, error
-            self._journal.fail(_one_failure(verdicts, error_number(error), message), message)
-
-
-def _one_failure(suspects: DataFrame, number: int | None, message: str) -> DataFrame:
-    """A fatal error, which names a table only if no other can have caused it."""
-    return suspects.select(
-        F.expr("if(min(table_name) = max(table_name), min(table_name), NULL) AS table_name"),
-        F.expr(f"coalesce(min(step_number), {SETUP_STEP}) AS step_number"),
-        F.expr("if(count(*) = 1, min(error_scope), 'Table') AS error_scope"),
-        F.lit(number).cast("int").alias("error_number"),
-        F.lit(message).alias("error_message"),
-        F.lit(True).alias("is_fatal"),
-    )
+            self._stop(verdicts, error)
+
+    def _stop(self, suspects: DataFrame, error: Exception) -> None:
+        """Log one fatal error, which names a table only if no other can have caused it."""
+        self.stopped, self.cause = True, error
+        failure = suspects.selectExpr(
+            "if(min(table_name) = max(table_name), min(table_name), NULL) AS table_name",
+            f"coalesce(min(step_number), {SETUP_STEP}) AS step_number",
+            "if(count(*) = 1, min(error_scope), 'Table') AS error_scope",
+        )
+        self._journal.fail(failure.withColumns(_described(error)), _message(error))
+
+
+def _message(error: Exception) -> str:
+    return str(error).strip() or repr(error)
+
+
+def _described(error: Exception) -> dict[str, Column]:
+    return {
+        "error_number": F.lit(error_number(error)).cast("int"),
+        "error_message": F.lit(_message(error)),
+        "is_fatal": F.lit(True),
+    }
+
+
+def _suspects(tables: Measured, steps: Sequence[int], error: Exception) -> DataFrame:
+    """The error as a fatal one of each table and step that it may have come from."""
+    places = tables.frame.select("table_name", F.explode(F.lit(list(steps))).alias("step_number"))
+    return places.withColumns(_described(error) | {"error_scope": F.lit("Table")})
 
 
 def _step_ends(screened: _Screened, steps: Sequence[int]) -> Measured:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -47,31 +48,15 @@ def with_setup_faults(
     A table that fails one of these would seem to have no changes, and its watermark would move past
     the ones that it has.
     """
+    misnamed = _error(SETUP_STEP, RAISED, "No three-part target for '%s'.", "table_name")
+    message = "Unit list missing in %s for '%s'."
+    unlisted = _error(SETUP_STEP, RAISED, message, "target_database", "table_name")
+    absent = partial(_error, ROOTS_STEP, UNKNOWN_OBJECT, "Unknown object '%s'.")
     faults = [
-        (
-            NAME,
-            has_target_name(),
-            _error(SETUP_STEP, RAISED, "No three-part target for '%s'.", "table_name"),
-        ),
-        (
-            UNITS,
-            F.col("has_units"),
-            _error(
-                SETUP_STEP,
-                RAISED,
-                "Unit list missing in %s for '%s'.",
-                "target_database",
-                "table_name",
-            ),
-        ),
-        *(
-            (
-                TABLES,
-                F.col(f"has_{role}"),
-                _error(ROOTS_STEP, UNKNOWN_OBJECT, "Unknown object '%s'.", f"{role}_table"),
-            )
-            for role in ("source", "metadata")
-        ),
+        (NAME, has_target_name(), misnamed),
+        (UNITS, F.col("has_units"), unlisted),
+        (TABLES, F.col("has_source"), absent("source_table")),
+        (TABLES, F.col("has_metadata"), absent("metadata_table")),
         (COLUMNS, names_known_columns(), _error(ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")),
     ]
     first = F.coalesce(

@@ -450,6 +450,20 @@ def test_file_without_contents_that_is_added_to_the_store_stops_the_run(site, tm
     assert warehouse.snapshot().version == 0
 
 
+def test_store_that_cannot_be_checked_fails_the_run(site, tmp_path):
+    warehouse = site()
+    # Damaged on purpose, near its start, which leaves the footer readable.
+    file = tmp_path / "given/source_blobs.parquet/part-000.parquet"
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + bytes(800) + content[804:])
+    with pytest.raises(ExtractFailed):
+        run_extract(warehouse, REQUEST)
+    assert values(warehouse.read("run_errors"), "table_name", "error_number") == [(TABLE, 824)]
+    assert (
+        values(warehouse.read("runs"), "status"), watermarks(warehouse)
+    ) == (["Failed"], {TABLE: WATERMARK})
+
+
 def test_metadata_tables_are_read_under_their_own_column_names(site, tmp_path):
     def reading(name, table, id_column, time_column):
         feed = {"metadata_id_column": id_column, "metadata_modified_on_col": time_column}
