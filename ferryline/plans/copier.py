@@ -54,10 +54,9 @@ class Copier:
 
     def copy_all(self) -> None:
         """Open the run, and copy its sound tables until all are done or a fatal error stops it."""
-        self._journal.open()
         try:
-            jobs = [self._sound_tables, self._plan_ahead]
-            tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), jobs)
+            jobs = [self._journal.open, self._sound_tables, self._plan_ahead]
+            _, tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), jobs)
         except Exception as error:
             # Tables that could not be checked are not copied, whatever the rules say.
             self._stop(_suspects(self._run.tables, [SETUP_STEP], error), error)
