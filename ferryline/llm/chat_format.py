@@ -198,9 +198,7 @@ def _render(spans: DataFrame) -> DataFrame:
         .withColumn("lengths", F.transform("written", lambda it: F.length(it)))
         .select(
             "conv_id",
-            F.struct(
-                F.col("section").cast("long").alias("section"), "part", "number"
-            ).alias("window_id"),
+            F.expr("(bigint(section) AS section, part, number) AS window_id"),
             F.array_join("written", "").alias("text"),
             F.expr("aggregate(shown.tokens, 0L, (total, it) -> total + it)").alias("n_tokens"),
             F.size("shown").alias("n_turns"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ferryline.llm.arrays import mix
 from ferryline.llm.bundles import assign_bundles, fold_copies, link_bundles, with_groups
 from ferryline.llm.tasks import Batches, Output, map_batches, materialize, one_row_per_id
-from ferryline.llm.vectors import all_below, as_matrix
+from ferryline.llm.vectors import all_below, as_matrix, by_length
 
 # Short vectors are filled up with zeros, as a few signs make too few different rotations.
 MIN_ROTATED_DIMENSIONS = 16
@@ -65,9 +65,8 @@ class CrossPolytopeHash:
         buckets = mix(np.full((len(rotated), 1), table + 1, np.uint64))
         costs = np.zeros(buckets.shape, np.float32)
         for axis, shortfall in zip(axes.swapaxes(0, 1), shortfalls.swapaxes(0, 1)):
-            buckets = mix(
-                buckets[:, :, None] + axis[:, None].astype(np.uint64)
-            ).reshape(len(axis), -1)
+            extended = buckets[:, :, None] + axis[:, None].astype(np.uint64)
+            buckets = mix(extended).reshape(len(axis), -1)
             costs = (costs[:, :, None] + shortfall[:, None]).reshape(len(axis), -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             buckets, costs = (np.take_along_axis(it, cheapest, axis=1) for it in (buckets, costs))
@@ -150,9 +149,7 @@ def _meetings(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
 
 def _visits(batches: Batches, hashing: CrossPolytopeHash) -> Iterator[Output]:
     for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
+        for rows in by_length(batch, "embedding"):
             buckets = hashing.buckets(as_matrix(rows["embedding"], np.float64))
             buckets = mix(buckets + rows["scope"].to_numpy().view(np.uint64)[:, None, None])
             is_home = np.broadcast_to(np.arange(buckets.shape[2]) == 0, buckets.shape)

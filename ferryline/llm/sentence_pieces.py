@@ -126,9 +126,8 @@ def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
     data, offsets = text_bytes(texts)
     if vocabulary.adds_space:
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(
-            data, offsets[:-1][filled], ord(" ")
-        ), offsets + offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + offsets_of(filled)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.can_span.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[offsets] = True
@@ -146,9 +145,8 @@ def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
         paths = [(0, [])]
         for place in np.sort(first + np.argsort(gaps[first:end], kind="stable")[: n_best - 1]):
             if gaps[place] < NO_ALTERNATIVE:
-                start, length = (
-                    first_ids[place] - first_ids[first], first_ids[place + 1] - first_ids[place]
-                )
+                start = first_ids[place] - first_ids[first]
+                length = first_ids[place + 1] - first_ids[place]
                 paths += [
                     (loss + more, [*edits, (start, length, other)])
                     for loss, edits in paths

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from ferryline.llm.tasks import (
     one_row_per_id,
     shuffle_partitions,
 )
-from ferryline.llm.vectors import all_below, as_matrix
+from ferryline.llm.vectors import all_below, as_matrix, by_length
 
 COMPONENTS_PER_SEGMENT = 1 << 19
 QUERY_COMPONENTS_PER_CELL = 1 << 21
@@ -105,12 +106,12 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
 def _segments(batches: Batches) -> Iterator[Output]:
     for batch in batches:
-        batch = batch.sort_by("vec_id")
-        values = as_matrix(batch["components"], np.int64)
-        values = values if values.size else np.zeros((len(batch), 1), np.int64)
-        least = values.min(axis=0)
-        slices = slice_attributes((values - least).view(np.uint64))
-        yield [batch["vec_id"].to_numpy()], [least], [slices.tobytes()]
+        for rows in by_length(batch.sort_by("vec_id"), "components"):
+            values = as_matrix(rows["components"], np.int64)
+            values = values if values.size else np.zeros((len(rows), 1), np.int64)
+            least = values.min(axis=0)
+            slices = slice_attributes((values - least).view(np.uint64))
+            yield [rows["vec_id"].to_numpy()], [least], [slices.tobytes()]
 
 
 class _Segment:
@@ -118,16 +119,17 @@ class _Segment:
 
     def __init__(self, vec_ids: pa.ListScalar, least: pa.ListScalar, slices: pa.BinaryScalar):
         self._vec_ids, self._least = vec_ids.values.to_numpy(), least.values.to_numpy()
-        self.words = math.ceil(len(self._vec_ids) / 64)
-        self._slices = np.frombuffer(slices.as_py(), "<u8").reshape(
-            -1, len(self._least), self.words
+        attributes, words = len(self._least), math.ceil(len(self._vec_ids) / 64)
+        self.queries_at_once = max(
+            min(WORDS_PER_SLICE // words, COMPONENTS_PER_SEGMENT // attributes), 1
         )
+        self._slices = np.frombuffer(slices.as_py(), "<u8").reshape(-1, attributes, words)
         self._tables = subset_sums(self._slices)
 
-    def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> Columns:
+    def search(self, query_ids: np.ndarray, components: pa.Array, k: int) -> Columns:
         """The query id, row id and score of each query's ``k`` best rows here."""
         attributes = len(self._least)
-        weights = np.pad(weights, [(0, 0), (0, attributes)])[:, :attributes]
+        weights = as_matrix(pc.list_slice(components, 0, attributes), np.int64, attributes)
         eligible = to_bitmaps(query_ids[:, None] != self._vec_ids)
         query, row = np.nonzero(top_rows(weighted_sums(self._tables, weights), eligible, k))
         return query_ids[query], self._vec_ids[row], _inner_products(
@@ -158,13 +160,13 @@ def _keep_best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k
 
 def _search_cell(queries: pa.Table, segments: pa.Table, k: int) -> pa.Table:
     query_ids = queries["vec_id"].to_numpy()
-    weights = as_matrix(queries["components"].combine_chunks(), np.int64)
+    components = queries["components"].combine_chunks()
     best = tuple(np.zeros((3, 0), np.int64))
     for stored in zip(segments["vec_ids"], segments["least"], segments["slices"]):
         segment = _Segment(*stored)
-        step = max(WORDS_PER_SLICE // segment.words, 1)
+        step = segment.queries_at_once
         hits = [
-            segment.search(query_ids[first : first + step], weights[first : first + step], k)
+            segment.search(query_ids[first : first + step], components[first : first + step], k)
             for first in range(0, len(query_ids), step)
         ]
         best = _keep_best(*joined([best, *hits]), k)

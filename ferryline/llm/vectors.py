@@ -1,5 +1,7 @@
 """Embedding columns: which vectors are usable, and batches of them as matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +15,12 @@ def all_below(vector: Column | str, bound: float) -> Column:
     return F.coalesce(F.forall(vector, lambda it: F.abs(it) < bound), F.lit(False))
 
 
+def by_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose vectors are equally long."""
+    lengths = batch[column].value_lengths().to_numpy()
+    return (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
 def as_matrix(vectors: pa.Array, kind: type, width: int | None = None) -> np.ndarray:
     """One row per vector, filled up with zeros to ``width`` or else to the longest one's length."""
     values, offsets = flatten(vectors)

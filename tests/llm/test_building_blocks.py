@@ -47,9 +47,8 @@ def test_sums_by_key_are_carried_from_portion_to_portion(monkeypatch):
     parts = [(np.array([0, number]), np.array([1, 10])) for number in range(5)]
     ((keys, sums),) = blocks.add_up(parts)
     assert (keys.tolist(), sums.tolist()) == ([0, 1, 2, 3, 4], [15, 10, 10, 10, 10])
-    assert [
-        sums.tolist() for _, sums in blocks.add_up(parts, most=4)
-    ] == [[14, 10, 10, 10], [1, 10]]
+    begun_anew = [sums.tolist() for _, sums in blocks.add_up(parts, most=4)]
+    assert begun_anew == [[14, 10, 10, 10], [1, 10]]
 
 
 def test_entries_for_many_targets_arrive_in_few_blocks(spark, monkeypatch):

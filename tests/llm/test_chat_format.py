@@ -45,9 +45,8 @@ def plain_windows(turns, budget, history_turns, history_tokens, section_turns):
         ):
             history = history[1:]
         repeated = system + history
-        while end < len(turns) and end % section_turns and cost(
-            repeated + turns[first : end + 1]
-        ) <= budget:
+        last = min(len(turns), (first // section_turns + 1) * section_turns)
+        while end < last and cost(repeated + turns[first : end + 1]) <= budget:
             end += 1
         yield repeated, turns[first:end]
         first = end

@@ -67,9 +67,8 @@ def test_stage_takes_a_row_of_nulls(spark, sample_tables, name, stage):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert [
-        it.count() for it in through_stages(spark, table(spark, DOCUMENTS, []), tmp_path)
-    ] == [0] * 5
+    results = through_stages(spark, table(spark, DOCUMENTS, []), tmp_path)
+    assert [rows.count() for rows in results] == [0] * 5
 
 
 def test_run_packs_most_of_the_sample_documents(spark, sample_tables):

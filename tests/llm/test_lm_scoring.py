@@ -82,9 +82,8 @@ def test_scores_follow_their_definitions(spark, training, monkeypatch, max_words
     for text, row in zip(texts, found, strict=True):
         words = words_of(text, fold_case=True)
         own = [*(counts[word] for word in words), len(training)]
-        assert (
-            row.n_tokens, row.n_known, row.train_tokens
-        ) == (len(own), np.count_nonzero(own), total)
+        assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
+        assert row.train_tokens == total
         base = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 2))) for count in own)
         assert row.base_score == pytest.approx(base)
         shares = [
@@ -112,9 +111,7 @@ def test_held_out_text_scores_better_in_its_own_order(spark):
     *seen, unseen = (" ".join(draw.choices(phrases, k=count)) for count in [10] * 50 + [40_000])
     shuffled = " ".join(draw.sample(unseen.split(), 240_000))
     model = build_trie_model(documents(spark, seen))
-    ordered, disordered = score_texts(
-        documents(spark, [unseen, shuffled]), model
-    ).orderBy("doc_id").collect()
+    ordered, disordered = sorted(score_texts(documents(spark, [unseen, shuffled]), model).collect())
     assert ordered.n_tokens == 240_001
     assert ordered.base_score == pytest.approx(disordered.base_score)
     assert disordered.score < ordered.base_score < 3 * ordered.score

@@ -109,9 +109,8 @@ def test_odd_rows_and_settings(spark, definition):
     rows = [(None, "a"), (1, None), (2, "b c"), (2, "b c")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "pieces", "sequence_id")
     (sequence,) = pack_documents(docs, definition).collect()
-    assert sorted(
-        (it.doc_tokens, it.doc_id) for it in sequence.pieces
-    ) == [(1, 1), (2, None), (3, 2), (3, 2)]
+    packed = sorted((piece.doc_tokens, piece.doc_id) for piece in sequence.pieces)
+    assert packed == [(1, 1), (2, None), (3, 2), (3, 2)]
     assert values(pack_documents(docs.limit(0), definition)) == []
     with pytest.raises(ValueError):
         pack_documents(docs, definition, capacity=0)

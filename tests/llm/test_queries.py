@@ -56,9 +56,7 @@ def test_held_out_documents_get_their_language(spark, sample_tables, docs):
 def test_quality_filter_agrees_with_the_labels(spark, sample_tables):
     labels = queries.read(spark, str(sample_tables), "labels")
     judged = queries.quality_filter(spark, str(sample_tables)).where("n_tokens > 1")
-    shares = judged.join(labels, "doc_id").selectExpr(
-        "quality", "int(keep) AS kept"
-    ).groupBy("quality")
+    shares = judged.join(labels, "doc_id").selectExpr("*", "int(keep) AS kept").groupBy("quality")
     kept = dict(values(shares.avg("kept")))
     assert kept[0] < 0.25 and kept[1] > 0.98
 
@@ -94,9 +92,8 @@ def test_packed_pieces_have_their_documents_ids_and_little_padding(spark, sample
         [it["text"] or "" for it in docs.values()], add_special_tokens=False
     )
     ids = {it: np.array([*encoding.ids, 0], "<u4") for it, encoding in zip(docs, encodings)}
-    pieces, reached = sorted(
-        queries.sequence_packing(spark, str(sample_tables)).collect()
-    ), Counter()
+    pieces = sorted(queries.sequence_packing(spark, str(sample_tables)).collect())
+    reached = Counter()
     for piece in pieces:
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (reached[piece.doc_id], len(own))

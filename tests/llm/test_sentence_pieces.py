@@ -40,9 +40,7 @@ def all_scores(text, vocabulary):
     for length in range(1, len(text) + 1):
         piece = text[:length].encode()
         if piece in vocabulary.ids or length == 1:
-            ids = [
-                vocabulary.ids[piece]
-            ] if piece in vocabulary.ids else vocabulary.byte_ids[list(piece)]
+            ids = vocabulary.ids.get(piece, vocabulary.byte_ids[list(piece)])
             own = vocabulary.scores[ids].sum()
             scores += [own + rest for rest in all_scores(text[length:], vocabulary)]
     return scores
