@@ -52,9 +52,8 @@ class RuleBook:
     def pattern_matches(self, errors: DataFrame) -> DataFrame:
         """Each error once per ``rule_id`` whose pattern it meets, whatever else the rule asks."""
         unasked = {name: F.when(F.lit(False), F.col(name)) for name in CONDITIONS[:-1]}
-        return RuleBook(
-            self._table.dropna(subset="message_pattern").withColumns(unasked)
-        ).matches(errors)
+        patterns = self._table.dropna(subset="message_pattern").withColumns(unasked)
+        return RuleBook(patterns).matches(errors)
 
     def coverage(self, errors: DataFrame) -> DataFrame:
         """Per rule, how many errors it matches, how many it decides, and when it last decided."""
@@ -132,7 +131,8 @@ def _join_rules(errors: DataFrame, rules: DataFrame) -> tuple[DataFrame, Column]
     for number, named in enumerate(product((True, False), repeat=len(_SUBJECTS))):
         *keys, found = (f"_{column}_{number}" for column in CONDITIONS)
         same = (
-            f"{key} <=> {it if asked else 'NULL'}" for key, it, asked in zip(keys, _SUBJECTS, named)
+            f"{key} = {it}" if asked else f"{key} IS NULL"
+            for key, it, asked in zip(keys, _SUBJECTS, named)
         )
         these, condition = grouped.side.toDF(*keys, found), F.expr(" AND ".join(same))
         if any(named):

@@ -56,14 +56,13 @@ def with_own_tables(
         for feed in config.where(fits).select(FEED).distinct().collect():
             label = F.lit(_FEED_SEPARATOR.join(feed))
             feeds.append(read_metadata(rows, *feed[1:]).withColumn("metadata_table", label))
+        standard = [
+            F.when(fits, F.concat_ws(_FEED_SEPARATOR, *FEED)),
+            F.when(fits, "record_id").when(reads_it, ""),
+            F.when(fits, "modified_on"),
+        ]
         config = config.withColumns(
-            {
-                FEED[0]: F.when(
-                    fits, F.concat_ws(_FEED_SEPARATOR, *FEED)
-                ).otherwise(F.col(FEED[0])),
-                FEED[1]: F.when(fits, "record_id").when(reads_it, "").otherwise(F.col(FEED[1])),
-                FEED[2]: F.when(fits, "modified_on").otherwise(F.col(FEED[2])),
-            }
+            {setting: value.otherwise(F.col(setting)) for setting, value in zip(FEED, standard)}
         )
     return config, union_all(feeds)
 

@@ -100,9 +100,8 @@ def list_watermarks(
     marks = config.where(HAS_WATERMARK).where(given(target_database=tenant, table_name=table))
     statuses = runs.selectExpr("run_id AS last_run_id", "status AS last_run_status")
     listed = number_rows(marks, [], ["table_name"], "list_position")
-    return listed.join(
-        statuses.join(marks, "last_run_id", "left_semi"), "last_run_id", "left"
-    ).select(
+    statuses = statuses.join(marks, "last_run_id", "left_semi")
+    return listed.join(statuses, "last_run_id", "left").select(
         "table_name",
         F.col("list_position").cast("int"),
         "target_database",

@@ -146,9 +146,8 @@ class RunJournal:
     def _finishes(self, ends: DataFrame) -> DataFrame:
         """The tables with all steps completed, unless this run has set their watermark before."""
         completed = ends.where("ending = 'Completed'").groupBy("table_name").count()
-        unset = F.expr(
-            "NOT last_high_water <=> window_end"
-        ) | ~F.col("last_run_id").eqNullSafe(self._run_id)
+        by_this_run = F.col("last_run_id").eqNullSafe(self._run_id)
+        unset = ~(by_this_run & F.expr("last_high_water <=> window_end"))
         return (
             completed.where(F.col("count") == len(COPY_STEPS))
             .join(self._windows().where(unset), "table_name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferryline.errors import SchemaMismatch
-from ferryline.frames import checkpoint, local_frame, measure
+from ferryline.frames import checkpoint, local_frame
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators.configs import merge_configs, register, source_configs, tenant_configs
 from ferryline.operators.error_rules import merge_rules
@@ -112,7 +112,7 @@ def import_units(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     Tenants without a line keep what they have. Returns every line with its verdict.
     """
-    checked = measure(check_unit_lines(lines)).packed()
+    checked = checkpoint(check_unit_lines(lines))
     with warehouse.update() as draft:
         _replace_lists(draft, "tenant_units", checked, checked.where("verdict = 'accepted'"))
         _replace_lists(draft, "rejected_units", checked, checked.where("verdict <> 'accepted'"))

@@ -298,9 +298,8 @@ GROUP BY control_table HAVING rows_deleted > 0
 def store_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving all tenants to a restored copy of the store: every config afterwards."""
     warehouse = sandbox(spark, data_dir, PURGE_TABLES)
-    return maintenance.cut_over(
-        warehouse, OLD_DATABASES, RESTORED_DATABASE, RESTORE_POINT, NOW
-    ).select(
+    report = maintenance.cut_over(warehouse, OLD_DATABASES, RESTORED_DATABASE, RESTORE_POINT, NOW)
+    return report.select(
         "table_name",
         "was_moved",
         "source_database",

@@ -44,9 +44,12 @@ FROM staged_blobs GROUP BY ALL
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merging a stream of deltas into a consumer's tables: the rows that they end up with."""
     warehouse = sandbox(spark, data_dir, ["target_blobs"])
+    held = warehouse.read("target_blobs").selectExpr(*BLOB_KEY, "run_id AS held_run_id")
     follow_deltas(warehouse, stream_table(spark, data_dir, "staged_blobs")).awaitTermination()
-    merged = warehouse.read("target_blobs")
-    return merged.select(*BLOB_KEY, "run_id", "modified_on", "name", content_md5())
+    merged = warehouse.read("target_blobs").select(*VERSION_KEY, "run_id", "name", content_md5())
+    return merged.join(held, BLOB_KEY, "left").selectExpr(
+        *BLOB_KEY, "nullif(run_id, held_run_id) AS run_id", "modified_on", "name", "content_md5"
+    )
 
 
 STREAM_LATEST_SQL = f"""

@@ -97,9 +97,7 @@ def write_export(
             "folder": F.concat(
                 F.lit(f"export={name}/attempt={attempt}/tenant_folder="), "tenant_folder"
             ),
-            "state": F.when(
-                F.expr("row_count = due_rows AND altered = 0"), INTACT
-            ).otherwise(CORRUPT),
+            "state": F.expr(f"if(row_count = due_rows AND altered = 0, '{INTACT}', '{CORRUPT}')"),
         }
     )
     if earlier:
@@ -127,9 +125,8 @@ def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not files.exists(spark, export_folder(root, name)):
         raise DamagedExport(f"no manifest for {name} in {root}")
     lines = measure(_current_lines(spark, root, name))
-    unsealed = _parts_present(spark, root, name).join(
-        lines.side, "tenant_folder", "left_anti"
-    ).first()
+    present = _parts_present(spark, root, name)
+    unsealed = present.join(lines.side, "tenant_folder", "left_anti").first()
     if unsealed or not lines.rows:
         place = f"tenant_folder={unsealed.tenant_folder}" if unsealed else root
         raise DamagedExport(f"no manifest for {name} in {place}")

@@ -36,9 +36,8 @@ def check_schema(spark: SparkSession, name: str, path: str) -> None:
         share_package(spark)
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         listed = reader.load(files.literal(path)).select("_metadata.file_path")
-        faults = listed.coalesce(
-            spark.sparkContext.defaultParallelism
-        ).mapInArrow(report, "fault string")
+        shares = listed.coalesce(spark.sparkContext.defaultParallelism)
+        faults = shares.mapInArrow(report, "fault string")
         (fault,) = faults.selectExpr("min(fault)").first()
     else:
         try:

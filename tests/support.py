@@ -202,7 +202,8 @@ def executed_nodes(spark: SparkSession) -> Iterator[list[str]]:
         yield nodes
     for number, execution in executions().items():
         if number > earlier:
-            described = re.split(r"\n\(\d+\) ", execution.physicalPlanDescription())[1:]
+            plan = re.sub(r"#\d+", "", execution.physicalPlanDescription())
+            described = re.split(r"\n\(\d+\) ", plan)[1:]
             # A node is described once for the initial plan and once for the final one.
             nodes += {tuple(node.splitlines()[:2]): node for node in described}.values()
 

@@ -88,9 +88,7 @@ def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed, as_if_huge):
 def test_key_joins_match_null_with_null(skewed, either_size):
     wanted = skewed.where("id % 3 = 0")
     assert values(joins.having_keys(skewed, measure(wanted.select("key", "id")))) == values(wanted)
-    assert values(
-        joins.not_in(skewed, wanted, ["key", "id"])
-    ) == values(skewed.where("id % 3 <> 0"))
+    assert values(joins.not_in(skewed, wanted, ["key", "id"])) == values(skewed.subtract(wanted))
 
 
 @pytest.mark.parametrize("limit, portions", [("10MB", 1), ("200", 3), ("-1", 4)])

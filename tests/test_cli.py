@@ -122,6 +122,16 @@ def test_replay_and_ingest(spark, run, site, tmp_path):
     assert run("ingest", consumer, tmp_path / "store", "copies") == "4 blobs"
 
 
+def test_new_table_file_share_and_cutover(run, site, tmp_path):
+    run("attach-metadata", site, "uploads", tmp_path / "store/source_blobs.parquet", status=1)
+    run("attach-metadata", site, "uploads", tmp_path / "store/blob_metadata.parquet")
+    run("onboard-table", site, "misspelt", "uploads", "--time-column", "captured_at", status=1)
+    run("extract", site, "--keep-going", "--started-at", RUN_START, status=1)
+    assert "|folder " in run("export-directory", site, tmp_path / "share", "--tenant", "north")
+    assert TABLE in run("cut-over", site, "restored", "2024-01-01", "store", "meta")
+    assert "|restored " in run("report", site, "watermarks")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_an_empty_warehouse(spark, tmp_path, name):
     assert build_report(make_warehouse(spark, tmp_path), name, "R").collect() == []

@@ -128,9 +128,8 @@ def test_tenant_delivered_without_its_manifest_is_not_passed_over(spark, exporte
 def test_export_of_the_same_name_takes_over_only_once_it_is_verified(spark, tmp_path, monkeypatch):
     def export(*rows, stripes):
         blobs = frame(spark, "target_blobs", rows)
-        return exports.write_export(
-            blobs, tmp_path, NAME, stripes
-        ).where("tenant = 'north'").first()
+        manifest = exports.write_export(blobs, tmp_path, NAME, stripes)
+        return manifest.where("tenant = 'north'").first()
 
     first = export(held("OLD"), held("NEW"), held("SOUTH", table="south.dbo.scans"), stripes=3)
     second = export(held("NEW"), stripes=1)

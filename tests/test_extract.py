@@ -305,9 +305,7 @@ def test_resume_by_id_alone_stores_what_an_unbroken_run_would(spark, site, tmp_p
     warehouse = site(table_config=[config(last_high_water=None)])
     unbroken = storage.Warehouse.create(spark, str(tmp_path / "unbroken"), str(tmp_path / "given"))
     expected = run_extract(unbroken, request).stored
-    assert values(
-        expected.where("updated_at IS NOT NULL"), "stream_id"
-    ) == ["HELD_FILE", "HELD_ROOT"]
+    assert values(expected.dropna(subset="updated_at"), "stream_id") == ["HELD_FILE", "HELD_ROOT"]
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Copier, "copy_all", die)
@@ -459,9 +457,8 @@ def test_store_that_cannot_be_checked_fails_the_run(site, tmp_path):
     with pytest.raises(ExtractFailed):
         run_extract(warehouse, REQUEST)
     assert values(warehouse.read("run_errors"), "table_name", "error_number") == [(TABLE, 824)]
-    assert (
-        values(warehouse.read("runs"), "status"), watermarks(warehouse)
-    ) == (["Failed"], {TABLE: WATERMARK})
+    assert values(warehouse.read("runs"), "status") == ["Failed"]
+    assert watermarks(warehouse) == {TABLE: WATERMARK}
 
 
 def test_metadata_tables_are_read_under_their_own_column_names(site, tmp_path):

@@ -146,9 +146,8 @@ def test_new_table_is_loaded_once_for_the_enabled_tenants(spark, tmp_path):
     request = ExtractRequest(source_table="mail", metadata_table="meta_mail", started_at=RUN_START)
     for _ in range(2):
         setup.onboard_table(warehouse, request, "template_id", "modified_on")
-        assert mapping(
-            warehouse.read("target_blobs"), "stream_id", "table_name"
-        ) == {"LETTER": "north.dbo.mail"}
+        loaded = values(warehouse.read("target_blobs"), "table_name", "stream_id")
+        assert loaded == [("north.dbo.mail", "LETTER")]
         assert mapping(warehouse.read("table_config"), "table_name", *UNREGISTERED) == {
             "north.dbo.mail": (True, WINDOW_END, True),
             "north.dbo.scans": (True, WATERMARK, True),
