@@ -33,8 +33,8 @@ MIN_ROTATED_DIMENSIONS = 16
 class CrossPolytopeHash:
     """More ``hashes`` per table make buckets smaller; more ``tables`` and ``probes`` find more.
 
-    In 64 dimensions the defaults give 2**28 buckets per table, and bring together 99% of the pairs
-    at a cosine of 0.98 and practically all at 0.99.
+    In 64 dimensions the defaults give 2**28 buckets per table, and bring together over 99.9% of the
+    pairs at a cosine of 0.98. A much lower threshold needs fewer hashes.
     """
 
     tables: int = 8
