@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.tasks import materialize
+from ferryline.session import new_work_folder
+from ferryline.sources import files
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,8 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
+    """The distinct edges from ``high`` to ``low``, as a written table.
+
+    A checkpoint would keep Spark's estimate of its size, whose digits triple with every pass.
+    """
     ends = edges.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    return materialize(ends.where("high != low").distinct())
+    folder = new_work_folder(edges.sparkSession, "edges")
+    ends.where("high != low").distinct().write.parquet(folder)
+    return edges.sparkSession.read.schema(ends.schema).parquet(files.literal(folder))
 
 
 def local_components(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

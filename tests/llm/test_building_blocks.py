@@ -96,3 +96,8 @@ def test_components_equal_those_of_merging_sets(spark, shape):
     assert mapping(connected_components(shifted), "id", "component_id") == {
         node - 60: root - 60 for node, root in expected.items() if node != root
     }
+
+
+def test_long_chain_is_one_component(spark):
+    found = connected_components(spark.range(30_000).selectExpr("id", "id + 1"))
+    assert values(found.groupBy("component_id").count()) == [(0, 30_000)]
