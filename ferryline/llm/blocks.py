@@ -66,9 +66,9 @@ def send(
 
 
 def by_target(blocks: DataFrame) -> DataFrame:
-    """Bring each target's blocks together. They are more work than their bytes suggest to Spark."""
+    """Bring each target's blocks together, dealing the targets out to the tasks in turn."""
     tasks = shuffle_partitions(blocks.sparkSession)
-    return blocks.repartition(tasks, "target").sortWithinPartitions("target")
+    return blocks.repartitionById(tasks, "target").sortWithinPartitions("target")
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:

@@ -71,9 +71,8 @@ def classify_quality(
     training = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(max_training_documents)))
     model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING, max_words)
 
-    calibrating = trusted.join(
-        training, "doc_id", "left_anti"
-    ).withColumn("calibrates", F.lit(True))
+    others = trusted.join(training, "doc_id", "left_anti")
+    calibrating = others.withColumn("calibrates", F.lit(True))
     scored = materialize(
         perplexities(docs, model)
         .join(docs.select("doc_id", "lang"), "doc_id")
@@ -113,12 +112,13 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
         F.broadcast(shards.select("target", lanes)), "target"
     )
     counts = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    in_turn = F.col("lane") * model.vocabulary.value.shards + F.col("target")
     # Sorted like this, each lane's counts come once, ahead of a stream of its lookups.
     joined = (
         asked.withColumn("lane", F.spark_partition_id() % F.col("lanes"))
         .unionByName(counts, allowMissingColumns=True)
         .select("target", "lane", "block", "trigrams", "bigrams")
-        .repartition(shuffle_partitions(docs.sparkSession), "target", "lane")
+        .repartitionById(shuffle_partitions(docs.sparkSession), in_turn)
         .sortWithinPartitions("target", "lane", F.isnotnull("block"))
     )
     rare_share = 1 / (model.vocabulary.value.rare_words + 1)

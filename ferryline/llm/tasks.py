@@ -17,6 +17,7 @@ from ferryline.session import share_package
 # Working on a portion takes some 20 to 100 times its size in memory.
 PORTION_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,7 +31,7 @@ def map_batches(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Pass each partition to ``work`` in portions. It yields the columns of ``schema``."""
-    share_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Batches) -> Batches:
@@ -51,7 +52,7 @@ def with_computed(
 
     ``work`` takes a portion of each input as an Arrow array, and returns a row for every row.
     """
-    share_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(result_type := StructType.fromDDL(schema))
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,6 +106,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound Arrow's batches unless the session does.
+
+    A batch is held in several copies outside the heap, and by default it can have 64 MB.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * PORTION_BYTES)
+
+
 def _portions(batches: Batches, size: int) -> Batches:
     """Slices of about ``size`` bytes. A larger row is never cut."""
     for batch in batches:
