@@ -33,7 +33,11 @@ def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """One block. Key differences, with their bytes ordered by significance, compress well."""
     columns = np.stack([np.diff(keys, prepend=0), *values]).astype("<i8", copy=False)
     planes = columns.view(np.uint8).reshape(len(columns), len(keys), 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(planes.size), []
+    for plane in np.ascontiguousarray(planes).reshape(-1, len(keys)):
+        # Each plane gets a code of its own, as their bytes are spread very differently.
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([bytes([len(columns)]), *parts, stream.flush()])
 
 
 def unpack(block: bytes) -> Columns:
