@@ -25,6 +25,7 @@ from ferryline.schemas import (
     TABLE_BATCH,
     TABLE_STEP,
 )
+from ferryline.session import side_by_side
 from ferryline.sources.warehouse import Draft, Warehouse
 
 _TIMES = ["batch_started_at", "batch_completed_at"]
@@ -132,23 +133,29 @@ class RunJournal:
 
     def _store_notes(self, draft: Draft) -> None:
         notes, self._notes = self._notes, _Notes()
-        if notes.step_ends:
-            ends = union_all(notes.step_ends)
-            draft.replace(
-                "table_config", advance(draft.base.read("table_config"), self._finishes(ends))
-            )
+        ends = union_all(notes.step_ends) if notes.step_ends else None
+
+        def store_watermarks() -> None:
+            config = draft.base.read("table_config")
+            draft.replace("table_config", advance(config, self._finishes(ends)))
+
+        def store_steps() -> None:
             self._add(draft, "run_steps", self._log_rows(ends, notes.batch_rows), BATCH_KEY)
-        if notes.errors:
-            draft.append(
-                "run_errors", self._error_rows(notes.errors, draft.base.read("run_errors"))
-            )
+
+        def store_errors() -> None:
+            log = draft.base.read("run_errors")
+            draft.append("run_errors", self._error_rows(notes.errors, log))
+
+        jobs = [store_errors] if notes.errors else []
+        jobs += [store_watermarks, store_steps] if notes.step_ends else []
+        side_by_side(self._spark, lambda job: job(), jobs)
 
     def _finishes(self, ends: DataFrame) -> DataFrame:
         """The tables with all steps completed, unless this run has set their watermark before."""
         completed = ends.where("ending = 'Completed'").groupBy("table_name").count()
         by_this_run = F.col("last_run_id").eqNullSafe(self._run_id)
         unset = ~(by_this_run & F.expr("last_high_water <=> window_end"))
-        return (
+        finishes = (
             completed.where(F.col("count") == len(COPY_STEPS))
             .join(self._windows().where(unset), "table_name")
             .select(
@@ -158,6 +165,7 @@ class RunJournal:
                 moment(self.now()).alias("completed_at"),
             )
         )
+        return F.broadcast(finishes) if self._run.tables.fits_broadcast else finishes
 
     def _windows(self) -> DataFrame:
         """The run's tables. A run for one unit covers no window, and must not look as if it had."""

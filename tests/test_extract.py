@@ -17,7 +17,6 @@ from ferryline.operators.run_logs import run_outcomes
 from ferryline.operators.selection import Steps, all_ancestors, eligible_children
 from ferryline.operators.windows import Lookback, with_windows
 from ferryline.plans import setup
-from ferryline.plans.copier import Copier
 from ferryline.plans.delta import Delta, Inputs
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.maintenance import catch_up_watermarks
@@ -308,7 +307,7 @@ def test_resume_by_id_alone_stores_what_an_unbroken_run_would(spark, site, tmp_p
     assert values(expected.dropna(subset="updated_at"), "stream_id") == ["HELD_FILE", "HELD_ROOT"]
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Copier, "copy_all", die)
+        patch.setattr(Delta, "store", die)
         run_extract(warehouse, request)
     for contradiction in ({"barred": ["ROOT"]}, {"unit": "U1"}, {"run_type": "Full"}):
         with pytest.raises(ValueError, match="run R has"):
