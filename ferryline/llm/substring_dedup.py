@@ -5,7 +5,8 @@ it that has the least hash (winnowing), so equal windows have equal anchors, and
 windows mostly share one. A *seed* is one occurrence of an anchor, and stands for the windows that
 chose it.
 
-1. Seeds are shuffled without any text. Most anchors occur once, and are done with.
+1. Seeds are shuffled without any text. Most anchors occur once, and are done with. A text that
+   loops has a seed in every lap, so those are extended against the lap before them on the spot.
 2. Every other seed is joined to the *source*, the earliest seed of its anchor, and the match is
    extended word by word to both sides. The windows inside it are repeats.
 3. A window that differs from the source can only equal another such window. These few become
@@ -53,6 +54,7 @@ from ferryline.llm.words import Words, sequence_hashes
 # Of this many seeds in a task, at most one per anchor is sent to the anchor's partition.
 SEEDS_AT_ONCE = 1 << 20
 
+_PLACED = "doc_id long, start int, end int, has_earlier boolean, has_later boolean"
 _CUT_COLUMNS = (
     "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 )
@@ -83,20 +85,22 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
         raise ValueError("windows and anchors need at least one word")
     docs, name = one_row_per_id(docs, "doc_id", ["text"]), unused_name(docs)
     texts = docs.select("doc_id", "text")
-    matches = _extend_seeds(texts, _shared_seeds(texts, lengths), lengths)
+    # What a task has seen decides where its seeds go, and must not change if it is run again.
+    seeds = materialize(
+        map_batches(texts, partial(_seed, lengths=lengths), f"anchor long, {_PLACED}")
+    )
+    extended = _extend_seeds(texts, _shared_seeds(seeds.where("end IS NULL")), lengths)
+    matches = extended.drop("words").unionByName(seeds.where("end IS NOT NULL"))
     by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
     marked = docs.join(materialize(by_doc), "doc_id", "left")
     return with_computed(marked, ["text", name], _cut, _CUT_COLUMNS).drop(name)
 
 
-def _shared_seeds(texts: DataFrame, lengths: _Lengths) -> DataFrame:
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
     """Per document, where its ``sources`` and its ``later`` seeds of repeated anchors start."""
-    schema = "anchor long, doc_id long, start int, has_earlier boolean, has_later boolean"
-    seeds = _compare_across_tasks(
-        map_batches(texts, partial(_seed, lengths=lengths), schema), "anchor"
-    )
     return materialize(
-        seeds.where("has_earlier OR has_later")
+        _compare_across_tasks(seeds, "anchor")
+        .where("has_earlier OR has_later")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(
@@ -116,12 +120,8 @@ def _extend_seeds(texts: DataFrame, shared: DataFrame, lengths: _Lengths) -> Dat
     )
     sources = sources.selectExpr("anchor", "before AS source_before", "context AS source_context")
     # An anchor has one source, so this join adds no rows, and Spark splits its hot partitions.
-    extended = map_batches(
-        later.join(sources, "anchor"),
-        partial(_extend, lengths=lengths),
-        "anchor long, words long, doc_id long, start int, end int,"
-        " has_earlier boolean, has_later boolean",
-    )
+    paired, extend = later.join(sources, "anchor"), partial(_extend, lengths=lengths)
+    extended = materialize(map_batches(paired, extend, f"anchor long, words long, {_PLACED}"))
     return _compare_across_tasks(extended, "anchor", "words").where("has_earlier")
 
 
@@ -132,8 +132,7 @@ def _compare_across_tasks(seeds: DataFrame, *key: str) -> DataFrame:
     """
     spread = F.when(F.col("has_earlier"), F.col("doc_id"))
     same = Window.partitionBy(*key, spread).orderBy("doc_id", "start")
-    # What a task has seen decides where its seeds go, and must not change if it is run again.
-    return materialize(seeds).withColumns(
+    return seeds.withColumns(
         {
             "has_earlier": F.col("has_earlier") | F.lag("start").over(same).isNotNull(),
             "has_later": F.col("has_later") | F.lead("start").over(same).isNotNull(),
@@ -150,9 +149,9 @@ def _compare_within_task(doc_ids: np.ndarray, starts: np.ndarray, *key: np.ndarr
     return has_earlier, has_later
 
 
-def _winnow(words: Words, lengths: _Lengths) -> Columns:
+def _winnow(words: Words, hashes: np.ndarray, lengths: _Lengths) -> Columns:
     """Each seed's anchor, its first word, and the range of words that its windows cover."""
-    anchors = sequence_hashes(words.hashes(), lengths.anchor)
+    anchors = sequence_hashes(hashes, lengths.anchor)
     # With the place in the low half, a sliding minimum finds the leftmost of the least hashes.
     least = (anchors << 32) | np.arange(len(anchors), dtype=np.uint64)
     choices, covered = lengths.window - lengths.anchor + 1, 1
@@ -168,14 +167,27 @@ def _winnow(words: Words, lengths: _Lengths) -> Columns:
 
 
 def _seed(batches: Batches, lengths: _Lengths) -> Iterator[Output]:
+    """The seeds, which have no ``end``, but for the laps of loops, which are matches already."""
+
     def seeds_of(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
-        anchors, seeds, _, _ = _winnow(words, lengths)
+        hashes = words.hashes()
+        anchors, seeds, firsts, ends = _winnow(words, hashes, lengths)
         text = np.searchsorted(words.offsets, seeds, side="right") - 1
-        return anchors, batch["doc_id"].to_numpy()[text], seeds - words.offsets[text]
-
-    for anchors, doc_ids, starts in gathered(map(seeds_of, batches), SEEDS_AT_ONCE):
-        yield anchors, doc_ids, starts, *_compare_within_task(doc_ids, starts, anchors)
+        origin, lap_before = words.offsets[text], firsts - np.diff(seeds, prepend=0)
+        is_lap = ~run_starts(anchors, text) & (lap_before >= origin)
+        here, there, room = firsts[is_lap], lap_before[is_lap], (ends - firsts)[is_lap]
+        is_lap[is_lap.nonzero()] = _agreeing_words(hashes, hashes, here, there, room, 1) == room
+        starts = np.where(is_lap, firsts, seeds) - origin
+        return is_lap, anchors, batch["doc_id"].to_numpy()[text], starts, ends - origin
+
+    for is_lap, anchors, doc_ids, starts, ends in gathered(map(seeds_of, batches), SEEDS_AT_ONCE):
+        first, last = is_lap & ~np.roll(is_lap, 1), is_lap & ~np.roll(is_lap, -1)
+        settled = np.ones(first.sum(), bool)
+        yield anchors[first], doc_ids[first], starts[first], ends[last], settled, ~settled
+        anchors, doc_ids, starts = anchors[~is_lap], doc_ids[~is_lap], starts[~is_lap]
+        order = _compare_within_task(doc_ids, starts, anchors)
+        yield anchors, doc_ids, starts, pa.nulls(len(starts)), *order
 
 
 def _contexts(batches: Batches, seeds: str, lengths: _Lengths) -> Iterator[Output]:
@@ -183,7 +195,7 @@ def _contexts(batches: Batches, seeds: str, lengths: _Lengths) -> Iterator[Outpu
     for batch in batches:
         batch = batch.filter(pc.greater(batch[seeds].value_lengths(), 0))
         words = Words(batch["text"])
-        anchors, found, firsts, ends = _winnow(words, lengths)
+        anchors, found, firsts, ends = _winnow(words, words.hashes(), lengths)
         starts, offsets = flatten(batch[seeds])
         text = owners(np.diff(offsets))
         seed = np.searchsorted(found, words.offsets[text] + starts)

@@ -64,6 +64,11 @@ def test_repeat_at_the_end_of_a_very_long_text(spark):
     assert values(found, "doc_id", "n_removed") == [(0, 20), (1, 0), (2, 20)]
 
 
+def test_long_loop_keeps_its_first_lap_and_what_follows(spark):
+    found = remove_repeats(documents(spark, ["in " + "a b " * 200_000 + "out", "b a " * 30]))
+    assert values(found, "doc_id", "text") == [(0, "in a b out"), (1, "")]
+
+
 def test_odd_rows_and_settings(spark, as_if_huge):
     rows = [(-1, "a b"), (1, "z"), (1, "a b c"), (1, "a b c"), (None, "b c"), (2, None)]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "n_words", "start", "later")
