@@ -23,7 +23,7 @@ from ferryline.llm.tasks import Batches, Output, map_batches, materialize
 from ferryline.llm.tokens import ID_TYPE, text_encoder
 
 # The leftovers of this many tasks are merged by one, and leave at most one short sequence.
-TASKS_PER_MERGE = 64
+TASKS_PER_MERGE = 8
 # Larger portions have fewer distinct words for their size.
 PORTION_BYTES = 4 << 20
 
