@@ -71,10 +71,11 @@ def build_trie_model(
     counted = train_trigram_model(docs, READING, max_words, tokens_per_shard)
     build = partial(_build, shared=counted.smoothing, folder=folder)
     shards = counted.shards.select("target", "trigrams", "bigrams")
-    built = map_batches(shards, build, "n_ngrams long, size_bytes long").groupBy().sum().first()
+    built = materialize(map_batches(shards, build, "n_ngrams long, size_bytes long"))
+    n_ngrams, size_bytes = built.groupBy().sum().first()
     unigram_costs = quantise(counted.smoothing.value.unigram_probabilities).astype(np.uint16)
     shared = spark.sparkContext.broadcast(unigram_costs)
-    return TrieModel(folder, *built, counted.vocabulary, shared, counted.word_counts)
+    return TrieModel(folder, n_ngrams, size_bytes, counted.vocabulary, shared, counted.word_counts)
 
 
 def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.tasks import Batches, Output, map_batches, materialize
-from ferryline.llm.tokens import ID_TYPE, text_encoder
+from ferryline.llm.tasks import Batches, Output, map_batches, materialize, reused
+from ferryline.llm.tokens import ID_TYPE, TextEncoder
 
 # The leftovers of this many tasks are merged by one, and leave at most one short sequence.
 TASKS_PER_MERGE = 8
@@ -179,10 +179,10 @@ def _sequence_ids(task: int, merged: bool) -> Iterator[int]:
 def _pack_texts(
     batches: Batches, tokenizer: Broadcast, separator_id: int, limits: _Limits
 ) -> Iterator[Output]:
-    packer = _Packer(limits)
+    packer, encoder = _Packer(limits), reused(TextEncoder, tokenizer.value)
     sequence_ids = _sequence_ids(TaskContext.get().partitionId(), merged=False)
     for batch in batches:
-        ids, offsets = text_encoder(tokenizer.value).encode(batch["text"])
+        ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], separator_id)
         offsets = (offsets + np.arange(len(offsets))).tolist()
         finished = []

@@ -4,7 +4,7 @@ Neither needs a shuffle. The next-best segmentations of a long text differ from
 places, so they are given as edits of it.
 """
 
-from functools import cache, lru_cache, partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from ferryline.llm.piece_lattice import (
     best_paths,
     viterbi,
 )
-from ferryline.llm.tasks import Output, with_computed
+from ferryline.llm.tasks import Output, reused, with_computed
 
 # Larger portions have fewer distinct segments for their size.
 PORTION_BYTES = 4 << 20
@@ -85,14 +85,9 @@ def apply_edits(ids: Column, edits: Column) -> Column:
     return F.aggregate(F.reverse(edits), ids, apply)
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(model: bytes) -> PieceVocabulary:
-    return PieceVocabulary(model)
-
-
 def _share(frame: DataFrame, model: bytes) -> Broadcast:
     """Broadcast a model file, after refusing an unsuitable one before any job starts."""
-    _vocabulary(model)
+    PieceVocabulary(model)
     return frame.sparkSession.sparkContext.broadcast(model)
 
 
@@ -122,7 +117,7 @@ class _Segments:
 
 
 def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
-    vocabulary = _vocabulary(model.value)
+    vocabulary = reused(PieceVocabulary, model.value)
     data, offsets = text_bytes(texts)
     if vocabulary.adds_space:
         filled = np.diff(offsets) > 0
@@ -165,7 +160,7 @@ def _encode(texts: pa.Array, model: Broadcast, n_best: int) -> Output:
 
 
 def _decode(lists: pa.Array, model: Broadcast) -> Output:
-    vocabulary = _vocabulary(model.value)
+    vocabulary = reused(PieceVocabulary, model.value)
     ids, offsets = flatten(lists)
     known = (ids >= 0) & (ids < len(vocabulary.surfaces))
     surfaces = vocabulary.surfaces.take(ids[known].astype(np.int64))

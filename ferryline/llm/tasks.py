@@ -1,6 +1,7 @@
 """Running numpy work in Spark tasks, a bounded portion at a time, and keeping what it returns."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 Output = Sequence[np.ndarray | pa.Array | list]
+Tool = TypeVar("Tool")
+
+# What this process has built with ``reused``, and which of that its current task has asked for.
+_built: dict[tuple[Callable, bytes], Any] = {}
+_asked_for: set[tuple[Callable, bytes]] = set()
 
 
 def map_batches(
@@ -37,6 +43,7 @@ def map_batches(
     def task(batches: Batches) -> Batches:
         for columns in work(_portions(batches, portion_bytes)):
             yield _as_batch(columns, fields)
+        _end_task()
 
     return frame.mapInArrow(task, schema)
 
@@ -58,6 +65,7 @@ def with_computed(
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for portion in _portions(map(pa.RecordBatch.from_struct_array, rows), portion_bytes):
             yield _as_batch(work(*portion.columns), fields).to_struct_array()
+        _end_task()
 
     # Spark would run a deterministic function once more for a filter on its result.
     compute = F.arrow_udf(task, result_type).asNondeterministic()
@@ -66,6 +74,14 @@ def with_computed(
     return computed.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
+def reused(build: Callable[[bytes], Tool], source: bytes) -> Tool:
+    """What ``build`` makes of ``source``. A worker keeps it until one of its tasks does without."""
+    _asked_for.add(key := (build, source))
+    if key not in _built:
+        _built[key] = build(source)
+    return _built[key]
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder, and free the shuffle files that led up to it."""
     settings = frame.sparkSession.conf
@@ -116,6 +132,14 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 8 * PORTION_BYTES)
 
 
+def _end_task() -> None:
+    """A worker outlives its task, and what it holds on to would add to every later job's memory."""
+    for key in _built.keys() - _asked_for:
+        del _built[key]
+    _asked_for.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _portions(batches: Batches, size: int) -> Batches:
     """Slices of about ``size`` bytes. A larger row is never cut."""
     for batch in batches:

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from ferryline.llm import packing, tokens
 from ferryline.llm.packing import pack_documents
 from ferryline.llm.queries import PACKING_TOKENIZER
-from ferryline.llm.tokens import TextEncoder, read_tokenizer_file, text_encoder
+from ferryline.llm.tasks import reused
+from ferryline.llm.tokens import TextEncoder, read_tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import values
 
@@ -62,7 +63,7 @@ def unpacked(sequences, capacity):
 @settings(deadline=None, database=None, max_examples=500)
 @given(TEXTS)
 def test_word_by_word_gives_the_ids_of_whole_texts(definition, tokenizer, texts):
-    assert encoded_ids(text_encoder(definition), texts) == whole_ids(tokenizer, texts)
+    assert encoded_ids(reused(TextEncoder, definition), texts) == whole_ids(tokenizer, texts)
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
