@@ -4,8 +4,8 @@ A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>``
 Inside a text ``<|`` becomes ``<\\|``, and any ``<\\|`` that was there gets one backslash more. So
 no text can forge a marker, other text stays as it is, and the escaping can be undone.
 
-A conversation is worked on in sections of ``SECTION_TURNS`` turn numbers, so that a huge one is
-spread over many tasks. Each section is sent the turns before it that its first window may repeat.
+A conversation is worked on in sections of ``SECTION_TURNS`` turns, so that a huge one is spread
+over many tasks. Each section is sent the turns before it that its first window may repeat.
 """
 
 from collections.abc import Callable
@@ -13,13 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferryline.frames import measure
+from ferryline.operators.joins import having_keys, not_in
+from ferryline.operators.ordering import number_rows
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 SECTION_TURNS = 256
 # Two markers, the role and two line feeds.
 TEMPLATE_TOKENS = 5
 
-_SECTION = ["conv_id", "section"]
+_SECTION, _ORDER = ["conv_id", "section"], ["turn", "role", "text"]
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -56,9 +60,9 @@ def format_conversations(
     These cover the texts of the new assistant turns, by ``start`` from 0 and ``length`` in code
     points, so each is learned from once.
 
-    A null text or role is empty. A null ``turn`` comes last, rows of equal ``turn`` are all kept
-    and ordered by role and text, and a null ``conv_id`` is one conversation. Other columns are
-    ignored.
+    A null text or role is empty. ``turn`` gives only the order, so it may have gaps. A null one
+    comes last, rows of equal ``turn`` are all kept and ordered by role and text, and a null
+    ``conv_id`` is one conversation. Other columns are ignored.
     """
     if budget < 1 or not 0 <= history_turns < SECTION_TURNS:
         raise ValueError(f"the budget must be positive, and history below {SECTION_TURNS} turns")
@@ -67,8 +71,8 @@ def format_conversations(
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("section", F.floor(F.col("turn").cast("decimal(20)") / SECTION_TURNS))
-    sections = _gather_sections(_with_lead_ins(plain, history_turns), count_tokens)
+    )
+    sections = _gather_sections(_in_sections(plain, history_turns), count_tokens)
     spans = _choose_spans(budget, history_turns, history_tokens)
     return _render(sections.select("*", F.posexplode(spans).alias("number", "span")))
 
@@ -93,6 +97,23 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def _in_sections(turns: DataFrame, history_turns: int) -> DataFrame:
+    """Add ``section`` and ``leads_in``. Only conversations of several sections need numbering."""
+    lengths = turns.groupBy("conv_id").count()
+    long = measure(lengths.where(F.col("count") > SECTION_TURNS).select("conv_id"))
+    whole = not_in(turns, long.side, ["conv_id"]).selectExpr(
+        "*", "0L AS section", "false AS leads_in"
+    )
+    cut = number_rows(having_keys(turns, long), ["conv_id"], _ORDER, "place").selectExpr(
+        "conv_id",
+        f"(place - 1) div {SECTION_TURNS} AS section",
+        "place - 1 AS turn",
+        "role",
+        "text",
+    )
+    return whole.unionByName(_with_lead_ins(cut, history_turns))
+
+
 def _with_lead_ins(turns: DataFrame, history_turns: int) -> DataFrame:
     """The turns, and for each section copies of earlier ones, which are marked ``leads_in``."""
     near_end = F.pmod("turn", SECTION_TURNS) >= SECTION_TURNS - history_turns
@@ -115,12 +136,8 @@ def _with_lead_ins(turns: DataFrame, history_turns: int) -> DataFrame:
 
 
 def _gather_sections(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each section's ``turns`` in order, and ``before[i]``: the tokens of the first ``i`` of them.
-
-    Only a section with repeated turn numbers can be so long that it comes in more than one
-    ``part``.
-    """
-    place = F.row_number().over(Window.partitionBy(_SECTION).orderBy("turn", "role", "text")) - 1
+    """Each section's ``turns`` in order, and in ``before[i]`` the tokens of the first ``i``."""
+    place = F.row_number().over(Window.partitionBy(_SECTION).orderBy(_ORDER))
     written = turns.select(
         *_SECTION,
         place.alias("place"),
@@ -130,7 +147,7 @@ def _gather_sections(turns: DataFrame, count_tokens: Callable[[Column], Column])
     ).withColumn("tokens", (count_tokens(F.col("text")) + TEMPLATE_TOKENS).cast("long"))
     turn = F.struct("place", "role", "text", "tokens")
     return (
-        written.groupBy(*_SECTION, F.expr(f"place div {2 * SECTION_TURNS} AS part"))
+        written.groupBy(_SECTION)
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.count_if("leads_in").alias("leading"),
@@ -198,7 +215,7 @@ def _render(spans: DataFrame) -> DataFrame:
         .withColumn("lengths", F.transform("written", lambda it: F.length(it)))
         .select(
             "conv_id",
-            F.expr("(bigint(section) AS section, part, number) AS window_id"),
+            F.struct("section", "number").alias("window_id"),
             F.array_join("written", "").alias("text"),
             F.expr("aggregate(shown.tokens, 0L, (total, it) -> total + it)").alias("n_tokens"),
             F.size("shown").alias("n_turns"),

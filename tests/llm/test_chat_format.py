@@ -76,6 +76,24 @@ def test_windows_are_those_of_choosing_turn_by_turn(spark, monkeypatch, limits):
         assert window.n_tokens <= limits[0] or len(new) == 1
 
 
+@pytest.mark.parametrize("turns", [5, 30])
+@pytest.mark.parametrize("numbering", ["id * 1000 - 7", "id + 6", "3L", "bigint(NULL)"])
+def test_windows_depend_on_the_order_of_turns_and_not_on_their_numbers(
+    spark, monkeypatch, numbering, turns
+):
+    def windows(turn):
+        rows = spark.range(turns).selectExpr(
+            "1 AS conv_id",
+            f"{turn} AS turn",
+            "if(id = 0, 'system', 'user') AS role",
+            "format_string('turn %02d', id) AS text",
+        )
+        return read_back(format_conversations(rows, budget=50))
+
+    monkeypatch.setattr(chat_format, "SECTION_TURNS", 8)
+    assert windows(numbering) == windows("id")
+
+
 def test_template_and_mask_of_one_window(spark):
     rows = [(1, 0, "user", "Hi <|x"), (1, 1, "assistant", "Hello")]
     (window,) = format_conversations(table(spark, TURNS, rows)).collect()
@@ -123,9 +141,10 @@ def test_odd_rows_are_all_kept_in_a_fixed_order(spark, monkeypatch):
         format_conversations(turns, budget=0)
 
 
-def test_huge_conversation_is_spread_over_tasks_without_python(spark, as_if_huge):
+@pytest.mark.parametrize("turn, text", [("id", "'x'"), ("bigint(NULL)", "string(id)")])
+def test_huge_conversation_is_spread_over_tasks_without_python(spark, as_if_huge, turn, text):
     turns = spark.range(20_000).selectExpr(
-        "1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text"
+        "1 AS conv_id", f"{turn} AS turn", "'user' AS role", f"{text} AS text"
     )
     windows = format_conversations(turns)
     assert not re.search("Python|Arrow|Pandas", physical_plan(digest_conversations(windows)))
