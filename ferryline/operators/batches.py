@@ -1,6 +1,6 @@
 """Batches: the numbered portions in which a step's rows are logged, checked and worked off."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,25 @@ def assign_batches(rows: DataFrame, step: Sequence[str], size: int | None) -> Da
     )
 
 
+def failing_batches(
+    batches: range, store: Callable[[range], None]
+) -> Iterator[tuple[int, Exception]]:
+    """Store batches in order, halving any range that fails, and yield each one that fails alone.
+
+    When a batch is yielded, none after it has been stored.
+    """
+    pending = [batches] if batches else []
+    while pending:
+        some = pending.pop()
+        try:
+            store(some)
+        except Exception as error:
+            if middle := len(some) // 2:
+                pending += [some[middle:], some[:middle]]
+            else:
+                yield some[0], error
+
+
 def progress_rows(totals: DataFrame, size: int | None, *carried: str) -> DataFrame:
     """The log of finished steps, from their table_name, step_number, row_count and ``carried``.
 

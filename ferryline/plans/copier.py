@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ferryline.frames import Measured, checkpoint, local_frame, measure
 from ferryline.operators import constraints
-from ferryline.operators.batches import assign_batches
+from ferryline.operators.batches import assign_batches, failing_batches
 from ferryline.operators.contents import ADDRESS
 from ferryline.operators.error_rules import RuleBook
+from ferryline.operators.filters import union_all
 from ferryline.operators.ordering import best_rows, number_rows
 from ferryline.operators.routing import in_span, measure_tables, only_tenant
 from ferryline.plans.delta import Delta
@@ -25,6 +27,7 @@ from ferryline.session import side_by_side
 from ferryline.sources.warehouse import Draft, Warehouse
 
 _MOVED = schema_of(table_name=TEXT, stream_id=TEXT, action=TEXT, distance=INT)
+_SKIPS_BATCH = "NOT is_fatal AND error_scope <> 'Table'"
 
 
 class _Screened(NamedTuple):
@@ -129,14 +132,21 @@ class Copier:
                 screened.delta.store(draft, accepted)
                 ends = _step_ends(screened, steps)
         except Exception as error:
+            if screened and self._may_skip_batches(screened, steps, error):
+                return self._store_by_batch(screened, steps)
             tables, steps = (screened.delta.tables, steps) if screened else (tables, ())
             self._recover(tables, plan, steps, error)
             return False
+        return self._log_stored(screened, ends, began)
+
+    def _log_stored(self, screened: _Screened, ends: Measured, began: datetime) -> bool:
+        """Tell the journal how some steps ended. Returns whether all their rows were stored."""
         self._journal.end_steps(ends.frame, began)
         if ends.totals["withheld"]:
             rows = constraints.unfinished_batch_rows(screened.plan.frame, screened.refused)
             self._journal.add_batches(rows, screened.refused, began)
-        self.moved = self.moved.unionByName(accepted.frame.select(_MOVED.names))
+        stored = screened.plan.frame.where("NOT withheld")
+        self.moved = self.moved.unionByName(stored.select(_MOVED.names))
         self._has_copied = True
         return not ends.totals["withheld"]
 
@@ -155,8 +165,7 @@ class Copier:
             return _Screened(delta, plan, None)
         attributes = delta.blobs.drop("file_stream", "source_table", ADDRESS)
         rows = attributes.join(plan.side.drop("withheld"), "stream_id")
-        rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
-        batched = checkpoint(assign_batches(rows, TABLE_STEP, self._request.batch_size))
+        batched = checkpoint(self._in_batches(rows))
         refused = checkpoint(constraints.refused_batches(batched, target, checks, self._rules))
         fatal = best_rows(refused.where("is_fatal"), ["table_name"], F.struct(TABLE_BATCH))
         if not fatal.isEmpty():
@@ -170,6 +179,59 @@ class Copier:
         columns = [*plan.frame.columns, "step_number", "batch_number"]
         return _Screened(delta, measure(marked.select(columns)), refused)
 
+    def _in_batches(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("step_number", F.col("step").cast("tinyint"))
+        return assign_batches(rows, TABLE_STEP, self._request.batch_size)
+
+    def _may_skip_batches(
+        self, screened: _Screened, steps: Sequence[int], error: Exception
+    ) -> bool:
+        """Whether a failed write is traced to one step of one table, and costs only its batch.
+
+        Constraints were checked on the step as a whole, and needn't hold for a part of it.
+        """
+        tables = screened.delta.tables
+        if len(steps) > 1 or self._request.constraints or self.stopped:
+            return False
+        return not self._verdicts(tables, steps, error).where(_SKIPS_BATCH).isEmpty()
+
+    def _store_by_batch(self, screened: _Screened, steps: Sequence[int]) -> bool:
+        """Write a failed step again, and withhold only the batches that still fail."""
+        began, delta = self._journal.now(), screened.delta
+        plan = measure(self._in_batches(screened.plan.frame), last="zeroifnull(max(batch_number))")
+
+        def store(batches: range) -> None:
+            rows = plan.narrowed("*", where=f"batch_number BETWEEN {batches[0]} AND {batches[-1]}")
+            with self._warehouse.update() as draft:
+                self._journal.queue_parents(draft, rows.frame)
+                delta.store(draft, rows)
+
+        errors, reached = {}, plan.totals["last"]
+        for batch, error in failing_batches(range(1, reached + 1), store):
+            verdict = measure(
+                self._verdicts(delta.tables, steps, error).withColumn("batch_number", F.lit(batch)),
+                is_fatal="max(is_fatal)",
+                goes_on=f"max({_SKIPS_BATCH})",
+            )
+            errors[batch] = verdict.frame
+            if verdict.totals["is_fatal"]:
+                self.stopped, self.cause = True, error
+                self._journal.fatal_messages.append(_message(error))
+            if not verdict.totals["goes_on"] or len(errors) >= self._request.max_failed_batches:
+                reached = batch
+                break
+        number = F.col("batch_number")
+        marked = plan.frame.withColumn("withheld", number.isin(list(errors)) | (number > reached))
+        refused = union_all(errors.values()) if errors else None
+        screened = _Screened(delta, replace(plan, frame=marked), refused)
+        return self._log_stored(screened, _step_ends(screened, steps, self.stopped), began)
+
+    def _verdicts(self, tables: Measured, steps: Sequence[int], error: Exception) -> DataFrame:
+        """What the rules make of an error in each table and step. They excuse only job failures."""
+        suspects = _suspects(tables, steps, error)
+        may_go_on = is_job_failure(error) and not self.stopped
+        return self._rules.classify(suspects) if may_go_on else suspects
+
     def _recover(
         self, tables: Measured, plan: Measured | None, steps: Sequence[int], error: Exception
     ) -> None:
@@ -178,8 +240,7 @@ class Copier:
         ``steps`` are those that were being written; none if the failure came while planning.
         """
         count, may_go_on = tables.frame.count(), is_job_failure(error) and not self.stopped
-        suspects = _suspects(tables, steps if len(steps) == 1 else [SETUP_STEP, *steps], error)
-        verdicts = self._rules.classify(suspects) if may_go_on else suspects
+        verdicts = self._verdicts(tables, steps if len(steps) == 1 else [SETUP_STEP, *steps], error)
         excusable = not verdicts.where("NOT is_fatal").isEmpty()
         if count > 1 and excusable:
             numbered = checkpoint(number_rows(tables.frame, [], ["table_name"], "place"))
@@ -223,14 +284,15 @@ def _suspects(tables: Measured, steps: Sequence[int], error: Exception) -> DataF
     return places.withColumns(_described(error) | {"error_scope": F.lit("Table")})
 
 
-def _step_ends(screened: _Screened, steps: Sequence[int]) -> Measured:
+def _step_ends(screened: _Screened, steps: Sequence[int], fatal: bool = False) -> Measured:
     """A step with withheld rows is not completed, which is what holds its watermark back."""
+    failed = "Failed" if fatal else "FailedNonFatal"
     counted = screened.delta.per_step(screened.plan.frame, "count_if(withheld) AS withheld")
     ends = counted.where(F.col("step").isin(*steps)).selectExpr(
         "table_name",
         "step AS step_number",
         "row_count - withheld AS row_count",
-        "if(withheld = 0, 'Completed', 'FailedNonFatal') AS ending",
+        f"if(withheld = 0, 'Completed', '{failed}') AS ending",
         "nullif(withheld, 0) || ' rows were withheld, and wait for a later run.' AS reason",
     )
     return measure(ends, withheld="count(reason)")

@@ -34,7 +34,7 @@ class ExtractRequest:
         source_table: Run only the configs that copy from this source table.
         metadata_table: Run only the configs that read this metadata table.
         unit: Copy only this business unit's changes. Such a run moves no watermark.
-        batch_size: Rows per batch in the log and under ``constraints``.
+        batch_size: Rows per batch in the log, under ``constraints`` and when a write fails.
         run_id: The id to run under. If it is logged already, that run is resumed with its settings.
         started_at: The time that windows are counted from. None means now.
         barred: Ids of blobs not to copy even as parents, besides those the warehouse bars.
@@ -48,6 +48,8 @@ class ExtractRequest:
             its source and metadata ``tables``, and the ``columns`` that it names.
         keep_going: If a check finds a fatal fault, still copy all sound tables, and return the
             ``Failed`` run instead of raising.
+        max_failed_batches: When the writes of this many batches of a step have failed, the fault
+            is taken to be a general one, and the rest of the step waits for a later run.
     """
 
     run_type: str = DELTA
@@ -68,6 +70,7 @@ class ExtractRequest:
     by_source: bool = False
     checks: Collection[str] = SETUP_CHECKS
     keep_going: bool = False
+    max_failed_batches: int = 20
 
     def __post_init__(self) -> None:
         check_run_type(self.run_type)

@@ -501,7 +501,10 @@ def test_single_table_report_gives_no_step_to_rows_of_earlier_runs(spark, site,
     assert (steps["ROOT"], steps["AT_END"]) == (None, 1)
 
 
-def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monkeypatch):
+@pytest.mark.parametrize("scope, batches", [("Table", [0]), ("Batch", [1, 2])])
+def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(
+    site, monkeypatch, scope, batches
+):
     def on_a_full_disk(rows, name):
         """The message is made up for the test."""
         if name == "target_blobs":
@@ -510,7 +513,8 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monk
             rows = rows.withColumn("name", F.when(fits, F.col("name")).otherwise(failure))
         return conform(rows, name)
 
-    conform, rules = storage.conform, [rule(1, False, error_number=1105, applies_to_step=2)]
+    conform = storage.conform
+    rules = [rule(1, False, error_number=1105, applies_to_step=2) | {"error_scope": scope}]
     warehouse = site(table_config=[config(name) for name in NORTH[:2]], error_rules=rules)
     with monkeypatch.context() as patch:
         patch.setattr(storage, "conform", on_a_full_disk)
@@ -518,7 +522,8 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monk
     assert (first.status, failures(warehouse)) == (
         "SucceededWithErrors", [(NORTH[0], 2, "FailedNonFatal")]
     )
-    assert values(warehouse.read("run_errors"), "step_number", "error_number") == [(2, 1105)]
+    errors = values(warehouse.read("run_errors"), *BATCH_KEY[2:], "error_number")
+    assert errors == [(2, batch, 1105) for batch in batches]
     assert list(watermarks(warehouse).values()) == [WATERMARK, WINDOW_END]
 
     rest = run_extract(warehouse, REQUEST).stored
@@ -529,6 +534,71 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(site, monk
     assert mapping(mended, "stream_id", "step") == mapping(sound, "stream_id", "step")
 
 
+def fail_writes(patch, messages):
+    """Make the write of some blobs fail, each with a message that is made up for the test."""
+
+    def failing(rows, name):
+        for blob_id, message in messages.items() if name == "target_blobs" else ():
+            failure = F.when(F.col("stream_id") == blob_id, F.raise_error(message))
+            rows = rows.withColumn("name", failure.otherwise(F.col("name")))
+        return conform(rows, name)
+
+    conform = storage.conform
+    patch.setattr(storage, "conform", failing)
+
+
+SKIP_BAD_BLOCKS = rule(1, False, message_pattern="%bad block%") | {"error_scope": "Batch"}
+
+
+def test_failing_write_costs_only_its_batch(site, monkeypatch):
+    warehouse = site(error_rules=[SKIP_BAD_BLOCKS])
+    with monkeypatch.context() as patch:
+        fail_writes(patch, {"UNDER_BARRED": "bad block"})
+        first = run_extract(warehouse, replace(REQUEST, batch_size=2))
+    assert values(warehouse.read("run_errors"), *BATCH_KEY[2:], "error_scope") == [(3, 2, "Batch")]
+    assert set(STEPS) - set(target_steps(warehouse)) == {"SECOND_UNIT", "UNDER_BARRED"}
+    assert step_log(warehouse, 3) == [
+        (1, "InProgress", 2, 2),
+        (2, "Error", 0, 2),
+        (3, "InProgress", 2, 4),
+        (4, "InProgress", 1, 5),
+        (999999, "FailedNonFatal", 0, 5),
+    ]
+    assert (first.status, watermarks(warehouse)) == ("SucceededWithErrors", {TABLE: WATERMARK})
+
+    rest = run_extract(warehouse, ExtractRequest(run_id=first.run_id)).stored
+    assert values(rest, "stream_id") == ["SECOND_UNIT", "UNDER_BARRED"]
+    assert values(warehouse.read("target_blobs"), "stream_id") == sorted(STEPS | HELD)
+    assert watermarks(warehouse) == {TABLE: WINDOW_END}
+    assert step_log(warehouse, 3)[0] == (0, "Completed", 0, 7)
+
+
+def test_step_with_too_many_failing_batches_waits_for_a_later_run(site, monkeypatch):
+    warehouse = site(error_rules=[SKIP_BAD_BLOCKS])
+    fail_writes(monkeypatch, {"UNDER_BARRED": "bad block"})
+    result = run_extract(warehouse, replace(REQUEST, batch_size=2, max_failed_batches=1))
+    assert values(result.stored.where("step = 3"), "stream_id") == ["DEEP_FILE", "LOWER_CASE_UNIT"]
+    assert step_log(warehouse, 3)[-1] == (999999, "FailedNonFatal", 0, 2)
+    assert watermarks(warehouse) == {TABLE: WATERMARK}
+
+
+def test_fatal_error_in_a_later_batch_stops_the_run(site, monkeypatch):
+    def store(delta, draft, plan):
+        """The messages are made up for the test."""
+        for blob_id, message in [("UNDER_BARRED", "bad block"), ("UNDER_CHILD", "no rule fits")]:
+            plan.frame.select(F.assert_true(F.col("stream_id") != blob_id, message)).collect()
+        sound_store(delta, draft, plan)
+
+    warehouse, sound_store = site(error_rules=[SKIP_BAD_BLOCKS]), Delta.store
+    monkeypatch.setattr(Delta, "store", store)
+    with pytest.raises(ExtractFailed, match="no rule fits"):
+        run_extract(warehouse, replace(REQUEST, batch_size=2))
+    assert values(warehouse.read("run_errors"), "batch_number") == [2, 3]
+    assert step_log(warehouse, 3)[-1] == (999999, "Failed", 0, 2)
+    assert values(warehouse.read("runs"), "status") == ["Failed"]
+    assert watermarks(warehouse) == {TABLE: WATERMARK}
+
+
 def failing_for(table):
     """Steps whose Spark job fails, with a message made up for the test, on one table's rows."""
 
