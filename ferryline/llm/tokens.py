@@ -2,19 +2,32 @@
 
 import json
 import os
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-
-from ferryline.llm.arrays import Columns, binary_array, take_rows, text_bytes
+from tokenizers.pre_tokenizers import ByteLevel
+
+from ferryline.llm.arrays import (
+    Columns,
+    binary_array,
+    offsets_of,
+    run_starts,
+    take_rows,
+    text_bytes,
+)
 from ferryline.llm.words import is_space
 
 ID_TYPE = np.dtype("<u4")
 # Remembering this many words takes a worker about 70 MB.
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_BYTES = 64
+# A word by itself takes the tokenizer twice as long, so new ones are joined to texts of this size.
+JOINED_BYTES = 1024
+TEXTS_PER_CALL = 16
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -36,50 +49,98 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _ends_tokens_with_words(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Columns:
         """The ids of all texts, and the offset of each text's. A null text is empty."""
         data, text_offsets = text_bytes(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._can_cut(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        encoded, sizes = text_bytes(pa.array(self._ids_of(parts.dictionary), pa.binary()))
+        encoded, sizes = text_bytes(self._ids_of(parts.dictionary))
         ids, offsets = take_rows(
             encoded.view(ID_TYPE), sizes // ID_TYPE.itemsize, parts.indices.to_numpy()
         )
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        parts = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, parts))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            texts = [parts[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(parts[place]) <= LONGEST_REMEMBERED_BYTES:
-                    self._remembered[parts[place]] = found[place]
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """Each part's ids as bytes. Only those that aren't remembered are tokenised."""
+        found = pa.array(list(map(self._remembered.get, _listed(parts))), pa.binary())
+        if not found.null_count:
+            return found
+        new = parts.filter(found.is_null())
+        ids = self._tokenise(new)
+        is_short = pc.binary_length(new).to_numpy() <= LONGEST_REMEMBERED_BYTES
+        self._remembered.update(compress(zip(_listed(new), _listed(ids)), is_short.tolist()))
         if len(self._remembered) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the newest make room.
             while len(self._remembered) > REMEMBERED_WORDS * 3 // 4:
                 self._remembered.popitem()
-        return found
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _tokenise(self, parts: pa.Array) -> pa.Array:
+        """Parts are joined only where they could be cut again, so no token lies in two of them."""
+        data, offsets = text_bytes(_as_text(parts))
+        starts = offsets[:-1]
+        opens = run_starts(starts // JOINED_BYTES) | ~self._can_cut(data)[starts]
+        texts = _listed(binary_array(data, np.append(starts[opens], len(data))).view(pa.string()))
+        by_text = [
+            np.array(encoding.ids, ID_TYPE)
+            for first in range(0, len(texts), TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[first : first + TEXTS_PER_CALL], add_special_tokens=False
+            )
+        ]
+        ids = np.concatenate(by_text)
+        if self._by_word:
+            id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        else:
+            id_offsets = offsets_of(np.array([len(some) for some in by_text]))
+        return binary_array(ids.view(np.uint8), id_offsets * ID_TYPE.itemsize)
+
+
+def _listed(values: pa.Array) -> list:
+    """Like ``to_pylist``, without an Arrow scalar for every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _as_text(parts: pa.Array) -> pa.Array:
+    """Byte strings as text, with U+FFFD for what isn't UTF-8."""
+    try:
+        return parts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([part.decode(errors="replace") for part in _listed(parts)])
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for, if its token has one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
 
 
 def _ends_tokens_with_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokens spell out a text byte for byte, and none runs on past a word's end."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["rstrip"]
+            token["lstrip"]
+            or token["rstrip"]
             or token["single_word"]
             or token["content"].split() != [token["content"]]
             for token in definition.get("added_tokens", [])

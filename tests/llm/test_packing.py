@@ -1,5 +1,6 @@
 """Tokenising word by word, and packing, against tokenising whole texts."""
 
+import json
 import random
 from collections import defaultdict
 
@@ -76,6 +77,22 @@ def test_encoder_of_any_kind_stays_right_while_it_forgets_words(monkeypatch, nam
         assert encoded_ids(encoder, texts) == whole_ids(tokenizer, texts)
 
 
+def test_bytes_that_are_not_utf8_shift_no_other_words_ids(definition, tokenizer):
+    """The corrupted texts are made up for the test."""
+    raw = [b"one \xff two\xe2\x82 three", b" \x80\x80 four\xc2", b" five six"]
+    ids, offsets = TextEncoder(definition).encode(pa.array(raw).view(pa.string()))
+    expected = whole_ids(tokenizer, [text.decode(errors="replace") for text in raw])
+    assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_added_token_may_swallow_the_space_before_it(definition):
+    changed = json.loads(definition)
+    changed["added_tokens"][0]["lstrip"] = True
+    changed, texts = json.dumps(changed).encode(), ["a   <|endoftext|> b c", " b d", " c"]
+    expected = whole_ids(Tokenizer.from_buffer(changed), texts)
+    assert encoded_ids(TextEncoder(changed), texts) == expected
+
+
 @pytest.mark.parametrize("open_windows, max_padding", [(64, 4), (3, 0), (1, 10), (16, 128)])
 def test_every_token_is_packed_once(
     spark, definition, tokenizer, monkeypatch, open_windows, max_padding
