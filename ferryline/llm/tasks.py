@@ -1,5 +1,7 @@
 """Running numpy work in Spark tasks, a bounded portion at a time, and keeping what it returns."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, TypeVar
 
@@ -138,6 +140,9 @@ def _end_task() -> None:
         del _built[key]
     _asked_for.clear()
     pa.default_memory_pool().release_unused()
+    # The GNU C library keeps what numpy and the tokenizers have freed until it is asked for it.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def _portions(batches: Batches, size: int) -> Batches:
