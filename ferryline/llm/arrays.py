@@ -51,12 +51,33 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> Columns:
-    """The distinct keys in ascending order, and the sum of each column of values for every key."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(run_starts(keys))
-    return keys[first], *(np.add.reduceat(column[order], first) for column in values)
+def key_order(keys: np.ndarray, *further: np.ndarray, stable: bool = False) -> np.ndarray:
+    """The order by several columns, which is quick where the first decides nearly all of it."""
+    order = np.argsort(keys, stable=stable)
+    if further:
+        opens = run_starts(keys[order])
+        run, mixed = np.cumsum(opens) - 1, np.zeros(len(keys), bool)
+        mixed[run[run_starts(*(column[order] for column in further)) & ~opens]] = True
+        places = np.flatnonzero(mixed[run])
+        tied = order[places]
+        order[places] = tied[np.lexsort([column[tied] for column in (*further[::-1], keys)])]
+    return order
+
+
+def sum_by_key(*columns: np.ndarray, key_columns: int = 1) -> Columns:
+    """The distinct keys in ascending order, and the sum of each column after them for every key."""
+    order = key_order(*columns[:key_columns])
+    keys = [column[order] for column in columns[:key_columns]]
+    first = np.flatnonzero(run_starts(*keys))
+    sums = (np.add.reduceat(column[order], first) for column in columns[key_columns:])
+    return *(column[first] for column in keys), *sums
+
+
+def count_keys(*keys: np.ndarray) -> Columns:
+    """The distinct keys of one or more columns in ascending order, and how often each occurs."""
+    if len(keys) == 1:
+        return np.unique(keys[0], return_counts=True)
+    return sum_by_key(*keys, np.ones(len(keys[0]), np.int64), key_columns=len(keys))
 
 
 def joined(parts: Iterable[Columns]) -> Columns:

@@ -6,6 +6,7 @@ sent to groups of targets first, and are dealt out further from there.
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -25,35 +26,63 @@ ENTRIES_AT_ONCE = 1 << 20
 # It deals them out to no more targets, or groups of targets, than this.
 FAN_OUT = 256
 
+# A block starts with its numbers of columns and entries.
+_HEADER = struct.Struct("<BI")
+
 Producer = Callable[[Batches], Iterable[Columns]]
 Router = Callable[[np.ndarray], np.ndarray]
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """One block. Key differences, with their bytes ordered by significance, compress well."""
-    columns = np.stack([np.diff(keys, prepend=0), *values]).astype("<i8", copy=False)
-    planes = columns.view(np.uint8).reshape(len(columns), len(keys), 8).transpose(0, 2, 1)
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(planes.size), []
-    for plane in np.ascontiguousarray(planes).reshape(-1, len(keys)):
+    """One block. Key differences, with their bytes ordered by significance, compress well.
+
+    Of a column that is mostly zero, only a bitmap and the other numbers are stored.
+    """
+    planes, sparse = [], []
+    for column in (np.diff(keys, prepend=0), *values):
+        filled = column != 0
+        sparse.append(bool(2 * np.count_nonzero(filled) < len(keys)))
+        if sparse[-1]:
+            planes.append(np.packbits(filled))
+            column = column[filled]
+        if len(column):
+            planes.extend(np.ascontiguousarray(column, "<i8")[:, None].view(np.uint8).T.copy())
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    parts = [_HEADER.pack(len(sparse), len(keys)), bytes(sparse)]
+    for plane in planes:
         # Each plane gets a code of its own, as their bytes are spread very differently.
         parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([bytes([len(columns)]), *parts, stream.flush()])
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(block: bytes) -> Columns:
     """The columns of a block."""
-    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
-    steps, *values = np.stack(list(planes.swapaxes(0, 1)), axis=-1).view("<i8")[..., 0]
-    return np.cumsum(steps), *values
+    width, entries = _HEADER.unpack_from(block)
+    data = np.frombuffer(zstandard.decompress(block[_HEADER.size + width :]), np.uint8)
+    columns, bitmap_bytes = np.zeros((width, entries), np.int64), -(-entries // 8)
+    for column, sparse in zip(columns, block[_HEADER.size : _HEADER.size + width]):
+        places, stored = slice(None), entries
+        if sparse:
+            places = np.flatnonzero(np.unpackbits(data[:bitmap_bytes]).view(bool))
+            data, stored = data[bitmap_bytes:], len(places)
+        planes, data = data[: 8 * stored].reshape(8, stored), data[8 * stored :]
+        column[places] = np.stack(list(planes), axis=-1).view("<i8")[:, 0]
+    return np.cumsum(columns[0], out=columns[0]), *columns[1:]
 
 
 def send(
-    frame: DataFrame, produce: Producer, target_of: Router, targets: int, summed: bool = True
+    frame: DataFrame,
+    produce: Producer,
+    target_of: Router,
+    targets: int,
+    summed: bool = True,
+    key_columns: int = 1,
 ) -> DataFrame:
     """Rows of ``BLOCK_SCHEMA`` with the sorted entries that ``produce`` makes of each partition.
 
-    ``target_of`` gives each key its target, below ``targets``. If the values are ``summed`` by key
-    in the end, that is also done on the way, which thins out what a hot target is sent.
+    ``target_of`` gives each key its target, below ``targets``. If the values are ``summed`` by the
+    first ``key_columns`` in the end, that is also done on the way, which thins out what a hot
+    target is sent.
     """
     stride = 1
     while stride * FAN_OUT < targets:
@@ -66,7 +95,8 @@ def send(
         # A group is shared out among as many tasks as it has targets.
         lane, tasks = F.spark_partition_id() % stride, shuffle_partitions(frame.sparkSession)
         frame = blocks.repartition(tasks, "target", lane).sortWithinPartitions("target")
-        produce, stride = partial(_pass_on, summed=summed), stride // FAN_OUT
+        produce = partial(_pass_on, summed=summed, key_columns=key_columns)
+        stride //= FAN_OUT
 
 
 def by_target(blocks: DataFrame) -> DataFrame:
@@ -81,11 +111,13 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def add_up(parts: Iterable[Columns], most: float = math.inf) -> Iterator[Columns]:
+def add_up(
+    parts: Iterable[Columns], most: float = math.inf, key_columns: int = 1
+) -> Iterator[Columns]:
     """The sums by key. With ``most`` distinct keys they are yielded, and are begun anew."""
     totals: list[Columns] = []
     for part in gathered(parts, ENTRIES_AT_ONCE):
-        totals = [sum_by_key(*joined([*totals, part]))]
+        totals = [sum_by_key(*joined([*totals, part]), key_columns=key_columns)]
         if len(totals[0][0]) >= most:
             yield totals.pop()
     yield from totals
@@ -107,10 +139,10 @@ def _deal(batches: Batches, produce: Producer, target_of: Router, stride: int) -
         yield targets[edges[:-1]], [pack(*(column[it] for column in columns)) for it in slices]
 
 
-def _pass_on(batches: Batches, summed: bool) -> Iterator[Columns]:
+def _pass_on(batches: Batches, summed: bool, key_columns: int) -> Iterator[Columns]:
     for _, parts in entries_by_target(batches):
         if summed:
-            yield from add_up(parts, ENTRIES_AT_ONCE)
+            yield from add_up(parts, ENTRIES_AT_ONCE, key_columns)
             continue
         for columns in gathered(parts, ENTRIES_AT_ONCE):
             order = np.argsort(columns[0], kind="stable")

@@ -4,7 +4,7 @@ The model is a table with one row of counts per shard. Only the unigram probabil
 and nine discounts are held by the application itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, run_starts
+from ferryline.llm.arrays import Columns, count_keys, run_starts
 from ferryline.llm.blocks import (
     BLOCK_SCHEMA,
     add_up,
@@ -69,6 +69,33 @@ class Order(NamedTuple):
     backoffs: np.ndarray
 
 
+class Unigrams(NamedTuple):
+    """Probabilities by how many different words a word follows, interpolated with equal shares."""
+
+    by_count: np.ndarray
+    equal_share: float
+    total: int
+
+    @classmethod
+    def fit(
+        cls, follows: np.ndarray, further: int = 0, having: Sequence[int] = (0,) * 5
+    ) -> "Unigrams":
+        """From each id's count, and of words without an id only a summary.
+
+        That is the sum of their counts, ``further``, and how many have 1, 2, 3, 4 and more.
+        """
+        # No text goes on with START, which therefore gets no share.
+        outcomes, total = len(follows) - 1 + sum(having), int(follows.sum()) + further
+        having = np.bincount(np.minimum(follows, 5), minlength=6)[1:] + np.array(having)
+        by_count = discounts(having[:4].tolist())
+        taken = having @ by_count[[1, 2, 3, 3, 3]] if total else 1
+        return cls(by_count, taken / outcomes, max(total, 1))
+
+    def of(self, follows: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts."""
+        return (follows - self.by_count[np.minimum(follows, 3)] + self.equal_share) / self.total
+
+
 def train_trigram_model(
     docs: DataFrame, reading: Reading, max_words: int, tokens_per_shard: int = 1 << 20
 ) -> TrigramModel:
@@ -81,25 +108,35 @@ def train_trigram_model(
     vocabulary = choose_vocabulary(word_counts, docs.count(), reading, max_words, tokens_per_shard)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    trigrams = _merge(trigram_counts(docs, shared))
-    bigrams = _merge(_bigram_counts(trigrams, shared))
+    trigrams, bigrams = count_ngrams(docs, shared)
+    follows = continuation_counts(bigrams, len(vocabulary.counts))
     smoothing = Smoothing(
-        _unigram_probabilities(bigrams, len(vocabulary.counts)),
-        _table_discounts(bigrams),
-        _table_discounts(trigrams),
+        Unigrams.fit(follows).of(follows), table_discounts(bigrams), table_discounts(trigrams)
     )
+    shards = shard_table(shared, trigrams, bigrams=bigrams)
+    return TrigramModel(shared, spark.sparkContext.broadcast(smoothing), shards, word_counts)
 
-    # Every shard of a split word needs all the bigrams that start with it: one per id at most.
-    copies = map_batches(
-        bigrams.select("target", "block"), partial(_copy, shared=shared), BLOCK_SCHEMA
-    )
+
+def count_ngrams(docs: DataFrame, shared: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """A block of trigram counts per shard, and one of bigram counts per home of a word."""
+    trigrams = _merge(trigram_counts(docs, shared), shared.value.key_columns(3))
+    return trigrams, _merge(_bigram_counts(trigrams, shared), shared.value.key_columns(2))
+
+
+def shard_table(shared: Broadcast, trigrams: DataFrame, **by_home: DataFrame) -> DataFrame:
+    """A row per shard with its trigrams, and with the named blocks of its home."""
     shards = (
-        spark.range(vocabulary.shards)
+        trigrams.sparkSession.range(shared.value.shards)
         .selectExpr("int(id) AS target")
         .join(trigrams.selectExpr("target", "tokens", "block AS trigrams"), "target", "left")
-        .join(copies.toDF("target", "bigrams"), "target", "left")
     )
-    return TrigramModel(shared, spark.sparkContext.broadcast(smoothing), shards, word_counts)
+    # Every shard of a split word needs all the bigrams that start with it.
+    for name, blocks in by_home.items():
+        copies = map_batches(
+            blocks.select("target", "block"), partial(_copy, shared=shared), BLOCK_SCHEMA
+        )
+        shards = shards.join(copies.toDF("target", name), "target", "left")
+    return shards
 
 
 def discounts(count_of_counts: list[int]) -> np.ndarray:
@@ -116,12 +153,20 @@ def discounts(count_of_counts: list[int]) -> np.ndarray:
 def estimate(trigrams: bytes | None, bigrams: bytes | None, smoothing: Smoothing) -> list[Order]:
     """A shard's bigram and trigram probabilities, from its blocks of counts."""
     nothing = np.zeros((2, 0), np.int64)
-    keys, counts = unpack(bigrams) if bigrams else nothing
-    lower = smoothing.unigram_probabilities[keys & ID_MASK]
-    second = _interpolate(keys, counts, smoothing.bigram_discounts, lower)
-    keys, counts = unpack(trigrams) if trigrams else nothing
-    lower = second.probabilities[np.searchsorted(second.ngrams, bigram_keys(keys))]
-    return [second, _interpolate(keys, counts, smoothing.trigram_discounts, lower)]
+    counts = (unpack(block) if block else nothing for block in (trigrams, bigrams))
+    return estimate_orders(*counts, smoothing, ID_BITS)
+
+
+def estimate_orders(
+    trigrams: Columns, bigrams: Columns, smoothing: Smoothing, bits: int
+) -> list[Order]:
+    """Like ``estimate``, from sorted keys with ``bits`` bits to a word, and their counts."""
+    keys, counts = bigrams
+    lower = smoothing.unigram_probabilities[keys & (1 << bits) - 1]
+    second = _interpolate(keys, counts, smoothing.bigram_discounts, lower, bits)
+    keys, counts = trigrams
+    lower = second.probabilities[np.searchsorted(second.ngrams, bigram_keys(keys, bits))]
+    return [second, _interpolate(keys, counts, smoothing.trigram_discounts, lower, bits)]
 
 
 def probabilities(trigrams: np.ndarray, orders: list[Order], smoothing: Smoothing) -> np.ndarray:
@@ -142,34 +187,35 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _interpolate(
-    keys: np.ndarray, counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray
+    keys: np.ndarray, counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray, bits: int
 ) -> Order:
-    opens = run_starts(keys >> ID_BITS)
+    opens = run_starts(keys >> bits)
     first, context = np.flatnonzero(opens), np.cumsum(opens) - 1
     taken = by_count[np.minimum(counts, 3)]
     totals = np.add.reduceat(counts, first)
     backoffs = np.add.reduceat(taken, first) / totals
     interpolated = (counts - taken) / totals[context] + backoffs[context] * lower
-    return Order(keys, interpolated, keys[first] >> ID_BITS, backoffs)
+    return Order(keys, interpolated, keys[first] >> bits, backoffs)
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
 
 
-def _merge(blocks: DataFrame) -> DataFrame:
+def _merge(blocks: DataFrame, key_columns: int) -> DataFrame:
     """One block of counts per target, with their sum and how many of them are 1, 2, 3 and 4."""
 
     def merge(batches: Batches) -> Iterator[Output]:
         for target, parts in entries_by_target(batches):
-            ((keys, counts),) = add_up(parts)
-            yield [target], [pack(keys, counts)], [counts.sum()], [_count_of_counts(counts)]
+            ((*keys, counts),) = add_up(parts, key_columns=key_columns)
+            yield [target], [pack(*keys, counts)], [counts.sum()], [_count_of_counts(counts)]
 
     schema = f"{BLOCK_SCHEMA}, tokens long, count_of_counts array<long>"
     return materialize(map_batches(by_target(blocks), merge, schema))
 
 
-def _table_discounts(merged: DataFrame) -> np.ndarray:
+def table_discounts(merged: DataFrame) -> np.ndarray:
+    """The discounts for one of the tables of ``count_ngrams``."""
     return discounts(
         list(merged.agg(*(F.sum(F.col("count_of_counts")[n]) for n in range(4))).first())
     )
@@ -180,12 +226,14 @@ def _bigram_counts(trigrams: DataFrame, shared: Broadcast) -> DataFrame:
 
     def count(batches: Batches) -> Iterator[Columns]:
         for (block,) in rows_of(batches):
-            yield np.unique(bigram_keys(unpack(block)[0]), return_counts=True)
+            keys, *tails, _ = unpack(block)
+            yield count_keys(bigram_keys(keys), *tails[1:])
 
     def home_of(bigrams: np.ndarray) -> np.ndarray:
         return shared.value.homes[bigrams >> ID_BITS]
 
-    return send(trigrams.select("block"), count, home_of, shared.value.shards)
+    shards, width = shared.value.shards, shared.value.key_columns(2)
+    return send(trigrams.select("block"), count, home_of, shards, key_columns=width)
 
 
 def _copy(batches: Batches, shared: Broadcast) -> Iterator[Output]:
@@ -197,8 +245,8 @@ def _copy(batches: Batches, shared: Broadcast) -> Iterator[Output]:
             yield [shard], [block]
 
 
-def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
-    """By the number of different words that each follows, interpolated with equal shares."""
+def continuation_counts(bigrams: DataFrame, ids: int) -> np.ndarray:
+    """The number of different words that each id follows."""
 
     def count(batches: Batches) -> Iterator[Output]:
         follows = np.zeros(ids, np.int64)
@@ -210,9 +258,4 @@ def _unigram_probabilities(bigrams: DataFrame, ids: int) -> np.ndarray:
     totals = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(ids, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
-    # No text goes on with START, which therefore gets no share.
-    equal_share = 1 / (ids - 1)
-    if not counts.any():
-        return np.full(ids, equal_share)
-    taken = discounts(_count_of_counts(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.sum() * equal_share) / counts.sum()
+    return counts

@@ -4,13 +4,13 @@ The model keeps every trigram of its training text, so it grows with that and is
 one place. Each shard is built by one task and written to the shared folder. To score, trigrams are
 shuffled to tasks that map their shard's file and search it.
 
-A word outside the vocabulary gets the probability of ``RARE`` times its own share of the rare
-words, which comes from a join to the table of all word counts.
+Every training word has n-grams of its own. What a rare word costs without any context is not
+broadcast, but comes from a join to the table of those words. The tries add the effect of context.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,20 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, list_array, offsets_of, row_sums
-from ferryline.llm.blocks import entries_by_target, rows_of
-from ferryline.llm.kneser_ney import estimate, train_trigram_model
+from ferryline.llm.arrays import Columns, gathered, list_array, offsets_of, row_sums, sum_by_key
+from ferryline.llm.blocks import ENTRIES_AT_ONCE, entries_by_target, rows_of, unpack
+from ferryline.llm.elias_fano import PackedIntegers
+from ferryline.llm.kneser_ney import Unigrams, estimate_orders
 from ferryline.llm.ngram_trie import COST_UNIT, NgramTrie, open_trie, quantise, write_trie
+from ferryline.llm.open_vocabulary import OpenVocabulary, ShardIds, number_shard, train_open_model
 from ferryline.llm.tasks import Batches, Output, identified_texts, map_batches, materialize
-from ferryline.llm.trigrams import (
-    END,
-    RARE,
-    Reading,
-    Vocabulary,
-    answer_lookups,
-    document_costs,
-    lookups,
-)
+from ferryline.llm.trigrams import END, RARE, Reading, answer_lookups, document_costs, lookups
 from ferryline.llm.words import Words
 from ferryline.session import new_work_folder
 from ferryline.sources import files
@@ -50,32 +44,41 @@ class TrieModel:
     size_bytes: int
     vocabulary: Broadcast
     unigram_costs: Broadcast
-    word_counts: DataFrame
+    rare_words: DataFrame
 
 
 def build_trie_model(
     docs: DataFrame,
     folder: str | None = None,
-    max_words: int = 1 << 18,
+    broadcast_words: int = 1 << 18,
     tokens_per_shard: int = 1 << 20,
 ) -> TrieModel:
     """Learn from the whole ``text`` of every row, repeated or not, with A to Z in lower case.
 
     The tries go to an empty ``folder``, which all executors must reach, or else to a new one in the
     shared folder. Without any row the model finds an end and an unknown word equally likely.
+    ``broadcast_words`` and ``tokens_per_shard`` bound a task's memory, and change no score.
     """
     spark = docs.sparkSession
     folder = files.absolute(spark, folder or new_work_folder(spark, "tries"))
     if files.glob(spark, f"{files.literal(folder)}/*"):
         raise FileExistsError(f"{folder} is not empty")
-    counted = train_trigram_model(docs, READING, max_words, tokens_per_shard)
-    build = partial(_build, shared=counted.smoothing, folder=folder)
-    shards = counted.shards.select("target", "trigrams", "bigrams")
+    counted = train_open_model(docs, READING, broadcast_words, tokens_per_shard)
+    build = partial(
+        _build,
+        vocabulary=counted.vocabulary,
+        smoothing=counted.smoothing,
+        unigrams=counted.unigrams,
+        folder=folder,
+    )
+    shards = counted.shards.select("target", "trigrams", "bigrams", "follows")
     built = materialize(map_batches(shards, build, "n_ngrams long, size_bytes long"))
     n_ngrams, size_bytes = built.groupBy().sum().first()
     unigram_costs = quantise(counted.smoothing.value.unigram_probabilities).astype(np.uint16)
     shared = spark.sparkContext.broadcast(unigram_costs)
-    return TrieModel(folder, n_ngrams, size_bytes, counted.vocabulary, shared, counted.word_counts)
+    price = partial(_price, unigrams=counted.unigrams)
+    rare_words = map_batches(counted.word_counts, price, "word long, count long, cost long")
+    return TrieModel(folder, n_ngrams, size_bytes, counted.vocabulary, shared, rare_words)
 
 
 def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
@@ -89,41 +92,43 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
     texts, vocabulary = identified_texts(docs), model.vocabulary.value
     # Any task can open any shard, so Spark is free to split the lookups of a hot one.
     asked = lookups(texts, model.vocabulary).hint("rebalance", "target")
-    answer = partial(_answer, folder=model.folder, unigram_costs=model.unigram_costs)
+    answer = partial(
+        _answer, folder=model.folder, vocabulary=model.vocabulary, unigram_costs=model.unigram_costs
+    )
     in_context = materialize(document_costs(asked.sortWithinPartitions("target"), answer))
 
     train_tokens = int(vocabulary.counts[END:].sum())
     distinct = len(vocabulary.words) + vocabulary.rare_words + bool(vocabulary.counts[END])
     all_counts = math.log10(train_tokens + PSEUDO_COUNT * (distinct + 1))
-    rare_counts = math.log10(vocabulary.counts[RARE] + PSEUDO_COUNT * (vocabulary.rare_words + 1))
-    among_rare = F.col("rare_log_counts") - F.col("n_rare") * rare_counts
     return in_context.join(_word_evidence(texts, model), "doc_id").select(
         "doc_id",
         "n_tokens",
         "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") - F.col("n_tokens") * all_counts).alias("base_score"),
-        (among_rare - F.col("cost") * COST_UNIT).alias("score"),
+        (F.expr("-cost - rare_cost") * COST_UNIT).alias("score"),
     )
 
 
 def _word_evidence(texts: DataFrame, model: TrieModel) -> DataFrame:
-    """Per document, sums over the training counts of all its tokens and of its rare ones.
+    """Per document, sums over the training counts of its tokens and the costs of its rare ones.
 
     Frequent words are looked up in the task, so only rare ones are shuffled.
     """
     schema = "doc_id long, n_known long, log_counts double, rare array<long>"
     frequent = materialize(map_batches(texts, partial(_look_up, shared=model.vocabulary), schema))
+    unknown_cost = F.lit(int(model.unigram_costs.value[RARE]))
     rare = (
         frequent.select("doc_id", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word", "left")
+        .join(model.rare_words, "word", "left")
         .groupBy("doc_id")
         .agg(
             F.count("count").alias("rare_known"),
             F.sum(F.log10(F.zeroifnull("count") + PSEUDO_COUNT)).alias("rare_log_counts"),
+            F.sum(F.coalesce("cost", unknown_cost)).alias("rare_cost"),
         )
     )
-    sums = frequent.select("doc_id", "n_known", "log_counts", F.size("rare").alias("n_rare"))
+    sums = frequent.select("doc_id", "n_known", "log_counts")
     return (
         sums.join(rare, "doc_id", "left")
         .fillna(0)
@@ -133,31 +138,67 @@ def _word_evidence(texts: DataFrame, model: TrieModel) -> DataFrame:
 
 
 def _look_up(batches: Batches, shared: Broadcast) -> Iterator[Output]:
-    vocabulary: Vocabulary = shared.value
+    vocabulary: OpenVocabulary = shared.value
     log_counts = np.log10(vocabulary.counts + PSEUDO_COUNT)
-    log_counts[RARE] = 0
+    log_counts[vocabulary.first_bucket :] = 0
     for batch in batches:
         words = Words(batch["text"])
         hashes = vocabulary.reading.hashes(words)
         ids = vocabulary.ids_of(hashes)
-        rare_offsets = offsets_of(ids == RARE)[words.offsets]
+        is_rare = ids >= vocabulary.first_bucket
+        rare_offsets = offsets_of(is_rare)[words.offsets]
         yield (
             batch["doc_id"],
             words.counts - np.diff(rare_offsets) + bool(vocabulary.counts[END]),
             row_sums(log_counts[ids], words.offsets) + log_counts[END],
-            list_array(hashes[ids == RARE], rare_offsets),
+            list_array(hashes[is_rare], rare_offsets),
         )
 
 
-def _build(batches: Batches, shared: Broadcast, folder: str) -> Iterator[Output]:
-    for shard, trigrams, bigrams in rows_of(batches):
-        orders = estimate(trigrams, bigrams, shared.value)
-        content = NgramTrie.encode(*orders)
+def _price(batches: Batches, unigrams: Unigrams) -> Iterator[Output]:
+    for batch in batches:
+        yield batch["word"], batch["count"], quantise(unigrams.of(batch["follows"].to_numpy()))
+
+
+def _build(
+    batches: Batches, vocabulary: Broadcast, smoothing: Broadcast, unigrams: Unigrams, folder: str
+) -> Iterator[Output]:
+    for shard, *blocks in rows_of(batches):
+        trigrams, bigrams, (follows,) = (
+            unpack(block) if block else np.zeros((width, 0), np.int64)
+            for block, width in zip(blocks, (5, 4, 1))
+        )
+        ids, rare = number_shard(vocabulary.value, trigrams, bigrams), unigrams.of(follows)
+        trigrams = sum_by_key(ids.trigrams(*trigrams[:-1]), trigrams[-1])
+        bigrams = sum_by_key(ids.bigrams(*bigrams[:-1]), bigrams[-1])
+        chances = np.append(smoothing.value.unigram_probabilities, rare)
+        own = replace(smoothing.value, unigram_probabilities=chances)
+        orders = estimate_orders(trigrams, bigrams, own, ids.bits)
+        middles = np.array([ids.middles.start, ids.middles.stop], np.int64)
+        appendix = (*ids.rare, middles, PackedIntegers.encode(quantise(rare)))
+        content = NgramTrie.encode(*orders, ids.bits, appendix)
         write_trie(folder, shard, content)
         yield [sum(len(order.ngrams) for order in orders)], [len(content)]
 
 
-def _answer(batches: Batches, folder: str, unigram_costs: Broadcast) -> Iterator[Columns]:
+def _answer(
+    batches: Batches, folder: str, vocabulary: Broadcast, unigram_costs: Broadcast
+) -> Iterator[Columns]:
     for shard, asked in entries_by_target(batches):
-        cost_of = partial(open_trie(folder, shard).costs, unigram_costs=unigram_costs.value)
-        yield from answer_lookups(asked, cost_of)
+        trie = open_trie(folder, shard)
+        *rare, middles, packed = trie.appendix
+        ids = ShardIds(vocabulary.value, tuple(rare), range(*middles))
+        rare_costs = PackedIntegers(packed.view("<u8"))[np.arange(len(rare[2]))]
+        alone = np.append(unigram_costs.value, rare_costs)
+        numbered = (
+            (ids.trigrams(*keys), doc_ids, counts)
+            for *keys, doc_ids, counts in gathered(asked, ENTRIES_AT_ONCE // 16)
+        )
+        yield from answer_lookups(numbered, partial(_costs, trie=trie, ids=ids, alone=alone))
+
+
+def _costs(trigrams: np.ndarray, trie: NgramTrie, ids: ShardIds, alone: np.ndarray) -> np.ndarray:
+    """Each trigram's cost, less what its last word costs ``alone`` if the join adds that."""
+    last = trigrams & (1 << ids.bits) - 1
+    is_rare = (last == RARE) | (last >= ids.vocabulary.first_bucket)
+    return trie.costs(trigrams, alone) - alone[last] * is_rare

@@ -20,13 +20,15 @@ from pyarrow import fs
 from ferryline.llm.arrays import Columns, offsets_of, run_starts
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import Order
-from ferryline.llm.trigrams import ID_BITS, ID_MASK, bigram_keys
+from ferryline.llm.trigrams import ID_BITS, bigram_keys
 from ferryline.sources import files
 
 # A cost is a negative log10 probability in these units. Eight bits reach down to 1e-8.
 COST_UNIT = 1 / 32
 SHARDS_PER_FOLDER = 10_000
 
+_LABEL_BITS = 32
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The nearest cost to each probability."""
@@ -61,11 +63,11 @@ class _Level:
         A parent or label of -1 has none.
         """
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        pairs, pair = np.unique(parents[asked] << ID_BITS | labels[asked], return_inverse=True)
-        opens = run_starts(pairs >> ID_BITS)
-        distinct, parent = pairs[opens] >> ID_BITS, np.cumsum(opens) - 1
+        pairs, pair = np.unique(parents[asked] << _LABEL_BITS | labels[asked], return_inverse=True)
+        opens, wanted = run_starts(pairs >> _LABEL_BITS), pairs & (1 << _LABEL_BITS) - 1
+        distinct, parent = pairs[opens] >> _LABEL_BITS, np.cumsum(opens) - 1
         first, end = self._pointers[distinct], self._pointers[distinct + 1]
-        places, equal = self._labels.successor(self._labels[first][parent] + (pairs & ID_MASK) + 1)
+        places, equal = self._labels.successor(self._labels[first][parent] + wanted + 1)
         found = equal & (places <= end[parent])
         children, ranks = np.full((2, len(parents)), -1)
         children[asked] = np.where(found, places - 1, -1)[pair]
@@ -76,41 +78,46 @@ class _Level:
 class NgramTrie:
     """A trie that is searched where it lies, without being unpacked."""
 
-    _SECTIONS = 12
-
     def __init__(self, content: bytes | pa.Buffer):
         words = np.frombuffer(content, "<u8")
-        ends = words[: self._SECTIONS].astype(np.int64)
-        sections = iter(np.split(words[self._SECTIONS :], ends))
+        self._bits, header = int(words[0]), 2 + int(words[1])
+        sections = iter(np.split(words[header:], words[2 : header - 1].astype(np.int64)))
         self._middles, self._bigrams, self._contexts, self._trigrams = (
             _Level(sections) for _ in range(4)
         )
+        self.appendix = [section.view("<i8") for section in sections]
 
     @staticmethod
-    def encode(second: Order, third: Order) -> bytes:
-        """The trie of a shard's bigram and trigram probabilities."""
-        middles = second.contexts
-        of_bigram = np.searchsorted(middles, second.ngrams >> ID_BITS)
-        of_context = np.searchsorted(middles, third.contexts >> ID_BITS)
-        of_trigram = np.cumsum(run_starts(third.ngrams >> ID_BITS)) - 1
-        first_bigram = np.searchsorted(second.ngrams, middles << ID_BITS)
-        bigram = np.searchsorted(second.ngrams, bigram_keys(third.ngrams))
+    def encode(second: Order, third: Order, bits: int = ID_BITS, appendix: Columns = ()) -> bytes:
+        """The trie of a shard's bigram and trigram probabilities, with ``bits`` bits to a word.
+
+        The arrays of 64-bit integers in ``appendix`` are stored with it as they are.
+        """
+        middles, mask = second.contexts, (1 << bits) - 1
+        of_bigram = np.searchsorted(middles, second.ngrams >> bits)
+        of_context = np.searchsorted(middles, third.contexts >> bits)
+        of_trigram = np.cumsum(run_starts(third.ngrams >> bits)) - 1
+        first_bigram = np.searchsorted(second.ngrams, middles << bits)
+        bigram = np.searchsorted(second.ngrams, bigram_keys(third.ngrams, bits))
         ranks = bigram - first_bigram[of_bigram[bigram]]
         sections = [
             *_Level.encode(0 * middles, middles, second.backoffs, 1),
-            *_Level.encode(of_bigram, second.ngrams & ID_MASK, second.probabilities, len(middles)),
-            *_Level.encode(of_context, third.contexts & ID_MASK, third.backoffs, len(middles)),
+            *_Level.encode(of_bigram, second.ngrams & mask, second.probabilities, len(middles)),
+            *_Level.encode(of_context, third.contexts & mask, third.backoffs, len(middles)),
             *_Level.encode(of_trigram, ranks, third.probabilities, len(third.contexts)),
+            *(numbers.view(np.uint64) for numbers in appendix),
         ]
         ends = np.cumsum([len(section) for section in sections], dtype=np.uint64)
-        return np.concatenate([ends, *sections]).astype("<u8").tobytes()
+        header = np.array([bits, len(sections)], np.uint64)
+        return np.concatenate([header, ends, *sections]).astype("<u8").tobytes()
 
     def costs(self, trigrams: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
         """The cost of each trigram's last word after its first two."""
-        last = trigrams & ID_MASK
-        middle, _ = self._middles.find(0 * last, trigrams >> 2 * ID_BITS)
+        bits, mask = self._bits, (1 << self._bits) - 1
+        last = trigrams & mask
+        middle, _ = self._middles.find(0 * last, trigrams >> 2 * bits)
         bigram, rank = self._bigrams.find(middle, last)
-        context, _ = self._contexts.find(middle, trigrams >> ID_BITS & ID_MASK)
+        context, _ = self._contexts.find(middle, trigrams >> bits & mask)
         trigram, _ = self._trigrams.find(context, rank)
 
         costs = unigram_costs[last].astype(np.int64)

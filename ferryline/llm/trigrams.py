@@ -4,6 +4,8 @@ The most frequent words have ids, and all others share the id ``RARE``. That bou
 that is broadcast, and lets a trigram be one 64-bit key: its middle word, then its first, then its
 last. Trigrams are sharded by their middle word, which puts each next to the bigram that it backs
 off to. A word that is too frequent for one shard is split over several by the word before it.
+
+``open_vocabulary`` builds on this to tell all words apart.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, gathered, mix, offsets_of, ranges, run_starts
+from ferryline.llm.arrays import (
+    Columns,
+    count_keys,
+    gathered,
+    key_order,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from ferryline.llm.blocks import (
     ENTRIES_AT_ONCE,
     Producer,
@@ -38,14 +49,26 @@ LOOPED = 0
 DOCUMENTS_TOGETHER = 256
 
 
-def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Keys that sort by context, whose own key they are without their last ``ID_BITS`` bits."""
-    return middle << 2 * ID_BITS | first << ID_BITS | last
+def trigram_keys(
+    first: np.ndarray, middle: np.ndarray, last: np.ndarray, bits: int = ID_BITS
+) -> np.ndarray:
+    """Keys that sort by context, whose own key they are without their last ``bits`` bits."""
+    return middle << 2 * bits | first << bits | last
 
 
-def bigram_keys(trigrams: np.ndarray) -> np.ndarray:
+def bigram_keys(trigrams: np.ndarray, bits: int = ID_BITS) -> np.ndarray:
     """The middle and the last word of each trigram."""
-    return (trigrams >> 2 * ID_BITS) << ID_BITS | trigrams & ID_MASK
+    return (trigrams >> 2 * bits) << bits | trigrams & (1 << bits) - 1
+
+
+def in_threes(values: np.ndarray, offsets: np.ndarray, start: int, end: int) -> Columns:
+    """Each row's values and an ``end``, as the last of three in a row that opens with ``start``."""
+    last, opens = np.insert(values, offsets[1:], end), offsets[:-1] + np.arange(len(offsets) - 1)
+    middle = np.roll(last, 1)
+    middle[opens] = start
+    first = np.roll(middle, 1)
+    first[opens] = start
+    return first, middle, last
 
 
 @dataclass(frozen=True)
@@ -103,6 +126,10 @@ class Vocabulary:
         """How many shards there are."""
         return int((self.homes + self.parts).max())
 
+    def key_columns(self, order: int) -> int:
+        """How many columns it takes to tell n-grams of an order apart."""
+        return 1
+
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
         middle = trigrams >> 2 * ID_BITS
@@ -116,12 +143,8 @@ class Vocabulary:
     def trigrams(self, texts: pa.Array) -> Columns:
         """A trigram for every word and for each text's end, and how many each text has."""
         words = Words(texts)
-        starts = offsets_of(words.counts + 3)
-        tokens = np.full(starts[-1], START)
-        tokens[ranges(starts[:-1] + 2, words.counts)] = self.ids_of(self.reading.hashes(words))
-        tokens[starts[1:] - 1] = END
-        keys = trigram_keys(tokens[:-2], tokens[1:-1], tokens[2:])
-        return keys[tokens[2:] != START], words.counts + 1
+        ids = self.ids_of(self.reading.hashes(words))
+        return trigram_keys(*in_threes(ids, words.offsets, START, END)), words.counts + 1
 
 
 def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
@@ -137,9 +160,14 @@ def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
 
 
 def choose_vocabulary(
-    word_counts: DataFrame, texts: int, reading: Reading, max_words: int, tokens_per_shard: int
+    word_counts: DataFrame,
+    texts: int,
+    reading: Reading,
+    max_words: int,
+    tokens_per_shard: int,
+    min_count: int = 2,
 ) -> Vocabulary:
-    """Up to ``max_words`` of the most frequent words, out of those that occur more than once.
+    """Up to ``max_words`` of the most frequent words, out of those with ``min_count`` or more.
 
     Words of equal count are taken all or not at all.
     """
@@ -148,7 +176,8 @@ def choose_vocabulary(
     histogram = word_counts.groupBy("count").agg(F.count("*").alias("words"))
     highest = histogram.orderBy(F.desc("count")).limit(max_words + 1).toPandas()
     left_out = highest["count"][highest["words"].cumsum() > max_words]
-    is_frequent = F.expr(f"count > {left_out.to_numpy().max(initial=1)} AND word != {LOOPED}")
+    too_few = left_out.to_numpy().max(initial=min_count - 1)
+    is_frequent = F.expr(f"count > {too_few} AND word != {LOOPED}")
     frequent = word_counts.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     rare = word_counts.where(~is_frequent).selectExpr(f"if(word = {LOOPED}, count, 1)", "count")
@@ -161,26 +190,27 @@ def trigram_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """Blocks of the texts' trigrams and their counts, by shard."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        trigrams = (shared.value.trigrams(batch["text"])[:1] for batch in batches)
-        for (some,) in gathered(trigrams, ENTRIES_AT_ONCE):
-            yield np.unique(some, return_counts=True)
+        trigrams = (shared.value.trigrams(batch["text"])[:-1] for batch in batches)
+        for some in gathered(trigrams, ENTRIES_AT_ONCE):
+            yield count_keys(*some)
 
-    return send(texts, count, lambda keys: shared.value.shard_of(keys), shared.value.shards)
+    shards, width = shared.value.shards, shared.value.key_columns(3)
+    return send(texts, count, lambda keys: shared.value.shard_of(keys), shards, key_columns=width)
 
 
 def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """Blocks of trigrams, the documents that have them, and how often they do, by shard."""
 
     def occurrences(batch: pa.RecordBatch) -> Columns:
-        keys, lengths = shared.value.trigrams(batch["text"])
-        return keys, np.repeat(batch["doc_id"].to_numpy(), lengths)
+        *keys, lengths = shared.value.trigrams(batch["text"])
+        return *keys, np.repeat(batch["doc_id"].to_numpy(), lengths)
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for keys, doc_ids in gathered(map(occurrences, batches), ENTRIES_AT_ONCE):
-            order = np.argsort(keys, kind="stable")
-            keys, doc_ids = keys[order], doc_ids[order]
-            first = np.flatnonzero(run_starts(keys, doc_ids))
-            yield keys[first], doc_ids[first], np.diff(first, append=len(keys))
+        for *keys, doc_ids in gathered(map(occurrences, batches), ENTRIES_AT_ONCE):
+            order = key_order(*keys, stable=True)
+            first = np.flatnonzero(run_starts(*(column[order] for column in (*keys, doc_ids))))
+            chosen, counts = order[first], np.diff(first, append=len(order))
+            yield *(column[chosen] for column in keys), doc_ids[chosen], counts
 
     shards = shared.value.shards
     return send(texts, ask, lambda keys: shared.value.shard_of(keys), shards, summed=False)

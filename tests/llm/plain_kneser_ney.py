@@ -6,11 +6,15 @@ START, END, RARE = (object() for _ in range(3))
 
 
 class PlainKneserNey:
-    """A trigram model of lists of words, in which words that occur once are one rare word."""
+    """A trigram model of lists of words.
 
-    def __init__(self, texts: list[list[str]], max_words: int):
-        self.word_counts = Counter(word for words in texts for word in words)
-        cut = max(sorted([*self.word_counts.values(), *[1] * (max_words + 1)])[-max_words - 1], 1)
+    With ``max_words``, the words beyond so many and those that occur once are one rare word.
+    """
+
+    def __init__(self, texts: list[list[str]], max_words: int | None = None):
+        self.word_counts, cut = Counter(word for words in texts for word in words), 0
+        if max_words:
+            cut = sorted([*self.word_counts.values(), *[1] * (max_words + 1)])[-max_words - 1]
         self.frequent = {word for word, count in self.word_counts.items() if count > cut}
         trigrams = Counter(trigram for words in texts for trigram in self.trigrams(words))
         bigrams = Counter(trigram[1:] for trigram in trigrams)

@@ -68,17 +68,16 @@ def test_trie_gives_every_probability_to_within_its_quantisation(spark, training
         assert np.abs(costs - exact)[np.isin(keys, orders[1].ngrams)].max(initial=0) <= 0.5
 
 
-@pytest.mark.parametrize("max_words, tokens_per_shard", [(1000, 1 << 20), (30, 200)])
-def test_scores_follow_their_definitions(spark, training, monkeypatch, max_words, tokens_per_shard):
+@pytest.mark.parametrize("broadcast, tokens_per_shard", [(1000, 1 << 20), (30, 200)])
+def test_scores_follow_their_definitions(spark, training, monkeypatch, broadcast, tokens_per_shard):
     monkeypatch.setattr(blocks, "FAN_OUT", 4)
     draw = random.Random(2)
     texts = [*training[-15:], *(prose(draw, 30).upper() for _ in range(8))]
-    model = build_trie_model(documents(spark, training), None, max_words, tokens_per_shard)
+    model = build_trie_model(documents(spark, training), None, broadcast, tokens_per_shard)
     found = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
 
-    plain = PlainKneserNey([words_of(text, fold_case=True) for text in training], max_words)
+    plain = PlainKneserNey([words_of(text, fold_case=True) for text in training])
     counts, total = plain.word_counts, plain.word_counts.total() + len(training)
-    rare = [count + 0.1 for word, count in counts.items() if word not in plain.frequent]
     for text, row in zip(texts, found, strict=True):
         words = words_of(text, fold_case=True)
         own = [*(counts[word] for word in words), len(training)]
@@ -86,13 +85,23 @@ def test_scores_follow_their_definitions(spark, training, monkeypatch, max_words
         assert row.train_tokens == total
         base = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 2))) for count in own)
         assert row.base_score == pytest.approx(base)
-        shares = [
-            (counts[word] + 0.1) / (sum(rare) + 0.1) for word in words if word not in plain.frequent
-        ]
-        score = sum(map(math.log10, [*map(plain.probability, plain.trigrams(words)), *shares]))
+        score = sum(math.log10(plain.probability(it)) for it in plain.trigrams(words))
         assert row.score == pytest.approx(score, abs=COST_UNIT * (1 + 2 * math.sqrt(len(own))))
 
 
+def test_words_keep_their_contexts_however_many_there_are(spark):
+    pairs = [f"a{number} b{number}" for number in range(140_000)]
+    seen = documents(spark, [" ".join(pairs[start::50]) for start in range(50)] * 2)
+    swapped = " ".join(f"a{number} b{number + 1}" for number in range(0, 5000, 50))
+    asked = documents(spark, [" ".join(pairs[:5000:50]), swapped, "a1 never seen b1", None])
+    by_default, all_broadcast = (
+        values(score_texts(asked, build_trie_model(seen, **sizes)), "doc_id", "n_known", "score")
+        for sizes in ({}, {"broadcast_words": 300_000})
+    )
+    assert by_default == all_broadcast
+    assert by_default[1][2] < 5 * by_default[0][2]
+
+
 def test_tries_are_compact_files_that_are_mapped_and_not_read(spark, training, tmp_path):
     folder = tmp_path / "odd [name] 100%"
     model = build_trie_model(documents(spark, training), str(folder))
