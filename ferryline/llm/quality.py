@@ -54,8 +54,10 @@ def classify_quality(
     ``trusted`` has the ``doc_id`` of documents that are known to be good. Three quarters of them,
     and at most ``max_training_documents``, are picked by hash to train on. All the others show what
     good text scores: a language's limit is ``tolerance`` times the ``quantile`` of their
-    perplexities. A language with too few of them takes that quantile over all its documents, so
-    without trusted documents hardly any is rejected. A null ``lang`` is a language of its own.
+    perplexities. With fewer than ``min_calibration_documents``, that limit is raised to at least
+    their median, widened by the spread that such documents have in all languages together. With
+    none, the median of the language's untrusted documents stands in, which holds as long as less
+    than half of them are junk. A null ``lang`` is a language of its own.
 
     A document is kept if it has a word and is not above the limit, so equal texts fare alike. Rows
     without a ``doc_id`` are left out, of rows that share one the least text counts, and other
@@ -71,24 +73,14 @@ def classify_quality(
     training = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(max_training_documents)))
     model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING, max_words)
 
-    others = trusted.join(training, "doc_id", "left_anti")
-    calibrating = others.withColumn("calibrates", F.lit(True))
+    calibrating = trusted.join(training.withColumn("trains", F.lit(True)), "doc_id", "left")
+    calibrating = calibrating.selectExpr("doc_id", "trains IS NULL AS calibrates")
     scored = materialize(
         perplexities(docs, model)
         .join(docs.select("doc_id", "lang"), "doc_id")
         .join(calibrating, "doc_id", "left")
     )
-    # Rounding leaves the exact percentile a few thousand values to count, however many rows.
-    level = f"percentile(round(log10(perplexity), 3), {quantile})"
-    chosen = (
-        f"if(count(calibrates) >= {min_calibration_documents},"
-        f" {level} FILTER (WHERE calibrates), {level})"
-    )
-    limits = (
-        scored.where("n_tokens > 1")
-        .groupBy(F.col("lang").alias("language"))
-        .agg(F.expr(f"{tolerance} * power(10, {chosen}) AS limit"))
-    )
+    limits = _limits(scored, quantile, tolerance, min_calibration_documents)
     return scored.join(materialize(limits), F.expr("lang <=> language"), "left").selectExpr(
         "doc_id",
         "lang",
@@ -130,6 +122,32 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
 
 
+def _limits(scored: DataFrame, quantile: float, tolerance: float, enough: int) -> DataFrame:
+    """The ``limit`` of each ``language``. ``calibrates`` is null for untrusted documents."""
+    # Rounding leaves the exact percentile a few thousand values to count, however many rows.
+    levels = scored.where("n_tokens > 1").withColumn("level", F.round(F.log10("perplexity"), 3))
+    languages = materialize(
+        levels.groupBy(F.col("lang").alias("language")).agg(
+            F.expr("count_if(calibrates) AS samples"),
+            F.expr(f"percentile(level, {quantile}) FILTER (WHERE calibrates) AS high"),
+            F.coalesce(
+                F.expr("percentile(level, 0.5) FILTER (WHERE calibrates)"),
+                F.expr("percentile(level, 0.5) FILTER (WHERE calibrates IS NULL)"),
+                F.max("level"),
+            ).alias("centre"),
+        )
+    )
+    (spread,) = (
+        levels.where("calibrates")
+        .join(languages.where("samples > 1"), F.expr("lang <=> language"))
+        .selectExpr(f"coalesce(percentile(round(level - centre, 4), {quantile}), 0)")
+        .first()
+    )
+    own = tolerance * F.pow(10.0, F.coalesce("high", "centre"))
+    pooled = F.when(F.col("samples") < enough, F.pow(10.0, F.col("centre") + spread))
+    return languages.select("language", F.greatest(own, pooled).alias("limit"))
+
+
 def _answer(batches: Batches, shared: Broadcast, rare_share: float) -> Iterator[Columns]:
     for _, rows in groupby(rows_of(batches), itemgetter(0, 1)):
         *_, trigrams, bigrams = next(rows)

@@ -85,6 +85,16 @@ def test_junk_goes_and_clean_text_stays_in_an_easy_and_a_hard_language(spark):
     assert hard > 4 * easy
 
 
+def test_junk_does_not_set_the_limit_of_a_language_with_little_or_no_trusted_text(spark):
+    draw = random.Random(4)
+    languages = ["common"] * 120 + ["thin"] * 40 + ["unlabelled"] * 40
+    clean = [(prose(draw, 80), lang) for lang in languages]
+    junk = [(prose(draw, 80).upper(), lang) for lang in ["thin", "unlabelled"] * 10]
+    docs = table(spark, DOCS, [(doc_id, *row) for doc_id, row in enumerate(clean + junk)])
+    judged = classify_quality(docs, spark.range(124).toDF("doc_id"))
+    assert values(judged.where("NOT keep"), "doc_id") == list(range(200, 220))
+
+
 def test_training_keeps_to_its_bound(spark, monkeypatch):
     trained_on = []
 
