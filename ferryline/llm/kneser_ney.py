@@ -97,10 +97,11 @@ class Unigrams(NamedTuple):
 
 
 def train_trigram_model(
-    docs: DataFrame, reading: Reading, max_words: int, tokens_per_shard: int = 1 << 20
+    docs: DataFrame, reading: Reading, max_words: int | None = None, tokens_per_shard: int = 1 << 20
 ) -> TrigramModel:
     """Count all trigrams of every row's whole ``text``. A null text is empty.
 
+    Every repeated word has an id, unless ``max_words`` is given.
     The probabilities don't depend on ``tokens_per_shard``, which only bounds a task's memory.
     """
     spark, docs = docs.sparkSession, docs.select("text")

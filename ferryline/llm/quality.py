@@ -47,7 +47,6 @@ def classify_quality(
     tolerance: float = 2.0,
     max_training_documents: int = 50_000,
     min_calibration_documents: int = 5,
-    max_words: int = 1 << 16,
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, the ``limit`` for that, and ``keep``.
 
@@ -59,6 +58,10 @@ def classify_quality(
     none, the median of the language's untrusted documents stands in, which holds as long as less
     than half of them are junk. A null ``lang`` is a language of its own.
 
+    The vocabulary has every word that the training sample repeats; those seen once stand for
+    unknown words. A sample that repeats more words than there are ids, about two million, raises
+    ``ValueError``.
+
     A document is kept if it has a word and is not above the limit, so equal texts fare alike. Rows
     without a ``doc_id`` are left out, of rows that share one the least text counts, and other
     columns are ignored.
@@ -71,7 +74,7 @@ def classify_quality(
     share = min(0.75, max_training_documents / max(trusted.count(), 1))
     drawn = trusted.where(F.pmod(draw, 1 << 32) < share * (1 << 32))
     training = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(max_training_documents)))
-    model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING, max_words)
+    model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING)
 
     calibrating = trusted.join(training.withColumn("trains", F.lit(True)), "doc_id", "left")
     calibrating = calibrating.selectExpr("doc_id", "trains IS NULL AS calibrates")

@@ -163,19 +163,24 @@ def choose_vocabulary(
     word_counts: DataFrame,
     texts: int,
     reading: Reading,
-    max_words: int,
+    max_words: int | None,
     tokens_per_shard: int,
     min_count: int = 2,
 ) -> Vocabulary:
     """Up to ``max_words`` of the most frequent words, out of those with ``min_count`` or more.
 
-    Words of equal count are taken all or not at all.
+    Words of equal count are taken all or not at all. Without ``max_words`` none is left out, and
+    having more words than ids is an error.
     """
-    if not 0 < max_words <= ID_MASK - FIRST_WORD:
+    most = ID_MASK - FIRST_WORD if max_words is None else max_words
+    if not 0 < most <= ID_MASK - FIRST_WORD:
         raise ValueError(f"a vocabulary has from 1 to {ID_MASK - FIRST_WORD} words")
     histogram = word_counts.groupBy("count").agg(F.count("*").alias("words"))
-    highest = histogram.orderBy(F.desc("count")).limit(max_words + 1).toPandas()
-    left_out = highest["count"][highest["words"].cumsum() > max_words]
+    # N tokens have fewer than sqrt(2 N) different counts.
+    highest = histogram.toPandas().sort_values("count", ascending=False)
+    left_out = highest["count"][highest["words"].cumsum() > most]
+    if max_words is None and (left_out >= min_count).any():
+        raise ValueError(f"the texts repeat more than {most} words; train on fewer documents")
     too_few = left_out.to_numpy().max(initial=min_count - 1)
     is_frequent = F.expr(f"count > {too_few} AND word != {LOOPED}")
     frequent = word_counts.where(is_frequent).toArrow()

@@ -95,6 +95,14 @@ def test_junk_does_not_set_the_limit_of_a_language_with_little_or_no_trusted_tex
     assert values(judged.where("NOT keep"), "doc_id") == list(range(200, 220))
 
 
+def test_every_repeated_training_word_is_told_from_unknown_ones(spark):
+    known, unknown = (" ".join(f"{it}{number}" for number in range(70_000)) for it in "ab")
+    rows = [(doc_id, text, "aa") for doc_id, text in enumerate([known] * 8 + [unknown])]
+    judged = classify_quality(table(spark, DOCS, rows), spark.range(8).toDF("doc_id"))
+    found = mapping(judged, "doc_id", "perplexity")
+    assert found[0] < 10 < 10_000 < found[8]
+
+
 def test_training_keeps_to_its_bound(spark, monkeypatch):
     trained_on = []
 
