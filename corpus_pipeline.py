@@ -19,7 +19,7 @@ from ferryline.session import new_work_folder
 from ferryline.sources import files
 
 MIN_LANGUAGE_SCORE = 0.5
-MIN_REPEAT_WORDS = 50
+MIN_REPEAT_WORDS = 20
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each long passage only where it first occurs. A document that loses all words goes."""
-    cut = remove_repeats(_enclosed(docs), min_words=MIN_REPEAT_WORDS, anchor_words=20)
+    cut = remove_repeats(_enclosed(docs), min_words=MIN_REPEAT_WORDS)
     kept = cut.where("n_removed = 0 OR n_removed < n_words")
     return _restored(kept, docs, n_chars=F.length("text").cast("long"))
 

@@ -59,6 +59,14 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
     assert set(values(packed.selectExpr("explode(pieces.doc_id)"))) == {*clean, 205}
 
 
+def test_repeats_are_cut_from_twenty_words_on(spark, tmp_path):
+    words = [f"w{number}" for number in range(100)]
+    texts = [" ".join(it) for it in (words, ["x", *words[5:25], "y"], ["z", *words[40:59]])]
+    rows = [(doc_id, text, "aa", None, len(text)) for doc_id, text in enumerate(texts)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, DOCUMENTS, rows), str(tmp_path))
+    assert mapping(cut, "doc_id", "text") == {0: texts[0], 1: "x y", 2: texts[2]}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stage_takes_a_row_of_nulls(spark, sample_tables, name, stage):
     docs = table(spark, DOCUMENTS, [(None,) * 5, (1, None, None, None, None)])
