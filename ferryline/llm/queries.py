@@ -11,6 +11,12 @@ from ferryline.llm.packing import pack_documents
 from ferryline.llm.quality import classify_quality
 from ferryline.llm.sentence_pieces import decode_pieces, encode_pieces
 from ferryline.llm.substring_dedup import remove_repeats
+from ferryline.llm.token_alignment import (
+    count_links,
+    describe_groups,
+    encode_with_both,
+    link_support,
+)
 from ferryline.llm.tokens import ID_TYPE, read_tokenizer_file
 from ferryline.llm.top_k_search import build_index, quantise_vectors, search_top_k
 from ferryline.sources import files
@@ -102,3 +108,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    tokenizers = map(read_tokenizer_file, (PACKING_TOKENIZER, PIECE_MODEL))
+    encodings = encode_with_both(read(spark, data_dir, "documents"), *tokenizers)
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    digested = describe_groups(encodings).withColumn("groups_sha256", digest).drop("groups")
+    return digested.join(link_support(encodings, count_links(encodings)), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

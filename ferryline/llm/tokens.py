@@ -1,7 +1,8 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
+"""Token ids from a tokenizer's file, with each distinct word encoded only once."""
 
 import json
 import os
+from abc import ABC, abstractmethod
 from itertools import compress
 from pathlib import Path
 
@@ -35,21 +36,10 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-class TextEncoder:
-    """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
+class CachingEncoder(ABC):
+    """Cuts texts where no token can span the cut, and remembers the ids of the parts."""
 
-    A byte-level tokenizer never lets a token run from a word into the white space after it, so a
-    text can be cut there and its parts looked up. Any other tokenizer is given whole texts.
-    """
-
-    def __init__(self, definition: bytes):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _ends_tokens_with_words(json.loads(definition))
-        self._token_bytes = _token_bytes(self._tokenizer)
+    def __init__(self) -> None:
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Columns:
@@ -65,8 +55,13 @@ class TextEncoder:
         )
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
+    @abstractmethod
     def _can_cut(self, data: np.ndarray) -> np.ndarray:
-        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        """For each place from 0 to the end, whether a token is sure to end there."""
+
+    @abstractmethod
+    def _tokenise(self, parts: pa.Array) -> pa.Array:
+        """Each part's ids as bytes."""
 
     def _ids_of(self, parts: pa.Array) -> pa.Array:
         """Each part's ids as bytes. Only those that aren't remembered are tokenised."""
@@ -83,6 +78,29 @@ class TextEncoder:
                 self._remembered.popitem()
         return pc.replace_with_mask(found, found.is_null(), ids)
 
+
+class TextEncoder(CachingEncoder):
+    """Gives the ids that a ``tokenizers`` file gives with ``add_special_tokens=False``.
+
+    A byte-level tokenizer never lets a token run from a word into the white space after it, so a
+    text can be cut there and its parts looked up. Any other tokenizer is given whole texts. With
+    ``specials_as_text``, the string of a special token is encoded like any other text.
+    """
+
+    def __init__(self, definition: bytes, specials_as_text: bool = False):
+        super().__init__()
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
+        self._by_word = _ends_tokens_with_words(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
+
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+
     def _tokenise(self, parts: pa.Array) -> pa.Array:
         """Parts are joined only where they could be cut again, so no token lies in two of them."""
         data, offsets = text_bytes(_as_text(parts))
