@@ -1,5 +1,6 @@
 """Embedding columns: which vectors are usable, and batches of them as matrices."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,26 @@ def all_below(vector: Column | str, bound: float) -> Column:
     return F.coalesce(F.forall(vector, lambda it: F.abs(it) < bound), F.lit(False))
 
 
+def quantised(vector: Column | str, scale: int) -> Column:
+    """The floor of ``scale`` times each finite component. One that outgrows a long is an error."""
+
+    def quantise(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        refusal = F.raise_error(F.format_string(f"%s times {scale} does not fit a long", component))
+        return F.when(fits, F.floor(scaled)).otherwise(refusal)
+
+    return F.transform(vector, quantise)
+
+
+def inner_products(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Row by row and exactly: as Python integers, if 64 bits might not be enough."""
+    largest = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (ours, theirs))
+    if math.prod(largest) * ours.shape[1] < 2**63:
+        return np.einsum("ij,ij->i", ours, theirs, dtype=np.int64)
+    return (ours.astype(object) * theirs.astype(object)).sum(axis=1)
+
+
 def by_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose vectors are equally long."""
     lengths = batch[column].value_lengths().to_numpy()
