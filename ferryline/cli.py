@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferryline.errors import DamagedExport, ExtractFailed, FerrylineError
 from ferryline.functions.times import utc_now
+from ferryline.operators.chunks import MAX_VALUE_BYTES
 from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT
 from ferryline.operators.selection import Steps, all_ancestors
 from ferryline.operators.windows import DELTA, FULL
-from ferryline.plans import consumer, delivery, intake, maintenance, parents, setup
+from ferryline.plans import consumer, delivery, intake, maintenance, migration, parents, setup
 from ferryline.plans.extract import preview_extract, run_extract
 from ferryline.plans.failures import SETUP_CHECKS
 from ferryline.plans.reports import REPORTS, build_report
@@ -82,6 +83,12 @@ _PACE = (
     _argument("--interval", 'keep running, looking this often, such as "5 minutes"'),
     _argument("--files-per-batch", "work off a backlog in portions of this size", type=int),
 )
+_BUCKETS = _argument("--buckets", "how many id buckets; by default by the size", type=int)
+_PREFIX = _argument("--prefix", "what the names of the catalog's databases start with", default="")
+_DIRECTORY = _argument("directory", "the top of the tree")
+_VALUE_LIMIT = _argument(
+    "--max-value-bytes", "store larger files in chunks", type=int, default=MAX_VALUE_BYTES
+)
 _FULL = _switch("--full", "ignore the watermarks")
 _SELECTION = (
     _ONE_TABLE,
@@ -114,10 +121,31 @@ def _request(args: Args) -> ExtractRequest:
     )
 
 
-@_command(_WAREHOUSE, _argument("--adopt", "a folder of <table>.parquet to start from"))
+@_command(_WAREHOUSE, _argument("--adopt", "a folder of <table>.parquet to start from"), _BUCKETS)
 def init(spark: SparkSession, args: Args) -> None:
     """Start a warehouse."""
-    Warehouse.create(spark, args.warehouse, args.adopt)
+    Warehouse.create(spark, args.warehouse, args.adopt, buckets=args.buckets)
+
+
+@_command(_WAREHOUSE, _argument("path", "a new folder for the store"), _BUCKETS)
+def bucket_store(spark: SparkSession, args: Args) -> None:
+    """Copy the store into id buckets, so that a load of any size is one job."""
+    migration.bucket_store(Warehouse(spark, args.warehouse), args.path, args.buckets)
+
+
+@_command(
+    _WAREHOUSE, _argument("location", "a folder for the new tables"), _PREFIX, _ONE_TENANT, _BUCKETS
+)
+def move_to_catalog(spark: SparkSession, args: Args) -> str:
+    """Make the catalog tables that the configs name, and run from those."""
+    warehouse, options = Warehouse(spark, args.warehouse), (args.prefix, args.tenant, args.buckets)
+    return "\n".join(migration.move_to_catalog(warehouse, args.location, *options))
+
+
+@_command(_WAREHOUSE, _PREFIX)
+def use_catalog(spark: SparkSession, args: Args) -> None:
+    """Run from catalog tables that exist already."""
+    migration.use_catalog(Warehouse(spark, args.warehouse), args.prefix)
 
 
 @_command(_WAREHOUSE, _ONE_TENANT, _FULL, *_RUN, _switch("--dry-run", "only show what would move"))
@@ -193,7 +221,14 @@ def receive(spark: SparkSession, args: Args) -> DataFrame:
 def merge(spark: SparkSession, args: Args) -> DataFrame:
     """Merge all that is staged into the target."""
     warehouse = Warehouse(spark, args.warehouse)
-    return MERGES[args.mode](warehouse, warehouse.read("staged_blobs")).groupBy("action").count()
+    staged = warehouse.snapshot().located("staged_blobs")
+    return MERGES[args.mode](warehouse, staged).groupBy("action").count()
+
+
+@_command(_WAREHOUSE)
+def fold(spark: SparkSession, args: Args) -> None:
+    """Work into the target what a stopped stream has left pending."""
+    consumer.fold_pending(Warehouse(spark, args.warehouse))
 
 
 @_command(_WAREHOUSE, _argument("before", "a time of receipt", type=datetime.fromisoformat))
@@ -338,13 +373,24 @@ def cut_over(spark: SparkSession, args: Args) -> DataFrame:
 
 @_command(
     _WAREHOUSE,
-    _argument("directory", "the top of the tree"),
+    _DIRECTORY,
     _argument("source_table", "the source table that the tree becomes"),
+    _VALUE_LIMIT,
 )
 def ingest(spark: SparkSession, args: Args) -> str:
     """Store a directory tree as a source table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return f"{intake.ingest_directory(warehouse, args.directory, args.source_table).count()} blobs"
+    warehouse, options = Warehouse(spark, args.warehouse), (args.source_table, args.max_value_bytes)
+    return f"{intake.ingest_directory(warehouse, args.directory, *options).count()} blobs"
+
+
+@_command(
+    _WAREHOUSE, _DIRECTORY, _TENANT, _argument("table", "the name of its table"), _VALUE_LIMIT
+)
+def load(spark: SparkSession, args: Args) -> str:
+    """Store a directory tree as one of a tenant's tables, ready for export."""
+    warehouse, options = Warehouse(spark, args.warehouse), (args.table, args.max_value_bytes)
+    blobs = intake.load_directory(warehouse, args.directory, args.tenant, *options)
+    return f"{blobs.count()} blobs"
 
 
 @_command(_WAREHOUSE)
@@ -361,11 +407,16 @@ def compact(spark: SparkSession, args: Args) -> None:
     maintenance.compact(Warehouse(spark, args.warehouse), args.name)
 
 
+@_command(_WAREHOUSE, _argument("buckets", "the new number of id buckets", type=int))
+def set_buckets(spark: SparkSession, args: Args) -> None:
+    """Rewrite the target into another number of id buckets."""
+    maintenance.set_buckets(Warehouse(spark, args.warehouse), args.buckets)
+
+
 @_command(_WAREHOUSE)
-def unused_files(spark: SparkSession, args: Args) -> str:
+def unused_files(spark: SparkSession, args: Args) -> DataFrame:
     """List the files that no table needs any more."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return "\n".join(path for name in SCHEMAS for path in warehouse.unused_files(name))
+    return maintenance.unused_files(Warehouse(spark, args.warehouse))
 
 
 @_command(_WAREHOUSE, _INBOX, *_PACE, _ONE_TENANT, _FULL, *_SELECTION)

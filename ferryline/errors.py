@@ -9,8 +9,8 @@ class SchemaMismatch(FerrylineError):
     """A table lacks a declared column, or holds it with another type."""
 
 
-class ConcurrentUpdate(FerrylineError):
-    """Another writer changed a table while this update was being prepared."""
+class ShortWrite(FerrylineError):
+    """A write stored other rows than were due, and was not published."""
 
 
 class NothingEnabled(FerrylineError):
@@ -21,7 +21,11 @@ class DamagedExport(FerrylineError):
     """An export has no manifest, or a stripe that is missing or corrupt."""
 
 
-class MergeCheckFailed(FerrylineError):
+class IncompleteContent(FerrylineError):
+    """A file that is stored in chunks has one that is missing, repeated or altered."""
+
+
+class MergeCheckFailed(ShortWrite):
     """A merged table doesn't have the rows it should, and was not published."""
 
 

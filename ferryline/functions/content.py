@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 
 def size_bytes() -> Column:
     """The content's length; null without content."""
-    return F.expr("CAST(octet_length(file_stream) AS BIGINT)").alias("size_bytes")
+    return F.expr("coalesce(octet_length(file_stream), chunks.size_bytes)").alias("size_bytes")
 
 
 def content_md5() -> Column:
-    """The fingerprint that reports show; null without content."""
+    """The fingerprint that reports show; null without content, or if that is stored in chunks."""
     return F.md5("file_stream").alias("content_md5")
 
 
 def content_digest() -> Column:
     """A collision-resistant digest for deciding whether contents are equal; empty for none."""
-    return F.expr("coalesce(sha2(file_stream, 256), '')").alias("content_digest")
+    return F.expr("coalesce(sha2(file_stream, 256), chunks.checksum, '')").alias("content_digest")
 
 
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row that also tells which of its values are null."""
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
+def sum_of_hashes(column: str) -> Column:
+    """A checksum of 16 hex digits over rows' hashes, which ignores their order but not repeats."""
+    total = f"pmod(zeroifnull(sum(CAST({column} AS DECIMAL(38, 0)))), {2**64})"
+    return F.expr(f"lpad(lower(conv(string({total}), 10, 16)), 16, '0')")

@@ -24,12 +24,12 @@ def truncate(text: Column | str, characters: int) -> Column:
     return F.left(text, F.lit(characters))
 
 
-def folder_name(text: str) -> Column:
+def folder_name(text: Column | str) -> Column:
     """A name that any file system takes. Text that had to be changed gets its hash appended."""
+    text = F.col(text) if isinstance(text, str) else text
     plain = F.regexp_replace(F.lower(text), "[^a-z0-9_]", "_")
-    return F.when(F.col(text).rlike(r"\A[a-z0-9_]{1,64}\z"), F.col(text)).otherwise(
-        F.concat_ws("-", truncate(plain, 64), F.md5(text))
-    )
+    changed = F.coalesce(F.concat(truncate(plain, 64), F.lit("-"), F.md5(text)), F.lit("-"))
+    return F.when(text.rlike(r"\A[a-z0-9_]{1,64}\z"), text).otherwise(changed)
 
 
 def like(text: Column | str, pattern: Column | str) -> Column:

@@ -44,18 +44,35 @@ def has_target_name() -> Column:
     return qualify(*TARGET_PARTS).rlike(r"\A[^.]+\.[^.]+\.[^.]+\z")
 
 
+def with_full_names(config: DataFrame) -> DataFrame:
+    """The configs with three-part names as their ``source_table`` and ``metadata_table``."""
+    return config.withColumns(
+        {
+            f"{role}_table": qualify(f"{role}_database", f"{role}_schema", f"{role}_table")
+            for role in ("source", "metadata")
+        }
+    )
+
+
 def with_presence(
     config: DataFrame, units: DataFrame, blobs: DataFrame, metadata: DataFrame
 ) -> DataFrame:
-    """Add ``has_source``, ``has_metadata`` and ``has_units``: whether each of them has rows."""
+    """Add ``has_source``, ``has_metadata``, ``has_units`` and ``has_target``.
+
+    Unless a catalog has told already, the first three are whether there are such rows, and a target
+    always exists.
+    """
     for column, values, flag in [
         ("source_table", blobs.select("source_table"), "has_source"),
         ("metadata_table", metadata.select("metadata_table"), "has_metadata"),
         ("target_database", listed_units(units).select("tenant"), "has_units"),
     ]:
-        found = values.toDF(column).distinct().withColumn(flag, F.lit(True))
-        config = config.join(found, column, "left").fillna({flag: False})
-    return config
+        if flag not in config.columns:
+            found = values.toDF(column).distinct().withColumn(flag, F.lit(True))
+            config = config.join(found, column, "left").fillna({flag: False})
+    if "has_target" in config.columns:
+        return config
+    return config.withColumn("has_target", F.lit(True))
 
 
 def validate_configs(
@@ -75,7 +92,7 @@ def validate_configs(
         name_part("table_name", 2).alias("name_schema"),
         name_part("table_name", 1).alias("name_table"),
         *checks,
-        F.expr(" AND ".join(checks)).alias("is_valid"),
+        F.expr(" AND ".join([*checks, "has_target"])).alias("is_valid"),
     )
 
 

@@ -1,25 +1,29 @@
 """Picking or dropping whole rows of a blob table without shuffling them, however many they are.
 
-Jobs decide on keys, and carry each row's *address* along: its file and its place in that. The
-chosen addresses are then cut, in order, into *portions* that each fit a broadcast. A portion is
-joined to just its own files and is written by a job of its own. So only keys ever move between
-executors.
+Jobs decide on keys, and carry each row's *address* along: its file and its place in that. Addresses
+that fit a broadcast are joined to just their own files. If there are more, and the table is
+bucketed by id, they are sent to its buckets, which takes one job for any number. Otherwise they
+are cut into *portions* that each fit a broadcast, and each is written by a job of its own. So only
+keys ever move between executors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferryline.frames import Measured, broadcast_limit, checkpoint
+from ferryline.frames import MAX_BROADCAST_BYTES, Measured, broadcast_limit, checkpoint
 from ferryline.operators.filters import union_all
 from ferryline.operators.ordering import number_rows
 from ferryline.session import new_work_folder, side_by_side
 from ferryline.sources import files
 
 ADDRESS = "address"
+# Notes on an id column: each file has ids of one of so many buckets, and Spark joins by those.
+FILE_BUCKETS, JOIN_BUCKETS = "file_buckets", "join_buckets"
 
 # Parquet looks at the size of what it has buffered only every 100 to 10,000 rows, by which time
 # large contents have run a task out of memory.
@@ -36,6 +40,22 @@ ROWS_PER_TASK, SCANNED_BYTES_PER_TASK = 1000, 1 << 30
 Portions = Sequence[DataFrame]
 
 
+def noted(rows: DataFrame, note: str) -> Any:
+    """What a reader has noted in the metadata of one of the columns, if anything."""
+    return next((column.metadata[note] for column in rows.schema if note in column.metadata), None)
+
+
+def file_number(path: Column) -> Column:
+    """What stands for a file in an address, however its URI's empty authority is written."""
+    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/")))
+
+
+def in_files(numbers: Iterable[int]) -> Column:
+    """Whether a row is in one of some files. Spark opens no others for that."""
+    listed = ", ".join(f"{number}L" for number in numbers) or "NULL"
+    return F.expr(f"{ADDRESS}.file IN ({listed})")
+
+
 def addressed(rows: DataFrame) -> DataFrame:
     """The rows with their ``address``. Rows that don't come from files are stored first."""
     if ADDRESS in rows.columns:
@@ -48,7 +68,7 @@ def addressed(rows: DataFrame) -> DataFrame:
         rows.write.options(**BLOB_WRITE_OPTIONS).parquet(folder)
         return addressed(spark.read.schema(rows.schema).parquet(files.literal(folder)))
     address = F.struct(
-        F.xxhash64(origin["file_path"]).alias("file"),
+        file_number(origin["file_path"]).alias("file"),
         origin["row_index"].alias("row"),
         origin["file_size"].alias("file_size"),
     )
@@ -58,18 +78,21 @@ def addressed(rows: DataFrame) -> DataFrame:
 def fetch(table: DataFrame, chosen: Measured) -> Portions:
     """An addressed table's rows at the ``chosen`` addresses, with the columns that those add.
 
-    Files that have none of them are not opened.
+    To use a table's buckets, the chosen need their ``stream_id``. Otherwise files that have none of
+    them are not opened.
     """
     shared = [column for column in chosen.frame.columns if column in table.columns]
+    buckets = noted(table, JOIN_BUCKETS)
+    if buckets and "stream_id" in shared and not chosen.fits_broadcast:
+        return [_join_by_bucket(table, chosen, shared, buckets)]
 
     def fetch_portion(portion: DataFrame) -> DataFrame:
         wanted = portion.groupBy(f"{ADDRESS}.file", f"{ADDRESS}.file_size").count().collect()
-        listed = ", ".join(f"{file}L" for file, _, _ in wanted) or "NULL"
         tasks = max(
             sum(size for _, size, _ in wanted) / SCANNED_BYTES_PER_TASK,
             sum(rows for _, _, rows in wanted) / ROWS_PER_TASK,
         )
-        rows = table.where(f"{ADDRESS}.file IN ({listed})").join(portion, shared)
+        rows = table.where(in_files(file for file, _, _ in wanted)).join(portion, shared)
         return rows.coalesce(max(math.ceil(tasks), 1))
 
     return side_by_side(table.sparkSession, fetch_portion, _portions(chosen))
@@ -92,6 +115,18 @@ def gather(portions: Portions) -> DataFrame:
     return union_all([*map(checkpoint, portions[1:]), portions[0]])
 
 
+def _join_by_bucket(
+    table: DataFrame, chosen: Measured, shared: Sequence[str], buckets: int
+) -> DataFrame:
+    """Each bucket's keys are hashed if they fit in memory, and else both sides are sorted."""
+    repeated = set(shared) - {"stream_id", ADDRESS}
+    keys = chosen.frame.drop(*repeated).withColumnsRenamed({"stream_id": "_id", ADDRESS: "_at"})
+    strategy = "shuffle_hash" if chosen.size_bytes / buckets <= MAX_BROADCAST_BYTES else "merge"
+    # An equality would become a second key of the join, for which Spark would shuffle the table.
+    matches = F.expr(f"stream_id = _id AND {ADDRESS} >= _at AND {ADDRESS} <= _at")
+    return table.join(keys.repartition(buckets, "_id").hint(strategy), matches).drop("_id", "_at")
+
+
 def _portions(chosen: Measured) -> Portions:
     """Consecutive ranges of addresses, to be broadcast unless the session forbids that."""
     spark = chosen.frame.sparkSession

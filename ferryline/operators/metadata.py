@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.guids import as_guid, is_guid
+from ferryline.functions.text import qualify
 from ferryline.functions.times import moment, shift
 from ferryline.operators.filters import union_all
 from ferryline.operators.routing import FEED, as_changes
@@ -46,30 +47,37 @@ def with_own_tables(
     Each pair of an id and a time column that configs name becomes a metadata table with the
     standard columns. A config that names a column which its table lacks gets an unknown one.
     """
-    feeds = [metadata]
-    for name, rows in own.items():
-        times = [column for column, kind in rows.dtypes if kind.startswith(("timestamp", "date"))]
-        reads_it = F.col("metadata_table") == name
-        fits = reads_it & F.col(FEED[1]).isin(rows.columns) & F.col(FEED[2]).isin(times)
-        # Rows without an id or a unit, which change nothing but show that the table exists.
-        feeds.append(rows.limit(1).select(F.lit(name).alias("metadata_table")))
-        for feed in config.where(fits).select(FEED).distinct().collect():
-            label = F.lit(_FEED_SEPARATOR.join(feed))
-            feeds.append(read_metadata(rows, *feed[1:]).withColumn("metadata_table", label))
-        standard = [
-            F.when(fits, F.concat_ws(_FEED_SEPARATOR, *FEED)),
-            F.when(fits, "record_id").when(reads_it, ""),
-            F.when(fits, "modified_on"),
-        ]
-        config = config.withColumns(
-            {setting: value.otherwise(F.col(setting)) for setting, value in zip(FEED, standard)}
-        )
-    return config, union_all(feeds)
-
-
-def reads_table(name: str) -> Column:
-    """Whether a config, as stored or as ``with_own_tables`` gives it, reads a metadata table."""
-    return F.substring_index("metadata_table", _FEED_SEPARATOR, 1) == name
+    if not own:
+        return config, metadata
+    is_own = F.col("metadata_table").isin(list(own))
+    # Rows without an id or a unit, which change nothing but show that a table exists.
+    shown = [it.limit(1).select(F.lit(name).alias("metadata_table")) for name, it in own.items()]
+    feeds = {}
+    for name, id_column, time_column in config.where(is_own).select(FEED).distinct().collect():
+        kinds = dict(own[name].dtypes)
+        has_time = kinds.get(time_column, "").startswith(("timestamp", "date"))
+        if has_time and {id_column, "business_unit"} <= kinds.keys():
+            label = _FEED_SEPARATOR.join([name, id_column, time_column])
+            rows = read_metadata(own[name], id_column, time_column)
+            feeds[label] = rows.withColumn("metadata_table", F.lit(label))
+    label = F.concat_ws(_FEED_SEPARATOR, *FEED)
+    fits = label.isin(list(feeds))
+    standard = [
+        F.when(fits, label),
+        F.when(fits, "record_id").when(is_own, ""),
+        F.when(fits, "modified_on"),
+    ]
+    config = config.withColumns(
+        {setting: value.otherwise(F.col(setting)) for setting, value in zip(FEED, standard)}
+    )
+    return config, union_all([metadata, *shown, *feeds.values()])
+
+
+def reads_table(setting: str, name: str) -> Column:
+    """Whether a config, as stored or as it is bound to its tables, names a table in a setting."""
+    named = F.substring_index(setting, _FEED_SEPARATOR, 1)
+    above = (F.col(setting.replace("table", part)) for part in ("database", "schema"))
+    return (named == name) | (named == qualify(*above, F.lit(name)))
 
 
 def distinct_changes(metadata: DataFrame, config: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _with_quantiles(rows: DataFrame, group: str, unit: str, *totals: str) -> Dat
 
 def payload_sizes(blobs: DataFrame) -> DataFrame:
     """Per source table the number and total size of its contents, and how the sizes are spread."""
-    sizes = blobs.where("file_stream IS NOT NULL").withColumn("bytes", size_bytes())
+    sizes = blobs.withColumn("bytes", size_bytes()).where("bytes IS NOT NULL")
     totals = ["count(*) AS file_count", "sum(bytes) AS total_bytes", "max(bytes) AS max_bytes"]
     return _with_quantiles(sizes, "source_table", "bytes", *totals)
 

@@ -25,14 +25,18 @@ ARRIVAL = ["received_at", "run_id"]
 STAMP = [*VERSION_KEY, *ARRIVAL]
 
 
-def newest(rows: DataFrame, *totals: Column) -> DataFrame:
-    """Per table and blob the latest version, null being oldest; of equals, the first to come.
+def version_rank() -> Column:
+    """Least for the latest version, null being oldest; of equals, for the first to come.
 
     A row that never arrived, because it was held from the start, comes before any that did.
     """
     age = "TIMESTAMP_NTZ '1970-01-01' - modified_on"
-    rank = F.expr(f"(modified_on IS NULL, {age}, received_at, run_id)")
-    return best_rows(rows, BY_BLOB, rank, *totals)
+    return F.expr(f"(modified_on IS NULL, {age}, received_at, run_id)")
+
+
+def newest(rows: DataFrame, *totals: Column) -> DataFrame:
+    """Per table and blob the row of least ``version_rank``."""
+    return best_rows(rows, BY_BLOB, version_rank(), *totals)
 
 
 def first_arrivals(staged: DataFrame, key: Sequence[str] = BY_BLOB) -> DataFrame:

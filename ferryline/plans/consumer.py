@@ -1,7 +1,8 @@
 """The consumer's jobs: merging staged deltas into its tables, and applying deletions.
 
-Each decides on keys alone, then rewrites only the folders that hold a replaced or deleted row. No
-content is shuffled.
+Each decides on keys alone. It reads only the partitions of the target in which those belong, and
+rewrites only the ones that hold a replaced or deleted row. So its cost follows the size of the
+change, not that of the target.
 """
 
 from collections.abc import Callable
@@ -15,14 +16,20 @@ from ferryline.errors import MergeCheckFailed
 from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators import versions
-from ferryline.operators.contents import addressed, fetch
+from ferryline.operators.contents import ADDRESS, addressed, fetch
 from ferryline.operators.deletions import buried_keys, opted_in, vanished_blobs
 from ferryline.operators.joins import not_in
+from ferryline.plans.rewrites import replace_keys
 from ferryline.schemas import BLOB_KEY, BY_BLOB, DELIVERY, TOMBSTONE_KEY
-from ferryline.sources.warehouse import Warehouse
+from ferryline.session import together
+from ferryline.sources.layout import Written
+from ferryline.sources.tables import conform
+from ferryline.sources.warehouse import Draft, Warehouse
 
 Planner = Callable[[DataFrame, DataFrame], DataFrame]
 
+_IN_ANY_ORDER = partial(versions.plan_latest_wins, any_order=True)
+
 
 def merge_newer(
     warehouse: Warehouse, staged: DataFrame, now: datetime | None = None, any_order: bool = False
@@ -53,24 +60,64 @@ def _merge(
     now: datetime | None,
     **values: Column,
 ) -> DataFrame:
-    """Carry out a plan, log it, and publish both only if the table has the rows it should."""
-    merged_at, staged = moment(now or utc_now()), addressed(staged)
+    fold_pending(warehouse)
     with warehouse.update() as draft:
-        target = draft.base.read("target_blobs")
-        plan = measure(planner(target, staged), inserts="count(if(action = 'insert', 1, NULL))")
-        log = versions.count_actions(plan.frame).withColumn("merged_at", merged_at)
-        draft.append("merge_log", log)
-        rows = fetch(staged, plan.narrowed("*", where="action <> 'skip'"))
-        values["updated_at"] = F.when(F.col("action") == "update", merged_at)
+        return _carry_out(draft, staged, planner, now, **values)
+
+
+def _carry_out(
+    draft: Draft, staged: DataFrame, planner: Planner, now: datetime | None, **values: Column
+) -> DataFrame:
+    """Write what a plan calls for and log it, or fail if other rows than those get written."""
+    merged_at, staged = moment(now or utc_now()), addressed(staged)
+    target = draft.base.read("target_blobs", near=staged.select(BLOB_KEY))
+    plan = measure(planner(target, staged), due="count(if(action = 'skip', NULL, 1))")
+    log = versions.count_actions(plan.frame).withColumn("merged_at", merged_at)
+    values["updated_at"] = F.when(F.col("action") == "update", merged_at)
+
+    def write() -> Written:
+        winners = fetch(staged, plan.narrowed("*", where="action <> 'skip'"))
+        rows = [portion.withColumns(values) for portion in winners]
         outdated = plan.few(*BY_BLOB, where="action = 'update'")
-        draft.replace_keys("target_blobs", outdated, [it.withColumns(values) for it in rows])
-        expected = target.count() + plan.totals["inserts"]
-        found = draft.read("target_blobs").count()
-        if found != expected:
-            raise MergeCheckFailed(f"the merged table has {found} rows instead of {expected}")
+        return replace_keys(draft, "target_blobs", outdated, rows)
+
+    written, _ = together(draft.base.spark, write, lambda: draft.append("merge_log", log))
+    found, expected = (written.spared + rows for rows in (written.added, plan.totals["due"]))
+    if found != expected:
+        raise MergeCheckFailed(f"the merged partitions have {found} rows instead of {expected}")
     return plan.side.select(*BLOB_KEY, "action")
 
 
+def fold_pending(warehouse: Warehouse) -> None:
+    """Work into the target what streams have set aside for it. Jobs that change it do this first.
+
+    The target decides once more, so a version that was merged in another way meanwhile is safe.
+    """
+    with warehouse.update() as draft:
+        if draft.base.paths("pending_blobs"):
+            _carry_out(draft, draft.base.located("pending_blobs"), _IN_ANY_ORDER, None)
+            draft.replace("pending_blobs")
+    with warehouse.update() as draft:
+        if draft.base.paths("pending_deletions"):
+            _bury(draft, draft.base.read("pending_deletions"))
+            draft.replace("pending_deletions")
+
+
+def current_blobs(warehouse: Warehouse) -> DataFrame:
+    """The target as ``fold_pending`` would leave it, for reading while a stream is running."""
+    snapshot = warehouse.snapshot()
+    rows = snapshot.read("target_blobs")
+    if snapshot.paths("pending_blobs"):
+        pending = snapshot.located("pending_blobs")
+        winners = measure(_IN_ANY_ORDER(rows, pending).where("action <> 'skip'")).side
+        newer = conform(pending.join(winners, ADDRESS, "left_semi"), "target_blobs")
+        rows = newer.unionByName(rows.join(winners, BY_BLOB, "left_anti"))
+    if snapshot.paths("pending_deletions"):
+        buried = measure(buried_keys(rows, snapshot.read("pending_deletions")))
+        rows = rows.join(buried.side, BY_BLOB, "left_anti")
+    return rows
+
+
 def write_delivery_audit(warehouse: Warehouse) -> None:
     """Store what each staged delivery inserts, updates and skips when they are merged in turn."""
     with warehouse.update() as draft:
@@ -87,16 +134,21 @@ def clear_staging(warehouse: Warehouse, received_before: datetime) -> DataFrame:
     with warehouse.update() as draft:
         states = versions.unmerged_rows(*map(draft.base.read, ("target_blobs", "staged_blobs")))
         deliveries = measure(states.withColumn("dropped", expired & F.expr("unmerged_rows = 0")))
-        draft.replace_keys("staged_blobs", deliveries.narrowed(*DELIVERY, where="dropped"))
+        replace_keys(draft, "staged_blobs", deliveries.narrowed(*DELIVERY, where="dropped"))
     return deliveries.frame
 
 
 def apply_tombstones(warehouse: Warehouse) -> int:
     """Remove deleted blobs from the tables that take deletes. Returns how many went."""
+    fold_pending(warehouse)
     with warehouse.update() as draft:
-        target, log, config = map(draft.base.read, ("target_blobs", "deletion_log", "table_config"))
-        buried = measure(buried_keys(target, opted_in(log, config)))
-        draft.replace_keys("target_blobs", buried)
+        return _bury(draft, opted_in(*map(draft.base.read, ("deletion_log", "table_config"))))
+
+
+def _bury(draft: Draft, tombstones: DataFrame) -> int:
+    keys = tombstones.selectExpr("table_name", "blob_id AS stream_id")
+    buried = measure(buried_keys(draft.base.read("target_blobs", near=keys), tombstones))
+    replace_keys(draft, "target_blobs", buried)
     return buried.rows
 
 

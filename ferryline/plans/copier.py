@@ -18,12 +18,12 @@ from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import union_all
 from ferryline.operators.ordering import best_rows, number_rows
 from ferryline.operators.routing import in_span, measure_tables, only_tenant
-from ferryline.plans.delta import Delta
+from ferryline.plans.delta import Delta, held_blobs
 from ferryline.plans.failures import error_number, is_job_failure, with_setup_faults
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.run import Run
 from ferryline.schemas import COPY_STEPS, INT, SETUP_STEP, TABLE_BATCH, TABLE_STEP, TEXT, schema_of
-from ferryline.session import side_by_side
+from ferryline.session import together
 from ferryline.sources.warehouse import Draft, Warehouse
 
 _MOVED = schema_of(table_name=TEXT, stream_id=TEXT, action=TEXT, distance=INT)
@@ -59,7 +59,7 @@ class Copier:
         """Open the run, and copy its sound tables until all are done or a fatal error stops it."""
         try:
             jobs = [self._journal.open, self._sound_tables, self._plan_ahead]
-            _, tables, plan = side_by_side(self._warehouse.spark, lambda job: job(), jobs)
+            _, tables, plan = together(self._warehouse.spark, *jobs)
         except Exception as error:
             # Tables that could not be checked are not copied, whatever the rules say.
             self._stop(_suspects(self._run.tables, [SETUP_STEP], error), error)
@@ -128,9 +128,12 @@ class Copier:
             with self._warehouse.update() as draft:
                 screened = self._screen(draft, tables, plan, steps)
                 accepted = screened.plan.narrowed("*", where="NOT withheld")
-                self._journal.queue_parents(draft, screened.plan.frame)
-                screened.delta.store(draft, accepted)
-                ends = _step_ends(screened, steps)
+                *_, ends = together(
+                    self._warehouse.spark,
+                    lambda: screened.delta.store(draft, accepted),
+                    lambda: self._journal.queue_parents(draft, screened.plan.frame),
+                    lambda: _step_ends(screened, steps),
+                )
         except Exception as error:
             if screened and self._may_skip_batches(screened, steps, error):
                 return self._store_by_batch(screened, steps)
@@ -154,17 +157,19 @@ class Copier:
         self, draft: Draft, tables: Measured, plan: Measured | None, steps: Sequence[int]
     ) -> _Screened:
         """Check the batches. A fatal refusal fails its table; any other withholds its batch."""
-        target = draft.base.read("target_blobs", only_tenant(tables))
+        target, checks = self._run.inputs.target, self._request.constraints
+        if checks or plan is None:
+            target = held_blobs(draft.base, only_tenant(tables))
         delta = Delta(self._run.inputs._replace(target=target), self._request, tables)
-        plan, checks = plan or self._plan(delta), self._request.constraints
+        plan = plan or self._plan(delta)
         rows = plan.frame.where(F.col("step").isin(*steps))
         if tables is not self._run.tables:
             rows = rows.join(tables.side, "table_name", "left_semi")
         plan = replace(plan, frame=rows)
         if not checks:
             return _Screened(delta, plan, None)
-        attributes = delta.blobs.drop("file_stream", "source_table", ADDRESS)
-        rows = attributes.join(plan.side.drop("withheld"), "stream_id")
+        attributes = delta.blobs.drop("file_stream", ADDRESS)
+        rows = attributes.join(plan.side.drop("withheld"), ["stream_id", "source_table"])
         batched = checkpoint(self._in_batches(rows))
         refused = checkpoint(constraints.refused_batches(batched, target, checks, self._rules))
         fatal = best_rows(refused.where("is_fatal"), ["table_name"], F.struct(TABLE_BATCH))

@@ -7,24 +7,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryline.frames import checkpoint, measure
+from ferryline.frames import Measured, checkpoint, measure
 from ferryline.functions.guids import guid_for
 from ferryline.functions.text import folder_name
 from ferryline.functions.times import moment, utc_now
+from ferryline.operators.chunks import chunks_of, large_contents, require_whole, sealed
 from ferryline.operators.contents import ADDRESS, addressed, fetch
-from ferryline.operators.filters import given, union_all, where_given
+from ferryline.operators.filters import union_all, where_given
 from ferryline.operators.hierarchy import PARENT, PATH, share_paths
 from ferryline.operators.joins import having_keys
 from ferryline.operators.watermarks import rewind
 from ferryline.operators.windows import DELTA
-from ferryline.plans.consumer import merge_newer
+from ferryline.plans.consumer import fold_pending, merge_newer
+from ferryline.plans.delta import held_blobs, named_tables
 from ferryline.plans.extract import RunResult, run_extract
 from ferryline.plans.request import ExtractRequest
-from ferryline.schemas import BLOB_KEY, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
+from ferryline.plans.rewrites import folders_of, replace_keys
+from ferryline.schemas import BLOB_KEY, BY_BLOB, CHILDREN_STEP, PARENTS_STEP, ROOTS_STEP
 from ferryline.sources import exports, files
 from ferryline.sources.exports import CORRUPT, DEFAULT_STRIPES, INTACT, MISSING
 from ferryline.sources.share import write_files
-from ferryline.sources.warehouse import Warehouse
+from ferryline.sources.warehouse import Draft, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,13 +41,22 @@ def export_targets(
     compress: bool = True,
 ) -> DataFrame:
     """Write and verify an export of one tenant's tables, or of everyone's. Returns the manifest."""
-    snapshot = warehouse.snapshot()
-    rows = where_given(snapshot.read("target_blobs", tenant), tenant=tenant)
+    return _export(warehouse.snapshot(), root, name, tenant, stripes, compress)
+
+
+def _export(
+    snapshot: Snapshot, root: str, name: str, tenant: str | None, stripes: int, compress: bool
+) -> DataFrame:
+    rows = where_given(held_blobs(snapshot, tenant), tenant=tenant)
     if tenant is not None:
         configs = where_given(snapshot.read("table_config"), target_database=tenant)
         if configs.isEmpty() and rows.isEmpty():
             raise ValueError(f"unknown tenant {tenant!r}")
-    return exports.write_export(rows, root, name, stripes, tenant, compress).drop(*exports.PLACE)
+    chunks = None
+    if snapshot.paths("blob_chunks"):
+        chunks = chunks_of(large_contents(rows, "tenant"), snapshot.read("blob_chunks"))
+    manifest = exports.write_export(rows, root, name, stripes, tenant, compress, chunks)
+    return manifest.drop(*exports.PLACE)
 
 
 def verify_export(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,26 +86,39 @@ def export_directory(warehouse: Warehouse, root: str, tenant: str | None = None)
     """
     if files.glob(warehouse.spark, f"{files.literal(root)}/*"):
         raise FileExistsError(f"{root} is not empty")
-    held = addressed(where_given(warehouse.snapshot().read("target_blobs", tenant), tenant=tenant))
-    paths = share_paths(held.select(*BLOB_KEY, "name", PATH, PARENT, "is_directory", ADDRESS))
-    paths = measure(
-        paths.drop("name", PATH, PARENT).withColumn("top_folder", folder_name("table_name"))
-    )
-    top = files.absolute(warehouse.spark, root)
-    portions = fetch(held.select(ADDRESS, "file_stream"), paths)
-    return union_all(checkpoint(write_files(rows.drop(ADDRESS), top)) for rows in portions)
+    snapshot, top = warehouse.snapshot(), files.absolute(warehouse.spark, root)
+    named = named_tables(snapshot, tenant)
+    held = named.target() if named else snapshot.located("target_blobs", tenant)
+    held = addressed(where_given(held, tenant=tenant))
+    placed = held.select(*BLOB_KEY, "name", PATH, PARENT, "is_directory", "chunks", ADDRESS)
+    paths = share_paths(placed).withColumn("top_folder", folder_name("table_name"))
+    paths = measure(paths.drop("name", PATH, PARENT), large="count(chunks)")
+    small = fetch(held.select(ADDRESS, "file_stream"), paths.narrowed("*", where="chunks IS NULL"))
+    portions = [rows.drop(ADDRESS, "chunks") for rows in small]
+    if paths.totals["large"]:
+        large = large_contents(paths.frame, *paths.frame.drop(ADDRESS, "chunks").columns)
+        chunks = chunks_of(large, snapshot.read("blob_chunks"))
+        # A file has to be written from its start to its end, so one task streams its chunks.
+        in_order = chunks.repartition(*BY_BLOB).sortWithinPartitions(*BY_BLOB, "chunk_offset")
+        portions.append(in_order.drop("content_id", "chunk_offset"))
+    return union_all(checkpoint(write_files(rows, top)) for rows in portions)
 
 
 def clear_target(warehouse: Warehouse, tenant: str) -> None:
     """Empty a tenant's tables, but for their nameless rows."""
     if not tenant:
         raise ValueError("clearing needs a tenant")
+    fold_pending(warehouse)
     with warehouse.update() as draft:
-        draft.replace_where("target_blobs", _clearable(tenant), tenant=tenant)
+        _clear(draft, tenant)
 
 
-def _clearable(tenant: str) -> Column:
-    return given(tenant=tenant) & F.isnotnull("name")
+def _clear(draft: Draft, tenant: str) -> None:
+    """Filter the folders that have rows to clear into a new one. No other folder is written."""
+    goes = F.col("tenant").eqNullSafe(tenant) & F.isnotnull("name")
+    if folders := folders_of(draft.base.located("target_blobs", tenant).where(goes)):
+        stays = draft.base.only(target_blobs=folders).read("target_blobs").where(~goes)
+        draft.rewrite("target_blobs", folders, stays)
 
 
 def delivery_id(name: str) -> Column:
@@ -106,13 +131,15 @@ def restore_export(
 ) -> DataFrame:
     """Verify an export and stage its rows, in place of any from an earlier restore of it.
 
-    Other deliveries stay in staging. Returns the staged rows of this one.
+    Nothing is staged unless every large file has all its chunks. Other deliveries stay in staging.
+    Returns the staged rows of this one.
     """
     likely_step = f"""CASE WHEN parent_path_locator IS NULL THEN {ROOTS_STEP}
                            WHEN is_directory THEN {PARENTS_STEP}
                            ELSE {CHILDREN_STEP} END"""
     verified = exports.check_stripes(consumer.spark, root, name)
-    rows = exports.read_export(verified, root, name).withColumns(
+    blobs, chunks = exports.read_export(verified, root, name)
+    rows = blobs.withColumns(
         {
             "run_id": delivery_id(name),
             "received_at": moment(received_at or utc_now()),
@@ -121,8 +148,20 @@ def restore_export(
     )
     deliveries = measure(verified.where("stripe = 1").select(delivery_id(name).alias("run_id")))
     with consumer.update() as draft:
-        draft.replace_keys("staged_blobs", deliveries, rows)
-    return having_keys(consumer.snapshot().newer_than(draft.base).read("staged_blobs"), deliveries)
+        replace_keys(draft, "staged_blobs", deliveries, rows)
+        staged = having_keys(draft.result.newer_than(draft.base).read("staged_blobs"), deliveries)
+        if (large := large_contents(staged, "tenant")).rows:
+            _restore_chunks(draft, large, chunks)
+    return staged
+
+
+def _restore_chunks(draft: Draft, large: Measured, delivered: DataFrame) -> None:
+    """Store the contents that the consumer lacks, each from one of the tenants that got it."""
+    held = draft.base.read("blob_chunks").where("chunk_offset = 0")
+    new = large.frame.join(held.select("content_id"), "content_id", "left_anti")
+    new = measure(new.groupBy("content_id").agg(F.min("tenant").alias("tenant")))
+    draft.append("blob_chunks", sealed(having_keys(delivered, new)))
+    require_whole(large, draft.result.read("blob_chunks"))
 
 
 def ship(
@@ -134,10 +173,11 @@ def ship(
     """
     name = _unused_export_name(warehouse, request, root)
     run_extract(warehouse, request)
-    # Rows stored while the export is written would be cleared unshipped, so they void the clearing.
+    # Both work on the same folders, so no row is cleared that the export lacks. The clearing takes
+    # effect only when the block ends, with the export verified.
     with warehouse.update() as draft:
-        export_targets(warehouse, root, name, request.tenant, stripes)
-        draft.replace_where("target_blobs", _clearable(request.tenant), tenant=request.tenant)
+        _clear(draft, request.tenant)
+        _export(draft.base, root, name, request.tenant, stripes, compress=True)
     return name
 
 

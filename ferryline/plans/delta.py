@@ -12,9 +12,9 @@ from ferryline.functions.content import size_bytes
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators.configs import choose_tables
 from ferryline.operators.contents import ADDRESS, addressed, fetch, gather
-from ferryline.operators.filters import exclude, where_given
+from ferryline.operators.filters import exclude
 from ferryline.operators.metadata import reads_table, with_own_tables
-from ferryline.operators.routing import in_span, measure_tables, only_tenant, window_changes
+from ferryline.operators.routing import in_span, measure_tables, window_changes
 from ferryline.operators.selection import (
     eligible_blobs,
     lowest_step,
@@ -24,39 +24,67 @@ from ferryline.operators.selection import (
 )
 from ferryline.operators.windows import with_windows
 from ferryline.plans.request import ExtractRequest
+from ferryline.plans.rewrites import replace_keys
 from ferryline.schemas import BLOB_KEY, BY_BLOB, COPY_STEPS
-from ferryline.session import side_by_side
+from ferryline.session import together
+from ferryline.sources.catalog import Catalog
+from ferryline.sources.layout import Written
+from ferryline.sources.named_tables import NamedTables
 from ferryline.sources.tables import read_tables
-from ferryline.sources.warehouse import Draft, Snapshot
+from ferryline.sources.warehouse import STORED_IN, Draft, Snapshot
 
 INPUT_TABLES = ("table_config", "tenant_units", "blob_metadata", "source_blobs", "target_blobs")
 # The tables that others add files to while a warehouse reads them where they lie.
 STORE_TABLES = ("blob_metadata", "source_blobs")
 
 
+def named_tables(snapshot: Snapshot, tenant: str | None = None) -> NamedTables | None:
+    """The catalog tables of a warehouse's configs, if it uses such."""
+    if snapshot.pointer.catalog is None:
+        return None
+    catalog = Catalog(snapshot.spark, snapshot.pointer.catalog)
+    return NamedTables(catalog, snapshot.read("table_config"), tenant)
+
+
+def held_blobs(snapshot: Snapshot, tenant: str | None = None) -> DataFrame:
+    """The target, wherever it is kept. Naming a tenant opens none of the others' partitions."""
+    named = named_tables(snapshot, tenant)
+    return named.target() if named else snapshot.read("target_blobs", tenant)
+
+
+def unbarred(blobs: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The blobs that a warehouse doesn't bar."""
+    if not snapshot.paths("barred_blobs"):
+        return blobs
+    return blobs.join(snapshot.read("barred_blobs"), "stream_id", "left_anti")
+
+
 class Inputs(NamedTuple):
-    """The tables that an extract reads."""
+    """The tables that an extract reads, and any ``named`` catalog tables behind them."""
 
     config: DataFrame
     units: DataFrame
     metadata: DataFrame
     blobs: DataFrame
     target: DataFrame
+    named: NamedTables | None = None
 
     @classmethod
     def of(cls, snapshot: Snapshot, tenant: str | None = None) -> "Inputs":
         """A warehouse's tables, with its attached metadata and without its barred blobs.
 
-        Naming a tenant leaves the other tenants' folders out of the target.
+        Naming a tenant leaves the other tenants' partitions out of the target.
         """
-        tables = side_by_side(
-            snapshot.spark, lambda name: snapshot.read(name, tenant), INPUT_TABLES
-        )
-        config, units, metadata, blobs, target = tables
-        config, metadata = with_own_tables(config, metadata, snapshot.own_metadata())
-        if snapshot.paths("barred_blobs"):
-            blobs = addressed(blobs).join(snapshot.read("barred_blobs"), "stream_id", "left_anti")
-        return cls(config, units, metadata, blobs, target)
+        if named := named_tables(snapshot, tenant):
+            config, metadata = named.config_and_metadata()
+            units, blobs, target = snapshot.read("tenant_units"), named.blobs(), named.target()
+        else:
+            snapshot.check(*INPUT_TABLES)
+            config, units, metadata = map(snapshot.read, INPUT_TABLES[:3])
+            config, metadata = with_own_tables(config, metadata, snapshot.own_metadata())
+            blobs = snapshot.located("source_blobs").drop(STORED_IN)
+            target = snapshot.read("target_blobs", tenant)
+        return cls(config, units, metadata, unbarred(blobs, snapshot), target, named)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -66,12 +94,10 @@ class Inputs(NamedTuple):
 
 def tables_to_run(config: DataFrame, request: ExtractRequest) -> DataFrame:
     """The configs that a request covers, with their windows."""
-    chosen = where_given(
-        choose_tables(config, request.tenant, request.table),
-        source_table=request.source_table,
-    )
-    if request.metadata_table is not None:
-        chosen = chosen.where(reads_table(request.metadata_table))
+    chosen = choose_tables(config, request.tenant, request.table)
+    for setting in ("source_table", "metadata_table"):
+        if (name := getattr(request, setting)) is not None:
+            chosen = chosen.where(reads_table(setting, name))
     return with_windows(chosen, request.run_type, request.started_at or utc_now(), request.lookback)
 
 
@@ -79,6 +105,8 @@ class Delta:
     """The rows that some ``tables``, as ``measure_tables`` gives them, are due under a request."""
 
     def __init__(self, inputs: Inputs, request: ExtractRequest, tables: Measured | None = None):
+        if inputs.named and request.refresh:
+            raise ValueError("catalog tables are only appended to, so they can't be refreshed")
         self.inputs, self.request = inputs, request
         self.tables = tables or measure_tables(tables_to_run(inputs.config, request))
 
@@ -101,17 +129,20 @@ class Delta:
         """Every table's changed blobs, held or not."""
         return eligible_blobs(self.changes(), self.blobs)
 
+    def selected(self, finished: DataFrame | None = None) -> DataFrame:
+        """The key, address and step of each row that a step takes, but for ``finished`` steps."""
+        candidates = self.request.steps.candidates(self.eligible(), self.blobs)
+        return lowest_step(candidates if finished is None else skip_steps(candidates, finished))
+
+    def needed(self, selected: DataFrame, target: DataFrame) -> DataFrame:
+        """The selected rows that a target still needs, each with its action and its owners."""
+        target, tables = target.where(in_span(self.tables, "table_name")), self.tables.side
+        refreshed = tables if self.request.refresh else None
+        return with_owners(still_needed(selected, target, refreshed), tables)
+
     def plan(self, finished: DataFrame | None = None) -> DataFrame:
         """The key, address, step and action of each row to move, but for the ``finished`` steps."""
-        candidates = self.request.steps.candidates(self.eligible(), self.blobs)
-        if finished is not None:
-            candidates = skip_steps(candidates, finished)
-        target = self.inputs.target.where(in_span(self.tables, "table_name"))
-        tables = self.tables.side
-        needed = still_needed(
-            lowest_step(candidates), target, tables if self.request.refresh else None
-        )
-        return with_owners(needed, tables)
+        return self.needed(self.selected(finished), self.inputs.target)
 
     def per_step(self, rows: DataFrame, *totals: str) -> DataFrame:
         """The ``row_count`` and SQL ``totals`` of rows, for every step of every table."""
@@ -130,15 +161,32 @@ class Delta:
         return self.per_step(gather(fetch(sizes, plan)), "sum(size_bytes) AS total_bytes")
 
     def store(self, draft: Draft, plan: Measured, order: Sequence[str] = ("step",)) -> None:
-        """Copy the planned rows into the target, marked with the request's run id."""
+        """Copy the planned rows into the target, marked with the request's run id.
+
+        The rows are counted as they are written. Unless they are the plan's, table by table and
+        step by step, this raises ``ShortWrite``. So what is logged of a plan was really stored.
+        """
+        named = self.inputs.named
+        if named and named.was_appended_to:
+            # A catalog table keeps what an attempt added before it failed on another table.
+            plan = measure(plan.frame.join(named.target().select(BY_BLOB), BY_BLOB, "left_anti"))
+        written, due = together(
+            draft.base.spark,
+            lambda: self._write(draft, plan, order),
+            lambda: Written.expected(plan.frame),
+        )
+        written.require(due)
+
+    def _write(self, draft: Draft, plan: Measured, order: Sequence[str]) -> Written:
         now = moment(self.request.started_at or utc_now())
         marks = {
             "run_id": F.lit(self.request.run_id),
             "updated_at": F.when(F.col("action") == "update", now),
         }
         rows = [it.withColumns(marks) for it in fetch(self.blobs, plan)]
+        if self.inputs.named:
+            return self.inputs.named.append(rows, order)
         if self.request.refresh:
             outdated = plan.few(*BY_BLOB, where="action = 'update'")
-            draft.replace_keys("target_blobs", outdated, rows, only_tenant(self.tables))
-        else:
-            draft.append("target_blobs", rows, order)
+            return replace_keys(draft, "target_blobs", outdated, rows)
+        return draft.append("target_blobs", rows, order)

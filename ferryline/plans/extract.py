@@ -47,7 +47,8 @@ def run_extract(warehouse: Warehouse, request: ExtractRequest = ExtractRequest()
     run_id, status = run.request.run_id, journal.close()
     if journal.fatal_messages and (copier.stopped or not run.request.keep_going):
         raise ExtractFailed(run_id, "; ".join(journal.fatal_messages)) from copier.cause
-    written = warehouse.snapshot().newer_than(before).read("target_blobs")
+    named, added = run.inputs.named, warehouse.snapshot().newer_than(before)
+    written = named.target() if named else added.read("target_blobs")
     return RunResult(run_id, status, where_given(written, run_id=run_id), copier.moved)
 
 

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.errors import ConcurrentUpdate
 from ferryline.operators.configs import has_target_name, with_presence
 from ferryline.operators.routing import names_known_columns
 from ferryline.schemas import ROOTS_STEP, SETUP_STEP
@@ -20,7 +19,7 @@ SETUP_CHECKS = NAME, UNITS, TABLES, COLUMNS = ("name", "units", "tables", "colum
 # The numbers under which error rules know the kinds of failure.
 UNKNOWN_COLUMN, UNKNOWN_OBJECT, RAISED = 207, 208, 50000
 TIMED_OUT, BAD_VALUE, NO_MEMORY, WRITE_FAILED, DAMAGED_FILE = -2, 245, 701, 823, 824
-NO_SPACE, LOST_CONFLICT = 1105, 1205
+NO_SPACE = 1105
 
 # How Spark words each kind. It reports a cause inside its effects, so causes come first.
 _SIGNS = {
@@ -57,6 +56,7 @@ def with_setup_faults(
         (UNITS, F.col("has_units"), unlisted),
         (TABLES, F.col("has_source"), absent("source_table")),
         (TABLES, F.col("has_metadata"), absent("metadata_table")),
+        (TABLES, F.col("has_target"), absent("table_name")),
         (COLUMNS, names_known_columns(), _error(ROOTS_STEP, UNKNOWN_COLUMN, "Unknown column")),
     ]
     first = F.coalesce(
@@ -76,11 +76,9 @@ def _error(step: int, number: int, message: str, *columns: str) -> Column:
 
 def is_job_failure(error: Exception) -> bool:
     """Whether the error rules may judge an exception. Any other is a fault in the program."""
-    return isinstance(error, (PySparkException, Py4JJavaError, ConcurrentUpdate))
+    return isinstance(error, (PySparkException, Py4JJavaError))
 
 
 def error_number(error: Exception) -> int | None:
     """The number of the kind of failure that an exception reports, if it is a known one."""
-    if isinstance(error, ConcurrentUpdate):
-        return LOST_CONFLICT
     return next((number for number, sign in _SIGNS.items() if re.search(sign, str(error))), None)

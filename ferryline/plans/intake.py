@@ -1,25 +1,62 @@
-"""Bringing files and metadata into the shared store."""
+"""Bringing files and metadata into the shared store, or files straight into a tenant's table."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferryline.functions.times import utc_now
+from ferryline.operators.chunks import MAX_VALUE_BYTES, sealed, summaries
 from ferryline.operators.filters import given
 from ferryline.operators.metadata import check_metadata, normalize_guids
-from ferryline.sources.directory import read_directory
-from ferryline.sources.warehouse import Warehouse
+from ferryline.plans.rewrites import replace_where
+from ferryline.sources.directory import Directory
+from ferryline.sources.warehouse import Draft, Warehouse
 
 
-def ingest_directory(warehouse: Warehouse, root: str, source_table: str) -> DataFrame:
-    """Make a directory tree the content of one source table, and return that table as stored."""
+def ingest_directory(
+    warehouse: Warehouse, root: str, source_table: str, max_value_bytes: int = MAX_VALUE_BYTES
+) -> DataFrame:
+    """Make a directory tree the content of one source table, and return that table as stored.
+
+    A file of more than ``max_value_bytes`` is stored in chunks, none of which is larger.
+    """
     in_table = given(source_table=source_table)
     with warehouse.update() as draft:
-        blobs = read_directory(warehouse.spark, root, source_table)
-        draft.replace_where("source_blobs", in_table, blobs)
+        blobs = _take_in(draft, root, source_table, max_value_bytes)
+        replace_where(draft, "source_blobs", in_table, blobs)
     return warehouse.read("source_blobs").where(in_table)
 
 
+def load_directory(
+    warehouse: Warehouse,
+    root: str,
+    tenant: str,
+    table_name: str,
+    max_value_bytes: int = MAX_VALUE_BYTES,
+) -> DataFrame:
+    """Like ``ingest_directory``, into a tenant's table, for files that no metadata describes.
+
+    They go with the tenant's next export. A file's version is the time it was last written.
+    """
+    in_table = given(table_name=table_name)
+    owner = {"tenant": F.lit(tenant), "table_name": F.lit(table_name)}
+    with warehouse.update() as draft:
+        blobs = _take_in(draft, root, table_name, max_value_bytes)
+        rows = blobs.withColumns(owner | {"modified_on": F.col("last_write_time")})
+        replace_where(draft, "target_blobs", in_table, rows)
+    return warehouse.read("target_blobs").where(in_table)
+
+
+def _take_in(draft: Draft, root: str, source_table: str, max_value_bytes: int) -> DataFrame:
+    """Store the chunks of a tree's large files, and return all its blobs."""
+    directory = Directory(draft.base.spark, root, max_value_bytes)
+    if directory.has_large_files:
+        draft.append("blob_chunks", sealed(directory.chunks()))
+    stored = draft.result.newer_than(draft.base).read("blob_chunks")
+    return directory.blobs(source_table, summaries(stored))
+
+
 def quarantine_metadata(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Store the sound metadata rows normalised, and the others as they came with their verdict."""
     with warehouse.update() as draft:

@@ -13,6 +13,7 @@ from ferryline.functions.times import moment
 from ferryline.operators.batches import continue_numbering, progress_rows
 from ferryline.operators.filters import given, union_all
 from ferryline.operators.watermarks import advance
+from ferryline.plans.rewrites import replace_where, upsert_rows
 from ferryline.plans.run import Run
 from ferryline.schemas import (
     BATCH_KEY,
@@ -25,7 +26,7 @@ from ferryline.schemas import (
     TABLE_BATCH,
     TABLE_STEP,
 )
-from ferryline.session import side_by_side
+from ferryline.session import together
 from ferryline.sources.warehouse import Draft, Warehouse
 
 _TIMES = ["batch_started_at", "batch_completed_at"]
@@ -109,8 +110,11 @@ class RunJournal:
             status = "Failed" if self.fatal_messages else success
             message = "; ".join(self.fatal_messages) or None
             header = self._header(status=status, run_completed_at=self.now(), error_message=message)
-            draft.replace_where("runs", mine, header)
-            self._store_notes(draft)
+            together(
+                self._spark,
+                lambda: replace_where(draft, "runs", mine, header),
+                lambda: self._store_notes(draft),
+            )
         return status
 
     def _header(self, **closing: object) -> DataFrame:
@@ -127,7 +131,7 @@ class RunJournal:
     def _add(self, draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add log rows. Only a resumed run can have written the same keys before."""
         if self._resumed:
-            draft.upsert(name, rows, key)
+            upsert_rows(draft, name, rows, key)
         else:
             draft.append(name, rows)
 
@@ -148,7 +152,7 @@ class RunJournal:
 
         jobs = [store_errors] if notes.errors else []
         jobs += [store_watermarks, store_steps] if notes.step_ends else []
-        side_by_side(self._spark, lambda job: job(), jobs)
+        together(self._spark, *jobs)
 
     def _finishes(self, ends: DataFrame) -> DataFrame:
         """The tables with all steps completed, unless this run has set their watermark before."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import utc_now
 from ferryline.operators import watermarks
+from ferryline.operators.chunks import large_contents
 from ferryline.operators.configs import (
     merge_configs,
     purge_impact,
@@ -20,8 +21,12 @@ from ferryline.operators.configs import (
     with_row_counts,
 )
 from ferryline.operators.filters import given, union_all, where_given
-from ferryline.schemas import CONFIG_SETTINGS, TENANT_TABLES
-from ferryline.sources.warehouse import Warehouse
+from ferryline.schemas import CONFIG_SETTINGS, SCHEMAS
+from ferryline.session import side_by_side
+from ferryline.sources import files
+from ferryline.sources.layout import BUCKET, PARTITIONS, by_bucket, partition_values
+from ferryline.sources.tables import list_files
+from ferryline.sources.warehouse import Draft, Warehouse
 
 # The control tables whose rows belong to a config. Run headers and errors stay, as history.
 DEPENDENT_LOGS = ("run_steps", "parent_queue", "deletion_log")
@@ -90,24 +95,34 @@ def purge_database(warehouse: Warehouse, database: str) -> DataFrame:
     Returns the rows deleted from and left in each control table that lost any.
     """
     with warehouse.update() as draft:
-        config = draft.base.read("table_config")
-        names = measure(tables_using(config, database).select("table_name"))
-        flags = checkpoint(tenant_flags(config, draft.base.read("tenants")))
-        own_flag = given(target_database=database)
-        if names.rows or not flags.where(own_flag).isEmpty():
-            draft.replace("tenants", flags.where(~own_flag))
-            for table in ("table_config", *DEPENDENT_LOGS):
-                draft.replace_keys(table, names)
-        tables = {log: draft.base.read(log) for log in DEPENDENT_LOGS}
-        tables |= {"table_config": config, "watermarks": config.where(watermarks.HAS_WATERMARK)}
-        marks = names.side.withColumn("affected", F.lit(True))
-        losses = [
-            _count_loss(name, rows.join(marks, "table_name", "left"), F.isnotnull("affected"))
-            for name, rows in tables.items()
-        ]
-        return checkpoint(
-            union_all([*losses, _count_loss("tenants", flags, own_flag)]).where("rows_deleted > 0")
-        )
+        return _purge(draft, database)
+
+
+def _purge(draft: Draft, database: str) -> DataFrame:
+    """Write each control table that loses rows anew without them, and report the losses."""
+    config = draft.base.read("table_config")
+    names = measure(tables_using(config, database).select("table_name"))
+    flags = checkpoint(tenant_flags(config, draft.base.read("tenants")))
+    own_flag = given(target_database=database)
+    tables = {"table_config": config} | {log: draft.base.read(log) for log in DEPENDENT_LOGS}
+    marks = names.side.withColumn("affected", F.lit(True))
+    losses = [
+        _count_loss(name, rows.join(marks, "table_name", "left"), F.isnotnull("affected"))
+        for name, rows in (tables | {"watermarks": config.where(watermarks.HAS_WATERMARK)}).items()
+    ]
+    report = measure(
+        union_all([*losses, _count_loss("tenants", flags, own_flag)]).where("rows_deleted > 0"),
+        losers="collect_list(control_table)",
+    )
+    remains = {
+        name: rows.join(names.side, "table_name", "left_anti")
+        for name, rows in tables.items()
+        if name in report.totals["losers"]
+    }
+    if report.rows:
+        remains["tenants"] = flags.where(~own_flag)
+    side_by_side(draft.base.spark, lambda name: draft.replace(name, remains[name]), remains)
+    return report.frame
 
 
 def cut_over(
@@ -122,29 +137,30 @@ def cut_over(
     The old ones are purged, and their configs are seeded again with the restore point as their
     watermark. Paused tenants stay paused. Returns every config with whether it ``was_moved``, its
     ``log_rows_purged``, and how many ``configs_kept`` of its tenant's were not purged.
+
+    Each purge sets its configs aside in ``moving_configs``, so a stopped cutover can be run again.
     """
-    before, old = warehouse.snapshot(), list(old_databases)
-    config = before.read("table_config")
+    old = list(old_databases)
     renamed = {
         column: F.when(F.col(column).isin(old), new_database).otherwise(F.col(column))
         for column in ("source_database", "metadata_database")
     }
-    moved = union_all(tables_using(config, database).select(CONFIG_SETTINGS) for database in old)
-    logs = union_all(before.read(log).select("table_name") for log in DEPENDENT_LOGS)
-    moved = checkpoint(
-        with_row_counts(moved.distinct().withColumns(renamed), {"log_rows_purged": logs})
-    )
     for database in old:
-        purge_database(warehouse, database)
+        with warehouse.update() as draft:
+            leaving = tables_using(draft.base.read("table_config"), database).withColumns(renamed)
+            logs = union_all(draft.base.read(log).select("table_name") for log in DEPENDENT_LOGS)
+            draft.append("moving_configs", with_row_counts(leaving, {"log_rows_purged": logs}))
+            _purge(draft, database)
 
     with warehouse.update() as draft:
-        kept, flags = map(draft.base.read, ("table_config", "tenants"))
+        kept, flags, moved = map(draft.base.read, ("table_config", "tenants", "moving_configs"))
         seeded = merge_configs(kept, moved.select(CONFIG_SETTINGS), now or utc_now())
         seeded = register(seeded, flags, moved).withColumn("was_moved", F.expr("action = 'insert'"))
         seeded = checkpoint(watermarks.set_by_hand(seeded, F.col("was_moved"), restore_point))
         flags = checkpoint(tenant_flags(seeded, flags))
         draft.replace("table_config", seeded)
         draft.replace("tenants", flags)
+        draft.replace("moving_configs")
     survivors = kept.groupBy("target_database").agg(F.count("*").alias("configs_kept"))
     return (
         seeded.drop("tenant_extract", "action")
@@ -164,7 +180,44 @@ def _count_loss(name: str, rows: DataFrame, deleted: Column) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table that many small appends have splintered into files of even size."""
+    """Rewrite a table that many small appends have splintered into files of even size.
+
+    Of ``blob_chunks``, only the contents that some blob still has are kept.
+    """
+    with warehouse.update() as draft:
+        _compact(draft, name)
+
+
+def set_buckets(warehouse: Warehouse, buckets: int) -> None:
+    """Rewrite the tables that have id buckets with another number, as when they have grown."""
+    if buckets < 1:
+        raise ValueError("a warehouse needs at least one bucket")
     with warehouse.update() as draft:
-        clusters = ["table_name"] if name in TENANT_TABLES else []
-        draft.replace(name, draft.base.read(name).hint("rebalance", *clusters))
+        draft.pointer.buckets = buckets
+        for name in (name for name, columns in PARTITIONS.items() if BUCKET in columns):
+            _compact(draft, name)
+
+
+def _compact(draft: Draft, name: str) -> None:
+    rows = draft.base.read(name)
+    if name == "blob_chunks":
+        holders = (table for table, schema in SCHEMAS.items() if "chunks" in schema.names)
+        blobs = union_all(draft.base.read(table).select("chunks") for table in holders)
+        rows = rows.join(large_contents(blobs).side, "content_id", "left_semi")
+    values = partition_values(name, draft.pointer.buckets, rows.columns)
+    grouped = rows.withColumns(values).hint("rebalance", *values)
+    draft.replace(name, by_bucket(grouped, name, draft.pointer.buckets))
+
+
+def unused_files(warehouse: Warehouse) -> DataFrame:
+    """The ``file_path`` and ``file_size`` of what was written for tables that no longer have it.
+
+    Nothing here deletes them. That is safe to do once no job is running on the warehouse.
+    """
+    spark, snapshot = warehouse.spark, warehouse.snapshot()
+    folders = {name: f"{warehouse.root}/{name}" for name in SCHEMAS}
+    folders = {name: folder for name, folder in folders.items() if files.exists(spark, folder)}
+    current = [path for name in folders for path in snapshot.locations(name)]
+    written = list_files(spark, list(folders.values()))
+    unused = written.join(list_files(spark, current), "file", "left_anti")
+    return unused.select("file_path", "file_size")

@@ -10,7 +10,9 @@ from ferryline.operators.parent_queue import unqueued, waiting_folders
 from ferryline.operators.selection import direct_parents, eligible_roots, with_owners
 from ferryline.plans.delta import Delta, Inputs
 from ferryline.plans.request import ExtractRequest
+from ferryline.plans.rewrites import replace_where
 from ferryline.schemas import BLOB_KEY, BY_BLOB, PARENTS_STEP
+from ferryline.sources.layout import Written
 from ferryline.sources.warehouse import Warehouse
 
 
@@ -37,16 +39,15 @@ def drain_queue(warehouse: Warehouse) -> DataFrame:
     """Load the folders that any run left waiting, then mark their entries. Returns each outcome."""
     with warehouse.update() as draft:
         queue = draft.base.read("parent_queue")
-        config, _, _, blobs, target = Inputs.of(draft.base)
+        config, _, _, blobs, target, named = Inputs.of(draft.base)
         blobs = addressed(blobs)
         outcomes = measure(waiting_folders(queue, config, blobs, target))
         wanted = outcomes.frame.where("outcome = 'loaded'").select(*BLOB_KEY, ADDRESS)
-        as_parent = {"step": F.lit(PARENTS_STEP), "modified_on": F.lit(None)}
-        folders = fetch(blobs, measure(with_owners(wanted, config)))
-        draft.append("target_blobs", [it.withColumns(as_parent) for it in folders])
-        # The entries are marked only once the folders are on disk.
-        draft.written()
+        loading = measure(with_owners(wanted, config).withColumn("step", F.lit(PARENTS_STEP)))
+        rows = [it.withColumn("modified_on", F.lit(None)) for it in fetch(blobs, loading)]
+        written = named.append(rows, ()) if named else draft.append("target_blobs", rows)
+        written.require(Written.expected(loading.frame))
         waiting = ~F.col("processed")
         marked = queue.where(waiting).withColumn("processed", F.lit(True))
-        draft.replace_where("parent_queue", waiting, marked)
+        replace_where(draft, "parent_queue", waiting, marked)
     return outcomes.frame.drop(ADDRESS)

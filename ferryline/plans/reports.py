@@ -21,6 +21,8 @@ from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import where_given
 from ferryline.operators.metadata import with_own_tables
 from ferryline.operators.windows import next_windows
+from ferryline.plans.delta import named_tables
+from ferryline.schemas import NAMED_TABLES
 from ferryline.sources.warehouse import Warehouse
 
 _CONFIG, _UNITS, _RULES = "table_config", "tenant_units", "error_rules"
@@ -82,10 +84,16 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 def build_report(warehouse: Warehouse, name: str, run_id: str | None = None) -> DataFrame:
     """One of the ``REPORTS``. With a run id, it sees only that run's logs and staged rows."""
     snapshot, (operator, tables) = warehouse.snapshot(), REPORTS[name]
-    frames = {table: snapshot.read(table) for table in tables}
-    if _CONFIG in tables and _METADATA in tables:
-        shared = frames[_CONFIG], frames[_METADATA]
-        frames[_CONFIG], frames[_METADATA] = with_own_tables(*shared, snapshot.own_metadata())
+    if NAMED_TABLES & set(tables) and (named := named_tables(snapshot)):
+        frames = {table: snapshot.read(table) for table in set(tables) - NAMED_TABLES}
+        frames[_CONFIG], frames[_METADATA] = named.config_and_metadata()
+        readers = {_BLOBS: named.blobs, _TARGET: named.target}
+        frames |= {table: read() for table, read in readers.items() if table in tables}
+    else:
+        frames = {table: snapshot.read(table) for table in tables}
+        if _CONFIG in tables and _METADATA in tables:
+            shared = frames[_CONFIG], frames[_METADATA]
+            frames[_CONFIG], frames[_METADATA] = with_own_tables(*shared, snapshot.own_metadata())
 
     def argument(table: str) -> DataFrame | RuleBook:
         rows = frames[table]

@@ -13,7 +13,7 @@ from ferryline.operators.configs import choose_tables
 from ferryline.operators.filters import union_all, where_given
 from ferryline.operators.routing import measure_tables, only_tenant
 from ferryline.operators.windows import DELTA, FULL
-from ferryline.plans.delta import Inputs, tables_to_run
+from ferryline.plans.delta import Inputs, held_blobs, tables_to_run
 from ferryline.plans.request import ExtractRequest
 from ferryline.schemas import FAILURE_BATCH, TABLE_STEP
 from ferryline.sources.warehouse import Snapshot
@@ -58,9 +58,7 @@ def prepare_run(snapshot: Snapshot, request: ExtractRequest) -> Run:
         if choose_tables(run.inputs.config).isEmpty():
             raise NothingEnabled("no tenant with its extract flag on has an active table")
     if (tenant := only_tenant(run.tables)) != run.request.tenant:
-        return replace(
-            run, inputs=run.inputs._replace(target=snapshot.read("target_blobs", tenant))
-        )
+        return replace(run, inputs=run.inputs._replace(target=held_blobs(snapshot, tenant)))
     return run
 
 

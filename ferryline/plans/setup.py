@@ -136,7 +136,7 @@ def onboard_tenant(
         raise ValueError("onboarding needs a tenant")
     with warehouse.update() as draft:
         # A tenant's table is the part of this one under its config's name, so each starts empty.
-        draft.create("target_blobs")
+        draft.pointer.tables.setdefault("target_blobs", [])
         submitted = where_given(lines, tenant=tenant)
         _replace_lists(draft, "tenant_units", submitted, first_mentions(submitted))
         _add_configs(

@@ -1,5 +1,6 @@
 """Extract runs, from the scheduled one to resuming, replaying and onboarding."""
 
+import uuid
 from datetime import datetime
 from typing import Any
 
@@ -8,20 +9,21 @@ from pyspark.sql import functions as F
 
 from ferryline.errors import ExtractFailed
 from ferryline.functions.content import content_md5, size_bytes
-from ferryline.operators.batches import progress_rows
-from ferryline.operators.configs import choose_tables
+from ferryline.operators.configs import choose_tables, with_full_names
 from ferryline.operators.constraints import PARENT_PRESENT
 from ferryline.operators.filters import union_all, where_given
 from ferryline.operators.run_logs import table_states
 from ferryline.operators.selection import Steps, all_ancestors, direct_parents, eligible_children
 from ferryline.operators.windows import FULL
 from ferryline.plans.delivery import replay
-from ferryline.plans.delta import INPUT_TABLES
+from ferryline.plans.delta import INPUT_TABLES, held_blobs
 from ferryline.plans.extract import SINGLE_TABLE, run_extract, run_scheduled
 from ferryline.plans.failures import COLUMNS, TABLES
+from ferryline.plans.migration import move_to_catalog
 from ferryline.plans.setup import import_configs, onboard_tenant
 from ferryline.queries import sql_parts as sql
 from ferryline.queries.scenario import (
+    BARRED_FOLDER,
     MAIN_TABLE,
     MAIN_TENANT,
     NEW_YEAR,
@@ -34,7 +36,7 @@ from ferryline.queries.scenario import (
     sandbox,
     scheduled_delta,
 )
-from ferryline.schemas import BLOB_KEY, BY_BLOB, CONFIG_SETTINGS, FILE_ATTRIBUTES
+from ferryline.schemas import BLOB_KEY, BY_BLOB, CONFIG_SETTINGS, FILE_ATTRIBUTES, TABLE_BATCH
 from ferryline.session import new_work_folder
 from ferryline.sources.warehouse import Warehouse
 
@@ -153,10 +155,12 @@ GROUP BY ALL
 
 
 def batch_running_total(spark: SparkSession, data_dir: str, size: int = SMALL_BATCH) -> DataFrame:
-    """The progress log that the scheduled run would write: batches, running totals, summaries."""
-    delta = scheduled_delta(spark, data_dir)
-    totals = delta.per_step(delta.plan()).withColumnRenamed("step", "step_number")
-    return progress_rows(totals, size)
+    """The stored log of a run that holds back no config: batches, running totals, summaries."""
+    warehouse = sandbox(spark, data_dir, INPUT_TABLES)
+    run_extract(warehouse, request(batch_size=size, checks=()))
+    return warehouse.read("run_steps").select(
+        *TABLE_BATCH, "status", "rows_processed", "total_rows_processed"
+    )
 
 
 BATCH_RUNNING_TOTAL_SQL = f"""
@@ -443,3 +447,52 @@ _ONBOARDED_WINDOWS_SQL = sql.windows(
     "is_active", sql.FULL_START, configs=sql.template_copies(MAIN_TENANT, [NEW_TENANT])
 )
 TENANT_ONBOARD_SQL = f"{_VERSIONS_SQL} {sql.moved(_ONBOARDED_WINDOWS_SQL, held=sql.NO_TARGET)}"
+
+
+def catalog_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving to catalog tables and running from there: all that the targets then hold, by name.
+
+    A row that the run added has the name of the table that it was ``copied_from``. The databases
+    get a prefix of their own, so that no other tables of the catalog are touched.
+    """
+    warehouse = sandbox(spark, data_dir)
+    move_to_catalog(warehouse, new_work_folder(spark, "catalog"), f"trial_{uuid.uuid4().hex}_")
+    run_id = run_extract(warehouse, request(checks=[TABLES, COLUMNS])).run_id
+    sources = with_full_names(warehouse.read("table_config")).select("table_name", "source_table")
+    copied_from = F.when(F.col("run_id") == run_id, F.col("source_table")).alias("copied_from")
+    held = held_blobs(warehouse.snapshot()).select(*BLOB_KEY, "run_id", content_md5())
+    return held.join(sources, "table_name").select(*BLOB_KEY, copied_from, "content_md5")
+
+
+CATALOG_MIGRATE_SQL = f"""
+WITH configs AS (
+    SELECT *, concat_ws('.', source_database, source_schema, source_table) AS source
+    FROM {sql.windows()}),
+held AS (FROM target_blobs SEMI JOIN configs USING (table_name)),
+sources AS (
+    FROM (SELECT table_name AS source, * FROM held
+          UNION ALL BY NAME
+          FROM (SELECT DISTINCT source, source_table FROM configs)
+          JOIN source_blobs USING (source_table)
+          WHERE source NOT IN (SELECT table_name FROM configs))
+    WHERE stream_id <> '{BARRED_FOLDER}'),
+eligible AS (
+    SELECT c.table_name, c.source, s.stream_id, s.parent_path_locator, s.file_stream,
+           CASE metadata_modified_on_col WHEN 'modified_on' THEN m.modified_on
+                                         WHEN 'created_on' THEN m.created_on END AS changed_at
+    FROM configs c JOIN blob_metadata m USING (metadata_table)
+    JOIN tenant_units u
+      ON u.tenant = c.target_database AND upper(u.business_unit) = upper(m.business_unit)
+    JOIN sources s ON s.source = c.source AND s.stream_id = upper(
+        CASE metadata_id_column WHEN 'record_id' THEN record_id
+                                WHEN 'template_id' THEN template_id END)
+    WHERE changed_at > window_start AND changed_at <= window_end),
+wanted AS (
+    SELECT table_name, stream_id, source, file_stream FROM eligible
+    UNION
+    SELECT e.table_name, p.stream_id, e.source, p.file_stream FROM eligible e
+    JOIN sources p ON p.source = e.source AND p.path_locator = e.parent_path_locator)
+SELECT table_name, stream_id, source AS copied_from, {sql.MD5}
+FROM wanted ANTI JOIN held USING (table_name, stream_id)
+UNION ALL SELECT table_name, stream_id, NULL, {sql.MD5} FROM held
+"""

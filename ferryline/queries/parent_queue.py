@@ -104,7 +104,8 @@ def fetch_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = measure(queue.where("NOT processed").select("stream_id").distinct())
     blobs = addressed(blobs)
     shown = blobs.select(ADDRESS, "stream_id", "source_table", content_md5(), *FILE_ATTRIBUTES)
-    return gather(fetch(shown, measure(having_keys(blobs, waiting).select(ADDRESS)))).drop(ADDRESS)
+    found = measure(having_keys(blobs.select("stream_id", ADDRESS), waiting))
+    return gather(fetch(shown, found)).select(shown.drop(ADDRESS).columns)
 
 
 FETCH_BY_KEYS_SQL = f"""

@@ -1,13 +1,13 @@
 """The morning that the queries rehearse, and the warehouses they do it in."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from ferryline.plans.delta import INPUT_TABLES, Delta, Inputs
+from ferryline.plans.failures import COLUMNS, NAME, SETUP_CHECKS, TABLES
 from ferryline.plans.request import ExtractRequest
 from ferryline.session import new_work_folder
 from ferryline.sources.warehouse import Warehouse
@@ -22,13 +22,20 @@ SHARED_UNIT = "C0D0BA95-DBDF-4166-88EB-0FB58EB3F7AB"
 MAIN_TENANT = "ambrel_store"
 MAIN_TABLE = "ambrel_store.dbo.case_scans"
 
-RUN_OPTIONS = {"started_at": NOW, "barred": (BARRED_FOLDER,), "keep_going": True}
+# The scheduled run takes a tenant without a unit list as one that owns nothing yet.
+RUN_OPTIONS = {
+    "started_at": NOW,
+    "barred": (BARRED_FOLDER,),
+    "keep_going": True,
+    "checks": (NAME, TABLES, COLUMNS),
+}
 RUN_TABLES = (*INPUT_TABLES, "runs", "run_steps", "parent_queue", "run_errors", "error_rules")
 
 
 def request(**settings: Any) -> ExtractRequest:
-    """The scheduled Delta run, with some settings changed."""
-    return replace(ExtractRequest(**RUN_OPTIONS), **settings)
+    """The scheduled Delta run with some settings changed. A named tenant must have a unit list."""
+    strict = {"checks": SETUP_CHECKS} if "tenant" in settings else {}
+    return ExtractRequest(**RUN_OPTIONS | strict | settings)
 
 
 def sandbox(spark: SparkSession, data_dir: str, tables: Sequence[str] = RUN_TABLES) -> Warehouse:

@@ -125,17 +125,27 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# Where a row is stored, and what stands for a content that is stored in chunks.
+ADDRESS_TYPE = schema_of(file=LONG, row=LONG, file_size=LONG)
+_CHUNKS = dict(chunks=schema_of(content_id=TEXT, size_bytes=LONG, checksum=TEXT))
+
 SCHEMAS = {
-    "source_blobs": schema_of(stream_id=TEXT, source_table=TEXT, **_FILE),
+    "source_blobs": schema_of(stream_id=TEXT, source_table=TEXT, **_FILE, **_CHUNKS),
     "blob_metadata": schema_of(**_METADATA),
     "table_config": schema_of(
         **_CONFIG_SETTINGS, created_at=TIME, updated_at=TIME, tenant_extract=FLAG, **_WATERMARK
     ),
     "tenant_units": schema_of(**_UNIT_LINE),
     "target_blobs": schema_of(
-        stream_id=TEXT, table_name=TEXT, tenant=TEXT, modified_on=TIME, **_FILE, **_PROVENANCE
+        stream_id=TEXT,
+        table_name=TEXT,
+        tenant=TEXT,
+        modified_on=TIME,
+        **_FILE,
+        **_PROVENANCE,
+        **_CHUNKS,
     ),
-    "staged_blobs": schema_of(**_DELIVERED),
+    "staged_blobs": schema_of(**_DELIVERED, **_CHUNKS),
     "deletion_log": schema_of(
         table_name=TEXT, blob_id=TEXT, deleted_on=TIME, source=TEXT, reason=TEXT, created_at=TIME
     ),
@@ -195,7 +205,25 @@ SCHEMAS = {
     "quarantined_metadata": schema_of(**_METADATA, verdict=TEXT),
     "merge_log": schema_of(merged_at=TIME, run_id=TEXT, table_name=TEXT, **_MERGE_COUNTS),
     "delivery_audit": schema_of(run_id=TEXT, table_name=TEXT, staged_rows=LONG, **_MERGE_COUNTS),
-    "blob_versions": schema_of(**_DELIVERED),
+    "blob_versions": schema_of(**_DELIVERED, **_CHUNKS),
+    "blob_chunks": schema_of(
+        content_id=TEXT,
+        chunk_offset=LONG,
+        file_stream=BinaryType(),
+        size_bytes=LONG,
+        chunk_hash=LONG,
+    ),
+    "pending_blobs": schema_of(**_DELIVERED, **_CHUNKS),
+    "pending_deletions": schema_of(table_name=TEXT, blob_id=TEXT, deleted_on=TIME),
+    "source_files": schema_of(file=LONG, file_size=LONG, file_time=LONG),
+    "source_keys": schema_of(
+        stream_id=TEXT,
+        source_table=TEXT,
+        **{column: _FILE[column] for column in FILE_ATTRIBUTES},
+        file=LONG,
+        source_address=ADDRESS_TYPE,
+    ),
+    "moving_configs": schema_of(**_CONFIG_SETTINGS, log_rows_purged=LONG),
     "deletion_ledger": schema_of(
         table_name=TEXT, blob_id=TEXT, deleted_on=TIME, tombstones=LONG, effect=TEXT
     ),
@@ -217,7 +245,14 @@ SCHEMAS = {
 }
 
 # Columns that only this library's jobs fill in. Files and rows without them read as null.
-OPTIONAL_COLUMNS = {"target_blobs": set(_PROVENANCE), "runs": {"settings"}}
+OPTIONAL_COLUMNS = {
+    **dict.fromkeys(["source_blobs", "staged_blobs", "blob_versions"], set(_CHUNKS)),
+    "target_blobs": {*_PROVENANCE, *_CHUNKS},
+    "runs": {"settings"},
+}
+
+# The tables whose parts configs name, and which can therefore be tables of a catalog instead.
+NAMED_TABLES = {"source_blobs", "blob_metadata", "target_blobs"}
 
 # Tables of tenants' blobs, in which no file mixes two tenants.
 TENANT_TABLES = {"target_blobs", "staged_blobs", "blob_versions"}

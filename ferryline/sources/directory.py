@@ -2,11 +2,13 @@
 
 Executors list the tree, one level per job, and then read the files in evenly sized shares. Spark's
 own ``binaryFile`` source would list it in one process, and leave out folders, empty files and names
-that start with a dot or an underscore.
+that start with a dot or an underscore. A large file is read in stretches, by as many tasks.
 """
 
+import io
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from ferryline.errors import IncompleteContent
 from ferryline.frames import checkpoint, local_frame
-from ferryline.functions.guids import guid_for
+from ferryline.functions.guids import guid_for, new_guid
+from ferryline.operators.chunks import CHUNK_BYTES, MAX_VALUE_BYTES
 from ferryline.operators.filters import union_all
 from ferryline.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from ferryline.session import share_package
@@ -26,45 +30,92 @@ from ferryline.sources.tables import conform
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
+BYTES_PER_READ = 4 << 20
 ENTRIES_PER_BATCH = 10_000
 # What opening a file is worth in bytes when the work is shared out.
 BYTES_PER_OPEN = 16 << 10
 
 _ENTRY = schema_of(path_locator=TEXT, is_directory=FLAG, size=LONG, last_write_time=TIME)
-_LOADED = StructType([*_ENTRY, *schema_of(file_stream=BinaryType())])
+_CHUNK = schema_of(content_id=TEXT, chunk_offset=LONG, file_stream=BinaryType())
 
 Batches = Iterator[pa.RecordBatch]
+Opener = Callable[[], pa.NativeFile]
+# Takes an entry and a function that opens its file, and gives rows with a ``file_stream``.
+Reader = Callable[[dict, Opener], Iterator[dict]]
 
 
-def read_directory(spark: SparkSession, root: str, source_table: str) -> DataFrame:
-    """One source blob for each file and folder below ``root``, whose names make up its path.
+class Directory:
+    """The files and folders below ``root``. A file of more than ``max_value_bytes`` is large.
 
-    The same path always gets the same ``stream_id``.
+    A file that has another size when it is read than when it was listed fails the job.
     """
-    share_package(spark)
-    root = files.absolute(spark, root)
-    tasks = spark.sparkContext.defaultParallelism
-    levels, folders = [], local_frame(spark, [{"path_locator": "/"}], _ENTRY)
-    while count := folders.count():
-        levels.append(checkpoint(_list_folders(folders.repartition(min(count, tasks)), root)))
-        folders = levels[-1].where("is_directory")
-    entries = union_all(levels)
-    (work,) = entries.selectExpr(f"zeroifnull(sum(size + {BYTES_PER_OPEN}))").first()
-    shares = entries.repartition(max(tasks, work // BYTES_PER_TASK), "path_locator")
-    name = F.expr("split_part(path_locator, '/', -2)")
-    above = F.regexp_replace("path_locator", r"[^/]+/\z", "")
-    columns = {
-        "stream_id": guid_for(F.lit(source_table), "path_locator"),
-        "source_table": F.lit(source_table),
-        "name": name,
-        "parent_path_locator": F.nullif(above, F.lit("/")),
-        "creation_time": F.col("last_write_time"),
-        "last_access_time": F.lit(None),
-        "is_hidden": name.startswith("."),
-        "is_archive": ~F.col("is_directory"),
-        **dict.fromkeys(["is_offline", "is_readonly", "is_system", "is_temporary"], F.lit(False)),
-    }
-    return conform(_read_files(shares, root).withColumns(columns), "source_blobs")
+
+    def __init__(self, spark: SparkSession, root: str, max_value_bytes: int = MAX_VALUE_BYTES):
+        if max_value_bytes < 1:
+            raise ValueError("a value must be allowed at least one byte")
+        share_package(spark)
+        self._root, self._tasks = files.absolute(spark, root), spark.sparkContext.defaultParallelism
+        self._chunk_bytes = min(max_value_bytes, CHUNK_BYTES)
+        levels, folders = [], local_frame(spark, [{"path_locator": "/"}], _ENTRY)
+        while count := folders.count():
+            shares = folders.repartition(min(count, self._tasks))
+            levels.append(checkpoint(_list_folders(shares, self._root)))
+            folders = levels[-1].where("is_directory")
+        # A content's id is new each time, since the file can have changed since it was last read.
+        new_id = guid_for(F.lit(new_guid()), "path_locator")
+        content_id = F.when(F.col("size") > max_value_bytes, new_id)
+        self._entries = union_all(levels).withColumn("content_id", content_id)
+        self._small_work, self._large_work = self._entries.selectExpr(
+            f"zeroifnull(sum(if(content_id IS NULL, size, 0) + {BYTES_PER_OPEN}))",
+            "zeroifnull(sum(if(content_id IS NULL, 0, size)))",
+        ).first()
+
+    @property
+    def has_large_files(self) -> bool:
+        """Whether there are any ``chunks``."""
+        return self._large_work > 0
+
+    def chunks(self) -> DataFrame:
+        """The ``content_id``, ``chunk_offset`` and bytes of each chunk of the large files."""
+        stretch = max(BYTES_PER_TASK // self._chunk_bytes, 1) * self._chunk_bytes
+        stretches = self._entries.where("content_id IS NOT NULL").withColumn(
+            "start", F.expr(f"explode(sequence(0L, size - 1, {stretch}L))")
+        )
+        shares = stretches.repartition(self._shares(self._large_work), "path_locator", "start")
+        read = partial(_read_stretch, stretch=stretch, chunk_bytes=self._chunk_bytes)
+        return _read_files(shares, self._root, read, _CHUNK)
+
+    def blobs(self, source_table: str, summaries: DataFrame) -> DataFrame:
+        """One source blob for each file and folder, whose names make up its path.
+
+        The same path always gets the same ``stream_id``. A large file gets the ``chunks`` that
+        ``summaries`` has for its ``content_id``, which must add up to its size.
+        """
+        entries = self._entries.join(summaries, "content_id", "left")
+        is_short = "content_id IS NOT NULL AND NOT size <=> chunks.size_bytes"
+        if self.has_large_files and (short := entries.where(is_short).first()):
+            raise IncompleteContent(f"not all of {short.path_locator} was stored")
+        shares = entries.repartition(self._shares(self._small_work), "path_locator")
+        name = F.expr("split_part(path_locator, '/', -2)")
+        above = F.regexp_replace("path_locator", r"[^/]+/\z", "")
+        unset = ["is_offline", "is_readonly", "is_system", "is_temporary"]
+        columns = {
+            "stream_id": guid_for(F.lit(source_table), "path_locator"),
+            "source_table": F.lit(source_table),
+            "name": name,
+            "parent_path_locator": F.nullif(above, F.lit("/")),
+            "creation_time": F.col("last_write_time"),
+            "last_access_time": F.lit(None),
+            "is_hidden": name.startswith("."),
+            "is_archive": ~F.col("is_directory"),
+            **dict.fromkeys(unset, F.lit(False)),
+        }
+        loaded = StructType([*shares.schema, _CHUNK["file_stream"]]).toNullable()
+        rows = _read_files(shares, self._root, _read_whole, loaded)
+        return conform(rows.withColumns(columns), "source_blobs")
+
+    def _shares(self, work: int) -> int:
+        return max(self._tasks, work // BYTES_PER_TASK)
 
 
 def list_folder(system: FileSystem, path: str) -> Iterator[list[FileInfo]]:
@@ -99,22 +150,43 @@ def _list_folders(folders: DataFrame, root: str) -> DataFrame:
     return folders.mapInArrow(entries, _ENTRY)
 
 
-def _read_files(entries: DataFrame, root: str) -> DataFrame:
-    schema = to_arrow_schema(_LOADED)
+def _read_stretch(entry: dict, open_file: Opener, stretch: int, chunk_bytes: int) -> Iterator[dict]:
+    start = entry["start"]
+    with open_file() as file:
+        file.seek(start)
+        stream = io.BufferedReader(file, BYTES_PER_READ)
+        for offset in range(start, min(start + stretch, entry["size"]), chunk_bytes):
+            yield entry | {"chunk_offset": offset, "file_stream": stream.read(chunk_bytes)}
+
+
+def _read_whole(entry: dict, open_file: Opener) -> Iterator[dict]:
+    if entry["is_directory"] or entry["content_id"]:
+        yield entry | {"file_stream": None}
+        return
+    with open_file() as file:
+        yield entry | {"file_stream": file.read(entry["size"])}
+
+
+def _read_files(entries: DataFrame, root: str, read: Reader, schema: StructType) -> DataFrame:
+    fields = to_arrow_schema(schema)
 
     def with_bytes(batches: Batches) -> Batches:
         system, top = files.open_with_arrow(root)
-        for batch in batches:
-            rows, held = [], 0
-            for row in batch.to_pylist():
-                if not row["is_directory"]:
-                    with system.open_input_file(top + row["path_locator"][:-1]) as file:
-                        row["file_stream"] = file.read()
+
+        def open_file(entry: dict) -> pa.NativeFile:
+            file = system.open_input_file(top + entry["path_locator"][:-1])
+            if file.size() != entry["size"]:
+                raise OSError(f"{entry['path_locator']} changed while it was being taken in")
+            return file
+
+        rows, held = [], 0
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            for row in read(entry, partial(open_file, entry)):
                 rows.append(row)
-                held += row["size"]
-                if held >= BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                held += len(row["file_stream"] or b"")
+                if held >= BYTES_PER_BATCH or len(rows) >= ENTRIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, fields)
                     rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return entries.mapInArrow(with_bytes, _LOADED)
+    return entries.mapInArrow(with_bytes, schema)

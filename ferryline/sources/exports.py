@@ -8,11 +8,15 @@ size. What is handed over is a tenant's folder in one attempt, which has each ro
 again under the same name makes the next attempt. It takes the place of the earlier one when it has
 been verified and gets its manifest, so a failed attempt never spoils a good export.
 
+The chunks of large files are rows of the stripes too, under the id of their content and with a
+``chunk_offset``, so one file is spread over all stripes and is covered by their checksums.
+
 A manifest has one line per stripe. It gives the ``folder`` to hand over and the one that this
 ``supersedes``, both below the root.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ferryline.errors import DamagedExport
 from ferryline.frames import checkpoint, local_frame, measure
-from ferryline.functions.content import row_hash, size_bytes
+from ferryline.functions.content import row_hash, sum_of_hashes
 from ferryline.functions.text import folder_name
 from ferryline.operators.contents import BLOB_WRITE_OPTIONS
 from ferryline.operators.filters import union_all
@@ -35,7 +39,10 @@ PLACE = ["attempt", "tenant_folder", "part"]
 
 _COLUMNS = SCHEMAS["target_blobs"].names
 _PLACE = schema_of(attempt=INT, tenant_folder=TEXT, part=TEXT)
-_STORED = StructType([*SCHEMAS["target_blobs"], *schema_of(row_hash=LONG), *_PLACE])
+_HASHED = [*_COLUMNS, "chunk_offset"]
+_STORED = StructType(
+    [*SCHEMAS["target_blobs"], *schema_of(chunk_offset=LONG, row_hash=LONG), *_PLACE]
+)
 _LINE = schema_of(
     tenant=TEXT,
     stripe=INT,
@@ -49,6 +56,13 @@ _LINE = schema_of(
 _FIGURES = ["row_count", "total_bytes", "checksum"]
 
 
+class Exported(NamedTuple):
+    """An export's target rows, and each tenant's chunks of large files."""
+
+    blobs: DataFrame
+    chunks: DataFrame
+
+
 def export_name(exported_at: datetime) -> str:
     """What an export made at that time is called, such as ``20250701_0600_FULL``."""
     return f"{exported_at:%Y%m%d_%H%M}_FULL"
@@ -66,11 +80,13 @@ def write_export(
     stripes: int = DEFAULT_STRIPES,
     tenant: str | None = None,
     compress: bool = True,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """Export target rows, verify the stripes, and return the manifest.
 
     The ``tenant``, if one is named, gets an export even if it has no rows. Contents are read twice:
-    each row is written with its hash, and is then read back and held against that.
+    each row is written with its hash, and is then read back and held against that. If there are
+    large files, ``chunks`` has theirs for each tenant.
     """
     if not str(root).strip():
         raise ValueError("an export needs a path")
@@ -81,12 +97,12 @@ def write_export(
     attempt = max((int(path.rpartition("=")[2]) for path in earlier), default=0) + 1
     folder = f"{export_folder(root, name)}/attempt={attempt}"
 
-    stripe = F.expr(f"CAST(pmod(xxhash64(table_name, stream_id), {stripes}) + 1 AS INT)")
-    rows = conform(blobs, "target_blobs").withColumn("stripe", stripe)
+    stripe = F.expr(f"int(pmod(xxhash64(table_name, stream_id, chunk_offset), {stripes}) + 1)")
+    rows = _with_chunks(conform(blobs, "target_blobs"), chunks).withColumn("stripe", stripe)
     due = measure(_placed(_due_rows(rows, stripes, tenant), attempt))
     # An empty stripe gets a row of nulls, so that it has a file whose loss can be noticed.
     fillers = due.frame.where("due_rows = 0").select("tenant", "stripe")
-    hashed = _placed(union_all([rows.withColumn("row_hash", row_hash(_COLUMNS)), fillers]), attempt)
+    hashed = _placed(union_all([rows.withColumn("row_hash", row_hash(_HASHED)), fillers]), attempt)
     writer = hashed.drop("stripe", "attempt").write.partitionBy("tenant_folder", "part")
     writer.options(compression="zstd" if compress else "none", **BLOB_WRITE_OPTIONS).parquet(folder)
 
@@ -145,11 +161,16 @@ def check_stripes(spark: SparkSession, root: str, name: str) -> DataFrame:
     return checkpoint(compared.select(*manifest.columns, state.otherwise(MISSING).alias("state")))
 
 
-def read_export(verified: DataFrame, root: str, name: str) -> DataFrame:
-    """The rows of an export that ``check_stripes`` has been over, but only if all are intact."""
+def read_export(verified: DataFrame, root: str, name: str) -> Exported:
+    """What is in an export that ``check_stripes`` has been over, but only if all is intact."""
     attempts = _attempts(_all_intact(verified))
     rows = read_stripes(verified.sparkSession, root, name, attempts).where("stream_id IS NOT NULL")
-    return rows.join(measure(verified.select(PLACE)).side, PLACE, "left_semi").select(_COLUMNS)
+    rows = rows.join(measure(verified.select(PLACE)).side, PLACE, "left_semi")
+    chunk = ("tenant", "stream_id AS content_id", "chunk_offset", "file_stream")
+    return Exported(
+        rows.where("chunk_offset IS NULL").select(_COLUMNS),
+        rows.where("chunk_offset IS NOT NULL").selectExpr(*chunk),
+    )
 
 
 def read_stripes(
@@ -162,6 +183,14 @@ def read_stripes(
     return stored.where(F.col("part") != MANIFEST)
 
 
+def _with_chunks(blobs: DataFrame, chunks: DataFrame | None) -> DataFrame:
+    if chunks is not None:
+        return union_all([blobs, chunks.withColumnRenamed("content_id", "stream_id")])
+    lacking = F.raise_error(F.expr("'The chunks of ' || stream_id || ' are not there to export'"))
+    whole = F.when(F.isnotnull("chunks"), lacking).otherwise(F.col("chunks"))
+    return blobs.withColumns({"chunks": whole, "chunk_offset": F.lit(None).cast("long")})
+
+
 def _due_rows(rows: DataFrame, stripes: int, tenant: str | None) -> DataFrame:
     """How many rows each stripe of each tenant should get, going by keys alone."""
     counted = rows.selectExpr("tenant", "stripe", "1 AS rows")
@@ -184,18 +213,17 @@ def _placed(rows: DataFrame, attempt: int) -> DataFrame:
 
 
 def _tally(stored: DataFrame) -> DataFrame:
-    """Each stripe's rows, bytes and checksum. A sum of row hashes ignores order but not repeats."""
+    """Each stripe's rows, bytes and checksum."""
     hashed = stored.select(
         *PLACE,
         "row_hash",
-        size_bytes(),
-        F.when(F.isnotnull("stream_id"), row_hash(_COLUMNS)).alias("hash"),
+        F.octet_length("file_stream").alias("size_bytes"),
+        F.when(F.isnotnull("stream_id"), row_hash(_HASHED)).alias("hash"),
     )
-    total = f"pmod(zeroifnull(sum(CAST(hash AS DECIMAL(38, 0)))), {2**64})"
     return hashed.groupBy(PLACE).agg(
         F.expr("count(hash) AS row_count"),
         F.expr("zeroifnull(sum(size_bytes)) AS total_bytes"),
-        F.expr(f"lpad(lower(conv(string({total}), 10, 16)), 16, '0') AS checksum"),
+        sum_of_hashes("hash").alias("checksum"),
         F.expr("count_if(NOT hash <=> row_hash) AS altered"),
     )
 

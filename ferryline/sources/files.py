@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Collection, Sequence
+from pathlib import PurePosixPath
 from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem
@@ -52,6 +54,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def all_but(
+    spark: SparkSession, base: str, paths: Sequence[str], left_out: Collection[str]
+) -> list[str]:
+    """Paths below ``base`` less some. One that loses a partition is given as those that remain."""
+    left_out = set(left_out)
+    above = {str(parent) for path in left_out for parent in PurePosixPath(path).parents}
+
+    def remains(path: str) -> list[str]:
+        if path not in above:
+            return [] if path in left_out else [path]
+        inside = glob(spark, literal(f"{base}/{path}") + "/*=*")
+        return [kept for it in inside for kept in remains(f"{path}/{it.rpartition('/')[2]}")]
+
+    return [kept for path in paths for kept in remains(path)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, location = _locate(spark, path)

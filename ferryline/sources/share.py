@@ -5,16 +5,21 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import chain, groupby, islice, starmap
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ferryline.schemas import LONG, TEXT
 from ferryline.session import share_package
 from ferryline.sources import files
 
+BYTES_PER_READ, FILES_PER_BATCH = 1 << 20, 1000
+
 Batches = Iterator[pa.RecordBatch]
 Opener = Callable[[str, str], BinaryIO]
 
@@ -22,34 +27,36 @@ Opener = Callable[[str, str], BinaryIO]
 def write_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row at ``top_folder`` and ``relative_path`` below an absolute root.
 
-    Returns the rows with the ``size_bytes`` and ``content_md5`` of their files as read back, in
-    place of their contents. A task that is run again writes the same files.
+    Consecutive rows with the same path are the chunks of one file, which is never held whole.
+    Returns a row per path with the ``size_bytes`` and ``content_md5`` of its file as read back, in
+    place of its content. A task that is run again writes the same files.
     """
     share_package(rows.sparkSession)
     schema = rows.drop("file_stream").schema.add("size_bytes", LONG).add("content_md5", TEXT)
-    return rows.mapInArrow(partial(_write_batches, root=root), schema)
+    write = partial(_write_batches, root=root, schema=to_arrow_schema(schema))
+    return rows.mapInArrow(write, schema)
 
 
-def _write_batches(batches: Batches, root: str) -> Batches:
+def _write_batches(batches: Batches, root: str, schema: pa.Schema) -> Batches:
     system, top = files.open_with_arrow(root)
     system.create_dir(top)
-    for batch in batches:
-        rows = batch.select(["top_folder", "relative_path", "is_directory"]).to_pylist()
-        found = [
-            _write(system, top, content.as_py(), **row)
-            for row, content in zip(rows, batch["file_stream"])
-        ]
-        yield (
-            batch.drop_columns("file_stream")
-            .append_column("size_bytes", pa.array([size for size, _ in found], pa.int64()))
-            .append_column("content_md5", pa.array([md5 for _, md5 in found], pa.string()))
-        )
+
+    def write(place: tuple, rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        pieces = (row["file_stream"] or b"" for row in chain([first], rows))
+        size, md5 = _write(system, top, pieces, *place)
+        return first | {"file_stream": None, "size_bytes": size, "content_md5": md5}
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    by_file = groupby(rows, itemgetter("top_folder", "relative_path", "is_directory"))
+    while written := list(starmap(write, islice(by_file, FILES_PER_BATCH))):
+        yield pa.RecordBatch.from_pylist(written, schema)
 
 
 def _write(
     system: FileSystem,
     top: str,
-    content: bytes | None,
+    pieces: Iterator[bytes],
     top_folder: str,
     relative_path: str,
     is_directory: bool,
@@ -61,10 +68,14 @@ def _write(
         if is_directory:
             return None, None
         with open_file(names[-1], "wb") as file:
-            file.write(content or b"")
+            for piece in pieces:
+                file.write(piece)
+        size, digest = 0, hashlib.md5()
         with open_file(names[-1], "rb") as file:
-            written = file.read()
-    return len(written), hashlib.md5(written).hexdigest()
+            while piece := file.read(BYTES_PER_READ):
+                size += len(piece)
+                digest.update(piece)
+    return size, digest.hexdigest()
 
 
 @contextmanager

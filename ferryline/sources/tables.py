@@ -1,70 +1,132 @@
 """Parquet tables read with their declared schemas, as batches or as streams.
 
+A table is one file, a folder of files, or a folder of partitions such as ``source_table=scans``,
+which Spark then prunes. It can also be bucketed by ``stream_id``, as ``write_bucketed`` leaves it.
+
 Spark reads a column that a file lacks as null, which would pass for a blob without content. So the
 columns of every file are checked first.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import hashlib
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ferryline.errors import SchemaMismatch
-from ferryline.frames import local_frame
-from ferryline.operators.contents import addressed
+from ferryline.operators.contents import ADDRESS, BLOB_WRITE_OPTIONS, addressed, file_number, noted
+from ferryline.operators.filters import union_all
 from ferryline.schemas import OPTIONAL_COLUMNS, SCHEMAS, TENANT_TABLES
-from ferryline.session import share_package, side_by_side
+from ferryline.session import share_package
 from ferryline.sources import files
+from ferryline.sources.catalog import declare_table, read_named
 
 Batches = Iterator[pa.RecordBatch]
 
+# Parquet files don't say that they are bucketed, so their folder has a file with the number.
+BUCKETS_FILE = "_stream_id_buckets"
+
+_ARRIVES_AT = "arrives_at"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps one of them, as a file or as a folder of files."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Fail if any file of a table has a missing or mistyped column. Executors check a folder."""
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a folder is partitioned by, going by the first folder of each level."""
+    below = files.glob(spark, f"{files.literal(path)}/*=*") if files.is_folder(spark, path) else []
+    if not (below and files.is_folder(spark, below[0])):
+        return []
+    return [below[0].rpartition("/")[2].partition("=")[0], *partition_columns(spark, below[0])]
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path``, number as ``file``, size and time of each file at or below some paths."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(list(map(files.literal, paths))).select(
+        "_metadata.file_path",
+        file_number(F.col("_metadata.file_path")).alias("file"),
+        "_metadata.file_size",
+        F.unix_micros("_metadata.file_modification_time").alias("file_time"),
+    )
+
+
+def check_schemas(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Fail if any file of some tables has a missing or mistyped column, in one job at most."""
+    folders = {name: path for name, path in paths.items() if files.is_folder(spark, path)}
+    for name, path in paths.items():
+        if name not in folders and (fault := _lone_file_fault(spark, name, path)):
+            raise SchemaMismatch(fault)
+    listed = [
+        files_of(name, list_files(spark, [path]), partition_columns(spark, path))
+        for name, path in folders.items()
+    ]
+    if listed:
+        check_files(union_all(listed))
+
+
+def files_of(name: str, listed: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Each ``file_path`` with the ``name`` of its table, and the ``partitions`` of that."""
+    columns = F.lit(list(partitions)).cast("array<string>").alias("partitions")
+    return listed.select(F.lit(name).alias("name"), "file_path", columns)
+
+
+def check_files(listed: DataFrame) -> None:
+    """Like ``check_schemas``, for some ``files_of`` tables. Executors read the footers."""
 
     def report(batches: Batches) -> Batches:
-        return (pa.record_batch({"fault": [fault]}) for fault in _file_faults(name, batches))
-
-    if files.is_folder(spark, path):
-        share_package(spark)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listed = reader.load(files.literal(path)).select("_metadata.file_path")
-        shares = listed.coalesce(spark.sparkContext.defaultParallelism)
-        faults = shares.mapInArrow(report, "fault string")
-        (fault,) = faults.selectExpr("min(fault)").first()
-    else:
-        try:
-            fault = _file_fault(name, files.absolute(spark, path))
-        except (OSError, pa.ArrowException):
-            # Spark needs a job for this, but reaches more file systems and reports what is amiss.
-            fault = _fault(name, path, spark.read.parquet(files.literal(path)).dtypes)
-    if fault:
+        return (pa.record_batch({"fault": [fault]}) for fault in _file_faults(batches))
+
+    share_package(spark := listed.sparkSession)
+    shares = listed.coalesce(spark.sparkContext.defaultParallelism)
+    if fault := shares.mapInArrow(report, "fault string").selectExpr("min(fault)").first()[0]:
         raise SchemaMismatch(fault)
 
 
-def scan(spark: SparkSession, name: str, patterns: Sequence[str]) -> DataFrame:
-    """The rows in matching files and folders, which are known to have the table's schema."""
-    if not patterns:
-        return local_frame(spark, [], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(*patterns)
+def scan(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The rows at a path, whose files are known to have the table's schema."""
+    schema, partitions = SCHEMAS[name], partition_columns(spark, path)
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{BUCKETS_FILE}"):
+        # Spark uses buckets only in tables that it knows by name.
+        table, buckets = _name_for(spark, path), files.read_text(spark, f"{path}/{BUCKETS_FILE}")
+        declare_table(spark, table, schema, path, partitions, int(buckets))
+        return read_named(spark, table).select(schema.names)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", not partitions)
+    return reader.parquet(files.literal(path)).select(schema.names)
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: int, partition: str) -> None:
+    """Write blobs into a new folder, by one ``partition`` column and in buckets by ``stream_id``.
+
+    This shuffles their contents once, so that no join on their ids has to again.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    writer = rows.repartition(buckets, "stream_id").write.format("parquet").partitionBy(partition)
+    writer = writer.bucketBy(buckets, "stream_id").sortBy("stream_id")
+    table = _name_for(spark, path)
+    writer.options(path=files.absolute(spark, path), **BLOB_WRITE_OPTIONS).saveAsTable(table)
+    # This forgets only the name. The files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {table}")
+    files.publish_text(spark, f"{path}/{BUCKETS_FILE}", str(buckets))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, after checking its columns."""
-    check_schema(spark, name, table_path(folder, name))
-    return scan(spark, name, [files.literal(table_path(folder, name))])
+    return read_tables(spark, folder, name)[0]
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order given."""
-    return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
+    check_schemas(spark, {name: table_path(folder, name) for name in names})
+    return [scan(spark, name, table_path(folder, name)) for name in names]
 
 
 def stream_table(
@@ -72,53 +134,99 @@ def stream_table(
 ) -> DataFrame:
     """One table of a folder as a stream, in which every new file is an arrival.
 
-    A file that arrives with the wrong columns fails its micro-batch. Blobs come with their address.
+    A file that arrives with the wrong columns fails its micro-batch. Columns are taken from
+    partitions only if the folder has some when the stream starts. Blobs come with their address.
     """
 
     def refuse(batches: Batches) -> Batches:
-        for fault in _file_faults(name, batches):
+        for fault in _file_faults(batches):
             raise SchemaMismatch(fault)
         return iter(())
 
-    check_schema(spark, name, table_path(folder, name))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    path = table_path(folder, name)
+    check_schemas(spark, {name: path})
     # By default Spark passes over files dated a week before the newest, as late copies can be.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a lone file only when a pattern names it.
-    arrivals = reader.parquet(table_path(files.literal(folder), f"{{{name}}}"))
-    rows = addressed(arrivals) if name in TENANT_TABLES else arrivals
-    if not files.is_folder(spark, table_path(folder, name)):
+    if partitions := partition_columns(spark, path):
+        arrivals = reader.option("basePath", path).parquet(files.literal(path))
+    else:
+        # A file stream takes a lone file only when a pattern names it.
+        pattern = table_path(files.literal(folder), f"{{{name}}}")
+        arrivals = reader.option("recursiveFileLookup", "true").parquet(pattern)
+    rows = arrivals.select(SCHEMAS[name].names)
+    if name in TENANT_TABLES:
+        rows = addressed(rows).withMetadata(ADDRESS, {_ARRIVES_AT: [name, path]})
+    if not files.is_folder(spark, path):
         return rows
     # This branch adds no rows. It sees only the files' names, so no content passes through Python.
     names = arrivals.where("_metadata.row_index = 0").select("_metadata.file_path")
-    return names.mapInArrow(refuse, rows.schema).union(rows)
+    return files_of(name, names, partitions).mapInArrow(refuse, rows.schema).union(rows)
+
 
+def arrived(stream: DataFrame) -> DataFrame:
+    """All that a ``stream_table`` of blobs has brought so far, to fetch rows from by address."""
+    if not (source := noted(stream, _ARRIVES_AT)):
+        raise ValueError("the stream has to be a table of blobs from stream_table")
+    return addressed(scan(stream.sparkSession, *source))
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The table's columns of ``rows``, in the declared order and types."""
+
+def conform(rows: DataFrame, name: str, *further: str) -> DataFrame:
+    """The table's columns of ``rows`` in the declared order and types, and any ``further`` ones."""
     absent = OPTIONAL_COLUMNS.get(name, set()) - set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({'NULL' if field.name in absent else field.name}"
             f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in SCHEMAS[name]
-        )
+        ),
+        *further,
     )
 
 
-def _file_faults(name: str, batches: Batches) -> Iterator[str]:
-    """What is wrong with those of the named files that don't have the table's columns."""
-    for batch in batches:
-        paths = map(files.from_uri, batch["file_path"].to_pylist())
-        yield from filter(None, (_file_fault(name, path) for path in paths))
+def schema_fault(
+    name: str, place: str, stored: Iterable[tuple[str, str]], implied: Iterable[str] = ()
+) -> str | None:
+    """What keeps stored columns and types from being a table's, given some ``implied`` columns."""
+    # Times that were stored with a zone are read as UTC.
+    found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
+    faults, optional = [], {*OPTIONAL_COLUMNS.get(name, ()), *implied}
+    for field in SCHEMAS[name]:
+        declared = field.dataType.simpleString()
+        if field.name not in found and field.name not in optional:
+            faults.append(f"{field.name} is missing")
+        elif found.get(field.name, declared) != declared:
+            faults.append(f"{field.name} is {found[field.name]}, not {declared}")
+    return f"{name} at {place}: {'; '.join(faults)}" if faults else None
+
+
+def _name_for(spark: SparkSession, path: str) -> str:
+    return f"ferryline_{hashlib.md5(files.absolute(spark, path).encode()).hexdigest()}"
+
+
+def _lone_file_fault(spark: SparkSession, name: str, path: str) -> str | None:
+    try:
+        return _file_fault(name, files.absolute(spark, path), [])
+    except (OSError, pa.ArrowException):
+        # Spark needs a job for this, but reaches more file systems and reports what is amiss.
+        return schema_fault(name, path, spark.read.parquet(files.literal(path)).dtypes)
 
 
-def _file_fault(name: str, path: str) -> str | None:
+def _file_faults(batches: Batches) -> Iterator[str]:
+    """What is wrong with those of the named files that don't have their table's columns."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if fault := _file_fault(row["name"], files.from_uri(row["file_path"]), row["partitions"]):
+            yield fault
+
+
+def _file_fault(name: str, path: str, partitions: Sequence[str]) -> str | None:
+    # Spark would pass over such a file without a word.
+    if not re.search("".join(f"/{re.escape(it)}=[^/]*" for it in partitions) + r"/[^/]*\Z", path):
+        return f"{name} at {path}: the file is in no partition by {', '.join(partitions)}"
     system, inside = files.open_with_arrow(path)
     stored = pq.read_schema(inside, filesystem=system)
-    return _fault(name, path, ((column.name, _type_name(column.type)) for column in stored))
+    return schema_fault(name, path, ((it.name, _type_name(it.type)) for it in stored), partitions)
 
 
 def _type_name(kind: pa.DataType) -> str:
@@ -126,16 +234,3 @@ def _type_name(kind: pa.DataType) -> str:
         return from_arrow_type(kind).simpleString()
     except TypeError:
         return str(kind)
-
-
-def _fault(name: str, path: str, stored: Iterable[tuple[str, str]]) -> str | None:
-    # Times that were stored with a zone are read as UTC.
-    found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored}
-    faults = []
-    for field in SCHEMAS[name]:
-        declared = field.dataType.simpleString()
-        if field.name not in found and field.name not in OPTIONAL_COLUMNS.get(name, ()):
-            faults.append(f"{field.name} is missing")
-        elif found.get(field.name, declared) != declared:
-            faults.append(f"{field.name} is {found[field.name]}, not {declared}")
-    return f"{name} at {path}: {'; '.join(faults)}" if faults else None

@@ -1,219 +1,209 @@
-"""A folder of Parquet tables that jobs change together or not at all.
+"""A folder of partitioned Parquet tables, and one pointer that says which folders are current.
 
-A job writes new folders, and then a numbered JSON file under ``versions/`` that lists the folders
-of each table. So a job that stops leaves the old tables readable. Blobs get a folder per tenant,
-and a folder that loses a row is written anew. Only one job may change a warehouse at a time.
+A job writes new folders and then the pointer, so one that stops leaves the old tables readable.
+Not every file system can replace a file in one step, so each pointer is written under the next
+number, and only the last is read. Only one job may change a warehouse at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
+from itertools import zip_longest
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ferryline.errors import ConcurrentUpdate, FerrylineError
-from ferryline.frames import Measured, local_frame, measure
-from ferryline.functions.paths import depth
+from ferryline.errors import FerrylineError
+from ferryline.frames import local_frame
 from ferryline.functions.text import folder_name
-from ferryline.operators.contents import ADDRESS, BLOB_WRITE_OPTIONS, Portions, addressed, without
-from ferryline.operators.joins import having_keys
-from ferryline.schemas import SCHEMAS, TENANT_TABLES, TEXT, schema_of
+from ferryline.operators.contents import Portions, addressed
+from ferryline.operators.filters import union_all
+from ferryline.schemas import ADDRESS_TYPE, NAMED_TABLES, SCHEMAS, TEXT, schema_of
 from ferryline.session import side_by_side
-from ferryline.sources import files
-from ferryline.sources.tables import check_schema, conform, scan, table_path
+from ferryline.sources import files, layout
+from ferryline.sources.layout import PARTITIONS, Written
+from ferryline.sources.tables import check_schemas, scan, table_path
 
-# Each portion that is being written holds one broadcast.
+# The folder that a row is read from, as ``Draft.rewrite`` takes it.
+STORED_IN = "stored_in"
+# Each portion that is being written holds its broadcasts.
 PORTIONS_AT_ONCE = 4
 
-# A write has a numbered folder per portion. One listed path stands for a tenant's part of them all.
-_OF_TENANT = "/*/tenant_folder="
-_WRITTEN_FILE = r".*/([0-9a-f]{32})/\d+(/tenant_folder=[^/]*)?/[^/]*|.+"
-_OWN_METADATA = "metadata:"
+_WRITE, _OWN_METADATA = "write=", "metadata:"
+
+
+@dataclass
+class Pointer:
+    """What a warehouse consists of.
+
+    Attributes:
+        tables: Each table's current folders below its own, after the path of any adopted table.
+        buckets: The number of id buckets.
+        catalog: None, or the prefix of the catalog's databases if configs name catalog tables.
+        batches: The last micro-batch that each stream has stored.
+    """
+
+    tables: dict[str, list[str]]
+    buckets: int
+    catalog: str | None = None
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def require_own(self, name: str) -> None:
+        """Fail if a table's folders are stale because catalog tables have taken their place."""
+        if self.catalog is not None and name in NAMED_TABLES:
+            raise FerrylineError(f"{name} has moved to catalog tables, which this job can't use")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables as of one version."""
+    """The tables that one pointer names. Adopted paths in ``checked`` have the right columns."""
 
     spark: SparkSession
     root: str
     version: int
-    tables: dict[str, list[str]]
-    checked: set[str] = field(default_factory=set)
+    pointer: Pointer
+    checked: set[str]
 
-    def read(self, name: str, tenant: str | None = None) -> DataFrame:
+    def read(
+        self, name: str, tenant: str | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """A table with its declared schema; empty if it was never written.
 
-        Naming a tenant leaves out the other tenants' folders. An adopted table is read whole.
+        A ``tenant``, or keys to be ``near``, leave out the partitions that can't have their rows.
+        An adopted table is read whole.
         """
-        return self.scan(name, self.paths(name, tenant))
+        parts = list(self._scans(name, tenant, near, locate=False))
+        return union_all(parts or [local_frame(self.spark, [], SCHEMAS[name])])
+
+    def located(
+        self, name: str, tenant: str | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """Like ``read``, with each row's ``address`` and the folder that it is ``stored_in``."""
+        schema = StructType([*SCHEMAS[name], *schema_of(stored_in=TEXT, address=ADDRESS_TYPE)])
+        parts = list(map(addressed, self._scans(name, tenant, near, locate=True)))
+        return union_all(parts or [local_frame(self.spark, [], schema)])
+
+    def paths(self, name: str) -> list[str]:
+        """What the pointer lists for a table."""
+        return self.pointer.tables.get(name, [])
+
+    def locations(self, name: str) -> list[str]:
+        """The same as absolute paths."""
+        own = f"{self.root}/{name}/"
+        return [own + path if path.startswith(_WRITE) else path for path in self.paths(name)]
+
+    def only(self, **tables: Sequence[str]) -> "Snapshot":
+        """Just some folders of some tables."""
+        return replace(self, pointer=replace(self.pointer, tables=tables))
+
+    def newer_than(self, earlier: "Snapshot") -> "Snapshot":
+        """Just the folders that were written after an earlier snapshot."""
+        first = f"{_WRITE}{earlier.version + 1:09d}"
+        return self.only(
+            **{
+                name: [path for path in paths if path.startswith(_WRITE) and path > first]
+                for name, paths in self.pointer.tables.items()
+            }
+        )
 
     def own_metadata(self) -> dict[str, DataFrame]:
         """The metadata tables that were attached with columns of their own, by name."""
         return {
             name.removeprefix(_OWN_METADATA): self.spark.read.parquet(*map(files.literal, paths))
-            for name, paths in self.tables.items()
+            for name, paths in self.pointer.tables.items()
             if name.startswith(_OWN_METADATA)
         }
 
-    def newer_than(self, earlier: "Snapshot") -> "Snapshot":
-        """Only the folders that were not listed in an earlier version."""
-        added = {
-            name: sorted(set(paths) - set(earlier.paths(name)))
-            for name, paths in self.tables.items()
+    def check(self, *names: str) -> None:
+        """Check the columns of adopted tables, which others can have added files to."""
+        unchecked = {
+            name: path
+            for name in names
+            for path in self.paths(name)
+            if not path.startswith(_WRITE) and path not in self.checked
         }
-        return replace(self, tables=added)
-
-    def paths(self, name: str, tenant: str | None = None) -> list[str]:
-        """The listed paths of a table, or those of them that can have rows of one tenant."""
-        paths = self.tables.get(name, [])
-        if tenant is None or not any(_OF_TENANT in path for path in paths):
-            return paths
-        named = local_frame(self.spark, [{"tenant": tenant}], schema_of(tenant=TEXT))
-        (folder,) = named.select(folder_name("tenant")).first()
-        return [path for path in paths if path.partition(_OF_TENANT)[2] in ("", folder)]
-
-    def scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        """The rows at some listed paths. An adopted folder can have grown, so it is checked."""
-        for path in set(paths) - self.checked:
-            if not path.startswith(f"{self.root}/{name}/") and files.is_folder(self.spark, path):
-                check_schema(self.spark, name, path)
-            self.checked.add(path)
-        parts = (path.partition(_OF_TENANT) for path in paths)
-        return scan(
-            self.spark, name, [files.literal(it) + mark + tenant for it, mark, tenant in parts]
-        )
+        check_schemas(self.spark, unchecked)
+        self.checked.update(unchecked.values())
+
+    def _scans(
+        self, name: str, tenant: str | None, near: DataFrame | None, locate: bool
+    ) -> Iterator[DataFrame]:
+        self.pointer.require_own(name)
+        self.check(name)
+        base, written = f"{self.root}/{name}", []
+        for path in self.paths(name):
+            if path.startswith(_WRITE):
+                written.append(files.literal(f"{base}/{path}"))
+            else:
+                adopted = scan(self.spark, name, path)
+                yield adopted.withColumn(STORED_IN, F.lit(path)) if locate else adopted
+        if not written:
+            return
+        levels = ["write", *PARTITIONS.get(name, {})]
+        schema = StructType([*SCHEMAS[name], *schema_of(**dict.fromkeys(levels, TEXT))])
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*written)
+        if tenant is not None and "tenant_folder" in levels:
+            rows = rows.where(F.col("tenant_folder") == folder_name(F.lit(tenant)))
+        if near is not None:
+            rows = rows.where(layout.partitions_of(near, name, self.pointer.buckets))
+        if locate:
+            folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+            rows = layout.by_bucket(rows, name, self.pointer.buckets)
+            rows = rows.withColumn(STORED_IN, F.expr(folder))
+        yield rows.drop(*levels)
 
 
 class Draft:
-    """Changes to some tables, written side by side and not yet visible to anyone else."""
-
-    def __init__(self, base: Snapshot, pool: ThreadPoolExecutor):
-        self.base, self._pool = base, pool
-        self._changes: dict[str, Future[list[str]]] = {}
+    """The next ``pointer``, while a job writes the folders that it will name."""
 
-    def create(self, name: str) -> None:
-        """Write a table with its schema and no rows, unless it exists."""
+    def __init__(self, base: Snapshot):
+        self.base, self.pointer = base, deepcopy(base.pointer)
 
-        def write_empty() -> list[str]:
-            folder = self._new_folder(name)
-            self.base.read(name).write.parquet(folder)
-            return [folder]
-
-        if name not in self.base.tables:
-            self._start(name, write_empty)
+    @property
+    def result(self) -> Snapshot:
+        """The tables as they will be once the draft is published."""
+        return replace(self.base, version=self.base.version + 1, pointer=deepcopy(self.pointer))
 
     def attach_metadata(self, name: str, path: str) -> None:
         """Let configs name a Parquet table, which is read as it is, as their metadata table."""
-        self._start(_OWN_METADATA + name, lambda: [files.absolute(self.base.spark, path)])
+        self.pointer.tables[_OWN_METADATA + name] = [files.absolute(self.base.spark, path)]
 
-    def append(self, name: str, rows: DataFrame | Portions, order: Sequence[str] = ()) -> None:
-        """Add rows. Blobs are stored by table, then by ``order``, then from the top folder down."""
-        self._start(name, lambda: self.base.paths(name) + self._write(name, _portions(rows), order))
+    def append(self, name: str, rows: DataFrame | Portions, order: Sequence[str] = ()) -> Written:
+        """Add rows. Blobs are stored by ``order``, then from the top folder down."""
+        return self.rewrite(name, [], [], rows, order)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame | Portions = ()) -> Written:
         """Make ``rows`` the whole table."""
-        self._start(name, lambda: self._write(name, [rows]))
+        return self.rewrite(name, self.pointer.tables.get(name, []), [], rows)
 
-    def replace_where(
+    def rewrite(
         self,
         name: str,
-        condition: Column,
-        rows: DataFrame | Portions = (),
-        tenant: str | None = None,
-    ) -> None:
-        """Drop the rows that meet a condition, and add ``rows``.
-
-        If only rows of one ``tenant`` can meet it, no other tenant's folder is opened.
-        """
-
-        def rewrite() -> list[str]:
-            paths = self.base.paths(name, tenant)
-            chosen = self.base.scan(name, paths).where(condition)
-            touched = self._paths_of(name, chosen.select(_write_of_row())) if paths else []
-            spared = self.base.scan(name, touched).where(~condition.eqNullSafe(True))
-            return self._rewrite(name, touched, [spared], rows)
-
-        self._start(name, rewrite)
-
-    def replace_keys(
-        self, name: str, keys: Measured, rows: DataFrame | Portions = (), tenant: str | None = None
-    ) -> None:
-        """Like ``replace_where``, for the rows that have one of the keys."""
-
-        def rewrite() -> list[str]:
-            paths = self.base.paths(name, tenant)
-            if not (paths and keys.rows):
-                return self._rewrite(name, [], [], rows)
-            held = addressed(self.base.scan(name, paths))
-            held = held.select(*keys.frame.columns, ADDRESS, _write_of_row())
-            dropped = measure(having_keys(held, keys).select(ADDRESS, "write"))
-            touched = self._paths_of(name, dropped.frame) if dropped.rows else []
-            spared = without(addressed(self.base.scan(name, touched)), dropped) if touched else []
-            return self._rewrite(name, touched, spared, rows)
-
-        self._start(name, rewrite)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows without contents, in place of any that have the same key."""
-        stored = measure(rows)
-        self.replace_keys(name, stored.narrowed(*key), stored.packed())
-
-    def written(self) -> dict[str, list[str]]:
-        """Wait for the changes so far, and return the new paths of each changed table."""
-        return {name: change.result() for name, change in self._changes.items()}
-
-    def read(self, name: str) -> DataFrame:
-        """A table as it will be once the draft is published."""
-        return replace(self.base, tables=self.base.tables | self.written()).read(name)
-
-    def _start(self, name: str, change: Callable[[], list[str]]) -> None:
-        if name in self._changes:
-            raise ValueError(f"{name} is changed twice in one update")
-        self._changes[name] = self._pool.submit(inheritable_thread_target(self.base.spark)(change))
-
-    def _paths_of(self, name: str, rows: DataFrame) -> list[str]:
-        """The listed paths that hold some rows, going by the ``write`` that each came from."""
-        paths, own = self.base.paths(name), f"{self.base.root}/{name}/"
-        writes = rows.select("write").distinct().collect()
-        found = {own + write.replace("/", "/*/") for (write,) in writes}
-        any_adopted = bool(found - set(paths))
-        return [path for path in paths if (path in found if path.startswith(own) else any_adopted)]
-
-    def _rewrite(
-        self, name: str, touched: list[str], spared: Portions, added: DataFrame | Portions
-    ) -> list[str]:
-        """Write what is spared of the touched paths, together with the added rows."""
-        kept = [path for path in self.base.paths(name) if path not in touched]
-        return kept + self._write(name, [*(spared if touched else []), *_portions(added)])
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self.base.root}/{name}/{uuid.uuid4().hex}"
-
-    def _write(self, name: str, portions: Portions, order: Sequence[str] = ()) -> list[str]:
-        """Write rows into a new folder, and return the paths to list for them."""
-        spark, folder = self.base.spark, self._new_folder(name)
-
-        def write_portion(number: int) -> None:
-            rows = conform(portions[number], name)
-            writer = rows.write
-            if name in TENANT_TABLES:
-                rows = rows.withColumns({"tenant_folder": folder_name("tenant"), "depth": depth()})
-                rows = rows.sortWithinPartitions("tenant_folder", "table_name", *order, "depth")
-                writer = rows.drop("depth").write.partitionBy("tenant_folder")
-            options = BLOB_WRITE_OPTIONS if "file_stream" in rows.columns else {}
-            writer.options(**options).parquet(f"{folder}/{number}")
-
-        side_by_side(spark, write_portion, range(len(portions)), PORTIONS_AT_ONCE)
-        if name not in TENANT_TABLES:
-            return [folder] if portions else []
-        written = files.glob(spark, f"{files.literal(folder)}{_OF_TENANT}*")
-        return sorted({folder + _OF_TENANT + path.rpartition("=")[2] for path in written})
+        folders: Collection[str],
+        spared: DataFrame | Portions,
+        added: DataFrame | Portions = (),
+        order: Sequence[str] = (),
+    ) -> Written:
+        """In place of some folders, write what is ``spared`` of them and any ``added`` rows."""
+        self.pointer.require_own(name)
+        base, version = f"{self.base.root}/{name}", self.base.version + 1
+        sides = ([side] if isinstance(side, DataFrame) else side for side in (added, spared))
+        writes = {f"{_WRITE}{version:09d}-{uuid.uuid4().hex}": it for it in zip_longest(*sides)}
+
+        def write(folder: str) -> Written:
+            path, buckets = f"{base}/{folder}", self.pointer.buckets
+            return layout.write_partitioned(name, path, buckets, *writes[folder], order)
+
+        counts = side_by_side(self.base.spark, write, writes, PORTIONS_AT_ONCE)
+        filled = [folder for folder, count in zip(writes, counts) if any(count)]
+        if filled or folders:
+            kept = files.all_but(self.base.spark, base, self.pointer.tables.get(name, []), folders)
+            self.pointer.tables[name] = kept + filled
+        return Written.total(counts)
 
 
 class Warehouse:
@@ -221,10 +211,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, files.absolute(spark, root)
-        versions = files.glob(spark, f"{files.literal(self.root)}/versions/*.json")
-        if not versions:
+        pointers = files.glob(spark, f"{files.literal(self.root)}/pointer/*.json")
+        if not pointers:
             raise FerrylineError(f"there is no warehouse at {root}")
-        self._version = int(versions[-1].rpartition("/")[2].removesuffix(".json"))
+        self._version = int(pointers[-1].rpartition("/")[2].removesuffix(".json"))
         self._checked: set[str] = set()
 
     @classmethod
@@ -234,86 +224,62 @@ class Warehouse:
         root: str,
         adopt_from: str | None = None,
         tables: Sequence[str] = tuple(SCHEMAS),
+        buckets: int | None = None,
     ) -> "Warehouse":
         """Start a warehouse from those of ``tables`` that lie in the folder ``adopt_from``.
 
-        Adopted tables are read where they lie. They are neither copied nor ever changed.
+        Adopted tables are read where they lie and are never changed. The first job that drops a
+        row of one writes the rest into partitions. Without a number of id ``buckets``, it follows
+        from the size of the adopted blobs.
         """
+        if buckets is not None and buckets < 1:
+            raise ValueError("a warehouse needs at least one bucket")
         paths = {name: table_path(adopt_from, name) for name in tables} if adopt_from else {}
         found = {
             name: files.absolute(spark, it) for name, it in paths.items() if files.exists(spark, it)
         }
-        side_by_side(spark, lambda name: check_schema(spark, name, found[name]), found)
-        listing = {name: [path] for name, path in found.items()}
-        files.publish_text(spark, _version_file(root, 0), json.dumps(listing, indent=1))
+        check_schemas(spark, found)
+        blobs = (files.size(spark, path) for name, path in found.items() if name.endswith("_blobs"))
+        buckets = buckets or layout.buckets_for(max(blobs, default=0))
+        pointer = Pointer({name: [path] for name, path in found.items()}, buckets)
+        files.publish_text(spark, _pointer_file(root, 0), json.dumps(asdict(pointer), indent=1))
         warehouse = cls(spark, root)
         warehouse._checked.update(found.values())
         return warehouse
 
     def snapshot(self, recheck: Sequence[str] = ()) -> Snapshot:
-        """The newest version.
+        """The tables as they are now.
 
-        An adopted folder's files are checked when this object first reads it, and once more if its
-        table is named in ``recheck``.
+        An adopted table's files are checked when this object first reads it, and once more if it
+        is named in ``recheck``.
         """
         version = self._version
-        while files.exists(self.spark, _version_file(self.root, version + 1)):
+        while files.exists(self.spark, _pointer_file(self.root, version + 1)):
             version += 1
         self._version = version
-        tables = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
-        self._checked.difference_update(*(tables.get(name, []) for name in recheck))
-        return Snapshot(self.spark, self.root, version, tables, self._checked)
+        stored = json.loads(files.read_text(self.spark, _pointer_file(self.root, version)))
+        self._checked.difference_update(*(stored["tables"].get(name, []) for name in recheck))
+        return Snapshot(self.spark, self.root, version, Pointer(**stored), self._checked)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. The frame is not affected by later changes."""
         return self.snapshot().read(name)
 
-    def unused_files(self, name: str) -> list[str]:
-        """The files written for a table that its newest version no longer has.
-
-        Nothing here deletes them. That is safe to do once no job is running on the warehouse.
-        """
-        folder = f"{self.root}/{name}"
-        written = scan(self.spark, name, [files.literal(folder)] * files.exists(self.spark, folder))
-        unused = set(written.inputFiles()) - set(self.read(name).inputFiles())
-        return sorted(map(files.from_uri, unused))
-
     @contextmanager
-    def update(self, recheck: Sequence[str] = ()) -> Iterator[Draft]:
-        """Prepare changes, and publish all of them if the block ends without an exception.
+    def update(self) -> Iterator[Draft]:
+        """Write changes, and point to all of them if the block ends without an exception.
 
-        If one of the tables is seen to have changed meanwhile, this raises ``ConcurrentUpdate``.
-        That catches a second writer that was started by mistake, but not one that publishes in the
-        same instant.
+        If a second job was started by mistake, the slower one fails with ``FileExistsError``.
         """
-        with ThreadPoolExecutor() as pool:
-            draft = Draft(self.snapshot(recheck), pool)
-            yield draft
-            changed = draft.written()
-        while changed and not self._publish(draft.base, changed):
-            continue
-
-    def _publish(self, base: Snapshot, changed: dict[str, list[str]]) -> bool:
-        newest = self.snapshot()
-        contested = [name for name in changed if newest.tables.get(name) != base.tables.get(name)]
-        if contested:
-            raise ConcurrentUpdate(f"another writer changed {', '.join(contested)}")
-        listing = json.dumps(newest.tables | changed, indent=1)
-        try:
-            files.publish_text(self.spark, _version_file(self.root, newest.version + 1), listing)
-        except FileExistsError:
-            return False
-        return True
-
-
-def _portions(rows: DataFrame | Portions) -> Portions:
-    return [rows] if isinstance(rows, DataFrame) else rows
-
+        draft = Draft(self.snapshot())
+        yield draft
+        if draft.pointer != draft.base.pointer:
+            self._publish(draft.pointer, draft.base.version + 1)
 
-def _write_of_row() -> Column:
-    """The write and the tenant folder that a row's file lies in; empty for any other file."""
-    return F.regexp_replace("_metadata.file_path", _WRITTEN_FILE, "$1$2").alias("write")
+    def _publish(self, pointer: Pointer, version: int) -> None:
+        text = json.dumps(asdict(pointer), indent=1)
+        files.publish_text(self.spark, _pointer_file(self.root, version), text)
 
 
-def _version_file(root: str, version: int) -> str:
-    return f"{root}/versions/{version:09d}.json"
+def _pointer_file(root: str, version: int) -> str:
+    return f"{root}/pointer/{version:09d}.json"

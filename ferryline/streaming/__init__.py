@@ -1,6 +1,6 @@
 """The recurring jobs as Structured Streaming queries that keep warehouse tables up to date.
 
 None sets an event-time watermark, because no change may be dropped for being late. Each micro-batch
-is published in one update and can be applied twice without harm, so a stream that is stopped and
-started again loses and repeats nothing.
+is published in one update together with its number, so a stream that is stopped and started again
+loses and repeats nothing.
 """

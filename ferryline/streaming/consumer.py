@@ -1,18 +1,33 @@
-"""A consumer's tables, kept current from streams of deltas and tombstones."""
+"""A consumer's tables, kept current from streams of deltas and tombstones.
 
-from pyspark.sql import DataFrame
+Only keys go through the streams' state, and contents are then fetched by address. Ids are spread
+evenly, so even a small batch can touch most partitions of the target. Changes to it are therefore
+appended to tables of *pending* ones, and are folded in every few batches.
+``plans.consumer.current_blobs`` has them at once.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ferryline.errors import ShortWrite
 from ferryline.frames import checkpoint, measure
-from ferryline.operators.contents import ADDRESS, addressed, fetch
+from ferryline.operators.contents import ADDRESS, fetch
 from ferryline.operators.deletions import is_buried, latest_tombstones, opted_in
-from ferryline.operators.joins import not_in
-from ferryline.operators.versions import STAMP, first_arrivals
-from ferryline.plans.consumer import merge_newer
-from ferryline.schemas import BY_BLOB, BY_VERSION
-from ferryline.sources.warehouse import Warehouse
-from ferryline.streaming.sink import follow
+from ferryline.operators.filters import union_all
+from ferryline.operators.versions import ARRIVAL, STAMP, version_rank
+from ferryline.plans.consumer import fold_pending
+from ferryline.plans.rewrites import replace_keys
+from ferryline.schemas import BY_BLOB, BY_VERSION, SCHEMAS
+from ferryline.sources import files
+from ferryline.sources.tables import arrived
+from ferryline.sources.warehouse import Draft, Warehouse
+from ferryline.streaming.sink import follow, stream_folder
+
+FOLD_EVERY = 20
 
 
 def follow_versions(
@@ -20,38 +35,44 @@ def follow_versions(
 ) -> StreamingQuery:
     """Append each version of a blob to ``blob_versions`` once, however often it is delivered.
 
-    That table is the memory of what has been seen, so no executor holds state that never expires.
+    The stream's state remembers every version for good, so no batch reads the earlier output. Of
+    copies within a batch, the one that was received first is kept.
     """
-
-    def keep_new(batch: DataFrame) -> None:
-        batch = addressed(batch)
-        with warehouse.update() as draft:
-            arrived = first_arrivals(batch.select(*STAMP, ADDRESS), BY_VERSION)
-            unseen = not_in(arrived, draft.base.read("blob_versions"), BY_VERSION)
-            chosen = measure(unseen.select(ADDRESS))
-            if chosen.rows:
-                draft.append("blob_versions", fetch(batch, chosen))
-
-    return follow(deltas, warehouse, "versions", keep_new, interval)
+    unseen = _new_winners(_offered(deltas), BY_VERSION, F.struct("offered_at", *ARRIVAL))
+    return follow(unseen, warehouse, "versions", _copier(deltas, "blob_versions"), interval)
 
 
 def follow_deltas(
-    warehouse: Warehouse, deltas: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    deltas: DataFrame,
+    interval: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keep the target at the latest version of each blob, in whatever order deltas arrive."""
+    """Keep the target at the latest version of each blob, in whatever order deltas arrive.
 
-    def merge(batch: DataFrame) -> None:
-        merge_newer(warehouse, batch, any_order=True)
+    The stream's state has each blob's best version so far, and starts from those that the target
+    holds. So a batch stores only its winners, and doesn't read the target at all. A deleted blob
+    comes back only in a newer version.
 
-    return follow(deltas, warehouse, "deltas", merge, interval)
+    Winners are folded in after ``fold_every`` batches. Without an ``interval`` that is also done
+    at the end, which this waits for.
+    """
+    contestants = union_all([_offered(deltas), _held_versions(warehouse)])
+    winners = _new_winners(contestants, BY_BLOB, version_rank())
+    store = _copier(deltas, "pending_blobs")
+    return _follow_and_fold(winners, warehouse, "deltas", store, interval, fold_every)
 
 
 def follow_tombstones(
-    warehouse: Warehouse, tombstones: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    tombstones: DataFrame,
+    interval: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Remove deleted blobs from the tables that take deletes, and keep ``deletion_ledger``.
 
-    The ledger has each blob's latest tombstone and its effect: deleted, outdated or unknown.
+    The ledger has each blob's latest tombstone and its effect: deleted, outdated or unknown. A
+    batch reads only its own blobs' partitions. Deletions are folded in as by ``follow_deltas``.
     """
     ledger_key = ["blob_id", "table_name"]
     effect = (
@@ -61,17 +82,77 @@ def follow_tombstones(
         .otherwise("outdated")
     )
 
-    def bury(changed: DataFrame) -> None:
+    def bury(draft: Draft, changed: DataFrame) -> None:
         entries = checkpoint(changed).withColumn("blob_id", F.col("stream_id"))
-        with warehouse.update() as draft:
-            target, ledger = map(draft.base.read, ("target_blobs", "deletion_ledger"))
-            held = target.selectExpr(*BY_BLOB, "modified_on", "true AS held")
-            earlier = ledger.selectExpr(*ledger_key, "effect AS earlier_effect")
-            compared = entries.join(held, BY_BLOB, "left").join(earlier, ledger_key, "left")
-            settled = measure(compared.withColumn("effect", effect))
-            buried = settled.narrowed(*BY_BLOB, where="held AND effect = 'deleted'")
-            draft.replace_keys("target_blobs", buried)
-            draft.replace_keys("deletion_ledger", settled.narrowed(*ledger_key), settled.packed())
+        target = draft.base.read("target_blobs", near=entries)
+        ledger = draft.base.read("deletion_ledger", near=entries)
+        held = target.selectExpr(*BY_BLOB, "modified_on", "true AS held")
+        earlier = ledger.selectExpr(*ledger_key, "effect AS earlier_effect")
+        compared = entries.join(held, BY_BLOB, "left").join(earlier, ledger_key, "left")
+        settled = measure(compared.withColumn("effect", effect))
+        draft.append("pending_deletions", settled.packed().where("held AND effect = 'deleted'"))
+        replace_keys(draft, "deletion_ledger", settled.narrowed(*ledger_key), settled.packed())
 
     totals = latest_tombstones(opted_in(tombstones, warehouse.read("table_config")))
-    return follow(totals, warehouse, "tombstones", bury, interval)
+    return _follow_and_fold(totals, warehouse, "tombstones", bury, interval, fold_every)
+
+
+def _offered(deltas: DataFrame) -> DataFrame:
+    """In a stream the current time is the micro-batch's, and stays so if that is run again."""
+    return deltas.select(*STAMP, F.current_timestamp().alias("offered_at"), ADDRESS)
+
+
+def _new_winners(offered: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+    """The address of each key's row of least rank so far, in the batch that brings that row.
+
+    Unlike ``dropDuplicates``, an aggregate thins a hot key out before the shuffle, and picks the
+    same row when a task is run again.
+    """
+    best = F.min(F.struct(rank.alias("rank"), "offered_at", ADDRESS)).alias("best")
+    is_new = F.col("best.offered_at") == F.current_timestamp()
+    return offered.groupBy(*key).agg(best).where(is_new).select(f"best.{ADDRESS}")
+
+
+def _copier(deltas: DataFrame, table: str) -> Callable[[Draft, DataFrame], None]:
+    """Appends the rows of the deltas at a batch's addresses to a table."""
+
+    def copy(draft: Draft, batch: DataFrame) -> None:
+        chosen = measure(batch.select(ADDRESS))
+        written = chosen.rows and draft.append(table, fetch(arrived(deltas), chosen)).added
+        if written != chosen.rows:
+            raise ShortWrite(f"{chosen.rows} rows were due, but {written} were written")
+
+    return copy
+
+
+def _held_versions(warehouse: Warehouse) -> DataFrame:
+    """A stream of the versions that the target held when deltas were first followed."""
+    spark, folder = warehouse.spark, stream_folder(warehouse, "deltas")
+    if not files.exists(spark, f"{folder}/offsets"):
+        fold_pending(warehouse)
+        warehouse.read("target_blobs").select(STAMP).write.parquet(f"{folder}-held", "append")
+    schema = StructType([SCHEMAS["target_blobs"][column] for column in STAMP])
+    return spark.readStream.schema(schema).parquet(files.literal(f"{folder}-held"))
+
+
+def _follow_and_fold(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Draft, DataFrame], None],
+    interval: str | None,
+    fold_every: int,
+) -> StreamingQuery:
+    if fold_every < 1:
+        raise ValueError("fold_every must be at least 1")
+
+    def fold_if_due(number: int) -> None:
+        if (number + 1) % fold_every == 0:
+            fold_pending(warehouse)
+
+    fold_pending(warehouse)
+    query = follow(stream, warehouse, name, apply, interval, after=fold_if_due)
+    if interval is None:
+        query.awaitTermination()
+        fold_pending(warehouse)
+    return query

@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ferryline.frames import measure
+from ferryline.frames import checkpoint, measure
+from ferryline.functions.text import qualify
 from ferryline.functions.times import moment
 from ferryline.operators.routing import measure_tables, only_tenant
-from ferryline.plans.delta import Delta, Inputs, tables_to_run
+from ferryline.plans.delta import Delta, Inputs, tables_to_run, unbarred
 from ferryline.plans.request import ExtractRequest
-from ferryline.sources.warehouse import Warehouse
+from ferryline.plans.source_keys import keyed_blobs, refresh_source_keys, unchecked_store
+from ferryline.sources.warehouse import Draft, Warehouse
 from ferryline.streaming.sink import follow
 
 
@@ -24,18 +26,40 @@ def follow_changes(
 
     Each table's window opens where a batch run's would when the query starts, and never closes.
     The stream keeps its own position, so it leaves the watermarks and the run log alone.
+
+    A batch is planned on ``source_keys``, so it opens only those files of the store that are new
+    or have a blob to copy, and only those partitions of the target in which its blobs belong.
+    Catalog tables are read as they are.
     """
     if request.constraints:
         raise ValueError("a stream sees each change once, so it can't put batches off until later")
+    is_named = warehouse.snapshot().pointer.catalog is not None
     tables = tables_to_run(warehouse.read("table_config"), request)
+    if is_named:
+        # The stream's rows still go by the plain names of their metadata tables.
+        source = qualify("source_database", "source_schema", "source_table")
+        tables = tables.withColumn("source_table", source)
     tables = measure_tables(tables.withColumn("window_end", moment(datetime.max)))
 
-    def copy(batch: DataFrame) -> None:
-        with warehouse.update(recheck=["source_blobs"]) as draft:
-            inputs = Inputs.of(draft.base, only_tenant(tables))
-            delta = Delta(inputs._replace(metadata=batch), request, tables)
-            plan = measure(delta.plan())
-            if plan.rows:
-                delta.store(draft, plan, order=())
+    def copy_by_name(draft: Draft, batch: DataFrame) -> None:
+        inputs = Inputs.of(draft.base, only_tenant(tables))._replace(metadata=batch)
+        delta = Delta(inputs, request, tables)
+        if (plan := measure(delta.plan())).rows:
+            delta.store(draft, plan, order=())
+
+    def copy(draft: Draft, batch: DataFrame) -> None:
+        base = draft.base
+        keys, no_target = unbarred(keyed_blobs(base), base), base.only().read("target_blobs")
+        inputs = Inputs(tables.frame, base.read("tenant_units"), batch, keys, no_target)
+        delta = Delta(inputs, request, tables)
+        selected = checkpoint(delta.selected())
+        plan = measure(delta.needed(selected, base.read("target_blobs", near=selected)))
+        if plan.rows:
+            blobs = unchecked_store(base).located("source_blobs")
+            Delta(inputs._replace(blobs=blobs), request, tables).store(draft, plan, order=())
 
-    return follow(changes, warehouse, "changes", copy, interval)
+    if is_named:
+        return follow(changes, warehouse, "changes", copy_by_name, interval)
+    return follow(
+        changes, warehouse, "changes", copy, interval, lambda _: refresh_source_keys(warehouse)
+    )

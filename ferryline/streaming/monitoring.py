@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.run_logs import TABLE_RUN, daily_error_counts, table_states
-from ferryline.sources.warehouse import Warehouse
+from ferryline.plans.rewrites import upsert_rows
+from ferryline.sources.warehouse import Draft, Warehouse
 from ferryline.streaming.sink import follow
 
 
@@ -29,8 +30,7 @@ def follow_progress(
 def _keep_totals(
     warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence[str], interval: str | None
 ) -> StreamingQuery:
-    def store(changed: DataFrame) -> None:
-        with warehouse.update() as draft:
-            draft.upsert(name, changed, key)
+    def store(draft: Draft, changed: DataFrame) -> None:
+        upsert_rows(draft, name, changed, key)
 
     return follow(totals, warehouse, name, store, interval)

@@ -5,26 +5,49 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ferryline.sources.warehouse import Warehouse
+from ferryline.sources.warehouse import Draft, Warehouse
+
+
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps its position and its state."""
+    return f"{warehouse.root}/streams/{name}"
 
 
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[Draft, DataFrame], object],
     interval: str | None,
+    before: Callable[[int], object] = lambda number: None,
+    after: Callable[[int], object] = lambda number: None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``apply``, from where ``name`` left off.
+    """Let ``apply`` store each micro-batch's new or changed rows, from where ``name`` left off.
 
-    With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works off
-    what has arrived and ends.
+    The batch's number is published with its rows, so one that Spark runs again after a stop is not
+    stored twice. ``before`` and ``after`` get that number, and must be safe to repeat. With an
+    ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works off what has
+    arrived and ends.
     """
+
+    def store(batch: DataFrame, number: int) -> None:
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        before(number)
+        with warehouse.update() as draft:
+            if draft.pointer.batches.get(key := f"{name} {query_id}") == number:
+                # The rows are there, but the stream's state still has to take them in.
+                batch.write.format("noop").mode("append").save()
+            else:
+                apply(draft, batch)
+            if draft.pointer != draft.base.pointer:
+                draft.pointer.batches[key] = number
+        after(number)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .option("checkpointLocation", stream_folder(warehouse, name))
+        .foreachBatch(store)
         .trigger(**trigger)
         .start()
     )

@@ -1,10 +1,11 @@
 """Builders of small tables, and ways to look at results. Every id and name here is made up."""
 
 import hashlib
+import os
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -167,10 +168,51 @@ def write_rows(folder: Path, name: str, rows: Iterable[dict]) -> Path:
     return file
 
 
-def make_warehouse(spark: SparkSession, folder: Path, **tables: Iterable[dict]) -> Warehouse:
+def make_warehouse(
+    spark: SparkSession, folder: Path, buckets: int | None = None, **tables: Iterable[dict]
+) -> Warehouse:
     for name, rows in tables.items():
         write_rows(folder / "given", name, rows)
-    return Warehouse.create(spark, str(folder / "warehouse"), str(folder / "given"))
+    return Warehouse.create(spark, str(folder / "warehouse"), str(folder / "given"), buckets=buckets)
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    return {file for file in folder.rglob("*.parquet") if file.is_file()}
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Meanwhile the files are damaged on purpose, which neither their size nor their time shows."""
+    kept = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert kept
+
+    def fill(change: Callable[[bytes], bytes]) -> None:
+        for file, (content, time) in kept.items():
+            file.write_bytes(change(content))
+            os.utime(file, ns=(time, time))
+
+    fill(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        fill(bytes)
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list has the id of every job that this thread caused meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -59,7 +59,7 @@ def stripe_folder(root, line):
 
 
 def exported_rows(spark, root):
-    return exports.read_export(exports.check_stripes(spark, root, NAME), root, NAME)
+    return exports.read_export(exports.check_stripes(spark, root, NAME), root, NAME).blobs
 
 
 @pytest.fixture
@@ -226,7 +226,7 @@ def test_an_update_reaches_the_consumer_with_the_next_shipment(spark, producer,
 
 def test_shipping_for_one_tenant_opens_no_file_of_another(spark, producer, tmp_path):
     run_extract(producer, ExtractRequest(started_at=RUN_START))
-    (others,) = tmp_path.rglob("tenant_folder=south/*.parquet")
+    (others,) = tmp_path.rglob("tenant_folder=south/*/*/*.parquet")
     others.write_bytes(b"not Parquet")
     request = ExtractRequest("Full", "north", started_at=RUN_START, refresh=True)
     delivery.ship(producer, request, str(tmp_path / "out"))

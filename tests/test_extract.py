@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline import ExtractRequest, run_extract, run_scheduled
+from ferryline import ExtractRequest, Warehouse, run_extract, run_scheduled
 from ferryline.errors import ExtractFailed, NothingEnabled, SchemaMismatch
 from ferryline.operators.constraints import NAME_FREE, PARENT_PRESENT, Constraint
 from ferryline.operators.error_rules import RuleBook
@@ -23,7 +23,7 @@ from ferryline.plans.maintenance import catch_up_watermarks
 from ferryline.plans.parents import drain_queue, fill_queue
 from ferryline.queries.extracts import extract_batch_error_recovery, extract_single_table
 from ferryline.schemas import BATCH_KEY, BLOB_KEY, FILE_COLUMNS
-from ferryline.sources import warehouse as storage
+from ferryline.sources import layout
 from tests.support import (
     INSIDE,
     RUN_START,
@@ -302,7 +302,7 @@ def test_resume_by_id_alone_stores_what_an_unbroken_run_would(spark, site, tmp_p
     options = {"refresh": True, "steps": Steps(parents=all_ancestors), "lookback": Lookback(7)}
     request = replace(REQUEST, run_id="R", point_in_time=True, constraints=[NAME_FREE], **options)
     warehouse = site(table_config=[config(last_high_water=None)])
-    unbroken = storage.Warehouse.create(spark, str(tmp_path / "unbroken"), str(tmp_path / "given"))
+    unbroken = Warehouse.create(spark, str(tmp_path / "unbroken"), str(tmp_path / "given"))
     expected = run_extract(unbroken, request).stored
     assert values(expected.dropna(subset="updated_at"), "stream_id") == ["HELD_FILE", "HELD_ROOT"]
 
@@ -513,11 +513,11 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(
             rows = rows.withColumn("name", F.when(fits, F.col("name")).otherwise(failure))
         return conform(rows, name)
 
-    conform = storage.conform
+    conform = layout.conform
     rules = [rule(1, False, error_number=1105, applies_to_step=2) | {"error_scope": scope}]
     warehouse = site(table_config=[config(name) for name in NORTH[:2]], error_rules=rules)
     with monkeypatch.context() as patch:
-        patch.setattr(storage, "conform", on_a_full_disk)
+        patch.setattr(layout, "conform", on_a_full_disk)
         first = run_extract(warehouse, REQUEST)
     assert (first.status, failures(warehouse)) == (
         "SucceededWithErrors", [(NORTH[0], 2, "FailedNonFatal")]
@@ -534,6 +534,27 @@ def test_failing_write_is_traced_to_its_step_and_judged_by_its_number(
     assert mapping(mended, "stream_id", "step") == mapping(sound, "stream_id", "step")
 
 
+@pytest.mark.parametrize(
+    "spoil, complaint",
+    [
+        (lambda rows: rows.where("stream_id <> 'ROOT'"), "16 rows were due, but 15 were written"),
+        (lambda rows: rows.replace("ROOT", "AT_END"), "16 rows were due, but 16 others were"),
+    ],
+    ids=["lost", "swapped"],
+)
+def test_short_write_fails_the_run_and_keeps_the_watermark(site, monkeypatch, spoil, complaint):
+    def lossy(rows, name):
+        return conform(spoil(rows) if name == "target_blobs" else rows, name)
+
+    warehouse, conform = site(error_rules=[rule(1, False)]), layout.conform
+    with monkeypatch.context() as patch, pytest.raises(ExtractFailed, match=complaint):
+        patch.setattr(layout, "conform", lossy)
+        run_extract(warehouse, REQUEST)
+    assert (target_steps(warehouse), watermarks(warehouse)) == (HELD, {TABLE: WATERMARK})
+    assert values(warehouse.read("run_steps"), "status", "total_rows_processed") == [("Failed", 0)]
+    assert values(warehouse.read("runs"), "status") == ["Failed"]
+
+
 def fail_writes(patch, messages):
     """Make the write of some blobs fail, each with a message that is made up for the test."""
 
@@ -543,8 +564,8 @@ def fail_writes(patch, messages):
             rows = rows.withColumn("name", failure.otherwise(F.col("name")))
         return conform(rows, name)
 
-    conform = storage.conform
-    patch.setattr(storage, "conform", failing)
+    conform = layout.conform
+    patch.setattr(layout, "conform", failing)
 
 
 SKIP_BAD_BLOCKS = rule(1, False, message_pattern="%bad block%") | {"error_scope": "Batch"}

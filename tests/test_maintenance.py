@@ -5,6 +5,7 @@ import pytest
 from ferryline.operators.watermarks import list_watermarks
 from ferryline.plans import maintenance, setup
 from ferryline.schemas import WATERMARK_COLUMNS
+from ferryline.sources.warehouse import Warehouse
 from tests.support import (
     RUN_START,
     TABLE,
@@ -157,3 +158,27 @@ def test_cutover_moves_configs_and_keeps_flags(spark, tmp_path):
         "east.dbo.scans": ("other", "other", None, WATERMARK, None, None, True),
     }
     assert values(warehouse.read("parent_queue"), "table_name") == [UNMARKED]
+
+
+def test_cutover_that_stops_behind_each_purge_ends_as_an_unbroken_one(spark, tmp_path, monkeypatch):
+    def publish_and_die(*arguments):
+        publish(*arguments)
+        raise KeyboardInterrupt
+
+    def cut_over(warehouse):
+        report = maintenance.cut_over(warehouse, ["store", "annex"], "restored", hour(1), RUN_START)
+        return [values(it) for it in (report, *map(warehouse.read, ("table_config", "tenants")))]
+
+    tables = {
+        "table_config": [config(), config(SOUTH, source_database="annex", tenant_extract=False)],
+        "parent_queue": [queued("R", "A", table=name) for name in (TABLE, SOUTH)],
+    }
+    unbroken, broken = (make_warehouse(spark, tmp_path / it, **tables) for it in ("one", "other"))
+    publish = Warehouse._publish
+    for configs_left in ([SOUTH], []):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Warehouse, "_publish", publish_and_die)
+            cut_over(broken)
+        assert values(broken.read("table_config"), "table_name") == configs_left
+    assert cut_over(broken) == cut_over(unbroken)
+    assert broken.read("moving_configs").isEmpty()

@@ -10,6 +10,7 @@ import ferryline.queries
 from ferryline import run_extract
 from ferryline.queries import extracts
 from ferryline.queries.scenario import request, sandbox
+from ferryline.schemas import TABLE_BATCH
 from tests.support import assert_matches_sql, values
 
 MODULES = [
@@ -52,9 +53,11 @@ def test_recovery_from_refused_batches_ends_with_the_scheduled_rows(spark, sampl
     assert kinds == {(1, None), (2, None), (2, 547)}
 
 
-def test_predicted_progress_log_is_the_one_that_a_run_stores(spark, sample_tables):
+def test_scheduled_run_logs_every_step_and_moves_every_watermark(spark, sample_tables):
     warehouse = sandbox(spark, str(sample_tables))
-    run_id = run_extract(warehouse, request(batch_size=extracts.SMALL_BATCH, checks=())).run_id
+    run_id = run_extract(warehouse, request(batch_size=extracts.SMALL_BATCH)).run_id
     log = warehouse.read("run_steps").where(f"run_id = '{run_id}'")
-    predicted = extracts.batch_running_total(spark, str(sample_tables))
-    assert values(log, *predicted.columns) == values(predicted)
+    shown = log.select(*TABLE_BATCH, "status", "rows_processed", "total_rows_processed")
+    assert_matches_sql(shown, sample_tables, extracts.BATCH_RUNNING_TOTAL_SQL)
+    enabled = warehouse.read("table_config").where("is_active AND tenant_extract")
+    assert set(values(enabled, "last_run_id")) == {run_id}

@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ferryline import ExtractRequest
+from ferryline.errors import SchemaMismatch
+from ferryline.plans.consumer import current_blobs, fold_pending, merge_newer
+from ferryline.plans.source_keys import keyed_blobs, refresh_source_keys
 from ferryline.sources.tables import stream_table
 from ferryline.sources.warehouse import Warehouse
 from ferryline.streaming.consumer import follow_deltas, follow_tombstones, follow_versions
@@ -21,15 +24,19 @@ from tests.support import (
     change,
     config,
     error,
+    frame,
     held,
     hour,
     log_row,
     make_warehouse,
     mapping,
+    parquet_files,
+    rows_in,
     rule,
     staged,
     tombstone,
     unit_lines,
+    unreadable,
     values,
     write_rows,
 )
@@ -205,6 +212,8 @@ def test_file_that_arrives_without_contents_fails_the_running_stream(spark, tmp_
             query.processAllAvailable()
     finally:
         query.stop()
+    assert values(current_blobs(warehouse), "stream_id") == ["FIRST"]
+    fold_pending(warehouse)
     assert values(warehouse.read("target_blobs"), "stream_id") == ["FIRST"]
 
 
@@ -213,3 +222,106 @@ def test_stream_can_start_on_an_empty_inbox(spark, tmp_path):
     (tmp_path / "staged_blobs.parquet").mkdir()
     follow_deltas(warehouse, stream_table(spark, tmp_path, "staged_blobs")).awaitTermination()
     assert warehouse.snapshot().version == 0
+
+
+def arrive(query, inbox, table, rows):
+    """Let a whole file appear in the inbox of a running stream, and wait until it is worked off."""
+    file = write_rows(inbox.parent / "outside", table, rows)
+    os.link(file, inbox / f"{table}.parquet" / f"late-{file.name}")
+    query.processAllAvailable()
+
+
+def test_late_batch_of_versions_reads_no_earlier_output(spark, tmp_path):
+    warehouse, inbox = make_warehouse(spark, tmp_path), tmp_path / "inbox"
+    write_rows(inbox, "staged_blobs", [version("A", 9, 99_999), version("B", 9, None)])
+    follow_versions(warehouse, stream_table(spark, inbox, "staged_blobs")).awaitTermination()
+    late = [version("A", 1, 99_999), version("B", 1, None), *[version("A", 1, -99_999)] * 500]
+    write_rows(inbox, "staged_blobs", late)
+    with unreadable(parquet_files(tmp_path / "warehouse/blob_versions")):
+        follow_versions(warehouse, stream_table(spark, inbox, "staged_blobs")).awaitTermination()
+    passed_on = values(warehouse.read("blob_versions"), "stream_id", "run_id")
+    assert passed_on == [("A", "R001"), ("A", "R009"), ("B", "R009")]
+
+
+def test_batches_of_deltas_store_only_winners_and_leave_the_target_to_the_fold(spark, tmp_path):
+    target = [held(name, modified_on=hour(5)) for name in "ABC"]
+    warehouse, inbox = make_warehouse(spark, tmp_path, target_blobs=target), tmp_path / "inbox"
+    write_rows(inbox, "staged_blobs", [version("A", 1, 6), version("B", 1, 5), version("N", 1, 0)])
+    query = follow_deltas(warehouse, stream_table(spark, inbox, "staged_blobs"), "1 second", 3)
+    try:
+        with unreadable(parquet_files(tmp_path / "given")):
+            query.processAllAvailable()
+            arrive(query, inbox, "staged_blobs", [version("A", 1, 6), version("N", 2, 1)])
+        assert not (tmp_path / "warehouse/target_blobs").exists()
+        assert rows_in(parquet_files(tmp_path / "warehouse/pending_blobs")) == 3
+        expected = {"A": b"\x01", "B": b"B", "C": b"C", "N": b"\x02"}
+        assert mapping(current_blobs(warehouse), "stream_id", "file_stream") == expected
+        arrive(query, inbox, "staged_blobs", [version("C", 3, 4)])
+    finally:
+        query.stop()
+    assert mapping(warehouse.read("target_blobs"), "stream_id", "file_stream") == expected
+    assert warehouse.read("pending_blobs").isEmpty()
+
+
+def test_version_merged_while_the_stream_was_stopped_is_not_replaced(spark, tmp_path):
+    def work_off(*rows):
+        write_rows(tmp_path, "staged_blobs", rows)
+        follow_deltas(warehouse, stream_table(spark, tmp_path, "staged_blobs"))
+
+    warehouse = make_warehouse(spark, tmp_path)
+    work_off(version("A", 1, 1))
+    merge_newer(warehouse, frame(spark, "staged_blobs", [version(it, 2, 9) for it in "AB"]))
+    work_off(version("A", 3, 5), version("B", 3, 10))
+    contents = mapping(warehouse.read("target_blobs"), "stream_id", "file_stream")
+    assert contents == {"A": b"\x02", "B": b"\x03"}
+
+
+def test_deletions_show_at_once_and_are_folded_in_later(spark, tmp_path):
+    tables = {"table_config": [config()], "target_blobs": map(held, "AB")}
+    warehouse, inbox = make_warehouse(spark, tmp_path, **tables), tmp_path / "inbox"
+    write_rows(inbox, "deletion_log", [tombstone("A", 1)])
+    query = follow_tombstones(warehouse, stream_table(spark, inbox, "deletion_log"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not (tmp_path / "warehouse/target_blobs").exists()
+    assert values(current_blobs(warehouse), "stream_id") == ["B"]
+    merge_newer(warehouse, frame(spark, "staged_blobs", [version("C", 1, 1)]))
+    assert values(warehouse.read("target_blobs"), "stream_id") == ["B", "C"]
+
+
+def test_later_changes_open_no_old_file_of_the_store_that_they_do_not_need(spark, tmp_path):
+    def work_off(*names):
+        write_rows(tmp_path, "blob_metadata", map(change, names))
+        changes = stream_table(spark, tmp_path, "blob_metadata")
+        restarted = Warehouse(spark, warehouse.root)
+        follow_changes(restarted, changes, ExtractRequest(started_at=RUN_START)).awaitTermination()
+
+    store = tmp_path / "given"
+    old = write_rows(store, "source_blobs", [blob("DIR", "/1/"), blob("A", "/1/1/")])
+    write_rows(store, "source_blobs", [blob("OTHER_DIR", "/2/")])
+    settings = {"table_config": [config()], "tenant_units": unit_lines(north=["U1"])}
+    warehouse = make_warehouse(spark, tmp_path, **settings)
+    work_off("A")
+    write_rows(store, "source_blobs", [blob("B", "/1/2/"), blob("C", "/2/1/")])
+    with unreadable([old]):
+        work_off("A", "B", "C")
+    stored = values(warehouse.read("target_blobs"), "file_stream")
+    assert stored == [b"A", b"B", b"C", b"DIR", b"OTHER_DIR"]
+    assert rows_in(parquet_files(tmp_path / "warehouse/source_keys")) == 5
+
+
+def test_source_keys_follow_rewritten_files_and_refuse_faulty_ones(spark, tmp_path):
+    first = write_rows(tmp_path / "given", "source_blobs", map(blob, "AB"))
+    warehouse = make_warehouse(spark, tmp_path, source_blobs=[blob("C")])
+    refresh_source_keys(warehouse)
+    pq.write_table(pq.read_table(first).slice(1), first)
+    for _ in range(2):
+        refresh_source_keys(warehouse)
+    snapshot = warehouse.snapshot()
+    found = values(keyed_blobs(snapshot), "stream_id", "address.row")
+    assert (found, snapshot.version) == ([("B", 0), ("C", 0)], 2)
+    pq.write_table(pq.read_table(first).drop_columns("file_stream"), first)
+    with pytest.raises(SchemaMismatch, match="file_stream is missing"):
+        refresh_source_keys(warehouse)

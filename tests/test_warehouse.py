@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ferryline.errors import ConcurrentUpdate, FerrylineError
+from ferryline.errors import FerrylineError, ShortWrite
 from ferryline.frames import measure
 from ferryline.operators.contents import addressed, fetch, gather
-from ferryline.plans.maintenance import compact
+from ferryline.plans import rewrites
+from ferryline.plans.maintenance import compact, unused_files
+from ferryline.plans.rewrites import replace_keys, replace_where
 from ferryline.schemas import BLOB_KEY, SCHEMAS
-from ferryline.sources import files
 from ferryline.sources.warehouse import Warehouse
-from tests.support import frame, header, held, make_warehouse, rule, values, write_rows
+from tests.support import frame, header, held, make_warehouse, mapping, values, write_rows
 
 
 @pytest.fixture
@@ -33,6 +34,10 @@ def keys(spark, *ids):
     return measure(frame(spark, "target_blobs", map(held, ids)).select(BLOB_KEY))
 
 
+def folders(warehouse):
+    return mapping(warehouse.snapshot().located("target_blobs"), "stream_id", "stored_in")
+
+
 def test_unwritten_table_is_empty_and_has_its_schema(warehouse):
     assert warehouse.read("run_steps").schema == SCHEMAS["run_steps"]
     assert warehouse.read("run_steps").isEmpty()
@@ -52,20 +57,19 @@ def test_replacing_a_key_rewrites_only_its_folder(spark, warehouse, folder, eith
     ]
     with warehouse.update() as draft:
         draft.append("target_blobs", frame(spark, "target_blobs", added))
-    adopted, north, south = warehouse.snapshot().paths("target_blobs")
+    before = folders(warehouse)
     with warehouse.update() as draft:
-        draft.replace_keys(
-            "target_blobs", keys(spark, "G", "Z"), frame(spark, "target_blobs", [held("I")])
-        )
-    *kept, rewritten = warehouse.snapshot().paths("target_blobs")
-    assert kept == [adopted, south] and rewritten != north
+        new = frame(spark, "target_blobs", [held("I")])
+        replace_keys(draft, "target_blobs", keys(spark, "G", "Z"), new)
+    after = folders(warehouse)
+    assert {name for name in after if after[name] != before.get(name)} == {"H", "I"}
     with warehouse.update() as draft:
-        draft.replace_keys("target_blobs", keys(spark, "A", "D"))
+        replace_keys(draft, "target_blobs", keys(spark, "A", "D"))
 
-    reopened = Warehouse(spark, warehouse.root).snapshot()
+    reopened = Warehouse(spark, warehouse.root)
     assert values(reopened.read("target_blobs"), "stream_id") == list("BCEFHIS")
-    assert reopened.paths("target_blobs")[:-1] == [south, rewritten]
-    assert reopened.paths("target_blobs", "south") == [south]
+    assert {name for name, _ in folders(reopened).items() & after.items()} == {"H", "I", "S"}
+    assert values(reopened.snapshot().read("target_blobs", "south"), "stream_id") == ["S"]
     assert values(earlier, "stream_id") == list("ABCDEF")
     assert {path: path.read_bytes() for path in given} == given
 
@@ -74,7 +78,7 @@ def test_rows_for_which_a_condition_is_null_are_spared(spark, tmp_path):
     rows = [held("A", name=None), held("B"), held("C")]
     warehouse = make_warehouse(spark, tmp_path, target_blobs=rows)
     with warehouse.update() as draft:
-        draft.replace_where("target_blobs", F.col("name") == "b")
+        replace_where(draft, "target_blobs", F.col("name") == "b")
     assert values(warehouse.read("target_blobs"), "stream_id") == ["A", "C"]
 
 
@@ -90,45 +94,29 @@ def test_fetching_opens_no_other_files(warehouse, folder, either_size):
 def test_one_failed_write_publishes_nothing(spark, warehouse):
     failing = warehouse.read("runs").withColumn("status", F.raise_error("made up for the test"))
     with pytest.raises(Exception, match="made up for the test"), warehouse.update() as draft:
-        draft.replace_keys("target_blobs", keys(spark, "A"))
+        replace_keys(draft, "target_blobs", keys(spark, "A"))
         draft.append("runs", failing)
     assert warehouse.snapshot().version == 0
     assert warehouse.read("target_blobs").count() == 6
 
 
-def test_second_writer_of_a_table_is_refused_but_other_tables_are_free(spark, warehouse):
+def test_rewrite_that_loses_an_untouched_row_is_not_published(spark, warehouse, monkeypatch):
+    without = rewrites.without
+    monkeypatch.setattr(rewrites, "without", lambda *args: [it.limit(4) for it in without(*args)])
+    with pytest.raises(ShortWrite, match="4 rows instead of 5"), warehouse.update() as draft:
+        replace_keys(draft, "target_blobs", keys(spark, "A"))
+    assert warehouse.read("target_blobs").count() == 6
+
+
+def test_slower_of_two_writers_is_refused(spark, warehouse):
     def log(draft, run_id):
         draft.append("runs", frame(spark, "runs", [header(run_id)]))
 
-    other = Warehouse(spark, warehouse.root)
-    with pytest.raises(ConcurrentUpdate, match="runs"), warehouse.update() as slow:
+    with pytest.raises(FileExistsError), warehouse.update() as slow:
         log(slow, "LOSER")
-        with other.update() as fast:
+        with Warehouse(spark, warehouse.root).update() as fast:
             log(fast, "R2")
-    with warehouse.update() as slow:
-        log(slow, "R3")
-        with other.update() as fast:
-            fast.replace("error_rules", frame(spark, "error_rules", [rule(1, True)]))
-    assert values(warehouse.read("runs"), "run_id") == ["R1", "R2", "R3"]
-    assert values(warehouse.read("error_rules"), "rule_id") == [1]
-
-
-def test_losing_the_race_for_a_version_number_takes_the_next(spark, warehouse, monkeypatch):
-    publish_text = files.publish_text
-
-    def be_overtaken(*arguments):
-        monkeypatch.setattr(files, "publish_text", publish_text)
-        with Warehouse(spark, warehouse.root).update() as faster:
-            faster.replace("error_rules", frame(spark, "error_rules", [rule(1, True)]))
-        publish_text(*arguments)
-
-    monkeypatch.setattr(files, "publish_text", be_overtaken)
-    with warehouse.update() as draft:
-        draft.append("runs", frame(spark, "runs", [header("R2")]))
-        with pytest.raises(ValueError, match="changed twice"):
-            draft.replace("runs", frame(spark, "runs", []))
-    assert warehouse.snapshot().version == 2
-    assert [warehouse.read(name).count() for name in ("runs", "error_rules")] == [2, 1]
+    assert values(warehouse.read("runs"), "run_id") == ["R1", "R2"]
 
 
 def test_large_contents_are_not_buffered_a_hundred_at_a_time(spark, tmp_path):
@@ -149,8 +137,8 @@ def test_compacting_keeps_the_rows_and_frees_the_old_files(spark, warehouse):
         with warehouse.update() as draft:
             draft.append("target_blobs", frame(spark, "target_blobs", [held(stream_id)]))
     before = values(warehouse.read("target_blobs"))
-    assert warehouse.unused_files("target_blobs") == warehouse.unused_files("runs") == []
+    assert unused_files(warehouse).isEmpty()
     compact(warehouse, "target_blobs")
     assert values(warehouse.read("target_blobs")) == before
     assert len(warehouse.read("target_blobs").inputFiles()) == 1
-    assert len(warehouse.unused_files("target_blobs")) == 2
+    assert unused_files(warehouse).count() == 2
