@@ -4,8 +4,9 @@ A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>``
 Inside a text ``<|`` becomes ``<\\|``, and any ``<\\|`` that was there gets one backslash more. So
 no text can forge a marker, other text stays as it is, and the escaping can be undone.
 
-A conversation is worked on in sections of ``SECTION_TURNS`` turns, so that a huge one is spread
-over many tasks. Each section is sent the turns before it that its first window may repeat.
+Windows are chosen from the prefix sums of a conversation's token counts. A short conversation is
+gathered with its texts. Of a long one only those sums are, and its texts are then joined to its
+windows, which spreads them over many tasks. The windows are the same either way.
 """
 
 from collections.abc import Callable
@@ -15,22 +16,29 @@ from pyspark.sql import functions as F
 
 from ferryline.frames import measure
 from ferryline.operators.joins import having_keys, not_in
-from ferryline.operators.ordering import number_rows
+from ferryline.operators.ordering import accumulate, sum_before
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
-SECTION_TURNS = 256
+# A conversation with more turns than this is long.
+GATHERED_TURNS = 256
 # Two markers, the role and two line feeds.
 TEMPLATE_TOKENS = 5
 
-_SECTION, _ORDER = ["conv_id", "section"], ["turn", "role", "text"]
+_ORDER = ["turn", "role", "text", "tokens"]
+_SPANS = "array<struct<repeated: int, first: int, end: int>>"
 
 
 def estimate_tokens(text: Column) -> Column:
-    """About how many tokens a byte-level tokenizer makes of a text: one for three bytes."""
+    """One token for three bytes, which suits Latin script. Chinese can take twice as many."""
     return F.ceil(F.octet_length(text) / 3)
 
 
+def most_tokens(text: Column) -> Column:
+    """One token for each byte, which no byte-level tokenizer exceeds."""
+    return F.octet_length(text)
+
+
 def escape(text: Column) -> Column:
     """The text without anything that could start a marker."""
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
@@ -46,14 +54,15 @@ def format_conversations(
     budget: int = 2048,
     history_turns: int = 2,
     history_tokens: int = 512,
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    count_tokens: Callable[[Column], Column] | Column = estimate_tokens,
 ) -> DataFrame:
     """Cut rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
     A window takes as many new turns as fit into ``budget`` tokens. It first repeats the
     conversation's first system turn, if that came earlier, and as many of the ``history_turns``
     before it as fit into ``history_tokens`` and leave room for one new turn. A turn that doesn't
-    fit even so gets a window that is over the budget; nothing is cut off.
+    fit even so gets a window that is over the budget; nothing is cut off. ``count_tokens`` is a
+    column with each text's exact tokens, in which null is 0, or a function of the escaped text.
 
     A row has ``conv_id``, ``window_id`` in the conversation's order, ``text``, ``n_tokens``,
     ``n_turns``, of which the first ``n_repeated`` were in an earlier window, and ``loss_spans``.
@@ -62,19 +71,26 @@ def format_conversations(
 
     A null text or role is empty. ``turn`` gives only the order, so it may have gaps. A null one
     comes last, rows of equal ``turn`` are all kept and ordered by role and text, and a null
-    ``conv_id`` is one conversation. Other columns are ignored.
+    ``conv_id`` is one conversation. Other columns are ignored, and no rows give no windows.
     """
-    if budget < 1 or not 0 <= history_turns < SECTION_TURNS:
-        raise ValueError(f"the budget must be positive, and history below {SECTION_TURNS} turns")
+    if budget < 1 or history_turns < 0:
+        raise ValueError("the budget must be positive, and history can't be negative")
+    text = F.coalesce("text", F.lit(""))
+    tokens = count_tokens if isinstance(count_tokens, Column) else count_tokens(escape(text))
     plain = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        text.alias("text"),
+        (F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    sections = _gather_sections(_in_sections(plain, history_turns), count_tokens)
+    lengths = plain.groupBy("conv_id").count()
+    long = measure(lengths.where(F.col("count") > GATHERED_TURNS).select("conv_id"))
     spans = _choose_spans(budget, history_turns, history_tokens)
-    return _render(sections.select("*", F.posexplode(spans).alias("number", "span")))
+    windows = _short_windows(not_in(plain, long.side, ["conv_id"]), spans)
+    if long.rows:
+        windows = windows.unionByName(_long_windows(having_keys(plain, long), spans))
+    return _render(windows)
 
 
 def parse_turns(text: Column) -> Column:
@@ -97,73 +113,58 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     )
 
 
-def _in_sections(turns: DataFrame, history_turns: int) -> DataFrame:
-    """Add ``section`` and ``leads_in``. Only conversations of several sections need numbering."""
-    lengths = turns.groupBy("conv_id").count()
-    long = measure(lengths.where(F.col("count") > SECTION_TURNS).select("conv_id"))
-    whole = not_in(turns, long.side, ["conv_id"]).selectExpr(
-        "*", "0L AS section", "false AS leads_in"
-    )
-    cut = number_rows(having_keys(turns, long), ["conv_id"], _ORDER, "place").selectExpr(
-        "conv_id",
-        f"(place - 1) div {SECTION_TURNS} AS section",
-        "place - 1 AS turn",
-        "role",
-        "text",
-    )
-    return whole.unionByName(_with_lead_ins(cut, history_turns))
+def _written_turns() -> Column:
+    """A group's turns in order of ``place``, as the template takes them."""
+    role, text = F.url_encode("role").alias("role"), escape(F.col("text")).alias("text")
+    return F.sort_array(F.collect_list(F.struct("place", role, text, "tokens")))
 
 
-def _with_lead_ins(turns: DataFrame, history_turns: int) -> DataFrame:
-    """The turns, and for each section copies of earlier ones, which are marked ``leads_in``."""
-    near_end = F.pmod("turn", SECTION_TURNS) >= SECTION_TURNS - history_turns
-    ahead = F.explode(F.sequence(F.lit(0), (near_end & (F.col("role") != SYSTEM)).cast("int")))
-    with_history = turns.withColumn("ahead", ahead).selectExpr(
-        "conv_id", "section + ahead AS section", "turn", "role", "text", "ahead > 0 AS leads_in"
+def _windows(conversations: DataFrame, spans: Column) -> DataFrame:
+    """A row per window, with the ``places`` of the turns that it shows."""
+    places = "array_compact(array(if(system < first, system, NULL))) || sequence(repeated, end - 1)"
+    return (
+        conversations.select("*", F.posexplode(spans).alias("window_id", "span"))
+        .select("*", "span.*")
+        .withColumn("places", F.expr(places))
+        .withColumn("n_repeated", F.expr("size(places) - (end - first)"))
     )
-    first_system = (
-        turns.where(F.col("role") == SYSTEM)
-        .groupBy(F.col("conv_id").alias("owner"))
-        .agg(F.min(F.struct("section", "turn", "role", "text")).alias("it"))
+
+
+def _short_windows(turns: DataFrame, spans: Column) -> DataFrame:
+    so_far = Window.partitionBy("conv_id").orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = turns.withColumns(
+        {"place": F.count("*").over(so_far) - 1, "through": F.sum("tokens").over(so_far)}
     )
-    system = (
-        turns.select(_SECTION)
-        .distinct()
-        .join(first_system, F.expr("conv_id <=> owner AND section > it.section"))
-        .selectExpr(*_SECTION, "it.turn", "it.role", "it.text", "true AS leads_in")
+    whole = numbered.groupBy("conv_id").agg(*_outline(), _written_turns().alias("turns"))
+    shown = F.expr("transform(places, it -> turns[it]) AS shown")
+    return _windows(whole, spans).select("conv_id", "window_id", "n_repeated", shown)
+
+
+def _long_windows(turns: DataFrame, spans: Column) -> DataFrame:
+    folds = {"place": sum_before(F.lit(1)), "earlier": sum_before("tokens")}
+    numbered = accumulate(turns, ["conv_id"], _ORDER, **folds)
+    sums = numbered.withColumn("through", F.expr("earlier + tokens"))
+    wanted = _windows(sums.groupBy("conv_id").agg(*_outline()), spans).selectExpr(
+        "conv_id AS owner", "window_id", "n_repeated", "explode(places) AS wanted"
     )
-    return with_history.unionByName(system)
-
-
-def _gather_sections(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each section's ``turns`` in order, and in ``before[i]`` the tokens of the first ``i``."""
-    place = F.row_number().over(Window.partitionBy(_SECTION).orderBy(_ORDER))
-    written = turns.select(
-        *_SECTION,
-        place.alias("place"),
-        "leads_in",
-        F.url_encode("role").alias("role"),
-        escape(F.col("text")).alias("text"),
-    ).withColumn("tokens", (count_tokens(F.col("text")) + TEMPLATE_TOKENS).cast("long"))
-    turn = F.struct("place", "role", "text", "tokens")
     return (
-        written.groupBy(_SECTION)
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.count_if("leads_in").alias("leading"),
-        )
-        .selectExpr(
-            "*",
-            "aggregate(turns.tokens, array(0L),"
-            " (sums, n) -> sums || array(element_at(sums, -1) + n)) AS before",
-            f"int(nullif(array_position(turns.role, '{SYSTEM}'), 0)) - 1 AS system",
-        )
+        numbered.join(wanted, F.expr("place = wanted AND conv_id <=> owner"))
+        .groupBy("conv_id", "window_id", "n_repeated")
+        .agg(_written_turns().alias("shown"))
     )
 
 
+def _outline() -> list[Column]:
+    """In ``before[i]`` the tokens of a conversation's first ``i`` turns, and its ``system`` turn."""
+    return [
+        F.expr("array(0L) || sort_array(collect_list(through)) AS before"),
+        F.expr(f"int(min(if(role = '{SYSTEM}', place, NULL))) AS system"),
+    ]
+
+
 def _choose_spans(budget: int, history_turns: int, history_tokens: int) -> Column:
-    """A section's windows: their first ``repeated`` turn, ``first`` new one, and ``end``."""
-    before, system = F.col("before"), F.col("system")
+    """An outline's windows: their first ``repeated`` turn, ``first`` new one, and ``end``."""
+    before, system, turns = F.col("before"), F.col("system"), F.size("before") - 1
 
     def tokens(start: Column, end: Column) -> Column:
         return F.get(before, end) - F.get(before, start)
@@ -176,23 +177,34 @@ def _choose_spans(budget: int, history_turns: int, history_tokens: int) -> Colum
         affordable = F.filter(
             F.sequence(earliest, first), lambda it: tokens(it, first) <= for_history
         )
+        # Even an empty turn has the template's tokens.
+        furthest = F.least(first.cast("long") + budget // TEMPLATE_TOKENS + 1, turns).cast("int")
 
         def span(repeated: Column) -> Column:
-            reached = F.size(F.filter(before, lambda it: it <= F.get(before, repeated) + room)) - 1
-            end = F.greatest(reached, first + 1)
+            ends = F.filter(F.sequence(first + 1, furthest), lambda it: tokens(repeated, it) <= room)
+            end = first + F.greatest(F.size(ends), F.lit(1))
             return F.struct(repeated.alias("repeated"), first.alias("first"), end.alias("end"))
 
         return F.transform(F.array(F.coalesce(F.get(affordable, 0), first)), span)
 
-    def extend(spans: Column, place: Column) -> Column:
-        done = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.col("leading"))
-        return F.when(place < done, spans).otherwise(F.concat(spans, span_from(place)))
+    def last(array: Column) -> Column:
+        return F.try_element_at(array, F.lit(-1))
+
+    # Appending copies an array, so spans are gathered for a stretch of turns at a time.
+    def add_stretch(stretches: Column, start: Column) -> Column:
+        def extend(spans: Column, place: Column) -> Column:
+            done = F.coalesce(last(spans)["end"], last(last(stretches))["end"], F.lit(0))
+            return F.when(place < done, spans).otherwise(F.concat(spans, span_from(place)))
 
-    none = F.array().cast("array<struct<repeated: int, first: int, end: int>>")
-    return F.aggregate(F.sequence(F.lit(0), F.size("turns") - 1), none, extend)
+        places = F.sequence(start, F.least(start + GATHERED_TURNS, turns) - 1)
+        stretch = F.aggregate(places, F.array().cast(_SPANS), extend)
+        return F.concat(stretches, F.filter(F.array(stretch), lambda it: F.size(it) > 0))
 
+    starts = F.sequence(F.lit(0), turns - 1, F.lit(GATHERED_TURNS))
+    return F.flatten(F.aggregate(starts, F.array().cast(f"array<{_SPANS}>"), add_stretch))
 
-def _render(spans: DataFrame) -> DataFrame:
+
+def _render(windows: DataFrame) -> DataFrame:
     def write(turn: Column) -> Column:
         return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), turn["text"], F.lit(TURN_END))
 
@@ -204,18 +216,12 @@ def _render(spans: DataFrame) -> DataFrame:
             is_target, F.struct(start.alias("start"), F.length(turn["text"]).alias("length"))
         )
 
-    shown = (
-        "slice(turns, coalesce(system, 0) + 1, if(system < span.first, 1, 0))"
-        " || slice(turns, span.repeated + 1, span.end - span.repeated)"
-    )
     return (
-        spans.withColumn("shown", F.expr(shown))
-        .withColumn("n_repeated", F.expr("size(shown) - (span.end - span.first)"))
-        .withColumn("written", F.transform("shown", write))
+        windows.withColumn("written", F.transform("shown", write))
         .withColumn("lengths", F.transform("written", lambda it: F.length(it)))
         .select(
             "conv_id",
-            F.struct("section", "number").alias("window_id"),
+            "window_id",
             F.array_join("written", "").alias("text"),
             F.expr("aggregate(shown.tokens, 0L, (total, it) -> total + it)").alias("n_tokens"),
             F.size("shown").alias("n_turns"),

@@ -13,6 +13,7 @@ from ferryline.llm.chat_format import (
     digest_conversations,
     format_conversations,
     loss_texts,
+    most_tokens,
     parse_turns,
 )
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
@@ -30,7 +31,7 @@ def read_back(windows):
     return learned.orderBy("conv_id", "window_id").collect()
 
 
-def plain_windows(turns, budget, history_turns, history_tokens, section_turns):
+def plain_windows(turns, budget, history_turns, history_tokens):
     """Each window's repeated and new turns, chosen one turn at a time."""
 
     def cost(some):
@@ -45,8 +46,7 @@ def plain_windows(turns, budget, history_turns, history_tokens, section_turns):
         ):
             history = history[1:]
         repeated = system + history
-        last = min(len(turns), (first // section_turns + 1) * section_turns)
-        while end < last and cost(repeated + turns[first : end + 1]) <= budget:
+        while end < len(turns) and cost(repeated + turns[first : end + 1]) <= budget:
             end += 1
         yield repeated, turns[first:end]
         first = end
@@ -56,7 +56,7 @@ def plain_windows(turns, budget, history_turns, history_tokens, section_turns):
     "limits", [(100, 2, 50, 256), (100, 3, 80, 7), (60, 0, 60, 256), (10_000, 2, 100, 16)]
 )
 def test_windows_are_those_of_choosing_turn_by_turn(spark, monkeypatch, limits):
-    monkeypatch.setattr(chat_format, "SECTION_TURNS", limits[-1])
+    monkeypatch.setattr(chat_format, "GATHERED_TURNS", limits[-1])
     draw, conversations = random.Random(1), []
     for _ in range(25):
         roles = ["system"] * draw.randint(0, 1) + ["user", "assistant"] * draw.randint(1, 20)
@@ -69,7 +69,7 @@ def test_windows_are_those_of_choosing_turn_by_turn(spark, monkeypatch, limits):
     ]
     found = read_back(format_conversations(table(spark, TURNS, rows), *limits[:3], F.length))
 
-    expected = [window for turns in conversations for window in plain_windows(turns, *limits)]
+    expected = [window for turns in conversations for window in plain_windows(turns, *limits[:3])]
     for window, (repeated, new) in zip(found, expected, strict=True):
         assert (window.turns, window.n_repeated) == (repeated + new, len(repeated))
         assert window.learned == [text for role, text in new if role == "assistant"]
@@ -90,10 +90,22 @@ def test_windows_depend_on_the_order_of_turns_and_not_on_their_numbers(
         )
         return read_back(format_conversations(rows, budget=50))
 
-    monkeypatch.setattr(chat_format, "SECTION_TURNS", 8)
+    monkeypatch.setattr(chat_format, "GATHERED_TURNS", 8)
     assert windows(numbering) == windows("id")
 
 
+def test_many_short_turns_share_one_window(spark):
+    turns = spark.range(257).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+    assert values(format_conversations(turns), "n_turns", "n_tokens") == [(257, 1542)]
+
+
+def test_budget_can_be_in_exact_tokens_or_in_a_safe_bound(spark):
+    rows = [(1, at, "user", "記録", tokens) for at, tokens in enumerate([4, 4, None, 6])]
+    turns = table(spark, f"{TURNS}, tokens int", rows)
+    for counted, expected in [(F.col("tokens"), [11, 23]), (most_tokens, [22, 22])]:
+        assert values(format_conversations(turns, 23, 0, 0, counted), "n_tokens") == expected
+
+
 def test_template_and_mask_of_one_window(spark):
     rows = [(1, 0, "user", "Hi <|x"), (1, 1, "assistant", "Hello")]
     (window,) = format_conversations(table(spark, TURNS, rows)).collect()
@@ -120,7 +132,7 @@ def test_no_text_or_role_can_forge_a_marker(spark):
 
 
 def test_odd_rows_are_all_kept_in_a_fixed_order(spark, monkeypatch):
-    monkeypatch.setattr(chat_format, "SECTION_TURNS", 4)
+    monkeypatch.setattr(chat_format, "GATHERED_TURNS", 4)
     ordered = [
         (-(2**63), "user", "first"),
         (-1, "system", "late"),
@@ -132,7 +144,7 @@ def test_odd_rows_are_all_kept_in_a_fixed_order(spark, monkeypatch):
     ]
     rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in ordered]
     turns = with_clashes(table(spark, TURNS, rows), "section", "place", "turns", "window_id")
-    found = read_back(format_conversations(turns))
+    found = read_back(format_conversations(turns, budget=60))
     new = [(it.conv_id, *turn) for it in found for turn in it.turns[it.n_repeated :]]
     assert new == [(conv_id, role, text) for conv_id, _, role, text in rows]
     assert found[-1].turns[0] == ("system", "late")
