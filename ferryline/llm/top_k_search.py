@@ -30,7 +30,7 @@ from ferryline.llm.tasks import (
     one_row_per_id,
     shuffle_partitions,
 )
-from ferryline.llm.vectors import all_below, as_matrix, by_length
+from ferryline.llm.vectors import all_below, as_matrix, by_length, inner_products, quantised
 
 COMPONENTS_PER_SEGMENT = 1 << 19
 QUERY_COMPONENTS_PER_CELL = 1 << 21
@@ -38,35 +38,33 @@ INDEX_BYTES_PER_CELL = 32 << 20
 # Queries are worked on together until one of their slices has this many words.
 WORDS_PER_SLICE = 1 << 13
 
-_LARGEST_COMPONENT = 2.0**62
 _HITS = "query_id long, vec_id long, score long"
 
 
 def quantise_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``components``: the floor of ``scale`` times each part of its ``embedding``.
 
-    A vector is left out if it is null, or has a component that is null, not finite or quantised to
-    2**62 or more. Rows without a ``vec_id`` are left out, of rows that share one the least vector
-    counts, and other columns are ignored.
+    A vector is left out if it is null, or has a component that is null or not finite. A component
+    that outgrows a long is an error. Rows without a ``vec_id`` are left out, of rows that share one
+    the least vector counts, and other columns are ignored.
     """
     rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", ["embedding"])
-    components = F.transform("embedding", lambda it: F.floor(it.cast("double") * scale))
-    usable = rows.where(all_below("embedding", _LARGEST_COMPONENT / scale))
-    return usable.select("vec_id", components.alias("components"))
+    usable = rows.where(all_below("embedding", math.inf))
+    return usable.select("vec_id", quantised("embedding", scale).alias("components"))
 
 
-def build_index(quantised: DataFrame) -> DataFrame:
+def build_index(vectors: DataFrame) -> DataFrame:
     """Segments of ``vec_ids``, with each attribute's ``least`` value and slices of the rest."""
     schema = "vec_ids array<long>, least array<long>, slices binary"
-    return materialize(map_batches(quantised, _segments, schema, 8 * COMPONENTS_PER_SEGMENT))
+    return materialize(map_batches(vectors, _segments, schema, 8 * COMPONENTS_PER_SEGMENT))
 
 
 def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Each quantised query's best rows as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    The score is the integer inner product, with zeros for what a shorter vector lacks, and is held
-    at the ends of a long's range. Ties go to the smaller ``vec_id``. The row with the query's own
-    id is no candidate, and with fewer than ``k`` candidates all are returned.
+    The score is the integer inner product, with zeros for what a shorter vector lacks; one that
+    outgrows a long is an error. Ties go to the smaller ``vec_id``. The row with the query's own id
+    is no candidate, and with fewer than ``k`` candidates, or none, all are returned.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -132,9 +130,8 @@ class _Segment:
         weights = as_matrix(pc.list_slice(components, 0, attributes), np.int64, attributes)
         eligible = to_bitmaps(query_ids[:, None] != self._vec_ids)
         query, row = np.nonzero(top_rows(weighted_sums(self._tables, weights), eligible, k))
-        return query_ids[query], self._vec_ids[row], _inner_products(
-            weights[query], self._values(row)
-        )
+        scores = inner_products(weights[query], self._values(row)).astype(np.int64)
+        return query_ids[query], self._vec_ids[row], scores
 
     def _values(self, rows: np.ndarray) -> np.ndarray:
         """Some rows' components, read back from the slices."""
@@ -144,14 +141,6 @@ class _Segment:
         return values
 
 
-def _inner_products(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    bound = math.prod(int(np.abs(side).max(initial=0)) for side in (ours, theirs)) * ours.shape[1]
-    if bound < 2**63:
-        return (ours * theirs).sum(axis=1)
-    exact = (ours.astype(object) * theirs.astype(object)).sum(axis=1)
-    return exact.clip(-(2**63), 2**63 - 1).astype(np.int64)
-
-
 def _keep_best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> Columns:
     order = np.lexsort((vec_ids, ~scores, query_ids))
     kept = order[ranges(0, np.unique(query_ids, return_counts=True)[1]) < k]

@@ -62,7 +62,7 @@ def test_odd_rows_and_settings(spark):
     usable = {
         1: [0.5, -0.25], 2: [0.0, 0.0], 3: [], 4: [1.0] * 300, 5: [2e6, -1e-9], 6: [0.5, -0.25]
     }
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 10), (None, [9.0]), (1, [7.0]), (1, usable[1])]
     quantised = quantise_vectors(
         with_clashes(table(spark, VECTORS, rows), "components", "rank", "block")
@@ -75,11 +75,14 @@ def test_odd_rows_and_settings(spark):
         search_top_k(index, quantised, 0)
 
 
-def test_score_beyond_a_long_is_held_at_its_end(spark):
-    quantised = quantise_vectors(table(spark, VECTORS, enumerate([[1e9], [-1e9], [1e9], [1.0]]), 1))
-    found = search_top_k(build_index(quantised), quantised.where("vec_id = 0"))
-    assert values(found, "rank", "vec_id", "score") == [
-        (1, 2, 2**63 - 1),
-        (2, 3, 1024**2 * 10**9),
-        (3, 1, -(2**63)),
-    ]
+def test_huge_components_are_searched_as_far_as_longs_go_and_refused_beyond(spark):
+    def search(*vectors):
+        quantised = quantise_vectors(table(spark, VECTORS, enumerate(vectors), 1))
+        return values(search_top_k(build_index(quantised), quantised.where("vec_id = 0")))
+
+    huge = [[0.0, 1.0], [5e15, 2.0], [-(2.0**53), 1.5], [1.0, 1.0]]
+    assert search(*huge) == list(by_all_products(dict(enumerate(huge)), [0], 10))
+    with pytest.raises(Exception, match="does not fit a long"):
+        search([1.0], [1e300])
+    with pytest.raises(Exception, match="OverflowError"):
+        search([1e9], [1e9])
