@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled text inside its task, so that only counts are
-shuffled. The model is one matrix of log probabilities, of bounded size, which is broadcast.
+shuffled. The model is one matrix of log probabilities, which is broadcast.
 Predicting needs no shuffle.
 """
 
@@ -12,18 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.arrays import Columns, offsets_of, row_sums
 from ferryline.llm.tasks import Batches, Output, map_batches, with_computed
 
 UNDETERMINED = "und"
-# Many languages get fewer hash buckets each, so that the matrix stays within this many cells.
-MAX_MODEL_CELLS = 1 << 23
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_HAS_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -36,20 +33,26 @@ class LanguageModel:
     longest_ngram: int
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has anything that a language could be told from."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def train_language_model(
     labelled: DataFrame, longest_ngram: int = 4, buckets: int = 1 << 17, smoothing: float = 0.1
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
 
-    Repeated rows count each time. Without any such row the model knows no language.
+    Repeated rows count each time. Without any such row the model knows no language. The matrix has
+    4 bytes for each language and bucket, so half a megabyte per language by default, however much
+    text there is. A task counts in twice that.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
     texts_by_language = dict(sorted(usable.groupBy("lang").count().collect()))
     languages = list(texts_by_language)
-    buckets = min(buckets, MAX_MODEL_CELLS // max(len(languages), 1))
 
     count = partial(_count_ngrams, languages=languages, longest=longest_ngram, buckets=buckets)
-    by_task = map_batches(usable.select("lang", "text"), count, "cell int, count long")
+    by_task = map_batches(usable.select("lang", "text"), count, "cell long, count long")
     cells = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(languages), buckets), smoothing)
     counts.reshape(-1)[cells["cell"].to_numpy()] += cells["count"].to_numpy()
@@ -67,7 +70,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns with the two names are replaced.
     """
     predict = partial(_predict, shared=docs.sparkSession.sparkContext.broadcast(model))
-    text = F.when(F.col("text").rlike(_HAS_LETTER), F.col("text"))
+    text = F.when(has_letter("text"), F.col("text"))
     return with_computed(docs, [text], predict, "lang_pred string, score double")
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from ferryline.llm import language_id
 from ferryline.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpus import documents, prose, table, with_clashes
 from tests.support import mapping, values
@@ -86,6 +85,8 @@ def test_tie_goes_to_the_first_language_and_no_training_to_none(spark):
         assert values(found, "lang_pred", "score") == [expected]
 
 
-def test_matrix_stays_within_its_bound(spark, training, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_MODEL_CELLS", 1000)
-    assert train_language_model(table(spark, LABELLED, training)).log_likelihoods.shape == (3, 333)
+def test_a_hundred_languages_each_get_all_the_buckets(spark):
+    rows = [(f"l{number:02d}", chr(0x4E00 + number) * 9) for number in range(100)]
+    model = train_language_model(labelled := table(spark, LABELLED, rows, 1))
+    assert model.log_likelihoods.shape == (100, 1 << 17)
+    assert identify_languages(labelled, model).where("lang_pred <> lang").isEmpty()
