@@ -8,22 +8,23 @@ No path avoids a place that no piece can span. Texts are cut there into *segment
 distinct segment's lattice is worked out once. Scores are integers, so that equal sums are equal.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ferryline.llm.arrays import Columns, joined, offsets_of, owners, ranges, run_starts, text_bytes
+from ferryline.llm.arrays import Columns, joined, offsets_of, owners, run_starts, text_bytes
 
 SCORE_UNIT = 1e-6
 # A character without a piece scores this much below the worst piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 NO_ALTERNATIVE = 1 << 62
+# Edges take up to a thousand times the bytes that they span, so they are made for this many.
+LATTICE_BYTES = 1 << 16
 
 _SPACE_MARK = "\u2581"
 
@@ -126,59 +127,73 @@ def viterbi(segments: pa.Array, vocabulary: PieceVocabulary) -> Columns:
     """
     data, offsets = text_bytes(segments)
     sizes = np.diff(offsets)
-    segment, place = owners(sizes), ranges(0, sizes)
-    starts, lengths, ids = vocabulary.edges(data, sizes[segment] - place)
-    depths = (place[starts] + lengths).astype(np.min_scalar_type(sizes.max()))
-    order = np.argsort(depths, kind="stable")
-    ids, tails = ids[order], (starts + segment[starts])[order]
-    heads, reached = tails + lengths[order], vocabulary.scores[ids]
-
-    first_nodes = offsets[:-1] + np.arange(len(sizes))
-    forward = np.full(len(data) + len(sizes), -NO_ALTERNATIVE)
+    first_nodes, nodes = offsets[:-1] + np.arange(len(sizes)), len(data) + len(sizes)
+    forward, least_loss = np.full(nodes, -NO_ALTERNATIVE), np.full(nodes, NO_ALTERNATIVE)
     forward[first_nodes] = 0
-    steps = [*np.flatnonzero(run_starts(depths[order])), len(order)]
-    for step in map(slice, steps, steps[1:]):
-        reached[step] += forward[tails[step]]
-        np.maximum.at(forward, heads[step], reached[step])
-
-    losses = forward[heads] - reached
-    best_edge = np.full(len(forward), -1)
-    np.maximum.at(best_edge, heads[losses == 0], np.flatnonzero(losses == 0))
-    losses[best_edge[best_edge >= 0]] = NO_ALTERNATIVE
-    least_loss = np.full(len(forward), NO_ALTERNATIVE)
-    np.minimum.at(least_loss, heads, losses)
-
-    on_path, nodes = np.zeros(len(forward), bool), first_nodes + sizes
-    while len(nodes := nodes[best_edge[nodes] >= 0]):
-        on_path[nodes] = True
-        nodes = tails[best_edge[nodes]]
+    best_id, best_length = np.zeros(nodes, np.int32), np.zeros(nodes, np.uint16)
+    for start in range(0, len(data), LATTICE_BYTES):
+        tails, heads, ids, steps = _edges_into_block(data, offsets, start, vocabulary)
+        reached = vocabulary.scores[ids]
+        for step in map(slice, steps, steps[1:]):
+            reached[step] += forward[tails[step]]
+            np.maximum.at(forward, heads[step], reached[step])
+
+        losses = forward[heads] - reached
+        tied = np.flatnonzero(losses == 0)[::-1]
+        best = tied[np.unique(heads[tied], return_index=True)[1]]
+        best_id[heads[best]], best_length[heads[best]] = ids[best], heads[best] - tails[best]
+        losses[best] = NO_ALTERNATIVE
+        np.minimum.at(least_loss, heads, losses)
+
+    on_path, places = np.zeros(nodes, bool), first_nodes + sizes
+    while len(places := places[best_length[places] > 0]):
+        on_path[places] = True
+        places = places - best_length[places]
     pieces = np.add.reduceat(on_path, first_nodes, dtype=np.int64)
     gaps = np.minimum.reduceat(least_loss[on_path], offsets_of(pieces)[:-1])
-    return ids[best_edge[on_path]].astype(np.int32), pieces, gaps, forward
+    return best_id[on_path], pieces, gaps, forward
+
+
+def _edges_into_block(
+    data: np.ndarray, offsets: np.ndarray, start: int, vocabulary: PieceVocabulary
+) -> Columns:
+    """The tail, head and id of the edges that end in a block, and where each step's edges start."""
+    low, high = max(start - vocabulary.longest, 0), min(start + LATTICE_BYTES, len(data))
+    while low and is_continuation(data[low]):
+        low -= 1
+    while high < len(data) and is_continuation(data[high]):
+        high += 1
+    segment = owners(np.diff(offsets.clip(low, high)))
+    room = np.minimum(offsets[segment + 1], high) - np.arange(low, high)
+    starts, lengths, ids = vocabulary.edges(data[low:high], room)
+    ends, segment = low + starts + lengths, segment[starts]
+    inside = np.flatnonzero((ends > start) & (ends <= start + LATTICE_BYTES))
+    depths = (ends - np.maximum(offsets[segment], start))[inside]
+    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+    order, steps = inside[by_depth], np.flatnonzero(run_starts(depths[by_depth]))
+    heads = (ends + segment)[order]
+    return heads - lengths[order], heads, ids[order], np.append(steps, len(order))
 
 
 def best_paths(
-    segment: bytes, forward: list[int], vocabulary: PieceVocabulary, wanted: int
+    segment: bytes, forward: Sequence[int], vocabulary: PieceVocabulary, wanted: int
 ) -> list[tuple[int, list[int]]]:
     """A segment's best paths in order, each as its loss against the best one and its ids."""
-    return list(islice(_search_backwards(segment, forward, vocabulary), wanted))
-
-
-def _search_backwards(
-    segment: bytes, forward: list[int], vocabulary: PieceVocabulary
-) -> Iterator[tuple[int, list[int]]]:
     # Of equally good hypotheses the one nearest the start goes first, so ties cost nothing.
-    serial = count()
+    serial, paths = count(), []
     agenda = [(0, len(segment), next(serial), None)]
-    while agenda:
-        loss, node, _, suffix = heapq.heappop(agenda)
+    while agenda and len(paths) < wanted:
+        loss, node, _, suffix = agenda.pop(0)
         if node == 0:
             ids = []
             while suffix:
                 number, suffix = suffix
                 ids.append(number)
-            yield loss, ids
+            paths.append((loss, ids))
             continue
         for start, number in vocabulary.edges_into(segment, node):
             detour = forward[node] - forward[start] - int(vocabulary.scores[number])
-            heapq.heappush(agenda, (loss + detour, start, next(serial), (number, suffix)))
+            agenda.append((loss + detour, start, next(serial), (number, suffix)))
+        # With an exact heuristic each hypothesis leads to a path of just its loss.
+        agenda = sorted(agenda)[:wanted]
+    return paths

@@ -25,6 +25,7 @@ from ferryline.llm.arrays import (
     text_bytes,
 )
 from ferryline.llm.piece_lattice import (
+    LATTICE_BYTES,
     NO_ALTERNATIVE,
     SCORE_UNIT,
     PieceVocabulary,
@@ -35,8 +36,6 @@ from ferryline.llm.tasks import Output, reused, with_computed
 
 # Larger portions have fewer distinct segments for their size.
 PORTION_BYTES = 4 << 20
-# Segments are searched in groups of this size, since a lattice takes some 300 times that.
-LATTICE_BYTES = 1 << 16
 
 _ENCODED = (
     "ids array<int>, score double, alternatives array<struct<score: double,"
@@ -55,7 +54,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 1) -> DataFrame:
     Ties fall the same way every time. An edit puts its ``ids`` in place of ``length`` of the best
     ones from ``start``; see ``apply_edits``. An empty text has no ids and score 0, a null text
     gives nulls, and bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded by itself, and
-    columns with the three names are replaced.
+    columns with the three names are replaced. No rows give no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -111,7 +110,7 @@ class _Segments:
     def detours(self, segment: int) -> list[tuple[int, list[int]]]:
         """The loss and ids of a segment's next-best paths."""
         best = self.ids[self.id_offsets[segment] : self.id_offsets[segment + 1]].tolist()
-        forward = self._forward[self._nodes[segment] : self._nodes[segment + 1]].tolist()
+        forward = memoryview(self._forward[self._nodes[segment] : self._nodes[segment + 1]])
         paths = best_paths(self._segments[segment].as_py(), forward, self._vocabulary, self._n_best)
         return [path for path in paths if path[1] != best]
 

@@ -1,12 +1,15 @@
 """N-best segmentation, against SentencePiece's own and against listing every segmentation."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ferryline.llm.piece_lattice import SCORE_UNIT, PieceVocabulary
+from ferryline.llm import piece_lattice
+from ferryline.llm.piece_lattice import SCORE_UNIT, PieceVocabulary, best_paths, viterbi
 from ferryline.llm.queries import PIECE_MODEL
 from ferryline.llm.sentence_pieces import apply_edits, decode_pieces, encode_pieces
 from ferryline.llm.tokens import read_tokenizer_file
@@ -82,6 +85,31 @@ def test_round_trip_is_exact(spark, model):
     assert list(mapping(decoded, "doc_id", "decoded").values()) == texts
 
 
+def test_blocks_of_edges_change_no_path(model, monkeypatch):
+    vocabulary, texts = PieceVocabulary(model), [*ODD_TEXTS[2:], prose(random.Random(3), 50)]
+    segments = pa.array([text.encode() for text in texts])
+    whole = [column.tolist() for column in viterbi(segments, vocabulary)]
+    for size in (5, 64):
+        monkeypatch.setattr(piece_lattice, "LATTICE_BYTES", size)
+        assert [column.tolist() for column in viterbi(segments, vocabulary)] == whole
+
+
+def test_unbroken_text_takes_a_few_dozen_bytes_of_memory_for_each_of_its_own(model, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "LATTICE_BYTES", 512)
+    vocabulary, text = PieceVocabulary(model), b"-" * 60_000
+    viterbi(pa.array([b"-"]), vocabulary)
+    tracemalloc.start()
+    try:
+        ids, _, _, forward = viterbi(pa.array([text]), vocabulary)
+        paths = best_paths(text, memoryview(forward), vocabulary, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for path in [ids, *(other for _, other in paths)]:
+        assert b"".join(vocabulary.surfaces.take(path).to_pylist()) == text
+    assert peak < 60 * len(text)
+
+
 def test_odd_rows_and_settings(spark, model):
     rows = [(1, None), (2, ""), (None, "the"), (None, "the")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "ids", "score", "decoded")
