@@ -96,7 +96,7 @@ def embedding_groups(
     or its vector is null, or if the vector is empty, zero or has a null or non-finite component.
 
     Rows without a ``vec_id`` are left out, of rows that share one the least vector counts, and
-    other columns are ignored.
+    other columns are ignored. No rows give no rows.
     """
     label = F.col(within) if within else F.lit(0)
     rows = vectors.select(F.col("vec_id").alias("id"), "embedding", label.alias("label"))

@@ -56,7 +56,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     arithmetic. ``component_id`` is the smallest id that links lead to, the document's own included.
 
     Rows without a ``doc_id`` are left out, of rows that share one the least text counts, and other
-    columns are ignored.
+    columns are ignored. No rows give no rows.
     """
     least = Fraction(threshold).limit_denominator(1_000_000)
     if shingle_words < 1 or not 0 < least <= 1:

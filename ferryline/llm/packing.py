@@ -54,7 +54,7 @@ def pack_documents(
     32-bit numbers, and its ``pieces``. A piece lies at ``offset`` in the sequence and has
     ``length`` of the ``doc_tokens`` tokens of ``doc_id``, from ``start`` on. Every row of ``docs``
     is packed, even if its ``doc_id`` is null or repeated, and other columns are ignored. Which
-    documents share a sequence depends on how ``docs`` is partitioned.
+    documents share a sequence depends on how ``docs`` is partitioned. No rows give no sequences.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding not negative")

@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     Adds ``n_words`` of the input, ``n_removed``, and the maximal ``repeats`` as ranges of word
     numbers from 0, replacing columns of those names. A null text stays null, and a text shorter
     than a window is never cut. Rows without a ``doc_id`` are left out, and of rows that share one,
-    only that with the least text stays.
+    only that with the least text stays. No rows give no rows.
     """
     lengths = _Lengths(min_words, min(anchor_words, min_words))
     if lengths.anchor < 1:
