@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns that they were given.
+All but the last return documents with the columns that they were given, whatever their names. Every
+stage reads whole texts of any length, and makes no rows of no rows.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.llm.jaccard_join import jaccard_groups
-from ferryline.llm.language_id import identify_languages, train_language_model
+from ferryline.llm.language_id import has_letter, identify_languages, train_language_model
 from ferryline.llm.packing import pack_documents
 from ferryline.llm.quality import classify_quality
 from ferryline.llm.queries import PACKING_TOKENIZER, read, trusted_documents
@@ -21,38 +24,63 @@ from ferryline.sources import files
 MIN_LANGUAGE_SCORE = 0.5
 MIN_REPEAT_WORDS = 20
 
+logger = logging.getLogger(__name__)
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose language can be told, with that as their ``lang``.
 
-    The languages are learned from the documents that came with one.
+    The languages are learned from the documents that came with one, and a tie goes to the first by
+    name. A text that is null or has no letter goes. If there is no language to learn, none can be
+    ruled out either, so all other documents stay as ``und``. Repeated rows are judged one by one.
     """
-    judged = identify_languages(_enclosed(docs), train_language_model(docs))
-    kept = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    judged = identify_languages(_enclosed(docs), model)
+    if model.languages:
+        kept = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    else:
+        logger.warning("no document has both a language and a letter, so no language is told")
+        kept = judged.where(has_letter("text"))
     return _restored(kept, docs, lang=F.col("lang_pred"))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that read unlike the good ones of their language in ``labels``."""
+    """Drop the documents that read unlike the good ones of their language in ``labels``.
+
+    A null or blank text goes, a null ``lang`` is a language of its own, and a text at the limit
+    stays. Rows without an id go, and of rows that share one the least text is judged.
+    """
     judged = classify_quality(docs, trusted_documents(spark, data_dir))
     return _without(docs, judged.where("NOT keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of documents with similar shingles, keep the one with the smallest id."""
+    """Of each group of documents with similar shingles, keep the one with the smallest id.
+
+    A null or blank text is like no other, and stays. Rows without an id go, and of rows that share
+    one the least text is judged.
+    """
     groups = jaccard_groups(docs, shingle_words=5, threshold=0.8)
     return _without(docs, groups.where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each long passage only where it first occurs. A document that loses all words goes."""
+    """Leave each long passage only where it first occurs. A document that loses all words goes.
+
+    First means in the document with the smallest id, and there at the earliest place. A null or
+    blank text stays. Rows without an id go, and of rows that share one the least text stays.
+    """
     cut = remove_repeats(_enclosed(docs), min_words=MIN_REPEAT_WORDS)
     kept = cut.where("n_removed = 0 OR n_removed < n_words")
     return _restored(kept, docs, n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 1024 tokens."""
+    """Tokenise the documents and pack them into sequences of 1024 tokens.
+
+    A null or empty text is just its end token. Every row is packed, even if its id is null or
+    repeated.
+    """
     return pack_documents(docs, read_tokenizer_file(PACKING_TOKENIZER), capacity=1024)
 
 
