@@ -74,6 +74,22 @@ def test_stage_takes_a_row_of_nulls(spark, sample_tables, name, stage):
     assert stage(spark, docs, str(sample_tables)).count() == (0 if rejects_it else 1)
 
 
+def test_corpus_without_any_language_is_not_dropped(spark, tmp_path, caplog):
+    docs = table(spark, DOCUMENTS, [(1, "some words", None, None, 10), (2, "12", None, None, 2)])
+    kept = corpus_pipeline.filter_by_language(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id", "lang") == [(1, "und")]
+    assert "no language is told" in caplog.text
+
+
+def test_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    text = " ".join(f"w{number}" for number in range(200_000))
+    docs = table(spark, DOCUMENTS, [(1, text, "aa", None, len(text))], 1)
+    *filtered, packed = through_stages(spark, docs, tmp_path)
+    assert [values(kept, "text") for kept in filtered] == [[text]] * 4
+    pieces = packed.selectExpr("inline(pieces)")
+    assert {sum(values(pieces, "length"))} == set(values(pieces, "doc_tokens"))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     results = through_stages(spark, table(spark, DOCUMENTS, []), tmp_path)
     assert [rows.count() for rows in results] == [0] * 5
