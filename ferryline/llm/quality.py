@@ -31,7 +31,15 @@ from ferryline.llm.tasks import (
     one_row_per_id,
     shuffle_partitions,
 )
-from ferryline.llm.trigrams import ID_MASK, RARE, Reading, answer_lookups, document_costs, lookups
+from ferryline.llm.trigrams import (
+    ID_MASK,
+    RARE,
+    Reading,
+    TooManyWords,
+    answer_lookups,
+    document_costs,
+    lookups,
+)
 
 READING = Reading(fold_case=False, loop_words=8)
 LOOKUPS_PER_LANE = 1 << 24
@@ -59,22 +67,18 @@ def classify_quality(
     than half of them are junk. A null ``lang`` is a language of its own.
 
     The vocabulary has every word that the training sample repeats; those seen once stand for
-    unknown words. A sample that repeats more words than there are ids, about two million, raises
-    ``ValueError``.
+    unknown words. That is the sample's second bound: one that repeats more words than there are
+    ids, about two million, is halved until it doesn't, and the documents left out calibrate.
 
     A document is kept if it has a word and is not above the limit, so equal texts fare alike. Rows
     without a ``doc_id`` are left out, of rows that share one the least text counts, and other
-    columns are ignored.
+    columns are ignored. No rows give no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text", "lang"), "doc_id", ["text", "lang"])
     trusted = materialize(
         docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
     )
-    draw = F.xxhash64("doc_id")
-    share = min(0.75, max_training_documents / max(trusted.count(), 1))
-    drawn = trusted.where(F.pmod(draw, 1 << 32) < share * (1 << 32))
-    training = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(max_training_documents)))
-    model = train_trigram_model(docs.join(training, "doc_id", "left_semi"), READING)
+    training, model = _train_on_sample(docs, trusted, max_training_documents)
 
     calibrating = trusted.join(training.withColumn("trains", F.lit(True)), "doc_id", "left")
     calibrating = calibrating.selectExpr("doc_id", "trains IS NULL AS calibrates")
@@ -94,6 +98,20 @@ def classify_quality(
     )
 
 
+def _train_on_sample(
+    docs: DataFrame, trusted: DataFrame, most: int
+) -> tuple[DataFrame, TrigramModel]:
+    """The ids of at most so many trusted documents, and the model of their texts."""
+    draw, share = F.xxhash64("doc_id"), min(0.75, most / max(trusted.count(), 1))
+    while True:
+        drawn = trusted.where(F.pmod(draw, 1 << 32) < int(share * (1 << 32)))
+        sample = F.broadcast(materialize(drawn.orderBy(draw, "doc_id").limit(most)))
+        try:
+            return sample, train_trigram_model(docs.join(sample, "doc_id", "left_semi"), READING)
+        except TooManyWords:
+            share /= 2
+
+
 def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, which are its words and an end, and their ``perplexity``.
 

@@ -49,6 +49,10 @@ LOOPED = 0
 DOCUMENTS_TOGETHER = 256
 
 
+class TooManyWords(ValueError):
+    """Some texts repeat more different words than there are ids."""
+
+
 def trigram_keys(
     first: np.ndarray, middle: np.ndarray, last: np.ndarray, bits: int = ID_BITS
 ) -> np.ndarray:
@@ -180,7 +184,7 @@ def choose_vocabulary(
     highest = histogram.toPandas().sort_values("count", ascending=False)
     left_out = highest["count"][highest["words"].cumsum() > most]
     if max_words is None and (left_out >= min_count).any():
-        raise ValueError(f"the texts repeat more than {most} words; train on fewer documents")
+        raise TooManyWords(f"the texts repeat more than {most} words; train on fewer documents")
     too_few = left_out.to_numpy().max(initial=min_count - 1)
     is_frequent = F.expr(f"count > {too_few} AND word != {LOOPED}")
     frequent = word_counts.where(is_frequent).toArrow()

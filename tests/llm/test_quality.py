@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from ferryline.llm import quality
+from ferryline.llm import kneser_ney, quality
 from ferryline.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     estimate,
@@ -14,7 +14,7 @@ from ferryline.llm.kneser_ney import (
     train_trigram_model,
 )
 from ferryline.llm.quality import classify_quality, perplexities
-from ferryline.llm.trigrams import END, START, Reading, trigram_keys
+from ferryline.llm.trigrams import END, START, Reading, TooManyWords, trigram_keys
 from tests.llm import plain_kneser_ney
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes, words_of
 from tests.llm.plain_kneser_ney import PlainKneserNey
@@ -58,6 +58,57 @@ def test_perplexities_follow_the_definition(
         assert perplexity == pytest.approx(math.exp(sum(costs) / len(costs)), rel=1e-5)
 
 
+def test_filter_with_its_own_settings_follows_the_definition_in_every_wave(spark):
+    def read(text):
+        """The words, with a new one in place of each that is part of a loop."""
+        words = words_of(text)
+        return [
+            object()
+            if any(words[at - 1 : at + 1] == words[at - gap - 1 : at - gap + 1] for gap in gaps)
+            else word
+            for at, word in enumerate(words)
+            for gaps in [range(1, min(at, 9))]
+        ]
+
+    draw = random.Random(5)
+    texts = {300 * n: prose(draw, 90) + " ka to" * (n % 7) + " X" * (n > 75) for n in range(80)}
+    texts[7] = prose(draw, 90).upper()
+    docs = table(spark, DOCS, [(*row, "aa") for row in texts.items()])
+    trusted = docs.where("doc_id % 300 = 0 AND doc_id < 20000")
+    training = values(trusted.where(f"pmod(xxhash64(doc_id), {1 << 32}) < {3 << 30}"), "doc_id")
+    plain = PlainKneserNey([read(texts[it]) for it in training], 10_000)
+    shares = len(plain.word_counts) - len(plain.frequent) + 1
+    levels = {
+        doc_id: -np.mean(
+            [
+                math.log10(plain.probability(it) / (shares if it[2] is plain_kneser_ney.RARE else 1))
+                for it in plain.trigrams(read(text))
+            ]
+        )
+        for doc_id, text in texts.items()
+    }
+    calibrating = [round(levels[it], 3) for it in values(trusted, "doc_id") if it not in training]
+    limit = 2 * 10 ** np.quantile(calibrating, 0.99)
+    assert mapping(classify_quality(docs, trusted), "doc_id", "perplexity", "limit", "keep") == {
+        doc_id: (pytest.approx(10**level, rel=1e-5), pytest.approx(limit, rel=1e-3), 10**level <= limit)
+        for doc_id, level in levels.items()
+    }
+
+
+def test_sample_with_more_words_than_ids_is_halved(spark, monkeypatch):
+    def choose(word_counts, texts, *settings):
+        sizes.append(texts)
+        if texts > 50:
+            raise TooManyWords
+        return choose_vocabulary(word_counts, texts, *settings)
+
+    sizes, choose_vocabulary = [], kneser_ney.choose_vocabulary
+    monkeypatch.setattr(kneser_ney, "choose_vocabulary", choose)
+    docs = table(spark, DOCS, [(doc_id, "all the same", "aa") for doc_id in range(200)])
+    assert values(classify_quality(docs, docs), "keep") == [True] * 200
+    assert sizes[0] > 100 and 0 < sizes[-1] <= 50
+
+
 def test_probabilities_after_any_context_add_up_to_one(spark, training):
     model = train_trigram_model(documents(spark, training), Reading(), 60, tokens_per_shard=200)
     vocabulary, smoothing = model.vocabulary.value, model.smoothing.value
