@@ -34,10 +34,12 @@ from ferryline.llm.tasks import (
 from ferryline.llm.trigrams import (
     ID_MASK,
     RARE,
+    WAVES,
     Reading,
     TooManyWords,
     answer_lookups,
     document_costs,
+    in_waves,
     lookups,
 )
 
@@ -118,25 +120,30 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     The rare words of the training text and one unknown word share the probability of ``RARE``.
     """
     texts, shards = identified_texts(docs), materialize(model.shards)
-    growth = texts.count() / max(int(model.vocabulary.value.counts[0]), 1)
-    lanes = F.expr(f"int(coalesce(tokens, 0) * {growth / LOOKUPS_PER_LANE:e}) + 1").alias("lanes")
-    # One number per shard of a model whose training text is bounded.
-    asked = lookups(texts, model.vocabulary).join(
-        F.broadcast(shards.select("target", lanes)), "target"
-    )
+    spark, n_shards = docs.sparkSession, model.vocabulary.value.shards
+    growth = texts.count() / max(int(model.vocabulary.value.counts[0]), 1) / WAVES
+    by_load = F.expr(f"int(coalesce(tokens, 0) * {growth / LOOKUPS_PER_LANE:e}) + 1")
+    lanes = F.greatest(by_load, F.lit(spark.sparkContext.defaultParallelism // n_shards))
     counts = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    in_turn = F.col("lane") * model.vocabulary.value.shards + F.col("target")
-    # Sorted like this, each lane's counts come once, ahead of a stream of its lookups.
-    joined = (
-        asked.withColumn("lane", F.spark_partition_id() % F.col("lanes"))
-        .unionByName(counts, allowMissingColumns=True)
-        .select("target", "lane", "block", "trigrams", "bigrams")
-        .repartitionById(shuffle_partitions(docs.sparkSession), in_turn)
-        .sortWithinPartitions("target", "lane", F.isnotnull("block"))
-    )
+    # One number per shard of a model whose training text is bounded.
+    lanes_by_shard = F.broadcast(materialize(shards.select("target", lanes.alias("lanes"))))
     rare_share = 1 / (model.vocabulary.value.rare_words + 1)
     answer = partial(_answer, shared=model.smoothing, rare_share=rare_share)
-    return document_costs(joined, answer).select(
+
+    def costs(wave: DataFrame) -> DataFrame:
+        # Sorted like this, each lane's counts come once, ahead of a stream of its lookups.
+        joined = (
+            lookups(wave, model.vocabulary)
+            .join(lanes_by_shard, "target")
+            .withColumn("lane", F.spark_partition_id() % F.col("lanes"))
+            .unionByName(counts, allowMissingColumns=True)
+            .select("target", "lane", "block", "trigrams", "bigrams")
+            .repartitionById(shuffle_partitions(spark), F.col("lane") * n_shards + F.col("target"))
+            .sortWithinPartitions("target", "lane", F.isnotnull("block"))
+        )
+        return document_costs(joined, answer)
+
+    return in_waves(texts, costs).select(
         "doc_id",
         "n_tokens",
         F.pow(10.0, F.expr("cost / n_tokens") * _COST_UNIT).alias("perplexity"),

@@ -39,6 +39,7 @@ from ferryline.llm.blocks import (
 )
 from ferryline.llm.tasks import Batches, Output, map_batches, materialize, shuffle_partitions
 from ferryline.llm.words import Words
+from ferryline.operators.filters import union_all
 
 START, END, RARE, FIRST_WORD = range(4)
 ID_BITS = 21
@@ -47,6 +48,8 @@ ID_MASK = (1 << ID_BITS) - 1
 LOOPED = 0
 # So many documents with consecutive ids are added up in one place, which keeps their blocks small.
 DOCUMENTS_TOGETHER = 256
+# Lookups take more room than their texts do, so only one in so many is on disk at a time.
+WAVES = 3
 
 
 class TooManyWords(ValueError):
@@ -255,3 +258,12 @@ def document_costs(asked: DataFrame, answer: Producer) -> DataFrame:
 
     answers = by_target(send(asked, answer, target_of, tasks))
     return map_batches(answers, total, "doc_id long, cost long, n_tokens long")
+
+
+def in_waves(texts: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Score all texts, one disjoint share after the other.
+
+    A wave's results are stored and its shuffle files are freed before the next one starts.
+    """
+    wave = F.expr(f"pmod(xxhash64(doc_id DIV {DOCUMENTS_TOGETHER}), {WAVES})")
+    return union_all(materialize(score(texts.where(wave == number))) for number in range(WAVES))
