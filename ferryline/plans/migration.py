@@ -75,7 +75,8 @@ def move_to_catalog(
     )
 
     def split(table: str, column: str, named: Mapping[str, str], into: int | None = None) -> None:
-        _split(catalog, snapshot.read(table).drop("tenant"), column, named, f"{folder}/{table}", into)
+        rows = snapshot.read(table).drop("tenant")
+        _split(catalog, rows, column, named, f"{folder}/{table}", into)
 
     shared = {name: value for name, value in metadata.items() if value not in attached}
     together(

@@ -154,7 +154,7 @@ GROUP BY ALL
 
 def tenant_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in a tenant's tables that it neither owns nor needs as a parent folder."""
-    config, units, metadata, blobs, target = Inputs.in_folder(spark, data_dir)
+    config, units, metadata, blobs, target, _ = Inputs.in_folder(spark, data_dir)
     return audits.foreign_rows(target, config, units, metadata, blobs)
 
 

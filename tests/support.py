@@ -173,7 +173,8 @@ def make_warehouse(
 ) -> Warehouse:
     for name, rows in tables.items():
         write_rows(folder / "given", name, rows)
-    return Warehouse.create(spark, str(folder / "warehouse"), str(folder / "given"), buckets=buckets)
+    root, given = str(folder / "warehouse"), str(folder / "given")
+    return Warehouse.create(spark, root, given, buckets=buckets)
 
 
 def parquet_files(folder: Path) -> set[Path]:

@@ -108,9 +108,10 @@ def test_tables_made_by_others_are_found_whatever_their_partitions(spark, catalo
 
     blobs = frame(spark, "source_blobs", BLOBS).select(*FILE_COLUMNS, "stream_id")
     changes = frame(spark, "blob_metadata", [change("file")])
+    changes = changes.withColumnRenamed("record_id", "ScanRef")
     create("store.dbo.scans", blobs, "is_hidden")
     create("store.dbo.empty", blobs.limit(0), "is_hidden")
-    create("meta.dbo.meta_scans", changes.withColumnRenamed("record_id", "ScanRef"), "business_unit")
+    create("meta.dbo.meta_scans", changes, "business_unit")
     named = {
         "north.dbo.a": {},
         "north.dbo.b": {"source_table": "empty"},

@@ -135,3 +135,24 @@ def test_new_table_file_share_and_cutover(run, site, tmp_path):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_an_empty_warehouse(spark, tmp_path, name):
     assert build_report(make_warehouse(spark, tmp_path), name, "R").collect() == []
+
+
+def test_folder_is_loaded_in_chunks_and_the_target_gets_more_buckets(run, tmp_path):
+    (tmp_path / "films").mkdir()
+    (tmp_path / "films/long").write_bytes(b"0123456789")
+    run("init", tmp_path / "site", "--buckets", 2)
+    loading = ("load", tmp_path / "site", tmp_path / "films", "north", TABLE, "--max-value-bytes")
+    run(*loading, 0, status=1)
+    assert run(*loading, 3) == "1 blobs"
+    run("fold", tmp_path / "site")
+    run("set-buckets", tmp_path / "site", 4)
+    run("export-directory", tmp_path / "site", tmp_path / "share")
+    assert [file.read_bytes() for file in tmp_path.glob("share/*/long")] == [b"0123456789"]
+
+
+def test_store_is_bucketed_and_then_moved_to_the_catalog(spark, run, site, tmp_path):
+    run("bucket-store", site, tmp_path / "bucketed", "--buckets", 2)
+    made = run("move-to-catalog", site, tmp_path / "tables", "--prefix", "command_line_")
+    assert made.split() == ["meta.dbo.meta_scans", TABLE, "store.dbo.scans"]
+    run("extract", site, "--started-at", RUN_START.isoformat())
+    assert values(spark.table("command_line_north__dbo.scans"), "stream_id") == ["FILE", "FOLDER"]

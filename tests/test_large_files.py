@@ -74,8 +74,8 @@ def test_files_pass_through_extract_export_and_merge_byte_for_byte(
     (top,) = (tmp_path / "share").iterdir()
     assert {path: (top / path).read_bytes() for path in FILES} == FILES
     stored = [pq.ParquetFile(file).read() for file in parquet_files(tmp_path)]
-    lengths = [pc.binary_length(it["file_stream"]) for it in stored if "file_stream" in it.schema.names]
-    assert max(pc.max(some).as_py() or 0 for some in lengths) == LIMIT
+    contents = [rows["file_stream"] for rows in stored if "file_stream" in rows.schema.names]
+    assert max(pc.max(pc.binary_length(some)).as_py() or 0 for some in contents) == LIMIT
     problems = mapping(build_report(producer, "blob-problems"), "name", "size_bytes", "problem")
     assert problems["large"] == (len(FILES["inner/large"]), None)
 

@@ -158,7 +158,7 @@ def by_table(spark, tmp_path):
 
 def test_extract_opens_only_its_own_partitions_of_the_store(spark, by_table, tmp_path):
     delta = Delta(Inputs.of(by_table.snapshot()), replace(REQUEST, table=TABLE))
-    others = [it for it in parquet_files(tmp_path / "given") if re.search("=007|=meta_mail", str(it))]
+    others = [it for it in parquet_files(tmp_path) if re.search("=007|=meta_mail", str(it))]
     with unreadable(others), settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert re.search(r"PartitionFilters: [^]]*metadata_table", physical_plan(delta.changes()))
         assert re.search(r"PartitionFilters: [^]]*source_table", physical_plan(delta.eligible()))

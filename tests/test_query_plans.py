@@ -54,19 +54,19 @@ def test_contents_are_read_once_and_not_shuffled_for_a_small_delta(spark, sample
 
 
 @pytest.mark.parametrize(
-    "query, statement",
+    "query, statement, threshold",
     [
-        pytest.param(extracts.extract_full, extracts.EXTRACT_FULL_SQL, id="extract"),
-        pytest.param(merges.merge_latest_wins, merges.MERGE_LATEST_WINS_SQL, id="merge"),
-        pytest.param(streams.stream_dedupe, streams.STREAM_DEDUPE_SQL, id="stream"),
+        pytest.param(extracts.extract_full, extracts.EXTRACT_FULL_SQL, "10KB", id="extract"),
+        pytest.param(merges.merge_latest_wins, merges.MERGE_LATEST_WINS_SQL, "10KB", id="merge"),
+        pytest.param(streams.stream_dedupe, streams.STREAM_DEDUPE_SQL, "4KB", id="stream"),
     ],
 )
 def test_contents_stay_put_with_more_keys_than_one_broadcast_takes(
-    spark, sample_tables, monkeypatch, query, statement
+    spark, sample_tables, monkeypatch, query, statement, threshold
 ):
     monkeypatch.setattr(contents, "MIN_PORTION_BYTES", 1)
     with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
         executed_nodes(spark) as nodes,
     ):
         rows = query(spark, str(sample_tables))
