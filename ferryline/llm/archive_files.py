@@ -1,13 +1,12 @@
 """What ARC and WARC files have in common: records in gzip members, HTTP heads, and digests."""
 
 import base64
-import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from ferryline.sources import files
 
 # Records of any size are read and written in pieces of this one. An HTTP head must fit the first.
 PIECE_BYTES = 1 << 20
+MANIFEST = "path string, records long, size_bytes long"
 
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
 _READ_BYTES = 1 << 14
@@ -34,7 +34,8 @@ class ArchiveReader:
 
     def __init__(self, path: str):
         system, inside = files.open_with_arrow(path)
-        self._path, self._file = path, io.BufferedReader(system.open_input_file(inside), PIECE_BYTES)
+        self._path = path
+        self._file = io.BufferedReader(system.open_input_file(inside), PIECE_BYTES)
         self._is_zipped = self._file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         self._start_at(0)
 
@@ -47,7 +48,9 @@ class ArchiveReader:
         """Where the next byte is."""
         self._fill()
         consumed = self._passed + self._at
-        return Position(*(self._member, consumed) if self._is_zipped else (self._member + consumed, 0))
+        if self._is_zipped:
+            return Position(self._member, consumed)
+        return Position(self._member + consumed, 0)
 
     def go_to(self, position: Position) -> None:
         """Go on from a position. Going forward within a member does not inflate it again."""
@@ -140,9 +143,6 @@ class ArchiveWriter:
         return [self.path], [self.records], [self.size_bytes]
 
 
-MANIFEST = "path string, records long, size_bytes long"
-
-
 def archives_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path`` of each file below a folder whose name fits a pattern, and its ``name`` there.
 
@@ -151,8 +151,8 @@ def archives_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     root = files.absolute(spark, folder)
     if not files.exists(spark, root):
         raise FileNotFoundError(f"there is no folder {folder}")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    listed = reader.load(files.literal(root))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = reader.load(files.literal(root), pathGlobFilter=pattern)
     return listed.select("path", F.substr("path", F.lit(len(root) + 2)).alias("name"))
 
 
@@ -168,8 +168,8 @@ def header_field(head: Column | str, name: str) -> Column:
     return F.nullif(F.rtrim(F.regexp_extract(head, pattern, 1)), F.lit(""))
 
 
-def base32(digest: "hashlib._Hash") -> str:
-    """A digest as WARC files write it."""
+def base32(digest: Any) -> str:
+    """The digest of a ``hashlib`` object as WARC files write it."""
     return base64.b32encode(digest.digest()).decode()
 
 

@@ -155,7 +155,7 @@ def _long_windows(turns: DataFrame, spans: Column) -> DataFrame:
 
 
 def _outline() -> list[Column]:
-    """In ``before[i]`` the tokens of a conversation's first ``i`` turns, and its ``system`` turn."""
+    """In ``before[i]`` the tokens of the first ``i`` turns, and the first ``system`` turn."""
     return [
         F.expr("array(0L) || sort_array(collect_list(through)) AS before"),
         F.expr(f"int(min(if(role = '{SYSTEM}', place, NULL))) AS system"),
@@ -181,7 +181,8 @@ def _choose_spans(budget: int, history_turns: int, history_tokens: int) -> Colum
         furthest = F.least(first.cast("long") + budget // TEMPLATE_TOKENS + 1, turns).cast("int")
 
         def span(repeated: Column) -> Column:
-            ends = F.filter(F.sequence(first + 1, furthest), lambda it: tokens(repeated, it) <= room)
+            in_reach = F.sequence(first + 1, furthest)
+            ends = F.filter(in_reach, lambda it: tokens(repeated, it) <= room)
             end = first + F.greatest(F.size(ends), F.lit(1))
             return F.struct(repeated.alias("repeated"), first.alias("first"), end.alias("end"))
 

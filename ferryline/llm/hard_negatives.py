@@ -122,9 +122,8 @@ def _search(index: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> D
     tiles, index_bytes = index.selectExpr(
         "count(*)", "sum(octet_length(values) + octet_length(summaries) + 16L * size(labels))"
     ).first()
-    shares = max(
-        math.ceil((index_bytes or 1) / INDEX_BYTES_PER_CELL), min(tiles // MIN_TILES_PER_CELL, tasks)
-    )
+    by_size = math.ceil((index_bytes or 1) / INDEX_BYTES_PER_CELL)
+    shares = max(by_size, min(tiles // MIN_TILES_PER_CELL, tasks))
     blocks = math.ceil((components or 1) / ANCHOR_COMPONENTS_PER_CELL)
     asking = anchors.selectExpr(
         "*",
@@ -190,7 +189,8 @@ class _Search:
         self._label_codes = pc.index_in(self._labels, self._labels).to_numpy()
         values = _padded(anchors["components"])
         self._vectors = Summarised.of(values, summarise(values))
-        (self._least, self._offsets), (self._most, _) = map(flatten, anchors.select(["least", "most"]))
+        self._least, self._offsets = flatten(anchors["least"])
+        self._most, _ = flatten(anchors["most"])
         self._best = tuple(np.zeros((3, 0), np.int64))
 
     def visit(self, tile: _Tile) -> None:
@@ -216,7 +216,8 @@ class _Search:
 
     def _floors(self, least_id: int) -> np.ndarray:
         """The least score that gets a row into each window, if its id is ``least_id`` or more."""
-        windows, vec_ids, scores = (column[_ranks(self._best[0]) == self._k - 1] for column in self._best)
+        is_kth = _ranks(self._best[0]) == self._k - 1
+        windows, vec_ids, scores = (column[is_kth] for column in self._best)
         floors = self._least.copy()
         floors[windows] = scores + ((vec_ids < least_id) & (scores < _LONG.max))
         return floors

@@ -86,7 +86,8 @@ def align_tokens(encodings: Encodings) -> DataFrame:
     """Per ``doc_id`` its ``ids_a`` and ``ids_b``, its ``groups`` and its ``links``.
 
     A group covers the bytes from ``start`` to ``end``, counting the leading space, with ``n_a``
-    tokens from place ``first_a`` on and ``n_b`` from ``first_b``. A link has places ``a`` and ``b``.
+    tokens from place ``first_a`` on and ``n_b`` from ``first_b``. A link has the places ``a``
+    and ``b`` of its tokens.
     """
 
     def listed(offsets: np.ndarray, **fields: np.ndarray) -> pa.Array:
@@ -167,9 +168,8 @@ def link_support(encodings: Encodings, counts: DataFrame) -> DataFrame:
     context, passes = counts.sparkSession.sparkContext, []
     for first, last in _id_ranges(counts):
         part = counts.where(F.col("id_b").between(first, last))
-        id_a, id_b, links, is_best = (
-            column.to_numpy() for column in part.select("id_a", "id_b", "links", "is_best").toArrow()
-        )
+        columns = part.select("id_a", "id_b", "links", "is_best").toArrow().columns
+        id_a, id_b, links, is_best = (column.to_numpy() for column in columns)
         shared = context.broadcast((_pairs(id_a, id_b), links, is_best))
         work = partial(_look_up, shared=shared)
         passes.append(

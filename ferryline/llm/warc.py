@@ -42,6 +42,7 @@ VERSION_LINE = "WARC/1.1\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http;msgtype=response"
 
+_NO_TIME = "1970-01-01T00:00:00"
 _END_OF_RECORD = b"\r\n\r\n"
 _LENGTH = re.compile(rb"(?i)\nContent-Length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?i)\nContent-Type:[ \t]*application/http")
@@ -66,7 +67,7 @@ def convert_arc(
 
     Of whole responses with equal payloads of ``min_revisit_bytes`` or more, all but one become a
     ``revisit`` of that one and keep only their HTTP head; with None, none does. The one is the
-    least by ``precedence``, a value over the columns of ``index_arc``, then by date, file and place.
+    least by ``precedence``, a value over ``index_arc``'s columns, then by date, file and place.
 
     Each ``file_bytes`` of an ARC file give a WARC file, with gzip ``level``. Returns every file's
     ``path``, ``records`` and ``size_bytes``; without ARC files there are none.
@@ -105,7 +106,7 @@ def _as_warc(records: DataFrame) -> DataFrame:
             "record_type": F.when(is_response, RESPONSE)
             .when(F.col("kind") == CAPTURE, RESOURCE)
             .otherwise(METADATA),
-            "date": F.concat(F.when(is_possible, time).otherwise("1970-01-01T00:00:00"), F.lit("Z")),
+            "date": F.concat(F.when(is_possible, time).otherwise(_NO_TIME), F.lit("Z")),
             "url": F.expr(r"replace(replace(url, ' ', '%20'), '\r', '%0D')"),
             "address": F.expr("if(address IN ('-', '0.0.0.0'), NULL, address)"),
             "media_type": F.when(is_response, HTTP_RESPONSE)

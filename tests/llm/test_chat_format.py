@@ -95,7 +95,7 @@ def test_windows_depend_on_the_order_of_turns_and_not_on_their_numbers(
 
 
 def test_many_short_turns_share_one_window(spark):
-    turns = spark.range(257).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+    turns = table(spark, TURNS, [(1, turn, "user", "x") for turn in range(257)])
     assert values(format_conversations(turns), "n_turns", "n_tokens") == [(257, 1542)]
 
 

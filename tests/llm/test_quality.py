@@ -77,11 +77,11 @@ def test_filter_with_its_own_settings_follows_the_definition_in_every_wave(spark
     trusted = docs.where("doc_id % 300 = 0 AND doc_id < 20000")
     training = values(trusted.where(f"pmod(xxhash64(doc_id), {1 << 32}) < {3 << 30}"), "doc_id")
     plain = PlainKneserNey([read(texts[it]) for it in training], 10_000)
-    shares = len(plain.word_counts) - len(plain.frequent) + 1
+    shares = {plain_kneser_ney.RARE: len(plain.word_counts) - len(plain.frequent) + 1}
     levels = {
         doc_id: -np.mean(
             [
-                math.log10(plain.probability(it) / (shares if it[2] is plain_kneser_ney.RARE else 1))
+                math.log10(plain.probability(it) / shares.get(it[2], 1))
                 for it in plain.trigrams(read(text))
             ]
         )
@@ -90,8 +90,8 @@ def test_filter_with_its_own_settings_follows_the_definition_in_every_wave(spark
     calibrating = [round(levels[it], 3) for it in values(trusted, "doc_id") if it not in training]
     limit = 2 * 10 ** np.quantile(calibrating, 0.99)
     assert mapping(classify_quality(docs, trusted), "doc_id", "perplexity", "limit", "keep") == {
-        doc_id: (pytest.approx(10**level, rel=1e-5), pytest.approx(limit, rel=1e-3), 10**level <= limit)
-        for doc_id, level in levels.items()
+        doc_id: (pytest.approx(10**it, rel=1e-5), pytest.approx(limit, rel=1e-3), 10**it <= limit)
+        for doc_id, it in levels.items()
     }
 
 

@@ -95,7 +95,8 @@ def plain_rows(plain, texts):
 
 
 def found_rows(encodings):
-    rows = describe_groups(encodings).join(link_support(encodings, count_links(encodings)), "doc_id")
+    support = link_support(encodings, count_links(encodings))
+    rows = describe_groups(encodings).join(support, "doc_id")
     shown = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
     return mapping(rows, "doc_id", *shown)
 
