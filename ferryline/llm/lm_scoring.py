@@ -25,7 +25,15 @@ from ferryline.llm.kneser_ney import Unigrams, estimate_orders
 from ferryline.llm.ngram_trie import COST_UNIT, NgramTrie, open_trie, quantise, write_trie
 from ferryline.llm.open_vocabulary import OpenVocabulary, ShardIds, number_shard, train_open_model
 from ferryline.llm.tasks import Batches, Output, identified_texts, map_batches, materialize
-from ferryline.llm.trigrams import END, RARE, Reading, answer_lookups, document_costs, lookups
+from ferryline.llm.trigrams import (
+    END,
+    RARE,
+    Reading,
+    answer_lookups,
+    document_costs,
+    in_waves,
+    lookups,
+)
 from ferryline.llm.words import Words
 from ferryline.session import new_work_folder
 from ferryline.sources import files
@@ -87,15 +95,19 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
     A text's ``n_tokens`` are its words and an end, so a null or blank text has one. ``n_known`` of
     them were among the ``train_tokens``. ``base_score`` is the log10 probability by word counts
     alone, to compare with. Rows without a ``doc_id`` are left out, of rows that share one the least
-    text counts, and other columns are ignored.
+    text counts, and other columns are ignored. No rows give no rows.
     """
     texts, vocabulary = identified_texts(docs), model.vocabulary.value
-    # Any task can open any shard, so Spark is free to split the lookups of a hot one.
-    asked = lookups(texts, model.vocabulary).hint("rebalance", "target")
     answer = partial(
         _answer, folder=model.folder, vocabulary=model.vocabulary, unigram_costs=model.unigram_costs
     )
-    in_context = materialize(document_costs(asked.sortWithinPartitions("target"), answer))
+
+    def costs_in_context(wave: DataFrame) -> DataFrame:
+        # Any task can open any shard, so Spark is free to split the lookups of a hot one.
+        asked = lookups(wave, model.vocabulary).hint("rebalance", "target")
+        return document_costs(asked.sortWithinPartitions("target"), answer)
+
+    in_context = in_waves(texts, costs_in_context)
 
     train_tokens = int(vocabulary.counts[END:].sum())
     distinct = len(vocabulary.words) + vocabulary.rare_words + bool(vocabulary.counts[END])
