@@ -14,8 +14,9 @@ from ferryline.functions.content import sum_of_hashes
 
 # A larger file than this is stored in chunks, unless a job is given another limit.
 MAX_VALUE_BYTES = 32 << 20
-# Spark reads Parquet 4,096 rows at a time, which with chunks of this size takes 128 MB.
-CHUNK_BYTES = 32 << 10
+# Spark reads Parquet 4,096 rows at a time, into a buffer that grows by doubling and can't spill.
+# With chunks of this size that takes a task 100 MB at most.
+CHUNK_BYTES = 8 << 10
 
 _HASH = "xxhash64(chunk_offset, file_stream)"
 

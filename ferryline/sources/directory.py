@@ -81,7 +81,7 @@ class Directory:
         stretches = self._entries.where("content_id IS NOT NULL").withColumn(
             "start", F.expr(f"explode(sequence(0L, size - 1, {stretch}L))")
         )
-        shares = stretches.repartition(self._shares(self._large_work), "path_locator", "start")
+        shares = stretches.repartition(self._shares(self._large_work))
         read = partial(_read_stretch, stretch=stretch, chunk_bytes=self._chunk_bytes)
         return _read_files(shares, self._root, read, _CHUNK)
 
