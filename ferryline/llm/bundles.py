@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.frames import measure
 from ferryline.llm.arrays import Columns, gathered
 from ferryline.llm.components import connected_components, local_components
 from ferryline.llm.tasks import Batches, map_batches, materialize, shuffle_partitions
@@ -21,6 +22,8 @@ from ferryline.llm.tasks import Batches, map_batches, materialize, shuffle_parti
 # A family is dealt out by hash into enough bundles to keep to both of these on average.
 MEMBERS_PER_BUNDLE = 256
 VALUES_PER_BUNDLE = 1 << 16
+# About so many rows of each side meet in one tile of a crowded key.
+TILE_SIDE = 256
 
 # Takes the members of two bundles, and returns a matrix that tells which of them link.
 Compare = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
@@ -41,6 +44,35 @@ def assign_bundles(members: DataFrame) -> DataFrame:
     return materialize(sized.withColumn("bundle", bundle).drop("family", "bundles"))
 
 
+def tiled_join(probes: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """The inner join of two stored tables on a ``key`` that very many rows of both may share.
+
+    A crowded key's probes are dealt out to the rows of a grid and its index entries to the columns.
+    Every tile is joined on its own, so each pair is made once and no task makes them all.
+    """
+    sides = probes.selectExpr(key, "1 AS probe").union(index.selectExpr(key, "0 AS probe"))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.sum("probe") / TILE_SIDE).alias("grid_rows"),
+        F.ceil(F.sum(1 - F.col("probe")) / TILE_SIDE).alias("grid_columns"),
+    )
+    crowded = measure(grids.where("greatest(grid_rows, grid_columns) > 1"))
+    if not crowded.rows:
+        return probes.join(index, key)
+    tile = [key, "grid_rows", "grid_columns"]
+
+    def spread(side: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        return (
+            side.join(crowded.side, key, "left")
+            .withColumn(dealt, F.pmod(F.xxhash64(*side.columns), F.greatest(dealt, F.lit(1))))
+            .withColumn(repeated, F.expr(f"explode(sequence(0, greatest({repeated}, 1) - 1))"))
+            # A tile is small but makes many pairs, so Spark must not merge these partitions.
+            .repartition(shuffle_partitions(side.sparkSession), *tile)
+        )
+
+    tiles = spread(probes, "grid_rows", "grid_columns")
+    return tiles.join(spread(index, "grid_columns", "grid_rows"), tile).drop(*tile[1:])
+
+
 def link_bundles(members: DataFrame, candidates: DataFrame, compare: Compare) -> DataFrame:
     """Rows of ``id``, ``root`` and ``links``: what one pair of bundles showed about one original.
 

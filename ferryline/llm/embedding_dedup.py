@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import mix
-from ferryline.llm.bundles import assign_bundles, fold_copies, link_bundles, with_groups
+from ferryline.llm.arrays import list_array, mix
+from ferryline.llm.bundles import assign_bundles, fold_copies, link_bundles, tiled_join, with_groups
 from ferryline.llm.tasks import Batches, Output, map_batches, materialize, one_row_per_id
 from ferryline.llm.vectors import all_below, as_matrix, by_length
 
@@ -127,7 +127,7 @@ def embedding_groups(
     homes = by_bundle.where("is_home").selectExpr("bucket", "bundle AS other")
     linked = link_bundles(
         members.drop("size"),
-        by_bundle.join(homes, "bucket").select("bundle", "other"),
+        tiled_join(by_bundle, homes, "bucket").select("bundle", "other"),
         partial(_links, threshold=threshold),
     )
     return with_groups(items, originals, linked).selectExpr(
@@ -137,8 +137,15 @@ def embedding_groups(
 
 def _meetings(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
     """The visits to buckets where one vector is at home and meets another, with the ``first``."""
-    visits = map_batches(
-        vectors, partial(_visits, hashing=hashing), "id long, bucket long, is_home boolean"
+    hashed = map_batches(vectors, partial(_hash, hashing=hashing), "id long, buckets array<long>")
+    visits = (
+        materialize(hashed)
+        .selectExpr(
+            "id",
+            f"size(buckets) DIV {hashing.tables} AS probes",
+            "posexplode(buckets) AS (place, bucket)",
+        )
+        .selectExpr("id", "bucket", "place % probes = 0 AS is_home")
     )
     visited = visits.groupBy("bucket").agg(
         F.min("id").alias("first"), F.expr("count(*) > 1 AND max(is_home)").alias("is_meeting")
@@ -147,14 +154,13 @@ def _meetings(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
     return materialize(visits.join(meetings, "bucket"))
 
 
-def _visits(batches: Batches, hashing: CrossPolytopeHash) -> Iterator[Output]:
+def _hash(batches: Batches, hashing: CrossPolytopeHash) -> Iterator[Output]:
     for batch in batches:
         for rows in by_length(batch, "embedding"):
             buckets = hashing.buckets(as_matrix(rows["embedding"], np.float64))
             buckets = mix(buckets + rows["scope"].to_numpy().view(np.uint64)[:, None, None])
-            is_home = np.broadcast_to(np.arange(buckets.shape[2]) == 0, buckets.shape)
-            ids = np.repeat(rows["id"].to_numpy(), buckets[0].size)
-            yield ids, buckets.view(np.int64).ravel(), is_home.ravel()
+            offsets = buckets[0].size * np.arange(len(buckets) + 1)
+            yield rows["id"], list_array(buckets.view(np.int64).ravel(), offsets)
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ from ferryline.llm.arrays import (
     row_sums,
     run_starts,
 )
-from ferryline.llm.bundles import assign_bundles, fold_copies, link_bundles, with_groups
+from ferryline.llm.bundles import assign_bundles, fold_copies, link_bundles, tiled_join, with_groups
 from ferryline.llm.tasks import Batches, Output, identified_texts, map_batches, materialize
 from ferryline.llm.words import Words, sequence_hashes
 
@@ -154,7 +154,7 @@ def _candidate_bundles(members: DataFrame, least: Fraction) -> DataFrame:
         )
     )
     return (
-        entries.join(materialize(blocks.drop("part", "block")), "shingle")
+        tiled_join(entries, materialize(blocks.drop("part", "block")), "shingle")
         .where("best_reach >= size AND reach >= least_size")
         .selectExpr(
             "bundle",
