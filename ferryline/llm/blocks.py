@@ -30,7 +30,7 @@ FAN_OUT = 256
 _HEADER = struct.Struct("<BI")
 
 Producer = Callable[[Batches], Iterable[Columns]]
-Router = Callable[[np.ndarray], np.ndarray]
+Router = Callable[..., np.ndarray]
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
@@ -80,15 +80,17 @@ def send(
 ) -> DataFrame:
     """Rows of ``BLOCK_SCHEMA`` with the sorted entries that ``produce`` makes of each partition.
 
-    ``target_of`` gives each key its target, below ``targets``. If the values are ``summed`` by the
-    first ``key_columns`` in the end, that is also done on the way, which thins out what a hot
-    target is sent.
+    ``target_of`` takes the first ``key_columns`` and gives each entry a target below ``targets``.
+    If the values are ``summed`` by those columns in the end, that is also done on the way, which
+    thins out what a hot target is sent.
     """
     stride = 1
     while stride * FAN_OUT < targets:
         stride *= FAN_OUT
     while True:
-        deal = partial(_deal, produce=produce, target_of=target_of, stride=stride)
+        deal = partial(
+            _deal, produce=produce, target_of=target_of, stride=stride, key_columns=key_columns
+        )
         blocks = map_batches(frame, deal, BLOCK_SCHEMA)
         if stride == 1:
             return blocks
@@ -129,9 +131,11 @@ def entries_by_target(batches: Batches) -> Iterator[tuple[int, Iterator[Columns]
         yield target, (unpack(block) for _, block in rows)
 
 
-def _deal(batches: Batches, produce: Producer, target_of: Router, stride: int) -> Iterator[Output]:
+def _deal(
+    batches: Batches, produce: Producer, target_of: Router, stride: int, key_columns: int
+) -> Iterator[Output]:
     for columns in produce(batches):
-        targets = target_of(columns[0]) // stride
+        targets = target_of(*columns[:key_columns]) // stride
         order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
         targets, columns = targets[order], [column[order] for column in columns]
         edges = [*np.flatnonzero(run_starts(targets)), len(targets)]

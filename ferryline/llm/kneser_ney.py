@@ -69,6 +69,13 @@ class Order(NamedTuple):
     backoffs: np.ndarray
 
 
+class ContextTotal(NamedTuple):
+    """The sum of the counts of all n-grams with one context, and the share that is discounted."""
+
+    total: int
+    backoff: float
+
+
 class Unigrams(NamedTuple):
     """Probabilities by how many different words a word follows, interpolated with equal shares."""
 
@@ -114,29 +121,28 @@ def train_trigram_model(
     smoothing = Smoothing(
         Unigrams.fit(follows).of(follows), table_discounts(bigrams), table_discounts(trigrams)
     )
-    shards = shard_table(shared, trigrams, bigrams=bigrams)
+    # Every shard of a split word needs the bigrams that start with it, which is at most one per id.
+    copy = partial(_copy, shared=shared)
+    copies = map_batches(bigrams.select("target", "block"), copy, BLOCK_SCHEMA)
+    shards = shard_table(shared, trigrams, bigrams=copies)
     return TrigramModel(shared, spark.sparkContext.broadcast(smoothing), shards, word_counts)
 
 
 def count_ngrams(docs: DataFrame, shared: Broadcast) -> tuple[DataFrame, DataFrame]:
-    """A block of trigram counts per shard, and one of bigram counts per home of a word."""
+    """Per shard, a block of trigram counts and one of the bigrams that are counted there."""
     trigrams = _merge(trigram_counts(docs, shared), shared.value.key_columns(3))
     return trigrams, _merge(_bigram_counts(trigrams, shared), shared.value.key_columns(2))
 
 
-def shard_table(shared: Broadcast, trigrams: DataFrame, **by_home: DataFrame) -> DataFrame:
-    """A row per shard with its trigrams, and with the named blocks of its home."""
+def shard_table(shared: Broadcast, trigrams: DataFrame, **further: DataFrame) -> DataFrame:
+    """A row per shard with its trigrams, and with its block of each named table."""
     shards = (
         trigrams.sparkSession.range(shared.value.shards)
         .selectExpr("int(id) AS target")
         .join(trigrams.selectExpr("target", "tokens", "block AS trigrams"), "target", "left")
     )
-    # Every shard of a split word needs all the bigrams that start with it.
-    for name, blocks in by_home.items():
-        copies = map_batches(
-            blocks.select("target", "block"), partial(_copy, shared=shared), BLOCK_SCHEMA
-        )
-        shards = shards.join(copies.toDF("target", name), "target", "left")
+    for name, blocks in further.items():
+        shards = shards.join(blocks.select("target", F.col("block").alias(name)), "target", "left")
     return shards
 
 
@@ -159,12 +165,19 @@ def estimate(trigrams: bytes | None, bigrams: bytes | None, smoothing: Smoothing
 
 
 def estimate_orders(
-    trigrams: Columns, bigrams: Columns, smoothing: Smoothing, bits: int
+    trigrams: Columns,
+    bigrams: Columns,
+    smoothing: Smoothing,
+    bits: int,
+    whole: ContextTotal | None = None,
 ) -> list[Order]:
-    """Like ``estimate``, from sorted keys with ``bits`` bits to a word, and their counts."""
+    """Like ``estimate``, from sorted keys with ``bits`` bits to a word, and their counts.
+
+    If the bigrams are only some of those that start with one word, ``whole`` sums up all of them.
+    """
     keys, counts = bigrams
     lower = smoothing.unigram_probabilities[keys & (1 << bits) - 1]
-    second = _interpolate(keys, counts, smoothing.bigram_discounts, lower, bits)
+    second = _interpolate(keys, counts, smoothing.bigram_discounts, lower, bits, whole)
     keys, counts = trigrams
     lower = second.probabilities[np.searchsorted(second.ngrams, bigram_keys(keys, bits))]
     return [second, _interpolate(keys, counts, smoothing.trigram_discounts, lower, bits)]
@@ -188,13 +201,20 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _interpolate(
-    keys: np.ndarray, counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray, bits: int
+    keys: np.ndarray,
+    counts: np.ndarray,
+    by_count: np.ndarray,
+    lower: np.ndarray,
+    bits: int,
+    whole: ContextTotal | None = None,
 ) -> Order:
     opens = run_starts(keys >> bits)
     first, context = np.flatnonzero(opens), np.cumsum(opens) - 1
     taken = by_count[np.minimum(counts, 3)]
     totals = np.add.reduceat(counts, first)
     backoffs = np.add.reduceat(taken, first) / totals
+    if whole:
+        totals[:], backoffs[:] = whole
     interpolated = (counts - taken) / totals[context] + backoffs[context] * lower
     return Order(keys, interpolated, keys[first] >> bits, backoffs)
 
@@ -222,19 +242,24 @@ def table_discounts(merged: DataFrame) -> np.ndarray:
     )
 
 
+def bigrams_in(trigrams: bytes) -> Columns:
+    """The bigrams that a block's trigrams end with, and how many end with each."""
+    keys, *tails, _ = unpack(trigrams)
+    return count_keys(bigram_keys(keys), *tails[1:])
+
+
 def _bigram_counts(trigrams: DataFrame, shared: Broadcast) -> DataFrame:
-    """Blocks, by the home of their first word, of how many different words each bigram follows."""
+    """Blocks, by shard, of how many different words each bigram follows."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for (block,) in rows_of(batches):
-            keys, *tails, _ = unpack(block)
-            yield count_keys(bigram_keys(keys), *tails[1:])
+            yield bigrams_in(block)
 
-    def home_of(bigrams: np.ndarray) -> np.ndarray:
-        return shared.value.homes[bigrams >> ID_BITS]
+    def shard_of(*bigrams: np.ndarray) -> np.ndarray:
+        return shared.value.bigram_shard_of(*bigrams)
 
     shards, width = shared.value.shards, shared.value.key_columns(2)
-    return send(trigrams.select("block"), count, home_of, shards, key_columns=width)
+    return send(trigrams.select("block"), count, shard_of, shards, key_columns=width)
 
 
 def _copy(batches: Batches, shared: Broadcast) -> Iterator[Output]:

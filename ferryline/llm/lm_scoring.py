@@ -6,6 +6,8 @@ shuffled to tasks that map their shard's file and search it.
 
 Every training word has n-grams of its own. What a rare word costs without any context is not
 broadcast, but comes from a join to the table of those words. The tries add the effect of context.
+After a word that is spread over several shards, one trie gives the bigram's cost and another what
+the word before changes about it. Costs are integers, so the sum is the same as from a single trie.
 """
 
 import math
@@ -18,16 +20,32 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, gathered, list_array, offsets_of, row_sums, sum_by_key
+from ferryline.llm.arrays import (
+    Columns,
+    gathered,
+    joined,
+    list_array,
+    offsets_of,
+    row_sums,
+    sum_by_key,
+)
 from ferryline.llm.blocks import ENTRIES_AT_ONCE, entries_by_target, rows_of, unpack
 from ferryline.llm.elias_fano import PackedIntegers
-from ferryline.llm.kneser_ney import Unigrams, estimate_orders
+from ferryline.llm.kneser_ney import ContextTotal, Unigrams, estimate_orders
 from ferryline.llm.ngram_trie import COST_UNIT, NgramTrie, open_trie, quantise, write_trie
-from ferryline.llm.open_vocabulary import OpenVocabulary, ShardIds, number_shard, train_open_model
+from ferryline.llm.open_vocabulary import (
+    OpenVocabulary,
+    ShardIds,
+    number_shard,
+    train_open_model,
+    without_first,
+)
 from ferryline.llm.tasks import Batches, Output, identified_texts, map_batches, materialize
 from ferryline.llm.trigrams import (
     END,
+    ID_BITS,
     RARE,
+    START,
     Reading,
     answer_lookups,
     document_costs,
@@ -77,6 +95,7 @@ def build_trie_model(
         vocabulary=counted.vocabulary,
         smoothing=counted.smoothing,
         unigrams=counted.unigrams,
+        spread_totals=counted.spread_totals,
         folder=folder,
     )
     shards = counted.shards.select("target", "trigrams", "bigrams", "follows")
@@ -105,7 +124,7 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
     def costs_in_context(wave: DataFrame) -> DataFrame:
         # Any task can open any shard, so Spark is free to split the lookups of a hot one.
         asked = lookups(wave, model.vocabulary).hint("rebalance", "target")
-        return document_costs(asked.sortWithinPartitions("target"), answer)
+        return document_costs(asked.sortWithinPartitions("target"), answer).drop("n_tokens")
 
     in_context = in_waves(texts, costs_in_context)
 
@@ -127,7 +146,7 @@ def _word_evidence(texts: DataFrame, model: TrieModel) -> DataFrame:
 
     Frequent words are looked up in the task, so only rare ones are shuffled.
     """
-    schema = "doc_id long, n_known long, log_counts double, rare array<long>"
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>"
     frequent = materialize(map_batches(texts, partial(_look_up, shared=model.vocabulary), schema))
     unknown_cost = F.lit(int(model.unigram_costs.value[RARE]))
     rare = (
@@ -140,7 +159,7 @@ def _word_evidence(texts: DataFrame, model: TrieModel) -> DataFrame:
             F.sum(F.coalesce("cost", unknown_cost)).alias("rare_cost"),
         )
     )
-    sums = frequent.select("doc_id", "n_known", "log_counts")
+    sums = frequent.select("doc_id", "n_tokens", "n_known", "log_counts")
     return (
         sums.join(rare, "doc_id", "left")
         .fillna(0)
@@ -161,6 +180,7 @@ def _look_up(batches: Batches, shared: Broadcast) -> Iterator[Output]:
         rare_offsets = offsets_of(is_rare)[words.offsets]
         yield (
             batch["doc_id"],
+            words.counts + 1,
             words.counts - np.diff(rare_offsets) + bool(vocabulary.counts[END]),
             row_sums(log_counts[ids], words.offsets) + log_counts[END],
             list_array(hashes[is_rare], rare_offsets),
@@ -173,19 +193,30 @@ def _price(batches: Batches, unigrams: Unigrams) -> Iterator[Output]:
 
 
 def _build(
-    batches: Batches, vocabulary: Broadcast, smoothing: Broadcast, unigrams: Unigrams, folder: str
+    batches: Batches,
+    vocabulary: Broadcast,
+    smoothing: Broadcast,
+    unigrams: Unigrams,
+    spread_totals: dict[int, ContextTotal],
+    folder: str,
 ) -> Iterator[Output]:
+    spread = vocabulary.value.spread_words
     for shard, *blocks in rows_of(batches):
         trigrams, bigrams, (follows,) = (
             unpack(block) if block else np.zeros((width, 0), np.int64)
             for block, width in zip(blocks, (5, 4, 1))
         )
+        whole = spread_totals.get(spread[shard]) if shard < len(spread) else None
+        if whole:
+            # A bigram that no text has, so that even a shard without others has the back-off.
+            unseen = np.array([[spread[shard] << ID_BITS | START], [0], [0], [0]])
+            bigrams = joined([unseen, bigrams])
         ids, rare = number_shard(vocabulary.value, trigrams, bigrams), unigrams.of(follows)
         trigrams = sum_by_key(ids.trigrams(*trigrams[:-1]), trigrams[-1])
         bigrams = sum_by_key(ids.bigrams(*bigrams[:-1]), bigrams[-1])
         chances = np.append(smoothing.value.unigram_probabilities, rare)
         own = replace(smoothing.value, unigram_probabilities=chances)
-        orders = estimate_orders(trigrams, bigrams, own, ids.bits)
+        orders = estimate_orders(trigrams, bigrams, own, ids.bits, whole)
         middles = np.array([ids.middles.start, ids.middles.stop], np.int64)
         appendix = (*ids.rare, middles, PackedIntegers.encode(quantise(rare)))
         content = NgramTrie.encode(*orders, ids.bits, appendix)
@@ -206,7 +237,18 @@ def _answer(
             (ids.trigrams(*keys), doc_ids, counts)
             for *keys, doc_ids, counts in gathered(asked, ENTRIES_AT_ONCE // 16)
         )
-        yield from answer_lookups(numbered, partial(_costs, trie=trie, ids=ids, alone=alone))
+        cost_of = _partial_costs if shard < len(vocabulary.value.spread_words) else _costs
+        yield from answer_lookups(numbered, partial(cost_of, trie=trie, ids=ids, alone=alone))
+
+
+def _partial_costs(
+    trigrams: np.ndarray, trie: NgramTrie, ids: ShardIds, alone: np.ndarray
+) -> np.ndarray:
+    """In a spread word's shard: a bigram's cost, and what a trigram adds to that of its bigram."""
+    bigrams = without_first(trigrams, ids.bits)
+    distinct, bigram = np.unique(bigrams, return_inverse=True)
+    elsewhere = _costs(distinct, trie, ids, alone)[bigram] * (trigrams != bigrams)
+    return _costs(trigrams, trie, ids, alone) - elsewhere
 
 
 def _costs(trigrams: np.ndarray, trie: NgramTrie, ids: ShardIds, alone: np.ndarray) -> np.ndarray:

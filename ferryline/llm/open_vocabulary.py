@@ -3,10 +3,16 @@
 Only the ids of the frequent words are broadcast. Any other word is *rare*, and goes by its hash:
 the low bits choose a bucket, whose id stands in the n-gram's key and decides its shard, and the
 other bits travel beside the key as its *tail*. Each shard then numbers the rare words that it has.
+
+A bucket that is too full for one shard is split by its words, each of which stays whole. A frequent
+word that is too much for one is *spread*: its trigrams by their first word, and its bigrams by
+their last. Each of its shards borrows just the bigrams that its own trigrams end with, so there is
+at most one copy per trigram, however many shards there are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, gathered, joined
+from ferryline.llm.arrays import Columns, gathered, joined, key_order, run_starts
 from ferryline.llm.blocks import (
     BLOCK_SCHEMA,
     ENTRIES_AT_ONCE,
@@ -26,9 +32,11 @@ from ferryline.llm.blocks import (
     unpack,
 )
 from ferryline.llm.kneser_ney import (
+    ContextTotal,
     Smoothing,
     TrigramModel,
     Unigrams,
+    bigrams_in,
     continuation_counts,
     count_ngrams,
     shard_table,
@@ -54,6 +62,11 @@ from ferryline.llm.words import Words
 BUCKETS = 1 << 16
 
 
+def without_first(trigrams: np.ndarray, bits: int = ID_BITS) -> np.ndarray:
+    """The trigrams with ``END`` as first word. No text has those, so they back off at no cost."""
+    return trigram_keys(END, trigrams >> 2 * bits, trigrams & (1 << bits) - 1, bits)
+
+
 @dataclass(frozen=True)
 class OpenVocabulary(Vocabulary):
     """The ids of the buckets follow those of the words. ``RARE`` is left for words never seen."""
@@ -63,6 +76,36 @@ class OpenVocabulary(Vocabulary):
         """The first id that stands for more than one word."""
         return FIRST_WORD + len(self.words)
 
+    @cached_property
+    def spread_words(self) -> np.ndarray:
+        """The first shards are those of the spread words. This is the id of each one's word."""
+        words = np.flatnonzero(self.parts[: self.first_bucket] > 1)
+        return np.repeat(words, self.parts[words])
+
+    def shard_of(self, trigrams: np.ndarray, *tails: np.ndarray) -> np.ndarray:
+        """The shard of each trigram. One that starts with ``END`` stands for its bigram."""
+        middle = trigrams >> 2 * ID_BITS
+        shards, split = self.homes[middle], np.flatnonzero(self.parts[middle] > 1)
+        keys, middle = trigrams[split], middle[split]
+        by_first, by_middle, by_last = (tail[split] // BUCKETS for tail in tails)
+        first = keys >> ID_BITS & ID_MASK
+        by_neighbour = np.where(first == END, by_last + (keys & ID_MASK), by_first + first)
+        part = np.where(middle < self.first_bucket, by_neighbour, by_middle)
+        shards[split] += part % self.parts[middle]
+        return shards
+
+    def bigram_shard_of(self, bigrams: np.ndarray, *tails: np.ndarray) -> np.ndarray:
+        """The shard in which each bigram is counted, and later looked up."""
+        keys = trigram_keys(END, bigrams >> ID_BITS, bigrams & ID_MASK)
+        return self.shard_of(keys, np.zeros_like(keys), *tails)
+
+    def questions(self, *occurrences: np.ndarray) -> Columns:
+        """Every trigram, and also the bigram of each whose middle word is spread."""
+        middle = occurrences[0] >> 2 * ID_BITS
+        spread = np.flatnonzero((self.parts[middle] > 1) & (middle < self.first_bucket))
+        keys, first_tails, *others = (column[spread] for column in occurrences)
+        return joined([occurrences, (without_first(keys), np.zeros_like(first_tails), *others)])
+
     def key_columns(self, order: int) -> int:
         """An n-gram is its key and a tail for each word."""
         return 1 + order
@@ -92,10 +135,12 @@ class OpenModel(TrigramModel):
     """``word_counts`` has only the rare words, and how many different words each ``follows``.
 
     ``shards`` has a block of those numbers too, for the rare words that end its bigrams.
-    ``unigrams`` turns them into probabilities.
+    ``unigrams`` turns them into probabilities. ``spread_totals`` sums up the bigrams of each
+    spread word.
     """
 
     unigrams: Unigrams
+    spread_totals: dict[int, ContextTotal]
 
 
 @dataclass(frozen=True)
@@ -171,15 +216,15 @@ def train_open_model(
     """
     spark, docs = docs.sparkSession, docs.select("text")
     word_counts = count_words(docs, reading)
+    with_ids = min(broadcast_words, ID_MASK - FIRST_WORD - BUCKETS)
     frequent = choose_vocabulary(
-        word_counts, docs.count(), reading, broadcast_words, tokens_per_shard, min_count=1
+        word_counts, docs.count(), reading, with_ids, tokens_per_shard, min_count=1
     )
     vocabulary = _with_buckets(frequent, word_counts)
     shared = spark.sparkContext.broadcast(vocabulary)
     trigrams, bigrams = count_ngrams(docs, shared)
 
-    endings = _rare_endings(bigrams, shared)
-    totals = endings.groupBy("word").agg(F.sum("follows").alias("follows"))
+    totals = _rare_endings(bigrams, shared).groupBy("word").agg(F.sum("follows").alias("follows"))
     rare = materialize(word_counts.join(totals, "word"))
     follows = continuation_counts(bigrams, len(vocabulary.counts))[: vocabulary.first_bucket]
     others = rare.selectExpr(
@@ -188,10 +233,73 @@ def train_open_model(
     unigrams = Unigrams.fit(follows, others[0], others[1:])
     smoothing = Smoothing(unigrams.of(follows), table_discounts(bigrams), table_discounts(trigrams))
 
-    wanted = endings.select("target", "word").join(rare, "word")
-    by_home = _blocks(wanted.select("target", "word", "follows"), vocabulary.shards)
-    shards = shard_table(shared, trigrams, bigrams=bigrams, follows=by_home)
-    return OpenModel(shared, spark.sparkContext.broadcast(smoothing), shards, rare, unigrams)
+    held, whole = bigrams.select("target", "block"), {}
+    if len(vocabulary.spread_words):
+        is_spread = F.col("target") < len(vocabulary.spread_words)
+        whole = _spread_totals(held.where(is_spread), smoothing.bigram_discounts)
+        held = held.where(~is_spread).union(_own_and_borrowed(trigrams.where(is_spread), shared))
+    wanted = _rare_endings(held, shared).select("target", "word").join(rare, "word")
+    by_shard = _blocks(wanted.select("target", "word", "follows"), vocabulary.shards)
+    shards = shard_table(shared, trigrams, bigrams=held, follows=by_shard)
+    return OpenModel(shared, spark.sparkContext.broadcast(smoothing), shards, rare, unigrams, whole)
+
+
+def _spread_totals(bigrams: DataFrame, discounts: np.ndarray) -> dict[int, ContextTotal]:
+    """Sums over all shards of each spread word. There are no more of those than broadcast words."""
+
+    def count(batches: Batches) -> Iterator[Output]:
+        for _, block in rows_of(batches):
+            keys, *_, counts = unpack(block)
+            having = np.bincount(np.minimum(counts, 3), minlength=4)[1:]
+            yield keys[:1] >> ID_BITS, [counts.sum()], *having[:, None]
+
+    by_shard = map_batches(bigrams, count, "id long, total long, once long, twice long, more long")
+    by_word = by_shard.groupBy("id").sum("total", "once", "twice", "more").collect()
+    return {
+        word: ContextTotal(total, discounts[1:] @ having / total)
+        for word, total, *having in by_word
+    }
+
+
+def _own_and_borrowed(trigrams: DataFrame, shared: Broadcast) -> DataFrame:
+    """A block per shard of a spread word, with the whole counts of the bigrams that it needs.
+
+    Each shard reports its part of a bigram's count to the bigram's own shard, and gets the sum.
+    """
+
+    def report(batches: Batches) -> Iterator[Columns]:
+        for shard, block in rows_of(batches):
+            *bigrams, counts = bigrams_in(block)
+            yield *bigrams, np.full(len(counts), shard), counts
+
+    def owner_of(*bigrams: np.ndarray) -> np.ndarray:
+        return shared.value.bigram_shard_of(*bigrams)
+
+    def reply(batches: Batches) -> Iterator[Columns]:
+        for owner, parts in entries_by_target(batches):
+            *bigrams, senders, counts = _in_order(joined(parts))
+            opens = run_starts(*bigrams)
+            own, lent = np.flatnonzero(opens), np.flatnonzero(senders != owner)
+            sums = np.add.reduceat(counts, own)[np.cumsum(opens) - 1]
+            chosen = np.append(own, lent)
+            holders = np.append(np.full(len(own), owner), senders[lent])
+            yield _in_order((*(column[chosen] for column in bigrams), holders, sums[chosen]))
+
+    def collect(batches: Batches) -> Iterator[Output]:
+        for shard, parts in entries_by_target(batches):
+            *bigrams, _, counts = _in_order(joined(parts))
+            yield [shard], [pack(*bigrams, counts)]
+
+    shards, blocks = len(shared.value.spread_words), trigrams.select("target", "block")
+    reports = by_target(send(blocks, report, owner_of, shards, summed=False, key_columns=3))
+    replies = send(reports, reply, lambda *keys: keys[-1], shards, summed=False, key_columns=4)
+    return materialize(map_batches(by_target(replies), collect, BLOCK_SCHEMA))
+
+
+def _in_order(entries: Columns) -> Columns:
+    """Entries that start with a bigram's key and tails, sorted by those."""
+    order = key_order(*entries[:3])
+    return tuple(column[order] for column in entries)
 
 
 def _with_buckets(frequent: Vocabulary, word_counts: DataFrame) -> OpenVocabulary:
@@ -201,9 +309,9 @@ def _with_buckets(frequent: Vocabulary, word_counts: DataFrame) -> OpenVocabular
     np.subtract.at(tokens, frequent.words % BUCKETS, frequent.counts[FIRST_WORD:])
     counts = np.append(frequent.counts, tokens)
     counts[RARE] = 0
-    return OpenVocabulary(
-        frequent.reading, frequent.words, counts, frequent.rare_words, frequent.tokens_per_shard
-    )
+    # A shard that several ids share has under twice so many tokens, so all its words fit a key.
+    per_shard = min(frequent.tokens_per_shard, (ID_MASK - len(frequent.counts)) // 2)
+    return OpenVocabulary(frequent.reading, frequent.words, counts, frequent.rare_words, per_shard)
 
 
 def _rare_endings(bigrams: DataFrame, shared: Broadcast) -> DataFrame:

@@ -142,6 +142,14 @@ class Vocabulary:
         middle = trigrams >> 2 * ID_BITS
         return self.homes[middle] + (trigrams >> ID_BITS & ID_MASK) % self.parts[middle]
 
+    def bigram_shard_of(self, bigrams: np.ndarray) -> np.ndarray:
+        """The shard in which each bigram is counted."""
+        return self.homes[bigrams >> ID_BITS]
+
+    def questions(self, *occurrences: np.ndarray) -> Columns:
+        """What to ask the shards about some trigrams, whose documents are the last column."""
+        return occurrences
+
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         """The id of each word."""
         places = self._index.get_indexer(hashes)
@@ -207,7 +215,7 @@ def trigram_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
             yield count_keys(*some)
 
     shards, width = shared.value.shards, shared.value.key_columns(3)
-    return send(texts, count, lambda keys: shared.value.shard_of(keys), shards, key_columns=width)
+    return send(texts, count, lambda *keys: shared.value.shard_of(*keys), shards, key_columns=width)
 
 
 def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
@@ -215,7 +223,7 @@ def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
 
     def occurrences(batch: pa.RecordBatch) -> Columns:
         *keys, lengths = shared.value.trigrams(batch["text"])
-        return *keys, np.repeat(batch["doc_id"].to_numpy(), lengths)
+        return shared.value.questions(*keys, np.repeat(batch["doc_id"].to_numpy(), lengths))
 
     def ask(batches: Batches) -> Iterator[Columns]:
         for *keys, doc_ids in gathered(map(occurrences, batches), ENTRIES_AT_ONCE):
@@ -224,8 +232,11 @@ def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
             chosen, counts = order[first], np.diff(first, append=len(order))
             yield *(column[chosen] for column in keys), doc_ids[chosen], counts
 
-    shards = shared.value.shards
-    return send(texts, ask, lambda keys: shared.value.shard_of(keys), shards, summed=False)
+    def shard_of(*keys: np.ndarray) -> np.ndarray:
+        return shared.value.shard_of(*keys)
+
+    shards, width = shared.value.shards, shared.value.key_columns(3)
+    return send(texts, ask, shard_of, shards, summed=False, key_columns=width)
 
 
 def answer_lookups(

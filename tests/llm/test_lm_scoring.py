@@ -11,11 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ferryline.llm import blocks
+from ferryline.llm.arrays import count_keys
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import estimate, probabilities, train_trigram_model
 from ferryline.llm.lm_scoring import READING, build_trie_model, score_texts
 from ferryline.llm.ngram_trie import COST_UNIT, NgramTrie, open_trie, quantise
-from ferryline.llm.trigrams import trigram_keys
+from ferryline.llm.open_vocabulary import BUCKETS, number_shard, train_open_model
+from ferryline.llm.trigrams import bigram_keys, trigram_keys
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes, words_of
 from tests.llm.plain_kneser_ney import PlainKneserNey
 from tests.support import values
@@ -102,6 +104,33 @@ def test_words_keep_their_contexts_however_many_there_are(spark):
     assert by_default[1][2] < 5 * by_default[0][2]
 
 
+def test_more_shards_change_no_score_and_do_not_multiply_the_model(spark):
+    draw = random.Random(4)
+    texts = [
+        " ".join(f"the w{draw.randrange(1500)} {draw.choice('abc')}" for _ in range(100))
+        for _ in range(36)
+    ]
+    seen, asked = documents(spark, texts[:30]), documents(spark, [*texts[24:], "the the x", None])
+    whole = build_trie_model(seen)
+    # Only "the" is broadcast. It is spread, and the buckets of "a", "b" and "c" are split.
+    split = build_trie_model(seen, broadcast_words=1, tokens_per_shard=25)
+    assert len(split.vocabulary.value.spread_words) > 100
+    assert split.n_ngrams < 1.25 * whole.n_ngrams
+    columns = "doc_id", "n_tokens", "n_known", "score"
+    in_one, in_many = (values(score_texts(asked, it), *columns) for it in (whole, split))
+    assert in_one == in_many
+
+
+def test_the_fullest_shared_shard_fits_its_keys_whatever_size_is_asked_for(spark):
+    vocabulary = train_open_model(documents(spark, ["a b"]), READING, 9, 1 << 40).vocabulary.value
+    tails = BUCKETS * np.arange(2 * vocabulary.tokens_per_shard)
+    keys = np.full(len(tails), trigram_keys(*[vocabulary.first_bucket] * 3))
+    bigrams = count_keys(bigram_keys(keys), tails, tails)
+    ids = number_shard(vocabulary, (keys, tails, tails, tails), bigrams)
+    numbered = ids.trigrams(keys, tails, tails, tails)
+    assert numbered[0] >= 0 and (np.diff(numbered) > 0).all()
+
+
 def test_tries_are_compact_files_that_are_mapped_and_not_read(spark, training, tmp_path):
     folder = tmp_path / "odd [name] 100%"
     model = build_trie_model(documents(spark, training), str(folder))
