@@ -77,7 +77,42 @@ def count_keys(*keys: np.ndarray) -> Columns:
     """The distinct keys of one or more columns in ascending order, and how often each occurs."""
     if len(keys) == 1:
         return np.unique(keys[0], return_counts=True)
-    return sum_by_key(*keys, np.ones(len(keys[0]), np.int64), key_columns=len(keys))
+    order, opens = sorted_runs(*keys)
+    first = np.flatnonzero(opens)
+    chosen = order[first]
+    return *(column[chosen] for column in keys), np.diff(first, append=len(order))
+
+
+def sorted_runs(keys: np.ndarray, *tails: np.ndarray, stable: bool = False) -> Columns:
+    """The order by keys and ``tails`` that are mostly zero, and where equal entries start in it."""
+    order = np.argsort(keys)
+    opens = run_starts(keys[order])
+    run, bits = np.cumsum(opens) - 1, len(keys).bit_length()
+    if stable:
+        # Two vectorised sorts take less time than one stable sort.
+        order = np.sort(run << bits | order) & (1 << bits) - 1
+    if tails:
+        has_tail = np.logical_or.reduce([column != 0 for column in tails])[order]
+        undecided = np.zeros(len(keys), bool)
+        undecided[run[has_tail & ~(opens & np.roll(opens, -1))]] = True
+        places = np.flatnonzero(undecided[run])
+        tied = order[places]
+        order[places] = tied = tied[key_order(*(it[tied] for it in (keys, *tails)), stable=True)]
+        opens[places] |= run_starts(*(column[tied] for column in tails))
+    return order, opens
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in ascending order. Sorting beats hashing where most values differ."""
+    ascending = np.sort(values)
+    return ascending[run_starts(ascending)]
+
+
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where keys belong among sorted ones. They are searched in order, which spares the cache."""
+    order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(known, keys[order])
+    return places
 
 
 def joined(parts: Iterable[Columns]) -> Columns:

@@ -34,6 +34,9 @@ class PackedIntegers:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.width
+        if self.width <= 56:
+            eight_bytes_at = np.ndarray(8 * len(self._words) - 7, "<i8", self._words, strides=(1,))
+            return eight_bytes_at[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
         word, shifts = bits >> 6, (bits & 63).view(np.uint64)
         joined = self._words[word] >> shifts | self._words[word + 1] << 1 << 63 - shifts
         return joined.view(np.int64) & (1 << self.width) - 1
@@ -77,18 +80,17 @@ class EliasFano:
         """The place of the first entry that is not below each target, and whether it equals it."""
         wanted = np.minimum(targets, self.last)
         high, low = wanted >> self._lows.width, wanted & (1 << self._lows.width) - 1
-        below = np.maximum(high - 1, 0)
-        places = np.where(high > 0, self._zeros.select(below) - below, 0)
-        ends = self._zeros.select(high) - high
-
-        limits = ends.copy()
-        searching = np.flatnonzero(places < limits)
-        while len(searching):
-            middle = (places[searching] + limits[searching]) >> 1
-            too_low = self._lows[middle] < low[searching]
-            places[searching[too_low]] = middle[too_low] + 1
-            limits[searching[~too_low]] = middle[~too_low]
-            searching = searching[places[searching] < limits[searching]]
+        closing = np.append(np.maximum(high - 1, 0), high)
+        places, ends = np.split(self._zeros.select(closing) - closing, 2)
+        places *= high > 0
+
+        # A binary search in steps of falling size, each taken only in spans that are so wide.
+        spans = ends - places
+        for step in 1 << np.arange(int(spans.max(initial=0)).bit_length())[::-1]:
+            wide = np.flatnonzero(spans >= step)
+            start = places[wide]
+            beyond = np.minimum(start + step, ends[wide])
+            places[wide] = start + (beyond - start) * (self._lows[beyond - 1] < low[wide])
         within = targets <= self.last
         equal = within & (places < ends) & (self._lows[places] == low)
         return np.where(within, places, self.length), equal
@@ -103,6 +105,10 @@ class _BitFinder:
         self._before = np.cumsum(counts, dtype=np.int64) - counts
 
     def select(self, numbers: np.ndarray) -> np.ndarray:
+        if len(numbers) > 2 * len(self._bitmap):
+            # With several questions to each word, one pass over the bitmap answers them soonest.
+            bits = np.unpackbits((self._bitmap ^ self._flip).view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool))[numbers]
         word = np.searchsorted(self._before, numbers, side="right") - 1
         bits = self._bitmap[word] ^ self._flip
         rest = (numbers - self._before[word]).astype(np.uint8)

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, count_keys, run_starts
+from ferryline.llm.arrays import Columns, count_keys, places_in, run_starts
 from ferryline.llm.blocks import (
     BLOCK_SCHEMA,
     add_up,
@@ -61,12 +61,16 @@ class TrigramModel:
 
 
 class Order(NamedTuple):
-    """One order of a shard. An n-gram that is absent gets its context's share of the next order."""
+    """One order of a shard. An n-gram that is absent gets its context's share of the next order.
+
+    For trigrams, ``endings`` has the place of the bigram that each one ends with.
+    """
 
     ngrams: np.ndarray
     probabilities: np.ndarray
     contexts: np.ndarray
     backoffs: np.ndarray
+    endings: np.ndarray | None = None
 
 
 class ContextTotal(NamedTuple):
@@ -179,8 +183,10 @@ def estimate_orders(
     lower = smoothing.unigram_probabilities[keys & (1 << bits) - 1]
     second = _interpolate(keys, counts, smoothing.bigram_discounts, lower, bits, whole)
     keys, counts = trigrams
-    lower = second.probabilities[np.searchsorted(second.ngrams, bigram_keys(keys, bits))]
-    return [second, _interpolate(keys, counts, smoothing.trigram_discounts, lower, bits)]
+    endings = places_in(second.ngrams, bigram_keys(keys, bits))
+    lower = second.probabilities[endings]
+    third = _interpolate(keys, counts, smoothing.trigram_discounts, lower, bits)
+    return [second, third._replace(endings=endings)]
 
 
 def probabilities(trigrams: np.ndarray, orders: list[Order], smoothing: Smoothing) -> np.ndarray:

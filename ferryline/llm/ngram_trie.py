@@ -20,7 +20,7 @@ from pyarrow import fs
 from ferryline.llm.arrays import Columns, offsets_of, run_starts
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import Order
-from ferryline.llm.trigrams import ID_BITS, bigram_keys
+from ferryline.llm.trigrams import ID_BITS
 from ferryline.sources import files
 
 # A cost is a negative log10 probability in these units. Eight bits reach down to 1e-8.
@@ -94,12 +94,11 @@ class NgramTrie:
         The arrays of 64-bit integers in ``appendix`` are stored with it as they are.
         """
         middles, mask = second.contexts, (1 << bits) - 1
-        of_bigram = np.searchsorted(middles, second.ngrams >> bits)
+        of_bigram = np.cumsum(run_starts(second.ngrams >> bits)) - 1
         of_context = np.searchsorted(middles, third.contexts >> bits)
         of_trigram = np.cumsum(run_starts(third.ngrams >> bits)) - 1
         first_bigram = np.searchsorted(second.ngrams, middles << bits)
-        bigram = np.searchsorted(second.ngrams, bigram_keys(third.ngrams, bits))
-        ranks = bigram - first_bigram[of_bigram[bigram]]
+        ranks = third.endings - first_bigram[of_context][of_trigram]
         sections = [
             *_Level.encode(0 * middles, middles, second.backoffs, 1),
             *_Level.encode(of_bigram, second.ngrams & mask, second.probabilities, len(middles)),

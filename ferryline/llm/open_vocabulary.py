@@ -20,7 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.llm.arrays import Columns, gathered, joined, key_order, run_starts
+from ferryline.llm.arrays import (
+    Columns,
+    distinct,
+    gathered,
+    joined,
+    key_order,
+    places_in,
+    run_starts,
+)
 from ferryline.llm.blocks import (
     BLOCK_SCHEMA,
     ENTRIES_AT_ONCE,
@@ -117,7 +125,7 @@ class OpenVocabulary(Vocabulary):
 
     def rare_hashes(self, ids: np.ndarray, tails: np.ndarray) -> np.ndarray:
         """The whole hashes of those of the words that are rare."""
-        rare = ids >= self.first_bucket
+        rare = np.flatnonzero(ids >= self.first_bucket)
         return tails[rare] | ids[rare] - self.first_bucket
 
     def trigrams(self, texts: pa.Array) -> Columns:
@@ -170,12 +178,13 @@ class ShardIds:
         A rare word that the shard doesn't have in that place is ``RARE``.
         """
         ids, known = keys & ID_MASK, self.rare[place]
-        hashes = self.vocabulary.rare_hashes(ids, tails)
-        ranks = np.searchsorted(known, hashes)
+        first_bucket = self.vocabulary.first_bucket
+        rare = np.flatnonzero(ids >= first_bucket)
+        hashes = self.vocabulary.rare_hashes(ids[rare], tails[rare])
+        ranks = places_in(known, hashes)
         found = ranks < len(known)
         found[found] = known[ranks[found]] == hashes[found]
-        first_bucket = self.vocabulary.first_bucket
-        ids[ids >= first_bucket] = np.where(found, first_bucket + ranks, RARE)
+        ids[rare] = np.where(found, first_bucket + ranks, RARE)
         return ids
 
     def bigrams(self, keys: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -202,7 +211,7 @@ def number_shard(vocabulary: OpenVocabulary, trigrams: Columns, bigrams: Columns
         middles,
         (bigrams[0] & ID_MASK, bigrams[2]),
     )
-    rare = tuple(np.unique(vocabulary.rare_hashes(*place)) for place in places)
+    rare = tuple(distinct(vocabulary.rare_hashes(*place)) for place in places)
     ids = ShardIds(vocabulary, rare).of(1, *middles)
     return ShardIds(vocabulary, rare, range(ids.min(), ids.max() + 1) if len(ids) else range(0))
 

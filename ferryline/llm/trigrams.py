@@ -23,11 +23,11 @@ from ferryline.llm.arrays import (
     Columns,
     count_keys,
     gathered,
-    key_order,
     mix,
     offsets_of,
     ranges,
     run_starts,
+    sorted_runs,
 )
 from ferryline.llm.blocks import (
     ENTRIES_AT_ONCE,
@@ -227,8 +227,8 @@ def lookups(texts: DataFrame, shared: Broadcast) -> DataFrame:
 
     def ask(batches: Batches) -> Iterator[Columns]:
         for *keys, doc_ids in gathered(map(occurrences, batches), ENTRIES_AT_ONCE):
-            order = key_order(*keys, stable=True)
-            first = np.flatnonzero(run_starts(*(column[order] for column in (*keys, doc_ids))))
+            order, opens = sorted_runs(*keys, stable=True)
+            first = np.flatnonzero(opens | run_starts(doc_ids[order]))
             chosen, counts = order[first], np.diff(first, append=len(order))
             yield *(column[chosen] for column in keys), doc_ids[chosen], counts
 

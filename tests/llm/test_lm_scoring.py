@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ferryline.llm import blocks
-from ferryline.llm.arrays import count_keys
+from ferryline.llm.arrays import count_keys, run_starts, sorted_runs
 from ferryline.llm.elias_fano import EliasFano, PackedIntegers
 from ferryline.llm.kneser_ney import estimate, probabilities, train_trigram_model
 from ferryline.llm.lm_scoring import READING, build_trie_model, score_texts
@@ -50,6 +50,15 @@ def test_access_and_successor_agree_with_a_sorted_list(numbers, others):
     assert equal.tolist() == [target in numbers for target in targets]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-1, 1), st.integers(0, 1)), max_size=60))
+def test_runs_of_keys_and_tails_are_those_of_a_stable_sort(entries):
+    columns = np.array(entries, np.int64).reshape(-1, 3).T
+    order, opens = sorted_runs(*columns, stable=True)
+    assert order.tolist() == sorted(range(len(entries)), key=entries.__getitem__)
+    assert opens.tolist() == run_starts(*columns[:, order]).tolist()
+
+
 def test_sequence_takes_two_bits_more_than_its_mean_gap():
     numbers = np.cumsum(np.random.default_rng(1).integers(0, 2 * 256, 100_000))
     assert 64 * len(EliasFano.encode(numbers)) / len(numbers) < 8 + 2.01
