@@ -83,6 +83,13 @@ class Steps:
     children: Selector = eligible_children
     parents_by_table: Mapping[str, Selector] = field(default_factory=dict)
 
+    @property
+    def follow_changes(self) -> bool:
+        """Whether a table is known to get rows only if one of its blobs has changed."""
+        standard = (self.roots, self.children) == (eligible_roots, eligible_children)
+        parents = [self.parents, *self.parents_by_table.values()]
+        return standard and all(it in (direct_parents, all_ancestors) for it in parents)
+
     def candidates(self, eligible: DataFrame, blobs: DataFrame) -> DataFrame:
         """What each step would take. A blob can appear under several steps."""
         eligible = checkpoint(eligible)

@@ -1,7 +1,6 @@
 """Copying a run's tables, and carrying on or stopping when some of them fail."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
@@ -17,9 +16,14 @@ from ferryline.operators.contents import ADDRESS
 from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.filters import union_all
 from ferryline.operators.ordering import best_rows, number_rows
-from ferryline.operators.routing import in_span, measure_tables, only_tenant
+from ferryline.operators.routing import measure_tables, only_tenant
 from ferryline.plans.delta import Delta, held_blobs
-from ferryline.plans.failures import error_number, is_job_failure, with_setup_faults
+from ferryline.plans.failures import (
+    error_number,
+    existing_tables,
+    is_job_failure,
+    with_setup_faults,
+)
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.run import Run
 from ferryline.schemas import COPY_STEPS, INT, SETUP_STEP, TABLE_BATCH, TABLE_STEP, TEXT, schema_of
@@ -58,30 +62,37 @@ class Copier:
     def copy_all(self) -> None:
         """Open the run, and copy its sound tables until all are done or a fatal error stops it."""
         try:
-            jobs = [self._journal.open, self._sound_tables, self._plan_ahead]
-            _, tables, plan = together(self._warehouse.spark, *jobs)
+            _, plan = together(self._warehouse.spark, self._journal.open, self._plan_ahead)
+            plan, failure = (None, plan) if isinstance(plan, Exception) else (plan, None)
+            tables = self._sound_tables(plan)
         except Exception as error:
             # Tables that could not be checked are not copied, whatever the rules say.
             self._stop(_suspects(self._run.tables, [SETUP_STEP], error), error)
             return
+        if failure and tables is self._run.tables:
+            self._recover(tables, None, (), failure)
+            return
         for group in self._by_source(tables.frame) if self._request.by_source else [tables]:
             self._attempt(group, plan)
 
-    def _plan_ahead(self) -> Measured | None:
-        """The plan of all tables, unless they go by source. A failure is met again later."""
-        with suppress(Exception):
-            if not self._request.by_source:
-                return self._plan(Delta(self._run.inputs, self._request, self._run.tables))
-        return None
+    def _plan_ahead(self) -> Measured | Exception | None:
+        """The plan of all tables or why it failed; nothing if they go by source."""
+        if self._request.by_source:
+            return None
+        try:
+            return self._plan(Delta(self._run.inputs, self._request, self._run.tables))
+        except Exception as error:
+            return error
 
     def _plan(self, delta: Delta) -> Measured:
-        return measure(delta.plan(self._run.finished_steps).withColumn("withheld", F.lit(False)))
+        rows = delta.plan(self._run.finished_steps).withColumn("withheld", F.lit(False))
+        return measure(rows, served="collect_set(table_name)")
 
-    def _sound_tables(self) -> Measured:
+    def _sound_tables(self, plan: Measured | None) -> Measured:
         """Log the tables that fail their checks, and return those of the others that are to run."""
         tables, inputs = self._run.tables, self._run.inputs
-        blobs = inputs.blobs.where(in_span(tables, "source_table"))
-        metadata = inputs.metadata.where(in_span(tables, "metadata_table"))
+        served = plan.totals["served"] if plan and self._request.steps.follow_changes else []
+        blobs, metadata = existing_tables(tables.frame, served, inputs.blobs, inputs.metadata)
         marked = with_setup_faults(
             tables.frame, inputs.units, blobs, metadata, self._request.checks
         )

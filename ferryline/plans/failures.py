@@ -35,6 +35,27 @@ _SIGNS = {
 }
 
 
+def existing_tables(
+    tables: DataFrame, served: Collection[str], blobs: DataFrame, metadata: DataFrame
+) -> list[DataFrame]:
+    """Which source tables and which metadata tables of some configs exist, with repeats.
+
+    A config that is ``served`` with changed blobs has shown that both of its tables do. The other
+    names, at most two per config, become filters on the scans. Without any, nothing is read.
+    """
+    stores = {"source_table": blobs, "metadata_table": metadata}
+    has_changes = F.col("table_name").isin(list(served))
+    unproven = [
+        F.array_except(F.collect_set(name), F.collect_set(F.when(has_changes, F.col(name))))
+        for name in stores
+    ]
+    in_doubt, proven = tables.coalesce(1).select(unproven).first(), tables.where(has_changes)
+    return [
+        proven.select(name).union(rows.select(name).where(F.col(name).isin(wanted)))
+        for (name, rows), wanted in zip(stores.items(), in_doubt)
+    ]
+
+
 def with_setup_faults(
     tables: DataFrame,
     units: DataFrame,

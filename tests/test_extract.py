@@ -16,8 +16,9 @@ from ferryline.operators.error_rules import RuleBook
 from ferryline.operators.run_logs import run_outcomes
 from ferryline.operators.selection import Steps, all_ancestors, eligible_children
 from ferryline.operators.windows import Lookback, with_windows
-from ferryline.plans import setup
+from ferryline.plans import copier, setup
 from ferryline.plans.delta import Delta, Inputs
+from ferryline.plans.failures import with_setup_faults
 from ferryline.plans.journal import RunJournal
 from ferryline.plans.maintenance import catch_up_watermarks
 from ferryline.plans.parents import drain_queue, fill_queue
@@ -438,6 +439,40 @@ def test_config_that_names_nothing_fails_and_keeps_its_watermark(site, fault, nu
     assert values(runs, "status") == values(outcomes, "outcome") == ["Failed"]
 
 
+def test_only_tables_without_changes_are_looked_for_in_the_store(site, monkeypatch):
+    probed = []
+
+    def noting(tables, units, blobs, metadata, checks):
+        probed.append((values(blobs), metadata.inputFiles()))
+        return with_setup_faults(tables, units, blobs, metadata, checks)
+
+    monkeypatch.setattr(copier, "with_setup_faults", noting)
+    quiet, absent = config(NORTH[1], source_table="mail"), config(NORTH[2], source_table="typo")
+    warehouse = site(
+        table_config=[config(NORTH[0]), quiet, absent],
+        source_blobs=[blob("ROOT"), blob("AT_END"), blob("UNCHANGED", source_table="mail")],
+    )
+    run_extract(warehouse, replace(REQUEST, keep_going=True))
+    # "scans" comes once from its config, and not twice from its blobs.
+    assert probed == [(["mail", "scans"], [])]
+    assert values(warehouse.read("run_errors"), "error_message") == ["Unknown object 'typo'."]
+    assert list(watermarks(warehouse).values()) == [WINDOW_END, WINDOW_END, WATERMARK]
+
+
+def test_failed_plan_is_reported_and_not_computed_again(site):
+    raised = []
+
+    def broken(*_):
+        raised.append(RuntimeError("a failure made up for the test"))
+        raise raised[-1]
+
+    warehouse = site()
+    with pytest.raises(ExtractFailed) as failure:
+        run_extract(warehouse, replace(REQUEST, steps=Steps(children=broken)))
+    assert raised == [failure.value.__cause__]
+    assert watermarks(warehouse) == {TABLE: WATERMARK}
+
+
 def test_file_without_contents_that_is_added_to_the_store_stops_the_run(site, tmp_path):
     warehouse = site()
     file = write_rows(tmp_path / "given", "source_blobs", [blob("NO_BLOB")])
