@@ -5,6 +5,9 @@ that fit a broadcast are joined to just their own files. If there are more, and
 bucketed by id, they are sent to its buckets, which takes one job for any number. Otherwise they
 are cut into *portions* that each fit a broadcast, and each is written by a job of its own. So only
 keys ever move between executors.
+
+Addresses that carry little else can be *condensed* first, to a bit each in the *mask* of a stretch
+of rows. A table has only so many stretches, so beyond that more keys take no more portions.
 """
 
 import math
@@ -15,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferryline.frames import MAX_BROADCAST_BYTES, Measured, broadcast_limit, checkpoint
+from ferryline.frames import MAX_BROADCAST_BYTES, Measured, broadcast_limit, checkpoint, measure
 from ferryline.operators.filters import union_all
 from ferryline.operators.ordering import number_rows
 from ferryline.session import new_work_folder, side_by_side
@@ -39,6 +42,10 @@ ROWS_PER_TASK, SCANNED_BYTES_PER_TASK = 1000, 1 << 30
 
 Portions = Sequence[DataFrame]
 
+# A mask is one long, and has the address of the first row of its stretch.
+_MASK, _ROWS_PER_MASK = "row_mask", 64
+_STRETCH, _BIT = f"({ADDRESS}.row & -{_ROWS_PER_MASK})", f"int({ADDRESS}.row % {_ROWS_PER_MASK})"
+
 
 def noted(rows: DataFrame, note: str) -> Any:
     """What a reader has noted in the metadata of one of the columns, if anything."""
@@ -75,6 +82,20 @@ def addressed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ADDRESS, address)
 
 
+def condensed(table: DataFrame, chosen: Measured) -> Measured:
+    """Distinct addresses in a table for ``fetch`` or ``without``: as masks, unless they are few.
+
+    Columns that the table has itself are left out. A stretch gets a mask for each value of the
+    others, so this gains most where those are labels, such as a merge's actions.
+    """
+    if chosen.fits_broadcast:
+        return chosen
+    labels = [column for column in chosen.frame.columns if column not in table.columns]
+    stretch = F.col(ADDRESS).withField("row", F.expr(_STRETCH)).alias(ADDRESS)
+    mask = F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS {_MASK}")
+    return measure(chosen.frame.groupBy(stretch, *labels).agg(mask))
+
+
 def fetch(table: DataFrame, chosen: Measured) -> Portions:
     """An addressed table's rows at the ``chosen`` addresses, with the columns that those add.
 
@@ -87,12 +108,13 @@ def fetch(table: DataFrame, chosen: Measured) -> Portions:
         return [_join_by_bucket(table, chosen, shared, buckets)]
 
     def fetch_portion(portion: DataFrame) -> DataFrame:
-        wanted = portion.groupBy(f"{ADDRESS}.file", f"{ADDRESS}.file_size").count().collect()
+        count = F.sum(F.bit_count(_MASK)) if _MASK in portion.columns else F.count("*")
+        wanted = portion.groupBy(f"{ADDRESS}.file", f"{ADDRESS}.file_size").agg(count).collect()
         tasks = max(
             sum(size for _, size, _ in wanted) / SCANNED_BYTES_PER_TASK,
             sum(rows for _, _, rows in wanted) / ROWS_PER_TASK,
         )
-        rows = table.where(in_files(file for file, _, _ in wanted)).join(portion, shared)
+        rows = _join(table.where(in_files(file for file, _, _ in wanted)), portion, shared)
         return rows.coalesce(max(math.ceil(tasks), 1))
 
     return side_by_side(table.sparkSession, fetch_portion, _portions(chosen))
@@ -105,7 +127,7 @@ def without(table: DataFrame, dropped: Measured) -> Portions:
         table.sparkSession, lambda it: it.agg(F.min(ADDRESS)).first()[0], portions[1:]
     )
     return [
-        table.where(_between(start, end)).join(portion, ADDRESS, "left_anti")
+        _join(table.where(_between(start, end)), portion, [ADDRESS], "left_anti")
         for portion, start, end in zip(portions, [None, *starts], [*starts, None])
     ]
 
@@ -115,6 +137,15 @@ def gather(portions: Portions) -> DataFrame:
     return union_all([*map(checkpoint, portions[1:]), portions[0]])
 
 
+def _join(table: DataFrame, portion: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a portion ``on`` some columns, or to the masks in which their bit is set."""
+    if _MASK not in portion.columns:
+        return table.join(portion, on, how)
+    in_stretch = f"{ADDRESS}.file = _at.file AND {_STRETCH} = _at.row"
+    matches = F.expr(f"{in_stretch} AND getbit({_MASK}, {_BIT}) = 1")
+    return table.join(portion.withColumnRenamed(ADDRESS, "_at"), matches, how).drop("_at", _MASK)
+
+
 def _join_by_bucket(
     table: DataFrame, chosen: Measured, shared: Sequence[str], buckets: int
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from ferryline.errors import MergeCheckFailed
 from ferryline.frames import checkpoint, measure
 from ferryline.functions.times import moment, utc_now
 from ferryline.operators import versions
-from ferryline.operators.contents import ADDRESS, addressed, fetch
+from ferryline.operators.contents import ADDRESS, addressed, condensed, fetch
 from ferryline.operators.deletions import buried_keys, opted_in, vanished_blobs
 from ferryline.operators.joins import not_in
 from ferryline.plans.rewrites import replace_keys
@@ -76,7 +76,7 @@ def _carry_out(
     values["updated_at"] = F.when(F.col("action") == "update", merged_at)
 
     def write() -> Written:
-        winners = fetch(staged, plan.narrowed("*", where="action <> 'skip'"))
+        winners = fetch(staged, condensed(staged, plan.narrowed("*", where="action <> 'skip'")))
         rows = [portion.withColumns(values) for portion in winners]
         outdated = plan.few(*BY_BLOB, where="action = 'update'")
         return replace_keys(draft, "target_blobs", outdated, rows)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from ferryline.errors import ShortWrite
 from ferryline.frames import Measured, measure
-from ferryline.operators.contents import ADDRESS, Portions, without
+from ferryline.operators.contents import ADDRESS, Portions, condensed, without
 from ferryline.operators.joins import having_keys
 from ferryline.session import together
 from ferryline.sources.layout import Written
@@ -46,7 +46,7 @@ def replace_keys(
     if not (folders := dropped.totals["folders"]):
         return draft.append(name, rows)
     touched = draft.base.only(**{name: folders}).located(name)
-    spared = without(touched, dropped.few(ADDRESS, where="true"))
+    spared = without(touched, condensed(touched, dropped.narrowed(ADDRESS)))
     written, before = together(
         draft.base.spark, lambda: draft.rewrite(name, folders, spared, rows), touched.count
     )
