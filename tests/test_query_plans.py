@@ -58,6 +58,7 @@ def test_contents_are_read_once_and_not_shuffled_for_a_small_delta(spark, sample
     [
         pytest.param(extracts.extract_full, extracts.EXTRACT_FULL_SQL, "10KB", id="extract"),
         pytest.param(merges.merge_latest_wins, merges.MERGE_LATEST_WINS_SQL, "10KB", id="merge"),
+        pytest.param(merges.merge_latest_wins, merges.MERGE_LATEST_WINS_SQL, "150", id="masks"),
         pytest.param(streams.stream_dedupe, streams.STREAM_DEDUPE_SQL, "4KB", id="stream"),
     ],
 )
