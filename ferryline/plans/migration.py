@@ -19,8 +19,10 @@ from ferryline.sources.layout import buckets_for
 from ferryline.sources.tables import write_bucketed
 from ferryline.sources.warehouse import Snapshot, Warehouse
 
-# A join reads each of the store's buckets in one task.
-BYTES_PER_STORE_BUCKET = 1 << 30
+# A join reads each of the store's buckets in one task, so one has no more than a scan's task would.
+BYTES_PER_STORE_BUCKET = 128 << 20
+# By default Spark refuses a table with over 100,000 buckets. A huge store gets larger ones instead.
+MAX_STORE_BUCKETS = 1 << 16
 
 
 def bucket_store(warehouse: Warehouse, path: str, buckets: int | None = None) -> None:
@@ -119,4 +121,5 @@ def _split(
 
 def _store_buckets(snapshot: Snapshot) -> int:
     size = sum(files.size(snapshot.spark, path) for path in snapshot.locations("source_blobs"))
-    return max(buckets_for(size, BYTES_PER_STORE_BUCKET), snapshot.pointer.buckets)
+    buckets = min(buckets_for(size, BYTES_PER_STORE_BUCKET), MAX_STORE_BUCKETS)
+    return max(buckets, snapshot.pointer.buckets)

@@ -104,13 +104,14 @@ def scan(spark: SparkSession, name: str, path: str) -> DataFrame:
 def write_bucketed(rows: DataFrame, path: str, buckets: int, partition: str) -> None:
     """Write blobs into a new folder, by one ``partition`` column and in buckets by ``stream_id``.
 
-    This shuffles their contents once, so that no join on their ids has to again.
+    This shuffles their contents once, so that no join on their ids has to again. Adaptive execution
+    shares a large bucket out among tasks, each of which writes files of its own for it.
     """
     spark = rows.sparkSession
     if files.exists(spark, path):
         raise FileExistsError(f"{path} exists already")
-    writer = rows.repartition(buckets, "stream_id").write.format("parquet").partitionBy(partition)
-    writer = writer.bucketBy(buckets, "stream_id").sortBy("stream_id")
+    writer = rows.hint("rebalance", buckets, "stream_id").write.format("parquet")
+    writer = writer.partitionBy(partition).bucketBy(buckets, "stream_id").sortBy("stream_id")
     table = _name_for(spark, path)
     writer.options(path=files.absolute(spark, path), **BLOB_WRITE_OPTIONS).saveAsTable(table)
     # This forgets only the name. The files of a table with a path of its own stay.

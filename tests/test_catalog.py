@@ -8,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from ferryline import ExtractRequest, run_extract
 from ferryline.errors import ExtractFailed, FerrylineError, SchemaMismatch
+from ferryline.operators.contents import JOIN_BUCKETS, noted
 from ferryline.plans import delivery
 from ferryline.plans.migration import move_to_catalog, use_catalog
 from ferryline.plans.reports import build_report
 from ferryline.schemas import FILE_COLUMNS
-from ferryline.sources.catalog import Catalog
+from ferryline.sources import files
+from ferryline.sources.catalog import Catalog, read_named
 from ferryline.sources.tables import stream_table
 from ferryline.streaming.extract import follow_changes
 from tests.support import (
@@ -169,6 +171,35 @@ def test_many_keys_are_joined_to_all_sources_bucket_by_bucket(spark, moved, cata
     assert not nodes_with_contents(nodes, r"\w*Exchange")
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_large_bucket_is_written_by_many_tasks_and_joined_whole(spark, catalog, tmp_path, buckets):
+    names = [f"B{number}" for number in range(800)]
+    for part in range(8):
+        write_rows(tmp_path / "given", "source_blobs", map(blob, names[part::8]))
+    warehouse = make_warehouse(spark, tmp_path, table_config=[config()])
+    keys = warehouse.read("source_blobs").select("stream_id")
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    with settings(spark, small_tasks):
+        move_to_catalog(warehouse, str(tmp_path / "tables"), catalog.prefix, buckets=buckets)
+    source = spark.table(catalog.identifier("store.dbo.scans"))
+    assert max(values(source.groupBy("_metadata.file_path").count(), "count")) <= 200
+
+    joined = source.join(keys.repartition(buckets or 1, "stream_id").hint("merge"), "stream_id")
+    assert values(joined, "file_stream") == sorted(name.encode() for name in names)
+
+
+@pytest.mark.parametrize("size, buckets", [(1 << 20, 1), (1 << 30, 8), (100 << 40, 65536)])
+def test_source_gets_buckets_that_fit_a_task(spark, catalog, tmp_path, monkeypatch, size, buckets):
+    warehouse = make_warehouse(spark, tmp_path, table_config=[config()], source_blobs=BLOBS)
+    monkeypatch.setattr(files, "size", lambda _spark, _path: size)
+    move_to_catalog(warehouse, str(tmp_path / "tables"), catalog.prefix)
+    assert noted(read_named(spark, catalog.identifier("store.dbo.scans")), JOIN_BUCKETS) == buckets
+    assert contents(catalog, "store.dbo.scans") == [b"DIR", b"FILE", b"QUIET"]
+
+
 def test_other_jobs_use_the_catalog_or_refuse(spark, moved, catalog, tmp_path):
     warehouse = moved(table_config=[config(), config(SOUTH, tenant_extract=False)])
     write_rows(tmp_path, "blob_metadata", [change("QUIET")])
